@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
@@ -40,6 +40,11 @@ def pct(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part).cast("double") * 100, as_column(whole).cast("double"))
 
 
+def share_of_rows() -> Column:
+    """Aggregate: a group's percentage of all rows. All groups meet in one task, so use it on a fixed set of labels."""
+    return pct(F.count("*"), F.sum(F.count("*")).over(Window.partitionBy()))
+
+
 def change_pct(value: ColumnOrName, base: ColumnOrName) -> Column:
     """The unrounded percentage change from ``base`` to ``value``."""
     return pct(as_column(value) - as_column(base), base)

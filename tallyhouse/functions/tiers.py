@@ -47,6 +47,11 @@ def at_least(value: ColumnOrName, scale: Mapping, otherwise: Any = None) -> Colu
     return _grade(value, operator.ge, scale, otherwise)
 
 
+def urgent_limits(scale: Mapping) -> dict:
+    """The CRITICAL and HIGH steps of a scale."""
+    return {severity: scale[severity] for severity in URGENT}
+
+
 def priority(severity: ColumnOrName) -> Column:
     """1 for CRITICAL down to 4 for LOW."""
     return F.array_position(F.lit(list(SEVERITIES)), as_column(severity)).cast("int")

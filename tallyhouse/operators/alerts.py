@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,10 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import instant, ticks_between
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.numbers import pct
-from tallyhouse.functions.tiers import first_match, priority, worst
+from tallyhouse.functions.tiers import above, first_match, priority, worst
 from tallyhouse.operators import loads
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -23,31 +24,46 @@ HISTORY = "alert_history"
 
 @dataclass(frozen=True, eq=False)
 class AlertRule:
-    """A rule fires if it has ``hits``. Each hit has a ``severity``, concerns a ``subject`` and shows a ``value``."""
+    """A rule fires if it has ``hits``, each with a subject, a severity and its value of the column ``measure``."""
 
     name: str
     category: str
     message: str
-    hits: DataFrame
-    severity: ColumnOrName
-    subject: str | None
-    value: str | None
+    measure: str | None
     threshold: Mapping[str, object]
+    hits: DataFrame
+
+
+@dataclass(frozen=True, eq=False)
+class Watch:
+    """Rows to define rules on, the category of their alerts, and the column that names what an alert is about."""
+
+    category: str
+    rows: DataFrame
+    subject: str | None = None
+
+    def where(self, condition: Column) -> "Watch":
+        return replace(self, rows=self.rows.where(condition))
+
+    def above(self, name: str, measure: str, limits: Mapping[str, float], message: str) -> AlertRule:
+        """Hit by the rows whose ``measure`` is above the lowest of the limits, which are given per severity."""
+        exceeding = self.where(F.col(measure) > min(limits.values()))
+        return exceeding.each(name, above(measure, limits), message, measure, **limits)
 
-    def findings(self) -> DataFrame:
-        """The hits in the form that all rules share."""
-        return self.hits.select(
-            F.lit(self.category).alias("category"),
-            F.lit(self.name).alias("alert_name"),
+    def each(self, name: str, severity: ColumnOrName, message: str, measure: str | None, **threshold) -> AlertRule:
+        """Hit by every row. ``threshold`` records the limits by which the rows were chosen."""
+        hits = self.rows.select(
+            F.lit(name).alias("alert_name"),
             (F.col(self.subject) if self.subject else F.lit(None)).cast("string").alias("subject"),
-            as_column(self.severity).alias("severity"),
-            (F.col(self.value) if self.value else F.lit(None)).cast("double").alias("value"),
+            as_column(severity).alias("severity"),
+            (F.col(measure) if measure else F.lit(None)).cast("double").alias("value"),
         )
+        return AlertRule(name, self.category, message, measure, threshold, hits)
 
 
 def by_subject(rules: Sequence[AlertRule]) -> DataFrame:
     """One row per rule and subject with hits: their number, worst severity and range of values."""
-    return union_all(rule.findings() for rule in rules).groupBy("category", "alert_name", "subject").agg(
+    return union_all(rule.hits for rule in rules).groupBy("alert_name", "subject").agg(
         worst("severity").alias("severity"),
         F.count("*").alias("hit_count"),
         F.min("value").alias("min_value"),
@@ -55,21 +71,23 @@ def by_subject(rules: Sequence[AlertRule]) -> DataFrame:
     )
 
 
+def with_wording(alerts: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Add what each alert's rule says about itself."""
+    wording = [(r.name, r.category, r.message, r.measure, json.dumps(r.threshold)) for r in rules]
+    columns = "alert_name string, category string, message string, measure string, threshold_value string"
+    return lookup(alerts, literal_rows(alerts.sparkSession, wording, columns), ["alert_name"])
+
+
 def fired(rules: Sequence[AlertRule]) -> DataFrame:
     """One row per rule with hits. Hits are first reduced to their distinct subjects, which the row then lists."""
-    alerts = by_subject(rules).groupBy("category", "alert_name").agg(
+    alerts = by_subject(rules).groupBy("alert_name").agg(
         worst("severity").alias("severity"),
         F.sum("hit_count").alias("hit_count"),
         F.sort_array(F.collect_list("subject")).alias("affected_objects"),
         F.min("min_value").alias("min"),
         F.max("max_value").alias("max"),
     )
-    wording = literal_rows(
-        alerts.sparkSession,
-        [(rule.name, rule.message, rule.value, json.dumps(rule.threshold)) for rule in rules],
-        "alert_name string, message string, measure string, threshold_value string",
-    )
-    return alerts.join(wording, "alert_name").select(
+    return with_wording(alerts, rules).select(
         "alert_name",
         "category",
         "severity",
@@ -120,7 +138,7 @@ class AlertHistory:
             }
         )
         loads.insert_missing(self.table, self.warehouse.stamp(alerts, HISTORY), ["alert_id"])
-        is_ours = (F.col("run_id") == run_id) & F.col("alert_name").isin([rule.name for rule in rules])
+        is_ours = (F.col("load_run_id") == run_id) & F.col("alert_name").isin([rule.name for rule in rules])
         return self.table.read().where(is_ours)
 
     def unresolved(self) -> DataFrame:

@@ -163,6 +163,16 @@ def client_overview(latest: DataFrame, flows: DataFrame, accounts: DataFrame, re
     return overview.withColumn("client_tier", at_least("current_aum_eur", CLIENT_TIERS_EUR, "TIER_4"))
 
 
+def fund_overview(latest: DataFrame, funds: DataFrame) -> DataFrame:
+    """The fund dimension with what is held of each fund on the ``latest`` day. Funds that it lacks are listed too."""
+    held = latest.groupBy("fund_id").agg(
+        F.count_distinct("account_id").alias("num_accounts"),
+        F.sum("num_positions").alias("num_positions"),
+        F.sum("market_value_eur").alias("current_aum_eur"),
+    )
+    return funds.join(held, "fund_id", "full").withColumns({name: or_zero(name) for name in held.columns[1:]})
+
+
 def _growth_pct(value: Column, base: Column) -> Column:
     return F.when(base > 0, rounded_pct(value - base, base, 4)).otherwise(0)
 

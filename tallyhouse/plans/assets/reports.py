@@ -61,6 +61,19 @@ def client_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.client_overview(_latest_lots(feeds), _flows(feeds), _accounts(feeds), feeds["reference_data"])
 
 
+def fund_overview(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """One line per fund: its attributes, benchmark and fee, and how much of it clients hold now."""
+    feeds = Feeds(spark, source_dir)
+    return marts.fund_overview(_latest_lots(feeds), dimensions.describe_funds(feeds["reference_data"], as_of))
+
+
+def latest_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lots of the last day delivered, with the source's own figure for their value beside ours."""
+    return _latest_lots(Feeds(spark, source_dir)).select(
+        *marts.POSITION_KEY, "quantity", "currency", "market_value_local", "market_value_eur"
+    )
+
+
 def _lots(feeds: Feeds) -> DataFrame:
     return valuation.value_lots(feeds["holdings"], feeds["market_rates"])
 

@@ -1,15 +1,20 @@
 """Who uses the warehouse, and who fails to get in."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import instant, ticks_between
+from tallyhouse.functions.numbers import pct
 from tallyhouse.functions.text import joined_values
-from tallyhouse.functions.tiers import first_match
+from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.monitoring.statements import start_date
 
 WORKING_HOURS = (6, 22)
 HIGH_VOLUME_QUERIES = 1_000
+IDLE_HOURS = {"INACTIVE": 7 * 24, "LOW_ACTIVITY": 24}
 MAX_USER_FAILURES = 5
 MAX_ADDRESS_FAILURES = 10
 
@@ -47,6 +52,33 @@ def daily_access(statements: DataFrame) -> DataFrame:
     ).drop("off_hours")
 
 
+def role_usage(statements: DataFrame, now: datetime) -> DataFrame:
+    """How widely and how lately each role was used, to find privileges that can be withdrawn."""
+    idle_hours = ticks_between("hour", F.max("start_time"), instant(now))
+    return statements.groupBy("role_name").agg(
+        F.count("*").alias("total_queries"),
+        F.count_distinct("user_name").alias("unique_users"),
+        F.count_distinct(F.to_date("start_time")).alias("active_days"),
+        F.count_distinct("database_name", "schema_name").alias("schemas_accessed"),
+        F.max("start_time").alias("last_activity"),
+        above(idle_hours, IDLE_HOURS, "ACTIVE").alias("activity_status"),
+        permission_level().alias("permission_level"),
+    )
+
+
+def daily_logins(logins: DataFrame) -> DataFrame:
+    """Each user's logins per day, and how many of them failed."""
+    failures = F.count_if(~F.col("is_success"))
+    statuses = {"HIGH_FAILURES": MAX_USER_FAILURES, "HAS_FAILURES": 0}
+    return logins.groupBy(F.to_date("login_time").alias("login_date"), "user_name").agg(
+        F.count("*").alias("login_count"),
+        failures.alias("failed_logins"),
+        pct(failures, F.count("*")).alias("failure_rate_pct"),
+        F.count_distinct("client_address").alias("addresses"),
+        above(failures, statuses, "ALL_SUCCESSFUL").alias("login_status"),
+    )
+
+
 def login_threats(logins: DataFrame) -> DataFrame:
     """Each failed login, with how many failed that day for the same user and from the same address.
 

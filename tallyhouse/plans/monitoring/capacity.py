@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MS_PER_HOUR, hour_start
 from tallyhouse.functions.numbers import GIB, or_zero, pct
+from tallyhouse.functions.text import name_after
 from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators.ranking import exact_percentiles, top_rows
 from tallyhouse.plans.monitoring.statements import start_date, succeeded
 
-QUEUE_COLUMNS = ("queued_overload_time", "queued_provisioning_time", "queued_repair_time")
+QUEUES = {
+    "OVERLOAD": "queued_overload_time",
+    "PROVISIONING": "queued_provisioning_time",
+    "REPAIR": "queued_repair_time",
+}
+WAIT_SECONDS = {"CRITICAL": 60, "HIGH": 30, "MEDIUM": 10}
 NOTICEABLE_MS = 5_000
 LONG_STATEMENT_MS = 60_000
 LONG_STATEMENT_SEVERITY_MS = {"CRITICAL": 600_000, "HIGH": 300_000, "MEDIUM": 120_000}
@@ -18,6 +24,7 @@ COMPILE_MS = {"CRITICAL": 10_000, "HIGH": 5_000, "WARNING": 2_000}
 QUERY_PREVIEW_LENGTH = 500
 # Estimated percentiles are off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
+_HOUR = ["warehouse_name", "hour_start"]
 
 
 def on_warehouses(statements: DataFrame) -> DataFrame:
@@ -27,11 +34,11 @@ def on_warehouses(statements: DataFrame) -> DataFrame:
 
 def wait_ms() -> Column:
     """How long a statement stood in any queue."""
-    return sum(map(or_zero, QUEUE_COLUMNS))
+    return sum(map(or_zero, QUEUES.values()))
 
 
 def is_blocked() -> Column:
-    return F.greatest(*QUEUE_COLUMNS) > NOTICEABLE_MS
+    return F.greatest(*QUEUES.values()) > NOTICEABLE_MS
 
 
 def slowest(statements: DataFrame, count: int) -> DataFrame:
@@ -55,27 +62,63 @@ def slowest(statements: DataFrame, count: int) -> DataFrame:
     return ranked.select("query_id", "slow_rank", *long.columns[1:])
 
 
-def hourly_load(statements: DataFrame) -> DataFrame:
-    """Utilization, queueing and concurrency per warehouse and hour. A statement counts wholly where it starts.
-
-    Concurrency is the number of statements that start in the same minute.
-    """
-    key = ["warehouse_name", "hour_start"]
-    started = on_warehouses(statements).where(succeeded()).withColumn("hour_start", hour_start("start_time"))
-    queued = F.col("queued_overload_time")
-    usage = started.groupBy(key).agg(
+def blocked(statements: DataFrame) -> DataFrame:
+    """Every statement that queued noticeably, and in which queue it stood longest."""
+    longest = F.greatest(*QUEUES.values())
+    return statements.where(is_blocked()).select(
+        "query_id",
+        "start_time",
+        "user_name",
+        "warehouse_name",
+        (wait_ms() / 1000).alias("wait_seconds"),
+        pct(wait_ms(), "total_elapsed_time").alias("wait_pct"),
+        first_match({name: F.col(column) == longest for name, column in QUEUES.items()}).alias("wait_type"),
+        above(wait_ms() / 1000, WAIT_SECONDS, "LOW").alias("severity"),
+    )
+
+
+def lock_waits(statements: DataFrame) -> DataFrame:
+    """Every statement that waited noticeably for a lock, with the table that it wanted to change."""
+    waited = F.col("transaction_blocked_time")
+    table = name_after("query_text", r"update|delete\s+from|(?:merge|insert)\s+into")
+    return statements.where(waited > NOTICEABLE_MS).select(
+        "query_id",
+        "start_time",
+        "user_name",
+        "warehouse_name",
+        F.coalesce(table, F.lit("Unknown")).alias("affected_table"),
+        (waited / 1000).alias("wait_seconds"),
+        pct(waited, "total_elapsed_time").alias("wait_pct"),
+        above(waited / 1000, WAIT_SECONDS, "LOW").alias("severity"),
+    )
+
+
+def hourly_usage(statements: DataFrame) -> DataFrame:
+    """Utilization and queueing per warehouse and hour. A statement counts wholly in the hour that it starts in."""
+    elapsed, queued = F.col("total_elapsed_time"), F.col("queued_overload_time")
+    return _by_hour(statements).groupBy(_HOUR).agg(
         F.count("*").alias("query_count"),
         F.count_distinct("user_name").alias("unique_users"),
-        pct(F.sum("total_elapsed_time"), F.lit(MS_PER_HOUR)).alias("utilization_pct"),
+        pct(F.sum(elapsed), F.lit(MS_PER_HOUR)).alias("utilization_pct"),
         (F.avg(queued) / 1000).alias("avg_queue_seconds"),
         F.count_if(queued > NOTICEABLE_MS).alias("queued_queries"),
+        pct(F.sum(queued), F.sum(elapsed)).alias("queue_impact_pct"),
     )
-    concurrency = started.groupBy(*key, F.minute("start_time")).count().groupBy(key).agg(
+
+
+def hourly_concurrency(statements: DataFrame) -> DataFrame:
+    """Concurrency per warehouse and hour, taken as the number of statements that start in the same minute."""
+    return _by_hour(statements).groupBy(*_HOUR, F.minute("start_time")).count().groupBy(_HOUR).agg(
         F.max("count").alias("peak_concurrent"), F.percentile("count", 0.95).alias("p95_concurrent")
     )
-    waits = exact_percentiles(started, key, "queued_overload_time", {"p95_queue_ms": 0.95})
-    return usage.join(concurrency, key, "left").join(waits, key, "left").select(
-        *key,
+
+
+def hourly_load(statements: DataFrame) -> DataFrame:
+    """Usage and concurrency together, with the exact 95th percentile of queue times."""
+    waits = exact_percentiles(_by_hour(statements), _HOUR, "queued_overload_time", {"p95_queue_ms": 0.95})
+    load = hourly_usage(statements).join(hourly_concurrency(statements), _HOUR, "left")
+    return load.join(waits, _HOUR, "left").select(
+        *_HOUR,
         "query_count",
         "unique_users",
         "utilization_pct",
@@ -88,6 +131,23 @@ def hourly_load(statements: DataFrame) -> DataFrame:
     )
 
 
+def sizing(usage: DataFrame) -> DataFrame:
+    """Whether each warehouse should grow or shrink, by how many of its active hours were congested or nearly idle."""
+    count, utilization = F.col("query_count"), F.col("utilization_pct")
+    congested = F.count_if((count > 100) & (F.col("avg_queue_seconds") * 1000 > NOTICEABLE_MS))
+    idle = F.count_if((count < 10) & (utilization < 10))
+    advice = {"SCALE_UP": congested > 0, "SCALE_DOWN": idle * 2 > F.count("*")}
+    return usage.groupBy("warehouse_name").agg(
+        F.count("*").alias("active_hours"),
+        F.avg(utilization).alias("avg_utilization_pct"),
+        F.avg("queue_impact_pct").alias("avg_queue_impact_pct"),
+        F.count_if(utilization > 80).alias("busy_hours"),
+        congested.alias("congested_hours"),
+        idle.alias("idle_hours"),
+        first_match(advice, "KEEP").alias("advice"),
+    )
+
+
 def daily_contention(statements: DataFrame) -> DataFrame:
     """Queue waits, lock waits and spill per warehouse and day."""
     locked = or_zero("transaction_blocked_time")
@@ -119,3 +179,7 @@ def daily_compilation(statements: DataFrame) -> DataFrame:
         above(F.avg(compiling), COMPILE_MS, "HEALTHY").alias("compile_health"),
         *[estimates[position].alias(name) for position, name in enumerate(shares)],
     )
+
+
+def _by_hour(statements: DataFrame) -> DataFrame:
+    return on_warehouses(statements).where(succeeded()).withColumn("hour_start", hour_start("start_time"))

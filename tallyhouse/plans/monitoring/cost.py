@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import MS_PER_HOUR
 from tallyhouse.functions.numbers import change_pct
 from tallyhouse.functions.tiers import above, first_match
-from tallyhouse.operators.series import trailing_rows
+from tallyhouse.operators.series import trailing_days, trailing_rows
 from tallyhouse.plans.monitoring.statements import start_date, succeeded
 
 USD_PER_CREDIT = 3
@@ -51,6 +51,21 @@ def daily_cost(statements: DataFrame) -> DataFrame:
     )
 
 
+def platform_cost(daily: DataFrame) -> DataFrame:
+    """The cost of all warehouses per day and so far in its month. A spike lies two deviations above the last weeks."""
+    days = daily.groupBy("usage_date").agg(F.sum("cost_usd").alias("cost_usd"))
+    cost, weeks_before = F.col("cost_usd"), trailing_days(14, "usage_date", skip=1)
+    month_so_far = Window.partitionBy(F.trunc("usage_date", "month")).orderBy("usage_date")
+    threshold = F.avg(cost).over(weeks_before) + F.stddev(cost).over(weeks_before) * 2
+    return days.withColumns(
+        {
+            "month_to_date_usd": F.sum(cost).over(month_so_far),
+            "spike_threshold_usd": threshold,
+            "is_spike": F.coalesce(cost > threshold, F.lit(False)),
+        }
+    )
+
+
 def monthly_cost(daily: DataFrame, as_of: date) -> DataFrame:
     """The cost of all warehouses per month against the budget. The running month is projected to its end."""
     months = daily.groupBy(F.trunc("usage_date", "month").alias("usage_month")).agg(

@@ -1,16 +1,20 @@
 """Whether data tests pass, and which models they cover."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import days_before
 from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.tiers import at_least, first_match, up_to
 from tallyhouse.operators.series import trailing_days, trailing_rows
 from tallyhouse.plans.monitoring.performance import successful_models
-from tallyhouse.plans.monitoring.statements import start_date
+from tallyhouse.plans.monitoring.statements import start_date, started_since
 from tallyhouse.sources.files import materialize
 
 FAILURE_DAYS = {"CRITICAL": 7, "HIGH": 4, "MEDIUM": 2}
+PASS_RATE_PCT = {"EXCELLENT": 100, "GOOD": 95, "FAIR": 90}
 COVERAGE_TESTS = {"NO_TESTS": 0, "LOW": 1, "MODERATE": 4}
 
 
@@ -38,6 +42,33 @@ def daily_health(tests: DataFrame) -> DataFrame:
     )
 
 
+def by_type(tests: DataFrame) -> DataFrame:
+    """Outcomes and run times per type of test."""
+    pass_rate = pct(count_outcome("PASSED"), F.count("*"))
+    return tests.groupBy("test_type").agg(
+        F.count("*").alias("total_tests"),
+        count_outcome("FAILED").alias("failed"),
+        count_outcome("ERRORED").alias("errored"),
+        pass_rate.alias("pass_rate_pct"),
+        (F.avg("elapsed_ms") / 1000).alias("avg_seconds"),
+        F.max("start_time").alias("last_run"),
+        at_least(pass_rate, PASS_RATE_PCT, "POOR").alias("health"),
+    )
+
+
+def recurring_failures(tests: DataFrame, as_of: date) -> DataFrame:
+    """The tests, told apart by type and table, that failed on several days of the last two weeks."""
+    failures = started_since(tests, days_before(as_of, 14)).where(F.col("outcome") == "FAILED")
+    day = F.to_date("start_time")
+    return failures.groupBy("test_type", "tested_table").agg(
+        F.count("*").alias("total_failures"),
+        F.count_distinct(day).alias("failure_days"),
+        F.min(day).alias("first_failure"),
+        F.max(day).alias("last_failure"),
+        at_least(F.count_distinct(day), FAILURE_DAYS).alias("severity"),
+    ).dropna(subset=["severity"])
+
+
 def model_coverage(builds: DataFrame, tests: DataFrame) -> DataFrame:
     """The tests of each built model: those whose table has the model's name somewhere in its own.
 

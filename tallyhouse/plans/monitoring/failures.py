@@ -1,17 +1,23 @@
 """Where, when and how often statements fail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import pct
-from tallyhouse.functions.text import joined_values
+from tallyhouse.functions.dates import MS_PER_HOUR, hour_start
+from tallyhouse.functions.numbers import pct, share_of_rows
+from tallyhouse.functions.text import joined_values, mentions
 from tallyhouse.functions.tiers import above, below, first_match
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.series import fill_missing_days, trailing_rows
+from tallyhouse.plans.monitoring.cost import USD_PER_CREDIT, credits_used
 from tallyhouse.plans.monitoring.statements import ERROR_CATEGORIES, failed, start_date
 
 DAILY_ERRORS = {"ERROR_FREE": 1, "LOW": 5, "MODERATE": 20, "HIGH": 50}
 SCHEMA_ERRORS = {"CRITICAL": 100, "HIGH": 50, "MODERATE": 20}
+CATEGORY_ERRORS = {"CRITICAL": 100, "HIGH": 50, "MEDIUM": 10}
+USER_ERRORS = {"HIGH": 100, "ELEVATED": 50, "MODERATE": 20}
+WASTED_HOURS = {"HIGH": 10, "MODERATE": 1, "LOW": 0.1}
+SPIKE_DEVIATIONS = {"CRITICAL": 3, "SIGNIFICANT": 2, "ELEVATED": 1}
 ELEVATED_RATE_PCT = 5
 
 
@@ -65,6 +71,67 @@ def by_schema(errors: DataFrame) -> DataFrame:
     )
 
 
+def by_category(errors: DataFrame) -> DataFrame:
+    """Each category's share of all errors, and how far it reaches."""
+    return errors.groupBy("error_category").agg(
+        F.count("*").alias("error_count"),
+        share_of_rows().alias("share_pct"),
+        F.count_distinct("user_name").alias("affected_users"),
+        F.count_distinct("schema_name").alias("affected_schemas"),
+        F.count_distinct(F.to_date("error_time")).alias("days_with_errors"),
+        F.max("error_time").alias("last_error"),
+        above(F.count("*"), CATEGORY_ERRORS, "LOW").alias("severity"),
+    )
+
+
+def wasted_cost(errors: DataFrame) -> DataFrame:
+    """Errors per day and category, with what the compute that they threw away cost."""
+    hours = F.sum("total_elapsed_time") / MS_PER_HOUR
+    return errors.groupBy(F.to_date("error_time").alias("error_date"), "error_category").agg(
+        F.count("*").alias("error_count"),
+        F.count_distinct("affected_object").alias("affected_objects"),
+        joined_values("error_code").alias("error_codes"),
+        hours.alias("wasted_hours"),
+        (credits_used() * USD_PER_CREDIT).alias("wasted_cost_usd"),
+        above(hours, WASTED_HOURS, "MINIMAL").alias("cost_impact"),
+    )
+
+
+def hourly_spikes(errors: DataFrame) -> DataFrame:
+    """Each clock hour with errors, and by how many standard deviations it lies above the mean of such hours."""
+    hours = errors.groupBy(hour_start("error_time").alias("hour_start")).agg(
+        F.count("*").alias("error_count"),
+        F.count_distinct("user_name").alias("affected_users"),
+        joined_values("error_category").alias("error_categories"),
+    )
+    count, all_hours = F.col("error_count"), Window.partitionBy()
+    z_score = F.try_divide(count - F.avg(count).over(all_hours), F.stddev(count).over(all_hours))
+    return hours.withColumns({"z_score": z_score, "spike_status": above(z_score, SPIKE_DEVIATIONS, "NORMAL")})
+
+
+def by_user(statements: DataFrame) -> DataFrame:
+    """How much of each user's work in each role fails."""
+    return statements.groupBy("user_name", "role_name").agg(
+        F.count("*").alias("total_queries"),
+        F.count_if(failed()).alias("error_count"),
+        pct(F.count_if(failed()), F.count("*")).alias("error_rate_pct"),
+        F.max(F.when(failed(), F.col("start_time"))).alias("last_error"),
+        F.max("start_time").alias("last_activity"),
+        above(F.count_if(failed()), USER_ERRORS, "LOW").alias("error_level"),
+    )
+
+
+def denied_access(errors: DataFrame) -> DataFrame:
+    """Which roles were refused in which schemas, and whether a grant or a look at ownership would help."""
+    remedy = F.when(mentions("message_preview", "insufficient privileges"), "GRANT").otherwise("CHECK_OWNERSHIP")
+    denials = errors.where(F.col("error_category") == "ACCESS_DENIED")
+    return denials.groupBy("role_name", "schema_name", remedy.alias("remedy")).agg(
+        F.count("*").alias("denials"),
+        F.count_distinct("user_name").alias("affected_users"),
+        F.max("error_time").alias("last_denial"),
+    )
+
+
 def most_frequent(errors: DataFrame, count: int) -> DataFrame:
     """The errors that recur most. Many occurrences within one week are worse than the same number spread out."""
     signature = ["error_code", "error_category", "message_preview"]

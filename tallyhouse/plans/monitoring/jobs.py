@@ -3,13 +3,26 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import close_of_day
 from tallyhouse.operators.alerts import AlertHistory, AlertRule
-from tallyhouse.plans.monitoring import capacity, cost, coverage, log_files, performance, rules, statements
+from tallyhouse.operators.audit import AuditLog
+from tallyhouse.operators.builds import build
+from tallyhouse.plans.monitoring import (
+    cost,
+    coverage,
+    infrastructure,
+    log_files,
+    mart,
+    performance,
+    rules,
+    slowdowns,
+    statements,
+)
 from tallyhouse.plans.quality import reports as quality
 from tallyhouse.settings import BUSINESS_DATE
-from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.feeds import Feeds, read_feed
 from tallyhouse.sources.files import materialize
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -23,7 +36,7 @@ def run_log_archive(
 ) -> DataFrame:
     """Archive each run in the build log files once, and return the archive without the texts themselves."""
     logs = log_files.logs_of(read_feed(spark, source_dir, "build_runs"))
-    return log_files.archive(logs, Warehouse(spark, target_dir, run), mode).drop("section", "archived_by")
+    return log_files.archive(logs, Warehouse(spark, target_dir, run), mode).drop("section")
 
 
 def cost_performance_alerts(
@@ -37,10 +50,10 @@ def cost_performance_alerts(
     log = read_feed(spark, source_dir, "query_history")
     builds = statements.model_builds(log)
     model_costs = materialize(performance.model_costs(builds), "model-costs")
-    regressions = performance.regressions(builds, as_of)
+    regressions = slowdowns.regressions(builds, as_of)
     checks = [
         *rules.cost_rules(cost.daily_cost(log), model_costs, as_of),
-        *rules.performance_rules(log, capacity.hourly_load(log), model_costs, regressions, as_of),
+        *rules.performance_rules(log, model_costs, regressions, as_of),
     ]
     return _record(checks, Warehouse(spark, target_dir, run), as_of)
 
@@ -63,6 +76,31 @@ def quality_alerts(
     return _record(checks, Warehouse(spark, target_dir, run), as_of)
 
 
+def infrastructure_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    run: Run | None = None,
+) -> DataFrame:
+    """Store the warehouse, security, storage, task and contention alerts and their scorecard, and return both."""
+    return infrastructure.publish(Feeds(spark, source_dir), Warehouse(spark, target_dir, run), close_of_day(as_of))
+
+
+def monitoring_mart_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    run: Run | None = None,
+) -> DataFrame:
+    """Refresh every table behind the monitoring dashboards, and return each with its status and row count."""
+    warehouse = Warehouse(spark, target_dir, run)
+    build(warehouse, mart.PROJECT, mart.models(Feeds(spark, source_dir), as_of))
+    logged = AuditLog(warehouse, mart.PROJECT).models().where(F.col("run_id") == warehouse.run.run_id)
+    return logged.select("model_name", "status", "row_count")
+
+
 def _record(checks: list[AlertRule], warehouse: Warehouse, as_of: date) -> DataFrame:
     alerts = AlertHistory(warehouse).record(checks, close_of_day(as_of))
     return alerts.select("alert_name", "severity", "hit_count", "affected_objects")

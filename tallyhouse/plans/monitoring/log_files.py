@@ -67,6 +67,11 @@ def describe_runs(sections: DataFrame) -> DataFrame:
     return described.withColumn("log_status", first_match(statuses, "SUCCESS"))
 
 
+def runs_in(build_runs: DataFrame) -> DataFrame:
+    """What archiving all log files of the run feed would store."""
+    return describe_runs(sections(logs_of(build_runs)))
+
+
 def unreadable(logs: DataFrame) -> DataFrame:
     """The files that hold no run, and why."""
     text = F.coalesce("log_text", F.lit(""))
@@ -80,6 +85,6 @@ def archive(logs: DataFrame, warehouse: Warehouse, mode: ArchiveMode = "ALL") ->
     found = sections(logs, mode)
     if table.exists():
         found = found.join(table.read(), "run_id", "left_anti")
-    loads.append(table, describe_runs(found).withColumn("archived_by", F.lit(warehouse.run.run_id)))
+    loads.append(table, warehouse.stamp(describe_runs(found), ARCHIVE))
     warehouse.publish(UNREADABLE, unreadable(logs))
-    return table.read()
+    return warehouse.read(ARCHIVE)

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import MS_PER_HOUR, clock_ticks, days_before, instant
+from tallyhouse.functions.dates import MS_PER_HOUR, clock_ticks, days_before
 from tallyhouse.functions.numbers import change_pct, pct
-from tallyhouse.functions.tiers import above, at_least, below, first_match
+from tallyhouse.functions.tiers import above, at_least, below
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import magnitude_band, rank_rows
-from tallyhouse.operators.series import trailing_days, trailing_rows
+from tallyhouse.operators.series import trailing_days
 from tallyhouse.plans.monitoring.cost import USD_PER_CREDIT
-from tallyhouse.plans.monitoring.statements import start_date
+from tallyhouse.plans.monitoring.statements import start_date, started_since
 from tallyhouse.sources.files import materialize
 
 COST_TIERS_USD = {"HIGH": 10, "MODERATE": 5, "LOW": 1}
@@ -20,7 +20,7 @@ SPEED_TIERS_SECONDS = {"CRITICAL": 300, "SLOW": 60, "MODERATE": 10}
 EFFICIENCY_ROWS_PER_SECOND = {"HIGHLY_EFFICIENT": 50_000, "EFFICIENT": 10_000, "MODERATE": 1_000, "SLOW": 100}
 RUNTIME_LIMITS_SECONDS = (1, 5, 10, 30, 60, 300)
 FAILURE_COUNTS = {"CRITICAL": 5, "HIGH": 3}
-REGRESSION_PCT = 20
+SLA_SECONDS = 300
 
 
 def successful(builds: DataFrame) -> DataFrame:
@@ -67,6 +67,42 @@ def by_day(builds: DataFrame) -> DataFrame:
     )
 
 
+def by_week(builds: DataFrame) -> DataFrame:
+    """Models, time and failures per week from Monday, each with its change from the week before."""
+    measures = {
+        "models": F.count_distinct("model_name"),
+        "minutes": F.sum("elapsed_ms") / 60_000,
+        "failures": F.count_if(F.col("status") == "FAIL"),
+    }
+    weeks = builds.groupBy(F.trunc(F.to_date("start_time"), "week").alias("week_start"))
+    week_before = trailing_days(1, "week_start", skip=7)
+    return weeks.agg(*[measure.alias(name) for name, measure in measures.items()]).withColumns(
+        {f"{name}_change_pct": change_pct(name, F.max(name).over(week_before)) for name in measures}
+    )
+
+
+def by_hour_of_day(builds: DataFrame) -> DataFrame:
+    """When in the day the successful builds run, for finding a quiet slot."""
+    return successful(builds).groupBy(F.hour("start_time").alias("hour_of_day")).agg(
+        F.count("*").alias("build_count"),
+        F.count_distinct("model_name").alias("models_run"),
+        (F.avg("elapsed_ms") / 1000).alias("avg_seconds"),
+        (F.sum("elapsed_ms") / 60_000).alias("total_minutes"),
+    )
+
+
+def sla_compliance(builds: DataFrame, sla_seconds: int) -> DataFrame:
+    """Per day, the share of successful builds that kept to a time limit. Twice the limit is critical."""
+    overage = change_pct("elapsed_ms", F.lit(sla_seconds * 1000))
+    return successful(builds).groupBy(start_date("run_date")).agg(
+        F.count("*").alias("build_count"),
+        F.count_if(overage > 0).alias("violations"),
+        F.count_if(overage > 100).alias("critical_violations"),
+        pct(F.count_if(overage <= 0), F.count("*")).alias("compliance_pct"),
+        F.avg(F.when(overage > 0, overage)).alias("avg_overage_pct"),
+    )
+
+
 def model_costs(builds: DataFrame) -> DataFrame:
     """Time, cost and throughput per model. Models are compared at one credit per hour, whatever they ran on."""
     seconds, rows = F.avg("elapsed_ms") / 1000, F.avg("rows_affected")
@@ -110,59 +146,9 @@ def runtime_histogram(builds: DataFrame) -> DataFrame:
     )
 
 
-def regressions(builds: DataFrame, as_of: date) -> DataFrame:
-    """Models that since yesterday are clearly slower than in the week before last, graded in standard deviations."""
-    start, elapsed = F.col("start_time"), F.col("elapsed_ms")
-    in_baseline = start.between(instant(days_before(as_of, 14)), instant(days_before(as_of, 7)))
-    is_recent = start >= instant(days_before(as_of, 1))
-    periods = successful_models(builds.where(in_baseline | is_recent)).groupBy("model_name").agg(
-        F.avg(F.when(in_baseline, elapsed)).alias("baseline"),
-        F.stddev(F.when(in_baseline, elapsed)).alias("spread"),
-        F.avg(F.when(is_recent, elapsed)).alias("recent"),
-        F.count_if(is_recent).alias("recent_runs"),
-    )
-    baseline, spread, recent = F.col("baseline"), F.col("spread"), F.col("recent")
-    severity = above(recent - baseline, {"CRITICAL": spread * 3, "HIGH": spread * 2, "MEDIUM": spread}, "LOW")
-    return periods.where(recent * 100 > baseline * (100 + REGRESSION_PCT)).select(
-        "model_name",
-        (baseline / 1000).alias("baseline_seconds"),
-        (spread / 1000).alias("baseline_stddev"),
-        (recent / 1000).alias("recent_seconds"),
-        "recent_runs",
-        change_pct(recent, baseline).alias("percent_slower"),
-        severity.alias("severity"),
-    )
-
-
-def daily_trend(builds: DataFrame) -> DataFrame:
-    """Each model's build time per day against its last seven build days, and against the seven before those."""
-    daily = successful_models(builds).groupBy("model_name", start_date("run_date")).agg(
-        F.count("*").alias("run_count"), F.avg("elapsed_ms").alias("elapsed_ms")
-    )
-    elapsed = F.col("elapsed_ms")
-    moving = F.avg(elapsed).over(trailing_rows(7, "run_date", "model_name"))
-    baseline = F.avg(elapsed).over(trailing_rows(7, "run_date", "model_name", skip=7))
-    trends = {
-        "DEGRADED": elapsed * 100 > moving * 150,
-        "SLOWING": elapsed * 100 > moving * 120,
-        "IMPROVED": elapsed * 100 < moving * 80,
-    }
-    return daily.select(
-        "model_name",
-        "run_date",
-        "run_count",
-        (elapsed / 1000).alias("avg_seconds"),
-        (moving / 1000).alias("moving_avg"),
-        (baseline / 1000).alias("baseline_avg"),
-        pct(elapsed, baseline).alias("pct_of_baseline"),
-        first_match(trends, "STABLE").alias("trend"),
-    )
-
-
 def recent_failures(builds: DataFrame, as_of: date) -> DataFrame:
     """The failed builds of known models in the last seven days."""
-    is_recent = F.col("start_time") >= instant(days_before(as_of, 7))
-    return builds.where((F.col("status") == "FAIL") & is_recent).dropna(subset=["model_name"])
+    return started_since(builds, days_before(as_of, 7)).where(F.col("status") == "FAIL").dropna(subset=["model_name"])
 
 
 def failing_models(builds: DataFrame, as_of: date) -> DataFrame:

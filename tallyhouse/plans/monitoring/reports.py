@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import close_of_day
 from tallyhouse.plans.monitoring import (
     access,
     capacity,
@@ -13,10 +14,12 @@ from tallyhouse.plans.monitoring import (
     failures,
     lineage,
     log_files,
+    overview,
     performance,
-    rules,
     runs,
+    slowdowns,
     statements,
+    storage,
 )
 from tallyhouse.plans.quality import reports as quality
 from tallyhouse.settings import BUSINESS_DATE
@@ -38,6 +41,21 @@ def daily_execution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.by_day(_builds(spark, source_dir))
 
 
+def weekly_execution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly models, build time and failures, with the change from the week before."""
+    return performance.by_week(_builds(spark, source_dir))
+
+
+def executions_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful builds by hour of the day."""
+    return performance.by_hour_of_day(_builds(spark, source_dir))
+
+
+def build_sla_compliance(spark: SparkSession, source_dir: str, sla_seconds: int = performance.SLA_SECONDS) -> DataFrame:
+    """The daily share of builds that kept to a time limit, and by how much the others overran."""
+    return performance.sla_compliance(_builds(spark, source_dir), sla_seconds)
+
+
 def model_cost_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Models ranked by build cost, with their speed tier and load efficiency."""
     return performance.rank_costs(performance.model_costs(_builds(spark, source_dir)))
@@ -50,12 +68,28 @@ def model_runtime_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_regressions(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Models whose recent builds are clearly slower than those of their baseline week."""
-    return performance.regressions(_builds(spark, source_dir), as_of)
+    return slowdowns.regressions(_builds(spark, source_dir), as_of)
+
+
+def model_sudden_slowdowns(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Models that in the last four hours of the day were far slower than usual, or broke their SLA."""
+    return slowdowns.sudden_slowdowns(_builds(spark, source_dir), close_of_day(as_of))
+
+
+def model_build_outliers(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Single recent builds that took far longer than their model usually does."""
+    return slowdowns.outliers(_builds(spark, source_dir), as_of)
 
 
 def model_performance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily build time per model against its moving average and an earlier baseline."""
-    return performance.daily_trend(_builds(spark, source_dir))
+    return slowdowns.daily_trend(_builds(spark, source_dir))
+
+
+def model_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One verdict and tuning priority per model, from its speed, efficiency and latest trend."""
+    builds = _builds(spark, source_dir)
+    return slowdowns.model_health(performance.model_costs(builds), slowdowns.daily_trend(builds))
 
 
 def model_failure_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -68,6 +102,16 @@ def data_test_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.daily_health(_tests(spark, source_dir))
 
 
+def data_test_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass rate and run time of each type of data test."""
+    return coverage.by_type(_tests(spark, source_dir))
+
+
+def recurring_test_failures(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """The data tests that failed on several days of the last two weeks."""
+    return coverage.recurring_failures(_tests(spark, source_dir), as_of)
+
+
 def data_test_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which built models data tests cover, and whether those pass."""
     return coverage.model_coverage(_builds(spark, source_dir), _tests(spark, source_dir))
@@ -98,6 +142,31 @@ def error_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return failures.by_schema(_errors(spark, source_dir))
 
 
+def error_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share and reach of each category of error."""
+    return failures.by_category(_errors(spark, source_dir))
+
+
+def error_cost_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors per day and category, with the cost of the compute that they wasted."""
+    return failures.wasted_cost(_errors(spark, source_dir))
+
+
+def error_hourly_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors per clock hour, flagging the hours that stand out."""
+    return failures.hourly_spikes(_errors(spark, source_dir))
+
+
+def user_error_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the statements of each user and role fail."""
+    return failures.by_user(_log(spark, source_dir))
+
+
+def access_denials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refused statements per role and schema, with the likely remedy."""
+    return failures.denied_access(_errors(spark, source_dir))
+
+
 def recurring_errors(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
     """The errors that recur most, with their reach, time span and severity."""
     return failures.most_frequent(_errors(spark, source_dir), count)
@@ -113,11 +182,31 @@ def access_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     return access.daily_access(_log(spark, source_dir))
 
 
+def role_usage(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """How widely and how lately each role was used."""
+    return access.role_usage(_log(spark, source_dir), close_of_day(as_of))
+
+
+def login_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily logins and failures per user, from the ``login_history`` feed."""
+    return access.daily_logins(read_feed(spark, source_dir, "login_history"))
+
+
+def failed_login_threats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed logins that pile up on one user or come from one address, from the ``login_history`` feed."""
+    return access.login_threats(read_feed(spark, source_dir, "login_history"))
+
+
 def warehouse_cost_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated daily cost per warehouse, flagging deviations from its moving average."""
     return cost.daily_cost(_log(spark, source_dir))
 
 
+def platform_cost_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily and month-to-date cost of all warehouses, flagging spikes."""
+    return cost.platform_cost(warehouse_cost_daily(spark, source_dir))
+
+
 def warehouse_cost_monthly(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Monthly cost with its change, budget status and month-end projection."""
     return cost.monthly_cost(warehouse_cost_daily(spark, source_dir), as_of)
@@ -133,6 +222,21 @@ def warehouse_load_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.hourly_load(_log(spark, source_dir))
 
 
+def warehouse_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each warehouse should be scaled up, scaled down or kept."""
+    return capacity.sizing(capacity.hourly_usage(_log(spark, source_dir)))
+
+
+def blocked_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statements that queued for over five seconds, and why."""
+    return capacity.blocked(_log(spark, source_dir))
+
+
+def lock_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statements that waited over five seconds for a lock, and on which table."""
+    return capacity.lock_waits(_log(spark, source_dir))
+
+
 def warehouse_contention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily blocked statements, lock waits and disk spill per warehouse."""
     return capacity.daily_contention(_log(spark, source_dir))
@@ -146,8 +250,28 @@ def approx_compile_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 def run_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each build run finalized from its model log, beside the counts of its log file."""
     build_runs = _runs(spark, source_dir)
-    logged = log_files.describe_runs(log_files.sections(log_files.logs_of(build_runs)))
-    return runs.audit(runs.finalize(build_runs), logged)
+    return runs.audit(runs.finalize(build_runs), log_files.runs_in(build_runs))
+
+
+def daily_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build runs per day, with their outcomes and mean duration."""
+    return runs.by_day(runs.finalize(_runs(spark, source_dir)))
+
+
+def run_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each failed run, with the time until its project next built successfully."""
+    return runs.recoveries(runs.finalize(_runs(spark, source_dir)))
+
+
+def model_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's record in each project and environment, from the model logs."""
+    entries = runs.model_log(_runs(spark, source_dir))
+    return runs.model_log_totals(entries, "project_name", "environment", "model_name")
+
+
+def load_pattern_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reliability and throughput of each way of loading a model, per layer."""
+    return runs.model_log_totals(runs.model_log(_runs(spark, source_dir)), "layer_name", "materialization")
 
 
 def retry_decisions(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -161,21 +285,63 @@ def retry_model_set(spark: SparkSession, source_dir: str, as_of: date = BUSINESS
     return lineage.models_to_retry(retries, model_dependencies(spark, source_dir))
 
 
+def task_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scheduled run with its status, duration and schedule lag."""
+    return runs.task_runs(_runs(spark, source_dir))
+
+
 def task_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reliability, duration and schedule lag of each scheduled task, with its place in the task chain."""
     return runs.by_task(runs.task_runs(_runs(spark, source_dir)))
 
 
+def task_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first task of the chain that each task belongs to, and how deep in it the task lies."""
+    return runs.task_chains(task_performance(spark, source_dir))
+
+
 def compute_rule_resolution(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """The warehouse that each model should build on, by the rules in force."""
     return runs.assign_warehouses(_runs(spark, source_dir), read_feed(spark, source_dir, "reference_data"), as_of)
 
 
+def table_activity(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """How long each existing table has gone without a build, and which ones no build ever wrote."""
+    return storage.table_activity(ddl_change_log(spark, source_dir), _builds(spark, source_dir), as_of)
+
+
+def table_size_pareto(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Tables ranked by size with their cumulative share of storage, from the ``table_inventory`` feed."""
+    return storage.size_pareto(read_feed(spark, source_dir, "table_inventory"), as_of)
+
+
+def storage_growth_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily size, growth and cost of each database, from the ``storage_daily`` feed."""
+    return storage.daily_growth(read_feed(spark, source_dir, "storage_daily"))
+
+
+def storage_growth_forecast(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Each database's storage 30, 90 and 365 days ahead, from the ``storage_daily`` feed."""
+    return storage.forecast(read_feed(spark, source_dir, "storage_daily"), as_of)
+
+
+def platform_daily_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A verdict on each day from its failed builds and its tests' pass rate."""
+    return overview.daily_health(_builds(spark, source_dir), _tests(spark, source_dir))
+
+
+def platform_key_figures(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """One row for the top of a dashboard: the last 24 hours, recent schema changes, and cost."""
+    log = _log(spark, source_dir)
+    builds, tests = statements.model_builds(log), statements.data_tests(log)
+    return overview.key_figures(log, builds, tests, cost.daily_cost(log), close_of_day(as_of))
+
+
 def platform_health_score(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Regressions, failing models and stale sources as one health score and status."""
     builds = _builds(spark, source_dir)
-    return rules.health_score(
-        performance.regressions(builds, as_of),
+    return overview.health_score(
+        slowdowns.regressions(builds, as_of),
         performance.failing_models(builds, as_of),
         quality.source_freshness(spark, source_dir, as_of),
     )

@@ -1,190 +1,73 @@
-"""The alert rules, and the health score that sums up the platform."""
+"""The alert rules for cost, performance and data quality."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_before, instant
-from tallyhouse.functions.tiers import URGENT, above, first_match
-from tallyhouse.operators.alerts import AlertRule
-from tallyhouse.operators.frames import side_by_side
-from tallyhouse.plans.monitoring import capacity, cost, performance
-from tallyhouse.plans.monitoring.statements import succeeded
+from tallyhouse.functions.tiers import URGENT, first_match, urgent_limits
+from tallyhouse.operators.alerts import AlertRule, Watch
+from tallyhouse.plans.monitoring import capacity, cost, performance, slowdowns
+from tallyhouse.plans.monitoring.statements import started_since, succeeded
 
-# The points that each finding takes off the health score.
-HEALTH_PENALTIES = {
-    "critical_regressions": 15,
-    "high_regressions": 8,
-    "critical_failing_models": 20,
-    "high_failing_models": 10,
-    "critical_stale_sources": 10,
-    "high_stale_sources": 5,
-}
-
-
-def exceeding(
-    name: str, category: str, message: str, rows: DataFrame, subject: str | None, value: str, **limits: float
-) -> AlertRule:
-    """A rule whose hits are the rows with a ``value`` above the lowest of the limits, given per severity."""
-    hits = rows.where(F.col(value) > min(limits.values()))
-    return AlertRule(name, category, message, hits, above(value, limits), subject, value, {value: limits})
+MONTH_COST_USD = {"CRITICAL": 200, "HIGH": 150, "MEDIUM": 100}
+MODEL_COST_USD = {"CRITICAL": 20, "HIGH": 10, "MEDIUM": 5}
+MODEL_SECONDS = {"CRITICAL": 600, "HIGH": 300}
+COST_RISE_PCT = urgent_limits(cost.COST_RISE_PCT)
+QUEUE_SECONDS = urgent_limits(capacity.QUEUE_SECONDS)
+STATEMENT_MS = urgent_limits(capacity.LONG_STATEMENT_SEVERITY_MS)
 
 
 def cost_rules(daily_cost: DataFrame, model_costs: DataFrame, as_of: date) -> list[AlertRule]:
-    since_yesterday = daily_cost.where(F.col("usage_date") >= days_before(as_of, 1))
-    this_month = cost.monthly_cost(daily_cost, as_of).where(F.col("usage_month") == as_of.replace(day=1))
+    days = Watch("COST", daily_cost, "warehouse_name").where(F.col("usage_date") >= days_before(as_of, 1))
+    month = Watch("COST", cost.monthly_cost(daily_cost, as_of)).where(F.col("usage_month") == as_of.replace(day=1))
+    models = Watch("COST", model_costs, "model_name")
     return [
-        exceeding(
-            "cost_spike",
-            "COST",
-            "A warehouse cost far more than its weekly average",
-            since_yesterday,
-            "warehouse_name",
-            "variance_pct",
-            **_urgent(cost.COST_RISE_PCT),
-        ),
-        exceeding(
-            "monthly_budget",
-            "COST",
-            "This month's cost is near or over the budget",
-            this_month,
-            None,
-            "total_cost_usd",
-            CRITICAL=200,
-            HIGH=150,
-            MEDIUM=100,
-        ),
-        exceeding(
-            "high_cost_model",
-            "COST",
-            "Models are costly to build",
-            model_costs,
-            "model_name",
-            "cost_usd",
-            CRITICAL=20,
-            HIGH=10,
-            MEDIUM=5,
-        ),
+        days.above("cost_spike", "variance_pct", COST_RISE_PCT, "Warehouses cost far more than their weekly average"),
+        month.above("monthly_budget", "total_cost_usd", MONTH_COST_USD, "This month's cost is near or over budget"),
+        models.above("high_cost_model", "cost_usd", MODEL_COST_USD, "Models are costly to build"),
     ]
 
 
 def performance_rules(
-    statements: DataFrame, hourly_load: DataFrame, model_costs: DataFrame, regressions: DataFrame, as_of: date
+    statements: DataFrame, model_costs: DataFrame, regressions: DataFrame, as_of: date
 ) -> list[AlertRule]:
+    today = started_since(statements, as_of)
+    hours = Watch("PERFORMANCE", capacity.hourly_usage(today), "warehouse_name")
+    finished = Watch("PERFORMANCE", today.where(succeeded()), "query_id")
+    models = Watch("PERFORMANCE", model_costs, "model_name")
+    regressed = Watch("PERFORMANCE", regressions, "model_name").where(F.col("severity").isin(*URGENT))
     return [
-        exceeding(
-            "queue_time",
-            "PERFORMANCE",
-            "Statements queued for long today",
-            hourly_load.where(F.col("hour_start") >= instant(as_of)),
-            "warehouse_name",
-            "avg_queue_seconds",
-            **_urgent(capacity.QUEUE_SECONDS),
-        ),
-        exceeding(
-            "long_statement",
-            "PERFORMANCE",
-            "Statements ran for over five minutes today",
-            statements.where(succeeded() & (F.col("start_time") >= instant(as_of))),
-            "query_id",
-            "total_elapsed_time",
-            **_urgent(capacity.LONG_STATEMENT_SEVERITY_MS),
-        ),
-        exceeding(
-            "slow_model",
-            "PERFORMANCE",
-            "Models take over five minutes on average",
-            model_costs,
-            "model_name",
-            "avg_seconds",
-            CRITICAL=600,
-            HIGH=300,
-        ),
-        AlertRule(
+        hours.above("queue_time", "avg_queue_seconds", QUEUE_SECONDS, "Statements queued for long today"),
+        finished.above("long_statement", "total_elapsed_time", STATEMENT_MS, "Statements ran for long today"),
+        models.above("slow_model", "avg_seconds", MODEL_SECONDS, "Models take long to build"),
+        regressed.each(
             "model_regression",
-            "PERFORMANCE",
-            "Models build much more slowly than in their baseline week",
-            regressions.where(F.col("severity").isin(*URGENT)),
             "severity",
-            "model_name",
+            "Models build much more slowly than in their baseline week",
             "percent_slower",
-            {"percent_slower": performance.REGRESSION_PCT, "standard_deviations": 2},
+            percent_slower=slowdowns.REGRESSION_PCT,
+            standard_deviations=2,
         ),
-        AlertRule(
+        models.where(F.col("efficiency") == "INEFFICIENT").each(
             "inefficient_load",
-            "PERFORMANCE",
-            "Models write few rows for the time that they take",
-            model_costs.where(F.col("efficiency") == "INEFFICIENT"),
             F.lit("MEDIUM"),
-            "model_name",
+            "Models write few rows for the time that they take",
             "rows_per_second",
-            {"rows_per_second": min(performance.EFFICIENCY_ROWS_PER_SECOND.values())},
+            rows_per_second=min(performance.EFFICIENCY_ROWS_PER_SECOND.values()),
         ),
     ]
 
 
 def quality_rules(schema_changes: DataFrame, coverage: DataFrame, issues: DataFrame, as_of: date) -> list[AlertRule]:
-    is_failing = F.col("test_health") == "FAILING"
+    is_drift = (F.col("change_time") >= instant(as_of)) & (F.col("severity") != "LOW")
+    gap = first_match({"HIGH": F.col("test_health") == "FAILING", "MEDIUM": F.col("coverage_status") == "NO_TESTS"})
+    changes = Watch("SCHEMA", schema_changes, "affected_object").where(is_drift)
+    models = Watch("TESTS", coverage, "model_name").where(gap.isNotNull())
+    problems = Watch("INTEGRITY", issues, "subject").where(F.col("severity").isin(*URGENT))
     return [
-        AlertRule(
-            "schema_drift",
-            "SCHEMA",
-            "Objects were altered or dropped today",
-            schema_changes.where((F.col("change_time") >= instant(as_of)) & (F.col("severity") != "LOW")),
-            "severity",
-            "affected_object",
-            None,
-            {"changes": 0},
-        ),
-        AlertRule(
-            "test_coverage",
-            "TESTS",
-            "Models have failing data tests or none at all",
-            coverage.where(is_failing | (F.col("coverage_status") == "NO_TESTS")),
-            F.when(is_failing, "HIGH").otherwise("MEDIUM"),
-            "model_name",
-            "failed_tests",
-            {"failed_tests": 0, "min_tests": 1},
-        ),
-        AlertRule(
-            "data_integrity",
-            "INTEGRITY",
-            "Keys, links, missing values or row counts need attention",
-            issues.where(F.col("severity").isin(*URGENT)),
-            "severity",
-            "subject",
-            "affected_rows",
-            {"issues": 0},
-        ),
+        changes.each("schema_drift", "severity", "Objects were altered or dropped today", None, changes=0),
+        models.each("test_coverage", gap, "Models have failing or no tests", "failed_tests", failed=0, min_tests=1),
+        problems.each("data_integrity", "severity", "Keys, links or row counts are off", "affected_rows", issues=0),
     ]
-
-
-def health_score(regressions: DataFrame, failing_models: DataFrame, freshness: DataFrame) -> DataFrame:
-    """One row: the urgent findings of each kind, 100 less their penalties, and a status."""
-
-    def urgent(findings: DataFrame, severity: str, kind: str) -> DataFrame:
-        counts = [F.count_if(F.col(severity) == level).alias(f"{level.lower()}_{kind}") for level in URGENT]
-        return findings.agg(*counts)
-
-    def any_of(*counts: str) -> Column:
-        return sum(map(F.col, counts)) > 0
-
-    counts = side_by_side(
-        urgent(regressions, "severity", "regressions"),
-        urgent(failing_models, "severity", "failing_models"),
-        urgent(freshness, "alert_severity", "stale_sources"),
-    )
-    penalty = sum(F.col(name) * points for name, points in HEALTH_PENALTIES.items())
-    statuses = {
-        "CRITICAL": any_of("critical_failing_models", "critical_stale_sources"),
-        "WARNING": any_of("critical_regressions"),
-        "ATTENTION": any_of("high_failing_models"),
-    }
-    return counts.withColumns(
-        {"health_score": F.greatest(100 - penalty, F.lit(0)), "health_status": first_match(statuses, "HEALTHY")}
-    )
-
-
-def _urgent(limits: dict[str, int]) -> dict[str, int]:
-    return {severity: limits[severity] for severity in URGENT}

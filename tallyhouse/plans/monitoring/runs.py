@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant, ticks_between
-from tallyhouse.functions.numbers import pct
+from tallyhouse.functions.numbers import mean, or_zero, pct
 from tallyhouse.functions.tiers import above, first_match
+from tallyhouse.operators.graph import transitive_closure
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import with_next_time
 from tallyhouse.sources.feeds import global_list
 
 MODEL_FAILURES = ("FAIL", "ERROR")
@@ -55,6 +57,55 @@ def audit(runs: DataFrame, archive: DataFrame) -> DataFrame:
     return runs.withColumn("variance_from_avg_seconds", variance).join(logs, "run_id", "full")
 
 
+def by_day(runs: DataFrame) -> DataFrame:
+    """Finalized runs per day."""
+    return runs.groupBy(F.to_date("run_started_at").alias("run_date")).agg(
+        F.count("*").alias("total_runs"),
+        F.count_if(F.col("run_status") == "SUCCESS").alias("successful_runs"),
+        F.count_if(F.col("run_status").isin(*RUN_FAILURES)).alias("failed_runs"),
+        F.sum("models_run").alias("models_run"),
+        F.sum("models_failed").alias("models_failed"),
+        F.avg("duration_seconds").alias("avg_duration_seconds"),
+    )
+
+
+def recoveries(runs: DataFrame) -> DataFrame:
+    """Each failed run, and how long its project then went without a successful one."""
+    is_success = F.col("run_status") == "SUCCESS"
+    followed = with_next_time(runs, ["project_name"], "run_started_at", is_success, "recovered_at")
+    return followed.where(F.col("run_status").isin(*RUN_FAILURES)).select(
+        "run_id",
+        "project_name",
+        "run_started_at",
+        "run_status",
+        "models_failed",
+        "recovered_at",
+        ticks_between("minute", "run_started_at", "recovered_at").alias("minutes_to_recover"),
+    )
+
+
+def model_log(build_runs: DataFrame) -> DataFrame:
+    """One row per entry in the runs' model logs, without exact repeats."""
+    return build_runs.select("run_id", "project_name", "environment", F.inline(F.array_distinct(_entries())))
+
+
+def model_log_totals(entries: DataFrame, *by: str) -> DataFrame:
+    """Outcomes, time and throughput of the entries of each group. Only successful builds count towards speed."""
+    is_success = F.col("status") == "SUCCESS"
+    seconds = F.when(is_success, (F.col("ended_at") - F.col("started_at")).cast("decimal(18,6)"))
+    rows = F.sum(F.when(is_success, F.col("rows_affected")))
+    return entries.groupBy(*by).agg(
+        F.count("*").alias("total_builds"),
+        F.count_if(F.col("status").isin(*MODEL_FAILURES)).alias("failed_builds"),
+        pct(F.count_if(is_success), F.count("*")).alias("success_rate_pct"),
+        mean(seconds).alias("avg_seconds"),
+        F.max(seconds).cast("double").alias("max_seconds"),
+        rows.alias("total_rows"),
+        F.try_divide(rows, F.sum(seconds).cast("double")).alias("rows_per_second"),
+        F.max("started_at").alias("last_build"),
+    )
+
+
 def last_runs(build_runs: DataFrame, as_of: date) -> DataFrame:
     """Each project's last run, with its models and whether to RETRY those that failed or do a FULL_BUILD.
 
@@ -126,6 +177,16 @@ def by_task(runs: DataFrame) -> DataFrame:
     )
 
 
+def task_chains(tasks: DataFrame) -> DataFrame:
+    """For each task of ``by_task``, the first task of its chain and how many steps it comes after that one."""
+    edges = tasks.select(F.col("task_name").alias("source"), F.col("predecessor_task").alias("target"))
+    roots = transitive_closure(edges).groupBy(F.col("source").alias("task_name")).agg(
+        F.max_by("target", "distance").alias("root_task"), F.max("distance").alias("depth")
+    )
+    chains = tasks.select("task_name", "predecessor_task").join(roots, "task_name", "left")
+    return chains.withColumns({"root_task": F.coalesce("root_task", "task_name"), "depth": or_zero("depth")})
+
+
 def assign_warehouses(build_runs: DataFrame, reference_data: DataFrame, as_of: date) -> DataFrame:
     """The warehouse that each model should build on.
 

@@ -4,9 +4,12 @@ These are the only models that search statement texts, which is the costly part
 and no shuffle.
 """
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import instant
 from tallyhouse.functions.text import OBJECT_NAME, ascii_lower, first_capture, mentions, name_after, unqualified
 from tallyhouse.functions.tiers import first_match
 
@@ -57,6 +60,10 @@ def start_date(name: str) -> Column:
     return F.to_date("start_time").alias(name)
 
 
+def started_since(statements: DataFrame, moment: date | datetime) -> DataFrame:
+    return statements.where(F.col("start_time") >= instant(moment))
+
+
 def model_builds(statements: DataFrame) -> DataFrame:
     """Statements that wrote a table or view, with the model that each wrote and the qualified names that it read."""
     # The name is captured in a lookahead, so that a keyword that is itself part of a name is still found.

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_before
 from tallyhouse.functions.numbers import GIB, pct
+from tallyhouse.functions.text import unqualified
 from tallyhouse.functions.tiers import above
 from tallyhouse.operators.ranking import magnitude_band, rank_rows
+from tallyhouse.operators.series import trailing_rows
+from tallyhouse.plans.monitoring.performance import successful_models
 
 USD_PER_TIB_MONTH = 23
 INACTIVE_DAYS = {"STALE": 30, "AGING": 14, "MODERATE": 7}
@@ -40,11 +43,38 @@ def size_pareto(inventory: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def table_activity(schema_changes: DataFrame, builds: DataFrame, as_of: date) -> DataFrame:
+    """The tables that were created or altered and not dropped since. One that no build ever wrote is an ORPHAN."""
+    is_table_change = (F.col("execution_status") == "SUCCESS") & (F.col("object_type") == "TABLE")
+    last = F.max(F.struct("change_time", "query_id", "ddl_operation"))
+    tables = (
+        schema_changes.where(is_table_change & (F.col("affected_object") != "UNKNOWN"))
+        .groupBy(unqualified("affected_object").alias("table_name"))
+        .agg(last["change_time"].alias("last_altered"), last["ddl_operation"].alias("last_operation"))
+        .where(~F.col("last_operation").isin("DROP", "RENAME"))
+    )
+    built = successful_models(builds).groupBy(F.col("model_name").alias("table_name"))
+    days_inactive = F.datediff(F.lit(as_of), F.coalesce("last_built", "last_altered"))
+    status = F.when(F.isnull("last_built"), "ORPHAN").otherwise(above(days_inactive, INACTIVE_DAYS, "ACTIVE"))
+    return tables.join(built.agg(F.max("start_time").alias("last_built")), "table_name", "left").select(
+        "table_name",
+        "last_altered",
+        "last_built",
+        days_inactive.alias("days_inactive"),
+        status.alias("activity_status"),
+    )
+
+
 def daily_growth(readings: DataFrame) -> DataFrame:
     """Each database's size per day, with the change since its previous reading."""
     sizes = readings.groupBy("database_name", "usage_date").agg((F.sum("size_bytes") / GIB).alias("size_gb"))
     previous = F.lag("size_gb").over(Window.partitionBy("database_name").orderBy("usage_date"))
-    return sizes.withColumn("growth_gb", F.col("size_gb") - previous)
+    return sizes.withColumn("growth_gb", F.col("size_gb") - previous).withColumns(
+        {
+            "growth_7day_avg_gb": F.avg("growth_gb").over(trailing_rows(7, "usage_date", "database_name")),
+            "monthly_cost_usd": monthly_cost(F.col("size_gb")),
+        }
+    )
 
 
 def forecast(readings: DataFrame, as_of: date) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import mean, total
 from tallyhouse.operators.frames import union_all
 
 # Lines of one document share their event_id, so an event is identified by these instead.
@@ -46,3 +46,17 @@ def daily_timeline(events: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("event_type").orderBy("event_date")
     return daily.withColumn("cumulative_events", F.sum("event_count").over(so_far))
+
+
+def by_source(events: DataFrame) -> DataFrame:
+    """The volume and time span of each type of event in each source system."""
+    return events.groupBy("event_type", "source_system").agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("entity_id").alias("unique_entities"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        total("event_amount").alias("total_amount"),
+        mean("event_amount").alias("avg_amount"),
+        F.min("event_date").alias("first_event_date"),
+        F.max("event_date").alias("last_event_date"),
+        F.count_distinct("event_date").alias("active_days"),
+    )

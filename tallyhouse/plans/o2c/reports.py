@@ -109,6 +109,28 @@ def o2c_payment_timing(spark: SparkSession, source_dir: str, as_of: date = BUSIN
     return summaries.by_timing(reconcile_feeds(Feeds(spark, source_dir), as_of))
 
 
+def o2c_collection_status(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Rows, open amounts and mean lateness by reconciliation status and payment timing."""
+    return summaries.by_status(reconcile_feeds(Feeds(spark, source_dir), as_of))
+
+
+def o2c_open_aging(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Uncleared invoices by how far they are past due."""
+    return summaries.uncleared_by_age(reconcile_feeds(Feeds(spark, source_dir), as_of))
+
+
+def o2c_cycle_trend(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Mean, median and 90th percentile of days to cash of the completed cycles, per order month."""
+    return summaries.closed_cycle_trend(_stored_mart(Feeds(spark, source_dir), as_of))
+
+
+def o2c_unbilled_backlog(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Order lines that were never invoiced, per source system and order month."""
+    feeds, since = Feeds(spark, source_dir), history_start(as_of)
+    orders = staging.orders_once(feeds["sales_orders"], since)
+    return summaries.unbilled_backlog(orders, staging.conform_invoices(feeds["invoices"], since))
+
+
 def o2c_top_debtors(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE, count: int = 15) -> DataFrame:
     """The customers with the largest open receivables, with their risk tier."""
     return summaries.top_debtors(reconcile_feeds(Feeds(spark, source_dir), as_of, customers=True), count)
@@ -144,6 +166,11 @@ def o2c_event_timeline(spark: SparkSession, source_dir: str, as_of: date = BUSIN
     return events.daily_timeline(_events(spark, source_dir, as_of))
 
 
+def o2c_event_summary(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Order, invoice and payment events per source system, with their reach and time span."""
+    return events.by_source(_events(spark, source_dir, as_of))
+
+
 def _events(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
     return events.document_events(*staging.documents_once(Feeds(spark, source_dir), history_start(as_of)))
 

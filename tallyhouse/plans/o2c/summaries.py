@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import years_before
-from tallyhouse.functions.numbers import or_zero, pct, rounded_pct, total
-from tallyhouse.functions.payments import cycle_rating, is_at_risk, timing_bucket
+from tallyhouse.functions.numbers import mean, or_zero, pct, rounded_pct, share_of_rows, total
+from tallyhouse.functions.payments import cycle_rating, delinquency_bucket, is_at_risk, timing_bucket
 from tallyhouse.functions.tiers import above
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_rows
@@ -52,13 +52,16 @@ def cycle_totals(mart: DataFrame, by: Sequence[str], labels: Sequence[str] = ())
         F.count_distinct("order_key").alias("total_orders"),
         F.count_distinct(F.when(is_invoiced(), F.col("invoice_key"))).alias("total_invoices"),
     )
-    # A histogram has one row per distinct number of days, however large its group is.
-    histogram = mart.where(dso.isNotNull()).groupBy(*by, dso).count()
-    percentiles = histogram.groupBy(*by).agg(
+    return sums.join(documents, list(by)).join(dso_percentiles(mart, by), list(by), "left")
+
+
+def dso_percentiles(mart: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact percentiles from a histogram, which has one row per distinct number of days however large a group is."""
+    dso = F.col("days_order_to_cash")
+    return mart.where(dso.isNotNull()).groupBy(*by, dso).count().groupBy(*by).agg(
         F.percentile(dso, 0.5, F.col("count")).alias("median_dso"),
         F.percentile(dso, 0.9, F.col("count")).alias("p90_dso"),
     )
-    return sums.join(documents, list(by)).join(percentiles, list(by), "left")
 
 
 def by_customer(mart: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def by_customer(mart: DataFrame) -> DataFrame:
 def by_month(mart: DataFrame) -> DataFrame:
     """The monthly trend of each source system."""
     key = ["source_system", "order_month"]
-    return cycle_totals(mart.withColumn("order_month", F.trunc("order_date", "month")), key).select(
+    return cycle_totals(mart.withColumn("order_month", _order_month()), key).select(
         *key,
         *DOCUMENT_COUNTS,
         *AMOUNT_TOTALS,
@@ -141,21 +144,57 @@ def by_timing(mart: DataFrame) -> DataFrame:
     bucket = timing_bucket("payment_date", "days_past_due").alias("timing_bucket")
     return mart.groupBy("reconciliation_status", bucket).agg(
         F.count("*").alias("row_count"),
-        pct(F.count("*"), F.sum(F.count("*")).over(Window.partitionBy())).alias("share_pct"),
+        share_of_rows().alias("share_pct"),
         total("order_amount").alias("total_order_amount"),
         total("outstanding_amount").alias("total_outstanding"),
         F.count_if(is_at_risk("payment_date", "days_past_due")).alias("at_risk_count"),
     )
 
 
-def open_receivables(mart: DataFrame) -> DataFrame:
-    """The invoiced rows on which money is still owed."""
-    return mart.where(F.col("reconciliation_status").isin(NOT_PAID, "OPEN") & (F.col("outstanding_amount") > 0))
+def by_status(mart: DataFrame) -> DataFrame:
+    """How collections stand: the rows and open amounts of each status and payment timing."""
+    return mart.groupBy("reconciliation_status", "payment_timing").agg(
+        F.count("*").alias("row_count"),
+        share_of_rows().alias("share_pct"),
+        total("order_amount").alias("total_order_amount"),
+        total("outstanding_amount").alias("total_outstanding"),
+        F.avg("days_past_due").alias("avg_days_past_due"),
+    )
+
+
+def closed_cycle_trend(mart: DataFrame) -> DataFrame:
+    """Days to cash per order month, over all systems. Only cleared payments count, as others may yet bounce."""
+    closed = mart.where(F.col("reconciliation_status") == "CLOSED").withColumn("order_month", _order_month())
+    means = closed.groupBy("order_month").agg(
+        F.count_distinct("order_key").alias("total_orders"), F.avg("days_order_to_cash").alias("avg_dso")
+    )
+    return means.join(dso_percentiles(closed, ["order_month"]), "order_month")
+
+
+def unbilled_backlog(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The order lines that no invoice refers to, per source system and order month."""
+    unbilled = orders.join(invoices.select("order_key").distinct(), "order_key", "left_anti")
+    return unbilled.groupBy("source_system", _order_month().alias("order_month")).agg(
+        F.count("*").alias("orders_without_invoice"), total("order_amount").alias("unbilled_amount")
+    )
+
+
+def uncleared(mart: DataFrame) -> DataFrame:
+    """The invoiced rows whose payment is missing or hasn't cleared."""
+    return mart.where(F.col("reconciliation_status").isin(NOT_PAID, "OPEN"))
+
+
+def uncleared_by_age(mart: DataFrame) -> DataFrame:
+    return uncleared(mart).groupBy(delinquency_bucket("days_past_due").alias("aging_bucket")).agg(
+        F.count("*").alias("row_count"),
+        total("outstanding_amount").alias("total_outstanding"),
+        mean("outstanding_amount").alias("avg_outstanding"),
+    )
 
 
 def top_debtors(mart: DataFrame, count: int) -> DataFrame:
     """The customers who owe most. They are told apart by name, type and country, so unknown ones form one group."""
-    debtors = open_receivables(mart).groupBy(*CUSTOMER_ATTRIBUTES).agg(
+    debtors = uncleared(mart).where(F.col("outstanding_amount") > 0).groupBy(*CUSTOMER_ATTRIBUTES).agg(
         F.count_distinct("order_key").alias("open_orders"),
         total("outstanding_amount").alias("total_outstanding"),
         F.avg("days_past_due").alias("avg_days_past_due"),
@@ -166,6 +205,10 @@ def top_debtors(mart: DataFrame, count: int) -> DataFrame:
     return ranked.withColumn("risk_status", above("max_days_past_due", DEBTOR_RISK_DAYS, "CURRENT"))
 
 
+def _order_month() -> Column:
+    return F.trunc("order_date", "month")
+
+
 def _conversion_rates() -> list[Column]:
     rates = {
         "billing_rate_pct": ("total_invoices", "total_orders"),

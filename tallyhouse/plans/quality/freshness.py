@@ -28,6 +28,7 @@ DELIVERIES = {
     "customer_master": Delivery("load_ts", warn_after=48, stale_after=72),
 }
 ALERT_HOURS = {"CRITICAL": 72, "HIGH": 48, "MEDIUM": 24}
+OVERDUE_HOURS = {"CRITICAL": 48, "HIGH": 36, "MEDIUM": 24}
 
 
 def feed_age(rows: DataFrame, loaded_at: str, now: datetime, warn_after: int = 24, error_after: int = 48) -> DataFrame:
@@ -48,6 +49,21 @@ def freshness_by_system(feeds: Feeds, now: datetime) -> DataFrame:
     return feeds_by_system.withColumn("alert_severity", above("hours_since_load", ALERT_HOURS))
 
 
+def missing_loads(feeds: Feeds, now: datetime) -> DataFrame:
+    """How regularly each system delivered each feed in the last week, and how overdue its next load is."""
+    deliveries = {
+        name: feeds[name].select("source_system", F.col(delivery.loaded_at).alias("loaded_at"))
+        for name, delivery in DELIVERIES.items()
+    }
+    age_in_days = F.datediff(F.lit(now.date()), "loaded_at")
+    hours = ticks_between("hour", F.max("loaded_at"), instant(now))
+    return union_labelled("table_name", deliveries).groupBy("table_name", "source_system").agg(
+        hours.alias("hours_since_load"),
+        F.count_distinct(F.when(age_in_days.between(0, 6), age_in_days)).alias("load_days_last_week"),
+        above(hours, OVERDUE_HOURS).alias("severity"),
+    )
+
+
 def _load_measures(loaded_at: str, now: datetime) -> list[Column]:
     return [
         F.count("*").alias("row_count"),

@@ -1,6 +1,7 @@
 """Keys, links between tables, and missing values. Rows are counted per key first, so hot keys collapse early."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.tiers import below, first_match
 from tallyhouse.operators.frames import union_labelled
 from tallyhouse.plans.customers.master import current_customers
-from tallyhouse.plans.o2c.reconciliation import MART_KEY, is_invoiced, is_paid
+from tallyhouse.plans.o2c.reconciliation import MART_KEY, is_invoiced, is_paid, reconcile_feeds
 from tallyhouse.sources.feeds import Feeds, system_list
 
 FEED_KEYS = {
@@ -33,6 +34,11 @@ PROFILED_COLUMNS = (
 NULL_RATE_PCT = {"EXCELLENT": 1, "ACCEPTABLE": 5, "HIGH": 20}
 
 
+def checked_mart(feeds: Feeds, as_of: date) -> DataFrame:
+    """The columns of the reconciliation mart that the checks look at."""
+    return reconcile_feeds(feeds, as_of, customers=True, banks=True).select(*MART_KEY, *PROFILED_COLUMNS)
+
+
 def key_profile(keys: DataFrame) -> DataFrame:
     """One row on how well the columns of ``keys`` identify its rows. Keys with a null part are only counted."""
     rows, is_null = F.col("count"), any_null(*keys.columns)
@@ -109,3 +115,14 @@ def check_nulls(mart: DataFrame) -> DataFrame:
     """The null profile of the reconciliation mart, in which placeholder keys count as missing."""
     missing = {name: F.isnull(name) for name in PROFILED_COLUMNS}
     return null_profile(mart, {**missing, "invoice_key": ~is_invoiced(), "payment_key": ~is_paid()})
+
+
+def enrichment_gaps(orders: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per source system, the staged rows to which master data gave no customer, terms or bank name."""
+    names = {"customer_name": orders, "payment_terms_name": invoices, "bank_name": payments}
+    gaps = {name: rows.select("source_system", F.isnull(name).alias("is_missing")) for name, rows in names.items()}
+    return union_labelled("attribute", gaps).groupBy("attribute", "source_system").agg(
+        F.count("*").alias("staged_rows"),
+        F.count_if("is_missing").alias("missing_rows"),
+        pct(F.count_if("is_missing"), F.count("*")).alias("missing_pct"),
+    )

@@ -1,11 +1,14 @@
-"""The daily validation job."""
+"""The daily validation job, and the audit of stored tables."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.quality import validation
+from tallyhouse.functions.dates import close_of_day
+from tallyhouse.operators.builds import build_missing
+from tallyhouse.plans.o2c import jobs as o2c
+from tallyhouse.plans.quality import stored, validation
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Run, Warehouse
@@ -30,3 +33,21 @@ def validation_run(
     for _ in range(passes):
         validation.validate(Feeds(spark, source_dir), warehouse, as_of, configuration)
     return validation.outcomes(warehouse, as_of)
+
+
+def o2c_table_audit(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    run: Run | None = None,
+) -> DataFrame:
+    """Audit the stamps, age and columns of the staged tables and the reconciliation mart, as of the run's start.
+
+    Tables that the warehouse lacks are built first. Without a run, both happen at the close of the business day.
+    """
+    run = run or Run(started_at=close_of_day(as_of))
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, target_dir, run)
+    tables = (*o2c.STAGED, "o2c_reconciliation")
+    build_missing(warehouse, o2c.PROJECT, o2c.daily_models(feeds, as_of), tables)
+    return stored.audit_tables(warehouse, tables, feeds["sales_orders"].select("created_date"), run.started_at)

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import close_of_day
+from tallyhouse.plans.o2c import reports as o2c
 from tallyhouse.plans.o2c import staging
-from tallyhouse.plans.o2c.reconciliation import MART_KEY, reconcile_feeds, trace_orders
+from tallyhouse.plans.o2c.reconciliation import trace_orders
 from tallyhouse.plans.quality import business_rules, freshness, integrity, layers, scorecard
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds, read_feed
@@ -18,6 +19,17 @@ def source_freshness(spark: SparkSession, source_dir: str, as_of: date = BUSINES
     return freshness.freshness_by_system(Feeds(spark, source_dir), close_of_day(as_of))
 
 
+def missing_loads(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """On how many of the last seven days each system delivered each feed, and how overdue it is."""
+    return freshness.missing_loads(Feeds(spark, source_dir), close_of_day(as_of))
+
+
+def enrichment_gaps(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """The share of staged orders, invoices and payments that master data could not name."""
+    stages = (o2c.staged_orders, o2c.staged_invoices, o2c.staged_payments)
+    return integrity.enrichment_gaps(*[stage(spark, source_dir, as_of) for stage in stages])
+
+
 def key_integrity(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Null and repeated keys of the feeds, the reconciliation mart and the customer dimension."""
     feeds = Feeds(spark, source_dir)
@@ -31,7 +43,7 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_rate_profile(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Missing values in the reconciliation mart, column by column."""
-    return integrity.check_nulls(reconcile_feeds(Feeds(spark, source_dir), as_of, customers=True, banks=True))
+    return integrity.check_nulls(integrity.checked_mart(Feeds(spark, source_dir), as_of))
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -77,8 +89,7 @@ def _staged(feeds: Feeds, as_of: date) -> tuple[DataFrame, DataFrame, DataFrame]
 
 def _mart_checks(feeds: Feeds, as_of: date) -> dict[str, DataFrame]:
     """The three checks that look at the mart, which is built once for all of them."""
-    mart = reconcile_feeds(feeds, as_of, customers=True, banks=True)
-    mart = materialize(mart.select(*MART_KEY, *integrity.PROFILED_COLUMNS), "reconciliation")
+    mart = materialize(integrity.checked_mart(feeds, as_of), "reconciliation")
     return {
         "keys": integrity.check_keys(feeds, mart),
         "nulls": integrity.check_nulls(mart),

@@ -1,3 +1,4 @@
+-- reads: feed_deliveries
 SELECT table_name, source_system, count(*) AS row_count, max(loaded) AS last_load,
        date_diff('hour', date_trunc('hour', last_load), TIMESTAMP '2025-06-26 23:00:00') AS hours_since_load,
        CASE WHEN hours_since_load <= if(table_name = 'customer_master', 48, 24) THEN 'FRESH'
@@ -5,11 +6,5 @@ SELECT table_name, source_system, count(*) AS row_count, max(loaded) AS last_loa
        END AS freshness_status,
        CASE WHEN hours_since_load > 72 THEN 'CRITICAL' WHEN hours_since_load > 48 THEN 'HIGH'
             WHEN hours_since_load > 24 THEN 'MEDIUM' END AS alert_severity
-FROM (
-    SELECT 'sales_orders' AS table_name, source_system, created_date AS loaded FROM sales_orders
-    UNION ALL SELECT 'invoices', source_system, created_date FROM invoices
-    UNION ALL SELECT 'payments', source_system, created_date FROM payments
-    UNION ALL SELECT 'receivables', source_system, load_ts FROM receivables
-    UNION ALL SELECT 'customer_master', source_system, load_ts FROM customer_master
-)
+FROM feed_deliveries
 GROUP BY 1, 2

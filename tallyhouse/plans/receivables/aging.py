@@ -98,6 +98,15 @@ def by_customer(aged: DataFrame) -> DataFrame:
     )
 
 
+def by_bucket(aged: DataFrame) -> DataFrame:
+    """The aging of each company's ledger, which is what provisions for bad debts are worked out from."""
+    return aged.groupBy("source_system", "company_code", "aging_bucket").agg(
+        F.count("*").alias("item_count"),
+        F.count_distinct("customer_sk").alias("customer_count"),
+        total_or_zero("amt_usd_me", LEDGER_AMOUNT).alias("total_amt"),
+    )
+
+
 def postings_per_day(items: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of the calendar with the open items posted on it."""
     posted = items.groupBy(F.col("posting_date").alias("fiscal_date")).agg(

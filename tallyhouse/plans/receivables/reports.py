@@ -22,6 +22,11 @@ def ar_aging_by_customer(spark: SparkSession, source_dir: str, as_of: date = BUS
     return aging.by_customer(aging.with_age(ar_open_items(spark, source_dir), as_of))
 
 
+def ar_aging_by_company(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Open receivables per company code and age bucket."""
+    return aging.by_bucket(aging.with_age(ar_open_items(spark, source_dir), as_of))
+
+
 def fiscal_calendar_postings(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """The fiscal calendar, with the open receivables posted on each of its days."""
     return aging.postings_per_day(ar_open_items(spark, source_dir), fiscal_calendar(spark, as_of))

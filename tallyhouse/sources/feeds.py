@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 
 
@@ -19,6 +20,10 @@ class Feeds(dict[str, DataFrame]):
         self.spark = spark
         self.source_dir = source_dir
 
+    def has(self, name: str) -> bool:
+        """Whether an optional feed was supplied or lies in the folder."""
+        return name in self or bool(self.source_dir) and exists(self.spark, f"{self.source_dir}/{name}.parquet")
+
     def __missing__(self, name: str) -> DataFrame:
         if self.source_dir is None:
             raise KeyError(f"feed {name} was not supplied, and there is no source folder to read it from")

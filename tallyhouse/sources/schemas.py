@@ -76,8 +76,7 @@ FEED_SCHEMAS = {
             started_at: timestamp_ntz, ended_at: timestamp_ntz, rows_affected: bigint, query_id: string>>,
         log_text string""",
     "login_history": """
-        login_id string, login_time timestamp_ntz, user_name string, client_address string, client_type string,
-        auth_method string, is_success boolean, error_message string""",
+        login_id string, login_time timestamp_ntz, user_name string, client_address string, is_success boolean""",
     "table_inventory": "table_name string, row_count bigint, size_bytes bigint, last_built timestamp_ntz",
     "storage_daily": "usage_date date, database_name string, size_bytes bigint",
 }

@@ -14,11 +14,11 @@ from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Table
 
 AUDIT_TYPES = {
-    "run_id": "string",
-    "batch_id": "string",
+    "load_run_id": "string",
+    "load_batch_id": "string",
     "loaded_at": "timestamp_ntz",
-    "source_model": "string",
-    "run_environment": "string",
+    "load_model": "string",
+    "load_environment": "string",
 }
 AUDIT_COLUMNS = tuple(AUDIT_TYPES)
 
@@ -67,16 +67,17 @@ class Warehouse:
         """Add the audit columns, which trace a stored row to the run that wrote it."""
         return rows.select(
             "*",
-            F.lit(self.run.run_id).alias("run_id"),
-            F.lit(self.run.batch_id(model)).alias("batch_id"),
+            F.lit(self.run.run_id).alias("load_run_id"),
+            F.lit(self.run.batch_id(model)).alias("load_batch_id"),
             instant(self.run.started_at).alias("loaded_at"),
-            F.lit(model).alias("source_model"),
-            F.lit(self.run.environment).alias("run_environment"),
+            F.lit(model).alias("load_model"),
+            F.lit(self.run.environment).alias("load_environment"),
         )
 
     def stamp_created(self, rows: DataFrame, model: str) -> DataFrame:
         """Also add ``created_run`` and ``created_at``, which a merge keeps while it updates the other stamps."""
-        return self.stamp(rows, model).withColumns({"created_run": F.col("run_id"), "created_at": F.col("loaded_at")})
+        created = {"created_run": F.col("load_run_id"), "created_at": F.col("loaded_at")}
+        return self.stamp(rows, model).withColumns(created)
 
     def publish(self, name: str, rows: DataFrame, spec: TableSpec | None = None) -> DataFrame:
         """Full refresh: replace a table with the stamped rows, and return them as stored."""
