@@ -20,3 +20,11 @@ def any_null(*columns: ColumnOrName) -> Column:
 def row_as_json() -> Column:
     """The whole row as a JSON object, nulls included."""
     return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that Spark won't copy into every later filter on it.
+
+    Spark pushes a filter below a projection by repeating the projected expression, but never below a generator.
+    """
+    return F.explode(F.array(value))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, total
 from tallyhouse.operators.audit import FAIL, FAILED, SKIPPED, SUCCESS, AuditLog
-from tallyhouse.operators.frames import union_labelled
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.warehouse import Warehouse, utc_now
 
@@ -116,12 +116,13 @@ def with_downstream(models: Sequence[Model], names: Collection[str]) -> list[Mod
 
 def stored_totals(warehouse: Warehouse, amounts: Mapping[str, str | None]) -> DataFrame:
     """Control totals: the row count of each named table, and the sum of its amount column if it has one."""
-
-    def totals(table: str, amount: str | None) -> DataFrame:
-        amount_total = total(amount) if amount else F.lit(None).cast(MONEY)
-        return warehouse.table(table).read().agg(F.count("*").alias("row_count"), amount_total.alias("amount_total"))
-
-    return union_labelled("model_name", {table: totals(table, amount) for table, amount in amounts.items()})
+    tables = {
+        name: warehouse.read(name).select((F.col(amount) if amount else F.lit(None)).cast(MONEY).alias("amount"))
+        for name, amount in amounts.items()
+    }
+    return stack("model_name", tables).groupBy("model_name").agg(
+        F.sum("row_count").alias("row_count"), total("amount").alias("amount_total")
+    )
 
 
 def _check_order(models: Sequence[Model]) -> None:

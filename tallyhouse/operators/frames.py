@@ -1,11 +1,13 @@
 """Putting frames together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.literals import literal_rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, by column name. A column that a frame lacks is null in its rows."""
@@ -17,7 +19,17 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row summaries, which are evaluated in parallel."""
+def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_labelled`` for summarizing many frames in one shuffle, where an empty frame must still get its row.
+
+    Every frame gains a row of nulls for that. ``row_count`` is 0 in those and 1 in all others.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    placeholders = literal_rows(spark, [(name, 0) for name in frames], f"{label} string, row_count int")
+    return union_all([union_labelled(label, frames).withColumn("row_count", F.lit(1)), placeholders])
+
+
+def side_by_side(*summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the columns of several summaries, each of which has at most one row for the group."""
     stacked = union_all(summaries)
-    return stacked.agg(*[F.max(column).alias(column) for column in stacked.columns])
+    return stacked.groupBy(*by).agg(*[F.max(column).alias(column) for column in stacked.drop(*by).columns])

@@ -91,15 +91,16 @@ def merge(
     key: Sequence[str],
     update: Sequence[str] | None = None,
     policy: SchemaPolicy = REFUSE,
+    origin: DataFrame | None = None,
 ) -> None:
     """Upsert a batch whose keys are unique and not null.
 
     A new key is inserted whole. A matching key takes the batch's ``update`` columns, by default all, and any column
-    that is new to the table. Other stored rows stay as they are.
+    that is new to the table. Other stored rows stay as they are. See ``touched_partitions`` for ``origin``.
     """
     if not table.exists():
         return table.append(batch)
-    with touched_partitions(table, conform(table, batch, policy)) as (batch, partitions):
+    with touched_partitions(table, conform(table, batch, policy), origin) as (batch, partitions):
         stored = table.read(partitions)
         old = stored.withColumn("_stored", F.lit(True)).alias("old")
         new = batch.withColumn("_offered", F.lit(True)).alias("new")
@@ -118,7 +119,8 @@ def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], policy: Sc
     if not table.exists():
         return table.append(batch)
     with touched_partitions(table, conform(table, batch, policy)) as (batch, partitions):
-        table.replace(batch.unionByName(table.read(partitions).join(batch, list(key), "left_anti")), partitions)
+        kept = table.read(partitions).join(batch.select(*key).distinct(), list(key), "left_anti")
+        table.replace(batch.unionByName(kept), partitions)
 
 
 def reload_window(
@@ -163,10 +165,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def touched_partitions(table: Table, batch: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The batch, evaluated once, and the partitions of the table that it falls into."""
-    if table.partition_by is None:
-        yield batch, table.partitions_of(batch)
+def touched_partitions(
+    table: Table, batch: DataFrame, origin: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The batch and the partitions of the table that it falls into.
+
+    Finding them evaluates the batch, which is therefore cached. A large batch is spared both if an ``origin`` is
+    given: rows that are cheap to scan and fall into the same partitions.
+    """
+    if origin is not None or table.partition_by is None:
+        yield batch, table.partitions_of(batch if origin is None else origin)
         return
     with cached(batch):
         yield batch, table.partitions_of(batch)

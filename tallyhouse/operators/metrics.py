@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import side_by_side
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import exact_percentiles
 from tallyhouse.sources.files import materialize
 
@@ -58,18 +57,33 @@ class SemanticView:
 
         inputs = {fact: f"_fact_{n}" for n, fact in enumerate(dict.fromkeys(metric.fact for metric in chosen))}
         facts = rows.select(*keys, *[F.expr(fact).alias(name) for fact, name in inputs.items()])
-        # Medians take a pass of their own, so that no group's values have to fit in memory.
-        medians = [metric for metric in chosen if metric.aggregate is F.median]
-        if medians:
-            facts = materialize(facts, "facts")
-        others = [m.aggregate(inputs[m.fact]).alias(m.name) for m in chosen if m not in medians]
-        answer = facts.groupBy(*keys).agg(F.count("*").alias("_rows"), *others)
-        for metric in medians:
-            median = exact_percentiles(facts, keys, inputs[metric.fact], {metric.name: 0.5})
-            answer = lookup(answer, median, keys, nulls_match=True) if keys else side_by_side(answer, median)
+        if any(metric.aggregate is F.median for metric in chosen):
+            answer = _in_passes(materialize(facts, "facts"), keys, chosen, inputs)
+        else:
+            answer = _aggregate(facts, keys, chosen, inputs)
         return answer.select(*keys, *[metric.name for metric in chosen])
 
 
+def _aggregate(facts: DataFrame, keys: list[str], metrics: list[Metric], inputs: dict[str, str]) -> DataFrame:
+    return facts.groupBy(*keys).agg(*[metric.aggregate(inputs[metric.fact]).alias(metric.name) for metric in metrics])
+
+
+def _in_passes(facts: DataFrame, keys: list[str], metrics: list[Metric], inputs: dict[str, str]) -> DataFrame:
+    """Each median takes a pass of its own, so that no group's values have to fit in memory.
+
+    So do the distinct counts, which would otherwise carry every other metric along with each distinct value.
+    """
+    medians = [metric for metric in metrics if metric.aggregate is F.median]
+    counts = [metric for metric in metrics if metric.aggregate is F.count_distinct]
+    # Counting rows keeps the groups that have no value to take a median of.
+    others = [Metric("_rows", F.count, medians[0].fact), *[m for m in metrics if m not in medians + counts]]
+    return side_by_side(
+        *[exact_percentiles(facts, keys, inputs[metric.fact], {metric.name: 0.5}) for metric in medians],
+        *[_aggregate(facts, keys, part, inputs) for part in (counts, others) if part],
+        by=keys,
+    )
+
+
 def _resolve(declared: Sequence[Declared], requested: Sequence[str], kind: str) -> list[Declared]:
     known = {name.casefold(): item for item in declared for name in (item.name, *item.synonyms)}
     if unknown := [name for name in requested if name.casefold() not in known]:

@@ -18,7 +18,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 EXTRACT_DATE = "extract_date"
 _APPLIED_THROUGH = "applied_through"
-_NEVER = date(1900, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -100,21 +99,29 @@ Strategy = CompareColumns | TrustTimestamp
 
 
 def snapshot(
-    warehouse: Warehouse, name: str, extracts: DataFrame, strategy: Strategy, spec: TableSpec | None = None
+    warehouse: Warehouse,
+    name: str,
+    extracts: DataFrame,
+    strategy: Strategy,
+    spec: TableSpec | None = None,
+    dates: Sequence[date] | None = None,
 ) -> None:
-    """Apply the extracts that are newer than the last one applied. Older ones are neither needed nor read."""
+    """Apply the extracts of the given dates, by default all, that are newer than the last one applied.
+
+    Older extracts are neither needed nor read.
+    """
     table = warehouse.table(name, spec)
-    history, applied = None, _NEVER
+    history, applied = None, date.min
     if table.exists():
         history, applied = table.read(), date.fromisoformat(table.version().notes[_APPLIED_THROUGH])
-        extracts = extracts.where(F.col(EXTRACT_DATE) > applied)
-    dates = extract_dates(extracts)
-    if history is not None and not dates:
+    pending = [day for day in (extract_dates(extracts) if dates is None else dates) if day > applied]
+    if history is not None and not pending:
         return
-    versions = strategy.advance(history, warehouse.stamp(extracts, name), dates)
+    new_rows = warehouse.stamp(extracts.where(F.col(EXTRACT_DATE).isin(pending)), name)
+    versions = strategy.advance(history, new_rows, pending)
     table.replace(
         versions.withColumn("version_id", surrogate_key(*strategy.key, "valid_from")),
-        **{_APPLIED_THROUGH: max(dates, default=applied).isoformat()},
+        **{_APPLIED_THROUGH: max(pending, default=applied).isoformat()},
     )
 
 
@@ -124,9 +131,10 @@ def keep_history(warehouse: Warehouse, name: str, extracts: DataFrame, strategy:
     The newest extract is applied in a step of its own. Should it turn out to be faulty, as when a system is missing
     from it, the table's previous version is the history without it.
     """
-    if earlier := extract_dates(extracts)[:-1]:
-        snapshot(warehouse, name, extracts.where(F.col(EXTRACT_DATE) <= earlier[-1]), strategy)
-    snapshot(warehouse, name, extracts, strategy)
+    dates = extract_dates(extracts)
+    if dates[:-1]:
+        snapshot(warehouse, name, extracts, strategy, dates=dates[:-1])
+    snapshot(warehouse, name, extracts, strategy, dates=dates[-1:])
     return warehouse.read(name)
 
 

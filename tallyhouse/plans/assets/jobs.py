@@ -47,7 +47,7 @@ def daily_models(feeds: Feeds, as_of: date, full_refresh: bool) -> list[Model]:
         snapshot(warehouse, CLIENT_HISTORY, extracts, dimensions.CLIENT_HISTORY)
 
     def merge_aum(warehouse: Warehouse) -> None:
-        loads.merge_positions(warehouse.read(positions), warehouse.read(ACCOUNTS), warehouse, full_refresh)
+        loads.merge_positions(warehouse.read(positions), feeds, warehouse, full_refresh)
 
     def reload_cashflows(warehouse: Warehouse) -> None:
         loads.reload_cashflows(feeds, warehouse, as_of, full_refresh=full_refresh)
@@ -81,7 +81,7 @@ def daily_models(feeds: Feeds, as_of: date, full_refresh: bool) -> list[Model]:
         refreshed(positions, lambda: loads.valued_positions(feeds)),
         Model(CASHFLOW_SUMMARY, reload_cashflows, history),
         Model(CLIENT_EVENTS, append_events, history),
-        Model(AUM_SUMMARY, merge_aum, (positions, ACCOUNTS, *history)),
+        Model(AUM_SUMMARY, merge_aum, (positions, *history)),
         refreshed("holdings_as_of", statement, ACCOUNTS, after=history),
         refreshed("account_performance", performance, positions, ACCOUNTS, after=history),
         refreshed("aum_time_series", time_series, positions, ACCOUNTS, after=history),

@@ -26,17 +26,19 @@ def valued_positions(feeds: Feeds) -> DataFrame:
 
 def merge_aum(feeds: Feeds, warehouse: Warehouse, full_refresh: bool = False) -> DataFrame:
     """Upsert daily assets per account and fund, which picks up late holdings and corrected prices."""
-    return merge_positions(valued_positions(feeds), current_accounts(feeds["account_master"]), warehouse, full_refresh)
+    return merge_positions(valued_positions(feeds), feeds, warehouse, full_refresh)
 
 
-def merge_positions(positions: DataFrame, accounts: DataFrame, warehouse: Warehouse, full_refresh: bool) -> DataFrame:
+def merge_positions(positions: DataFrame, feeds: Feeds, warehouse: Warehouse, full_refresh: bool) -> DataFrame:
     """A stored position takes the new measures, but stays with the client and mandate that it was first booked to."""
     table = warehouse.table(AUM_SUMMARY, partition_by=loads.date_partitions("holding_date"))
-    batch = warehouse.stamp_created(marts.aum_summary(positions, accounts), AUM_SUMMARY)
+    summary = marts.aum_summary(positions, current_accounts(feeds["account_master"]))
+    batch = warehouse.stamp_created(summary, AUM_SUMMARY)
     if full_refresh:
         table.replace(batch)
     else:
-        loads.merge(table, batch, marts.POSITION_KEY, [*marts.AUM_MEASURES, "row_hash", *AUDIT_COLUMNS], loads.WIDEN)
+        update = [*marts.AUM_MEASURES, "row_hash", *AUDIT_COLUMNS]
+        loads.merge(table, batch, marts.POSITION_KEY, update, loads.WIDEN, origin=feeds["holdings"])
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """Assets under management (AUM) and performance.
 
-``valued`` is valued lots or their ``sum_values`` per position. Every model adds them up before it joins or windows, so
-an omnibus account with a large share of all lots is down to one row per fund and day by then.
+``valued`` is valued lots or their ``sum_values`` per position. An omnibus account may hold a large share of all lots,
+so they are added up before any window, and meet accounts only in a ``lookup``, which splits hot keys.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,9 +116,8 @@ def time_weighted_returns(lots: DataFrame) -> DataFrame:
 def aum_time_series(valued: DataFrame, accounts: DataFrame, reference_data: DataFrame) -> DataFrame:
     """Daily assets per client, mandate and asset class, with the change since the series' previous row."""
     series, day, value = ["client_id", "mandate_type", "asset_class"], F.col("holding_date"), F.col("market_value_eur")
-    classified = with_fund(valued, reference_data, "asset_class")
-    per_account = sum_values(classified, "account_id", "asset_class", "holding_date")
-    daily = sum_values(with_account(per_account, accounts, "client_id", "mandate_type"), *series, "holding_date")
+    classified = with_account(with_fund(valued, reference_data, "asset_class"), accounts, "client_id", "mandate_type")
+    daily = sum_values(classified, *series, "holding_date")
     previous = F.lag(value).over(Window.partitionBy(*series).orderBy(day))
     return daily.select(
         *series,

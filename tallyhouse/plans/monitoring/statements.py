@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.dates import instant
 from tallyhouse.functions.text import OBJECT_NAME, ascii_lower, first_capture, mentions, name_after, unqualified
 from tallyhouse.functions.tiers import first_match
@@ -69,7 +70,7 @@ def model_builds(statements: DataFrame) -> DataFrame:
     # The name is captured in a lookahead, so that a keyword that is itself part of a name is still found.
     names_read = F.regexp_extract_all("query_text", F.lit(rf"(?i)(?<!\w)(?:from|join)\s+(?=({OBJECT_NAME}))"))
     builds = statements.where((succeeded() | failed()) & mentions("query_text", *BUILD_PHRASES))
-    return builds.withColumn("node_id", name_after("query_text", "table", "view", "into")).select(
+    return builds.withColumn("node_id", evaluated_once(name_after("query_text", "table", "view", "into"))).select(
         "query_id",
         "start_time",
         "schema_name",

@@ -26,7 +26,7 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     """Upsert the reconciliation mart by surrogate key.
 
     Nothing is deleted: once an invoice is paid, its earlier NOT_PAID row stays beside the new one, with the last run
-    that saw it in ``load_run_id``.
+    that saw it in ``load_run_id``. The table isn't partitioned, because open items of every month age with each run.
     """
     name = "o2c_reconciliation_merged"
     batch = reconciliation.keyed_for_merge(reconciliation.reconcile_feeds(feeds, as_of))

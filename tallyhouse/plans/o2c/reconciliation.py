@@ -105,11 +105,14 @@ def reconcile(orders: DataFrame, invoices: DataFrame, payments: DataFrame, as_of
 def reconcile_feeds(feeds: Feeds, as_of: date, customers: bool = False, banks: bool = False) -> DataFrame:
     """The mart straight from the feeds, joining customers and banks only for the callers that show them."""
     since = staging.history_start(as_of)
-    orders, _, payments = staging.documents_once(feeds, since)
     if customers:
         orders = staging.stage_orders(feeds["sales_orders"], feeds["customer_master"], since)
+    else:
+        orders = staging.orders_once(feeds["sales_orders"], since)
     if banks:
         payments = staging.stage_payments(feeds["payments"], feeds["reference_data"], since)
+    else:
+        payments = staging.payments_once(feeds["payments"], since)
     return reconcile(orders, staging.stage_invoices(feeds["invoices"], feeds["reference_data"], since), payments, as_of)
 
 

@@ -121,7 +121,7 @@ def o2c_open_aging(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_
 
 def o2c_cycle_trend(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Mean, median and 90th percentile of days to cash of the completed cycles, per order month."""
-    return summaries.closed_cycle_trend(_stored_mart(Feeds(spark, source_dir), as_of))
+    return summaries.closed_cycle_trend(reconcile_feeds(Feeds(spark, source_dir), as_of))
 
 
 def o2c_unbilled_backlog(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -176,4 +176,4 @@ def _events(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
 
 
 def _stored_mart(feeds: Feeds, as_of: date) -> DataFrame:
-    return materialize(reconcile_feeds(feeds, as_of), "reconciliation")
+    return materialize(reconcile_feeds(feeds, as_of).select(*summaries.SUMMARIZED_COLUMNS), "reconciliation")

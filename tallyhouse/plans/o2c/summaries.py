@@ -13,9 +13,22 @@ from tallyhouse.functions.tiers import above
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans.customers.master import CUSTOMER_ATTRIBUTES
-from tallyhouse.plans.o2c.reconciliation import NOT_PAID, is_invoiced, is_paid
+from tallyhouse.plans.o2c.reconciliation import AMOUNTS, CYCLE_DAYS, NOT_PAID, is_invoiced
+from tallyhouse.sources.files import materialize
 from tallyhouse.sources.literals import literal_rows
 
+# The columns of the mart that the customer, period and headline summaries read.
+SUMMARIZED_COLUMNS = (
+    "order_key",
+    "invoice_key",
+    "source_system",
+    "customer_id",
+    "order_date",
+    *AMOUNTS,
+    "outstanding_amount",
+    *CYCLE_DAYS,
+    "payment_timing",
+)
 DOCUMENT_COUNTS = ("total_orders", "total_invoices", "total_payments")
 AMOUNT_TOTALS = ("total_order_amount", "total_invoice_amount", "total_payment_amount", "total_outstanding")
 DEBTOR_RISK_DAYS = {"HIGH_RISK": 90, "MEDIUM_RISK": 60, "LOW_RISK": 30}
@@ -33,7 +46,7 @@ def cycle_totals(mart: DataFrame, by: Sequence[str], labels: Sequence[str] = ())
     """
     dso, timing = F.col("days_order_to_cash"), F.col("payment_timing")
     sums = mart.groupBy(*by, *labels).agg(
-        F.count_if(is_paid()).alias("total_payments"),
+        F.count(dso).alias("total_payments"),
         total("order_amount").alias("total_order_amount"),
         total("invoice_amount").alias("total_invoice_amount"),
         total("payment_amount").alias("total_payment_amount"),
@@ -164,7 +177,9 @@ def by_status(mart: DataFrame) -> DataFrame:
 
 def closed_cycle_trend(mart: DataFrame) -> DataFrame:
     """Days to cash per order month, over all systems. Only cleared payments count, as others may yet bounce."""
-    closed = mart.where(F.col("reconciliation_status") == "CLOSED").withColumn("order_month", _order_month())
+    closed = mart.where(F.col("reconciliation_status") == "CLOSED")
+    closed = closed.select(_order_month().alias("order_month"), "order_key", "days_order_to_cash")
+    closed = materialize(closed, "closed-cycles")
     means = closed.groupBy("order_month").agg(
         F.count_distinct("order_key").alias("total_orders"), F.avg("days_order_to_cash").alias("avg_dso")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, or_zero, rounded_pct, total
+from tallyhouse.operators.frames import union_labelled
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import trailing_rows
 from tallyhouse.operators.snapshots import extract_dates
@@ -26,10 +27,12 @@ _ORDER_LINE = ("source_system", "order_id", "order_line")
 
 def count_variance(current: DataFrame, previous: DataFrame, systems: DataFrame) -> DataFrame:
     """Compare the row counts of two versions of a table for each of the ``systems``, and flag losses and jumps."""
-    counts = systems.select("source_system").distinct()
-    for name, rows in {"curr_row_count": current, "prev_row_count": previous}.items():
-        counted = rows.groupBy("source_system").agg(F.count("*").alias(name))
-        counts = counts.join(counted, "source_system", "left").withColumn(name, or_zero(name))
+    versions = {"current": current, "previous": previous, "any": systems}
+    rows = union_labelled("version", {name: rows.select("source_system") for name, rows in versions.items()})
+    counts = rows.groupBy("source_system").agg(
+        F.count_if(F.col("version") == "current").alias("curr_row_count"),
+        F.count_if(F.col("version") == "previous").alias("prev_row_count"),
+    )
     difference = F.col("curr_row_count") - F.col("prev_row_count")
     variance = rounded_pct(difference, "prev_row_count", digits=2, precision=18)
     is_suspect = (F.col("curr_row_count") == 0) | (difference < 0) | (or_zero(variance) > MAX_GROWTH_PCT)

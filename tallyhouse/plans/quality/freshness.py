@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant, ticks_between
@@ -39,31 +39,35 @@ def feed_age(rows: DataFrame, loaded_at: str, now: datetime, warn_after: int = 2
 
 def freshness_by_system(feeds: Feeds, now: datetime) -> DataFrame:
     """One row per feed and source system, since one system can fall silent while the feed as a whole looks fresh."""
-
-    def freshness(name: str, delivery: Delivery) -> DataFrame:
-        limits = {"FRESH": delivery.warn_after, "WARNING": delivery.stale_after}
-        ages = feeds[name].groupBy("source_system").agg(*_load_measures(delivery.loaded_at, now))
-        return ages.withColumn("freshness_status", up_to("hours_since_load", limits, "STALE"))
-
-    feeds_by_system = union_labelled("table_name", {name: freshness(name, due) for name, due in DELIVERIES.items()})
-    return feeds_by_system.withColumn("alert_severity", above("hours_since_load", ALERT_HOURS))
+    hours, feed = F.col("hours_since_load"), F.col("table_name")
+    statuses = [
+        F.when(feed == name, up_to(hours, {"FRESH": due.warn_after, "WARNING": due.stale_after}, "STALE"))
+        for name, due in DELIVERIES.items()
+    ]
+    return _deliveries(feeds).agg(*_load_measures("loaded_at", now)).withColumns(
+        {"freshness_status": F.coalesce(*statuses), "alert_severity": above(hours, ALERT_HOURS)}
+    )
 
 
 def missing_loads(feeds: Feeds, now: datetime) -> DataFrame:
     """How regularly each system delivered each feed in the last week, and how overdue its next load is."""
-    deliveries = {
-        name: feeds[name].select("source_system", F.col(delivery.loaded_at).alias("loaded_at"))
-        for name, delivery in DELIVERIES.items()
-    }
     age_in_days = F.datediff(F.lit(now.date()), "loaded_at")
     hours = ticks_between("hour", F.max("loaded_at"), instant(now))
-    return union_labelled("table_name", deliveries).groupBy("table_name", "source_system").agg(
+    return _deliveries(feeds).agg(
         hours.alias("hours_since_load"),
         F.count_distinct(F.when(age_in_days.between(0, 6), age_in_days)).alias("load_days_last_week"),
         above(hours, OVERDUE_HOURS).alias("severity"),
     )
 
 
+def _deliveries(feeds: Feeds) -> GroupedData:
+    load_times = {
+        name: feeds[name].select("source_system", F.col(delivery.loaded_at).alias("loaded_at"))
+        for name, delivery in DELIVERIES.items()
+    }
+    return union_labelled("table_name", load_times).groupBy("table_name", "source_system")
+
+
 def _load_measures(loaded_at: str, now: datetime) -> list[Column]:
     return [
         F.count("*").alias("row_count"),

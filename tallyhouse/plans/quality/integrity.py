@@ -1,15 +1,19 @@
-"""Keys, links between tables, and missing values. Rows are counted per key first, so hot keys collapse early."""
+"""Keys, links between tables, and missing values.
 
-from collections.abc import Mapping
+All tables of a check share one shuffle, before which rows are counted per key, so hot keys collapse early.
+"""
+
+from collections.abc import Iterable, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_null
+from tallyhouse.functions.keys import joined_key
 from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.tiers import below, first_match
-from tallyhouse.operators.frames import union_labelled
+from tallyhouse.operators.frames import stack, union_labelled
 from tallyhouse.plans.customers.master import current_customers
 from tallyhouse.plans.o2c.reconciliation import MART_KEY, is_invoiced, is_paid, reconcile_feeds
 from tallyhouse.sources.feeds import Feeds, system_list
@@ -34,17 +38,30 @@ PROFILED_COLUMNS = (
 NULL_RATE_PCT = {"EXCELLENT": 1, "ACCEPTABLE": 5, "HIGH": 20}
 
 
+class Link(NamedTuple):
+    """Rows that refer to others. ``columns`` maps the children's columns to those of their parents."""
+
+    children: DataFrame
+    parents: DataFrame
+    columns: Mapping[str, str]
+
+
 def checked_mart(feeds: Feeds, as_of: date) -> DataFrame:
     """The columns of the reconciliation mart that the checks look at."""
     return reconcile_feeds(feeds, as_of, customers=True, banks=True).select(*MART_KEY, *PROFILED_COLUMNS)
 
 
-def key_profile(keys: DataFrame) -> DataFrame:
-    """One row on how well the columns of ``keys`` identify its rows. Keys with a null part are only counted."""
-    rows, is_null = F.col("count"), any_null(*keys.columns)
+def key_profile(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """How well each named table's key, given as its key columns, identifies its rows.
+
+    Keys with a null part are only counted.
+    """
+    as_keys = {name: columns.select(_comparable(*columns.columns)) for name, columns in keys.items()}
+    per_key = stack("table_name", as_keys).groupBy("table_name", "key").agg(F.sum("row_count").alias("row_count"))
+    rows, is_null = F.col("row_count"), F.isnull("key")
     is_repeated = ~is_null & (rows > 1)
-    profile = keys.groupBy(keys.columns).count().agg(
-        or_zero(F.sum(rows)).alias("total_rows"),
+    profile = per_key.groupBy("table_name").agg(
+        F.sum(rows).alias("total_rows"),
         or_zero(F.sum(F.when(is_null, rows))).alias("null_key_rows"),
         F.count_if(~is_null).alias("unique_keys"),
         F.count_if(is_repeated).alias("duplicate_groups"),
@@ -60,41 +77,49 @@ def check_keys(feeds: Feeds, mart: DataFrame) -> DataFrame:
     keys = {name: feeds[name].select(*key) for name, key in FEED_KEYS.items()}
     keys["o2c_reconciliation"] = mart.select(*MART_KEY)
     keys["customer_dimension"] = current_customers(feeds["customer_master"]).select("duns_number")
-    return union_labelled("table_name", {name: key_profile(columns) for name, columns in keys.items()})
+    return key_profile(keys)
 
 
-def orphan_profile(children: DataFrame, parents: DataFrame, link: Mapping[str, str]) -> DataFrame:
-    """Per source system, the children whose parent is missing. ``link`` maps their columns to the parent's."""
-    key = ["source_system", *link]
-    known = parents.select("source_system", *link.values()).toDF(*key).distinct().withColumn("_known", F.lit(True))
-    rows, is_null = F.col("count"), any_null(*link)
-    is_orphan = ~is_null & F.col("_known").isNull()
-    profile = children.groupBy(key).count().join(known, key, "left").groupBy("source_system").agg(
+def orphan_profile(links: Mapping[str, Link]) -> DataFrame:
+    """Per named link and source system, the children whose parent is missing from that system."""
+
+    def side(rows: DataFrame, columns: Iterable[str], is_child: bool) -> DataFrame:
+        return rows.select("source_system", _comparable(*columns), F.lit(is_child).alias("is_child"))
+
+    sides = {
+        name: side(link.children, link.columns.keys(), True).union(side(link.parents, link.columns.values(), False))
+        for name, link in links.items()
+    }
+    per_key = union_labelled("relationship", sides).groupBy("relationship", "source_system", "key").agg(
+        F.count_if("is_child").alias("children"), F.bool_and("is_child").alias("lacks_parent")
+    )
+    rows, is_null = F.col("children"), F.isnull("key")
+    is_orphan = ~is_null & F.col("lacks_parent")
+    orphan_rows = or_zero(F.sum(F.when(is_orphan, rows)))
+    return per_key.where(rows > 0).groupBy("relationship", "source_system").agg(
         F.sum(rows).alias("child_rows"),
         or_zero(F.sum(F.when(is_null, rows))).alias("null_rows"),
-        or_zero(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
+        orphan_rows.alias("orphan_rows"),
         F.count_if(is_orphan).alias("orphan_keys"),
-    )
-    return profile.withColumns(
-        {
-            "orphan_pct": pct("orphan_rows", "child_rows"),
-            "fk_status": F.when(F.col("orphan_rows") > 0, "ORPHANS").otherwise("VALID"),
-        }
+        pct(orphan_rows, F.sum(rows)).alias("orphan_pct"),
+        F.when(orphan_rows > 0, "ORPHANS").otherwise("VALID").alias("fk_status"),
     )
 
 
 def check_links(feeds: Feeds) -> DataFrame:
     """The orphan profile of each relationship between the order-to-cash feeds."""
     orders, invoices, payments = feeds["sales_orders"], feeds["invoices"], feeds["payments"]
+    customers = current_customers(feeds["customer_master"])
     terms, banks = (system_list(feeds["reference_data"], kind) for kind in ("TERMS", "BANK"))
-    relationships = {
-        "order_customer": (orders, current_customers(feeds["customer_master"]), {"customer_id": "customer_num_sk"}),
-        "invoice_order": (invoices, orders, {"order_id": "order_id", "order_line": "order_line"}),
-        "invoice_terms": (invoices, terms, {"payment_terms_code": "ref_code"}),
-        "payment_invoice": (payments, invoices, {"invoice_id": "invoice_id", "invoice_line": "invoice_line"}),
-        "payment_bank": (payments, banks, {"bank_account_id": "ref_code"}),
-    }
-    return union_labelled("relationship", {name: orphan_profile(*parts) for name, parts in relationships.items()})
+    return orphan_profile(
+        {
+            "order_customer": Link(orders, customers, {"customer_id": "customer_num_sk"}),
+            "invoice_order": Link(invoices, orders, {"order_id": "order_id", "order_line": "order_line"}),
+            "invoice_terms": Link(invoices, terms, {"payment_terms_code": "ref_code"}),
+            "payment_invoice": Link(payments, invoices, {"invoice_id": "invoice_id", "invoice_line": "invoice_line"}),
+            "payment_bank": Link(payments, banks, {"bank_account_id": "ref_code"}),
+        }
+    )
 
 
 def null_profile(rows: DataFrame, missing: Mapping[str, Column]) -> DataFrame:
@@ -126,3 +151,9 @@ def enrichment_gaps(orders: DataFrame, invoices: DataFrame, payments: DataFrame)
         F.count_if("is_missing").alias("missing_rows"),
         pct(F.count_if("is_missing"), F.count("*")).alias("missing_pct"),
     )
+
+
+def _comparable(*columns: str) -> Column:
+    """Any key as one text, null if a part is. Each part comes after its length, so different keys never look alike."""
+    parts = [F.col(name).cast("string") for name in columns]
+    return joined_key(*[piece for part in parts for piece in (F.octet_length(part), part)]).alias("key")

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero, pct, total_or_zero
+from tallyhouse.functions.numbers import pct, total_or_zero
 from tallyhouse.functions.tiers import below, first_match
-from tallyhouse.operators.frames import union_all, union_labelled
+from tallyhouse.operators.frames import side_by_side, stack, union_all, union_labelled
 from tallyhouse.plans.o2c.reconciliation import NOT_INVOICED, NOT_PAID
 from tallyhouse.sources.feeds import Feeds
 
@@ -23,23 +23,18 @@ VARIANCE_PCT = {"MINOR": 1, "MODERATE": 5}
 
 def check_layers(feeds: Feeds, staged: tuple[DataFrame, DataFrame, DataFrame], mart: DataFrame) -> DataFrame:
     """Rows and amounts of orders, invoices and payments in the source, in staging and, each once, in the mart."""
-
-    def measures(layer: str, amount: str) -> list:
-        return [F.count("*").alias(f"{layer}_rows"), F.sum(amount).alias(f"{layer}_amount")]
-
-    in_source, in_staging, documents = {}, {}, []
+    amounts, documents = {}, []
     for (entity, (feed, prefix)), rows in zip(ENTITIES.items(), staged):
-        in_source[entity] = feeds[feed].agg(*measures("source", f"{prefix}_amount_lcl"))
-        in_staging[entity] = rows.agg(*measures("staging", f"{prefix}_amount"))
         key, amount = F.col(f"{prefix}_key").alias("key"), F.col(f"{prefix}_amount").alias("amount")
+        delivered = feeds[feed].select(F.col(f"{prefix}_amount_lcl").alias("amount"))
+        amounts[entity] = union_labelled("layer", {"source": delivered, "staging": rows.select(amount)})
         documents.append(F.struct(F.lit(entity).alias("entity"), key, amount))
     reached = mart.select(F.inline(F.array(*documents))).where(~F.col("key").isin(NOT_INVOICED, NOT_PAID)).distinct()
-    in_mart = reached.groupBy("entity").agg(*measures("mart", "amount"))
 
-    stacked = union_all([union_labelled("entity", in_source), union_labelled("entity", in_staging), in_mart])
-    totals = stacked.groupBy("entity").agg(
-        *[or_zero(F.sum(f"{layer}_rows")).alias(f"{layer}_rows") for layer in LAYERS],
-        *[total_or_zero(f"{layer}_amount").alias(f"{layer}_amount") for layer in LAYERS],
+    in_layer = {layer: F.col("layer") == layer for layer in LAYERS}
+    totals = union_all([stack("entity", amounts), reached.withColumn("layer", F.lit("mart"))]).groupBy("entity").agg(
+        *[F.count_if(rows).alias(f"{layer}_rows") for layer, rows in in_layer.items()],
+        *[total_or_zero(F.when(rows, F.col("amount"))).alias(f"{layer}_amount") for layer, rows in in_layer.items()],
     )
     variance = F.col("staging_rows") - F.col("source_rows")
     variance_pct = pct(variance, "source_rows")
@@ -57,15 +52,17 @@ def check_layers(feeds: Feeds, staged: tuple[DataFrame, DataFrame, DataFrame], m
 def compare_keys(subjects: Mapping[str, tuple[DataFrame, DataFrame]], tolerance_pct: int = 1) -> DataFrame:
     """Compare the number of distinct keys of each subject, given as its key columns in a source and in a mart."""
 
-    def counts(side: str, keys: DataFrame) -> DataFrame:
-        return keys.agg(F.count("*").alias(f"{side}_rows"), F.count_distinct(*keys.columns).alias(f"{side}_keys"))
+    def counts(subject: str, side: str, keys: DataFrame) -> DataFrame:
+        return keys.agg(
+            F.lit(subject).alias("subject"),
+            F.count("*").alias(f"{side}_rows"),
+            F.count_distinct(*keys.columns).alias(f"{side}_keys"),
+        )
 
-    sides = {
-        subject: union_all([counts("source", source), counts("mart", mart)])
-        for subject, (source, mart) in subjects.items()
-    }
-    compared = union_labelled("subject", sides).groupBy("subject").agg(
-        *[F.max(name).alias(name) for name in ("source_rows", "source_keys", "mart_rows", "mart_keys")]
+    compared = side_by_side(
+        *[counts(subject, "source", source) for subject, (source, _) in subjects.items()],
+        *[counts(subject, "mart", mart) for subject, (_, mart) in subjects.items()],
+        by=["subject"],
     )
     missing = F.col("source_keys") - F.col("mart_keys")
     statuses = {

@@ -1,13 +1,15 @@
 """What a published table promises its readers, and how one set of columns differs from another."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import any_null
-
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns, types or required values of the table that they are meant for."""
@@ -47,11 +49,15 @@ class TableSpec:
     def extended(self, columns: str) -> "TableSpec":
         return TableSpec(f"{self.columns}, {columns}", self.required)
 
-    def check_columns(self, rows: DataFrame) -> None:
+    @contextmanager
+    def enforced(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Check the columns now, and give rows that fail whichever action meets a null in a required column."""
         if changes := schema_changes(StructType.fromDDL(self.columns), rows.schema):
             raise SchemaMismatch("columns differ from those declared: " + ", ".join(map(str, changes)))
-
-    def check_required(self, rows: DataFrame) -> None:
-        """On Parquet this reads little more than the footers, whose null counts rule out whole row groups."""
-        if self.required and not rows.where(any_null(*self.required)).isEmpty():
-            raise SchemaMismatch(f"a required column holds nulls: one of {', '.join(self.required)}")
+        complaints = {name: f"the required column {name} holds nulls" for name in self.required}
+        try:
+            yield rows.withColumns({name: F.coalesce(name, F.raise_error(text)) for name, text in complaints.items()})
+        except SparkRuntimeException as error:
+            if complaint := next((text for text in complaints.values() if text in str(error)), None):
+                raise SchemaMismatch(complaint) from error
+            raise

@@ -7,6 +7,7 @@ make up the table. Nothing is deleted, which keeps earlier versions readable. A
 
 import json
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -90,27 +91,22 @@ class Table:
         """Publish rows in place of the whole table, or of the given partitions, once they are written and checked."""
         current = self.version() if self.exists() else Version()
         kept = {} if partitions is None else {k: v for k, v in current.folders.items() if k not in partitions}
-        added = {label: [*kept.get(label, []), folder] for label, folder in self._write(rows).items()}
+        with self.spec.enforced(rows) if self.spec else nullcontext(rows) as checked:
+            added = {label: [*kept.get(label, []), folder] for label, folder in self._write(checked).items()}
         state = Version(current.number + 1, rows.schema.jsonValue(), kept | added, current.notes | notes)
         files.create_text(self.spark, f"{self.path}/versions", f"{state.number}.json", json.dumps(asdict(state)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each partition."""
-        if self.spec:
-            self.spec.check_columns(rows)
         folder = f"data/{uuid4().hex}"
         location = f"{self.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(location)
-            written = {_WHOLE_TABLE: folder}
-        else:
-            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL).write.partitionBy(_LABEL).parquet(location)
-            names = [name for name in files.list_names(self.spark, location) if name.startswith(f"{_LABEL}=")]
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        if self.spec and written:
-            self.spec.check_required(self.spark.read.schema(rows.schema).parquet(location))
-        return written
+            return {_WHOLE_TABLE: folder}
+        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+        rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL).write.partitionBy(_LABEL).parquet(location)
+        names = [name for name in files.list_names(self.spark, location) if name.startswith(f"{_LABEL}=")]
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
     def _label(self) -> Column:
         """The partition value as a safe folder name. Values that end up alike merely share a partition."""

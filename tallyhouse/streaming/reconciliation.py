@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import loads
 from tallyhouse.plans.o2c import staging
-from tallyhouse.plans.o2c.reconciliation import NOT_PAID, is_invoiced, reconcile, with_cycle, with_lateness
+from tallyhouse.plans.o2c.reconciliation import NOT_PAID, reconcile, with_cycle, with_lateness
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
@@ -19,6 +19,7 @@ from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Warehouse
 from tallyhouse.streaming.runner import Landing, start
 
 MART = "streamed_reconciliation"
+_PAYMENT_COLUMNS = ("payment_key", "payment_date", "payment_amount")
 
 
 def stream_payments(
@@ -39,22 +40,22 @@ def stream_payments(
 def apply_payments(payments: DataFrame, warehouse: Warehouse, as_of: date) -> None:
     """Give each payment of a known invoice its row, in place of that invoice's NOT_PAID row or an earlier copy.
 
-    Only the order months that the payments belong to are rewritten.
+    Two narrow columns are scanned to find the order months that the payments belong to, and only those are read
+    whole and rewritten.
     """
     table = _mart(warehouse)
+    received = payments.select("invoice_key", *_PAYMENT_COLUMNS, "cleared_flag").distinct()
     # The table's first version has exactly one row per invoice, however many payments have been added since.
-    unpaid = table.read(version=1).where(is_invoiced()).drop(*AUDIT_COLUMNS)
-    received = payments.select("invoice_key", "payment_key", "payment_date", "payment_amount", "cleared_flag")
-    paired = unpaid.drop("payment_key", "payment_date", "payment_amount").join(received.distinct(), "invoice_key")
+    months = table.partitions_of(table.read(version=1).join(received, "invoice_key"))
+    if not months:
+        return
+    unpaid = table.read(months, version=1).drop(*AUDIT_COLUMNS)
+    paired = unpaid.drop(*_PAYMENT_COLUMNS).join(received, "invoice_key")
     settled = warehouse.stamp(with_lateness(with_cycle(paired), as_of).select(unpaid.columns), MART)
 
-    with loads.touched_partitions(table, settled) as (settled, months):
-        if not months:
-            return
-        superseded = F.explode(F.array("payment_key", F.lit(NOT_PAID))).alias("payment_key")
-        replaced = settled.select("invoice_key", superseded).distinct()
-        kept = table.read(months).join(replaced, replaced.columns, "left_anti")
-        table.replace(settled.unionByName(kept), months)
+    replaced = received.select("invoice_key", F.explode(F.array("payment_key", F.lit(NOT_PAID))).alias("payment_key"))
+    kept = table.read(months).join(replaced.distinct(), replaced.columns, "left_anti")
+    table.replace(settled.unionByName(kept), months)
 
 
 def _mart(warehouse: Warehouse) -> Table:
