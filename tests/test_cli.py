@@ -1,8 +1,9 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tallyhouse.cli import build_parser, main
+from tallyhouse.cli import build_parser, commands, main
 from tallyhouse.streaming.monitor import WINDOWS
 from tests.making import deliver, order, rows_of, source_folder, statement
 
@@ -40,3 +41,8 @@ def test_a_stream_runs_until_it_has_caught_up(tmp_path, warehouse):
     deliver(tmp_path / "query_history", "query_history", statement("1"))
     main(["stream_warehouse_load", "--landing", str(tmp_path), "--target", warehouse.folder])
     assert warehouse.read(WINDOWS).count() == 1
+
+
+def test_every_command_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "commands.md").read_text()
+    assert [name for name in commands() if f"`{name}`" not in documented] == []
