@@ -38,6 +38,11 @@ LOADS_AND_STREAMS = (
 _SHARED_PARAMETERS = {"spark", "source_dir", "target_dir", "feeds", "warehouse", "run", "landing"}
 
 
+def sql(warehouse: Warehouse, query: str) -> DataFrame:
+    """Run Spark SQL over the stored tables."""
+    return warehouse.sql(query)
+
+
 def commands() -> dict[str, Callable]:
     """The public functions of each subject's ``reports`` and ``jobs``, and the loads and streams, by name."""
     modules = [import_module(f"tallyhouse.plans.{name}.{kind}") for name in SUBJECTS for kind in ("reports", "jobs")]
@@ -47,9 +52,9 @@ def commands() -> dict[str, Callable]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and "source_dir" in inspect.signature(function).parameters
+        and inspect.signature(function).parameters.keys() & {"source_dir", "warehouse"}
     ]
-    return {function.__name__: function for function in (*entry_points, *LOADS_AND_STREAMS)}
+    return {function.__name__: function for function in (*entry_points, *LOADS_AND_STREAMS, sql)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -94,7 +99,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Mapping[str, insp
         command.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
     for name, parameter in parameters.items():
         if name not in _SHARED_PARAMETERS:
-            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_parsing(parameter))
+            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            command.add_argument(f"--{name.replace('_', '-')}", **presence, **_parsing(parameter))
 
 
 def _parsing(parameter: inspect.Parameter) -> dict:

@@ -50,6 +50,16 @@ def change_pct(value: ColumnOrName, base: ColumnOrName) -> Column:
     return pct(as_column(value) - as_column(base), base)
 
 
+def settled(value: Column) -> Column:
+    """A double without its rounding noise, so that a value exactly on a threshold never counts as beyond it."""
+    return F.round(value, 9)
+
+
+def exceeds(value: Column, limit: Column) -> Column:
+    """``value > limit`` for doubles that are computed in different ways and may be equal."""
+    return settled(value - limit) > 0
+
+
 def rounded_pct(part: ColumnOrName, whole: ColumnOrName, digits: int, precision: int = 38) -> Column:
     """``part`` as a percentage of ``whole``, rounded half away from zero to at most four ``digits``."""
     shift = 10 ** (_WIDE_RESULT_SCALE - 2 - digits)

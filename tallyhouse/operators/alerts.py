@@ -125,7 +125,10 @@ class AlertHistory:
         self.table = warehouse.table(HISTORY, partition_by=loads.date_partitions("triggered_at"))
 
     def record(self, rules: Sequence[AlertRule], now: datetime) -> DataFrame:
-        """Evaluate the rules, append the alerts that fire, and return them as stored. A repeated run adds none."""
+        """Evaluate the rules and append the alerts that fire. A repeated run adds none.
+
+        Returns this run's share of the ``unresolved`` alerts.
+        """
         run_id, no_time = self.warehouse.run.run_id, F.lit(None).cast("timestamp_ntz")
         alerts = fired(rules).withColumns(
             {
@@ -139,7 +142,7 @@ class AlertHistory:
         )
         loads.insert_missing(self.table, self.warehouse.stamp(alerts, HISTORY), ["alert_id"])
         is_ours = (F.col("load_run_id") == run_id) & F.col("alert_name").isin([rule.name for rule in rules])
-        return self.table.read().where(is_ours)
+        return self.unresolved().where(is_ours)
 
     def unresolved(self) -> DataFrame:
         """The alerts that still need attention, the most severe and most recent first."""

@@ -6,50 +6,39 @@ No join here carries a broadcast hint. Spark broadcasts a side whose size is und
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below this input size even the largest key fits one task, and looking for crowded keys would cost more than it saves.
-SMALL_INPUT_BYTES = 256 * 2**20
-ROWS_PER_TASK = 1_000_000
-MAX_CROWDED_KEYS = 1_000
-_SAMPLED_ROWS_PER_TASK = 100
+
+def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, *conditions: Column) -> DataFrame:
+    """A left outer, semi or anti join whose hot keys adaptive execution can always split. Null keys match.
+
+    It splits a key only if no aggregate or window next to the join relies on the same partitioning. Null-safe keys
+    see to that, because they give the join shuffles of its own.
+    """
+    renamed = {key: f"_other_{key}" for key in on}
+    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), [*same_key, *conditions], how).drop(*renamed.values())
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Add the columns of the ``dimension`` row with the same key, or nulls if there is none."""
-    if not nulls_match:
-        dimension = dimension.dropna(subset=list(on))
-    renamed = {key: f"_lookup_{key}" for key in on}
-    # Null-safe keys give this join shuffles of its own. Adaptive execution splits a hot key over many tasks only if
-    # no aggregate or window next to the join relies on the same partitioning.
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(dimension.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+    return balanced_join(rows, dimension if nulls_match else dimension.dropna(subset=list(on)), on, "left")
 
 
-def latest_slice(rows: DataFrame, column: str) -> DataFrame:
-    """The rows that hold the whole table's greatest value of ``column``. The filter reaches the scan."""
-    return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
+def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return balanced_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a DataFrame, from Spark's statistics and without running it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+def lacking_key(rows: DataFrame, keys: DataFrame, *conditions: Column) -> DataFrame:
+    """The rows that remain when those that agree with some row of ``keys``, and meet the conditions, are taken out."""
+    return balanced_join(rows, keys.distinct(), keys.columns, "left_anti", *conditions)
 
 
-def crowded_keys(children: DataFrame, key: str, child_id: str) -> list:
-    """Estimate which keys have more children than one task should join.
-
-    The estimate only steers ``join_children``: a key that it misses is still joined in full. Children are sampled
-    by the hash of their id, because Spark applies such a filter at the scan, before any deduplication.
-    """
-    if input_bytes(children) < SMALL_INPUT_BYTES:
-        return []
-    sample_share = min(1.0, _SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK)
-    sample = children.where(F.abs(F.xxhash64(child_id) / 2.0**63) <= sample_share).dropna(subset=[key])
-    crowded = sample.groupBy(key).count().where(F.col("count") > ROWS_PER_TASK * sample_share)
-    return [row[key] for row in crowded.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)]
+def latest_slice(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that hold the whole table's greatest value of ``column``. The filter reaches the scan."""
+    return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
 
 
 def join_children(

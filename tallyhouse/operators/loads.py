@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_before
 from tallyhouse.functions.tiers import first_match
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lacking_key
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.specs import SchemaMismatch, schema_changes
 from tallyhouse.sources.tables import Table
@@ -79,10 +81,14 @@ def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], policy: S
 
 
 def missing_rows(table: Table, batch: DataFrame, key: Sequence[str], partitions: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose key isn't stored in the given partitions."""
+    """The rows of the batch whose key isn't stored in the given partitions.
+
+    The stored keys are first cut down to those of the batch, so a small batch doesn't make Spark shuffle the table.
+    """
     if not table.exists():
         return batch
-    return batch.join(table.read(partitions), list(key), "left_anti").select(batch.columns)
+    already_stored = table.read(partitions).select(*key).join(batch, list(key), "left_semi")
+    return batch.join(already_stored, list(key), "left_anti").select(batch.columns)
 
 
 def merge(
@@ -114,13 +120,14 @@ def merge(
         table.replace(old.join(new, list(key), "full").select(*map(merged, batch.columns)), partitions)
 
 
-def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], policy: SchemaPolicy = REFUSE) -> None:
+def delete_insert(
+    table: Table, batch: DataFrame, key: Sequence[str], policy: SchemaPolicy = REFUSE, origin: DataFrame | None = None
+) -> None:
     """Replace all stored rows of each key in the batch by the batch's rows. A key may have many rows."""
     if not table.exists():
         return table.append(batch)
-    with touched_partitions(table, conform(table, batch, policy)) as (batch, partitions):
-        kept = table.read(partitions).join(batch.select(*key).distinct(), list(key), "left_anti")
-        table.replace(batch.unionByName(kept), partitions)
+    with touched_partitions(table, conform(table, batch, policy), origin) as (batch, partitions):
+        table.replace(union_all([batch, lacking_key(table.read(partitions), batch.select(*key))]), partitions)
 
 
 def reload_window(
@@ -129,13 +136,10 @@ def reload_window(
     """``delete_insert`` among the rows dated ``since`` or later, in a table with ``date_partitions`` on ``column``."""
     if not table.exists():
         return table.append(batch)
-    batch = conform(table, batch, policy)
     partitions = [label for label in table.partitions() if label >= since.isoformat()]
-    stored = table.read(partitions).alias("old")
-    keys = batch.select(*key).distinct().alias("new")
-    replaced = [F.col(f"old.{column}") >= since, *[F.col(f"old.{name}") == F.col(f"new.{name}") for name in key]]
-    with cached(batch):
-        table.replace(batch.unionByName(stored.join(keys, replaced, "left_anti")), partitions)
+    with cached(conform(table, batch, policy)) as batch:
+        kept = lacking_key(table.read(partitions), batch.select(*key), F.col(column) >= since)
+        table.replace(union_all([batch, kept]), partitions)
 
 
 def load_changes(before: DataFrame, after: DataFrame, column: str) -> DataFrame:

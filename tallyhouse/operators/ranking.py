@@ -4,7 +4,7 @@ A window sorts its whole partition in one task. These operators cut the sort ord
 on its own, and add what lies in the earlier bands. Only one summary row per band comes together in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import clock_ticks
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import is_small, sample_per_task
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -33,37 +35,60 @@ def rank_rows(
     ties_by: Sequence[str] = (),
     weight: ColumnOrName | None = None,
 ) -> DataFrame:
-    """Rank the rows of each group. ``band`` must follow from ``order_by`` and never fall along it.
+    """Rank the rows of each group by a non-null value. ``band`` must follow from that and never fall along it.
 
     Adds ``row_position`` (from 1), ``row_rank`` (shared by ties), ``running_weight`` (up to and including the row),
     and the group's ``group_rows``, ``group_weight`` and ``first_band``.
     """
     weight = F.lit(1) if weight is None else as_column(weight)
-    banded = rows.withColumn("_band", F.struct(*within, band.alias("_number")))
+    banded = _cut_large_bands(rows.withColumns({"_order": as_column(order_by), "_band": band}), within, ties_by)
+    place = ["_band", "_stretch", "_piece"]
+    cell = F.struct(*within, *place).alias("_cell")
+
+    def before(measure: str, *order: str) -> Column:
+        through = F.sum(measure).over(Window.partitionBy(*within).orderBy(*order))
+        return through - F.sum(measure).over(Window.partitionBy(*within).orderBy(*order).rangeBetween(0, 0))
 
     group = Window.partitionBy(*within)
-    earlier = group.orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*within, band.alias("_number"))
-        .agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
-        .select(
-            F.struct(*within, "_number").alias("_band"),
-            or_zero(F.sum("_rows").over(earlier)).alias("_rows_before"),
-            or_zero(F.sum("_weight").over(earlier)).alias("_weight_before"),
-            F.sum("_rows").over(group).alias("group_rows"),
-            F.sum("_weight").over(group).alias("group_weight"),
-            F.min("_number").over(group).alias("first_band"),
-        )
+    offsets = banded.groupBy(*within, *place).agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight")).select(
+        cell,
+        before("_rows", *place).alias("_rows_before"),
+        before("_weight", *place).alias("_weight_before"),
+        before("_rows", "_band", "_stretch").alias("_smaller_before"),
+        F.sum("_rows").over(group).alias("group_rows"),
+        F.sum("_weight").over(group).alias("group_weight"),
+        F.min("_band").over(group).alias("first_band"),
+    )
+
+    tied = Window.partitionBy("_cell").orderBy("_order")
+    ordered = Window.partitionBy("_cell").orderBy("_order", *ties_by).rowsBetween(Window.unboundedPreceding, 0)
+    return banded.select("*", cell).join(offsets, "_cell", "left").select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(ordered)).alias("row_position"),
+        (F.col("_weight_before") + F.sum(weight).over(ordered)).alias("running_weight"),
+        (F.col("_smaller_before") + F.rank().over(tied)).alias("row_rank"),
+        "group_rows",
+        "group_weight",
+        "first_band",
     )
 
-    tied = Window.partitionBy("_band").orderBy(order_by)
-    ordered = Window.partitionBy("_band").orderBy(order_by, *ties_by).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = {
-        "row_position": F.col("_rows_before") + F.row_number().over(ordered),
-        "running_weight": F.col("_weight_before") + F.sum(weight).over(ordered),
-        "row_rank": F.col("_rows_before") + F.rank().over(tied),
-    }
-    return banded.join(offsets, "_band", "left").withColumns(ranks).drop("_band", "_rows_before", "_weight_before")
+
+def _cut_large_bands(banded: DataFrame, within: Sequence[str], ties_by: Sequence[str]) -> DataFrame:
+    """Number the pieces that sampled rows cut each band into, so that even a mass of tied rows is spread over tasks.
+
+    The rows that tie with a cut form a stretch of their own. They share one rank, however many pieces they fill.
+    """
+    if is_small(banded):
+        return banded.withColumns({"_stretch": F.lit(0), "_piece": F.lit(0)})
+    key, value, row = [*within, "_band"], F.col("_order"), F.struct("_order", *ties_by)
+    cuts = sample_per_task(banded, row, 1).groupBy(key).agg(F.collect_set(row).alias("_cuts"))
+
+    def cuts_passed(is_passed: Callable[[Column], Column]) -> Column:
+        return or_zero(F.array_size(F.filter("_cuts", is_passed)))
+
+    stretch = cuts_passed(lambda cut: cut["_order"] < value) + cuts_passed(lambda cut: cut["_order"] <= value)
+    pieces = {"_stretch": stretch, "_piece": cuts_passed(lambda cut: cut <= row)}
+    return lookup(banded, cuts, key, nulls_match=True).withColumns(pieces).drop("_cuts")
 
 
 def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
@@ -86,19 +111,19 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, shares: Ma
 
 
 def with_next_time(rows: DataFrame, by: Sequence[str], time: str, wanted: Column, name: str) -> DataFrame:
-    """Add the time of the group's first strictly later row that is ``wanted``, or null. Bands are clock hours."""
-    hour = clock_ticks("hour", time).alias("_hour")
+    """Add the time of the group's first strictly later row that is ``wanted``, or null. Bands are minutes."""
+    minute = clock_ticks("minute", time).alias("_minute")
     candidate = F.when(wanted, F.col(time))
-    later_hours = Window.partitionBy(*by).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later_minutes = Window.partitionBy(*by).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
     beyond = (
-        rows.groupBy(*by, hour)
+        rows.groupBy(*by, minute)
         .agg(F.min(candidate).alias("_first"))
-        .select(F.struct(*by, "_hour").alias("_band"), F.min("_first").over(later_hours).alias("_beyond"))
+        .select(F.struct(*by, "_minute").alias("_band"), F.min("_first").over(later_minutes).alias("_beyond"))
     )
     micros = ((F.col(time) - F.to_date(time).cast("timestamp_ntz")).cast("decimal(11,6)") * 10**6).cast("bigint")
     later_rows = Window.partitionBy("_band").orderBy(micros.desc()).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("_band", F.struct(*by, hour))
+        rows.withColumn("_band", F.struct(*by, minute))
         .join(beyond, "_band", "left")
         .withColumn(name, F.coalesce(F.min(candidate).over(later_rows), "_beyond"))
         .drop("_band", "_beyond")

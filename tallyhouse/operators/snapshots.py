@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.tiers import first_match
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -144,11 +145,6 @@ def extract_dates(extracts: DataFrame) -> list[date]:
 
 def version_on(rows: DataFrame, history: DataFrame, key: Sequence[str], day: str) -> DataFrame:
     """Add the columns of the version that was valid on each row's ``day``, or nulls if there was none."""
-    renamed = {name: f"_version_{name}" for name in key}
-    valid = [
-        # Null-safe keys let adaptive execution split a hot key, as in ``lookup``.
-        *[F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()],
-        F.col("valid_from") <= F.col(day),
-        F.col("valid_to").isNull() | (F.col(day) < F.col("valid_to")),
-    ]
-    return rows.join(history.withColumnsRenamed(renamed), valid, "left").drop(*renamed.values())
+    has_begun = F.col("valid_from") <= F.col(day)
+    has_not_ended = F.isnull("valid_to") | (F.col(day) < F.col("valid_to"))
+    return balanced_join(rows, history, key, "left", has_begun, has_not_ended)

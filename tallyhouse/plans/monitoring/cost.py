@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MS_PER_HOUR
-from tallyhouse.functions.numbers import change_pct
+from tallyhouse.functions.numbers import change_pct, settled
 from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators.series import trailing_days, trailing_rows
 from tallyhouse.plans.monitoring.statements import start_date, succeeded
@@ -40,13 +40,11 @@ def daily_cost(statements: DataFrame) -> DataFrame:
         F.count("*").alias("query_count"), credits_used().alias("credits")
     )
     usual = F.avg("credits").over(trailing_rows(7, "usage_date", "warehouse_name"))
-    variance = change_pct("credits", usual)
-    return daily.withColumns(
+    variance = change_pct("credits", "credits_7day_avg")
+    return daily.withColumns({"cost_usd": F.col("credits") * USD_PER_CREDIT, "credits_7day_avg": usual}).withColumns(
         {
-            "cost_usd": F.col("credits") * USD_PER_CREDIT,
-            "credits_7day_avg": usual,
             "variance_pct": variance,
-            "severity": above(variance, COST_RISE_PCT, F.when(variance < COST_DROP_PCT, "LOW")),
+            "severity": above(settled(variance), COST_RISE_PCT, F.when(settled(variance) < COST_DROP_PCT, "LOW")),
         }
     )
 
@@ -81,7 +79,7 @@ def monthly_cost(daily: DataFrame, as_of: date) -> DataFrame:
         {
             "avg_daily_cost_usd": cost / F.col("active_days"),
             "mom_change_pct": change_pct(cost, F.lag(cost).over(Window.orderBy("usage_month"))),
-            "budget_status": above(cost, MONTHLY_BUDGET_USD, "UNDER_BUDGET"),
+            "budget_status": above(settled(cost), MONTHLY_BUDGET_USD, "UNDER_BUDGET"),
             "projected_cost_usd": F.when(is_running, cost * days_in_month / as_of.day),
         }
     )

@@ -1,12 +1,14 @@
 """Where, when and how often statements fail."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import MS_PER_HOUR, hour_start
-from tallyhouse.functions.numbers import pct, share_of_rows
+from tallyhouse.functions.dates import MS_PER_HOUR, hour_start, instant, ticks_between
+from tallyhouse.functions.numbers import exceeds, pct, share_of_rows
 from tallyhouse.functions.text import joined_values, mentions
-from tallyhouse.functions.tiers import above, below, first_match
+from tallyhouse.functions.tiers import above, below, first_match, up_to
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.series import fill_missing_days, trailing_rows
 from tallyhouse.plans.monitoring.cost import USD_PER_CREDIT, credits_used
@@ -18,6 +20,7 @@ CATEGORY_ERRORS = {"CRITICAL": 100, "HIGH": 50, "MEDIUM": 10}
 USER_ERRORS = {"HIGH": 100, "ELEVATED": 50, "MODERATE": 20}
 WASTED_HOURS = {"HIGH": 10, "MODERATE": 1, "LOW": 0.1}
 SPIKE_DEVIATIONS = {"CRITICAL": 3, "SIGNIFICANT": 2, "ELEVATED": 1}
+FAILURE_AGE_HOURS = {"CRITICAL": 1, "HIGH": 6, "MEDIUM": 24}
 ELEVATED_RATE_PCT = 5
 
 
@@ -28,13 +31,17 @@ def daily_trend(statements: DataFrame) -> DataFrame:
     )
     rate = pct("error_count", "total_queries")
     usual = F.avg(rate).over(trailing_rows(7, "log_date"))
-    trends = {"ANOMALY": usual * 2, "SPIKE": usual * 1.5, "ELEVATED": ELEVATED_RATE_PCT}
+    trends = {
+        "ANOMALY": exceeds(rate, usual * 2),
+        "SPIKE": exceeds(rate, usual * 1.5),
+        "ELEVATED": rate > ELEVATED_RATE_PCT,
+    }
     return fill_missing_days(counts, "log_date").withColumns(
         {
             "error_rate_pct": rate,
             "rate_7day_avg": usual,
             "rate_30day_stddev": F.stddev(rate).over(trailing_rows(30, "log_date")),
-            "trend_status": above(rate, trends, "NORMAL"),
+            "trend_status": first_match(trends, "NORMAL"),
             "day_status": below("error_count", DAILY_ERRORS, "CRITICAL"),
         }
     )
@@ -109,6 +116,20 @@ def hourly_spikes(errors: DataFrame) -> DataFrame:
     return hours.withColumns({"z_score": z_score, "spike_status": above(z_score, SPIKE_DEVIATIONS, "NORMAL")})
 
 
+def failed_builds(builds: DataFrame, errors: DataFrame, now: datetime) -> DataFrame:
+    """Each failed build with its error. The more recent a failure, the more likely its table is still out of date."""
+    hours_ago = ticks_between("hour", "error_time", instant(now))
+    models = builds.where(F.col("status") == "FAIL").select("query_id", "model_name")
+    return models.join(errors, "query_id").select(
+        *models.columns,
+        "error_time",
+        "error_code",
+        "error_category",
+        "affected_object",
+        up_to(hours_ago, FAILURE_AGE_HOURS, "LOW").alias("urgency"),
+    )
+
+
 def by_user(statements: DataFrame) -> DataFrame:
     """How much of each user's work in each role fails."""
     return statements.groupBy("user_name", "role_name").agg(

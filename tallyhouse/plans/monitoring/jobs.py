@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import close_of_day
-from tallyhouse.operators.alerts import AlertHistory, AlertRule
+from tallyhouse.operators.alerts import AlertHistory, AlertRule, resolution_summary
 from tallyhouse.operators.audit import AuditLog
 from tallyhouse.operators.builds import build
 from tallyhouse.plans.monitoring import (
@@ -101,6 +101,30 @@ def monitoring_mart_refresh(
     return logged.select("model_name", "status", "row_count")
 
 
+def unresolved_alerts(warehouse: Warehouse) -> DataFrame:
+    """List the recorded alerts that still need attention, the most severe first."""
+    columns = ("alert_id", "severity", "status", "triggered_at", "alert_name", "message", "affected_objects")
+    return AlertHistory(warehouse).unresolved().select(*columns)
+
+
+def alert_history_summary(warehouse: Warehouse) -> DataFrame:
+    """Count the recorded alerts per day, category and severity, with how many were resolved and how fast."""
+    day = F.to_date("triggered_at").alias("alert_date")
+    return resolution_summary(AlertHistory(warehouse).table.read(), day, "category", "severity")
+
+
+def acknowledge_alert(warehouse: Warehouse, alert_id: str, user: str) -> DataFrame:
+    """Note who is seeing to an alert, and list the unresolved ones."""
+    AlertHistory(warehouse).acknowledge(alert_id, user, warehouse.run.started_at)
+    return unresolved_alerts(warehouse)
+
+
+def resolve_alert(warehouse: Warehouse, alert_id: str) -> DataFrame:
+    """Close an alert, and list those that remain."""
+    AlertHistory(warehouse).resolve(alert_id, warehouse.run.started_at)
+    return unresolved_alerts(warehouse)
+
+
 def _record(checks: list[AlertRule], warehouse: Warehouse, as_of: date) -> DataFrame:
     alerts = AlertHistory(warehouse).record(checks, close_of_day(as_of))
     return alerts.select("alert_name", "severity", "hit_count", "affected_objects")

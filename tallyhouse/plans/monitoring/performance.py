@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import MS_PER_HOUR, clock_ticks, days_before
 from tallyhouse.functions.numbers import change_pct, pct
 from tallyhouse.functions.tiers import above, at_least, below
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import magnitude_band, rank_rows
+from tallyhouse.operators.ranking import magnitude_band, rank_rows, top_rows
 from tallyhouse.operators.series import trailing_days
 from tallyhouse.plans.monitoring.cost import USD_PER_CREDIT
 from tallyhouse.plans.monitoring.statements import start_date, started_since
@@ -132,6 +132,14 @@ def rank_costs(costs: DataFrame) -> DataFrame:
     return rank_rows(costs, dearest_first, magnitude_band(dearest_first)).select(columns)
 
 
+def costliest(costs: DataFrame, count: int) -> DataFrame:
+    """The models that cost most, with their own and their running share of the cost of all models."""
+    costs = materialize(costs.select("model_name", "total_seconds", "cost_usd"), "model-costs")
+    shares = costs.withColumn("share_pct", pct("cost_usd", costs.agg(F.sum("cost_usd")).scalar()))
+    top = top_rows(shares, [F.desc("total_seconds"), F.asc("model_name")], count, "cost_rank")
+    return top.withColumn("cumulative_pct", F.sum("share_pct").over(Window.orderBy("cost_rank")))
+
+
 def runtime_histogram(builds: DataFrame) -> DataFrame:
     """Successful builds by duration, with the share that ends within each limit."""
     limits = dict(enumerate(RUNTIME_LIMITS_SECONDS, start=1))

@@ -61,6 +61,11 @@ def model_cost_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.rank_costs(performance.model_costs(_builds(spark, source_dir)))
 
 
+def costliest_models(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+    """The models that cost most to build, and how much of the cost of all models they make up."""
+    return performance.costliest(performance.model_costs(_builds(spark, source_dir)), count)
+
+
 def model_runtime_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distribution of build durations, with the share that finishes within each limit."""
     return performance.runtime_histogram(_builds(spark, source_dir))
@@ -132,6 +137,11 @@ def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return _errors(spark, source_dir).drop("message_preview", "role_name", "warehouse_size", "total_elapsed_time")
 
 
+def build_failure_details(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Every failed build with its model and error, graded by how recent it is."""
+    return failures.failed_builds(_builds(spark, source_dir), _errors(spark, source_dir), close_of_day(as_of))
+
+
 def error_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily error rate on a gapless calendar, with rolling statistics and spikes."""
     return failures.daily_trend(_log(spark, source_dir))
@@ -315,6 +325,11 @@ def table_size_pareto(spark: SparkSession, source_dir: str, as_of: date = BUSINE
     return storage.size_pareto(read_feed(spark, source_dir, "table_inventory"), as_of)
 
 
+def storage_size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tables, storage and cost per order of size, from the ``table_inventory`` feed."""
+    return storage.by_size_tier(read_feed(spark, source_dir, "table_inventory"))
+
+
 def storage_growth_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily size, growth and cost of each database, from the ``storage_daily`` feed."""
     return storage.daily_growth(read_feed(spark, source_dir, "storage_daily"))

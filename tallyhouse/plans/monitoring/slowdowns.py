@@ -2,11 +2,11 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_before, instant
-from tallyhouse.functions.numbers import change_pct, pct
+from tallyhouse.functions.numbers import change_pct, exceeds, pct, settled
 from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import trailing_rows
@@ -14,6 +14,7 @@ from tallyhouse.plans.monitoring.performance import SLA_SECONDS, successful_mode
 from tallyhouse.plans.monitoring.statements import start_date, started_since
 
 REGRESSION_PCT = 20
+DEVIATIONS = {"CRITICAL": 3, "HIGH": 2, "MEDIUM": 1}
 OUTLIER_PCT = 50
 TUNING_PRIORITY_SECONDS = {"HIGH": 3_600, "MEDIUM": 600}
 
@@ -21,33 +22,18 @@ TUNING_PRIORITY_SECONDS = {"HIGH": 3_600, "MEDIUM": 600}
 def regressions(builds: DataFrame, as_of: date) -> DataFrame:
     """Models that since yesterday are clearly slower than in the week before last, graded in standard deviations."""
     periods = _against_baseline(builds, as_of, since=days_before(as_of, 1))
-    baseline, spread, recent = F.col("baseline"), F.col("spread"), F.col("recent")
-    severity = above(recent - baseline, {"CRITICAL": spread * 3, "HIGH": spread * 2, "MEDIUM": spread}, "LOW")
-    return periods.where(recent * 100 > baseline * (100 + REGRESSION_PCT)).select(
-        "model_name",
-        (baseline / 1000).alias("baseline_seconds"),
-        (spread / 1000).alias("baseline_stddev"),
-        (recent / 1000).alias("recent_seconds"),
-        "recent_runs",
-        change_pct(recent, baseline).alias("percent_slower"),
-        severity.alias("severity"),
-    )
+    severity = first_match({label: _is_beyond(deviations) for label, deviations in DEVIATIONS.items()}, "LOW")
+    is_slower = exceeds(F.col("recent_seconds"), F.col("baseline_seconds") * (1 + REGRESSION_PCT / 100))
+    return periods.where(is_slower).withColumn("severity", severity)
 
 
 def sudden_slowdowns(builds: DataFrame, now: datetime, hours: int = 4) -> DataFrame:
     """The check for during the day: models that in the last hours broke out of their usual spread, or their SLA."""
     periods = _against_baseline(builds, now.date(), since=now - timedelta(hours=hours))
-    baseline, spread, recent = F.col("baseline"), F.col("spread"), F.col("recent")
-    over_sla, slower = recent > SLA_SECONDS * 1000, change_pct(recent, baseline)
+    over_sla, slower = F.col("recent_seconds") > SLA_SECONDS, settled(F.col("percent_slower"))
     severities = {"CRITICAL": over_sla & (slower > 50), "HIGH": slower > 100, "MEDIUM": slower > 50}
-    return periods.where(spread.isNotNull() & (over_sla | (recent > baseline + spread * 2))).select(
-        "model_name",
-        (baseline / 1000).alias("baseline_seconds"),
-        (recent / 1000).alias("recent_seconds"),
-        "recent_runs",
-        slower.alias("percent_slower"),
-        first_match(severities, "LOW").alias("severity"),
-    )
+    slow = periods.where(F.isnotnull("baseline_stddev") & (over_sla | _is_beyond(2)))
+    return slow.drop("baseline_stddev").withColumn("severity", first_match(severities, "LOW"))
 
 
 def outliers(builds: DataFrame, as_of: date) -> DataFrame:
@@ -73,25 +59,18 @@ def outliers(builds: DataFrame, as_of: date) -> DataFrame:
 def daily_trend(builds: DataFrame) -> DataFrame:
     """Each model's build time per day against its last seven build days, and against the seven before those."""
     daily = successful_models(builds).groupBy("model_name", start_date("run_date")).agg(
-        F.count("*").alias("run_count"), F.avg("elapsed_ms").alias("elapsed_ms")
+        F.count("*").alias("run_count"), (F.avg("elapsed_ms") / 1000).alias("avg_seconds")
     )
-    elapsed = F.col("elapsed_ms")
-    moving = F.avg(elapsed).over(trailing_rows(7, "run_date", "model_name"))
-    baseline = F.avg(elapsed).over(trailing_rows(7, "run_date", "model_name", skip=7))
+    seconds, moving = F.col("avg_seconds"), F.col("moving_avg")
     trends = {
-        "DEGRADED": elapsed * 100 > moving * 150,
-        "SLOWING": elapsed * 100 > moving * 120,
-        "IMPROVED": elapsed * 100 < moving * 80,
+        "DEGRADED": exceeds(seconds, moving * 1.5),
+        "SLOWING": exceeds(seconds, moving * 1.2),
+        "IMPROVED": exceeds(moving * 0.8, seconds),
     }
-    return daily.select(
-        "model_name",
-        "run_date",
-        "run_count",
-        (elapsed / 1000).alias("avg_seconds"),
-        (moving / 1000).alias("moving_avg"),
-        (baseline / 1000).alias("baseline_avg"),
-        pct(elapsed, baseline).alias("pct_of_baseline"),
-        first_match(trends, "STABLE").alias("trend"),
+    return (
+        daily.withColumn("moving_avg", F.avg(seconds).over(trailing_rows(7, "run_date", "model_name")))
+        .withColumn("baseline_avg", F.avg(seconds).over(trailing_rows(7, "run_date", "model_name", skip=7)))
+        .withColumns({"pct_of_baseline": pct(seconds, "baseline_avg"), "trend": first_match(trends, "STABLE")})
     )
 
 
@@ -121,9 +100,15 @@ def _against_baseline(builds: DataFrame, as_of: date, since: date | datetime) ->
     start, elapsed = F.col("start_time"), F.col("elapsed_ms")
     in_baseline = start.between(instant(days_before(as_of, 14)), instant(days_before(as_of, 7)))
     is_recent = start >= instant(since)
+    baseline, recent = F.avg(F.when(in_baseline, elapsed)), F.avg(F.when(is_recent, elapsed))
     return successful_models(builds.where(in_baseline | is_recent)).groupBy("model_name").agg(
-        F.avg(F.when(in_baseline, elapsed)).alias("baseline"),
-        F.stddev(F.when(in_baseline, elapsed)).alias("spread"),
-        F.avg(F.when(is_recent, elapsed)).alias("recent"),
+        (baseline / 1000).alias("baseline_seconds"),
+        (F.stddev(F.when(in_baseline, elapsed)) / 1000).alias("baseline_stddev"),
+        (recent / 1000).alias("recent_seconds"),
         F.count_if(is_recent).alias("recent_runs"),
+        change_pct(recent, baseline).alias("percent_slower"),
     )
+
+
+def _is_beyond(deviations: int) -> Column:
+    return exceeds(F.col("recent_seconds"), F.col("baseline_seconds") + F.col("baseline_stddev") * deviations)

@@ -14,6 +14,7 @@ from tallyhouse.operators.series import trailing_rows
 from tallyhouse.plans.monitoring.performance import successful_models
 
 USD_PER_TIB_MONTH = 23
+SIZE_TIERS_BYTES = {"LARGE": 10 * GIB, "MEDIUM": GIB, "SMALL": 100 * 2**20}
 INACTIVE_DAYS = {"STALE": 30, "AGING": 14, "MODERATE": 7}
 GROWTH_GB_PER_DAY = {"RAPID": 1, "MODERATE": 0.1, "SLOW": 0.01}
 TREND_DAYS = 30
@@ -43,6 +44,17 @@ def size_pareto(inventory: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def by_size_tier(inventory: DataFrame) -> DataFrame:
+    """How many tables there are of each order of size, what they cost, and how densely they hold their rows."""
+    size_gb = F.sum("size_bytes") / GIB
+    return inventory.groupBy(above("size_bytes", SIZE_TIERS_BYTES, "TINY").alias("size_tier")).agg(
+        F.count("*").alias("table_count"),
+        size_gb.alias("size_gb"),
+        monthly_cost(size_gb).alias("monthly_cost_usd"),
+        F.try_divide(F.sum("row_count"), size_gb * 1024).alias("rows_per_mb"),
+    )
+
+
 def table_activity(schema_changes: DataFrame, builds: DataFrame, as_of: date) -> DataFrame:
     """The tables that were created or altered and not dropped since. One that no build ever wrote is an ORPHAN."""
     is_table_change = (F.col("execution_status") == "SUCCESS") & (F.col("object_type") == "TABLE")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_before
 from tallyhouse.operators import loads
 from tallyhouse.plans.o2c import reconciliation, staging
-from tallyhouse.plans.o2c.events import document_events
+from tallyhouse.plans.o2c.events import EVENT_KEY, document_events
 from tallyhouse.settings import BUSINESS_DATE, RELOAD_DAYS
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Warehouse
@@ -36,17 +36,26 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     return table.read()
 
 
-def append_events(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSINESS_DATE) -> DataFrame:
+def append_events(
+    feeds: Feeds, warehouse: Warehouse, as_of: date = BUSINESS_DATE, keep_late: bool = False
+) -> DataFrame:
     """Append the events dated after the latest one stored.
 
-    Only the new days are scanned, at the price of missing late and same-day events. The event stream keeps those.
+    Only the new days are scanned, at the price of missing late and same-day events. ``keep_late`` instead checks all
+    events against the log and appends those that it lacks.
     """
     name = "o2c_event_log"
     table = warehouse.table(name, partition_by=loads.date_partitions("event_date"))
-    since = staging.history_start(as_of)
-    if mark := loads.high_water_mark(table, "event_date"):
-        since = max(since, mark + timedelta(days=1))
-    loads.append(table, warehouse.stamp(document_events(*staging.documents_once(feeds, since)), name))
+
+    def events(since: date) -> DataFrame:
+        return warehouse.stamp(document_events(*staging.documents_once(feeds, since)), name)
+
+    start = staging.history_start(as_of)
+    if keep_late:
+        loads.insert_missing(table, events(start), EVENT_KEY)
+    else:
+        mark = loads.high_water_mark(table, "event_date")
+        loads.append(table, events(max(start, mark + timedelta(days=1)) if mark else start))
     return table.read()
 
 
@@ -60,12 +69,12 @@ def reload_daily_fact(
     name = "o2c_daily_fact"
     window_start = days_before(as_of, reload_days)
     table = warehouse.table(name, partition_by=loads.date_partitions("order_date", daily_from=window_start))
-    is_backfill = not table.exists()
-    since = staging.history_start(as_of) if is_backfill else window_start
+    earlier_version = table.last_version()
+    since = window_start if earlier_version else staging.history_start(as_of)
     batch = warehouse.stamp(reconciliation.daily_fact(*staging.documents_once(feeds, since)), name)
-
-    before = batch.limit(0) if is_backfill else table.read()
     loads.reload_window(table, batch, ["order_key"], "order_date", window_start)
+
+    before = table.read(version=earlier_version) if earlier_version else table.read(partitions=())
     after = table.read()
     warehouse.publish(f"{name}_changes", loads.load_changes(before, after, "order_date"))
     return after
@@ -77,9 +86,15 @@ def reload_orders(
     """Reload the orders of one source system, or with ALL add just the orders that the fact lacks."""
     name = "o2c_orders_by_source"
     table = warehouse.table(name, partition_by=F.col("source_system"))
-    orders, load = feeds["sales_orders"], loads.insert_missing
-    if reload_source != ALL_SOURCES:
-        orders, load = orders.where(F.col("source_system") == reload_source), loads.delete_insert
-    batch = staging.stage_orders(orders, feeds["customer_master"], staging.history_start(as_of))
-    load(table, warehouse.stamp(batch, name), ["order_key"])
+
+    def staged(orders: DataFrame) -> DataFrame:
+        lines = staging.stage_orders(orders, feeds["customer_master"], staging.history_start(as_of))
+        return warehouse.stamp(lines, name)
+
+    if reload_source == ALL_SOURCES:
+        batch = staged(feeds["sales_orders"])
+        loads.append(table, batch.join(table.read(), "order_key", "left_anti") if table.exists() else batch)
+    else:
+        orders = feeds["sales_orders"].where(F.col("source_system") == reload_source)
+        loads.delete_insert(table, staged(orders), ["order_key"], origin=orders)
     return table.read()

@@ -13,7 +13,8 @@ from tallyhouse.functions.keys import row_hash, surrogate_key
 from tallyhouse.functions.numbers import MONEY, or_zero
 from tallyhouse.functions.payments import cycle_rating, days_past_due, delinquency_bucket, payment_timing
 from tallyhouse.functions.tiers import first_match
-from tallyhouse.operators.joins import crowded_keys, join_children
+from tallyhouse.operators.joins import join_children
+from tallyhouse.operators.skew import crowded_keys
 from tallyhouse.plans.customers.master import CUSTOMER_ATTRIBUTES
 from tallyhouse.plans.o2c import staging
 from tallyhouse.sources.feeds import Feeds

@@ -26,7 +26,7 @@ def audit_tables(warehouse: Warehouse, names: Iterable[str], arrivals: DataFrame
     def audit(name: str) -> DataFrame:
         table = warehouse.table(name)
         rows = table.read()
-        earlier = table.read(partitions=(), version=table.versions()[-2:][0])
+        earlier = table.read(partitions=(), version=max(1, table.last_version() - 1))
         changes = ", ".join(map(str, schema_changes(earlier.schema, rows.schema)))
         return rows.agg(
             F.count("*").alias("row_count"),

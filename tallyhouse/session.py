@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A build runs many more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders the plan again after every stage, and notes the call site of every column expression.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

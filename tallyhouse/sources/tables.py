@@ -6,6 +6,7 @@ make up the table. Nothing is deleted, which keeps earlier versions readable. A
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
+from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.specs import TableSpec
 
 _LABEL = "table_partition"
@@ -43,17 +45,20 @@ class Table:
         self.spec = spec
         self.partition_by = partition_by
 
-    def versions(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def last_version(self) -> int:
+        """The number of the current version, or 0. Numbers have no gaps, so a few probes find the last."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._has_version(n)) - 1
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self._has_version(1)
 
     def version(self, number: int | None = None) -> Version:
         """The numbered version, by default the current one."""
-        number = number or max(self.versions(), default=None)
-        if number is None:
+        number = number or self.last_version()
+        if not number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return Version(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{number}.json")))
 
@@ -80,7 +85,7 @@ class Table:
             for folder in folders
         ]
         if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            return literal_rows(self.spark, [], schema.toNullable().toDDL())
         return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
@@ -96,6 +101,21 @@ class Table:
         state = Version(current.number + 1, rows.schema.jsonValue(), kept | added, current.notes | notes)
         files.create_text(self.spark, f"{self.path}/versions", f"{state.number}.json", json.dumps(asdict(state)))
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        if scattered := [label for label, folders in self.version().folders.items() if len(folders) > 1]:
+            self.replace(self.read(scattered), scattered)
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last versions needs. They can be deleted while nothing is writing."""
+        states = map(self.version, range(self.last_version(), 0, -1)[:keep_versions])
+        needed = {path.split("/")[1] for state in states for paths in state.folders.values() for path in paths}
+        names = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in sorted(names) if name not in needed]
+
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/versions/{number}.json")
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each partition."""
         folder = f"data/{uuid4().hex}"

@@ -1,5 +1,6 @@
 """A folder of stored tables, and the stamp that each run leaves on the rows it writes."""
 
+import re
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from hashlib import md5
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant
-from tallyhouse.sources.files import work_folder
+from tallyhouse.sources.files import list_names, work_folder
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Table
 
@@ -63,6 +64,14 @@ class Warehouse:
         """A stored table without its audit columns."""
         return self.table(name).read().drop(*AUDIT_COLUMNS)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which the stored tables, audit columns included, go by their names."""
+        mentioned = set(re.findall(r"\w+", query.lower()))
+        for name in mentioned.intersection(list_names(self.spark, self.folder)):
+            if self.table(name).exists():
+                self.table(name).read().createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def stamp(self, rows: DataFrame, model: str) -> DataFrame:
         """Add the audit columns, which trace a stored row to the run that wrote it."""
         return rows.select(

@@ -14,7 +14,6 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import Landing, start
 
 CASHFLOWS, LEDGER = "streamed_cashflows", "streamed_transactions"
-_DAY = ["transaction_date", "account_id"]
 
 
 def stream_cashflows(
@@ -29,19 +28,18 @@ def stream_cashflows(
 
 
 def apply_transactions(batch: DataFrame, warehouse: Warehouse, market_rates: DataFrame, reload_days: int) -> None:
-    """Enter new transactions in a ledger, then add up the batch's account days again from it.
+    """Enter new transactions in a ledger, then add up the days of the batch's weeks again from it.
 
     Both steps can be repeated, so a stop between them is mended when the batch is replayed.
     """
-    by_month = loads.date_partitions("transaction_date")
-    ledger, cashflows = (warehouse.table(name, partition_by=by_month) for name in (LEDGER, CASHFLOWS))
+    by_week = F.trunc("transaction_date", "week")
+    ledger, cashflows = (warehouse.table(name, partition_by=by_week) for name in (LEDGER, CASHFLOWS))
     too_late = F.coalesce(F.datediff("created_ts", "transaction_date") > reload_days, F.lit(False))
     entries = warehouse.stamp(classify(batch, market_rates).withColumn("too_late", too_late), LEDGER)
 
-    with loads.touched_partitions(ledger, entries) as (entries, months):
-        ledger.append(loads.missing_rows(ledger, entries, ["transaction_id"], months))
-        affected = ledger.read(months).join(entries.select(_DAY).distinct(), _DAY, "left_semi")
-        loads.delete_insert(cashflows, warehouse.stamp(_daily_totals(affected), CASHFLOWS), _DAY)
+    with loads.touched_partitions(ledger, entries) as (entries, weeks):
+        ledger.append(loads.missing_rows(ledger, entries, ["transaction_id"], weeks))
+    cashflows.replace(warehouse.stamp(_daily_totals(ledger.read(weeks)), CASHFLOWS), weeks)
 
 
 def awaiting_backfill(warehouse: Warehouse) -> DataFrame:
@@ -51,7 +49,7 @@ def awaiting_backfill(warehouse: Warehouse) -> DataFrame:
 
 def _daily_totals(entries: DataFrame) -> DataFrame:
     counted = entries.withColumn("net_amount_eur", F.when(~F.col("too_late"), F.col("net_amount_eur")))
-    return counted.groupBy(_DAY).agg(
+    return counted.groupBy("transaction_date", "account_id").agg(
         F.count_if(~F.col("too_late")).alias("accepted_count"),
         F.count_if("too_late").alias("too_late_count"),
         gross("INFLOW").alias("gross_inflows_eur"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import loads
+from tallyhouse.operators.joins import having_key, lacking_key
 from tallyhouse.plans.o2c import staging
-from tallyhouse.plans.o2c.reconciliation import NOT_PAID, reconcile, with_cycle, with_lateness
+from tallyhouse.plans.o2c.reconciliation import NOT_PAID, is_invoiced, reconcile, with_cycle, with_lateness
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
@@ -46,16 +47,16 @@ def apply_payments(payments: DataFrame, warehouse: Warehouse, as_of: date) -> No
     table = _mart(warehouse)
     received = payments.select("invoice_key", *_PAYMENT_COLUMNS, "cleared_flag").distinct()
     # The table's first version has exactly one row per invoice, however many payments have been added since.
-    months = table.partitions_of(table.read(version=1).join(received, "invoice_key"))
+    invoiced = table.read(version=1).where(is_invoiced())
+    months = table.partitions_of(having_key(invoiced, payments.select("invoice_key")))
     if not months:
         return
-    unpaid = table.read(months, version=1).drop(*AUDIT_COLUMNS)
+    unpaid = table.read(months, version=1).where(is_invoiced()).drop(*AUDIT_COLUMNS)
     paired = unpaid.drop(*_PAYMENT_COLUMNS).join(received, "invoice_key")
     settled = warehouse.stamp(with_lateness(with_cycle(paired), as_of).select(unpaid.columns), MART)
 
     replaced = received.select("invoice_key", F.explode(F.array("payment_key", F.lit(NOT_PAID))).alias("payment_key"))
-    kept = table.read(months).join(replaced.distinct(), replaced.columns, "left_anti")
-    table.replace(settled.unionByName(kept), months)
+    table.replace(settled.unionByName(lacking_key(table.read(months), replaced)), months)
 
 
 def _mart(warehouse: Warehouse) -> Table:

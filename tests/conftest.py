@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators import skew
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -12,8 +13,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, which never pay back the optimizing compiler.
+        # The tests run thousands of tiny jobs, which never pay back generating and optimizing code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -50,3 +53,14 @@ def configure(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shrink_tasks(monkeypatch):
+    """Makes a few rows count as a full task, so that small inputs take the paths meant for large ones."""
+
+    def shrink(rows: int) -> None:
+        monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", rows)
+
+    return shrink

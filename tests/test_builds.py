@@ -22,7 +22,7 @@ def models(broken: bool = False):
 
 
 def times_written(warehouse) -> list[int]:
-    return [len(warehouse.table(name).versions()) for name in NAMES]
+    return [warehouse.table(name).last_version() for name in NAMES]
 
 
 def later(warehouse, hours: int):

@@ -37,6 +37,12 @@ def test_a_load_stamps_its_rows_with_the_given_run(tmp_path, warehouse):
     assert rows_of(warehouse.table("o2c_event_log").read(), "load_run_id", "load_environment") == [("nightly", "prod")]
 
 
+def test_stored_tables_answer_to_sql(warehouse, capsys):
+    warehouse.publish("numbers", warehouse.spark.range(100))
+    main(["sql", "--target", warehouse.folder, "--query", "SELECT sum(id) FROM Numbers"])
+    assert "4950" in capsys.readouterr().out
+
+
 def test_a_stream_runs_until_it_has_caught_up(tmp_path, warehouse):
     deliver(tmp_path / "query_history", "query_history", statement("1"))
     main(["stream_warehouse_load", "--landing", str(tmp_path), "--target", warehouse.folder])

@@ -79,7 +79,7 @@ def test_drifted_columns_are_reported_and_refused_or_added(table):
         loads.append(table, drifted, "fail")
     with pytest.raises(SchemaMismatch):
         loads.append(table, table.read().withColumn("id", F.lit("text")), "append_new_columns")
-    assert table.versions() == [1]
+    assert table.last_version() == 1
 
     loads.append(table, drifted, "append_new_columns")
     assert rows_of(table.read(), "id", "value", "extra") == [(1, "a", None), (2, None, 7)]

@@ -5,7 +5,17 @@ from datetime import date
 import pytest
 
 from tallyhouse.functions.numbers import GIB
-from tallyhouse.plans.monitoring import access, coverage, lineage, log_files, performance, runs, statements, storage
+from tallyhouse.plans.monitoring import (
+    access,
+    coverage,
+    lineage,
+    log_files,
+    performance,
+    runs,
+    slowdowns,
+    statements,
+    storage,
+)
 from tallyhouse.plans.monitoring.jobs import monitoring_mart_refresh
 from tallyhouse.portable_sql import sql_files, standalone_sql
 from tests.comparing import assert_same_rows, run_sql
@@ -85,6 +95,17 @@ def test_builds_that_start_together_have_the_same_number_remaining():
     assert places == [(1, 0, 3), (2, 1, 2), (3, 1, 2), (1, 0, 1)]
 
 
+def test_a_build_exactly_a_fifth_slower_is_no_regression():
+    times = {"2025-06-19 00:00": (3000, 3000), "2025-06-19 00:01": (1, 1), "2025-06-25 00:00": (3600, 3601)}
+    log = [
+        statement(f"{model}{at}", f"insert into s.{model}", at, total_elapsed_time=elapsed)
+        for at, pair in times.items()
+        for model, elapsed in zip(("on_the_limit", "beyond_it"), pair)
+    ]
+    regressions = slowdowns.regressions(statements.model_builds(feed("query_history", *log)), TODAY)
+    assert rows_of(regressions, "model_name", "baseline_stddev", "severity") == [("beyond_it", None, "LOW")]
+
+
 @pytest.fixture
 def logs():
     whole = f"{header(RUN_A)}\n[WARN ] ü\nsaw {header(RUN_B)}\n[Error] boom\r\n[error  ] no\ntarget='prod' \n\n"

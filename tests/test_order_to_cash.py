@@ -64,6 +64,9 @@ def test_appending_takes_only_events_after_the_high_water_mark(tmp_path, warehou
         events = loads.append_events(source_folder(tmp_path, sales_orders=orders), warehouse.for_run(Run(run_id)))
         assert rows_of(events, "entity_id", "load_run_id") == [("a", "first"), ("new", "second")]
 
+    events = loads.append_events(source_folder(tmp_path, sales_orders=orders), warehouse, keep_late=True)
+    assert rows_of(events, "entity_id") == [("a",), ("late",), ("new",), ("same day",)]
+
 
 def test_a_window_reload_reports_what_became_of_each_day(tmp_path, warehouse):
     orders = [order("a", "2025-06-22"), order("b", "2025-06-23"), order("late", "2025-06-22"), order("c", "2025-06-26")]

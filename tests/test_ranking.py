@@ -2,6 +2,7 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import exact_percentiles, magnitude_band, rank_rows, with_next_time
@@ -17,7 +18,23 @@ def scattered_values() -> list[tuple]:
     return [(chance.choice(["g", None]), n, value) for n, value in enumerate(values)]
 
 
-def test_ranks_and_running_sums_agree_with_sorting_each_group():
+@pytest.fixture(params=["whole bands", "cut bands"])
+def either_way(request, shrink_tasks):
+    if request.param == "cut bands":
+        shrink_tasks(10)
+
+
+def test_a_mass_of_tied_rows_is_sorted_in_many_tasks(spark, shrink_tasks, configure):
+    shrink_tasks(50)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    tied = spark.range(2000).withColumn("value", F.col("id") * 0)
+    ranked = rank_rows(tied, "value", magnitude_band("value"), ties_by=["id"])
+    rows = rows_of(ranked.select("id", "row_position", "row_rank", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == [(n, n + 1, 1) for n in range(2000)]
+    assert len({row[3] for row in rows}) > 8
+
+
+def test_ranks_and_running_sums_agree_with_sorting_each_group(either_way):
     rows = scattered_values()
     expected = []
     for group in ("g", None):
@@ -32,7 +49,7 @@ def test_ranks_and_running_sums_agree_with_sorting_each_group():
     assert_same_rows(ranked.select(*columns).collect(), expected)
 
 
-def test_exact_percentiles_agree_with_numpy():
+def test_exact_percentiles_agree_with_numpy(either_way):
     rows = [*scattered_values(), ("single", 0, 5), ("single", 1, None), ("none", 0, None)]
     shares = {"least": 0.0, "median": 0.5, "p95": 0.95, "greatest": 1.0}
     result = exact_percentiles(frame("g string, n int, value bigint", *rows), ["g"], "value", shares)
@@ -43,10 +60,11 @@ def test_exact_percentiles_agree_with_numpy():
     assert_same_rows(result.collect(), expected)
 
 
-def test_the_next_time_is_strictly_later_within_and_across_hours():
+def test_the_next_time_is_strictly_later_within_and_across_minutes():
     chance = random.Random(5)
-    offsets = [timedelta(minutes=20 * chance.randrange(90), microseconds=chance.randrange(2)) for _ in range(200)]
-    rows = [(n, chance.choice("ab"), datetime(2025, 1, 1) + at, chance.random() < 0.3) for n, at in enumerate(offsets)]
+    offsets = [timedelta(seconds=20 * chance.randrange(90), microseconds=chance.randrange(2)) for _ in range(200)]
+    start = datetime(2025, 1, 1, 23, 45)
+    rows = [(n, chance.choice("ab"), start + at, chance.random() < 0.3) for n, at in enumerate(offsets)]
     events = frame("n int, g string, at timestamp_ntz, wanted boolean", *rows)
     expected = [
         (n, min((later for _, other, later, wanted in rows if wanted and other == group and later > at), default=None))

@@ -46,7 +46,7 @@ def test_a_hot_lookup_key_is_split_even_between_aggregates_on_that_key(spark, co
     assert "skew=true" in plan_of(result)
 
 
-def test_crowded_orders_and_invoices_are_spread_over_tasks_without_changing_the_mart(tmp_path, monkeypatch, configure):
+def test_crowded_orders_and_invoices_are_spread_out_without_changing_the_mart(tmp_path, shrink_tasks, configure):
     feeds = source_folder(
         tmp_path,
         sales_orders=[order(f"O{n}") for n in range(6)],
@@ -56,8 +56,7 @@ def test_crowded_orders_and_invoices_are_spread_over_tasks_without_changing_the_
     configure({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     plain = rows_of(trace_orders(*staging.documents_once(feeds, SINCE)), *MART_KEY)
 
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+    shrink_tasks(20)
     configure({"spark.sql.shuffle.partitions": "40"})
     salted = trace_orders(*staging.documents_once(feeds, SINCE)).withColumn("task", F.spark_partition_id())
     rows = rows_of(salted, *MART_KEY, "task")

@@ -63,7 +63,7 @@ def test_an_extract_applied_again_changes_nothing_and_version_ids_stay(warehouse
     strategy = CompareColumns(("id",), ("name",))
     early_ids = set(rows_of(apply(warehouse, strategy, [DAYS[:2]]), "version_id"))
     all_ids = rows_of(apply(warehouse, strategy, [DAYS, DAYS[-1:]]), "version_id")
-    assert warehouse.table("history").versions() == [1, 2]
+    assert warehouse.table("history").last_version() == 2
     assert early_ids < set(all_ids) and len(set(all_ids)) == len(all_ids)
 
 

@@ -25,7 +25,7 @@ def test_a_write_that_fails_halfway_publishes_nothing(spark, warehouse):
     table.replace(spark.range(1))
     with pytest.raises(Exception, match="broken row"):
         table.replace(spark.range(100).select(F.expr("if(id = 99, raise_error('broken row'), id)").alias("id")))
-    assert table.versions() == [1] and rows_of(table.read()) == [(0,)]
+    assert table.last_version() == 1 and rows_of(table.read()) == [(0,)]
 
 
 def test_replacing_one_partition_leaves_the_files_of_the_others(warehouse):
@@ -37,6 +37,24 @@ def test_replacing_one_partition_leaves_the_files_of_the_others(warehouse):
     assert files_of_b < set(table.read().inputFiles())
 
 
+def test_the_last_version_is_found_among_any_number(spark, tmp_path):
+    (tmp_path / "versions").mkdir()
+    for count in range(20):
+        assert Table(spark, str(tmp_path)).last_version() == count
+        (tmp_path / "versions" / f"{count + 1}.json").touch()
+
+
+def test_compacting_gathers_scattered_partitions_and_frees_their_folders(warehouse):
+    table = warehouse.table("t", partition_by=F.col("part"))
+    table.append(frame(COLUMNS, (1, "a"), (2, "b")))
+    table.append(frame(COLUMNS, (3, "a")))
+    table.compact()
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "a")] and len(table.read().inputFiles()) == 2
+    (unused,) = table.unused_folders(keep_versions=1)
+    assert not any(unused in file for file in table.read().inputFiles())
+    assert table.unused_folders(keep_versions=2) == []
+
+
 def test_any_value_can_label_a_partition(warehouse):
     rows = list(enumerate([None, "", "a/b", "a*b", "ø", "x=1", "..", "A", "a"]))
     table = warehouse.table("t", partition_by=F.col("part"))
