@@ -15,7 +15,7 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.warehouse import Warehouse, utc_now
 
-CONCURRENT_MODELS = 4
+CONCURRENT_MODELS = 8
 RESTART_WINDOW = timedelta(hours=24)
 
 

@@ -3,12 +3,17 @@
 Each step is written to the shared work folder, so plans stay short and a lost executor repeats one step at most.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.files import materialize, work_folder
 from tallyhouse.sources.tables import Table
 
+HOPS_PER_STEP = 3
+
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every other node that each ``source`` reaches, as ``target``, with the ``distance`` of a shortest path.
@@ -42,15 +47,18 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges), "edges")
     visits = Table(seeds.sparkSession, work_folder(seeds.sparkSession, "search"))
     visits.append(seeds.select("origin", "node").distinct().withColumn("distance", F.lit(0)))
-    distance = 0
-    while True:
+    for depth in count(step=HOPS_PER_STEP):
         visited = visits.read()
-        frontier = visited.where(F.col("distance") == distance).select("origin", F.col("node").alias("source"))
+        frontier = visited.where(F.col("distance") == depth)
         if frontier.isEmpty():
             return visited
-        distance += 1
-        neighbours = frontier.join(edges, "source").select("origin", F.col("target").alias("node")).distinct()
-        visits.append(neighbours.join(visited, ["origin", "node"], "left_anti").withColumn("distance", F.lit(distance)))
+        hops = []
+        for distance in range(depth + 1, depth + HOPS_PER_STEP + 1):
+            neighbours = frontier.withColumnRenamed("node", "source").join(edges, "source")
+            frontier = neighbours.select("origin", F.col("target").alias("node")).distinct()
+            hops.append(frontier.withColumn("distance", F.lit(distance)))
+        nearest = union_all(hops).groupBy("origin", "node").agg(F.min("distance").alias("distance"))
+        visits.append(nearest.join(visited, ["origin", "node"], "left_anti"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, *conditions: Column) -> DataFrame:
-    """A left outer, semi or anti join whose hot keys adaptive execution can always split. Null keys match.
+    """A left outer, semi or anti join in which adaptive execution can split hot keys. Null keys match.
 
     It splits a key only if no aggregate or window next to the join relies on the same partitioning. Null-safe keys
     see to that, because they give the join shuffles of its own.

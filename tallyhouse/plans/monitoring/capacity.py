@@ -16,6 +16,7 @@ QUEUES = {
     "REPAIR": "queued_repair_time",
 }
 WAIT_SECONDS = {"CRITICAL": 60, "HIGH": 30, "MEDIUM": 10}
+SCALING_EVENTS = ("SCALE_UP", "SCALE_DOWN", "SUSPEND", "RESUME")
 NOTICEABLE_MS = 5_000
 LONG_STATEMENT_MS = 60_000
 LONG_STATEMENT_SEVERITY_MS = {"CRITICAL": 600_000, "HIGH": 300_000, "MEDIUM": 120_000}
@@ -148,6 +149,14 @@ def sizing(usage: DataFrame) -> DataFrame:
     )
 
 
+def daily_scaling(events: DataFrame) -> DataFrame:
+    """How often each warehouse was resized, suspended and resumed per day, and how often a queue was the cause."""
+    return events.groupBy("warehouse_name", F.to_date("event_time").alias("event_date")).agg(
+        *[F.count_if(F.col("event_name") == name).alias(f"{name.lower()}_events") for name in SCALING_EVENTS],
+        F.count_if(F.col("event_reason") == "QUERY_QUEUED").alias("caused_by_queues"),
+    )
+
+
 def daily_contention(statements: DataFrame) -> DataFrame:
     """Queue waits, lock waits and spill per warehouse and day."""
     locked = or_zero("transaction_blocked_time")

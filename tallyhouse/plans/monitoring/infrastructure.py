@@ -1,6 +1,6 @@
 """Alerts on compute, security, storage, tasks and contention, as one list with a scorecard.
 
-The rules on logins, table sizes and storage growth apply where those optional feeds exist.
+The rules on logins, table sizes, storage growth and change streams apply where those optional feeds exist.
 """
 
 from collections.abc import Iterator
@@ -112,6 +112,12 @@ def _task_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:
     tasks = Watch("TASK", runs.by_task(runs.task_runs(last_week)), "task_name")
     yield tasks.above("task_failure", "failed_runs", TASK_FAILURES, "Failed this week; check its models")
     yield tasks.above("slow_task", "avg_seconds", TASK_SECONDS, "Takes long; tune it or give it more compute")
+    if feeds.has("change_streams"):
+        status = F.col("stream_status")
+        risk = first_match({"CRITICAL": status == "STALE", "HIGH": status == "EXPIRING"})
+        streams = Watch("TASK", runs.stream_staleness(feeds["change_streams"], now), "stream_name")
+        at_risk = streams.where(risk.isNotNull())
+        yield at_risk.each("stale_stream", risk, "Changes are lost unless it is read", "hours_until_stale", below=24)
 
 
 def _contention_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:

@@ -51,6 +51,18 @@ def health_score(regressions: DataFrame, failing_models: DataFrame, freshness: D
     )
 
 
+def health_breakdown(score: DataFrame) -> DataFrame:
+    """The row of ``health_score`` as one row per kind of finding, with the points that it costs."""
+    points = F.create_map(*[F.lit(item) for pair in HEALTH_PENALTIES.items() for item in pair])[F.col("finding")]
+    findings = score.unpivot([], list(HEALTH_PENALTIES), "finding", "finding_count")
+    return findings.withColumns(
+        {
+            "points_lost": F.col("finding_count") * points,
+            "status": F.when(F.col("finding_count") > 0, "ACTION_NEEDED").otherwise("OK"),
+        }
+    )
+
+
 def daily_health(builds: DataFrame, tests: DataFrame) -> DataFrame:
     """Builds and tests per day, with a verdict. A day without tests is judged by its builds alone."""
     day = start_date("report_date")

@@ -237,6 +237,11 @@ def warehouse_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.sizing(capacity.hourly_usage(_log(spark, source_dir)))
 
 
+def warehouse_scaling_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily resizing, suspending and resuming of each warehouse, from the ``warehouse_events`` feed."""
+    return capacity.daily_scaling(read_feed(spark, source_dir, "warehouse_events"))
+
+
 def blocked_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statements that queued for over five seconds, and why."""
     return capacity.blocked(_log(spark, source_dir))
@@ -310,6 +315,11 @@ def task_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.task_chains(task_performance(spark, source_dir))
 
 
+def change_stream_staleness(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Which change streams have gone stale or soon will, from the ``change_streams`` feed."""
+    return runs.stream_staleness(read_feed(spark, source_dir, "change_streams"), close_of_day(as_of))
+
+
 def compute_rule_resolution(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """The warehouse that each model should build on, by the rules in force."""
     return runs.assign_warehouses(_runs(spark, source_dir), read_feed(spark, source_dir, "reference_data"), as_of)
@@ -362,6 +372,11 @@ def platform_health_score(spark: SparkSession, source_dir: str, as_of: date = BU
     )
 
 
+def platform_health_breakdown(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """What the health score is made of: each kind of finding, its count and the points that it costs."""
+    return overview.health_breakdown(platform_health_score(spark, source_dir, as_of))
+
+
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "query_history")
 

@@ -1,6 +1,6 @@
 """Build runs and the scheduled tasks that start them. A run's model log stays a list within its row."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,6 +187,15 @@ def task_chains(tasks: DataFrame) -> DataFrame:
     return chains.withColumns({"root_task": F.coalesce("root_task", "task_name"), "depth": or_zero("depth")})
 
 
+def stream_staleness(change_streams: DataFrame, now: datetime) -> DataFrame:
+    """How long each change stream may yet go unread. Once STALE, it has lost changes and must be made anew."""
+    hours_left = ticks_between("hour", instant(now), "stale_after")
+    statuses = {"STALE": F.col("stale_after") <= instant(now), "EXPIRING": hours_left < 24}
+    return change_streams.withColumns(
+        {"hours_until_stale": hours_left, "stream_status": first_match(statuses, "HEALTHY")}
+    )
+
+
 def assign_warehouses(build_runs: DataFrame, reference_data: DataFrame, as_of: date) -> DataFrame:
     """The warehouse that each model should build on.
 

@@ -4,6 +4,7 @@ These are the only models that search statement texts, which is the costly part
 and no shuffle.
 """
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -101,8 +102,12 @@ def data_tests(statements: DataFrame) -> DataFrame:
     )
 
 
-def errors(statements: DataFrame) -> DataFrame:
-    """Failed statements, with the kind of error and the object concerned."""
+def errors(statements: DataFrame, code_patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """Failed statements, with the kind of error and the object concerned.
+
+    The kind goes by the message, unless the error code fits one of the LIKE patterns that are mapped to a category.
+    """
+    by_code = [F.when(F.col("error_code").like(pattern), name) for pattern, name in (code_patterns or {}).items()]
     affected_object = F.coalesce(
         name_after("query_text", "table", "view"),
         first_capture("error_message", r"(?i)object\s+'([^']+)'"),
@@ -116,7 +121,7 @@ def errors(statements: DataFrame) -> DataFrame:
         "schema_name",
         "query_type",
         "error_code",
-        _classify("error_message", ERROR_CATEGORIES, "OTHER").alias("error_category"),
+        F.coalesce(*by_code, _classify("error_message", ERROR_CATEGORIES, "OTHER")).alias("error_category"),
         affected_object.alias("affected_object"),
         F.substring("error_message", 1, MESSAGE_PREVIEW_LENGTH).alias("message_preview"),
         "role_name",

@@ -75,8 +75,11 @@ FEED_SCHEMAS = {
             model_name: string, layer_name: string, materialization: string, status: string, error_message: string,
             started_at: timestamp_ntz, ended_at: timestamp_ntz, rows_affected: bigint, query_id: string>>,
         log_text string""",
+    # The feeds below are optional. Only the reports and alert rules on their own subjects need them.
     "login_history": """
         login_id string, login_time timestamp_ntz, user_name string, client_address string, is_success boolean""",
     "table_inventory": "table_name string, row_count bigint, size_bytes bigint, last_built timestamp_ntz",
     "storage_daily": "usage_date date, database_name string, size_bytes bigint",
+    "warehouse_events": "event_time timestamp_ntz, warehouse_name string, event_name string, event_reason string",
+    "change_streams": "stream_name string, stale_after timestamp_ntz",
 }

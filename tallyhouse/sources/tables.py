@@ -21,7 +21,9 @@ from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.specs import TableSpec
 
 _LABEL = "table_partition"
-_WHOLE_TABLE = "all"
+_WHOLE_TABLE = "*"
+# Rows that go to no more partitions than this make files of a good size without being shuffled first.
+_FEW_PARTITIONS = 6
 
 
 @dataclass(frozen=True)
@@ -95,9 +97,13 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: str) -> None:
         """Publish rows in place of the whole table, or of the given partitions, once they are written and checked."""
         current = self.version() if self.exists() else Version()
+        is_stored_whole = _WHOLE_TABLE in current.folders
+        if partitions is not None and current.folders and is_stored_whole != (self.partition_by is None):
+            raise ValueError(f"{self.path} must be opened with the partitioning that it was written with")
         kept = {} if partitions is None else {k: v for k, v in current.folders.items() if k not in partitions}
         with self.spec.enforced(rows) if self.spec else nullcontext(rows) as checked:
-            added = {label: [*kept.get(label, []), folder] for label, folder in self._write(checked).items()}
+            written = self._write(checked, regroup=not partitions or len(partitions) > _FEW_PARTITIONS)
+        added = {label: [*kept.get(label, []), folder] for label, folder in written.items()}
         state = Version(current.number + 1, rows.schema.jsonValue(), kept | added, current.notes | notes)
         files.create_text(self.spark, f"{self.path}/versions", f"{state.number}.json", json.dumps(asdict(state)))
 
@@ -116,15 +122,18 @@ class Table:
     def _has_version(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.path}/versions/{number}.json")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each partition."""
         folder = f"data/{uuid4().hex}"
         location = f"{self.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(location)
             return {_WHOLE_TABLE: folder}
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL).write.partitionBy(_LABEL).parquet(location)
+        labelled = rows.withColumn(_LABEL, self._label())
+        if regroup:
+            # This gathers small partitions into few files and splits large ones over many tasks.
+            labelled = labelled.hint("rebalance", _LABEL)
+        labelled.write.partitionBy(_LABEL).parquet(location)
         names = [name for name in files.list_names(self.spark, location) if name.startswith(f"{_LABEL}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 

@@ -68,6 +68,10 @@ def test_every_infrastructure_rule_fires_on_what_it_watches(tmp_path, warehouse)
             {"database_name": "db", "usage_date": "2025-06-25", "size_bytes": 0},
             {"database_name": "db", "usage_date": "2025-06-26", "size_bytes": 7 * GIB},
         ],
+        change_streams=[
+            {"stream_name": "lost", "stale_after": "2025-06-26 23:00"},
+            {"stream_name": "safe", "stale_after": "2025-06-27 23:00"},
+        ],
         build_runs=[failing_run | {"run_id": "r", "run_ended_at": "2025-06-26 01:06"}],
     )
     alerts = infrastructure.publish(feeds, warehouse, NOW)
@@ -76,6 +80,7 @@ def test_every_infrastructure_rule_fires_on_what_it_watches(tmp_path, warehouse)
         ("CRITICAL", "remote_spill", "spill"),
         ("CRITICAL", "destructive_operation", "dropper"),
         ("CRITICAL", "rapid_growth", "db"),
+        ("CRITICAL", "stale_stream", "lost"),
         ("CRITICAL", "high_queue_time", "busy"),
         ("HIGH", "high_concurrency", "burst"),
         ("HIGH", "lock_contention", "s.t"),
@@ -88,7 +93,7 @@ def test_every_infrastructure_rule_fires_on_what_it_watches(tmp_path, warehouse)
         ("MEDIUM", "task_failure", "nightly"),
         ("LOW", "low_utilization", "burst"),
     ]
-    assert ("TASK", 0, 0, 2, 0, "ATTENTION", "CRITICAL") in rows_of(warehouse.read(infrastructure.SCORECARD))
+    assert ("TASK", 1, 0, 2, 0, "CRITICAL", "CRITICAL") in rows_of(warehouse.read(infrastructure.SCORECARD))
 
 
 def test_a_quiet_platform_has_no_alerts_and_a_healthy_scorecard(tmp_path, warehouse):

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.functions.numbers import GIB
 from tallyhouse.plans.monitoring import (
     access,
+    capacity,
     coverage,
     lineage,
     log_files,
@@ -77,6 +78,19 @@ def test_errors_take_the_first_category_that_fits():
     assert in_order(errors, "error_category", "affected_object") == list(messages.values())
 
 
+def test_a_known_error_code_goes_before_the_message():
+    failed = [statement(code, execution_status="FAIL", error_code=code, error_message="timeout") for code in "12"]
+    errors = statements.errors(feed("query_history", *failed), {"2%": "ACCESS_DENIED"})
+    assert in_order(errors, "error_category") == [("TIMEOUT",), ("ACCESS_DENIED",)]
+
+
+def test_scaling_events_are_counted_by_kind_and_cause():
+    kinds = [("SCALE_UP", "QUERY_QUEUED"), ("SCALE_UP", "USER"), ("SUSPEND", None), (None, None)]
+    logged = {"warehouse_name": "W", "event_time": "2025-06-26 10:00"}
+    events = feed("warehouse_events", *[logged | {"event_name": name, "event_reason": why} for name, why in kinds])
+    assert rows_of(capacity.daily_scaling(events)) == [("W", "2025-06-26", 2, 0, 1, 0, 1)]
+
+
 def test_schema_changes_skip_existence_clauses():
     changes = {
         "alter table IF\nEXISTS s.T drop\ncolumn c": ("s.T", "HIGH"),

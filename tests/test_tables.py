@@ -55,6 +55,12 @@ def test_compacting_gathers_scattered_partitions_and_frees_their_folders(warehou
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_part_of_a_table_cannot_be_written_without_its_partitioning(warehouse):
+    warehouse.table("t", partition_by=F.col("part")).append(frame(COLUMNS, (1, "a")))
+    with pytest.raises(ValueError, match="partitioning"):
+        warehouse.table("t").append(frame(COLUMNS, (2, "a")))
+
+
 def test_any_value_can_label_a_partition(warehouse):
     rows = list(enumerate([None, "", "a/b", "a*b", "ø", "x=1", "..", "A", "a"]))
     table = warehouse.table("t", partition_by=F.col("part"))
