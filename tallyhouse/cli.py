@@ -33,6 +33,7 @@ LOADS_AND_STREAMS = (
     events.stream_events,
     reconciliation.stream_payments,
     cashflows.stream_cashflows,
+    cashflows.awaiting_backfill,
     monitor.stream_warehouse_load,
 )
 _SHARED_PARAMETERS = {"spark", "source_dir", "target_dir", "feeds", "warehouse", "run", "landing"}
@@ -44,7 +45,7 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
 
 
 def commands() -> dict[str, Callable]:
-    """The public functions of each subject's ``reports`` and ``jobs``, and the loads and streams, by name."""
+    """By name: the loads and streams, and what each subject's ``reports`` and ``jobs`` offer that returns rows."""
     modules = [import_module(f"tallyhouse.plans.{name}.{kind}") for name in SUBJECTS for kind in ("reports", "jobs")]
     entry_points = [
         function
@@ -52,7 +53,7 @@ def commands() -> dict[str, Callable]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and inspect.signature(function).parameters.keys() & {"source_dir", "warehouse"}
+        and inspect.signature(function).return_annotation is DataFrame
     ]
     return {function.__name__: function for function in (*entry_points, *LOADS_AND_STREAMS, sql)}
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import builds
+from tallyhouse.operators import expectations as expect
 from tallyhouse.operators.builds import Model, refreshed
 from tallyhouse.operators.joins import latest_slice
 from tallyhouse.operators.snapshots import keep_history, snapshot
-from tallyhouse.plans.assets import dimensions, flows, loads, marts, valuation
+from tallyhouse.plans.assets import dimensions, flows, loads, marts, specs, valuation
 from tallyhouse.plans.assets.loads import AUM_SUMMARY, CASHFLOW_SUMMARY, CLIENT_EVENTS
 from tallyhouse.plans.quality.layers import compare_keys
 from tallyhouse.settings import BUSINESS_DATE
@@ -77,15 +78,15 @@ def daily_models(feeds: Feeds, as_of: date, full_refresh: bool) -> list[Model]:
     history = (CLIENT_HISTORY,)
     return [
         Model(CLIENT_HISTORY, capture_clients),
-        refreshed(ACCOUNTS, accounts),
+        refreshed(ACCOUNTS, accounts, spec=specs.ACCOUNTS),
         refreshed(positions, lambda: loads.valued_positions(feeds)),
         Model(CASHFLOW_SUMMARY, reload_cashflows, history),
         Model(CLIENT_EVENTS, append_events, history),
         Model(AUM_SUMMARY, merge_aum, (positions, *history)),
-        refreshed("holdings_as_of", statement, ACCOUNTS, after=history),
-        refreshed("account_performance", performance, positions, ACCOUNTS, after=history),
-        refreshed("aum_time_series", time_series, positions, ACCOUNTS, after=history),
-        refreshed("client_overview", overview, positions, ACCOUNTS, after=history),
+        refreshed("holdings_as_of", statement, ACCOUNTS, spec=specs.STATEMENT, after=history),
+        refreshed("account_performance", performance, positions, ACCOUNTS, spec=specs.PERFORMANCE, after=history),
+        refreshed("aum_time_series", time_series, positions, ACCOUNTS, spec=specs.TIME_SERIES, after=history),
+        refreshed("client_overview", overview, positions, ACCOUNTS, spec=specs.OVERVIEW, after=history),
         refreshed(AUM_CHECK, marts.aum_mismatches, positions, AUM_SUMMARY),
         refreshed(KEY_CHECK, lambda *stored: reconcile_keys(feeds, *stored), AUM_SUMMARY, CLIENT_EVENTS, *history),
     ]
@@ -103,6 +104,31 @@ def reconcile_keys(feeds: Feeds, aum: DataFrame, events: DataFrame, clients: Dat
     )
 
 
+def data_tests(feeds: Feeds, warehouse: Warehouse) -> expect.Suite:
+    accounts, clients = warehouse.read(ACCOUNTS), warehouse.read(CLIENT_HISTORY)
+    transaction_types = [name for names in flows.DIRECTIONS.values() for name in names]
+    transactions = feeds["fund_transactions"].select("transaction_id").distinct()
+    return {
+        CLIENT_HISTORY: [
+            expect.unique("version_id_unique", "version_id"),
+            expect.unique("one_current_version", "client_id").where(F.col("is_current")),
+            expect.not_null("client_name_filled", "client_name").where(F.col("is_current")).warn(),
+        ],
+        ACCOUNTS: [
+            expect.unique("account_key_unique", "account_key"),
+            expect.relationship("account_client_known", "client_id", clients, "client_id"),
+        ],
+        AUM_SUMMARY: [
+            expect.unique("aum_key_unique", "aum_key"),
+            expect.relationship("position_account_known", "account_id", accounts, "account_id").warn(),
+        ],
+        CLIENT_EVENTS: [
+            expect.accepted_values("event_type_accepted", "event_type", transaction_types),
+            expect.same_row_count("every_transaction_logged", transactions).warn(),
+        ],
+    }
+
+
 def asset_daily_build(
     spark: SparkSession,
     source_dir: str,
@@ -125,6 +151,20 @@ def asset_daily_build(
     return builds.stored_totals(warehouse, CONTROL_AMOUNTS)
 
 
+def asset_post_build_tests(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    run: Run | None = None,
+) -> DataFrame:
+    """Test the keys, links and codes of the built fund tables, first building those that the warehouse lacks."""
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, target_dir, run)
+    tested = (CLIENT_HISTORY, ACCOUNTS, AUM_SUMMARY, CLIENT_EVENTS)
+    builds.build_missing(warehouse, PROJECT, daily_models(feeds, as_of, full_refresh=False), tested)
+    return expect.run_suite(warehouse, "asset_tests", data_tests(feeds, warehouse)).drop("problem")
+
+
 def client_history_snapshot(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
@@ -151,7 +191,7 @@ def holdings_as_of(
     """Replace the stored portfolio statement by that of the requested dates, with unrealized profit per lot."""
     feeds = Feeds(spark, source_dir)
     statement = _statement(feeds, dimensions.current_accounts(feeds["account_master"]), dates)
-    return Warehouse(spark, target_dir, run).publish("holdings_as_of", statement)
+    return Warehouse(spark, target_dir, run).publish("holdings_as_of", statement, specs.STATEMENT)
 
 
 def aum_time_series(
@@ -161,7 +201,7 @@ def aum_time_series(
     feeds = Feeds(spark, source_dir)
     lots = valuation.value_lots(feeds["holdings"], feeds["market_rates"])
     series = marts.aum_time_series(lots, dimensions.current_accounts(feeds["account_master"]), feeds["reference_data"])
-    return Warehouse(spark, target_dir, run).publish("aum_time_series", series)
+    return Warehouse(spark, target_dir, run).publish("aum_time_series", series, specs.TIME_SERIES)
 
 
 def _statement(feeds: Feeds, accounts: DataFrame, dates: Sequence[date]) -> DataFrame:

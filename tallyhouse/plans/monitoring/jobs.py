@@ -39,6 +39,11 @@ def run_log_archive(
     return log_files.archive(logs, Warehouse(spark, target_dir, run), mode).drop("section")
 
 
+def archive_log_folder(warehouse: Warehouse, log_dir: str, mode: log_files.ArchiveMode = "ALL") -> DataFrame:
+    """Archive the runs in a folder of plain log files, like ``run_log_archive`` does those of the run feed."""
+    return log_files.archive(log_files.read_log_folder(warehouse.spark, log_dir), warehouse, mode).drop("section")
+
+
 def cost_performance_alerts(
     spark: SparkSession,
     source_dir: str,

@@ -1,5 +1,6 @@
 """How recently the feeds were delivered. Ages count hour boundaries, so 10:59 is an hour old at 11:00."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -27,6 +28,11 @@ DELIVERIES = {
     "receivables": Delivery("load_ts"),
     "customer_master": Delivery("load_ts", warn_after=48, stale_after=72),
 }
+FUND_DELIVERIES = {
+    "holdings": Delivery("created_ts"),
+    "fund_transactions": Delivery("created_ts"),
+    "market_rates": Delivery("created_ts"),
+}
 ALERT_HOURS = {"CRITICAL": 72, "HIGH": 48, "MEDIUM": 24}
 OVERDUE_HOURS = {"CRITICAL": 48, "HIGH": 36, "MEDIUM": 24}
 
@@ -37,14 +43,14 @@ def feed_age(rows: DataFrame, loaded_at: str, now: datetime, warn_after: int = 2
     return rows.agg(*_load_measures(loaded_at, now)).withColumn("status", status)
 
 
-def freshness_by_system(feeds: Feeds, now: datetime) -> DataFrame:
+def freshness_by_system(feeds: Feeds, now: datetime, deliveries: Mapping[str, Delivery] = DELIVERIES) -> DataFrame:
     """One row per feed and source system, since one system can fall silent while the feed as a whole looks fresh."""
     hours, feed = F.col("hours_since_load"), F.col("table_name")
     statuses = [
         F.when(feed == name, up_to(hours, {"FRESH": due.warn_after, "WARNING": due.stale_after}, "STALE"))
-        for name, due in DELIVERIES.items()
+        for name, due in deliveries.items()
     ]
-    return _deliveries(feeds).agg(*_load_measures("loaded_at", now)).withColumns(
+    return _load_times(feeds, deliveries).agg(*_load_measures("loaded_at", now)).withColumns(
         {"freshness_status": F.coalesce(*statuses), "alert_severity": above(hours, ALERT_HOURS)}
     )
 
@@ -53,17 +59,17 @@ def missing_loads(feeds: Feeds, now: datetime) -> DataFrame:
     """How regularly each system delivered each feed in the last week, and how overdue its next load is."""
     age_in_days = F.datediff(F.lit(now.date()), "loaded_at")
     hours = ticks_between("hour", F.max("loaded_at"), instant(now))
-    return _deliveries(feeds).agg(
+    return _load_times(feeds, DELIVERIES).agg(
         hours.alias("hours_since_load"),
         F.count_distinct(F.when(age_in_days.between(0, 6), age_in_days)).alias("load_days_last_week"),
         above(hours, OVERDUE_HOURS).alias("severity"),
     )
 
 
-def _deliveries(feeds: Feeds) -> GroupedData:
+def _load_times(feeds: Feeds, deliveries: Mapping[str, Delivery]) -> GroupedData:
     load_times = {
         name: feeds[name].select("source_system", F.col(delivery.loaded_at).alias("loaded_at"))
-        for name, delivery in DELIVERIES.items()
+        for name, delivery in deliveries.items()
     }
     return union_labelled("table_name", load_times).groupBy("table_name", "source_system")
 

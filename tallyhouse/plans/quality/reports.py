@@ -19,6 +19,11 @@ def source_freshness(spark: SparkSession, source_dir: str, as_of: date = BUSINES
     return freshness.freshness_by_system(Feeds(spark, source_dir), close_of_day(as_of))
 
 
+def fund_source_freshness(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """How recently each source delivered holdings, transactions and market rates."""
+    return freshness.freshness_by_system(Feeds(spark, source_dir), close_of_day(as_of), freshness.FUND_DELIVERIES)
+
+
 def missing_loads(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """On how many of the last seven days each system delivered each feed, and how overdue it is."""
     return freshness.missing_loads(Feeds(spark, source_dir), close_of_day(as_of))
