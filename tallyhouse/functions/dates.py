@@ -1,6 +1,6 @@
 """Dates and wall-clock timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ MS_PER_HOUR = 3_600_000
 _SECONDS_PER = {"second": 1, "minute": 60, "hour": 3600}
 
 
+def utc_now() -> datetime:
+    """The wall clock, for stamps and logs. Models take their dates as arguments instead."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def days_before(day: date, days: int) -> date:
     return day - timedelta(days=days)
 

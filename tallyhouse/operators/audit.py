@@ -1,6 +1,6 @@
 """The run log and the model log of a warehouse.
 
-Each entry is a small JSON file. Logging so needs no Spark job, and still works when jobs are what is failing.
+Each entry is a small JSON file, so logging needs no Spark job and still works when jobs are what is failing.
 """
 
 import json
@@ -12,9 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.warehouse import Warehouse, utc_now
+from tallyhouse.sources.warehouse import Warehouse
 
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 FAIL, SKIPPED = "FAIL", "SKIPPED"

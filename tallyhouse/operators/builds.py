@@ -9,11 +9,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.numbers import MONEY, total
 from tallyhouse.operators.audit import FAIL, FAILED, SKIPPED, SUCCESS, AuditLog
 from tallyhouse.operators.frames import stack
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.warehouse import Warehouse, utc_now
+from tallyhouse.sources.warehouse import Warehouse
 
 CONCURRENT_MODELS = 8
 RESTART_WINDOW = timedelta(hours=24)

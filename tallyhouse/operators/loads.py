@@ -27,7 +27,7 @@ _DRIFT_COLUMNS = "column_name string, change string, old_type string, new_type s
 def date_partitions(column: str, daily_from: date | None = None) -> Column:
     """Partition by month, and by day from ``daily_from`` on. Each label is the last date that it may hold.
 
-    A backfill so makes few large partitions, while the days that are still being reloaded are rewritten one by one.
+    That way a backfill makes few large partitions, while the days still being reloaded are rewritten one by one.
     """
     day = F.col(column)
     if daily_from is None:

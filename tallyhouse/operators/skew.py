@@ -21,7 +21,7 @@ def is_small(rows: DataFrame) -> bool:
 def sample_per_task(rows: DataFrame, row_id: ColumnOrName, count: int) -> DataFrame:
     """About ``count`` rows out of each task's worth.
 
-    Rows are picked by the hash of their id. The sample is so the same in every evaluation and retry, and Spark takes
+    Rows are picked by the hash of their id, so the sample is the same in every evaluation and retry, and Spark takes
     it at the scan, before any deduplication.
     """
     return rows.where(F.abs(F.xxhash64(row_id) / 2.0**63) <= count / ROWS_PER_TASK)

@@ -86,11 +86,12 @@ def model_coverage(builds: DataFrame, tests: DataFrame) -> DataFrame:
         *[count.alias(name) for name, count in counts.items()], F.max("start_time").alias("last_test_run")
     )
 
-    table, length = F.col("tested_table"), F.col("length")
+    # Table names are ASCII, and as bytes they are sliced without counting characters from the start each time.
+    table, length = F.col("name_bytes"), F.col("length")
     starts = F.sequence(F.lit(1), F.length(table) - length + 1)
-    substrings = F.array_distinct(F.transform(starts, lambda start: table.substr(start, length)))
+    substrings = F.array_distinct(F.transform(starts, lambda start: table.substr(start, length).cast("string")))
     covered = (
-        tables.withColumn("lengths", name_lengths)
+        tables.withColumns({"name_bytes": F.col("tested_table").cast("binary"), "lengths": name_lengths})
         .withColumn("length", F.explode("lengths"))
         .withColumn("model_name", F.explode(F.when(length <= F.length(table), substrings)))
         .where(~F.col("model_name").contains("."))

@@ -74,8 +74,7 @@ def reload_daily_fact(
     batch = warehouse.stamp(reconciliation.daily_fact(*staging.documents_once(feeds, since)), name)
     loads.reload_window(table, batch, ["order_key"], "order_date", window_start)
 
-    before = table.read(version=earlier_version) if earlier_version else table.read(partitions=())
-    after = table.read()
+    before, after = table.read(version=earlier_version), table.read()
     warehouse.publish(f"{name}_changes", loads.load_changes(before, after, "order_date"))
     return after
 

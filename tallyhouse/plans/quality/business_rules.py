@@ -25,9 +25,12 @@ STREAK_DAYS = 5
 _ORDER_LINE = ("source_system", "order_id", "order_line")
 
 
-def count_variance(current: DataFrame, previous: DataFrame, systems: DataFrame) -> DataFrame:
-    """Compare the row counts of two versions of a table for each of the ``systems``, and flag losses and jumps."""
-    versions = {"current": current, "previous": previous, "any": systems}
+def count_variance(current: DataFrame, previous: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Compare the row counts of two versions of a table per source system, and flag losses and jumps.
+
+    The systems that occur in ``expected`` are listed even if neither version has them.
+    """
+    versions = {"current": current, "previous": previous} | ({} if expected is None else {"expected": expected})
     rows = union_labelled("version", {name: rows.select("source_system") for name, rows in versions.items()})
     counts = rows.groupBy("source_system").agg(
         F.count_if(F.col("version") == "current").alias("curr_row_count"),
@@ -49,7 +52,7 @@ def extract_variance(extracts: DataFrame) -> DataFrame:
 def hierarchy_gaps(
     reference_data: DataFrame, sales_orders: DataFrame, technical_nodes: Sequence[str] = TECHNICAL_NODES
 ) -> DataFrame:
-    """Profit centers in no business group or unit, with the orders that so go missing from management reports."""
+    """Profit centers in no business group or unit, with their orders, which management reports miss."""
     key = ["source_system", "org_code"]
     is_technical = reduce(or_, [F.col("ref_code").like(pattern) for pattern in technical_nodes], F.lit(False))
     gaps = (

@@ -1,14 +1,14 @@
 """The daily validation job, and the audit of stored tables."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import close_of_day
 from tallyhouse.operators.builds import build_missing
 from tallyhouse.plans.o2c import jobs as o2c
-from tallyhouse.plans.quality import stored, validation
+from tallyhouse.plans.quality import business_rules, stored, validation
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Run, Warehouse
@@ -51,3 +51,10 @@ def o2c_table_audit(
     tables = (*o2c.STAGED, "o2c_reconciliation")
     build_missing(warehouse, o2c.PROJECT, o2c.daily_models(feeds, as_of), tables)
     return stored.audit_tables(warehouse, tables, feeds["sales_orders"].select("created_date"), run.started_at)
+
+
+def stored_count_variance(warehouse: Warehouse, table: str, hours: int = 22) -> DataFrame:
+    """Compare a stored table's rows per source system with what it held some hours ago, flagging losses and jumps."""
+    versions = warehouse.table(table)
+    earlier = versions.read(version=versions.version_at(warehouse.run.started_at - timedelta(hours=hours)))
+    return business_rules.count_variance(versions.read(), earlier)

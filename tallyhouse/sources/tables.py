@@ -6,16 +6,18 @@ make up the table. Nothing is deleted, which keeps earlier versions readable. A
 """
 
 import json
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.specs import TableSpec
@@ -34,6 +36,7 @@ class Version:
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
+    published_at: str = field(default_factory=lambda: utc_now().isoformat())
 
 
 class Table:
@@ -64,6 +67,11 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return Version(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{number}.json")))
 
+    def version_at(self, moment: datetime) -> int:
+        """The number of the version that was current at a moment in UTC, or 0 if there was none yet."""
+        numbers = range(1, self.last_version() + 1)
+        return bisect_right(numbers, moment, key=lambda n: datetime.fromisoformat(self.version(n).published_at))
+
     def schema(self) -> StructType:
         return StructType.fromJson(self.version().schema)
 
@@ -77,7 +85,9 @@ class Table:
         return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """Scan the table, or some of its partitions, as it is now or was in an earlier version."""
+        """Scan the table, or some of its partitions, as it is now or was in an earlier version. Version 0 is empty."""
+        if version == 0:
+            return self.read(partitions=())
         state = self.version(version)
         schema = StructType.fromJson(state.schema)
         paths = [
@@ -110,7 +120,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
         if scattered := [label for label, folders in self.version().folders.items() if len(folders) > 1]:
-            self.replace(self.read(scattered), scattered)
+            self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the last versions needs. They can be deleted while nothing is writing."""

@@ -2,14 +2,14 @@
 
 import re
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from hashlib import md5
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant
+from tallyhouse.functions.dates import instant, utc_now
 from tallyhouse.sources.files import list_names, work_folder
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.tables import Table
@@ -24,10 +24,6 @@ AUDIT_TYPES = {
 AUDIT_COLUMNS = tuple(AUDIT_TYPES)
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class Run:
     """One execution of a job."""

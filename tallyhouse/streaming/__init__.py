@@ -1,5 +1,5 @@
 """Structured Streaming forms of the incremental loads.
 
 Each stream watches ``<landing_dir>/<feed>`` for Parquet files, keeps its progress in the warehouse, and applies its
-batches so that a replay changes nothing. It can so be stopped at any point and started again.
+batches so that a replay changes nothing. It can be stopped at any point and started again.
 """

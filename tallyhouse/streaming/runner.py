@@ -1,11 +1,12 @@
 """Reading arriving files, and starting a stream into a warehouse."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ def start(
     """Hand each batch to ``apply``, saving progress beside the tables so that both outlive the cluster."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch, Warehouse(batch.sparkSession, warehouse.folder, warehouse.run))
+        apply(batch, Warehouse(batch.sparkSession, warehouse.folder, replace(warehouse.run, started_at=utc_now())))
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (

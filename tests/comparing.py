@@ -16,7 +16,8 @@ def run_sql(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in FEED_SCHEMAS:
             if (path := Path(source_dir, f"{name}.parquet")).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

@@ -65,6 +65,12 @@ def test_a_test_covers_each_model_whose_name_is_in_its_table_once():
     assert dict(rows_of(result, "model_name", "test_count")) == covered
 
 
+def test_a_model_is_found_at_the_end_of_a_very_long_table_name():
+    log = log_of("insert into s.needle", f"select 1 from s.{'x' * 100_000}needle /* data_test */")
+    result = coverage.model_coverage(statements.model_builds(log), statements.data_tests(log))
+    assert rows_of(result, "model_name", "test_count") == [("needle", 1)]
+
+
 def test_errors_take_the_first_category_that_fits():
     messages = {
         "SYNTAX ERROR: out of memory": ("SYNTAX_ERROR", "Unknown"),

@@ -1,11 +1,14 @@
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.plans.customers.master import current_customers
 from tallyhouse.plans.quality import business_rules, validation
 from tallyhouse.plans.quality.freshness import feed_age
+from tallyhouse.plans.quality.jobs import stored_count_variance
+from tallyhouse.sources.warehouse import Run
 from tests.making import feed, frame, order, rows_of, source_folder
 
 TODAY = date(2025, 6, 26)
@@ -39,6 +42,19 @@ def test_own_entities_are_known_by_type_or_by_the_given_names():
     assert flags == [("1", True), ("2", True), ("3", False)]
 
 
+def test_a_stored_table_is_compared_with_the_version_of_some_hours_ago(warehouse):
+    warehouse.publish("t", frame("source_system string", ("S",), ("S",), ("T",)))
+    in_between = utc_now()
+    warehouse.publish("t", frame("source_system string", ("S",), ("S",)))
+
+    def variance(now: datetime) -> list[tuple]:
+        result = stored_count_variance(warehouse.for_run(Run(started_at=now)), "t")
+        return rows_of(result, "source_system", "curr_row_count", "prev_row_count", "highlight_flag")
+
+    assert variance(in_between + timedelta(hours=22)) == [("S", 2, 2, False), ("T", 0, 1, True)]
+    assert variance(in_between) == [("S", 2, 0, False)]
+
+
 def test_a_sale_breaks_a_streak_and_weekends_do_not_count():
     sales = [
         order("a", "2025-06-04", order_amount_usd="5000", profit_center="P"),
