@@ -24,6 +24,7 @@ from tallyhouse.plans.monitoring import (
 from tallyhouse.plans.quality import reports as quality
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.files import materialize
 
 
 def model_executions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def model_performance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """One verdict and tuning priority per model, from its speed, efficiency and latest trend."""
-    builds = _builds(spark, source_dir)
+    builds = materialize(_builds(spark, source_dir).drop("query_id", "node_id", "names_read"), "builds")
     return slowdowns.model_health(performance.model_costs(builds), slowdowns.daily_trend(builds))
 
 

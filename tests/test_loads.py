@@ -95,3 +95,21 @@ def test_drifted_columns_are_reported_and_refused_or_added(table):
 def test_an_unknown_policy_is_rejected(warehouse):
     with pytest.raises(ValueError, match="policy"):
         loads.append(warehouse.table("t"), frame(COLUMNS), "ignore")
+
+
+def test_a_load_survives_losing_its_cached_batch_and_shuffle_files(spark, warehouse, monkeypatch):
+    table = warehouse.table("t", partition_by=F.col("part"))
+    table.append(frame("part bigint, count bigint", (0, 0), (7, 1)))
+    find_partitions = table.partitions_of
+
+    def find_and_lose_everything(batch):
+        partitions = find_partitions(batch)
+        services = spark.sparkContext._jsc.sc().env()
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+            services.blockManager().master().removeRdd(cached_id, True)
+        return partitions
+
+    monkeypatch.setattr(table, "partitions_of", find_and_lose_everything)
+    loads.merge(table, spark.range(10).groupBy(F.floor(F.col("id") / 5).alias("part")).count(), ["part"])
+    assert rows_of(table.read()) == [(0, 5), (1, 5), (7, 1)]
