@@ -115,6 +115,7 @@ def snapshot(
     history, applied = None, date.min
     if table.exists():
         history, applied = table.read(), date.fromisoformat(table.version().notes[_APPLIED_THROUGH])
+        extracts = extracts.where(F.col(EXTRACT_DATE) > F.lit(applied.isoformat()).cast("date"))
     pending = [day for day in (extract_dates(extracts) if dates is None else dates) if day > applied]
     if history is not None and not pending:
         return

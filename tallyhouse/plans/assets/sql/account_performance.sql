@@ -16,8 +16,10 @@ WITH days AS (
     FROM transaction_flows GROUP BY 1
 )
 SELECT account_id, client_id, periods.* EXCLUDE (account_id),
-       if(opening_aum_eur > 0, (100 * (closing_aum_eur - opening_aum_eur)::DOUBLE / opening_aum_eur)::DECIMAL(38, 4), 0)
-           AS total_return_pct,
+       if(opening_aum_eur > 0,
+          sign(closing_aum_eur - opening_aum_eur)
+              * (((abs(closing_aum_eur - opening_aum_eur) * 200000000)::HUGEINT // (opening_aum_eur * 100)::HUGEINT + 1) // 2),
+          0)::DECIMAL(34, 0) * 0.0001 AS total_return_pct,
        coalesce(flows, 0) AS total_net_flows_eur, coalesce(dividends, 0) AS total_dividends_eur,
        coalesce(fees, 0) AS total_fees_eur, coalesce(trades, 0) AS total_trades
 FROM periods LEFT JOIN activity USING (account_id) LEFT JOIN account_dimension USING (account_id)

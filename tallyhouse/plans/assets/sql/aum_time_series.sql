@@ -1,6 +1,8 @@
 -- reads: holdings_valuation, account_dimension
 SELECT * EXCLUDE (previous), daily_aum_eur - previous AS aum_change_eur,
-       if(previous > 0, (100 * aum_change_eur::DOUBLE / previous)::DECIMAL(38, 4), 0) AS aum_change_pct
+       if(previous > 0,
+          sign(aum_change_eur) * (((abs(aum_change_eur) * 200000000)::HUGEINT // (previous * 100)::HUGEINT + 1) // 2),
+          0)::DECIMAL(34, 0) * 0.0001 AS aum_change_pct
 FROM (
     SELECT client_id, mandate_type, asset_class, holding_date, strftime(holding_date, '%Y-%m') AS year_month,
            dayofweek(holding_date) AS day_of_week, day(holding_date + 1) = 1 AS is_month_end,

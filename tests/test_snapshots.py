@@ -77,3 +77,8 @@ def test_a_row_meets_the_one_version_of_its_day():
     days = frame("id int, day date", *[(1, date(2025, 1, day)) for day in range(1, 7)], (1, None))
     found = version_on(days, history, ["id"], "day").orderBy(F.asc_nulls_last("day"))
     assert [row.name for row in found.collect()] == [None, "first", "first", "second", None, "returned", None]
+
+
+def test_a_history_that_began_empty_takes_later_extracts(warehouse):
+    history = apply(warehouse, CompareColumns(("id",), ("name",)), [[], DAYS[:1]])
+    assert history.count() == sum(row[0] == DAYS[0] for row in random_extracts())
