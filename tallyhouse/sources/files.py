@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out, for readers that don't know Spark's default one."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -34,12 +40,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    create_file(spark, folder, name, text.encode())
+
+
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a file that appears whole or not at all: it is written under a hidden name and then renamed."""
     file_system, draft = _locate(spark, f"{folder}/.{uuid4().hex}")
     _, path = _locate(spark, f"{folder}/{name}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
