@@ -61,9 +61,9 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
             if(size(words) < {WINDOW_WORDS}, array(), sequence(0, size(words) - {WINDOW_WORDS})),
             place -> named_struct('key', xxhash64({window}), 'place', place))) AS windows""",
     )
-    rows = rows.selectExpr("carried", "counts", "windows.key AS keys", "windows.place AS places")
+    repeated = "filter(windows, (this, n) -> this.key = get(windows, n - 1).key OR this.key = get(windows, n + 1).key)"
     covered = f"""aggregate(
-        sort_array(filter(places, (place, n) -> keys[n] = get(keys, n - 1) OR keys[n] = get(keys, n + 1))),
+        sort_array({repeated}.place),
         named_struct('words', 0L, 'last', -{WINDOW_WORDS}),
         (seen, place) -> named_struct('words', seen.words + least(place - seen.last, {WINDOW_WORDS}), 'last', place),
         seen -> seen.words)"""
