@@ -24,7 +24,7 @@ from tallyhouse.sources.files import materialize
 # Ids are stored as little-endian unsigned 32-bit numbers, which is how data loaders map them.
 ID_TYPE = np.dtype("<u4")
 _PLACEMENT = ("sequence_id", "offset")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 2_000
 _LETTER, _MARK = 1, 2
 _KIND_OF_BYTE = bytes(_LETTER * bytes([byte]).isalpha() + _MARK * (byte in b"!#$%&*,.:;?") for byte in range(256))
