@@ -38,6 +38,13 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def on_days(timestamp: ColumnOrName, first: date | None, last: date | None) -> Column:
+    """Whether a timestamp lies on or between two days. Without one of them that side is open."""
+    timestamp = as_column(timestamp)
+    from_first = timestamp >= instant(first) if first else F.lit(True)
+    return from_first & (timestamp < instant(last + timedelta(days=1))) if last else from_first
+
+
 def clock_ticks(unit: str, timestamp: ColumnOrName) -> Column:
     """The whole seconds, minutes or hours from a fixed origin to ``timestamp``."""
     seconds = (as_column(timestamp) - instant(date.min)).cast("bigint")

@@ -44,6 +44,11 @@ def unqualified(name: ColumnOrName) -> Column:
     return ascii_lower(F.nullif(F.substring_index(name, ".", -1), F.lit("")))
 
 
+def qualified(name: ColumnOrName) -> Column:
+    """The name after the row's ``database_name`` and ``schema_name``, joined by dots."""
+    return F.concat_ws(".", "database_name", "schema_name", name)
+
+
 def joined_values(value: ColumnOrName) -> Column:
     """Aggregate: the distinct values in order, joined by ', '; null without any. Meant for small vocabularies."""
     values = F.sort_array(F.collect_set(value))

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import instant, ticks_between
-from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.functions.keys import row_hash, surrogate_key
 from tallyhouse.functions.numbers import pct
 from tallyhouse.functions.tiers import above, first_match, priority, worst
 from tallyhouse.operators import loads
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import having_key, lookup
+from tallyhouse.sources.files import materialize
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
 
-HISTORY = "alert_history"
+HISTORY, SUBJECTS = "alert_history", "alert_subjects"
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,12 +79,12 @@ def with_wording(alerts: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     return lookup(alerts, literal_rows(alerts.sparkSession, wording, columns), ["alert_name"])
 
 
-def fired(rules: Sequence[AlertRule]) -> DataFrame:
-    """One row per rule with hits. Hits are first reduced to their distinct subjects, which the row then lists."""
-    alerts = by_subject(rules).groupBy("alert_name").agg(
+def fired(subjects: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """One row per rule that has rows in ``by_subject``."""
+    alerts = subjects.groupBy("alert_name").agg(
         worst("severity").alias("severity"),
         F.sum("hit_count").alias("hit_count"),
-        F.sort_array(F.collect_list("subject")).alias("affected_objects"),
+        F.count("subject").alias("subject_count"),
         F.min("min_value").alias("min"),
         F.max("max_value").alias("max"),
     )
@@ -92,7 +93,7 @@ def fired(rules: Sequence[AlertRule]) -> DataFrame:
         "category",
         "severity",
         "hit_count",
-        "affected_objects",
+        "subject_count",
         F.format_string("%s (%d found)", "message", "hit_count").alias("message"),
         F.to_json(F.struct("hit_count", "measure", "min", "max")).alias("condition_value"),
         "threshold_value",
@@ -118,32 +119,35 @@ def resolution_summary(alerts: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 
 class AlertHistory:
-    """A warehouse's alerts, each OPEN until someone acknowledges or resolves it."""
+    """A warehouse's alerts, each OPEN until someone acknowledges or resolves it. Their subjects are stored as rows."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table(HISTORY, partition_by=loads.date_partitions("triggered_at"))
+        self.subjects = warehouse.table(SUBJECTS, partition_by=loads.date_partitions("triggered_at"))
 
     def record(self, rules: Sequence[AlertRule], now: datetime) -> DataFrame:
-        """Evaluate the rules and append the alerts that fire. A repeated run adds none.
+        """Evaluate the rules and append the alerts that fire, after their subjects. A repeated run adds none.
 
         Returns this run's share of the ``unresolved`` alerts.
         """
         run_id, no_time = self.warehouse.run.run_id, F.lit(None).cast("timestamp_ntz")
-        alerts = fired(rules).withColumns(
-            {
-                "alert_id": surrogate_key(F.lit(run_id), "alert_name"),
-                "status": F.lit("OPEN"),
-                "triggered_at": instant(now),
-                "acknowledged_at": no_time,
-                "acknowledged_by": F.lit(None).cast("string"),
-                "resolved_at": no_time,
-            }
-        )
+        identity = {"alert_id": surrogate_key(F.lit(run_id), "alert_name"), "triggered_at": instant(now)}
+        subjects = materialize(by_subject(rules), "subjects")
+        keyed = subjects.withColumns(identity).withColumn("subject_id", row_hash("alert_id", "subject"))
+        loads.insert_missing(self.subjects, self.warehouse.stamp(keyed, SUBJECTS), ["subject_id"])
+
+        handling = {"acknowledged_at": no_time, "acknowledged_by": F.lit(None).cast("string"), "resolved_at": no_time}
+        alerts = fired(subjects, rules).withColumns(identity | handling | {"status": F.lit("OPEN")})
         loads.insert_missing(self.table, self.warehouse.stamp(alerts, HISTORY), ["alert_id"])
         is_ours = (F.col("load_run_id") == run_id) & F.col("alert_name").isin([rule.name for rule in rules])
         return self.unresolved().where(is_ours)
 
+    def with_affected_objects(self, alerts: DataFrame) -> DataFrame:
+        """List each alert's subjects in its row, for showing. Read ``subjects`` itself where there may be millions."""
+        listed = having_key(self.subjects.read(), alerts.select("alert_id")).groupBy("alert_id")
+        return lookup(alerts, listed.agg(F.sort_array(F.collect_list("subject")).alias("affected_objects")), ["alert_id"])
+
     def unresolved(self) -> DataFrame:
         """The alerts that still need attention, the most severe and most recent first."""
         return self.table.read().where(F.isnull("resolved_at")).orderBy(priority("severity"), F.desc("triggered_at"))

@@ -1,4 +1,4 @@
-"""Shortest paths over an edge list (``source``, ``target``), which may hold cycles.
+"""Shortest paths over an edge list (``source``, ``target``), and the roots of chains. Both may hold cycles.
 
 Each step is written to the shared work folder, so plans stay short and a lost executor repeats one step at most.
 """
@@ -8,7 +8,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize, work_folder
 from tallyhouse.sources.tables import Table
 
@@ -61,5 +63,28 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         visits.append(nearest.join(visited, ["origin", "node"], "left_anti"))
 
 
+def chain_roots(links: DataFrame) -> DataFrame:
+    """For each ``node``, which has one ``parent`` or a null one: the ``root`` of its chain and its ``depth`` below it.
+
+    A parent without a row of its own is a root. Both are null for a node that leads into a cycle. Each node keeps one
+    row and jumps to its ancestor's ancestor, so a chain of a thousand nodes takes ten steps.
+    """
+    ancestor, has_parent = F.coalesce("parent", "node").alias("root"), F.col("parent").isNotNull()
+    state = links.select("node", ancestor, has_parent.cast("bigint").alias("depth"), has_parent.alias("climbing"))
+    climbing = None
+    while True:
+        state = materialize(state, "ancestors")
+        earlier, climbing = climbing, state.where("climbing").count()
+        # As long as any node can still arrive at a root, some node does so in every step.
+        if climbing in (0, earlier):
+            return state.select("node", *[F.when(~F.col("climbing"), F.col(c)).alias(c) for c in ("root", "depth")])
+        state = lookup(state, state.toDF("root", "further", "distance", "goes_on"), ["root"]).select(
+            "node",
+            F.coalesce("further", "root").alias("root"),
+            (F.col("depth") + or_zero("distance")).alias("depth"),
+            F.coalesce("goes_on", F.lit(False)).alias("climbing"),
+        )
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()

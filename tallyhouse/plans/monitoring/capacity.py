@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MS_PER_HOUR, hour_start
 from tallyhouse.functions.numbers import GIB, or_zero, pct
-from tallyhouse.functions.text import name_after
 from tallyhouse.functions.tiers import above, first_match
-from tallyhouse.operators.ranking import exact_percentiles, top_rows
-from tallyhouse.plans.monitoring.statements import start_date, succeeded
+from tallyhouse.operators.ranking import top_rows
+from tallyhouse.plans.monitoring.statements import start_date, succeeded, with_locked_table
 
 QUEUES = {
     "OVERLOAD": "queued_overload_time",
@@ -81,13 +80,12 @@ def blocked(statements: DataFrame) -> DataFrame:
 def lock_waits(statements: DataFrame) -> DataFrame:
     """Every statement that waited noticeably for a lock, with the table that it wanted to change."""
     waited = F.col("transaction_blocked_time")
-    table = name_after("query_text", r"update|delete\s+from|(?:merge|insert)\s+into")
-    return statements.where(waited > NOTICEABLE_MS).select(
+    return with_locked_table(statements).where(waited > NOTICEABLE_MS).select(
         "query_id",
         "start_time",
         "user_name",
         "warehouse_name",
-        F.coalesce(table, F.lit("Unknown")).alias("affected_table"),
+        F.col("locked_table").alias("affected_table"),
         (waited / 1000).alias("wait_seconds"),
         pct(waited, "total_elapsed_time").alias("wait_pct"),
         above(waited / 1000, WAIT_SECONDS, "LOW").alias("severity"),
@@ -107,28 +105,46 @@ def hourly_usage(statements: DataFrame) -> DataFrame:
     )
 
 
-def hourly_concurrency(statements: DataFrame) -> DataFrame:
-    """Concurrency per warehouse and hour, taken as the number of statements that start in the same minute."""
-    return _by_hour(statements).groupBy(*_HOUR, F.minute("start_time")).count().groupBy(_HOUR).agg(
-        F.max("count").alias("peak_concurrent"), F.percentile("count", 0.95).alias("p95_concurrent")
+def hourly_load(statements: DataFrame) -> DataFrame:
+    """Usage, concurrency (statements that start in one minute) and the exact 95th percentile of queue times.
+
+    One scan counts each hour's statements by minute, by user and by milliseconds queued, and every figure follows from
+    those counts. The percentile holds one count per distinct wait, however many statements there are.
+    """
+    started = _by_hour(statements).select(
+        *_HOUR,
+        F.minute("start_time").alias("minute"),
+        "user_name",
+        F.col("queued_overload_time").alias("wait"),
+        "total_elapsed_time",
+    )
+    facets = ("minute", "user_name", "wait")
+    counts = started.groupingSets([[*_HOUR, facet] for facet in facets], *_HOUR, *facets).agg(
+        F.count("*").alias("count"), F.sum("total_elapsed_time").alias("elapsed")
+    )
+    count, wait, of_minute = F.col("count"), F.col("wait"), F.col("minute").isNotNull()
+    queue_seconds = F.sum(wait * count) / F.sum(F.when(wait.isNotNull(), count)) / 1000
+    return counts.groupBy(_HOUR).agg(
+        F.sum(F.when(of_minute, count)).alias("query_count"),
+        F.count("user_name").alias("unique_users"),
+        pct(F.sum(F.when(of_minute, F.col("elapsed"))), F.lit(MS_PER_HOUR)).alias("utilization_pct"),
+        queue_seconds.alias("avg_queue_seconds"),
+        (F.percentile(wait, 0.95, count) / 1000).alias("p95_queue_seconds"),
+        F.sum(F.when(wait > NOTICEABLE_MS, count).otherwise(0)).alias("queued_queries"),
+        above(queue_seconds, QUEUE_SECONDS, "HEALTHY").alias("queue_status"),
+        F.max(F.when(of_minute, count)).alias("peak_concurrent"),
+        F.percentile(F.when(of_minute, count), 0.95).alias("p95_concurrent"),
     )
 
 
-def hourly_load(statements: DataFrame) -> DataFrame:
-    """Usage and concurrency together, with the exact 95th percentile of queue times."""
-    waits = exact_percentiles(_by_hour(statements), _HOUR, "queued_overload_time", {"p95_queue_ms": 0.95})
-    load = hourly_usage(statements).join(hourly_concurrency(statements), _HOUR, "left")
-    return load.join(waits, _HOUR, "left").select(
-        *_HOUR,
-        "query_count",
-        "unique_users",
-        "utilization_pct",
-        "avg_queue_seconds",
-        (F.col("p95_queue_ms") / 1000).alias("p95_queue_seconds"),
-        "queued_queries",
-        above("avg_queue_seconds", QUEUE_SECONDS, "HEALTHY").alias("queue_status"),
-        "peak_concurrent",
-        "p95_concurrent",
+def hourly_pressure(statements: DataFrame) -> DataFrame:
+    """Per warehouse and hour, over statements of any status: the busiest minute, and the mean of the minutes' waits."""
+    started = on_warehouses(statements).withColumn("hour_start", hour_start("start_time"))
+    minutes = started.groupBy(*_HOUR, F.minute("start_time")).agg(
+        F.count("*").alias("count"), F.avg("queued_overload_time").alias("wait")
+    )
+    return minutes.groupBy(_HOUR).agg(
+        F.max("count").alias("peak_started"), (F.avg("wait") / 1000).alias("minute_queue_seconds")
     )
 
 

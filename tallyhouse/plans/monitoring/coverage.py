@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.tiers import at_least, first_match, up_to
 from tallyhouse.operators.series import trailing_days, trailing_rows
 from tallyhouse.plans.monitoring.performance import successful_models
-from tallyhouse.plans.monitoring.statements import start_date, started_since
+from tallyhouse.plans.monitoring.statements import start_date, started_on
 from tallyhouse.sources.files import materialize
 
 FAILURE_DAYS = {"CRITICAL": 7, "HIGH": 4, "MEDIUM": 2}
@@ -58,7 +58,7 @@ def by_type(tests: DataFrame) -> DataFrame:
 
 def recurring_failures(tests: DataFrame, as_of: date) -> DataFrame:
     """The tests, told apart by type and table, that failed on several days of the last two weeks."""
-    failures = started_since(tests, days_before(as_of, 14)).where(F.col("outcome") == "FAILED")
+    failures = started_on(tests, days_before(as_of, 14), as_of).where(F.col("outcome") == "FAILED")
     day = F.to_date("start_time")
     return failures.groupBy("test_type", "tested_table").agg(
         F.count("*").alias("total_failures"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MS_PER_HOUR, hour_start, instant, ticks_between
 from tallyhouse.functions.numbers import exceeds, pct, share_of_rows
-from tallyhouse.functions.text import joined_values, mentions
+from tallyhouse.functions.text import joined_values
 from tallyhouse.functions.tiers import above, below, first_match, up_to
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.series import fill_missing_days, trailing_rows
 from tallyhouse.plans.monitoring.cost import USD_PER_CREDIT, credits_used
-from tallyhouse.plans.monitoring.statements import ERROR_CATEGORIES, failed, start_date
+from tallyhouse.plans.monitoring.statements import ERROR_CATEGORIES, failed, start_date, started_on
 
 DAILY_ERRORS = {"ERROR_FREE": 1, "LOW": 5, "MODERATE": 20, "HIGH": 50}
 SCHEMA_ERRORS = {"CRITICAL": 100, "HIGH": 50, "MODERATE": 20}
@@ -22,6 +22,21 @@ WASTED_HOURS = {"HIGH": 10, "MODERATE": 1, "LOW": 0.1}
 SPIKE_DEVIATIONS = {"CRITICAL": 3, "SIGNIFICANT": 2, "ELEVATED": 1}
 FAILURE_AGE_HOURS = {"CRITICAL": 1, "HIGH": 6, "MEDIUM": 24}
 ELEVATED_RATE_PCT = 5
+PATTERN_OCCURRENCES = {"CRITICAL": 50, "HIGH": 20, "MEDIUM": 5, "LOW": 2}
+FREQUENT_PER_DAY = 10
+# The categories of error codes, as LIKE patterns, and the words that decide where the code doesn't.
+CODE_CATEGORIES = {
+    "41001%": "SYNTAX_ERROR",
+    "41002%": "OBJECT_NOT_FOUND",
+    "42%": "ACCESS_DENIED",
+    "41003%": "INVALID_ARGUMENT",
+}
+UNCODED_CATEGORIES = {
+    "TIMEOUT": ["timeout"],
+    "RESOURCE_LIMIT": ["memory"],
+    "CONSTRAINT_VIOLATION": ["duplicate"],
+    "NULL_CONSTRAINT": ["null"],
+}
 
 
 def daily_trend(statements: DataFrame) -> DataFrame:
@@ -117,9 +132,9 @@ def hourly_spikes(errors: DataFrame) -> DataFrame:
 
 
 def failed_builds(builds: DataFrame, errors: DataFrame, now: datetime) -> DataFrame:
-    """Each failed build with its error. The more recent a failure, the more likely its table is still out of date."""
+    """Each failed build through the day of ``now``. The more recent, the more likely its table is still out of date."""
     hours_ago = ticks_between("hour", "error_time", instant(now))
-    models = builds.where(F.col("status") == "FAIL").select("query_id", "model_name")
+    models = started_on(builds, None, now.date()).where(F.col("status") == "FAIL").select("query_id", "model_name")
     return models.join(errors, "query_id").select(
         *models.columns,
         "error_time",
@@ -144,7 +159,7 @@ def by_user(statements: DataFrame) -> DataFrame:
 
 def denied_access(errors: DataFrame) -> DataFrame:
     """Which roles were refused in which schemas, and whether a grant or a look at ownership would help."""
-    remedy = F.when(mentions("message_preview", "insufficient privileges"), "GRANT").otherwise("CHECK_OWNERSHIP")
+    remedy = F.when(F.col("lacks_privileges"), "GRANT").otherwise("CHECK_OWNERSHIP")
     denials = errors.where(F.col("error_category") == "ACCESS_DENIED")
     return denials.groupBy("role_name", "schema_name", remedy.alias("remedy")).agg(
         F.count("*").alias("denials"),
@@ -167,3 +182,19 @@ def most_frequent(errors: DataFrame, count: int) -> DataFrame:
         first_match(severities, "LOW").alias("severity"),
     )
     return top_rows(groups, [F.desc("occurrence_count"), *map(F.asc_nulls_last, signature)], count, "error_rank")
+
+
+def patterns(errors: DataFrame) -> DataFrame:
+    """The errors that came more than twice, told apart as a SPIKE of one day, FREQUENT, or merely RECURRING."""
+    occurrences, days = F.count("*"), F.count_distinct(F.to_date("error_time"))
+    kinds = {"SPIKE": days == 1, "FREQUENT": occurrences > days * FREQUENT_PER_DAY}
+    named = errors.withColumnsRenamed({"error_category": "code_category", "message_preview": "error_pattern"})
+    return named.groupBy("code_category", "error_code", "error_pattern").agg(
+        occurrences.alias("occurrence_count"),
+        days.alias("days_affected"),
+        F.count_distinct("user_name").alias("users_affected"),
+        F.min("error_time").alias("first_seen"),
+        F.max("error_time").alias("last_seen"),
+        above(occurrences, PATTERN_OCCURRENCES).alias("priority"),
+        first_match(kinds, "RECURRING").alias("pattern_type"),
+    ).dropna(subset=["priority"])

@@ -1,22 +1,27 @@
-"""Alerts on compute, security, storage, tasks and contention, as one list with a scorecard.
+"""Alerts on compute, security, storage, tasks and contention, by family and as one list with a scorecard.
 
-The rules on logins, table sizes, storage growth and change streams apply where those optional feeds exist.
+A family returns its hits: ``alert_type``, ``entity``, ``observed_at``, ``record_id``, ``metric_value`` and
+``severity``. All rules on one input are evaluated in one projection, and nothing after the business day counts.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from collections.abc import Mapping
+from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant
-from tallyhouse.functions.numbers import GIB
-from tallyhouse.functions.tiers import SEVERITIES, first_match, priority, up_to, urgent_limits
-from tallyhouse.operators.alerts import AlertRule, Watch, by_subject, with_wording
+from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.dates import close_of_day, days_before, instant, on_days
+from tallyhouse.functions.numbers import GIB, or_zero, settled
+from tallyhouse.functions.text import qualified
+from tallyhouse.functions.tiers import SEVERITIES, above, first_match, priority, up_to, worst
+from tallyhouse.operators.frames import union_all, union_labelled
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.monitoring import access, capacity, runs, storage
-from tallyhouse.plans.monitoring.statements import started_since
+from tallyhouse.plans.monitoring.statements import started_on, with_locked_table
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.files import materialize
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -26,6 +31,7 @@ CATEGORIES = ("WAREHOUSE", "SECURITY", "STORAGE", "TASK", "CONTENTION")
 STATUS_BY_PRIORITY = {"CRITICAL": 1, "WARNING": 2, "ATTENTION": 3}
 
 UTILIZATION_PCT = {"CRITICAL": 90, "HIGH": 80, "MEDIUM": 75}
+UNDERUSED_PCT, UNDERUSED_STATEMENTS = 10, 10
 QUEUE_SECONDS = {"CRITICAL": 30, "HIGH": 15, "MEDIUM": 10}
 FAILED_LOGINS = {"CRITICAL": 10, "HIGH": 5, "MEDIUM": 3}
 OFF_HOURS_STATEMENTS = {"MEDIUM": 5}
@@ -35,24 +41,71 @@ TABLE_GB = {"HIGH": 50, "MEDIUM": 10}
 TASK_FAILURES = {"CRITICAL": 5, "HIGH": 2, "MEDIUM": 0}
 TASK_SECONDS = {"HIGH": 600, "MEDIUM": 300}
 CONCURRENT_STATEMENTS = {"CRITICAL": 100, "HIGH": 50, "MEDIUM": 40}
-WAIT_SECONDS = urgent_limits(capacity.WAIT_SECONDS)
-REMOTE_SPILL_BYTES = {"CRITICAL": GIB}
-
-DAY, WEEK = timedelta(days=1), timedelta(days=7)
-
-
-def publish(feeds: Feeds, warehouse: Warehouse, now: datetime) -> DataFrame:
+LONG_WAIT_SECONDS = 30
+REMOTE_SPILL_GB = {"CRITICAL": 1}
+WEEK_DAYS, CURRENT_SIZE_DAYS, SATURATION_HOURS = 7, 3, 6
+
+ADVICE = {
+    "HIGH_UTILIZATION": "Nearly saturated; scale it up",
+    "LOW_UTILIZATION": "Barely used; scale it down",
+    "HIGH_QUEUE_TIME": "Statements queue; add a cluster",
+    "MULTIPLE_FAILED_LOGINS": "Logins keep failing; check the account",
+    "OFF_HOURS_ACCESS": "Worked at night; confirm it",
+    "DESTRUCTIVE_OPERATION": "Dropped or deleted data; confirm it",
+    "RAPID_GROWTH": "Grows fast; check retention",
+    "HIGH_COST_PROJECTION": "Will be costly; archive",
+    "LARGE_TABLE": "Large; partition it",
+    "TASK_FAILURE": "Failed this week; check its models",
+    "SLOW_TASK": "Takes long; tune it or give it more compute",
+    "STALE_STREAM": "Has lost changes; make it anew",
+    "STREAM_WARNING": "Changes are lost unless it is read",
+    "HIGH_CONCURRENCY": "Bursts; spread the schedules",
+    "REMOTE_SPILL": "Spills remotely; scale it up",
+    "LONG_WAIT_TIME": "Waited long; add capacity",
+    "LOCK_CONTENTION": "Writers block each other; serialize them",
+}
+
+
+class _Rule(NamedTuple):
+    """What an alert is about, the figure tested, and the severity, which is null where the rule doesn't fire."""
+
+    entity: ColumnOrName
+    value: ColumnOrName
+    severity: Column
+
+
+def publish(feeds: Feeds, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Store the alert list and the scorecard. Returns the list, most pressing first, with its categories' scores."""
-    alerts = warehouse.publish(ALERTS, alert_list(feeds, now))
+    week = with_locked_table(started_on(feeds["query_history"], days_before(as_of, WEEK_DAYS), as_of))
+    log = materialize(week.drop("query_text", "error_message"), "statements")
+    recent = last_two_days(log, as_of)
+    loads = capacity.hourly_usage(recent), capacity.hourly_pressure(recent), capacity.daily_contention(recent)
+    alerts = warehouse.publish(ALERTS, alert_list(feeds, log, *loads, as_of))
     scores = warehouse.publish(SCORECARD, scorecard(alerts))
     return lookup(alerts, scores, ["category"]).orderBy("priority", "category", "alert_name", "subject")
 
 
-def alert_list(feeds: Feeds, now: datetime) -> DataFrame:
-    """One row per rule and subject, such as a warehouse or a user, however often the subject broke the rule."""
-    families = (_warehouse_rules, _security_rules, _storage_rules, _task_rules, _contention_rules)
-    rules = [rule for family in families for rule in family(feeds, now)]
-    return with_wording(by_subject(rules), rules).select(priority("severity").alias("priority"), "*")
+def alert_list(
+    feeds: Feeds, log: DataFrame, usage: DataFrame, pressure: DataFrame, contention: DataFrame, as_of: date
+) -> DataFrame:
+    """One row per rule and subject, however often the subject broke the rule. A missing optional feed raises none."""
+    families = (
+        warehouse_hits(usage, pressure, as_of),
+        security_hits(feeds.or_empty("login_history"), log, as_of),
+        storage_hits(feeds.or_empty("storage_daily"), feeds.or_empty("table_inventory"), as_of),
+        task_hits(feeds["build_runs"], feeds.or_empty("change_streams"), as_of),
+        contention_hits(log, pressure, contention, as_of),
+    )
+    hits = union_labelled("category", dict(zip(CATEGORIES, families)))
+    alerts = hits.groupBy("category", F.col("alert_type").alias("alert_name"), F.col("entity").alias("subject")).agg(
+        worst("severity").alias("severity"),
+        F.count("*").alias("hit_count"),
+        F.min("metric_value").alias("min_value"),
+        F.max("metric_value").alias("max_value"),
+        F.max("observed_at").alias("last_observed"),
+    )
+    advice = F.map_from_arrays(F.lit(list(ADVICE)), F.lit(list(ADVICE.values())))[F.col("alert_name")]
+    return alerts.select(priority("severity").alias("priority"), "*", advice.alias("message"))
 
 
 def scorecard(alerts: DataFrame) -> DataFrame:
@@ -70,63 +123,131 @@ def scorecard(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _warehouse_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:
-    usage = capacity.hourly_usage(started_since(feeds["query_history"], now - DAY))
-    hours = Watch("WAREHOUSE", usage, "warehouse_name")
-    lately = hours.where(F.col("hour_start") >= instant(now - timedelta(hours=6)))
-    underused = hours.where((F.col("utilization_pct") < 10) & (F.col("query_count") > 10))
-    yield lately.above("high_utilization", "utilization_pct", UTILIZATION_PCT, "Nearly saturated; scale it up")
-    yield hours.above("high_queue_time", "avg_queue_seconds", QUEUE_SECONDS, "Statements queue; add a cluster")
-    yield underused.each("low_utilization", F.lit("LOW"), "Barely used; scale it down", "utilization_pct", below=10)
+def last_two_days(statements: DataFrame, as_of: date) -> DataFrame:
+    """All that the rules on hours and days look at."""
+    return started_on(statements, days_before(as_of, 1), as_of)
 
 
-def _security_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:
-    def per_user(rows: DataFrame) -> Watch:
-        return Watch("SECURITY", rows.groupBy("user_name").count(), "user_name")
+def warehouse_hits(usage: DataFrame, pressure: DataFrame, as_of: date) -> DataFrame:
+    """Hours in which a warehouse was saturated this evening, underused today, or queueing since yesterday."""
+    name, utilization, wait = "warehouse_name", F.col("utilization_pct"), F.col("minute_queue_seconds")
+    is_evening = F.col("hour_start") > instant(close_of_day(as_of) - timedelta(hours=SATURATION_HOURS))
+    is_underused = (utilization < UNDERUSED_PCT) & (F.col("query_count") > UNDERUSED_STATEMENTS)
+    used = _hits(
+        usage.where(on_days("hour_start", as_of, as_of)),
+        "hour_start",
+        HIGH_UTILIZATION=_Rule(name, utilization, F.when(is_evening, above(utilization, UTILIZATION_PCT))),
+        LOW_UTILIZATION=_Rule(name, utilization, F.when(is_underused, "LOW")),
+    )
+    hours = pressure.where(on_days("hour_start", days_before(as_of, 1), as_of))
+    queueing = _Rule(name, wait, above(settled(wait), QUEUE_SECONDS))
+    return used.union(_hits(hours, "hour_start", HIGH_QUEUE_TIME=queueing))
+
+
+def security_hits(logins: DataFrame, statements: DataFrame, as_of: date) -> DataFrame:
+    """Users whose logins kept failing or who worked at night today, and the week's destructive statements."""
 
-    log, kind = feeds["query_history"], F.col("query_type")
+    def per_user(rows: DataFrame, time: str) -> DataFrame:
+        today = rows.where(on_days(time, as_of, as_of))
+        return today.groupBy("user_name").agg(F.count("*").alias("count"), F.max(time).alias("latest"))
+
+    refused = per_user(logins.where(~F.col("is_success")).dropDuplicates(["login_id", "login_time"]), "login_time")
+    at_night = per_user(statements.where(access.is_off_hours()), "start_time")
+    week, kind = started_on(statements, days_before(as_of, WEEK_DAYS), as_of), F.col("query_type")
     harm = first_match({"CRITICAL": kind.startswith("DROP"), "HIGH": kind.isin("DELETE", "TRUNCATE_TABLE")})
-    destructive = Watch("SECURITY", started_since(log, now - WEEK).where(harm.isNotNull()), "user_name")
-    yield destructive.each("destructive_operation", harm, "Dropped or deleted data; confirm it", None, statements=0)
-
-    off_hours = per_user(started_since(log, now - DAY).where(access.is_off_hours()))
-    yield off_hours.above("off_hours_access", "count", OFF_HOURS_STATEMENTS, "Worked at night; confirm it")
-
-    if feeds.has("login_history"):
-        refused = feeds["login_history"].where(~F.col("is_success") & (F.col("login_time") >= instant(now - DAY)))
-        yield per_user(refused).above("failed_logins", "count", FAILED_LOGINS, "Logins keep failing; check the account")
-
-
-def _storage_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:
-    if feeds.has("storage_daily"):
-        growth = Watch("STORAGE", storage.forecast(feeds["storage_daily"], now.date()), "database_name")
-        yield growth.above("rapid_growth", "avg_daily_growth_gb", GROWTH_GB_PER_DAY, "Grows fast; check retention")
-        yield growth.above("costly_growth", "forecast_365d_cost_usd", PROJECTED_COST_USD, "Will be costly; archive")
-    if feeds.has("table_inventory"):
-        sizes = feeds["table_inventory"].withColumn("size_gb", F.col("size_bytes") / GIB)
-        yield Watch("STORAGE", sizes, "table_name").above("large_table", "size_gb", TABLE_GB, "Large; partition it")
-
-
-def _task_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:
-    last_week = feeds["build_runs"].where(F.col("run_started_at") >= instant(now - WEEK))
-    tasks = Watch("TASK", runs.by_task(runs.task_runs(last_week)), "task_name")
-    yield tasks.above("task_failure", "failed_runs", TASK_FAILURES, "Failed this week; check its models")
-    yield tasks.above("slow_task", "avg_seconds", TASK_SECONDS, "Takes long; tune it or give it more compute")
-    if feeds.has("change_streams"):
-        status = F.col("stream_status")
-        risk = first_match({"CRITICAL": status == "STALE", "HIGH": status == "EXPIRING"})
-        streams = Watch("TASK", runs.stream_staleness(feeds["change_streams"], now), "stream_name")
-        at_risk = streams.where(risk.isNotNull())
-        yield at_risk.each("stale_stream", risk, "Changes are lost unless it is read", "hours_until_stale", below=24)
-
-
-def _contention_rules(feeds: Feeds, now: datetime) -> Iterator[AlertRule]:
-    log = started_since(feeds["query_history"], now - DAY)
-    hours = Watch("CONTENTION", capacity.hourly_concurrency(log), "warehouse_name")
-    queued = Watch("CONTENTION", capacity.blocked(log), "warehouse_name")
-    locked = Watch("CONTENTION", capacity.lock_waits(log), "affected_table")
-    days = Watch("CONTENTION", capacity.daily_contention(log), "warehouse_name")
-    yield hours.above("high_concurrency", "peak_concurrent", CONCURRENT_STATEMENTS, "Bursts; spread the schedules")
-    yield queued.above("long_wait", "wait_seconds", WAIT_SECONDS, "Single statements waited long; add capacity")
-    yield locked.above("lock_contention", "wait_seconds", WAIT_SECONDS, "Writers block each other; serialize them")
-    yield days.above("remote_spill", "remote_spill_bytes", REMOTE_SPILL_BYTES, "Spills remotely; scale it up")
+    return union_all(
+        [
+            _hits(refused, "latest", MULTIPLE_FAILED_LOGINS=_above("user_name", "count", FAILED_LOGINS)),
+            _hits(at_night, "latest", OFF_HOURS_ACCESS=_above("user_name", "count", OFF_HOURS_STATEMENTS)),
+            _hits(week, "start_time", "query_id", DESTRUCTIVE_OPERATION=_Rule("user_name", F.lit(1), harm)),
+        ]
+    )
+
+
+def storage_hits(volume_readings: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
+    """Lately measured databases that grow fast or will be costly within a year, and large tables."""
+    day, size = F.col("usage_date"), F.col("size_bytes")
+    previous = F.lag(size).over(Window.partitionBy("database_name").orderBy(day))
+    readings = storage.database_sizes(volume_readings.where(day <= as_of)).withColumn("rise", or_zero(size - previous))
+    databases = readings.where(day >= days_before(as_of, storage.TREND_DAYS)).groupBy("database_name").agg(
+        (F.sum("rise") / F.count("*") / GIB).alias("growth_gb"),
+        (F.max(F.when(day >= days_before(as_of, CURRENT_SIZE_DAYS), size)) / GIB).alias("current_gb"),
+    )
+    projected_cost = storage.monthly_cost(F.col("current_gb") + F.col("growth_gb") * max(storage.FORECAST_DAYS))
+    growing = _hits(
+        databases.dropna(subset=["current_gb"]),
+        RAPID_GROWTH=_above("database_name", "growth_gb", GROWTH_GB_PER_DAY),
+        HIGH_COST_PROJECTION=_above("database_name", projected_cost, PROJECTED_COST_USD),
+    )
+    large = _above(qualified("table_name"), size / GIB, TABLE_GB)
+    return growing.union(_hits(storage.base_tables(inventory), record_id="table_id", LARGE_TABLE=large))
+
+
+def task_hits(build_runs: DataFrame, change_streams: DataFrame, as_of: date) -> DataFrame:
+    """Tasks that failed or were slow this week, and change streams that are stale or may be within a day."""
+    scheduled = runs.task_runs(build_runs.where(on_days("scheduled_time", days_before(as_of, WEEK_DAYS), as_of)))
+    tasks = scheduled.groupBy("task_name").agg(
+        F.count_if(F.col("run_status").isin(*runs.RUN_FAILURES)).alias("failed_runs"),
+        F.avg("duration_seconds").alias("avg_seconds"),
+        F.max("scheduled_time").alias("latest"),
+    )
+    troubled = _hits(
+        tasks,
+        "latest",
+        TASK_FAILURE=_above("task_name", "failed_runs", TASK_FAILURES),
+        SLOW_TASK=_above("task_name", "avg_seconds", TASK_SECONDS),
+    )
+    is_stale, hours_left = F.col("is_stale").eqNullSafe(True), or_zero("hours_until_stale")
+    is_expiring = ~is_stale & (hours_left < runs.STREAM_WARNING_HOURS)
+    at_risk = _hits(
+        runs.stream_staleness(change_streams, close_of_day(as_of)),
+        record_id="stream_id",
+        STALE_STREAM=_Rule("stream_name", F.lit(0), F.when(is_stale, "CRITICAL")),
+        STREAM_WARNING=_Rule("stream_name", hours_left, F.when(is_expiring, "HIGH")),
+    )
+    return troubled.union(at_risk)
+
+
+def contention_hits(statements: DataFrame, pressure: DataFrame, contention: DataFrame, as_of: date) -> DataFrame:
+    """Bursts and remote spill since yesterday, and today's long waits. The statements need their ``locked_table``.
+
+    Time spent waiting for a repair makes a wait long, but not severe, since more capacity wouldn't have helped.
+    """
+
+    def long_wait(entity: str, seconds: Column, blamed_seconds: Column) -> _Rule:
+        severity = above(blamed_seconds, capacity.WAIT_SECONDS, "LOW")
+        return _Rule(entity, seconds, F.when(seconds > LONG_WAIT_SECONDS, severity))
+
+    hours = pressure.where(on_days("hour_start", days_before(as_of, 1), as_of))
+    days = contention.where(F.col("query_date").between(days_before(as_of, 1), as_of))
+    spill = _above("warehouse_name", F.col("remote_spill_bytes") / GIB, REMOTE_SPILL_GB)
+    queued = F.col("queued_overload_time") + F.col("queued_provisioning_time")
+    locked = F.col("transaction_blocked_time") / 1000
+    waits = _hits(
+        started_on(statements, as_of, as_of),
+        "start_time",
+        "query_id",
+        LONG_WAIT_TIME=long_wait("query_id", (queued + F.col("queued_repair_time")) / 1000, queued / 1000),
+        LOCK_CONTENTION=long_wait("locked_table", locked, locked),
+    )
+    bursts = _hits(hours, "hour_start", HIGH_CONCURRENCY=_above("warehouse_name", "peak_started", CONCURRENT_STATEMENTS))
+    return union_all([bursts, _hits(days, "query_date", REMOTE_SPILL=spill), waits])
+
+
+def _above(entity: ColumnOrName, value: ColumnOrName, limits: Mapping[str, float]) -> _Rule:
+    return _Rule(entity, value, above(value, limits))
+
+
+def _hits(rows: DataFrame, observed_at: str | None = None, record_id: str | None = None, **rules: _Rule) -> DataFrame:
+    tested = [
+        F.struct(
+            F.lit(name).alias("alert_type"),
+            as_column(rule.entity).alias("entity"),
+            as_column(observed_at or F.lit(None)).cast("timestamp_ntz").alias("observed_at"),
+            as_column(record_id or F.lit(None)).cast("string").alias("record_id"),
+            as_column(rule.value).cast("double").alias("metric_value"),
+            rule.severity.alias("severity"),
+        )
+        for name, rule in rules.items()
+    ]
+    return rows.select(F.inline(F.array(*tested))).dropna(subset=["severity"])

@@ -5,20 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import close_of_day
+from tallyhouse.functions.dates import close_of_day, days_before
+from tallyhouse.functions.tiers import priority
 from tallyhouse.operators.alerts import AlertHistory, AlertRule, resolution_summary
 from tallyhouse.operators.audit import AuditLog
 from tallyhouse.operators.builds import build
 from tallyhouse.plans.monitoring import (
+    capacity,
     cost,
     coverage,
     infrastructure,
     log_files,
     mart,
     performance,
+    reports,
     rules,
     slowdowns,
     statements,
+    triage,
 )
 from tallyhouse.plans.quality import reports as quality
 from tallyhouse.settings import BUSINESS_DATE
@@ -53,12 +57,13 @@ def cost_performance_alerts(
 ) -> DataFrame:
     """Evaluate the cost and performance rules, and record each alert that fires."""
     log = read_feed(spark, source_dir, "query_history")
-    builds = statements.model_builds(log)
+    builds = materialize(statements.model_builds(log).drop("query_id", "node_id", "names_read"), "builds")
+    usage = capacity.hourly_usage(statements.started_since(log, as_of))
     model_costs = materialize(performance.model_costs(builds), "model-costs")
     regressions = slowdowns.regressions(builds, as_of)
     checks = [
         *rules.cost_rules(cost.daily_cost(log), model_costs, as_of),
-        *rules.performance_rules(log, model_costs, regressions, as_of),
+        *rules.performance_rules(log, usage, model_costs, regressions, as_of),
     ]
     return _record(checks, Warehouse(spark, target_dir, run), as_of)
 
@@ -89,7 +94,30 @@ def infrastructure_alerts(
     run: Run | None = None,
 ) -> DataFrame:
     """Store the warehouse, security, storage, task and contention alerts and their scorecard, and return both."""
-    return infrastructure.publish(Feeds(spark, source_dir), Warehouse(spark, target_dir, run), close_of_day(as_of))
+    return infrastructure.publish(Feeds(spark, source_dir), Warehouse(spark, target_dir, run), as_of)
+
+
+def active_alert_triage(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    run: Run | None = None,
+) -> DataFrame:
+    """List every urgent finding with its age and priority for the person on call, and add it to the alert log."""
+    log = read_feed(spark, source_dir, "query_history")
+    fortnight = statements.model_builds(statements.started_since(log, days_before(as_of, 14)))
+    builds = materialize(fortnight.drop("node_id", "names_read"), "builds")
+    alerts = triage.active_alerts(
+        slowdowns.regressions(builds, as_of),
+        performance.failure_alerts(builds, as_of),
+        quality.source_freshness(spark, source_dir, as_of),
+        quality.integrity_issue_list(spark, source_dir, as_of),
+        cost.daily_cost(log),
+        reports.warehouse_alerts(spark, source_dir, as_of),
+        as_of,
+    )
+    return triage.log_alerts(alerts, Warehouse(spark, target_dir, run))
 
 
 def monitoring_mart_refresh(
@@ -108,10 +136,16 @@ def monitoring_mart_refresh(
 
 def unresolved_alerts(warehouse: Warehouse) -> DataFrame:
     """List the recorded alerts that still need attention, the most severe first."""
-    columns = ("alert_id", "severity", "status", "triggered_at", "alert_name", "message", "affected_objects")
+    columns = ("alert_id", "severity", "status", "triggered_at", "alert_name", "message", "subject_count")
     return AlertHistory(warehouse).unresolved().select(*columns)
 
 
+def alert_subjects(warehouse: Warehouse, alert_id: str) -> DataFrame:
+    """List the objects that a recorded alert is about, each with its hits and their range of values."""
+    subjects = AlertHistory(warehouse).subjects.read().where(F.col("alert_id") == alert_id)
+    return subjects.select("subject", "severity", "hit_count", "min_value", "max_value")
+
+
 def alert_history_summary(warehouse: Warehouse) -> DataFrame:
     """Count the recorded alerts per day, category and severity, with how many were resolved and how fast."""
     day = F.to_date("triggered_at").alias("alert_date")
@@ -131,5 +165,6 @@ def resolve_alert(warehouse: Warehouse, alert_id: str) -> DataFrame:
 
 
 def _record(checks: list[AlertRule], warehouse: Warehouse, as_of: date) -> DataFrame:
-    alerts = AlertHistory(warehouse).record(checks, close_of_day(as_of))
+    history = AlertHistory(warehouse)
+    alerts = history.with_affected_objects(history.record(checks, close_of_day(as_of))).orderBy(priority("severity"))
     return alerts.select("alert_name", "severity", "hit_count", "affected_objects")

@@ -1,7 +1,7 @@
 """The tables behind the monitoring dashboards.
 
-As stacked views, every dashboard would search all statement texts and join all orders again. Here each costly input
-is stored once, and everything else is derived from what is stored.
+As stacked views, every dashboard would search all statement texts and join all orders again. Here the statement log
+is scanned once, each costly input is stored once, and everything else is derived from what is stored.
 """
 
 from datetime import date
@@ -34,26 +34,19 @@ from tallyhouse.sources.feeds import Feeds
 
 PROJECT = "monitoring"
 BUILDS, TESTS, ERRORS, MART = "model_executions", "data_test_runs", "error_log", "checked_reconciliation"
+LOG, CHANGES = "classified_statements", "ddl_change_log"
+HOURS, PRESSURE, CONTENTION = "warehouse_load_hourly", "warehouse_pressure_hourly", "warehouse_contention"
 
 
 def models(feeds: Feeds, as_of: date) -> list[Model]:
-    return [*_from_feeds(feeds, as_of), *_from_shared_inputs(feeds, as_of), *_headlines(feeds, as_of)]
+    return [model for layer in (_from_feeds, _from_log, _from_shared_inputs, _headlines) for model in layer(feeds, as_of)]
 
 
 def _from_feeds(feeds: Feeds, as_of: date) -> list[Model]:
-    log, build_runs, now = feeds["query_history"], feeds["build_runs"], close_of_day(as_of)
+    build_runs, now = feeds["build_runs"], close_of_day(as_of)
     return [
-        refreshed(BUILDS, lambda: statements.model_builds(log)),
+        refreshed(LOG, lambda: statements.classified(feeds["query_history"])),
         refreshed(MART, lambda: integrity.checked_mart(feeds, as_of)),
-        refreshed(TESTS, lambda: statements.data_tests(log)),
-        refreshed(ERRORS, lambda: statements.errors(log)),
-        refreshed(infrastructure.ALERTS, lambda: infrastructure.alert_list(feeds, now)),
-        refreshed("ddl_change_log", lambda: statements.schema_changes(log)),
-        refreshed("error_trend", lambda: failures.daily_trend(log)),
-        refreshed("access_patterns", lambda: access.daily_access(log)),
-        refreshed("warehouse_cost_daily", lambda: cost.daily_cost(log)),
-        refreshed("warehouse_load_hourly", lambda: capacity.hourly_load(log)),
-        refreshed("warehouse_contention", lambda: capacity.daily_contention(log)),
         refreshed("run_audit_summary", lambda: runs.audit(runs.finalize(build_runs), log_files.runs_in(build_runs))),
         refreshed("task_performance", lambda: runs.by_task(runs.task_runs(build_runs))),
         refreshed("source_freshness", lambda: freshness.freshness_by_system(feeds, now)),
@@ -61,6 +54,22 @@ def _from_feeds(feeds: Feeds, as_of: date) -> list[Model]:
     ]
 
 
+def _from_log(feeds: Feeds, as_of: date) -> list[Model]:
+    kinds = {BUILDS: "build", TESTS: "test", ERRORS: "error", CHANGES: "change"}
+    alerts = partial(infrastructure.alert_list, feeds, as_of=as_of)
+    return [
+        *[refreshed(name, partial(statements.of_kind, kind=kind), LOG) for name, kind in kinds.items()],
+        refreshed(HOURS, capacity.hourly_load, LOG),
+        refreshed(PRESSURE, capacity.hourly_pressure, LOG),
+        refreshed(CONTENTION, capacity.daily_contention, LOG),
+        refreshed("error_trend", failures.daily_trend, LOG),
+        refreshed("access_patterns", access.daily_access, LOG),
+        refreshed("warehouse_cost_daily", cost.daily_cost, LOG),
+        refreshed("reliability_trend", overview.reliability, LOG, TESTS),
+        refreshed(infrastructure.ALERTS, alerts, LOG, HOURS, PRESSURE, CONTENTION),
+    ]
+
+
 def _from_shared_inputs(feeds: Feeds, as_of: date) -> list[Model]:
     staged = staging.documents_once(feeds, staging.history_start(as_of))
     return [
@@ -82,20 +91,25 @@ def _from_shared_inputs(feeds: Feeds, as_of: date) -> list[Model]:
 
 
 def _headlines(feeds: Feeds, as_of: date) -> list[Model]:
-    def alerts(daily_cost: DataFrame, model_costs: DataFrame, regressions: DataFrame, *quality: DataFrame) -> DataFrame:
+    def alerts(
+        log: DataFrame, hours: DataFrame, daily_cost: DataFrame, costs: DataFrame, slower: DataFrame, *quality: DataFrame
+    ) -> DataFrame:
         checks = [
-            *rules.cost_rules(daily_cost, model_costs, as_of),
-            *rules.performance_rules(feeds["query_history"], model_costs, regressions, as_of),
+            *rules.cost_rules(daily_cost, costs, as_of),
+            *rules.performance_rules(log, hours, costs, slower, as_of),
             *rules.quality_rules(*quality, as_of),
         ]
         return with_wording(by_subject(checks), checks)
 
     mart_checks = ("null_rate_profile", "layer_reconciliation")
     costs = ("warehouse_cost_daily", "model_cost_ranking", "model_regressions")
+    quality = (CHANGES, "data_test_coverage", "integrity_issue_list")
+    grid = partial(overview.kpi_grid, as_of=as_of)
     return [
         refreshed("integrity_issue_list", scorecard.issue_list, "key_integrity", "foreign_key_orphans", *mart_checks),
         refreshed("data_quality_scorecard", scorecard.score, "key_integrity", *mart_checks),
         refreshed("health_score", overview.health_score, "model_regressions", "failing_models", "source_freshness"),
         refreshed(infrastructure.SCORECARD, infrastructure.scorecard, infrastructure.ALERTS),
-        refreshed("current_alerts", alerts, *costs, "ddl_change_log", "data_test_coverage", "integrity_issue_list"),
+        refreshed("current_alerts", alerts, LOG, HOURS, *costs, *quality),
+        refreshed("observability_kpi_grid", grid, "warehouse_cost_daily", "model_regressions", HOURS, *quality),
     ]

@@ -1,19 +1,22 @@
-"""The platform at a glance: a health score, a verdict per day, and the key figures of the last 24 hours."""
+"""The platform at a glance: a health score, verdicts and trends per day, and the key figures of the business day."""
 
-from datetime import datetime, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_before, instant
-from tallyhouse.functions.numbers import pct
-from tallyhouse.functions.tiers import URGENT, first_match
+from tallyhouse.functions.dates import days_before, on_days
+from tallyhouse.functions.numbers import exceeds, or_zero, pct
+from tallyhouse.functions.tiers import URGENT, at_least, first_match
 from tallyhouse.operators.frames import side_by_side
+from tallyhouse.operators.series import trailing_rows
 from tallyhouse.plans.monitoring.coverage import count_outcome
-from tallyhouse.plans.monitoring.statements import DDL_TYPES, failed, start_date, started_since
+from tallyhouse.plans.monitoring.statements import DDL_TYPES, failed, start_date, started_on
 
 # For each verdict on a day: the most builds that may fail, and the least percentage of tests that must pass.
 DAY_VERDICTS = {"EXCELLENT": (0, 95), "GOOD": (1, 90), "WARNING": (3, 80)}
+QUALITY_GATE_PCT = {"EXCELLENT": 98, "GOOD": 95, "ACCEPTABLE": 90}
+STABLE_PASS_RATE_POINTS = 2
 # The points that each finding takes off the health score.
 HEALTH_PENALTIES = {
     "critical_regressions": 15,
@@ -76,28 +79,75 @@ def daily_health(builds: DataFrame, tests: DataFrame) -> DataFrame:
     return counted.withColumn("day_health", first_match(verdicts, "NEEDS_ATTENTION"))
 
 
+def reliability(statements: DataFrame, tests: DataFrame) -> DataFrame:
+    """Per day with statements: the error rate against the day before, and the tests' pass rate against their week."""
+    day, passed, usual = start_date("log_date"), F.col("passed_pct"), F.col("pass_rate_7day_avg")
+    rates = statements.groupBy(day).agg(pct(F.count_if(failed()), F.count("*")).alias("error_rate_pct"))
+    change = F.col("error_rate_pct") - F.lag("error_rate_pct").over(Window.orderBy("log_date"))
+    shares = {f"{name.lower()}_pct": pct(count_outcome(name), F.count("*")) for name in ("PASSED", "FAILED", "ERRORED")}
+    tested = tests.groupBy(day).agg(F.count("*").alias("total_tests"), *[v.alias(name) for name, v in shares.items()])
+    tested = tested.withColumn("pass_rate_7day_avg", F.avg(passed).over(trailing_rows(7, "log_date")))
+    directions = {
+        "IMPROVING": exceeds(passed, usual + STABLE_PASS_RATE_POINTS),
+        "DECLINING": exceeds(usual - STABLE_PASS_RATE_POINTS, passed),
+        "STABLE": passed.isNotNull(),
+    }
+    return rates.join(tested, "log_date", "left").select(
+        *rates.columns,
+        first_match({"INCREASING": change > 0, "DECREASING": change < 0}, "STABLE").alias("error_direction"),
+        or_zero("total_tests").alias("total_tests"),
+        *shares,
+        usual,
+        first_match(directions).alias("test_direction"),
+        at_least(passed, QUALITY_GATE_PCT | {"BELOW_STANDARD": 0}).alias("quality_gate"),
+    )
+
+
 def key_figures(
-    statements: DataFrame, builds: DataFrame, tests: DataFrame, daily_cost: DataFrame, now: datetime
+    statements: DataFrame, builds: DataFrame, tests: DataFrame, daily_cost: DataFrame, as_of: date
 ) -> DataFrame:
-    """One row: builds, tests, errors and queueing of the last 24 hours, recent schema changes, and cost."""
-    today, day_ago = now.date(), now - timedelta(hours=24)
-    day, cost = F.col("usage_date"), F.col("cost_usd")
-    in_last_day = F.col("start_time") >= instant(day_ago)
+    """One row: builds, tests, errors and queueing of the business day, the week's schema changes, and cost."""
+    is_today = on_days("start_time", as_of, as_of)
     return side_by_side(
-        started_since(builds, day_ago).agg(*_build_measures()),
-        started_since(tests, day_ago).agg(*_test_measures()),
-        started_since(statements, days_before(today, 7)).agg(
-            F.count_if(in_last_day & failed()).alias("errors"),
-            (F.avg(F.when(in_last_day, F.col("queued_overload_time"))) / 1000).alias("avg_queue_seconds"),
+        builds.where(is_today).agg(*_build_measures()),
+        tests.where(is_today).agg(*_test_measures()),
+        started_on(statements, days_before(as_of, 7), as_of).agg(
+            F.count_if(is_today & failed()).alias("errors"),
+            (F.avg(F.when(is_today, F.col("queued_overload_time"))) / 1000).alias("avg_queue_seconds"),
             F.count_if(F.col("query_type").isin(*DDL_TYPES)).alias("schema_changes_7d"),
         ),
-        daily_cost.agg(
-            F.sum(F.when(day == days_before(today, 1), cost)).alias("yesterday_cost_usd"),
-            F.sum(F.when(day.between(today.replace(day=1), today), cost)).alias("month_to_date_cost_usd"),
-        ),
+        _recent_cost(daily_cost, as_of).toDF("yesterday_cost_usd", "month_to_date_cost_usd"),
+    )
+
+
+def kpi_grid(
+    daily_cost: DataFrame,
+    regressions: DataFrame,
+    usage: DataFrame,
+    schema_changes: DataFrame,
+    coverage: DataFrame,
+    issues: DataFrame,
+    as_of: date,
+) -> DataFrame:
+    """One row with a headline figure from each of the other reports."""
+    urgent = F.count_if(F.col("severity").isin(*URGENT))
+    changed = schema_changes.where(on_days("change_time", days_before(as_of, 7), as_of))
+    return side_by_side(
+        _recent_cost(daily_cost, as_of).toDF("yesterday_cost_usd", "mtd_cost_usd"),
+        regressions.agg(urgent.alias("urgent_regressions")),
+        usage.where(on_days("hour_start", as_of, as_of)).agg(F.avg("avg_queue_seconds").alias("avg_queue_seconds_24h")),
+        changed.agg(F.count("*").alias("schema_changes_7d")),
+        coverage.agg(F.count_if(F.col("coverage_status") == "NO_TESTS").alias("models_without_tests")),
+        issues.agg(urgent.alias("integrity_issues")),
     )
 
 
+def _recent_cost(daily_cost: DataFrame, as_of: date) -> DataFrame:
+    day, cost = F.col("usage_date"), F.col("cost_usd")
+    periods = day == days_before(as_of, 1), day.between(as_of.replace(day=1), as_of)
+    return daily_cost.agg(*[F.sum(F.when(period, cost)) for period in periods])
+
+
 def _build_measures() -> list[Column]:
     return [F.count("*").alias("builds"), F.count_if(F.col("status") == "FAIL").alias("failed_builds")]
 

@@ -1,17 +1,23 @@
-"""Monitoring reports, computed straight from a source folder."""
+"""Monitoring reports, computed straight from a source folder.
 
+Where a report takes ``since`` and ``until``, they are the first and last day looked at; by default the whole log is.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import close_of_day
+from tallyhouse.functions.dates import close_of_day, days_before
+from tallyhouse.functions.text import qualified
 from tallyhouse.plans.monitoring import (
     access,
     capacity,
     cost,
     coverage,
     failures,
+    infrastructure,
     lineage,
     log_files,
     overview,
@@ -23,7 +29,7 @@ from tallyhouse.plans.monitoring import (
 )
 from tallyhouse.plans.quality import reports as quality
 from tallyhouse.settings import BUSINESS_DATE
-from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.feeds import Feeds, read_feed
 from tallyhouse.sources.files import materialize
 
 
@@ -92,9 +98,12 @@ def model_performance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return slowdowns.daily_trend(_builds(spark, source_dir))
 
 
-def model_health(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_health(
+    spark: SparkSession, source_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """One verdict and tuning priority per model, from its speed, efficiency and latest trend."""
-    builds = materialize(_builds(spark, source_dir).drop("query_id", "node_id", "names_read"), "builds")
+    builds = statements.model_builds(_log(spark, source_dir, since, until))
+    builds = materialize(builds.drop("query_id", "node_id", "names_read"), "builds")
     return slowdowns.model_health(performance.model_costs(builds), slowdowns.daily_trend(builds))
 
 
@@ -135,7 +144,8 @@ def model_lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every failed statement, with the category of its error and the object concerned."""
-    return _errors(spark, source_dir).drop("message_preview", "role_name", "warehouse_size", "total_elapsed_time")
+    details = ("message_preview", "lacks_privileges", "role_name", "warehouse_size", "total_elapsed_time")
+    return _errors(spark, source_dir).drop(*details)
 
 
 def build_failure_details(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -153,9 +163,11 @@ def error_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return failures.by_schema(_errors(spark, source_dir))
 
 
-def error_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def error_categories(
+    spark: SparkSession, source_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """The share and reach of each category of error."""
-    return failures.by_category(_errors(spark, source_dir))
+    return failures.by_category(statements.errors(_log(spark, source_dir, since, until)))
 
 
 def error_cost_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,9 +180,11 @@ def error_hourly_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     return failures.hourly_spikes(_errors(spark, source_dir))
 
 
-def user_error_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_error_rates(
+    spark: SparkSession, source_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """How many of the statements of each user and role fail."""
-    return failures.by_user(_log(spark, source_dir))
+    return failures.by_user(_log(spark, source_dir, since, until))
 
 
 def access_denials(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,9 +197,20 @@ def recurring_errors(spark: SparkSession, source_dir: str, count: int = 20) -> D
     return failures.most_frequent(_errors(spark, source_dir), count)
 
 
+def error_code_patterns(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = BUSINESS_DATE,
+    code_categories: Mapping[str, str] = failures.CODE_CATEGORIES,
+) -> DataFrame:
+    """The last week's repeated errors by their code, telling one-day spikes from frequent and recurring ones."""
+    week = _log(spark, source_dir, days_before(as_of, 7), as_of)
+    return failures.patterns(statements.errors(week, code_categories, failures.UNCODED_CATEGORIES))
+
+
 def ddl_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schema-changing statements, with the object touched and the severity of the change."""
-    return statements.schema_changes(_log(spark, source_dir))
+    return statements.schema_changes(_log(spark, source_dir)).drop("new_name")
 
 
 def access_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,12 +225,12 @@ def role_usage(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE
 
 def login_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily logins and failures per user, from the ``login_history`` feed."""
-    return access.daily_logins(read_feed(spark, source_dir, "login_history"))
+    return access.daily_logins(_logins(spark, source_dir))
 
 
 def failed_login_threats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failed logins that pile up on one user or come from one address, from the ``login_history`` feed."""
-    return access.login_threats(read_feed(spark, source_dir, "login_history"))
+    return access.login_threats(_logins(spark, source_dir))
 
 
 def warehouse_cost_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,9 +258,11 @@ def warehouse_load_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.hourly_load(_log(spark, source_dir))
 
 
-def warehouse_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_sizing(
+    spark: SparkSession, source_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Whether each warehouse should be scaled up, scaled down or kept."""
-    return capacity.sizing(capacity.hourly_usage(_log(spark, source_dir)))
+    return capacity.sizing(capacity.hourly_usage(_log(spark, source_dir, since, until)))
 
 
 def warehouse_scaling_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,6 +306,16 @@ def run_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.recoveries(runs.finalize(_runs(spark, source_dir)))
 
 
+def restart_history(spark: SparkSession, source_dir: str, full_build_models: int = runs.FULL_BUILD_MODELS) -> DataFrame:
+    """Past runs as selective retries or full builds, with the models that each executed and failed."""
+    return runs.restarts(_runs(spark, source_dir), full_build_models)
+
+
+def batch_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each batch id stamped on stored rows, traced to its model, run, outcome and volume."""
+    return runs.batches(_runs(spark, source_dir))
+
+
 def model_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each model's record in each project and environment, from the model logs."""
     entries = runs.model_log(_runs(spark, source_dir))
@@ -328,12 +365,18 @@ def compute_rule_resolution(spark: SparkSession, source_dir: str, as_of: date =
 
 def table_activity(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """How long each existing table has gone without a build, and which ones no build ever wrote."""
-    return storage.table_activity(ddl_change_log(spark, source_dir), _builds(spark, source_dir), as_of)
+    return storage.table_activity(statements.schema_changes(_log(spark, source_dir)), _builds(spark, source_dir), as_of)
+
+
+def orphan_table_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Catalog tables that nothing has built or altered for over thirty days, with the storage that they hold."""
+    return storage.orphan_tables(read_feed(spark, source_dir, "table_inventory"), _builds(spark, source_dir), as_of)
 
 
 def table_size_pareto(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Tables ranked by size with their cumulative share of storage, from the ``table_inventory`` feed."""
-    return storage.size_pareto(read_feed(spark, source_dir, "table_inventory"), as_of)
+    tables = read_feed(spark, source_dir, "table_inventory").withColumn("table_name", qualified("table_name"))
+    return storage.size_pareto(tables.withColumnRenamed("last_altered", "last_built"), as_of)
 
 
 def storage_size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,12 +386,60 @@ def storage_size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def storage_growth_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily size, growth and cost of each database, from the ``storage_daily`` feed."""
-    return storage.daily_growth(read_feed(spark, source_dir, "storage_daily"))
+    return storage.daily_growth(storage.database_sizes(read_feed(spark, source_dir, "storage_daily")))
 
 
 def storage_growth_forecast(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Each database's storage 30, 90 and 365 days ahead, from the ``storage_daily`` feed."""
-    return storage.forecast(read_feed(spark, source_dir, "storage_daily"), as_of)
+    return storage.forecast(storage.database_sizes(read_feed(spark, source_dir, "storage_daily")), as_of)
+
+
+def warehouse_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """The recent hours in which a warehouse was overloaded, queueing or underused."""
+    log = infrastructure.last_two_days(_log(spark, source_dir), as_of)
+    hits = infrastructure.warehouse_hits(capacity.hourly_usage(log), capacity.hourly_pressure(log), as_of)
+    return hits.drop("record_id")
+
+
+def security_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Repeated failed logins and work at night on the business day, and the week's destructive statements."""
+    return infrastructure.security_hits(read_feed(spark, source_dir, "login_history"), _log(spark, source_dir), as_of)
+
+
+def storage_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Databases that grow fast or will be costly, and large tables."""
+    feeds = Feeds(spark, source_dir)
+    return infrastructure.storage_hits(feeds["storage_daily"], feeds["table_inventory"], as_of).drop("observed_at")
+
+
+def task_stream_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Scheduled tasks that fail or are slow, and change streams that are stale or soon will be."""
+    return infrastructure.task_hits(_runs(spark, source_dir), read_feed(spark, source_dir, "change_streams"), as_of)
+
+
+def contention_alerts(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Recent concurrency peaks, long waits, lock waits and remote spill."""
+    log = statements.with_locked_table(infrastructure.last_two_days(_log(spark, source_dir), as_of))
+    return infrastructure.contention_hits(log, capacity.hourly_pressure(log), capacity.daily_contention(log), as_of)
+
+
+def reliability_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether errors and data tests are getting better or worse each day, with a quality gate."""
+    return overview.reliability(_log(spark, source_dir), _tests(spark, source_dir))
+
+
+def observability_kpi_grid(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Seven headline figures on cost, performance, schema changes, test coverage and data integrity."""
+    builds = materialize(_builds(spark, source_dir).select("model_name", "status", "start_time", "elapsed_ms"), "builds")
+    return overview.kpi_grid(
+        warehouse_cost_daily(spark, source_dir),
+        slowdowns.regressions(builds, as_of),
+        capacity.hourly_usage(_log(spark, source_dir, as_of, as_of)),
+        ddl_change_log(spark, source_dir),
+        coverage.model_coverage(builds, _tests(spark, source_dir)),
+        quality.integrity_issue_list(spark, source_dir, as_of),
+        as_of,
+    )
 
 
 def platform_daily_health(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,10 +448,10 @@ def platform_daily_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def platform_key_figures(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """One row for the top of a dashboard: the last 24 hours, recent schema changes, and cost."""
+    """One row for the top of a dashboard: the business day, recent schema changes, and cost."""
     log = _log(spark, source_dir)
     builds, tests = statements.model_builds(log), statements.data_tests(log)
-    return overview.key_figures(log, builds, tests, cost.daily_cost(log), close_of_day(as_of))
+    return overview.key_figures(log, builds, tests, cost.daily_cost(log), as_of)
 
 
 def platform_health_score(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -378,8 +469,12 @@ def platform_health_breakdown(spark: SparkSession, source_dir: str, as_of: date
     return overview.health_breakdown(platform_health_score(spark, source_dir, as_of))
 
 
-def _log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_feed(spark, source_dir, "query_history")
+def _log(spark: SparkSession, source_dir: str, since: date | None = None, until: date | None = None) -> DataFrame:
+    return statements.started_on(read_feed(spark, source_dir, "query_history"), since, until)
+
+
+def _logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_feed(spark, source_dir, "login_history").dropDuplicates(["login_id"])
 
 
 def _runs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_before, instant
+from tallyhouse.functions.numbers import settled
 from tallyhouse.functions.tiers import URGENT, first_match, urgent_limits
 from tallyhouse.operators.alerts import AlertRule, Watch
 from tallyhouse.plans.monitoring import capacity, cost, performance, slowdowns
@@ -20,21 +21,23 @@ STATEMENT_MS = urgent_limits(capacity.LONG_STATEMENT_SEVERITY_MS)
 
 
 def cost_rules(daily_cost: DataFrame, model_costs: DataFrame, as_of: date) -> list[AlertRule]:
-    days = Watch("COST", daily_cost, "warehouse_name").where(F.col("usage_date") >= days_before(as_of, 1))
-    month = Watch("COST", cost.monthly_cost(daily_cost, as_of)).where(F.col("usage_month") == as_of.replace(day=1))
+    is_spike = (F.col("usage_date") >= days_before(as_of, 1)) & F.col("severity").isin(*URGENT)
+    spikes = Watch("COST", daily_cost, "warehouse_name").where(is_spike)
+    months = cost.monthly_cost(daily_cost, as_of).withColumn("total_cost_usd", settled(F.col("total_cost_usd")))
+    month = Watch("COST", months).where(F.col("usage_month") == as_of.replace(day=1))
     models = Watch("COST", model_costs, "model_name")
     return [
-        days.above("cost_spike", "variance_pct", COST_RISE_PCT, "Warehouses cost far more than their weekly average"),
+        spikes.each("cost_spike", "severity", "Warehouses cost far more than usual", "variance_pct", **COST_RISE_PCT),
         month.above("monthly_budget", "total_cost_usd", MONTH_COST_USD, "This month's cost is near or over budget"),
         models.above("high_cost_model", "cost_usd", MODEL_COST_USD, "Models are costly to build"),
     ]
 
 
 def performance_rules(
-    statements: DataFrame, model_costs: DataFrame, regressions: DataFrame, as_of: date
+    statements: DataFrame, usage: DataFrame, model_costs: DataFrame, regressions: DataFrame, as_of: date
 ) -> list[AlertRule]:
     today = started_since(statements, as_of)
-    hours = Watch("PERFORMANCE", capacity.hourly_usage(today), "warehouse_name")
+    hours = Watch("PERFORMANCE", usage, "warehouse_name").where(F.col("hour_start") >= instant(as_of))
     finished = Watch("PERFORMANCE", today.where(succeeded()), "query_id")
     models = Watch("PERFORMANCE", model_costs, "model_name")
     regressed = Watch("PERFORMANCE", regressions, "model_name").where(F.col("severity").isin(*URGENT))

@@ -5,17 +5,21 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant, ticks_between
-from tallyhouse.functions.numbers import mean, or_zero, pct
+from tallyhouse.functions.dates import clock_ticks, instant, ticks_between
+from tallyhouse.functions.numbers import mean, pct
+from tallyhouse.functions.text import qualified
 from tallyhouse.functions.tiers import above, first_match
-from tallyhouse.operators.graph import transitive_closure
+from tallyhouse.operators.graph import chain_roots
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import with_next_time
+from tallyhouse.operators.ranking import rank_rows, with_next_time
 from tallyhouse.sources.feeds import global_list
+from tallyhouse.sources.files import materialize
 
 MODEL_FAILURES = ("FAIL", "ERROR")
 RUN_FAILURES = ("FAILED", "ERROR")
 TASK_FAILURES = {"UNHEALTHY": 5, "DEGRADED": 0}
+FULL_BUILD_MODELS = 10
+STREAM_WARNING_HOURS = 24
 DEFAULT_SCOPE = "DEFAULT"
 FALLBACK_WAREHOUSE = "WH_FALLBACK"
 
@@ -30,8 +34,8 @@ def run_status() -> Column:
     return first_match(statuses, "SUCCESS")
 
 
-def finalize(build_runs: DataFrame) -> DataFrame:
-    """Each run's status, duration and model counts. An entry that was logged twice counts once."""
+def finalize(build_runs: DataFrame, *others: Column) -> DataFrame:
+    """Each run's status, duration, model counts and ``others``. An entry that was logged twice counts once."""
     outcomes = F.transform(_entries(), lambda entry: F.struct(entry["model_name"], entry["status"].alias("status")))
 
     def count(*statuses: str) -> Column:
@@ -47,6 +51,7 @@ def finalize(build_runs: DataFrame) -> DataFrame:
         count(*MODEL_FAILURES).alias("models_failed"),
         count("SKIPPED").alias("models_skipped"),
         ticks_between("second", "run_started_at", "run_ended_at").alias("duration_seconds"),
+        *others,
     )
 
 
@@ -84,6 +89,40 @@ def recoveries(runs: DataFrame) -> DataFrame:
     )
 
 
+def restarts(build_runs: DataFrame, full_build_models: int) -> DataFrame:
+    """Each run as a FULL_BUILD or, going by its size, a SELECTIVE_RETRY, which is numbered within its project."""
+    listed = {"models_executed": _entries(), "failed_models": _failed_entries()}
+    names = [F.when(F.size(_names(e)) > 0, F.array_join(_names(e), ", ")).alias(name) for name, e in listed.items()]
+    run_type = F.when(F.col("models_run") < full_build_models, "SELECTIVE_RETRY").otherwise("FULL_BUILD")
+    columns = ["run_id", "project_name", "run_started_at", "run_status", "models_run", "models_failed"]
+    typed = materialize(finalize(build_runs, *names).select(*columns, run_type.alias("run_type"), *listed), "runs")
+    retries = typed.where(F.col("run_type") == "SELECTIVE_RETRY")
+    hour = clock_ticks("hour", "run_started_at")
+    numbered = rank_rows(retries, "run_started_at", hour, within=["project_name"], ties_by=["run_id"])
+    full_builds = typed.where(F.col("run_type") == "FULL_BUILD").withColumn("retry_sequence", F.lit(1))
+    return numbered.select(*typed.columns, F.col("row_position").alias("retry_sequence")).union(full_builds)
+
+
+def batches(build_runs: DataFrame) -> DataFrame:
+    """The batch id that each run stamped on each model's rows, with the outcome that the run first logged for it."""
+    run = ["project_name", "environment", "run_started_at", "run_status"]
+    entries = build_runs.withColumn("run_status", run_status()).select("run_id", *run, F.posexplode("models"))
+    first = entries.groupBy("run_id", F.col("col.model_name").alias("model_name"), *run).agg(
+        F.min_by("col", "pos").alias("entry")
+    )
+    seconds = (F.col("entry.ended_at") - F.col("entry.started_at")).cast("decimal(18,6)")
+    return first.dropna(subset=["model_name"]).select(
+        "run_id",
+        "model_name",
+        F.md5(F.concat("run_id", "model_name")).alias("batch_id"),
+        *run,
+        F.col("entry.status").alias("model_status"),
+        "entry.materialization",
+        "entry.rows_affected",
+        seconds.cast("double").alias("execution_seconds"),
+    )
+
+
 def model_log(build_runs: DataFrame) -> DataFrame:
     """One row per entry in the runs' model logs, without exact repeats."""
     return build_runs.select("run_id", "project_name", "environment", F.inline(F.array_distinct(_entries())))
@@ -111,16 +150,12 @@ def last_runs(build_runs: DataFrame, as_of: date) -> DataFrame:
 
     A retry is only safe on the day of the failure. Later the tables that did succeed are out of date too.
     """
-
-    def names(entries: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.array_compact(entries["model_name"])))
-
     run = F.struct(
         "run_started_at",
         F.col("run_id").alias("last_run_id"),
         run_status().alias("last_run_status"),
-        names(F.filter(_entries(), lambda entry: entry["status"].isin(*MODEL_FAILURES))).alias("failed_models"),
-        names(_entries()).alias("run_models"),
+        _names(_failed_entries()).alias("failed_models"),
+        _names(_entries()).alias("run_models"),
     )
     last = build_runs.groupBy("project_name").agg(F.max(run).alias("run")).select("project_name", "run.*")
     can_retry = (
@@ -178,21 +213,30 @@ def by_task(runs: DataFrame) -> DataFrame:
 
 
 def task_chains(tasks: DataFrame) -> DataFrame:
-    """For each task of ``by_task``, the first task of its chain and how many steps it comes after that one."""
-    edges = tasks.select(F.col("task_name").alias("source"), F.col("predecessor_task").alias("target"))
-    roots = transitive_closure(edges).groupBy(F.col("source").alias("task_name")).agg(
-        F.max_by("target", "distance").alias("root_task"), F.max("distance").alias("depth")
-    )
-    chains = tasks.select("task_name", "predecessor_task").join(roots, "task_name", "left")
-    return chains.withColumns({"root_task": F.coalesce("root_task", "task_name"), "depth": or_zero("depth")})
+    """For each task of ``by_task``, the first task of its chain and how many steps it comes after that one.
+
+    A task whose predecessors lead into a cycle has neither, and is flagged.
+    """
+    links = materialize(tasks.select("task_name", "predecessor_task"), "tasks")
+    roots = chain_roots(links.toDF("node", "parent")).toDF("task_name", "root_task", "depth")
+    return links.join(roots, "task_name").withColumn("is_cyclic", F.col("root_task").isNull())
 
 
 def stream_staleness(change_streams: DataFrame, now: datetime) -> DataFrame:
-    """How long each change stream may yet go unread. Once STALE, it has lost changes and must be made anew."""
+    """How long each existing change stream may yet go unread. Once STALE, it may have lost changes."""
     hours_left = ticks_between("hour", instant(now), "stale_after")
-    statuses = {"STALE": F.col("stale_after") <= instant(now), "EXPIRING": hours_left < 24}
-    return change_streams.withColumns(
-        {"hours_until_stale": hours_left, "stream_status": first_match(statuses, "HEALTHY")}
+    statuses = {
+        "STALE": F.col("is_stale") | (F.col("stale_after") <= instant(now)),
+        "EXPIRING": hours_left < STREAM_WARNING_HOURS,
+        "UNKNOWN": hours_left.isNull(),
+    }
+    return change_streams.where(F.col("deleted_at").isNull()).select(
+        "stream_id",
+        qualified("stream_name").alias("stream_name"),
+        "is_stale",
+        "stale_after",
+        hours_left.alias("hours_until_stale"),
+        first_match(statuses, "HEALTHY").alias("stream_status"),
     )
 
 
@@ -220,3 +264,11 @@ def assign_warehouses(build_runs: DataFrame, reference_data: DataFrame, as_of: d
 
 def _entries() -> Column:
     return F.coalesce(F.array_compact("models"), F.array())
+
+
+def _failed_entries() -> Column:
+    return F.filter(_entries(), lambda entry: entry["status"].isin(*MODEL_FAILURES))
+
+
+def _names(entries: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(entries["model_name"])))

@@ -11,7 +11,7 @@ from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import trailing_rows
 from tallyhouse.plans.monitoring.performance import SLA_SECONDS, successful_models
-from tallyhouse.plans.monitoring.statements import start_date, started_since
+from tallyhouse.plans.monitoring.statements import start_date, started_on, started_since
 
 REGRESSION_PCT = 20
 DEVIATIONS = {"CRITICAL": 3, "HIGH": 2, "MEDIUM": 1}
@@ -29,7 +29,7 @@ def regressions(builds: DataFrame, as_of: date) -> DataFrame:
 
 def sudden_slowdowns(builds: DataFrame, now: datetime, hours: int = 4) -> DataFrame:
     """The check for during the day: models that in the last hours broke out of their usual spread, or their SLA."""
-    periods = _against_baseline(builds, now.date(), since=now - timedelta(hours=hours))
+    periods = _against_baseline(started_on(builds, None, now.date()), now.date(), since=now - timedelta(hours=hours))
     over_sla, slower = F.col("recent_seconds") > SLA_SECONDS, settled(F.col("percent_slower"))
     severities = {"CRITICAL": over_sla & (slower > 50), "HIGH": slower > 100, "MEDIUM": slower > 50}
     slow = periods.where(F.isnotnull("baseline_stddev") & (over_sla | _is_beyond(2)))
@@ -38,7 +38,7 @@ def sudden_slowdowns(builds: DataFrame, now: datetime, hours: int = 4) -> DataFr
 
 def outliers(builds: DataFrame, as_of: date) -> DataFrame:
     """Single builds since yesterday that took far longer than their model's mean of the last two weeks."""
-    fortnight = started_since(successful_models(builds), days_before(as_of, 14))
+    fortnight = started_on(successful_models(builds), days_before(as_of, 14), as_of)
     usual = fortnight.groupBy("model_name").agg(
         F.avg("elapsed_ms").alias("mean"), F.stddev("elapsed_ms").alias("spread")
     )

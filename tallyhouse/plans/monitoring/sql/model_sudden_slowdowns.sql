@@ -9,6 +9,8 @@ FROM (
     GROUP BY 1 HAVING count(*) > 1
 ) JOIN (
     SELECT model_name, avg(runtime_seconds) AS recent_seconds, count(*) AS recent_runs
-    FROM model_executions WHERE status = 'SUCCESS' AND start_time >= TIMESTAMP '2025-06-26 19:00:00' GROUP BY 1
+    FROM model_executions
+    WHERE status = 'SUCCESS' AND start_time >= TIMESTAMP '2025-06-26 19:00:00' AND start_time < TIMESTAMP '2025-06-27'
+    GROUP BY 1
 ) USING (model_name)
 WHERE recent_seconds > least(300, baseline_seconds + 2 * spread)

@@ -1,17 +1,18 @@
 """Recognizes model builds, data tests, errors and schema changes in the raw statement log.
 
 These are the only models that search statement texts, which is the costly part of monitoring. Each takes one scan
-and no shuffle.
+and no shuffle, and ``classified`` does the work of all in the same scan.
 """
 
 from collections.abc import Mapping
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.dates import instant
+from tallyhouse.functions.dates import instant, on_days
 from tallyhouse.functions.text import OBJECT_NAME, ascii_lower, first_capture, mentions, name_after, unqualified
 from tallyhouse.functions.tiers import first_match
 
@@ -50,6 +51,16 @@ DDL_TYPES = (
 MESSAGE_PREVIEW_LENGTH = 200
 
 
+class _Kind(NamedTuple):
+    """Which statements are of a kind, and what is told about them."""
+
+    condition: Column
+    columns: list[Column | str]
+
+    def of(self, statements: DataFrame) -> DataFrame:
+        return statements.where(self.condition).select(self.columns)
+
+
 def succeeded() -> Column:
     return F.col("execution_status") == "SUCCESS"
 
@@ -66,12 +77,63 @@ def started_since(statements: DataFrame, moment: date | datetime) -> DataFrame:
     return statements.where(F.col("start_time") >= instant(moment))
 
 
+def started_on(statements: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    return statements.where(on_days("start_time", first, last))
+
+
 def model_builds(statements: DataFrame) -> DataFrame:
     """Statements that wrote a table or view, with the model that each wrote and the qualified names that it read."""
+    is_build, columns = _build()
+    return statements.where(is_build).withColumn("node_id", evaluated_once(_name_written())).select(columns)
+
+
+def data_tests(statements: DataFrame) -> DataFrame:
+    """Queries that look for offending rows. One passes if it finds none, and has errored if it couldn't run."""
+    return _data_test().of(statements)
+
+
+def errors(
+    statements: DataFrame, code_patterns: Mapping[str, str] | None = None, categories: dict = ERROR_CATEGORIES
+) -> DataFrame:
+    """Failed statements, with the kind of error and the object concerned.
+
+    The kind goes by the message, unless the error code fits one of the LIKE patterns that are mapped to a category.
+    """
+    return _error(code_patterns or {}, categories).of(statements)
+
+
+def schema_changes(statements: DataFrame) -> DataFrame:
+    """Attempts to create, alter, rename or drop an object, graded by how likely they are to break its readers."""
+    return _schema_change().of(statements)
+
+
+def with_locked_table(statements: DataFrame) -> DataFrame:
+    """Add ``locked_table``: what a statement that waited for a lock wanted to change."""
+    table = F.coalesce(name_after("query_text", r"update|delete\s+from|(?:merge|insert)\s+into"), F.lit("Unknown"))
+    return statements.withColumn("locked_table", F.when(F.col("transaction_blocked_time") > 0, table))
+
+
+def classified(statements: DataFrame) -> DataFrame:
+    """The log without its texts, but with all that they tell: ``locked_table``, and a column for ``of_kind``."""
+    kinds = {"build": _build(), "test": _data_test(), "error": _error({}, ERROR_CATEGORIES), "change": _schema_change()}
+    named = with_locked_table(statements).withColumn("node_id", F.when(kinds["build"].condition, _name_written()))
+    told = {name: F.when(kind.condition, F.struct(*kind.columns)) for name, kind in kinds.items()}
+    return named.withColumns(told).drop("node_id", "query_text", "error_message", "query_tag")
+
+
+def of_kind(log: DataFrame, kind: str) -> DataFrame:
+    """From a ``classified`` log, the rows of ``model_builds``, ``data_tests``, ``errors`` or ``schema_changes``."""
+    return log.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+
+
+def _name_written() -> Column:
+    return name_after("query_text", "table", "view", "into")
+
+
+def _build() -> _Kind:
     # The name is captured in a lookahead, so that a keyword that is itself part of a name is still found.
     names_read = F.regexp_extract_all("query_text", F.lit(rf"(?i)(?<!\w)(?:from|join)\s+(?=({OBJECT_NAME}))"))
-    builds = statements.where((succeeded() | failed()) & mentions("query_text", *BUILD_PHRASES))
-    return builds.withColumn("node_id", evaluated_once(name_after("query_text", "table", "view", "into"))).select(
+    columns = [
         "query_id",
         "start_time",
         "schema_name",
@@ -84,36 +146,33 @@ def model_builds(statements: DataFrame) -> DataFrame:
         "bytes_written",
         F.col("total_elapsed_time").alias("elapsed_ms"),
         F.filter(F.array_distinct(names_read), lambda name: name.contains(".")).alias("names_read"),
-    )
+    ]
+    return _Kind((succeeded() | failed()) & mentions("query_text", *BUILD_PHRASES), columns)
 
 
-def data_tests(statements: DataFrame) -> DataFrame:
-    """Queries that look for offending rows. One passes if it finds none, and has errored if it couldn't run."""
+def _data_test() -> _Kind:
     text, rows = "query_text", F.col("rows_produced")
     is_test = mentions(text, "data_test") | (mentions(text, "count(*)") & mentions(text, ("where", "not")))
     outcomes = {"PASSED": succeeded() & (rows == 0), "FAILED": succeeded() & (rows > 0), "ERRORED": failed()}
-    return statements.where((F.col("query_type") == "SELECT") & is_test).select(
+    columns = [
         "query_id",
         "start_time",
         _classify(text, TEST_TYPES, "generic").alias("test_type"),
         ascii_lower(first_capture(text, r"(?i)from\s+(\w+\.\w+)")).alias("tested_table"),
         first_match(outcomes).alias("outcome"),
         F.col("total_elapsed_time").alias("elapsed_ms"),
-    )
+    ]
+    return _Kind((F.col("query_type") == "SELECT") & is_test, columns)
 
 
-def errors(statements: DataFrame, code_patterns: Mapping[str, str] | None = None) -> DataFrame:
-    """Failed statements, with the kind of error and the object concerned.
-
-    The kind goes by the message, unless the error code fits one of the LIKE patterns that are mapped to a category.
-    """
-    by_code = [F.when(F.col("error_code").like(pattern), name) for pattern, name in (code_patterns or {}).items()]
+def _error(code_patterns: Mapping[str, str], categories: dict) -> _Kind:
+    by_code = [F.when(F.col("error_code").like(pattern), name) for pattern, name in code_patterns.items()]
     affected_object = F.coalesce(
         name_after("query_text", "table", "view"),
         first_capture("error_message", r"(?i)object\s+'([^']+)'"),
         F.lit("Unknown"),
     )
-    return statements.where(failed()).select(
+    columns = [
         "query_id",
         F.col("start_time").alias("error_time"),
         "user_name",
@@ -121,17 +180,18 @@ def errors(statements: DataFrame, code_patterns: Mapping[str, str] | None = None
         "schema_name",
         "query_type",
         "error_code",
-        F.coalesce(*by_code, _classify("error_message", ERROR_CATEGORIES, "OTHER")).alias("error_category"),
+        F.coalesce(*by_code, _classify("error_message", categories, "OTHER")).alias("error_category"),
         affected_object.alias("affected_object"),
         F.substring("error_message", 1, MESSAGE_PREVIEW_LENGTH).alias("message_preview"),
+        mentions("error_message", "insufficient privileges").alias("lacks_privileges"),
         "role_name",
         "warehouse_size",
         "total_elapsed_time",
-    )
+    ]
+    return _Kind(failed(), columns)
 
 
-def schema_changes(statements: DataFrame) -> DataFrame:
-    """Attempts to create, alter, rename or drop an object, graded by how likely they are to break its readers."""
+def _schema_change() -> _Kind:
     words = F.split("query_type", "_")
     operation, target = F.get(words, 0), F.get(words, 1)
     is_alter = operation == "ALTER"
@@ -141,7 +201,7 @@ def schema_changes(statements: DataFrame) -> DataFrame:
         "MEDIUM": is_alter,
     }
     name = name_after("query_text", r"(?:table|view|schema)(?:\s+if\s+(?:not\s+)?exists)?")
-    return statements.where(F.col("query_type").isin(*DDL_TYPES)).select(
+    columns = [
         "query_id",
         F.col("start_time").alias("change_time"),
         "user_name",
@@ -150,7 +210,9 @@ def schema_changes(statements: DataFrame) -> DataFrame:
         F.when(target == "COLUMN", "OTHER").otherwise(target).alias("object_type"),
         F.coalesce(name, F.lit("UNKNOWN")).alias("affected_object"),
         first_match(severities, "LOW").alias("severity"),
-    )
+        F.when(operation == "RENAME", name_after("query_text", r"\bto")).alias("new_name"),
+    ]
+    return _Kind(F.col("query_type").isin(*DDL_TYPES), columns)
 
 
 def _classify(text: str, phrases: dict, otherwise: str) -> Column:

@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_before
+from tallyhouse.functions.dates import days_before, on_days
 from tallyhouse.functions.numbers import GIB, pct
-from tallyhouse.functions.text import unqualified
+from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.tiers import above
-from tallyhouse.operators.ranking import magnitude_band, rank_rows
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.graph import chain_roots
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import magnitude_band, rank_rows, with_next_time
 from tallyhouse.operators.series import trailing_rows
 from tallyhouse.plans.monitoring.performance import successful_models
+from tallyhouse.plans.monitoring.statements import started_on, succeeded
+from tallyhouse.sources.files import materialize
 
 USD_PER_TIB_MONTH = 23
 SIZE_TIERS_BYTES = {"LARGE": 10 * GIB, "MEDIUM": GIB, "SMALL": 100 * 2**20}
@@ -56,25 +61,58 @@ def by_size_tier(inventory: DataFrame) -> DataFrame:
 
 
 def table_activity(schema_changes: DataFrame, builds: DataFrame, as_of: date) -> DataFrame:
-    """The tables that were created or altered and not dropped since. One that no build ever wrote is an ORPHAN."""
-    is_table_change = (F.col("execution_status") == "SUCCESS") & (F.col("object_type") == "TABLE")
-    last = F.max(F.struct("change_time", "query_id", "ddl_operation"))
-    tables = (
-        schema_changes.where(is_table_change & (F.col("affected_object") != "UNKNOWN"))
-        .groupBy(unqualified("affected_object").alias("table_name"))
-        .agg(last["change_time"].alias("last_altered"), last["ddl_operation"].alias("last_operation"))
-        .where(~F.col("last_operation").isin("DROP", "RENAME"))
+    """The tables, by qualified name, that the log created, altered or renamed and that exist on the business day.
+
+    A table keeps its builds when it is renamed, and loses them when it is dropped. One that no build ever wrote is an
+    ORPHAN once it is as old as a stale table.
+    """
+    events = materialize(_table_events(schema_changes, builds).where(on_days("time", None, as_of)), "table-events")
+    # A stint is the time for which a table bears a name. A rename ends one stint and leads on to another.
+    followed = with_next_time(events, ["name"], "time", F.col("ends"), "until")
+    stints = followed.where(~F.col("ends")).groupBy(F.struct("name", "until").alias("node"), "renamed_from").agg(
+        F.max("altered").alias("altered"), F.max("built").alias("built")
+    )
+    stints = materialize(stints, "table-stints")
+    renames = stints.where(F.isnotnull("renamed_from")).groupBy("renamed_from").agg(F.min("node"))
+    lives = lookup(stints, chain_roots(renames.toDF("node", "parent")), ["node"], nulls_match=True)
+    last_stint = F.coalesce("root", "node")
+    tables = lives.where(last_stint["until"].isNull()).groupBy(last_stint["name"].alias("table_name")).agg(
+        F.max("altered").alias("last_altered"), F.max("built").alias("last_built")
     )
-    built = successful_models(builds).groupBy(F.col("model_name").alias("table_name"))
     days_inactive = F.datediff(F.lit(as_of), F.coalesce("last_built", "last_altered"))
-    status = F.when(F.isnull("last_built"), "ORPHAN").otherwise(above(days_inactive, INACTIVE_DAYS, "ACTIVE"))
-    return tables.join(built.agg(F.max("start_time").alias("last_built")), "table_name", "left").select(
+    status = above(days_inactive, INACTIVE_DAYS, "ACTIVE")
+    status = F.when(F.isnull("last_built") & (status == "STALE"), "ORPHAN").otherwise(status)
+    known = tables.dropna(subset=["last_altered"])
+    return known.withColumns({"days_inactive": days_inactive, "activity_status": status})
+
+
+def orphan_tables(inventory: DataFrame, builds: DataFrame, as_of: date) -> DataFrame:
+    """The catalog's base tables that nothing has built or altered for a month. Tables of one name share builds."""
+    built = started_on(builds, None, as_of).groupBy("model_name").agg(F.max("start_time").alias("last_build"))
+    tables = base_tables(inventory).withColumn("model_name", ascii_lower("table_name"))
+    last_activity, never_built = F.greatest("last_build", "last_altered"), F.isnull("last_build")
+    return lookup(tables, built, ["model_name"]).select(
+        "table_id",
+        "database_name",
+        "schema_name",
         "table_name",
-        "last_altered",
-        "last_built",
-        days_inactive.alias("days_inactive"),
-        status.alias("activity_status"),
-    )
+        "size_bytes",
+        "last_build",
+        last_activity.alias("last_activity"),
+        F.datediff(F.lit(as_of), last_activity).alias("days_inactive"),
+        F.when(never_built, "ORPHAN").otherwise("STALE").alias("activity_status"),
+        F.when(never_built, "MEDIUM").otherwise("LOW").alias("severity"),
+    ).where(F.col("days_inactive") > INACTIVE_DAYS["STALE"])
+
+
+def base_tables(inventory: DataFrame) -> DataFrame:
+    return inventory.where(F.col("table_type") == "BASE TABLE")
+
+
+def database_sizes(volume_readings: DataFrame) -> DataFrame:
+    """Each database's bytes on each day that it was measured, from the readings of its volumes, repeats once."""
+    readings = volume_readings.dropna(subset=["size_bytes"]).distinct()
+    return readings.groupBy("database_name", "usage_date").agg(F.sum("size_bytes").alias("size_bytes"))
 
 
 def daily_growth(readings: DataFrame) -> DataFrame:
@@ -101,3 +139,21 @@ def forecast(readings: DataFrame, as_of: date) -> DataFrame:
         monthly_cost(size + growth * horizon).alias(f"forecast_{horizon}d_cost_usd"),
         above(growth, GROWTH_GB_PER_DAY, "MINIMAL").alias("growth_status"),
     )
+
+
+def _table_events(schema_changes: DataFrame, builds: DataFrame) -> DataFrame:
+    """What happened to each name and when. A rename ends the old name's stint, and alters the table of the new name."""
+    is_known_table = (F.col("object_type") == "TABLE") & (F.col("affected_object") != "UNKNOWN")
+    changes = schema_changes.where(succeeded() & is_known_table).withColumnRenamed("change_time", "time")
+    name, new_name, time = ascii_lower("affected_object"), ascii_lower("new_name"), F.col("time")
+    in_same_schema = F.concat(F.regexp_extract(name, r"^(.*\.)", 1), new_name)
+    ends = (F.col("ddl_operation") == "DROP") | new_name.isNotNull()
+    changed = changes.select(name.alias("name"), time, ends.alias("ends"), time.alias("altered"))
+    renamed = changes.where(new_name.isNotNull()).select(
+        F.when(new_name.contains("."), new_name).otherwise(in_same_schema).alias("name"),
+        time,
+        time.alias("altered"),
+        F.struct(name.alias("name"), time.alias("until")).alias("renamed_from"),
+    )
+    built = successful_models(builds).select(ascii_lower("node_id").alias("name"), F.col("start_time").alias("time"))
+    return union_all([changed, renamed, built.withColumn("built", time)]).fillna(False, ["ends"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import exists
+from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 
 
@@ -20,9 +21,11 @@ class Feeds(dict[str, DataFrame]):
         self.spark = spark
         self.source_dir = source_dir
 
-    def has(self, name: str) -> bool:
-        """Whether an optional feed was supplied or lies in the folder."""
-        return name in self or bool(self.source_dir) and exists(self.spark, f"{self.source_dir}/{name}.parquet")
+    def or_empty(self, name: str) -> DataFrame:
+        """An optional feed, without rows if it was not supplied and doesn't lie in the folder."""
+        if name in self or self.source_dir and exists(self.spark, f"{self.source_dir}/{name}.parquet"):
+            return self[name]
+        return literal_rows(self.spark, [], FEED_SCHEMAS[name])
 
     def __missing__(self, name: str) -> DataFrame:
         if self.source_dir is None:

@@ -77,9 +77,14 @@ FEED_SCHEMAS = {
         log_text string""",
     # The feeds below are optional. Only the reports and alert rules on their own subjects need them.
     "login_history": """
-        login_id string, login_time timestamp_ntz, user_name string, client_address string, is_success boolean""",
-    "table_inventory": "table_name string, row_count bigint, size_bytes bigint, last_built timestamp_ntz",
-    "storage_daily": "usage_date date, database_name string, size_bytes bigint",
+        login_id bigint, login_time timestamp_ntz, user_name string, client_address string, client_type string,
+        auth_method string, is_success boolean, error_message string""",
+    "table_inventory": """
+        table_id bigint, database_name string, schema_name string, table_name string, table_type string,
+        row_count bigint, size_bytes bigint, created_at timestamp_ntz, last_altered timestamp_ntz""",
+    "storage_daily": "usage_date date, volume_id bigint, database_name string, size_bytes bigint",
     "warehouse_events": "event_time timestamp_ntz, warehouse_name string, event_name string, event_reason string",
-    "change_streams": "stream_name string, stale_after timestamp_ntz",
+    "change_streams": """
+        stream_id bigint, database_name string, schema_name string, stream_name string, source_table_id bigint,
+        is_stale boolean, stale_after timestamp_ntz, deleted_at timestamp_ntz""",
 }

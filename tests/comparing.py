@@ -30,10 +30,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> int:
+    """Returns the number of rows compared."""
     columns, rows = run_sql(sql, source_dir)
     assert result.columns == columns, f"{result.columns} != {columns}"
     assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def _same(found, wanted) -> bool:

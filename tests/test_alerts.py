@@ -24,7 +24,9 @@ def rules():
 def test_a_fired_rule_is_stored_once_with_its_worst_severity_and_evidence(warehouse, rules):
     history = AlertHistory(warehouse)
     history.record(rules, NOW)
-    assert rows_of(history.record(rules, NOW), "alert_name", "severity", "hit_count", "affected_objects", "status") == [
+    alerts = history.with_affected_objects(history.record(rules, NOW))
+    assert rows_of(history.subjects.read(), "subject", "hit_count") == [("a", 2), ("b", 1), ("b", 1), (None, 1)]
+    assert rows_of(alerts, "alert_name", "severity", "hit_count", "affected_objects", "status") == [
         ("dear", "HIGH", 4, ["a", "b"], "OPEN"),
         ("noticeable", "MEDIUM", 1, ["b"], "OPEN"),
     ]
@@ -49,53 +51,62 @@ def test_every_infrastructure_rule_fires_on_what_it_watches(tmp_path, warehouse)
     def many(count: int, name: str, at: str, **columns) -> list[dict]:
         return [statement(f"{name}{n}", at=at, warehouse_name=name, user_name=name, **columns) for n in range(count)]
 
+    queued = {"queued_overload_time": 61_000, "queued_provisioning_time": 0, "queued_repair_time": 0}
+    refused = {"user_name": "guess", "is_success": False, "login_time": "2025-06-26 09:00"}
     failing_run = {"project_name": "p", "task_name": "nightly", "models": [{"model_name": "m", "status": "FAIL"}]}
     failing_run |= {"scheduled_time": "2025-06-26 01:00", "run_started_at": "2025-06-26 01:00"}
     feeds = source_folder(
         tmp_path,
         query_history=[
-            *many(1, "busy", "2025-06-26 20:00", total_elapsed_time=3_000_000, queued_overload_time=61_000),
+            *many(1, "busy", "2025-06-26 20:00", total_elapsed_time=3_000_000, **queued),
             *many(51, "burst", "2025-06-26 03:00"),
             *many(1, "spill", "2025-06-26 12:00", bytes_spilled_to_remote_storage=2 * GIB),
             *many(1, "lock", "2025-06-26 12:00", query_text="update s.t set a = 1", transaction_blocked_time=31_000),
             *many(1, "dropper", "2025-06-21 12:00", query_type="DROP_TABLE"),
             *many(1, "long ago", "2025-06-01 12:00", query_type="DROP_TABLE", queued_overload_time=99_000),
+            *many(51, "tomorrow", "2025-06-27 00:00", query_type="DROP_TABLE", **queued),
         ],
         # The logins are made up for the test.
-        login_history=[{"user_name": "guess", "is_success": False, "login_time": "2025-06-26 09:00"}] * 4,
-        table_inventory=[{"table_name": "huge", "size_bytes": 51 * GIB}, {"table_name": "ok", "size_bytes": 10 * GIB}],
+        login_history=[refused | {"login_id": number % 4} for number in range(8)],
+        table_inventory=[
+            {"table_name": "huge", "size_bytes": 51 * GIB, "table_type": "BASE TABLE"},
+            {"table_name": "ok", "size_bytes": 10 * GIB, "table_type": "BASE TABLE"},
+        ],
         storage_daily=[
             {"database_name": "db", "usage_date": "2025-06-25", "size_bytes": 0},
-            {"database_name": "db", "usage_date": "2025-06-26", "size_bytes": 7 * GIB},
+            {"database_name": "db", "usage_date": "2025-06-26", "size_bytes": 13 * GIB},
         ],
         change_streams=[
-            {"stream_name": "lost", "stale_after": "2025-06-26 23:00"},
+            {"stream_name": "lost", "is_stale": True},
+            {"stream_name": "soon", "stale_after": "2025-06-27 22:59"},
             {"stream_name": "safe", "stale_after": "2025-06-27 23:00"},
         ],
         build_runs=[failing_run | {"run_id": "r", "run_ended_at": "2025-06-26 01:06"}],
     )
-    alerts = infrastructure.publish(feeds, warehouse, NOW)
+    alerts = infrastructure.publish(feeds, warehouse, NOW.date())
     assert [(a.severity, a.alert_name, a.subject) for a in alerts.collect()] == [
-        ("CRITICAL", "long_wait", "busy"),
-        ("CRITICAL", "remote_spill", "spill"),
-        ("CRITICAL", "destructive_operation", "dropper"),
-        ("CRITICAL", "rapid_growth", "db"),
-        ("CRITICAL", "stale_stream", "lost"),
-        ("CRITICAL", "high_queue_time", "busy"),
-        ("HIGH", "high_concurrency", "burst"),
-        ("HIGH", "lock_contention", "s.t"),
-        ("HIGH", "large_table", "huge"),
-        ("HIGH", "high_utilization", "busy"),
-        ("MEDIUM", "failed_logins", "guess"),
-        ("MEDIUM", "off_hours_access", "burst"),
-        ("MEDIUM", "costly_growth", "db"),
-        ("MEDIUM", "slow_task", "nightly"),
-        ("MEDIUM", "task_failure", "nightly"),
-        ("LOW", "low_utilization", "burst"),
+        ("CRITICAL", "LONG_WAIT_TIME", "busy0"),
+        ("CRITICAL", "REMOTE_SPILL", "spill"),
+        ("CRITICAL", "DESTRUCTIVE_OPERATION", "dropper"),
+        ("CRITICAL", "RAPID_GROWTH", "db"),
+        ("CRITICAL", "STALE_STREAM", "lost"),
+        ("CRITICAL", "HIGH_QUEUE_TIME", "busy"),
+        ("HIGH", "HIGH_CONCURRENCY", "burst"),
+        ("HIGH", "LOCK_CONTENTION", "s.t"),
+        ("HIGH", "LARGE_TABLE", "huge"),
+        ("HIGH", "STREAM_WARNING", "soon"),
+        ("HIGH", "HIGH_UTILIZATION", "busy"),
+        ("MEDIUM", "MULTIPLE_FAILED_LOGINS", "guess"),
+        ("MEDIUM", "OFF_HOURS_ACCESS", "burst"),
+        ("MEDIUM", "HIGH_COST_PROJECTION", "db"),
+        ("MEDIUM", "SLOW_TASK", "nightly"),
+        ("MEDIUM", "TASK_FAILURE", "nightly"),
+        ("LOW", "LOW_UTILIZATION", "burst"),
     ]
     assert ("TASK", 1, 0, 2, 0, "CRITICAL", "CRITICAL") in rows_of(warehouse.read(infrastructure.SCORECARD))
 
 
 def test_a_quiet_platform_has_no_alerts_and_a_healthy_scorecard(tmp_path, warehouse):
-    assert infrastructure.publish(source_folder(tmp_path, query_history=[statement("q")]), warehouse, NOW).isEmpty()
+    feeds = source_folder(tmp_path, query_history=[statement("q")])
+    assert infrastructure.publish(feeds, warehouse, NOW.date()).isEmpty()
     assert rows_of(warehouse.read(infrastructure.SCORECARD), "overall_status") == [("HEALTHY",)] * 5

@@ -19,6 +19,8 @@ from tallyhouse.plans.monitoring import (
 )
 from tallyhouse.plans.monitoring.jobs import monitoring_mart_refresh
 from tallyhouse.portable_sql import sql_files, standalone_sql
+from tallyhouse.session import changed_settings
+from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
 from tests.making import feed, frame, rows_of, statement
 
@@ -211,7 +213,7 @@ def test_failed_logins_pile_up_on_users_and_addresses_also_unknown_ones():
 
 def test_equally_large_tables_share_a_rank_but_not_their_running_share():
     sizes = {"b": 25, "a": 25, "large": 40, "small": 10, "view": None}
-    inventory = feed("table_inventory", *[{"table_name": name, "size_bytes": size} for name, size in sizes.items()])
+    inventory = frame("table_name string, size_bytes bigint, last_built timestamp_ntz", *sizes.items())
     ranked = rows_of(storage.size_pareto(inventory, TODAY), "size_rank", "table_name", "cumulative_pct")
     assert ranked == [(1, "large", 40.0), (2, "a", 65.0), (2, "b", 90.0), (4, "small", 100.0)]
 
@@ -223,8 +225,17 @@ def test_storage_is_projected_from_the_recent_growth_only():
     assert rows_of(forecast, "current_gb", "forecast_30d_gb", "growth_status") == [(104.0, 164.0, "RAPID")]
 
 
-def test_the_refresh_stores_what_the_single_reports_return(spark, small_dir, warehouse):
-    refreshed = monitoring_mart_refresh(spark, small_dir, warehouse.folder).collect()
+def test_the_refresh_scans_the_log_once_and_stores_what_the_reports_return(spark, small_dir, warehouse, monkeypatch):
+    plans, publish = [], Warehouse.publish
+
+    def watched(target, name, rows, spec):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return publish(target, name, rows, spec)
+
+    monkeypatch.setattr(Warehouse, "publish", watched)
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        refreshed = monitoring_mart_refresh(spark, small_dir, warehouse.folder).collect()
+    assert "".join(plans).count("query_history.parquet") == 1
     assert {table.status for table in refreshed} == {"SUCCESS"}
     stated = [table for table in refreshed if table.model_name in sql_files()]
     assert len(stated) > 25
