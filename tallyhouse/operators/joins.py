@@ -42,19 +42,18 @@ def latest_slice(rows: DataFrame, column: str) -> DataFrame:
 
 
 def join_children(
-    parents: DataFrame, children: DataFrame, key: str, child_ids: Sequence[str], crowded: Sequence = ()
+    parents: DataFrame, children: DataFrame, key: str, child_ids: Sequence[str], crowded: DataFrame | None
 ) -> DataFrame:
-    """Left join from parents to their children, spreading the children of ``crowded`` keys over all tasks.
+    """Left join from parents to their children, spreading the children of each ``crowded`` key over its ``salts``.
 
     Adaptive execution cannot split the optional side of an outer join, so crowded keys are salted: their parent row
     is copied once per salt, and each child meets one copy.
     """
-    if not crowded:
+    if crowded is None:
         return parents.join(children, key, "left")
-    is_crowded = F.col(key).isin(*crowded)
-    salts = F.when(is_crowded, int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    spread = children.withColumn("_salt", F.pmod(F.xxhash64(*child_ids), salts).cast("int"))
+    salts = F.coalesce("salts", F.lit(1))
+    copies = lookup(parents, crowded, [key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = lookup(children, crowded, [key]).withColumn("_salt", F.pmod(F.xxhash64(*child_ids), salts)).drop("salts")
     # A crowded key has children, so a copy that met none is not a childless parent.
-    spare_copy = F.coalesce(is_crowded, F.lit(False)) & F.col(child_ids[0]).isNull()
-    return copies.join(spread, [key, "_salt"], "left").where(~spare_copy).drop("_salt")
+    spare_copy = F.col("salts").isNotNull() & F.col(child_ids[0]).isNull()
+    return copies.join(spread, [key, "_salt"], "left").where(~spare_copy).drop("_salt", "salts")

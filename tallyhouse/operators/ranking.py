@@ -13,7 +13,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import clock_ticks
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.skew import is_small, sample_per_task
+from tallyhouse.operators.skew import sample_per_task
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -78,8 +78,6 @@ def _cut_large_bands(banded: DataFrame, within: Sequence[str], ties_by: Sequence
 
     The rows that tie with a cut form a stretch of their own. They share one rank, however many pieces they fill.
     """
-    if is_small(banded):
-        return banded.withColumns({"_stretch": F.lit(0), "_piece": F.lit(0)})
     key, value, row = [*within, "_band"], F.col("_order"), F.struct("_order", *ties_by)
     cuts = sample_per_task(banded, row, 1).groupBy(key).agg(F.collect_set(row).alias("_cuts"))
 

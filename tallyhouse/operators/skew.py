@@ -5,19 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 
-# Below this input size even the largest key fits one task, and sampling would cost more than it saves.
-SMALL_INPUT_BYTES = 64 * 2**20
 ROWS_PER_TASK = 500_000
-MAX_CROWDED_KEYS = 1_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind a DataFrame are small, going by Spark's statistics and without running it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < SMALL_INPUT_BYTES
-
-
 def sample_per_task(rows: DataFrame, row_id: ColumnOrName, count: int) -> DataFrame:
     """About ``count`` rows out of each task's worth.
 
@@ -27,10 +18,11 @@ def sample_per_task(rows: DataFrame, row_id: ColumnOrName, count: int) -> DataFr
     return rows.where(F.abs(F.xxhash64(row_id) / 2.0**63) <= count / ROWS_PER_TASK)
 
 
-def crowded_keys(children: DataFrame, key: str, child_id: str) -> list:
-    """Estimate which keys have more children than one task should join. A key that is missed is still joined whole."""
-    if is_small(children):
-        return []
+def crowded_keys(children: DataFrame, key: str, child_id: str) -> DataFrame:
+    """Every key that seems to have more children than one task should join, with the ``salts`` to spread them over.
+
+    Each salt gets a tenth of a task's worth, as several may fall to one task. A key that is missed is joined whole.
+    """
     sampled = min(_SAMPLED_ROWS_PER_TASK, ROWS_PER_TASK)
     counts = sample_per_task(children, child_id, sampled).dropna(subset=[key]).groupBy(key).count()
-    return [row[key] for row in counts.where(F.col("count") > sampled).orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)]
+    return counts.where(F.col("count") > sampled).select(key, F.ceil(F.col("count") * 10 / sampled).alias("salts"))

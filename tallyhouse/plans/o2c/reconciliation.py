@@ -18,6 +18,7 @@ from tallyhouse.operators.skew import crowded_keys
 from tallyhouse.plans.customers.master import CUSTOMER_ATTRIBUTES
 from tallyhouse.plans.o2c import staging
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.files import materialize
 
 NOT_INVOICED, NOT_PAID = "NOT_INVOICED", "NOT_PAID"
 MART_KEY = ("order_key", "invoice_key", "payment_key")
@@ -56,12 +57,7 @@ def trace_orders(orders: DataFrame, invoices: DataFrame, payments: DataFrame) ->
 
     Payments meet invoices first, so that orders and invoices both join on the key that they are already partitioned by.
     """
-    busy_invoices = crowded_keys(payments, "invoice_key", "payment_key")
-    busy_orders = crowded_keys(invoices, "order_key", "invoice_key")
-    if busy_invoices:
-        their_orders = invoices.where(F.col("invoice_key").isin(busy_invoices)).select("order_key").dropna()
-        busy_orders += [row.order_key for row in their_orders.collect()]
-
+    busy_invoices, busy_orders = _crowded_parents(invoices, payments)
     settled = join_children(invoices, payments.drop("source_system"), "invoice_key", ["payment_key"], busy_invoices)
     paired = join_children(orders, settled.drop("source_system"), "order_key", MART_KEY[1:], busy_orders)
     return with_cycle(paired)
@@ -154,3 +150,18 @@ def daily_fact(orders: DataFrame, invoices: DataFrame, payments: DataFrame) -> D
         F.when(is_invoiced(), "INVOICED").otherwise(NOT_INVOICED).alias("invoice_status"),
         F.when(is_paid(), "PAID").otherwise("UNPAID").alias("payment_status"),
     )
+
+
+def _crowded_parents(invoices: DataFrame, payments: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """The invoices and the orders to salt, or None if nothing is crowded. A crowded invoice crowds its order too.
+
+    They are stored, so that Spark knows their size when it decides whether to broadcast them.
+    """
+    busy_invoices = crowded_keys(payments, "invoice_key", "payment_key")
+    busy_orders = crowded_keys(invoices, "order_key", "invoice_key")
+    if busy_invoices.union(busy_orders).isEmpty():
+        return None, None
+    busy_invoices = materialize(busy_invoices, "crowded-invoices")
+    their_orders = invoices.join(busy_invoices, "invoice_key").select("order_key", "salts")
+    busy_orders = busy_orders.union(their_orders).groupBy("order_key").agg(F.sum("salts").alias("salts"))
+    return busy_invoices, materialize(busy_orders, "crowded-orders")

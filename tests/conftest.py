@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,10 +59,9 @@ def configure(spark):
 
 @pytest.fixture
 def shrink_tasks(monkeypatch):
-    """Makes a few rows count as a full task, so that small inputs take the paths meant for large ones."""
+    """Makes a few rows count as a full task, so that small inputs have crowded keys."""
 
     def shrink(rows: int) -> None:
-        monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
         monkeypatch.setattr(skew, "ROWS_PER_TASK", rows)
 
     return shrink

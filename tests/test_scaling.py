@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
+from tallyhouse.operators.skew import crowded_keys
 from tallyhouse.plans.assets.reports import latest_holdings
 from tallyhouse.plans.monitoring.reports import model_regressions, warehouse_cost_daily
 from tallyhouse.plans.o2c import staging
@@ -65,6 +66,17 @@ def test_crowded_orders_and_invoices_are_spread_out_without_changing_the_mart(tm
         assert len({task for order_key, _, _, task in rows if order_key == crowded}) > 10
 
 
+def test_any_number_of_crowded_keys_is_spread_out(spark, shrink_tasks, configure):
+    shrink_tasks(10)
+    configure({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    parents = spark.range(1_300, numPartitions=2).toDF("key")
+    children = spark.range(1_200 * 60, numPartitions=2).withColumn("key", F.col("id") % 1_200)
+    paired = joins.join_children(parents, children, "key", ["id"], crowded_keys(children, "key", "id"))
+    tasks = paired.withColumn("task", F.spark_partition_id()).groupBy("key")
+    found = rows_of(tasks.agg(F.count("*"), F.count_distinct("id"), F.count_distinct("task") > 1))
+    assert found == [(key, 60, 60, True) if key < 1_200 else (key, 1, 0, False) for key in range(1_300)]
+
+
 def test_tracing_orders_reuses_the_shuffles_of_deduplication(spark, small_dir, configure):
     configure(NO_BROADCAST)
     assert plan_of(trace_orders(*staging.documents_once(Feeds(spark, small_dir), SINCE))).count("Exchange") == 5
