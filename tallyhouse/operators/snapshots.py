@@ -130,8 +130,7 @@ def snapshot(
 def keep_history(warehouse: Warehouse, name: str, extracts: DataFrame, strategy: Strategy) -> DataFrame:
     """Bring a stored history up to date and return it.
 
-    The newest extract is applied in a step of its own. Should it turn out to be faulty, as when a system is missing
-    from it, the table's previous version is the history without it.
+    The newest extract is applied in a step of its own, so that the earlier ones stay applied should it fail.
     """
     dates = extract_dates(extracts)
     if dates[:-1]:

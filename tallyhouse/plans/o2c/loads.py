@@ -26,13 +26,15 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     """Upsert the reconciliation mart by surrogate key.
 
     Nothing is deleted: once an invoice is paid, its earlier NOT_PAID row stays beside the new one, with the last run
-    that saw it in ``load_run_id``. The table isn't partitioned, because open items of every month age with each run.
+    that saw it in ``load_run_id``. Open items of every staged month age with each run, so the table is partitioned
+    coarsely, by half-year of the order. The half-years before the staged history are neither read nor rewritten.
     """
     name = "o2c_reconciliation_merged"
     batch = reconciliation.keyed_for_merge(reconciliation.reconcile_feeds(feeds, as_of))
     batch = warehouse.stamp_created(batch, name)
-    table = warehouse.table(name)
-    loads.merge(table, batch, ["reconciliation_key"], update=batch.drop(*_FIXED_AT_INSERT).columns)
+    table = warehouse.table(name, partition_by=F.concat_ws("-", F.year("order_date"), F.ceil(F.month("order_date") / 6)))
+    orders = staging.conform_orders(feeds["sales_orders"], staging.history_start(as_of))
+    loads.merge(table, batch, ["reconciliation_key"], update=batch.drop(*_FIXED_AT_INSERT).columns, origin=orders)
     return table.read()
 
 
@@ -69,12 +71,12 @@ def reload_daily_fact(
     name = "o2c_daily_fact"
     window_start = days_before(as_of, reload_days)
     table = warehouse.table(name, partition_by=loads.date_partitions("order_date", daily_from=window_start))
-    earlier_version = table.last_version()
-    since = window_start if earlier_version else staging.history_start(as_of)
+    since = window_start if table.exists() else staging.history_start(as_of)
     batch = warehouse.stamp(reconciliation.daily_fact(*staging.documents_once(feeds, since)), name)
+    before = table.read() if table.exists() else batch.limit(0)
     loads.reload_window(table, batch, ["order_key"], "order_date", window_start)
 
-    before, after = table.read(version=earlier_version), table.read()
+    after = table.read()
     warehouse.publish(f"{name}_changes", loads.load_changes(before, after, "order_date"))
     return after
 

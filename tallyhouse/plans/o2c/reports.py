@@ -115,7 +115,7 @@ def o2c_collection_status(spark: SparkSession, source_dir: str, as_of: date = BU
 
 
 def o2c_open_aging(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """Uncleared invoices by how far they are past due."""
+    """Uncleared invoice lines, each counted once, by how far they are past due."""
     return summaries.uncleared_by_age(reconcile_feeds(Feeds(spark, source_dir), as_of))
 
 

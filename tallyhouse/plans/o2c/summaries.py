@@ -200,7 +200,14 @@ def uncleared(mart: DataFrame) -> DataFrame:
 
 
 def uncleared_by_age(mart: DataFrame) -> DataFrame:
-    return uncleared(mart).groupBy(delinquency_bucket("days_past_due").alias("aging_bucket")).agg(
+    """Invoice lines with a missing or uncleared payment, each once, with what all their payments leave open."""
+    is_uncleared = F.col("reconciliation_status").isin(NOT_PAID, "OPEN")
+    invoices = mart.where(is_invoiced()).groupBy("invoice_key").agg(
+        F.bool_or(is_uncleared).alias("is_uncleared"),
+        F.max(F.when(is_uncleared, F.col("days_past_due"))).alias("days_past_due"),
+        (F.max("invoice_amount") - F.coalesce(F.sum("payment_amount"), F.lit(0))).alias("outstanding_amount"),
+    )
+    return invoices.where("is_uncleared").groupBy(delinquency_bucket("days_past_due").alias("aging_bucket")).agg(
         F.count("*").alias("row_count"),
         total("outstanding_amount").alias("total_outstanding"),
         mean("outstanding_amount").alias("avg_outstanding"),

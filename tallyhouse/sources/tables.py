@@ -2,22 +2,20 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe, and Spark cannot overwrite a folder
 that it is reading. So each write goes to a new folder, and a small version file, created last, lists the folders that
-make up the table. Nothing is deleted, which keeps earlier versions readable. A table has one writer at a time.
+make up the table. Nothing is deleted, so a scan that has begun can finish. A table has one writer at a time.
 """
 
 import json
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Collection
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.specs import TableSpec
@@ -36,7 +34,6 @@ class Version:
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
-    published_at: str = field(default_factory=lambda: utc_now().isoformat())
 
 
 class Table:
@@ -67,11 +64,6 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return Version(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{number}.json")))
 
-    def version_at(self, moment: datetime) -> int:
-        """The number of the version that was current at a moment in UTC, or 0 if there was none yet."""
-        numbers = range(1, self.last_version() + 1)
-        return bisect_right(numbers, moment, key=lambda n: datetime.fromisoformat(self.version(n).published_at))
-
     def schema(self) -> StructType:
         return StructType.fromJson(self.version().schema)
 
@@ -84,11 +76,9 @@ class Table:
             return [_WHOLE_TABLE]
         return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """Scan the table, or some of its partitions, as it is now or was in an earlier version. Version 0 is empty."""
-        if version == 0:
-            return self.read(partitions=())
-        state = self.version(version)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Scan the table, or some of its partitions, as it is now. Later writes don't change the result."""
+        state = self.version()
         schema = StructType.fromJson(state.schema)
         paths = [
             f"{self.path}/{folder}"
@@ -117,18 +107,6 @@ class Table:
         state = Version(current.number + 1, rows.schema.jsonValue(), kept | added, current.notes | notes)
         files.create_text(self.spark, f"{self.path}/versions", f"{state.number}.json", json.dumps(asdict(state)))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        if scattered := [label for label, folders in self.version().folders.items() if len(folders) > 1]:
-            self.replace(self.read(scattered).hint("rebalance"), scattered)
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that none of the last versions needs. They can be deleted while nothing is writing."""
-        states = map(self.version, range(self.last_version(), 0, -1)[:keep_versions])
-        needed = {path.split("/")[1] for state in states for paths in state.folders.values() for path in paths}
-        names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in sorted(names) if name not in needed]
-
     def _has_version(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.path}/versions/{number}.json")
 

@@ -4,44 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import hour_start
 from tallyhouse.functions.tiers import above
 from tallyhouse.operators import loads
 from tallyhouse.plans.monitoring.capacity import on_warehouses
 from tallyhouse.plans.monitoring.statements import failed
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Landing, start
+from tallyhouse.streaming.runner import Landing, start_numbered
 
 WINDOWS = "streamed_warehouse_load"
 QUEUE_ALERT_SECONDS = {"CRITICAL": 30, "HIGH": 10, "MEDIUM": 5}
+_KEY = ("warehouse_name", "window_start")
+_SUMS = ("query_count", "failed_count", "elapsed_ms", "queue_ms", "queue_count")
+_LAST_BATCH = "last_batch"
 
 
 def stream_warehouse_load(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Upsert the hourly windows that each batch changes.
+    """Add each batch of statements to the stored hourly windows.
 
     A statement is logged when it ends but counts where it started, which may be any time earlier. So no watermark
-    closes a window. The state is one small row per warehouse and hour, however many statements there are.
+    closes a window. The stream keeps no state: a late statement just has its day read and written again.
     """
-    windows = hourly_windows(landing.read(warehouse.spark, "query_history"))
-    return start(windows, store_windows, landing, warehouse, WINDOWS, output_mode="update")
-
-
-def hourly_windows(statements: DataFrame) -> DataFrame:
-    measures = {
-        "query_count": F.count("*"),
-        "failed_count": F.count_if(failed()),
-        "elapsed_ms": F.sum("total_elapsed_time"),
-        "avg_queue_seconds": F.avg("queued_overload_time") / 1000,
-        "max_queue_ms": F.max("queued_overload_time"),
-    }
-    windows = on_warehouses(statements).groupBy("warehouse_name", F.window("start_time", "1 hour"))
-    return windows.agg(*[measure.alias(name) for name, measure in measures.items()]).select(
-        "warehouse_name",
-        F.col("window.start").alias("window_start"),
-        *measures,
-        above("avg_queue_seconds", QUEUE_ALERT_SECONDS).alias("queue_alert"),
+    return start_numbered(landing.read(warehouse.spark, "query_history"), add_statements, landing, warehouse, WINDOWS)
+
+
+def add_statements(statements: DataFrame, batch_number: int, warehouse: Warehouse) -> None:
+    """The batch's number is published together with its rows, so that a replayed batch is not added twice."""
+    table = warehouse.table(WINDOWS, partition_by=F.to_date("window_start"))
+    if table.exists() and int(table.version().notes[_LAST_BATCH]) >= batch_number:
+        return
+    with loads.touched_partitions(table, _hourly_sums(statements)) as (sums, days):
+        if table.exists():
+            both = sums.unionByName(table.read(days).select(sums.columns)).groupBy(*_KEY)
+            sums = both.agg(*[F.sum(name).alias(name) for name in _SUMS], F.max("max_queue_ms").alias("max_queue_ms"))
+        queue_seconds = F.try_divide("queue_ms", "queue_count") / 1000
+        graded = {"avg_queue_seconds": queue_seconds, "queue_alert": above(queue_seconds, QUEUE_ALERT_SECONDS)}
+        table.replace(warehouse.stamp(sums.withColumns(graded), WINDOWS), days, **{_LAST_BATCH: str(batch_number)})
+
+
+def stored_windows(warehouse: Warehouse) -> DataFrame:
+    """The windows without the sums that only serve to add later batches."""
+    measures = ("query_count", "failed_count", "elapsed_ms", "avg_queue_seconds", "max_queue_ms", "queue_alert")
+    return warehouse.read(WINDOWS).select(*_KEY, *measures)
+
+
+def _hourly_sums(statements: DataFrame) -> DataFrame:
+    return on_warehouses(statements).groupBy("warehouse_name", hour_start("start_time").alias("window_start")).agg(
+        F.count("*").alias("query_count"),
+        F.count_if(failed()).alias("failed_count"),
+        F.sum("total_elapsed_time").alias("elapsed_ms"),
+        F.sum("queued_overload_time").alias("queue_ms"),
+        F.count("queued_overload_time").alias("queue_count"),
+        F.max("queued_overload_time").alias("max_queue_ms"),
     )
-
-
-def store_windows(changed: DataFrame, warehouse: Warehouse) -> None:
-    table = warehouse.table(WINDOWS, partition_by=loads.date_partitions("window_start"))
-    loads.merge(table, warehouse.stamp(changed, WINDOWS), ["warehouse_name", "window_start"])

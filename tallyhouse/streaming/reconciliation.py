@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import loads
-from tallyhouse.operators.joins import having_key, lacking_key
+from tallyhouse.operators.joins import lacking_key
 from tallyhouse.plans.o2c import staging
-from tallyhouse.plans.o2c.reconciliation import NOT_PAID, is_invoiced, reconcile, with_cycle, with_lateness
+from tallyhouse.plans.o2c.reconciliation import NOT_PAID, is_invoiced, is_paid, reconcile, with_cycle, with_lateness
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import Landing, start
 
 MART = "streamed_reconciliation"
+# The mart with nothing paid. It keeps exactly one row per invoice, however many payments come.
+UNPAID = "streamed_reconciliation_base"
 _PAYMENT_COLUMNS = ("payment_key", "payment_date", "payment_amount")
 
 
@@ -33,31 +35,32 @@ def stream_payments(
         orders = staging.orders_once(feeds["sales_orders"], since)
         invoices = staging.stage_invoices(feeds["invoices"], feeds["reference_data"], since)
         no_payments = staging.conform_payments(literal_rows(spark, [], FEED_SCHEMAS["payments"]), since)
-        table.replace(warehouse.stamp(reconcile(orders, invoices, no_payments, as_of), MART))
+        table.replace(warehouse.stamp(warehouse.publish(UNPAID, reconcile(orders, invoices, no_payments, as_of)), MART))
     payments = staging.conform_payments(landing.read(spark, "payments"), since)
     return start(payments, partial(apply_payments, as_of=as_of), landing, warehouse, MART)
 
 
 def apply_payments(payments: DataFrame, warehouse: Warehouse, as_of: date) -> None:
-    """Give each payment of a known invoice its row, in place of that invoice's NOT_PAID row or an earlier copy.
+    """Give each new payment of a known invoice its row, and remove that invoice's NOT_PAID row.
 
-    Two narrow columns are scanned to find the order months that the payments belong to, and only those are read
-    whole and rewritten.
+    Paid rows are only ever appended, after a look at the keys stored for their payment months. All that is rewritten
+    is the open invoices of the order months concerned.
     """
-    table = _mart(warehouse)
+    table, unpaid = _mart(warehouse), warehouse.read(UNPAID).where(is_invoiced())
     received = payments.select("invoice_key", *_PAYMENT_COLUMNS, "cleared_flag").distinct()
-    # The table's first version has exactly one row per invoice, however many payments have been added since.
-    invoiced = table.read(version=1).where(is_invoiced())
-    months = table.partitions_of(having_key(invoiced, payments.select("invoice_key")))
-    if not months:
-        return
-    unpaid = table.read(months, version=1).where(is_invoiced()).drop(*AUDIT_COLUMNS)
     paired = unpaid.drop(*_PAYMENT_COLUMNS).join(received, "invoice_key")
     settled = warehouse.stamp(with_lateness(with_cycle(paired), as_of).select(unpaid.columns), MART)
-
-    replaced = received.select("invoice_key", F.explode(F.array("payment_key", F.lit(NOT_PAID))).alias("payment_key"))
-    table.replace(settled.unionByName(lacking_key(table.read(months), replaced)), months)
+    with loads.touched_partitions(table, settled) as (settled, paid_months):
+        if not paid_months:
+            return
+        open_months = table.partitions_of(settled.withColumn("payment_key", F.lit(NOT_PAID)))
+        still_open = lacking_key(table.read(open_months), settled.select("invoice_key"))
+        new_rows = loads.missing_rows(table, settled, ["payment_key"], paid_months)
+        table.replace(new_rows.unionByName(still_open), open_months)
 
 
 def _mart(warehouse: Warehouse) -> Table:
-    return warehouse.table(MART, partition_by=loads.date_partitions("order_date"))
+    """Paid rows lie under their payment month, and open and unbilled ones under their order month."""
+    state = F.when(is_paid(), "paid").when(is_invoiced(), "open").otherwise("unbilled")
+    day = F.when(is_paid(), F.col("payment_date")).otherwise(F.col("order_date"))
+    return warehouse.table(MART, partition_by=F.concat_ws("-", state, F.last_day(day)))

@@ -28,22 +28,28 @@ class Landing:
 
 
 def start(
+    stream: DataFrame, apply: Callable[[DataFrame, Warehouse], None], landing: Landing, warehouse: Warehouse, name: str
+) -> StreamingQuery:
+    """Hand each batch to ``apply``, saving progress beside the tables so that both outlive the cluster."""
+    return start_numbered(stream, lambda batch, _, target: apply(batch, target), landing, warehouse, name)
+
+
+def start_numbered(
     stream: DataFrame,
-    apply: Callable[[DataFrame, Warehouse], None],
+    apply: Callable[[DataFrame, int, Warehouse], None],
     landing: Landing,
     warehouse: Warehouse,
     name: str,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to ``apply``, saving progress beside the tables so that both outlive the cluster."""
+    """Like ``start``, but ``apply`` also gets the batch's number, which a replayed batch keeps."""
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch, Warehouse(batch.sparkSession, warehouse.folder, replace(warehouse.run, started_at=utc_now())))
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        run = replace(warehouse.run, started_at=utc_now())
+        apply(batch, number, Warehouse(batch.sparkSession, warehouse.folder, run))
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/progress/{name}")
         .trigger(**trigger)
         .start()

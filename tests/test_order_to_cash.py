@@ -3,7 +3,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audit import AuditLog
-from tallyhouse.plans.o2c import jobs, loads
+from tallyhouse.plans.o2c import jobs, loads, reports
 from tallyhouse.plans.o2c.reconciliation import reconcile_feeds
 from tallyhouse.plans.quality.jobs import o2c_table_audit
 from tallyhouse.sources.warehouse import Run
@@ -117,3 +117,17 @@ def test_the_daily_build_can_be_repeated_tested_and_audited(spark, small_dir, wa
         ("staged_payments", False, None, "WARNING"),
     ]
     assert set(rows_of(audit, "model_name", "row_count")) < {row[:2] for row in first}
+
+
+def test_the_merge_leaves_the_files_of_orders_before_the_staged_history_alone(tmp_path, warehouse):
+    feeds = source_folder(tmp_path, sales_orders=[order("old", "2022-12-31"), order("new", "2024-01-01")])
+    before = set(loads.merge_reconciliation(feeds, warehouse, date(2024, 6, 1)).inputFiles())
+    mart = loads.merge_reconciliation(feeds, warehouse.for_run(Run("second")))
+    assert rows_of(mart, "order_key", "load_run_id") == [("S|new|1", "second"), ("S|old|1", "first")]
+    assert len(before.intersection(mart.inputFiles())) == 1
+
+
+def test_an_invoice_with_several_uncleared_payments_ages_once(spark, tmp_path):
+    receipts = [payment(number, "i", amount="30", cleared_flag=False) for number in "12"]
+    feeds = source_folder(tmp_path, sales_orders=[order("a")], invoices=[invoice("i", "a")], payments=receipts)
+    assert rows_of(reports.o2c_open_aging(spark, feeds.source_dir)) == [("CURRENT", 1, "40.00", 40.0)]

@@ -67,12 +67,13 @@ def test_streamed_payments_end_in_the_same_mart_as_a_batch(tmp_path, landing, wa
     arrive("payments", receipts[0], receipts[0])
     arrive("payments", receipts[2])
     reconciliation.stream_payments(landing, feeds, warehouse).awaitTermination()
+    mart, untouched = warehouse.table(reconciliation.MART), ["unbilled-2025-01-31", "paid-2025-06-30"]
+    earlier_files = set(mart.read(untouched).inputFiles())
     arrive("payments", *receipts)
     crash_then_resume(lambda: reconciliation.stream_payments(landing, feeds, warehouse))
 
     assert rows_of(warehouse.read(reconciliation.MART)) == rows_of(reconcile_feeds(feeds, BUSINESS_DATE))
-    mart, january = warehouse.table(reconciliation.MART), ["2025-01-31"]
-    assert mart.read(january).inputFiles() == mart.read(january, version=1).inputFiles()
+    assert len(earlier_files) == 2 and earlier_files < set(mart.read().inputFiles())
 
 
 def test_cash_flows_count_each_transaction_once_and_set_late_ones_aside(
@@ -95,12 +96,16 @@ def test_cash_flows_count_each_transaction_once_and_set_late_ones_aside(
 
 def test_a_late_statement_reopens_its_window(landing, warehouse, arrive, crash_then_resume):
     arrive("query_history", statement("1", at="2025-06-01 10:59", queued_overload_time=1_000), statement("2"))
-    monitor.stream_warehouse_load(landing, warehouse).awaitTermination()
+    stream = monitor.stream_warehouse_load(landing, warehouse)
+    stream.awaitTermination()
+    assert not stream.lastProgress.stateOperators
+    files_of_other_day = warehouse.table(monitor.WINDOWS).read(["2025-06-26"]).inputFiles()
 
     late = statement("3", at="2025-06-01 10:00", execution_status="FAIL", queued_overload_time=21_000)
     arrive("query_history", late, statement("4", warehouse_name=None))
     crash_then_resume(lambda: monitor.stream_warehouse_load(landing, warehouse))
-    assert rows_of(warehouse.read(monitor.WINDOWS)) == [
+    assert rows_of(monitor.stored_windows(warehouse)) == [
         ("W", "2025-06-01 10:00:00", 2, 1, 2000, 11.0, 21_000, "HIGH"),
         ("W", "2025-06-26 10:00:00", 1, 0, 1000, None, None, None),
     ]
+    assert warehouse.table(monitor.WINDOWS).read(["2025-06-26"]).inputFiles() == files_of_other_day != []

@@ -12,12 +12,13 @@ from tests.making import frame, rows_of
 COLUMNS = "id int, part string"
 
 
-def test_earlier_versions_stay_readable_also_while_a_table_replaces_itself(warehouse):
+def test_a_scan_keeps_its_rows_also_while_the_table_replaces_itself(warehouse):
     table = warehouse.table("t")
     table.replace(frame(COLUMNS, (1, "a")))
-    table.replace(table.read().withColumn("id", F.col("id") + 1))
+    earlier = table.read()
+    table.replace(earlier.withColumn("id", F.col("id") + 1))
     assert rows_of(table.read()) == [(2, "a")]
-    assert rows_of(table.read(version=1)) == [(1, "a")]
+    assert rows_of(earlier) == [(1, "a")]
 
 
 def test_a_write_that_fails_halfway_publishes_nothing(spark, warehouse):
@@ -44,17 +45,6 @@ def test_the_last_version_is_found_among_any_number(spark, tmp_path):
         (tmp_path / "versions" / f"{count + 1}.json").touch()
 
 
-def test_compacting_gathers_scattered_partitions_and_frees_their_folders(warehouse):
-    table = warehouse.table("t", partition_by=F.col("part"))
-    table.append(frame(COLUMNS, (1, "a"), (2, "b")))
-    table.append(frame(COLUMNS, (3, "a")))
-    table.compact()
-    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "a")] and len(table.read().inputFiles()) == 2
-    (unused,) = table.unused_folders(keep_versions=1)
-    assert not any(unused in file for file in table.read().inputFiles())
-    assert table.unused_folders(keep_versions=2) == []
-
-
 def test_part_of_a_table_cannot_be_written_without_its_partitioning(warehouse):
     warehouse.table("t", partition_by=F.col("part")).append(frame(COLUMNS, (1, "a")))
     with pytest.raises(ValueError, match="partitioning"):
