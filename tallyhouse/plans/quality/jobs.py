@@ -1,14 +1,13 @@
 """The daily validation job, and the audit of stored tables."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import close_of_day
 from tallyhouse.operators.builds import build_missing
 from tallyhouse.plans.o2c import jobs as o2c
-from tallyhouse.plans.quality import business_rules, stored, validation
+from tallyhouse.plans.quality import stored, validation
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Run, Warehouse
@@ -22,16 +21,11 @@ def validation_run(
     run: Run | None = None,
     modules: Sequence[str] = tuple(validation.MODULES),
     stop_on_error: Sequence[str] = (),
-    passes: int = 2,
 ) -> DataFrame:
-    """Run the business validations, store their rows as JSON, and return the outcome of each run of the day.
-
-    Each pass reads the feeds anew. A finding that only one pass has came from a delivery that was still under way.
-    """
+    """Run the business validations, store their rows as JSON, and return the outcome of each run of the day."""
     warehouse = Warehouse(spark, target_dir, run)
     configuration = dict.fromkeys(modules, False) | dict.fromkeys(stop_on_error, True)
-    for _ in range(passes):
-        validation.validate(Feeds(spark, source_dir), warehouse, as_of, configuration)
+    validation.validate(Feeds(spark, source_dir), warehouse, as_of, configuration)
     return validation.outcomes(warehouse, as_of)
 
 
@@ -44,17 +38,10 @@ def o2c_table_audit(
 ) -> DataFrame:
     """Audit the stamps, age and columns of the staged tables and the reconciliation mart, as of the run's start.
 
-    Tables that the warehouse lacks are built first. Without a run, both happen at the close of the business day.
+    Tables that the warehouse lacks are built first.
     """
-    run = run or Run(started_at=close_of_day(as_of))
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, target_dir, run)
     tables = (*o2c.STAGED, "o2c_reconciliation")
     build_missing(warehouse, o2c.PROJECT, o2c.daily_models(feeds, as_of), tables)
-    return stored.audit_tables(warehouse, tables, feeds["sales_orders"].select("created_date"), run.started_at)
-
-
-def stored_count_variance(warehouse: Warehouse, table: str, hours: int = 22) -> DataFrame:
-    """Compare a stored table's rows per source system with what it held some hours ago, flagging losses and jumps."""
-    versions = warehouse.table(table)
-    earlier = versions.read(version=versions.version_at(warehouse.run.started_at - timedelta(hours=hours)))
-    return business_rules.count_variance(versions.read(), earlier)
+    arrivals = feeds["sales_orders"].select("created_date")
+    return stored.audit_tables(warehouse, tables, arrivals, warehouse.run.started_at)

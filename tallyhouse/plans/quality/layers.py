@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import pct, total_or_zero
@@ -49,6 +49,32 @@ def check_layers(feeds: Feeds, staged: tuple[DataFrame, DataFrame, DataFrame], m
     )
 
 
+def latest_records(feeds: Feeds, staged: tuple[DataFrame, DataFrame, DataFrame], mart: DataFrame) -> DataFrame:
+    """Per entity and layer: its rows, its latest business date, and how many days that lags behind the source.
+
+    In the mart these are the rows that hold the entity, and in the summary the months and systems that hold any.
+    """
+    placeholders = (NOT_INVOICED, NOT_PAID)
+    dates, held = {}, []
+    for (entity, (feed, prefix)), rows in zip(ENTITIES.items(), staged):
+        day = F.col(f"{prefix}_date").alias("day")
+        dates[entity] = union_labelled("layer", {"source": feeds[feed].select(day), "staging": rows.select(day)})
+        held.append(F.struct(F.when(~F.col(f"{prefix}_key").isin(*placeholders), entity).alias("entity"), day))
+    periods = (
+        mart.select(F.trunc("order_date", "month").alias("month"), "source_system", F.inline(F.array(*held)))
+        .dropna(subset=["entity"])
+        .groupBy("entity", "month", "source_system")
+        .agg(F.count("*").alias("mart"), F.lit(1).cast("bigint").alias("summary"), F.max("day").alias("day"))
+        .unpivot(["entity", "day"], ["mart", "summary"], "layer", "row_count")
+    )
+    counted = union_all([union_labelled("entity", dates).withColumn("row_count", F.lit(1)), periods])
+    totals = counted.groupBy("entity", "layer").agg(
+        F.sum("row_count").alias("row_count"), F.max("day").alias("latest_record")
+    )
+    delivered = F.max(F.when(F.col("layer") == "source", F.col("latest_record"))).over(Window.partitionBy("entity"))
+    return totals.withColumn("lag_days", F.datediff(delivered, "latest_record"))
+
+
 def compare_keys(subjects: Mapping[str, tuple[DataFrame, DataFrame]], tolerance_pct: int = 1) -> DataFrame:
     """Compare the number of distinct keys of each subject, given as its key columns in a source and in a mart."""
 

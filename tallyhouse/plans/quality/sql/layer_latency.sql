@@ -1,0 +1,18 @@
+-- reads: o2c_reconciliation
+WITH held AS (
+    SELECT 'orders' AS entity, source_system, order_date, order_date AS day FROM o2c_reconciliation
+    UNION ALL SELECT 'invoices', source_system, order_date, invoice_date FROM o2c_reconciliation WHERE invoice_date IS NOT NULL
+    UNION ALL SELECT 'payments', source_system, order_date, payment_date FROM o2c_reconciliation WHERE payment_date IS NOT NULL
+), dated(entity, layer, day) AS (
+    SELECT 'orders', 'source', order_date FROM sales_orders
+    UNION ALL SELECT 'invoices', 'source', invoice_date FROM invoices
+    UNION ALL SELECT 'payments', 'source', payment_date FROM payments
+    UNION ALL SELECT 'orders', 'staging', order_date FROM staged_orders
+    UNION ALL SELECT 'invoices', 'staging', invoice_date FROM staged_invoices
+    UNION ALL SELECT 'payments', 'staging', payment_date FROM staged_payments
+    UNION ALL SELECT entity, 'mart', day FROM held
+    UNION ALL SELECT entity, 'summary', max(day) FROM held GROUP BY entity, source_system, date_trunc('month', order_date)
+)
+SELECT entity, layer, count(*) AS row_count, max(day) AS latest_record,
+       max(max(day)) OVER (PARTITION BY entity) - max(day) AS lag_days
+FROM dated GROUP BY 1, 2

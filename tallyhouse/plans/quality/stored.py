@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import any_null
 from tallyhouse.functions.dates import instant, ticks_between
@@ -26,8 +27,8 @@ def audit_tables(warehouse: Warehouse, names: Iterable[str], arrivals: DataFrame
     def audit(name: str) -> DataFrame:
         table = warehouse.table(name)
         rows = table.read()
-        earlier = table.read(partitions=(), version=max(1, table.last_version() - 1))
-        changes = ", ".join(map(str, schema_changes(earlier.schema, rows.schema)))
+        earlier = StructType.fromJson(table.version(max(1, table.last_version() - 1)).schema)
+        changes = ", ".join(map(str, schema_changes(earlier, table.schema())))
         return rows.agg(
             F.count("*").alias("row_count"),
             F.count_if(any_null(*AUDIT_COLUMNS)).alias("unstamped_rows"),

@@ -1,15 +1,15 @@
 import json
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.functions.dates import utc_now
 from tallyhouse.plans.customers.master import current_customers
 from tallyhouse.plans.quality import business_rules, validation
 from tallyhouse.plans.quality.freshness import feed_age
-from tallyhouse.plans.quality.jobs import stored_count_variance
+from tallyhouse.plans.quality.jobs import o2c_table_audit
+from tallyhouse.plans.quality.reports import layer_latency
 from tallyhouse.sources.warehouse import Run
-from tests.making import feed, frame, order, rows_of, source_folder
+from tests.making import feed, frame, invoice, order, rows_of, source_folder
 
 TODAY = date(2025, 6, 26)
 
@@ -42,17 +42,22 @@ def test_own_entities_are_known_by_type_or_by_the_given_names():
     assert flags == [("1", True), ("2", True), ("3", False)]
 
 
-def test_a_stored_table_is_compared_with_the_version_of_some_hours_ago(warehouse):
-    warehouse.publish("t", frame("source_system string", ("S",), ("S",), ("T",)))
-    in_between = utc_now()
-    warehouse.publish("t", frame("source_system string", ("S",), ("S",)))
+def test_the_audit_measures_a_table_s_age_and_its_latency_behind_the_source(spark, tmp_path, warehouse):
+    source_dir = source_folder(tmp_path, sales_orders=[order("a", created_date="2025-06-24 04:30")]).source_dir
 
-    def variance(now: datetime) -> list[tuple]:
-        result = stored_count_variance(warehouse.for_run(Run(started_at=now)), "t")
-        return rows_of(result, "source_system", "curr_row_count", "prev_row_count", "highlight_flag")
+    def audit(at: datetime) -> set[tuple]:
+        audited = o2c_table_audit(spark, source_dir, warehouse.folder, run=Run(started_at=at))
+        return set(rows_of(audited, "latency_minutes", "freshness_status"))
 
-    assert variance(in_between + timedelta(hours=22)) == [("S", 2, 2, False), ("T", 0, 1, True)]
-    assert variance(in_between) == [("S", 2, 0, False)]
+    assert audit(datetime(2025, 6, 24, 6)) == {(90, "FRESH")}
+    assert audit(datetime(2025, 6, 25, 7)) == {(90, "WARNING")}
+
+
+def test_each_layer_shows_how_far_it_lags_behind_the_source(spark, tmp_path):
+    invoices = [invoice("i", "a"), invoice("i", "a"), invoice("j", "a"), invoice("orphan", None, "2025-06-05")]
+    layers = layer_latency(spark, source_folder(tmp_path, sales_orders=[order("a")], invoices=invoices).source_dir)
+    found = rows_of(layers.where("entity = 'invoices'"), "layer", "row_count", "lag_days")
+    assert found == [("mart", 2, 3), ("source", 4, 0), ("staging", 3, 0), ("summary", 1, 3)]
 
 
 def test_a_sale_breaks_a_streak_and_weekends_do_not_count():
