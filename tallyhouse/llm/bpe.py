@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -54,7 +54,18 @@ def decode(rows: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     def spell(ids: pa.Array) -> pa.Array:
         return shared.value.decode(ids)
 
-    return rows.withColumn("text", F.make_valid_utf8(spell("ids").cast("string")))
+    return rows.withColumn("text", _as_text(spell("ids")))
+
+
+def round_trip(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, which needs half as many Python workers."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both(texts: pa.Array) -> tuple[pa.ListArray, pa.BinaryArray]:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    return map_texts(docs, both, "ids array<int>, text binary", _BATCH_BYTES).withColumn("text", _as_text(F.col("text")))
 
 
 @dataclass(frozen=True)
@@ -163,6 +174,10 @@ class Vocabulary:
         return ranks
 
 
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
+
+
 def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

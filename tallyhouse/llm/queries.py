@@ -33,7 +33,7 @@ MAX_BIT_DISTANCE = 4
 def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.from_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(_table(spark, source_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(_table(spark, source_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
