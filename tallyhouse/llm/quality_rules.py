@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from tallyhouse.llm.text_statistics import text_statistics
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lacking_key, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize
 
 # Each statistic, transformed to be roughly normal, and the difference in it that is too small to matter.
@@ -52,15 +52,15 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def keep_typical(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns. Rows that share an id are judged each on its own."""
-    row_key = "xxhash64(text, lang, 0, source) AS content"
-    rejected = _verdicts(docs, rules, "doc_id", row_key).where("NOT kept").select("doc_id", "content")
-    keyed = docs.selectExpr("doc_id", row_key, "struct(*) AS row")
-    return lacking_key(keyed, materialize(rejected, "rejected")).select("row.*")
+    """The rows of ``docs`` that are kept, with all their columns. Rows that share an id are judged each on its own.
+
+    Each row is stored beside its statistics, so no text is measured twice or joined back.
+    """
+    return _verdicts(docs, rules, "struct(*) AS row").where("kept").select("row.*")
 
 
-def _verdicts(docs: DataFrame, rules: Rules, *carried: str) -> DataFrame:
-    counts = text_statistics(docs, *carried, "string(lang) AS lang", "string(source) AS source")
+def _verdicts(docs: DataFrame, rules: Rules, carried: str) -> DataFrame:
+    counts = text_statistics(docs, carried, "string(lang) AS lang", "string(source) AS source")
     failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     point = ", ".join(f"{coordinate} / {unit}D" for coordinate, unit in _COORDINATES.items())
     rows = materialize(counts, "text-statistics").selectExpr(

@@ -66,7 +66,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
     first = materialize(first, "first-of-group")
     single, repeated = (first.where(rule).select("doc_id") for rule in (F.col("count") == 1, F.col("count") > 1))
-    kept = docs.join(single, "doc_id", "left_semi").to(docs.schema)
+    # The ids grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    kept = docs.join(single.hint("shuffle_hash"), "doc_id", "left_semi").to(docs.schema)
     if repeated.isEmpty():
         return kept
     ranked = F.struct(F.col("text").alias("rank"), F.to_json(F.struct("*")).alias("tie"))
