@@ -72,12 +72,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 2_048) ->
         lengths = shard["length"].to_numpy()
         windows = fill_windows(lengths, capacity)
         order = np.argsort(windows, kind="stable")
-        before, runs = bounds_of(lengths[order])[:-1], run_bounds(windows[order])
         return (
             shard.drop_columns("sequence_id")
             .take(order)
             .append_column("sequence_id", pa.array(windows[order] * shards + key[0].as_py()))
-            .append_column("offset", pa.array(before - np.repeat(before[runs[:-1]], np.diff(runs))))
+            .append_column("offset", pa.array(_offsets(windows[order], lengths[order])))
         )
 
     # A shard's number is also the id of its first sequence.
@@ -108,24 +107,22 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
 def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The window of each length.
 
-    The pieces are balanced over the fewest windows that could hold them. Whenever some windows exceed the capacity,
-    the fuller half of those that fit are closed, and the rest is balanced again over as many more as the excess needs.
+    The pieces are balanced over the fewest windows that could hold them, and windows that overflow exchange pieces
+    with those that have room. Whenever the capacity is still exceeded, the count rises: the smallest pieces leave the
+    windows concerned, and are balanced in the same way over as many new windows as they need.
     """
     if not ((lengths > 0) & (lengths <= capacity)).all():
         raise ValueError(f"every piece must hold 1 to {capacity} tokens")
     windows = np.cumsum(lengths == capacity) - 1
-    waiting, closed, count = np.flatnonzero(lengths < capacity), np.count_nonzero(lengths == capacity), 0
+    waiting, opened = np.flatnonzero(lengths < capacity), np.count_nonzero(lengths == capacity)
     while len(waiting):
         sizes = lengths[waiting]
-        count = max(count, -(-sizes.sum() // capacity), np.count_nonzero(2 * sizes > capacity))
-        balanced = differencing(sizes, count)
-        sums = np.bincount(balanced, sizes)
-        closing = sums <= capacity
-        if not closing.all():
-            closing &= sums >= np.median(sums[closing])
-        placed = closing[balanced]
-        windows[waiting[placed]] = closed + np.cumsum(closing)[balanced[placed]] - 1
-        waiting, closed, count = waiting[~placed], closed + closing.sum(), count - closing.sum()
+        count = max(-(-sizes.sum() // capacity), np.count_nonzero(2 * sizes > capacity))
+        balanced = _exchanged(sizes, differencing(sizes, count), capacity)
+        windows[waiting] = opened + balanced
+        order = np.lexsort((-sizes, balanced))
+        beyond = _offsets(balanced[order], sizes[order]) + sizes[order] > capacity
+        waiting, opened = waiting[order[beyond]], opened + count
     return windows
 
 
@@ -155,6 +152,30 @@ def differencing(sizes: np.ndarray, count: int) -> np.ndarray:
     return subset_of
 
 
+def _offsets(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each piece starts in its window. The pieces must be ordered by window."""
+    before, runs = bounds_of(lengths)[:-1], run_bounds(windows)
+    return before - np.repeat(before[runs[:-1]], np.diff(runs))
+
+
+def _exchanged(sizes: np.ndarray, windows: np.ndarray, capacity: int) -> np.ndarray:
+    """Let overflowing windows trade pieces for smaller ones of windows with room, while that lowers the excess."""
+    windows, room = windows.copy(), capacity - np.bincount(windows, sizes).astype(np.int64)
+    overflowing = np.flatnonzero(room < 0).tolist()
+    while overflowing:
+        window = overflowing.pop()
+        own = np.flatnonzero(windows == window)
+        relief, other_room = sizes[own, None] - sizes, np.maximum(room[windows], 0)
+        gain = np.minimum(relief, -room[window]) - np.maximum(relief - other_room, 0)
+        given, taken = np.unravel_index(gain.argmax(), gain.shape)
+        if gain[given, taken] > 0:
+            pair = [window, windows[taken]]
+            room[pair] += relief[given, taken], -relief[given, taken]
+            windows[taken], windows[own[given]] = pair
+            overflowing += [changed for changed in pair if room[changed] < 0]
+    return windows
+
+
 class _Encoder:
     """Turns texts into one flat array of ids and each text's bounds in it."""
 
