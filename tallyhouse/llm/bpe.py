@@ -65,7 +65,8 @@ def round_trip(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
         ids = shared.value.encode(texts)
         return ids, shared.value.decode(ids)
 
-    return map_texts(docs, both, "ids array<int>, text binary", _BATCH_BYTES).withColumn("text", _as_text(F.col("text")))
+    rows = map_texts(docs, both, "ids array<int>, text binary", _BATCH_BYTES)
+    return rows.withColumn("text", _as_text(F.col("text")))
 
 
 @dataclass(frozen=True)

@@ -40,7 +40,7 @@ _SEARCHED_PAIRS = 2**21
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``shard_rows`` is a cell's intended size; one of over twice that is cut. The two samples bound what is collected."""
+    """``shard_rows`` is a cell's intended size; one of over twice that is cut. Only the two samples are collected."""
 
     shard_rows: int = 512
     overlap: int = 4
@@ -60,7 +60,9 @@ class EmbeddingGroups:
     recall: float
 
 
-def embedding_groups(vectors: DataFrame, threshold: float, settings: GraphSettings = GraphSettings()) -> EmbeddingGroups:
+def embedding_groups(
+    vectors: DataFrame, threshold: float, settings: GraphSettings = GraphSettings()
+) -> EmbeddingGroups:
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label and length whose cosine reaches the threshold.
 
     Rows has one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
@@ -69,7 +71,8 @@ def embedding_groups(vectors: DataFrame, threshold: float, settings: GraphSettin
     each other. If recall stays under ``min_recall`` in all attempts, this fails rather than return too few links.
     """
     keyed = _keyed(vectors)
-    distinct = keyed.dropna().groupBy("block", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    equal = keyed.dropna().groupBy("block", "vector")
+    distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = materialize(distinct, "vectors")
     for _ in range(settings.attempts):
         found = materialize(_search(_shards(nodes, threshold, settings), threshold, settings), "found-links")
@@ -124,7 +127,7 @@ def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
 
 
 def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Build, unite and search. A task gets one shard with its halo, and the nodes of one part of its cell as queries."""
+    """Build, unite and search. A task gets one shard with its halo, and one part of its cell as queries."""
     edge_schema, found_schema = arrow_schema(_EDGES), arrow_schema(_FOUND)
 
     def build(shard: pa.Table) -> pa.Table:
@@ -200,7 +203,8 @@ def _verified_pairs(
     graph = as_rows(*np.divmod(edges, len(targets)), len(targets))
     vectors, asked = unit_rows(targets["vector"]), unit_rows(queries["vector"])
     rough, start, pairs = vectors.astype(np.float32), medoid(vectors[:n_members]), []
-    for rows in np.array_split(np.arange(len(asked)), min(len(asked), -(-len(asked) * len(vectors) // _SEARCHED_PAIRS))):
+    chunks = min(len(asked), -(-len(asked) * len(vectors) // _SEARCHED_PAIRS))
+    for rows in np.array_split(np.arange(len(asked)), chunks):
         starts = np.column_stack([np.full(len(rows), start), *([rows] if own_part else [])])
         found = range_search(rough, graph, asked[rows].astype(np.float32), starts, threshold - _SEARCH_SLACK, beam)
         if own_part:

@@ -22,6 +22,7 @@ from tallyhouse.sources.files import materialize
 
 # The kinds of ASCII characters whose shares of a line are features.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+<=>@^_~", "|/\\[]{}", string.whitespace)
+_KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(b) in kind), 0) for b in range(256))
 _N_FEATURES = len(_CHARACTER_KINDS) + 9
 _PENALTY = 1.0
 # Without evidence a line is taken to be good.
@@ -49,8 +50,7 @@ class _Lines:
         """Per line: its shares of character kinds, its size, how much of it repeats, and how it begins and ends."""
         data, bounds = flat_bytes(self.content)
         count, n_bytes, n_kinds = len(self.content), np.diff(bounds), len(_CHARACTER_KINDS) + 1
-        kind_of = bytes(next((n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(b) in kind), 0) for b in range(256))
-        kinds = np.frombuffer(data.translate(kind_of), np.uint8)
+        kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
         marked = np.flatnonzero(kinds)
         cells = owners(marked.searchsorted(bounds)) * n_kinds + kinds[marked]
         by_kind = np.bincount(cells, minlength=count * n_kinds).reshape(count, n_kinds)[:, 1:]
@@ -150,7 +150,8 @@ def keep_good(docs: DataFrame, model: LineModel, threshold: float) -> DataFrame:
 
     others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text")).alias("rest")
     rows = texts_of(docs, others).drop("doc_id")
-    return map_batches(rows, keep, rows.schema.toNullable().toDDL()).select("text", "rest.*").to(docs.schema.toNullable())
+    kept_rows = map_batches(rows, keep, rows.schema.toNullable().toDDL())
+    return kept_rows.select("text", "rest.*").to(docs.schema.toNullable())
 
 
 def forward_backward(log_odds: np.ndarray, agreement: float, bounds: np.ndarray) -> tuple[np.ndarray, float, float]:

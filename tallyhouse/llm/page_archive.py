@@ -48,7 +48,10 @@ def archive_pages(pages: DataFrame, path: str, captured_at: datetime, min_revisi
         F.concat(F.lit("sha1:"), payload_digest(F.col("payload"))).alias("payload_digest"),
         F.when(revisit, _record_id("original")).alias("refers_to"),
         F.create_map(
-            F.lit(_PAGE_HEADER), F.col("page_id").cast("string"), F.lit("WARC-Profile"), F.when(revisit, _REVISIT_PROFILE)
+            F.lit(_PAGE_HEADER),
+            F.col("page_id").cast("string"),
+            F.lit("WARC-Profile"),
+            F.when(revisit, _REVISIT_PROFILE),
         ).alias("headers"),
         F.concat(F.lit(_HTTP_HEAD), F.length("payload")).alias("http_head"),
         F.when(~revisit, F.col("payload")).alias("payload"),

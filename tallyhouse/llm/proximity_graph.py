@@ -35,7 +35,7 @@ def build_graph(vectors: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarra
 
 
 def robust_prune(distances: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
-    """For all nodes at once: keep the nearest candidate, drop those that it hides, and repeat. Distances are squared."""
+    """From squared distances, for all nodes at once: keep the nearest candidate, drop those it hides, and repeat."""
     nodes = np.arange(len(candidates))
     remaining = np.where(candidates == nodes[:, None], np.inf, distances[nodes[:, None], candidates])
     graph = np.repeat(nodes[:, None], degree, axis=1)

@@ -82,5 +82,5 @@ def _verdicts(docs: DataFrame, rules: Rules, carried: str) -> DataFrame:
         lookup(rows, own, ["lang", "source"], nulls_match=True)
         .withColumn("estimate", estimate)
         .selectExpr("* EXCEPT (lang, source, point, estimate)", f"sqrt({distance}) AS distance")
-        .selectExpr("* EXCEPT (distance)", f"NOT base_failed AND coalesce(distance <= {limit}D, true) AS kept", "distance")
+        .selectExpr("* EXCEPT (distance)", f"NOT base_failed AND nvl(distance <= {limit}D, true) AS kept", "distance")
     )

@@ -40,7 +40,8 @@ def fit_mcd(
     )
     # The nearest share of a normal distribution is narrower than the whole, by a known factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
-    widened = best.select(*groups, "best.*").withColumn("covariance", F.transform("covariance", lambda c: c * consistency))
+    covariance = F.transform("covariance", lambda value: value * consistency)
+    widened = best.select(*groups, "best.*").withColumn("covariance", covariance)
     return _with_precision(widened, size).select(*groups, "n_rows", "center", "precision")
 
 
@@ -110,7 +111,8 @@ def _moments(size: int) -> list:
 def _with_estimate(moments: DataFrame, size: int) -> DataFrame:
     center = ", ".join(f"sum_{i} / weight" for i in range(size))
     covariance = ", ".join(
-        f"(sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j} / weight) / weight" for i, j in product(range(size), repeat=2)
+        f"(sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j} / weight) / weight"
+        for i, j in product(range(size), repeat=2)
     )
     return moments.selectExpr("*", f"array({center}) AS center", f"array({covariance}) AS covariance")
 
@@ -128,4 +130,5 @@ def _with_precision(estimates: DataFrame, size: int) -> DataFrame:
             WHEN {column} = k THEN -value / m[k * {size + 1}]
             ELSE value - m[{row} * {size} + k] * m[k * {size} + {column}] / m[k * {size + 1}] END))"""
     solved = estimates.selectExpr("*", f"{inverted} AS solved")
-    return solved.selectExpr("* EXCEPT (solved)", f"slice(solved, 1, {cells}) AS precision", f"solved[{cells}] AS log_det")
+    parts = f"slice(solved, 1, {cells}) AS precision", f"solved[{cells}] AS log_det"
+    return solved.selectExpr("* EXCEPT (solved)", *parts)

@@ -71,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     if repeated.isEmpty():
         return kept
     ranked = F.struct(F.col("text").alias("rank"), F.to_json(F.struct("*")).alias("tie"))
-    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(F.struct("*"), ranked).alias("row"))
+    by_id = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    chosen = by_id.agg(F.min_by(F.struct("*"), ranked).alias("row"))
     return kept.union(chosen.select("row.*").to(docs.schema.toNullable()))
 
 

@@ -76,7 +76,7 @@ def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Records as rows: the ``HEADER_COLUMNS``, ``content_length``, all ``headers``, ``http_head``, ``payload``, ``file``.
+    """Rows of the ``HEADER_COLUMNS``, ``content_length``, all ``headers``, ``http_head``, ``payload`` and ``file``.
 
     A missing header is null. The payload is the body of an HTTP message, and otherwise the whole block. A null payload
     is written as an empty one. Columns with other names are not written.

@@ -20,7 +20,7 @@ def planted(n_groups: int, size: int, noise: float, seed: int) -> np.ndarray:
 
 
 def table(spark, vectors: np.ndarray, labels: np.ndarray):
-    rows = [(number, vector.tolist(), int(label), "extra") for number, (vector, label) in enumerate(zip(vectors, labels))]
+    rows = [(number, vector.tolist(), int(labels[number]), "extra") for number, vector in enumerate(vectors)]
     return spark.createDataFrame(rows, VECTORS).coalesce(2)
 
 
@@ -54,8 +54,10 @@ def test_a_crowded_group_is_counted_exactly_across_its_shards(spark):
 def test_the_audit_tells_the_true_recall_and_widens_the_search_until_it_is_met(spark):
     vectors = planted(120, 5, 0.27, 15)
     labels = np.zeros(len(vectors))
-    groups = embedding_groups(table(spark, vectors, labels), 0.93, GraphSettings(shard_rows=24, overlap=2, min_recall=0.99))
-    found, wanted = np.array([row.n_links for row in sorted(groups.rows.collect())]), true_links(vectors, labels).sum(axis=1)
+    settings = GraphSettings(shard_rows=24, overlap=2, min_recall=0.99)
+    groups = embedding_groups(table(spark, vectors, labels), 0.93, settings)
+    found = np.array([row.n_links for row in sorted(groups.rows.collect())])
+    wanted = true_links(vectors, labels).sum(axis=1)
     assert (found <= wanted).all()
     assert 0.99 <= groups.recall == pytest.approx(found.sum() / wanted.sum())
 
@@ -63,10 +65,11 @@ def test_the_audit_tells_the_true_recall_and_widens_the_search_until_it_is_met(s
 def test_odd_vectors_link_with_nothing(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2 + [[1.0], [1.0, 0.0, 0.0]]
     linked = [(100, [1.0, 0.0], 1), (100, [1.0, 0.0], 1), (101, [1e300, -0.0], 1), (102, [1e-300, 0.0], 1)]
-    rows = [*((number, vector, 1) for number, vector in enumerate(lonely)), (50, [1.0, 0.0], None), (51, [1.0, 0.0], None)]
+    rows = [(number, vector, 1) for number, vector in enumerate(lonely)] + [(n, [1.0, 0.0], None) for n in (50, 51)]
     vectors = spark.createDataFrame([(*row, "extra") for row in [*rows, *linked]], VECTORS).coalesce(2)
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    assert sorted(embedding_groups(vectors, 0.93).rows.collect()) == alone + [(i, 3, 100, i == 100) for i, _, _ in linked]
+    together = [(vec_id, 3, 100, vec_id == 100) for vec_id, _, _ in linked]
+    assert sorted(embedding_groups(vectors, 0.93).rows.collect()) == alone + together
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -20,7 +20,7 @@ def test_scores_equal_those_of_plain_counting_over_many_blocks_and_ranges(spark)
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *(prose(rng) for _ in range(60))]
     scored = score_corpus(documents(spark, texts), F.col("doc_id") % 4 > 0, 3, 0.5, block_bytes=5_000, range_keys=2_000)
-    counts = Counter(gram for number, text in enumerate(texts) if number % 4 for grams in ngrams(text) for gram in grams)
+    counts = Counter(gram for n, text in enumerate(texts) if n % 4 for grams in ngrams(text) for gram in grams)
     contexts, types = Counter(), sum(len(gram) == 1 for gram in counts)
     for gram, count in counts.items():
         contexts[gram[:-1]] += count
@@ -28,7 +28,8 @@ def test_scores_equal_those_of_plain_counting_over_many_blocks_and_ranges(spark)
     def probability(grams: list[tuple]) -> float:
         seen = [gram for gram in grams if contexts[gram[:-1]]]
         weights = scored.weights[len(seen), contexts[seen[-1][:-1]].bit_length() - 1 if len(seen) > 1 else 0]
-        return weights[0] / (types + 1) + sum(w * counts[gram] / contexts[gram[:-1]] for w, gram in zip(weights[1:], seen))
+        estimates = [1 / (types + 1), *(counts[gram] / contexts[gram[:-1]] for gram in seen)]
+        return weights[: len(estimates)] @ estimates
 
     for row, text in zip(sorted(scored.scores.collect()), texts, strict=True):
         own = [counts[grams[0]] for grams in ngrams(text)]

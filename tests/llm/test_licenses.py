@@ -27,7 +27,7 @@ def test_matching_statistics_equal_those_found_by_trying_everything(templates, t
         assert length == max(size for size in range(end + 1) if ends_of(text[end - size : end]))
         assert not length or sorted(automaton.ends[state]) == ends_of(text[end - length : end])
         whole = [number for number in automaton.completed[state] if len(templates[number]) <= length]
-        assert sorted(whole) == [number for number, tokens in enumerate(templates) if text[:end][-len(tokens) :] == tokens]
+        assert sorted(whole) == [n for n, tokens in enumerate(templates) if text[:end][-len(tokens) :] == tokens]
 
 
 def test_phrases_count_at_every_place_but_not_across_texts(spark):

@@ -31,7 +31,8 @@ def test_forward_backward_equals_summing_over_all_labellings(agreement):
     weights = np.exp(labellings @ log_odds + agreement * agreeing)
     marginals, expected_agreeing, log_partition = forward_backward(log_odds, agreement, bounds)
     assert marginals == pytest.approx(weights @ labellings / weights.sum())
-    assert (expected_agreeing, log_partition) == pytest.approx((weights @ agreeing / weights.sum(), np.log(weights.sum())))
+    assert expected_agreeing == pytest.approx(weights @ agreeing / weights.sum())
+    assert log_partition == pytest.approx(np.log(weights.sum()))
 
 
 def test_held_out_documents_are_told_apart(spark, model):
@@ -55,7 +56,8 @@ def test_odd_texts_get_a_score_and_blank_ones_get_zero(odd_docs, no_docs, model)
     scores = [row.score for row in sorted(score_quality(odd_docs, model).collect())]
     assert len(scores) == len(ODD_TEXTS) and scores[:3] == [0, 0, 0] and scores[4] == scores[5]
     assert all(0 <= score <= 1 for score in scores)
-    assert keep_good(odd_docs.where("doc_id < 3"), model, 0.7).collect() == keep_good(no_docs, model, 0.7).collect() == []
+    assert keep_good(odd_docs.where("doc_id < 3"), model, 0.7).collect() == []
+    assert keep_good(no_docs, model, 0.7).collect() == []
 
 
 def test_without_labels_every_line_is_good(spark, odd_docs):

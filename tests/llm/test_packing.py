@@ -65,7 +65,8 @@ def test_sequences_hold_every_piece_once_and_are_padded_unless_a_power_of_two(sp
     texts = [None, None, "same row", "same row", *("word " * count for count in range(70))]
     docs = documents(spark, texts, [None, 0, 1, 1, *range(2, 72)])
     packed = pack_pieces(cut_pieces(docs, tokenizer_path, 24, 2), 24, shard_pieces=40)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed, 24, 7).collect()}
+    assembled = assemble_sequences(packed, 24, 7).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
     filled = defaultdict(list)
     for piece in packed.orderBy("offset").collect():
         assert piece.offset == len(filled[piece.sequence_id])

@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 def test_counts_equal_those_of_the_sql(spark):
     rng = random.Random(16)
-    scraps = ["".join(rng.choices(["a ", "b ", "A\n", "#", "é\t", "\n", "\r"], k=rng.randrange(25))) for _ in range(150)]
+    bits = ["a ", "b ", "A\n", "#", "é\t", "\n", "\r"]
+    scraps = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(150)]
     docs = documents(spark, [*ODD_TEXTS, *scraps, "a a", "a a a", "a a a a"])
     with duckdb.connect() as database:
         wanted = database.register("documents", docs.toArrow()).sql(TEXT_STATISTICS_SQL).fetchall()
@@ -20,7 +21,8 @@ def test_counts_equal_those_of_the_sql(spark):
 
 
 def test_chi_square_quantiles_equal_the_tables():
-    assert [chi_square_quantile(0.975, freedom) for freedom in (1, 2, 6)] == pytest.approx([5.024, 7.378, 14.449], abs=1e-3)
+    quantiles = [chi_square_quantile(0.975, freedom) for freedom in (1, 2, 6)]
+    assert quantiles == pytest.approx([5.024, 7.378, 14.449], abs=1e-3)
 
 
 def test_the_estimate_ignores_a_fifth_of_outliers_and_survives_a_group_of_copies(spark):
@@ -37,7 +39,8 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_survives_a_group_of_copies
         subset = mixed[np.argsort(distances)[:2_250]]
     consistency = 0.75 / (1 - 0.25 * (1 + np.log(4)))
     assert found["mixed"].center == pytest.approx(subset.mean(axis=0), abs=1.5)
-    assert np.linalg.inv(np.reshape(found["mixed"].precision, (2, 2))) == pytest.approx(consistency * np.cov(subset.T), rel=0.1)
+    estimated = np.linalg.inv(np.reshape(found["mixed"].precision, (2, 2)))
+    assert estimated == pytest.approx(consistency * np.cov(subset.T), rel=0.1)
     assert found[None][1:] == (50, pytest.approx([3, 4]), pytest.approx([1, 0, 0, 1], abs=1e-9))
 
 

@@ -27,7 +27,8 @@ def test_every_pattern_of_up_to_four_errors_leaves_a_common_key():
     patterns = [sum(1 << bit for bit in bits) for size in range(5) for bits in combinations(range(64), size)]
     for errors in np.array_split(np.array(patterns, np.uint64), 20):
         originals = np.random.default_rng(int(errors[0])).integers(0, 2**64, len(errors), np.uint64)
-        keys = np.sort(np.concatenate([rows << 32 | keys for rows, keys in map(fuzzy_keys, (originals, originals ^ errors))]))
+        of_both = map(fuzzy_keys, (originals, originals ^ errors))
+        keys = np.sort(np.concatenate([rows << 32 | keys for rows, keys in of_both]))
         assert np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(errors)).all()
 
 
@@ -37,7 +38,8 @@ def test_components_equal_those_of_all_pairs_when_crowded_keys_are_tiled(spark,
     centres = [0, *(rng.getrandbits(64) for _ in range(60))]
     crowded = [centres[0]] * 120 + centres * 3
     bits = [centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(7))) for centre in crowded]
-    prints = spark.createDataFrame(enumerate(np.array(bits, np.uint64).view(np.int64).tolist()), ["doc_id", "fingerprint"])
+    signed = np.array(bits, np.uint64).view(np.int64).tolist()
+    prints = spark.createDataFrame(enumerate(signed), ["doc_id", "fingerprint"])
     links = [(a, b) for a, b in combinations(range(len(bits)), 2) if (bits[a] ^ bits[b]).bit_count() <= 4]
     found = {row.doc_id: row.component_id for row in group_fingerprints(prints, part_rows=8).collect()}
     assert found == plain_components(range(len(bits)), links)

@@ -52,7 +52,8 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path):
 def test_payloads_under_the_limit_are_all_responses(spark, tmp_path):
     archive_pages(spark.createDataFrame([(*row, "") for row in ROWS[:4]], PAGES), str(tmp_path), NOON, 1)
     revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'").collect()
-    assert [(row.headers["page-id"], row.record_date, row.payload) for row in revisits] == [("1", "2025-01-02T12:00:00Z", b"")]
+    found = [(row.headers["page-id"], row.record_date, row.payload) for row in revisits]
+    assert found == [("1", "2025-01-02T12:00:00Z", b"")]
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
@@ -96,7 +97,9 @@ def test_files_are_packed_into_partitions_and_drafts_are_ignored(tmp_path):
     assert [len(part.value) for part in reader.partitions()] == [2, 2, 1]
 
 
-@pytest.mark.parametrize("repack", [b"".join, lambda r: gzip.compress(b"".join(r)), lambda r: b"".join(map(gzip.compress, r))])
+@pytest.mark.parametrize(
+    "repack", [b"".join, lambda r: gzip.compress(b"".join(r)), lambda r: b"".join(map(gzip.compress, r))]
+)
 def test_plain_files_and_other_gzip_files_are_read(repack):
     file = io.BytesIO(repack([gzip.decompress(record(number)) for number in range(3)]))
     blocks = [read_block() for headers, read_block in read_records(file) if headers["warc-record-id"] != "<urn:1>"]
