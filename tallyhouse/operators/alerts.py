@@ -146,7 +146,8 @@ class AlertHistory:
     def with_affected_objects(self, alerts: DataFrame) -> DataFrame:
         """List each alert's subjects in its row, for showing. Read ``subjects`` itself where there may be millions."""
         listed = having_key(self.subjects.read(), alerts.select("alert_id")).groupBy("alert_id")
-        return lookup(alerts, listed.agg(F.sort_array(F.collect_list("subject")).alias("affected_objects")), ["alert_id"])
+        objects = F.sort_array(F.collect_list("subject")).alias("affected_objects")
+        return lookup(alerts, listed.agg(objects), ["alert_id"])
 
     def unresolved(self) -> DataFrame:
         """The alerts that still need attention, the most severe and most recent first."""

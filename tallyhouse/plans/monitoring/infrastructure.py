@@ -230,7 +230,8 @@ def contention_hits(statements: DataFrame, pressure: DataFrame, contention: Data
         LONG_WAIT_TIME=long_wait("query_id", (queued + F.col("queued_repair_time")) / 1000, queued / 1000),
         LOCK_CONTENTION=long_wait("locked_table", locked, locked),
     )
-    bursts = _hits(hours, "hour_start", HIGH_CONCURRENCY=_above("warehouse_name", "peak_started", CONCURRENT_STATEMENTS))
+    crowding = _above("warehouse_name", "peak_started", CONCURRENT_STATEMENTS)
+    bursts = _hits(hours, "hour_start", HIGH_CONCURRENCY=crowding)
     return union_all([bursts, _hits(days, "query_date", REMOTE_SPILL=spill), waits])
 
 

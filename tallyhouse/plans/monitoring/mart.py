@@ -39,7 +39,8 @@ HOURS, PRESSURE, CONTENTION = "warehouse_load_hourly", "warehouse_pressure_hourl
 
 
 def models(feeds: Feeds, as_of: date) -> list[Model]:
-    return [model for layer in (_from_feeds, _from_log, _from_shared_inputs, _headlines) for model in layer(feeds, as_of)]
+    steps = (_from_feeds, _from_log, _from_shared_inputs, _headlines)
+    return [model for step in steps for model in step(feeds, as_of)]
 
 
 def _from_feeds(feeds: Feeds, as_of: date) -> list[Model]:
@@ -92,10 +93,10 @@ def _from_shared_inputs(feeds: Feeds, as_of: date) -> list[Model]:
 
 def _headlines(feeds: Feeds, as_of: date) -> list[Model]:
     def alerts(
-        log: DataFrame, hours: DataFrame, daily_cost: DataFrame, costs: DataFrame, slower: DataFrame, *quality: DataFrame
+        log: DataFrame, hours: DataFrame, days: DataFrame, costs: DataFrame, slower: DataFrame, *quality: DataFrame
     ) -> DataFrame:
         checks = [
-            *rules.cost_rules(daily_cost, costs, as_of),
+            *rules.cost_rules(days, costs, as_of),
             *rules.performance_rules(log, hours, costs, slower, as_of),
             *rules.quality_rules(*quality, as_of),
         ]

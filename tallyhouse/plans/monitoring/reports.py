@@ -430,7 +430,8 @@ def reliability_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def observability_kpi_grid(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Seven headline figures on cost, performance, schema changes, test coverage and data integrity."""
-    builds = materialize(_builds(spark, source_dir).select("model_name", "status", "start_time", "elapsed_ms"), "builds")
+    timed = _builds(spark, source_dir).select("model_name", "status", "start_time", "elapsed_ms")
+    builds = materialize(timed, "builds")
     return overview.kpi_grid(
         warehouse_cost_daily(spark, source_dir),
         slowdowns.regressions(builds, as_of),

@@ -39,7 +39,7 @@ def active_alerts(
     sources = freshness.withColumnRenamed("alert_severity", "severity")
     days = daily_cost.where(F.col("usage_date").between(days_before(as_of, COST_DAYS), as_of))
     by_category = {
-        "PERFORMANCE": findings(regressions, model, "Takes %.1f s, up from %.1f s", "recent_seconds", "baseline_seconds"),
+        "PERFORMANCE": findings(regressions, model, "Takes %.1f s, was %.1f s", "recent_seconds", "baseline_seconds"),
         "MODEL_FAILURE": findings(
             failures, model, "Failed %d times in a week", "failures_last_7_days", since=F.col("failure_time")
         ),

@@ -32,7 +32,8 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     name = "o2c_reconciliation_merged"
     batch = reconciliation.keyed_for_merge(reconciliation.reconcile_feeds(feeds, as_of))
     batch = warehouse.stamp_created(batch, name)
-    table = warehouse.table(name, partition_by=F.concat_ws("-", F.year("order_date"), F.ceil(F.month("order_date") / 6)))
+    half_year = F.concat_ws("-", F.year("order_date"), F.ceil(F.month("order_date") / 6))
+    table = warehouse.table(name, partition_by=half_year)
     orders = staging.conform_orders(feeds["sales_orders"], staging.history_start(as_of))
     loads.merge(table, batch, ["reconciliation_key"], update=batch.drop(*_FIXED_AT_INSERT).columns, origin=orders)
     return table.read()

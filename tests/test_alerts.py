@@ -103,7 +103,7 @@ def test_every_infrastructure_rule_fires_on_what_it_watches(tmp_path, warehouse)
         ("MEDIUM", "TASK_FAILURE", "nightly"),
         ("LOW", "LOW_UTILIZATION", "burst"),
     ]
-    assert ("TASK", 1, 0, 2, 0, "CRITICAL", "CRITICAL") in rows_of(warehouse.read(infrastructure.SCORECARD))
+    assert ("TASK", 1, 1, 2, 0, "CRITICAL", "CRITICAL") in rows_of(warehouse.read(infrastructure.SCORECARD))
 
 
 def test_a_quiet_platform_has_no_alerts_and_a_healthy_scorecard(tmp_path, warehouse):

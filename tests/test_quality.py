@@ -9,7 +9,7 @@ from tallyhouse.plans.quality.freshness import feed_age
 from tallyhouse.plans.quality.jobs import o2c_table_audit
 from tallyhouse.plans.quality.reports import layer_latency
 from tallyhouse.sources.warehouse import Run
-from tests.making import feed, frame, invoice, order, rows_of, source_folder
+from tests.making import feed, frame, invoice, order, payment, rows_of, source_folder
 
 TODAY = date(2025, 6, 26)
 
@@ -43,10 +43,11 @@ def test_own_entities_are_known_by_type_or_by_the_given_names():
 
 
 def test_the_audit_measures_a_table_s_age_and_its_latency_behind_the_source(spark, tmp_path, warehouse):
-    source_dir = source_folder(tmp_path, sales_orders=[order("a", created_date="2025-06-24 04:30")]).source_dir
+    orders = [order("a", created_date="2025-06-24 04:30")]
+    feeds = source_folder(tmp_path, sales_orders=orders, invoices=[invoice("i", "a")], payments=[payment("p", "i")])
 
     def audit(at: datetime) -> set[tuple]:
-        audited = o2c_table_audit(spark, source_dir, warehouse.folder, run=Run(started_at=at))
+        audited = o2c_table_audit(spark, feeds.source_dir, warehouse.folder, run=Run(started_at=at))
         return set(rows_of(audited, "latency_minutes", "freshness_status"))
 
     assert audit(datetime(2025, 6, 24, 6)) == {(90, "FRESH")}

@@ -115,7 +115,8 @@ def test_tables_are_followed_by_qualified_name_through_renames_and_drops(report)
 
 
 def test_task_chains_find_distant_roots_and_flag_cycles(report):
-    after = {f"t{n}": f"t{n - 1}" for n in range(1, 20)} | {"a": "b", "b": "a", "tail": "a", "self": "self", "lone": None}
+    after = {f"t{n}": f"t{n - 1}" for n in range(1, 20)}
+    after |= {"a": "b", "b": "a", "tail": "a", "self": "self", "lone": None}
     runs = [build_run(task, task_name=task, after_task=earlier) for task, earlier in after.items()]
     found = rows_of(report(reports.task_chains, feeds={"build_runs": runs}).drop("predecessor_task"))
     cyclic = [(task, None, None, True) for task in ("a", "b", "tail", "self")]
@@ -180,7 +181,8 @@ def test_reliability_compares_with_the_day_before_and_with_the_week(report):
         return [*logged(passed, at, TEST, rows_produced=0), *logged(failed, at, TEST, rows_produced=1)]
 
     log = [*tests(10, 9, 1), *failures(1, "2025-06-12 10:00"), *tests(20, 47, 3), *tests(21, 1, 0)]
-    found = rows_of(report(reports.reliability_trend, *log), "log_date", "error_direction", "test_direction", "quality_gate")
+    days = report(reports.reliability_trend, *log)
+    found = rows_of(days, "log_date", "error_direction", "test_direction", "quality_gate")
     assert [row[1:] for row in found] == [
         ("STABLE", "STABLE", "ACCEPTABLE"),
         ("INCREASING", None, None),
@@ -207,8 +209,12 @@ def test_error_patterns_are_spikes_frequent_or_recurring(report):
 def test_retries_are_numbered_across_full_builds_and_batches_keep_the_first_entry(report):
     full = build_run("b", *[(f"m{n}", "SUCCESS") for n in range(10)])
     feeds = {"build_runs": [build_run("a", ("x", "FAIL"), ("B", "SUCCESS"), ("x", "SUCCESS")), full, build_run("c")]}
-    history = rows_of(report(reports.restart_history, feeds=feeds), "run_id", "run_type", "failed_models", "retry_sequence")
-    assert history == [("a", "SELECTIVE_RETRY", "x", 1), ("b", "FULL_BUILD", None, 1), ("c", "SELECTIVE_RETRY", None, 2)]
+    history = report(reports.restart_history, feeds=feeds)
+    assert rows_of(history, "run_id", "run_type", "failed_models", "retry_sequence") == [
+        ("a", "SELECTIVE_RETRY", "x", 1),
+        ("b", "FULL_BUILD", None, 1),
+        ("c", "SELECTIVE_RETRY", None, 2),
+    ]
     batches = report(reports.batch_tracking, feeds=feeds).where("run_id = 'a'")
     assert rows_of(batches, "model_name", "model_status") == [("B", "SUCCESS"), ("x", "FAIL")]
 
