@@ -29,6 +29,8 @@ CATEGORY_CUES = {
 _STEM_LENGTHS = range(3, 9)
 # The likelihood-ratio statistic that chance exceeds for about one term in ten thousand.
 _MIN_EVIDENCE = 15.0
+# Common words reach any evidence with a slight lean, such as their language. They would only bloat the sample.
+_MIN_ODDS_RATIO = 3.0
 _PENALTY = 1.0
 # Without evidence a category is taken to be rare.
 _PRIOR_LOG_ODDS = -3.0
@@ -176,9 +178,9 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> pa.S
 
 
 def _excess_evidence(hits: str, trials: str, share: float) -> str:
-    """SQL for the binomial likelihood-ratio statistic, or 0 if there are no more hits than the share explains."""
+    """SQL for the binomial likelihood-ratio statistic, or 0 unless the odds of a hit are well above the share's."""
     misses = f"({trials} - {hits})"
-    return f"""if({hits} <= {trials} * {share}D, 0, 2 * (
+    return f"""if({hits} <= {misses} * {_MIN_ODDS_RATIO * share / (1 - share)}D, 0, 2 * (
         {hits} * ln({hits} / ({trials} * {share}D))
         + if({misses} = 0, 0, {misses} * ln({misses} / ({trials} * {1 - share}D)))))"""
 
