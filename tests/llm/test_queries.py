@@ -70,6 +70,13 @@ def test_quality_is_predicted_for_held_out_labels(spark, folder, labels):
     assert np.mean([row.predicted == labels[row.doc_id]["quality"] for row in rows]) > 0.95
 
 
+def test_simhash_groups_equal_those_of_all_pairs(spark, folder, texts):
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    wanted = [(doc_id, f"{prints[doc_id]:016x}", group) for doc_id, group in plain_components(prints, links).items()]
+    assert sorted(queries.simhash_duplicates(spark, folder).collect()) == sorted(wanted)
+
+
 def test_the_rules_keep_good_documents_and_reject_junk(spark, folder, labels):
     rows = [row for row in queries.document_outliers(spark, folder).collect() if not row.base_failed]
     outcomes = Counter((labels[row.doc_id]["quality"], row.kept) for row in rows if row.doc_id in labels)
