@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 WINDOW_WORDS = 3
+_PLACE_BITS = 31
+_PLACE_MASK = 2**_PLACE_BITS - 1
 
 # The same counts for DuckDB, over a table named documents.
 TEXT_STATISTICS_SQL = r"""
@@ -38,28 +40,24 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     ``n_capitals`` (A to Z), ``n_lines`` (with a word), ``n_dup_lines`` (of those, equal to an earlier one) and
     ``n_repeat_words`` (words in windows of three that occur twice or more, the first time included).
 
-    Equal windows are found by sorting their 64-bit hashes, so the work grows only a little faster than a text.
+    All counts are exact. Equal windows are found by sorting, so the work grows only a little faster than a text.
     """
     rows = docs.selectExpr(f"struct({', '.join(carried)}) AS carried", "coalesce(string(text), '') AS text")
     rows = rows.selectExpr(
         "carried",
-        r"array_remove(split(text, r'\s+'), '') AS words",
+        r"regexp_replace(text, r'[\t-\r]', ' ') AS spaced",
         r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines",
-        "regexp_replace(text, '[^#*$%&|<>A-Z]+', '') AS marked",
     )
-    window = ", ".join(f"words[place + {offset}]" for offset in range(WINDOW_WORDS))
+    rows = rows.selectExpr("*", "split(spaced, ' ') AS between_spaces")
     rows = rows.selectExpr(
         "carried",
+        "array_remove(between_spaces, '') AS words",
         """struct(
-            bigint(size(words)) AS n_words,
-            bigint(length(array_join(words, ''))) AS word_chars,
-            bigint(length(regexp_replace(marked, '[A-Z]+', ''))) AS n_symbols,
-            bigint(length(regexp_replace(marked, '[^A-Z]+', ''))) AS n_capitals,
+            bigint(length(spaced) - size(between_spaces) + 1) AS word_chars,
+            bigint(regexp_count(spaced, '[#*$%&|<>]')) AS n_symbols,
+            bigint(regexp_count(spaced, '[A-Z]')) AS n_capitals,
             bigint(size(lines)) AS n_lines,
             bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines) AS counts""",
-        f"""sort_array(transform(
-            if(size(words) < {WINDOW_WORDS}, array(), sequence(0, size(words) - {WINDOW_WORDS})),
-            place -> named_struct('key', xxhash64({window}), 'place', place))) AS windows""",
     )
     repeated = "filter(windows, (this, n) -> this.key = get(windows, n - 1).key OR this.key = get(windows, n + 1).key)"
     covered = f"""aggregate(
@@ -67,4 +65,24 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
         named_struct('words', 0L, 'last', -{WINDOW_WORDS}),
         (seen, place) -> named_struct('words', seen.words + least(place - seen.last, {WINDOW_WORDS}), 'last', place),
         seen -> seen.words)"""
-    return rows.selectExpr("carried.*", "counts.*", f"{covered} AS n_repeat_words")
+    return _with_suspect_windows(rows).selectExpr(
+        "carried.*", "bigint(size(words)) AS n_words", "counts.*", f"{covered} AS n_repeat_words"
+    )
+
+
+def _with_suspect_windows(rows: DataFrame) -> DataFrame:
+    """Add ``windows``: the ``key`` (its words) and ``place`` of each window that shares its hash with another, sorted.
+
+    Plain numbers sort many times faster than structs. So each window first becomes one number, its hash above its
+    place, and only those next to an equal hash are spelled out.
+    """
+    later_words = ", ".join(f"words[place + {offset}]" for offset in range(1, WINDOW_WORDS))
+    codes = f"""sort_array(transform(
+        slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0)),
+        (word, place) -> shiftleft(xxhash64(word, {later_words}), {_PLACE_BITS}) | place))"""
+    near = " OR ".join(f"shiftright(code ^ get(codes, n {step}), {_PLACE_BITS}) = 0" for step in ("- 1", "+ 1"))
+    places = f"transform(filter(codes, (code, n) -> {near}), code -> int(code & {_PLACE_MASK}))"
+    spelled = f"named_struct('key', concat_ws(' ', words[place], {later_words}), 'place', place)"
+    return rows.selectExpr("*", f"{codes} AS codes").selectExpr(
+        "* EXCEPT (codes)", f"sort_array(transform({places}, place -> {spelled})) AS windows"
+    )

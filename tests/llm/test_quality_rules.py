@@ -20,6 +20,13 @@ def test_counts_equal_those_of_the_sql(spark):
     assert sorted(text_statistics(docs, "doc_id").collect()) == sorted(wanted)
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among this many different windows, several pairs are expected to agree in the 33 bits of hash that are sorted.
+    words = [f"w{number}" for number in range(300_000)]
+    counts = text_statistics(documents(spark, [" ".join([*words, *words[10:14]])]), "doc_id").first()
+    assert (counts.n_words, counts.n_repeat_words) == (300_004, 8)
+
+
 def test_chi_square_quantiles_equal_the_tables():
     quantiles = [chi_square_quantile(0.975, freedom) for freedom in (1, 2, 6)]
     assert quantiles == pytest.approx([5.024, 7.378, 14.449], abs=1e-3)
