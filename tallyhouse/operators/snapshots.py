@@ -1,7 +1,8 @@
 """Versioned history (type 2 slowly changing dimensions) from full extracts.
 
 Any number of new extracts is applied to the stored history in a single shuffle by key. A key has one row per extract
-at most, so the calendar bounds each window.
+at most, so the calendar bounds each window. Only the latest version of each key is read and rewritten. Those that have
+a successor are final, and are appended to a partition of their own.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 EXTRACT_DATE = "extract_date"
 _APPLIED_THROUGH = "applied_through"
+_LATEST, _SUPERSEDED = "latest", "superseded"
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,9 @@ class CompareColumns:
     compared: tuple[str, ...]
     active_flag: str | None = None
 
+    def is_superseded(self) -> Column:
+        return F.isnotnull("valid_to") & F.isnull("deleted_at")
+
     def advance(self, history: DataFrame | None, extracts: DataFrame, dates: Sequence[date]) -> DataFrame:
         # Extracts are steps 1 to n. Open stored versions stand for step 0, and closed ones take no part.
         calendar = F.lit(list(dates)).cast("array<date>")
@@ -78,6 +83,9 @@ class TrustTimestamp:
     key: tuple[str, ...]
     updated_at: str
 
+    def is_superseded(self) -> Column:
+        return F.isnotnull("valid_to")
+
     def advance(self, history: DataFrame | None, extracts: DataFrame, dates: Sequence[date]) -> DataFrame:
         rows = (
             extracts.dropna(subset=[self.updated_at])
@@ -111,10 +119,13 @@ def snapshot(
 
     Older extracts are neither needed nor read.
     """
-    table = warehouse.table(name, spec)
-    history, applied = None, date.min
+    table = warehouse.table(name, spec, F.when(strategy.is_superseded(), _SUPERSEDED).otherwise(_LATEST))
+    history, applied, rewritten = None, date.min, [_LATEST]
     if table.exists():
-        history, applied = table.read(), date.fromisoformat(table.version().notes[_APPLIED_THROUGH])
+        if _LATEST not in table.partitions():
+            # A history that is stored in one piece is divided by this write.
+            rewritten = None
+        history, applied = table.read(rewritten), date.fromisoformat(table.version().notes[_APPLIED_THROUGH])
         extracts = extracts.where(F.col(EXTRACT_DATE) > F.lit(applied.isoformat()).cast("date"))
     pending = [day for day in (extract_dates(extracts) if dates is None else dates) if day > applied]
     if history is not None and not pending:
@@ -123,6 +134,7 @@ def snapshot(
     versions = strategy.advance(history, new_rows, pending)
     table.replace(
         versions.withColumn("version_id", surrogate_key(*strategy.key, "valid_from")),
+        rewritten,
         **{_APPLIED_THROUGH: max(pending, default=applied).isoformat()},
     )
 

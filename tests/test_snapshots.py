@@ -11,6 +11,7 @@ from tests.making import frame, rows_of
 COLUMNS = "extract_date date, id int, name string, update_ts timestamp_ntz"
 DAYS = [date(2025, 1, day) for day in (1, 2, 5, 9, 10)]
 STEPS = {"at once": [DAYS], "in steps": [DAYS[:1], DAYS[1:3], DAYS[3:4], DAYS[4:]]}
+STRATEGIES = {"columns": CompareColumns(("id",), ("name",)), "timestamp": TrustTimestamp(("id",), "update_ts")}
 
 
 def random_extracts() -> list[tuple]:
@@ -82,3 +83,22 @@ def test_a_row_meets_the_one_version_of_its_day():
 def test_a_history_that_began_empty_takes_later_extracts(warehouse):
     history = apply(warehouse, CompareColumns(("id",), ("name",)), [[], DAYS[:1]])
     assert history.count() == sum(row[0] == DAYS[0] for row in random_extracts())
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES.values(), ids=STRATEGIES)
+def test_an_extract_leaves_the_files_of_superseded_versions_alone(warehouse, strategy):
+    table = warehouse.table("history")
+    apply(warehouse, strategy, [DAYS[:3]])
+    final_files = set(table.read(["superseded"]).inputFiles())
+    history = apply(warehouse, strategy, [DAYS[3:]])
+    assert final_files and final_files < set(history.inputFiles())
+    assert rows_of(table.read(["latest"]), "id") == sorted(set(rows_of(history, "id")))
+
+
+def test_a_history_stored_in_one_piece_takes_later_extracts(warehouse):
+    extracts = frame(COLUMNS, *[(day, 1, name) for day, name in zip(DAYS, "abc")])
+    snapshot(warehouse, "history", extracts, STRATEGIES["columns"], dates=DAYS[:2])
+    table = warehouse.table("history")
+    table.replace(table.read())
+    snapshot(warehouse, "history", extracts, STRATEGIES["columns"])
+    assert rows_of(table.read(), "name", "valid_to") == [("a", "2025-01-02"), ("b", "2025-01-05"), ("c", None)]
