@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audit import AuditLog
@@ -131,3 +132,21 @@ def test_an_invoice_with_several_uncleared_payments_ages_once(spark, tmp_path):
     receipts = [payment(number, "i", amount="30", cleared_flag=False) for number in "12"]
     feeds = source_folder(tmp_path, sales_orders=[order("a")], invoices=[invoice("i", "a")], payments=receipts)
     assert rows_of(reports.o2c_open_aging(spark, feeds.source_dir)) == [("CURRENT", 1, "40.00", 40.0)]
+
+
+def test_the_backlog_counts_each_uninvoiced_order_line_once_within_its_system(spark, tmp_path):
+    orders = [order("billed"), *[order("open")] * 2, order("may", "2025-05-31"), order("billed", source_system="T")]
+    feeds = source_folder(tmp_path, sales_orders=orders, invoices=[invoice("a", "billed"), invoice("orphan", None)])
+    backlog = reports.o2c_unbilled_backlog(spark, feeds.source_dir)
+    found = rows_of(backlog, "source_system", "order_month", "orders_without_invoice")
+    assert found == [("S", "2025-05-01", 1), ("S", "2025-06-01", 1), ("T", "2025-06-01", 1)]
+
+
+def test_an_uncleared_payment_stays_open_and_out_of_the_cycle_trend(spark, tmp_path):
+    cleared = {"a": "2025-06-03", "b": "2025-06-04", "c": "2025-06-11"}
+    payments = [*(payment(name, name, day) for name, day in cleared.items()), payment("d", "d", cleared_flag=False)]
+    orders, invoices = [order(name) for name in "abcd"], [invoice(name, name) for name in "abcd"]
+    folder = source_folder(tmp_path, sales_orders=orders, invoices=invoices, payments=payments).source_dir
+    assert rows_of(reports.o2c_cycle_trend(spark, folder)) == [("2025-06-01", 3, 5.0, 3.0, pytest.approx(8.6))]
+    statuses = rows_of(reports.o2c_collection_status(spark, folder), "reconciliation_status", "row_count", "share_pct")
+    assert statuses == [("CLOSED", 3, 75.0), ("OPEN", 1, 25.0)]

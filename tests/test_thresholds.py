@@ -1,6 +1,6 @@
 """Monitoring reports on a few made-up rows that lie on and beside their limits, with results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
@@ -228,3 +228,179 @@ def test_triage_ages_and_logs_urgent_findings(report, warehouse):
     triage.log_alerts(alerts.limit(0), warehouse)
     stored = rows_of(warehouse.read(triage.ALERT_LOG), "description", "is_acknowledged")
     assert stored == [("Failed 4 times in a week", False)] * 3 and warehouse.table(triage.ALERT_LOG).last_version() == 1
+
+
+def test_weeks_begin_on_monday_and_are_compared_only_with_the_week_just_before(report):
+    log = [*builds("a", "2025-06-02 10:00", 60), *builds("a", "2025-06-15 23:59", 90)]
+    log += [*builds("b", "2025-06-09 00:00", 30, execution_status="FAIL"), *builds("a", "2025-06-23 10:00", 60)]
+    found = report(reports.weekly_execution_summary, *log)
+    assert rows_of(found, "week_start", "models", "minutes", "failures", "minutes_change_pct") == [
+        ("2025-06-02", 1, 1.0, 0, None),
+        ("2025-06-09", 2, 2.0, 1, 100.0),
+        ("2025-06-23", 1, 1.0, 0, None),
+    ]
+
+
+def test_hours_of_the_day_add_up_the_successful_builds_of_all_days(report):
+    log = [*builds("a", "2025-06-25 10:00", 30), *builds("b", "2025-06-26 10:59", 90)]
+    log += [*builds("a", "2025-06-26 11:00", 6), *builds("b", "2025-06-26 11:00", 99, execution_status="FAIL")]
+    assert rows_of(report(reports.executions_by_hour, *log)) == [(10, 2, 2, 60.0, 2.0), (11, 1, 1, 6.0, 0.1)]
+
+
+def test_a_build_on_its_time_limit_complies_and_one_on_twice_the_limit_is_not_critical(report):
+    found = report(reports.build_sla_compliance, *builds("m", "2025-06-26 10:00", 300, 450, 600, 750))
+    assert rows_of(found) == [("2025-06-26", 4, 3, 1, 25.0, 100.0)]
+
+
+def test_the_costliest_models_break_ties_by_name_and_share_the_cost_of_all_models(report):
+    seconds = {"c": 1_200, "b": 1_200, "a": 2_400}
+    log = [row for model, taken in seconds.items() for row in builds(model, "2025-06-26 10:00", taken)]
+    found = rows_of(report(reports.costliest_models, *log, count=2), "model_name", "cost_usd", "cumulative_pct")
+    assert found == [("a", 2.0, 50.0), ("b", 1.0, 75.0)]
+
+
+def test_a_model_is_degrading_or_slow_only_beyond_the_limits(report):
+    today = {"rising": 4, "trend_limit": 3, "slow": 301, "speed_limit": 300}
+    log = [row for model, taken in today.items() for row in builds(model, "2025-06-26 10:00", taken)]
+    log += [*builds("rising", "2025-06-25 10:00", 1), *builds("trend_limit", "2025-06-25 10:00", 1)]
+    found = dict(rows_of(report(reports.model_health, *log), "model_name", "health"))
+    assert found == {"rising": "DEGRADING", "trend_limit": "HEALTHY", "slow": "SLOW", "speed_limit": "NORMAL"}
+
+
+def test_a_data_test_that_could_not_run_counts_against_the_pass_rate(report):
+    log = [*logged(2, text=TEST, rows_produced=0), *logged(text=TEST, rows_produced=1), *failures(text=TEST)]
+    found = rows_of(report(reports.data_test_summary, *log), "total_tests", "failed", "errored", "pass_rate_pct")
+    assert found == [(4, 1, 1, 50.0)]
+
+
+def test_wasted_compute_is_priced_by_warehouse_size(report):
+    wasted = {"total_elapsed_time": 900_000, "error_message": "Syntax error"}
+    log = [*failures(warehouse_size="Medium", **wasted), *failures(**wasted), *logged(total_elapsed_time=900_000)]
+    found = rows_of(report(reports.error_cost_daily, *log), "error_category", "wasted_hours", "wasted_cost_usd")
+    assert found == [("SYNTAX_ERROR", 0.5, 3.75)]
+
+
+def test_a_role_goes_quiet_after_a_day_and_inactive_after_a_week(report):
+    last_used = {"a": "2025-06-25 23:00", "b": "2025-06-25 22:59", "c": "2025-06-19 23:00", "d": "2025-06-19 22:59"}
+    log = [row for role, at in last_used.items() for row in logged(at=at, role_name=role)]
+    found = dict(rows_of(report(reports.role_usage, *log), "role_name", "activity_status"))
+    assert found == {"a": "ACTIVE", "b": "LOW_ACTIVITY", "c": "LOW_ACTIVITY", "d": "INACTIVE"}
+
+
+def test_a_cost_of_exactly_two_deviations_is_no_spike_and_each_month_starts_anew(report):
+    days = ("2025-05-30", "2025-05-31", "2025-06-01", "2025-06-02")
+    log = [row for hours, day in enumerate(days, 1) for row in logged(at=day, total_elapsed_time=hours * 3_600_000)]
+    found = rows_of(report(reports.platform_cost_daily, *log), "cost_usd", "month_to_date_usd", "is_spike")
+    assert found == [(3.0, 3.0, False), (6.0, 9.0, False), (9.0, 9.0, True), (12.0, 21.0, False)]
+
+
+def test_a_warehouse_is_resized_only_beyond_the_limits_of_load_and_queueing(report):
+    hours = {"congested": (101, 5_001), "few": (100, 5_001), "quick": (101, 5_000), "idle": (9, 0), "used": (10, 0)}
+    log = [row for name, (n, ms) in hours.items() for row in logged(n, warehouse_name=name, queued_overload_time=ms)]
+    found = dict(rows_of(report(reports.warehouse_sizing, *log), "warehouse_name", "advice"))
+    assert found == {"congested": "SCALE_UP", "few": "KEEP", "quick": "KEEP", "idle": "SCALE_DOWN", "used": "KEEP"}
+
+
+def test_one_queue_blocks_a_statement_but_all_queues_grade_it(report):
+    log = logged(queued_overload_time=5_000, queued_provisioning_time=5_000)
+    log += logged(queued_overload_time=4_000, queued_provisioning_time=7_000, total_elapsed_time=22_000)
+    log += logged(queued_repair_time=60_000, total_elapsed_time=60_000)
+    found = rows_of(report(reports.blocked_statements, *log), "wait_seconds", "wait_pct", "wait_type", "severity")
+    assert found == [(11.0, 50.0, "PROVISIONING", "MEDIUM"), (60.0, 100.0, "REPAIR", "HIGH")]
+
+
+def test_a_lock_wait_of_over_five_seconds_names_its_table(report):
+    waits = {5_000: "update brief set x = 1", 30_000: "delete from wanted", 30_001: "select 1"}
+    log = [row for ms, text in waits.items() for row in logged(text=text, transaction_blocked_time=ms)]
+    found = dict(rows_of(report(reports.lock_waits, *log), "affected_table", "severity"))
+    assert found == {"wanted": "MEDIUM", "Unknown": "HIGH"}
+
+
+def test_an_unfinished_run_neither_succeeds_nor_fails_and_repeated_entries_count_once(report):
+    runs = [
+        build_run("good", ("a", "SUCCESS"), ("a", "SUCCESS"), run_ended_at="2025-06-26 01:01"),
+        build_run("bad", ("a", "ERROR"), ("b", "SKIPPED"), run_ended_at="2025-06-26 01:02"),
+        build_run("unfinished", ("a", "FAIL"), run_ended_at=None),
+    ]
+    found = report(reports.daily_run_summary, feeds={"build_runs": runs})
+    assert rows_of(found) == [("2025-06-26", 3, 1, 1, 4, 2, 90.0)]
+
+
+def test_only_a_later_success_of_the_same_project_is_a_recovery(report):
+    runs = [
+        build_run("failed", ("a", "FAIL")),
+        build_run("elsewhere", ("a", "SUCCESS"), at="2025-06-26 01:30", project_name="other"),
+        build_run("mended", ("a", "SUCCESS"), at="2025-06-26 03:00"),
+        build_run("still_failed", ("a", "ERROR"), at="2025-06-26 04:00"),
+    ]
+    found = report(reports.run_recovery, feeds={"build_runs": runs})
+    assert rows_of(found, "run_id", "minutes_to_recover") == [("failed", 120), ("still_failed", None)]
+
+
+@pytest.mark.parametrize("function", [reports.model_run_history, reports.load_pattern_efficiency])
+def test_failed_builds_lower_the_success_rate_but_not_the_speed(report, function):
+    start = datetime(2025, 6, 26)
+    good, bad = (
+        {"status": status, "started_at": start, "ended_at": start + timedelta(seconds=seconds), "rows_affected": 100}
+        for status, seconds in (("SUCCESS", 4), ("FAIL", 60))
+    )
+    runs = [build_run("logged_twice", models=[good, good]), build_run("failed", models=[bad])]
+    found = report(function, feeds={"build_runs": runs})
+    assert rows_of(found, "total_builds", "success_rate_pct", "rows_per_second") == [(2, 50.0, 25.0)]
+
+
+def test_the_duration_and_lag_of_a_task_count_from_its_schedule(report):
+    times = {"scheduled_time": "2025-06-26 00:59", "run_ended_at": "2025-06-26 01:02"}
+    runs = [build_run("by_hand"), build_run("nightly", ("a", "FAIL"), task_name="t", **times)]
+    found = report(reports.task_run_history, feeds={"build_runs": runs})
+    assert rows_of(found, "run_id", "run_status", "duration_seconds", "lag_seconds") == [("nightly", "FAILED", 180, 60)]
+
+
+def test_a_day_is_as_healthy_as_the_worse_of_its_builds_and_tests(report):
+    log = [*logged(19, "2025-06-23", TEST, rows_produced=0), *logged(1, "2025-06-23", TEST, rows_produced=1)]
+    log += [*logged(9, "2025-06-24", TEST, rows_produced=0), *logged(1, "2025-06-24", TEST, rows_produced=1)]
+    log += [*failures(3, "2025-06-25", "insert into s.m"), *failures(4, "2025-06-26", "insert into s.m")]
+    found = rows_of(report(reports.platform_daily_health, *log), "report_date", "day_health")
+    assert [verdict for _, verdict in found] == ["EXCELLENT", "GOOD", "WARNING", "NEEDS_ATTENTION"]
+
+
+def test_six_failed_logins_are_many_but_a_repeated_row_is_no_further_login(report):
+    attempts = [*[("five", False)] * 5, *[("six", False)] * 6, ("none", True)]
+    logins = [
+        {"login_id": number, "login_time": "2025-06-26 10:00", "user_name": user, "is_success": outcome}
+        for number, (user, outcome) in enumerate(attempts)
+    ]
+    found = report(reports.login_summary, feeds={"login_history": [*logins, logins[0]]})
+    statuses = dict(rows_of(found, "failed_logins", "login_status"))
+    assert statuses == {0: "ALL_SUCCESSFUL", 5: "HAS_FAILURES", 6: "HIGH_FAILURES"}
+
+
+def test_a_database_grows_from_its_last_reading_with_each_volume_once(report):
+    readings = [(20, 1, GIB), (20, 1, GIB), (20, 2, GIB), (21, 1, None), (22, 1, 6 * GIB), (23, 1, 5 * GIB)]
+    rows = [{"usage_date": f"2025-06-{day}", "volume_id": volume, "size_bytes": size} for day, volume, size in readings]
+    found = report(reports.storage_growth_daily, feeds={"storage_daily": rows})
+    assert rows_of(found, "usage_date", "size_gb", "growth_gb", "growth_7day_avg_gb") == [
+        ("2025-06-20", 2.0, None, None),
+        ("2025-06-22", 6.0, 4.0, 4.0),
+        ("2025-06-23", 5.0, -1.0, 1.5),
+    ]
+
+
+def test_a_table_on_a_size_limit_belongs_to_the_smaller_tier(report):
+    tables = [{"size_bytes": size} for size in (None, 100 * 2**20, GIB, GIB + 1, 10 * GIB, 10 * GIB + 1)]
+    found = report(reports.storage_size_tiers, feeds={"table_inventory": tables})
+    assert dict(rows_of(found, "size_tier", "table_count")) == {"TINY": 2, "SMALL": 1, "MEDIUM": 2, "LARGE": 1}
+
+
+def test_a_change_stream_is_stale_by_flag_or_by_time_and_expiring_in_its_last_day(report):
+    streams = [
+        {"stream_id": 1, "stale_after": "2025-06-26 23:00", "is_stale": False},
+        {"stream_id": 2, "stale_after": "2025-07-26 00:00", "is_stale": True},
+        {"stream_id": 3, "stale_after": "2025-06-27 22:59"},
+        {"stream_id": 4, "stale_after": "2025-06-27 23:00"},
+        {"stream_id": 5},
+        {"stream_id": 6, "is_stale": True, "deleted_at": "2025-06-01 00:00"},
+    ]
+    found = report(reports.change_stream_staleness, feeds={"change_streams": streams})
+    statuses = dict(rows_of(found, "stream_id", "stream_status"))
+    assert statuses == {1: "STALE", 2: "STALE", 3: "EXPIRING", 4: "HEALTHY", 5: "UNKNOWN"}
