@@ -68,12 +68,11 @@ def embedding_groups(
     Rows has one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept``. No link is below the threshold. A row links with nothing if its id, label or
     vector is null, or if the vector is empty, zero, or holds a null or non-finite component. Repeated rows link with
-    each other. If recall stays under ``min_recall`` in all attempts, this fails rather than return too few links.
+    each other; rows that share only their id link each on its own. If recall stays under ``min_recall`` in all
+    attempts, this fails rather than return too few links.
     """
     keyed = _keyed(vectors)
-    equal = keyed.dropna().groupBy("block", "vector")
-    distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = materialize(distinct, "vectors")
+    nodes = _nodes(keyed)
     for _ in range(settings.attempts):
         found = materialize(_search(_shards(nodes, threshold, settings), threshold, settings), "found-links")
         counts = materialize(_link_counts(found), "link-counts")
@@ -96,6 +95,15 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", F.when(usable, block).alias("block"), F.when(usable, vector).alias("vector"))
 
 
+def _nodes(keyed: DataFrame) -> DataFrame:
+    """One row per distinct vector of a block. Its ``node`` is its ``first_id``, or a hash if others share that id."""
+    equal = keyed.dropna().groupBy("block", "vector")
+    distinct = materialize(equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
+    shared = materialize(distinct.groupBy("first_id").count().where(F.col("count") > 1), "shared-ids")
+    node = F.when(F.isnull("count"), F.col("first_id")).otherwise(F.xxhash64("block", "vector"))
+    return lookup(distinct, shared, ["first_id"]).select("block", node.alias("node"), "first_id", "copies", "vector")
+
+
 def _sample(nodes: DataFrame, count: int) -> pa.Table:
     return nodes.orderBy(F.xxhash64("node"), "block", "vector").limit(count).toArrow()
 
@@ -183,7 +191,7 @@ def _search_tile(tile: pa.Table, cell: int, own_part: bool, threshold: float, be
     counted, across = highest_common == cell, highest_common < 0
     n_links = np.bincount(query, left_gain * counted, len(left)), np.bincount(target, right_gain * counted, len(right))
     nodes, n_links = np.concatenate([left, right]), np.concatenate(n_links).astype(np.int64)
-    spanned, parents = stars(left[query], right[target])
+    spanned, parents = stars(left[query[counted | across]], right[target[counted | across]])
     return pa.concat_tables(
         [
             _found_rows(nodes[n_links > 0], n_links[n_links > 0]),
@@ -268,10 +276,11 @@ def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audit_rows: in
 
 
 def _by_row(keyed: DataFrame, nodes: DataFrame, counts: DataFrame, components: DataFrame) -> DataFrame:
-    linked = nodes.join(counts, "node", "left").join(components, "node", "left")
-    linked = linked.where((F.col("copies") > 1) | F.coalesce("n_links", "component_id").isNotNull())
-    component_id = F.coalesce("component_id", "node", "vec_id")
-    return lookup(keyed, linked, ["block", "vector"]).select(
+    linked = nodes.join(counts, "node", "left").where((F.col("copies") > 1) | F.isnotnull("n_links"))
+    linked = linked.join(components, "node", "left").withColumn("root", F.coalesce("component_id", "node"))
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
+    component_id = F.coalesce("smallest_id", "vec_id")
+    return lookup(keyed, lookup(linked, smallest, ["root"]), ["block", "vector"]).select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),

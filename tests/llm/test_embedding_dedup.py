@@ -74,3 +74,12 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_groups(spark.createDataFrame([], VECTORS), 0.93).rows.collect() == []
+
+
+def test_rows_that_share_an_id_but_not_a_vector_link_each_on_its_own(spark):
+    vectors = planted(40, 2, 0.05, 16)
+    ids = [7 if row % 2 and row < 60 else 100 + row for row in range(len(vectors))]
+    rows = [(vec_id, vector.tolist(), 1, "extra") for vec_id, vector in zip(ids, vectors)]
+    groups = embedding_groups(spark.createDataFrame(rows, VECTORS).coalesce(2), 0.93, GraphSettings(shard_rows=32))
+    smallest = [min(ids[row], ids[row ^ 1]) for row in range(len(ids))]
+    assert sorted(groups.rows.collect()) == sorted((own, 1, root, own == root) for own, root in zip(ids, smallest))
