@@ -7,6 +7,8 @@
    near neighbours behind them are brought along as the shard's halo.
 4. What a search finds is verified in double precision. Tasks pass on counts and spanning links rather than pairs.
 5. Recall is audited against brute force, and the search is repeated with more overlap if it falls short.
+
+Each stored step holds a vector once, in its own precision. The copies for its cells are made only on the way to a task.
 """
 
 import logging
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import list_array
+from tallyhouse.llm.arrays import bounds_of, list_array
 from tallyhouse.llm.components import connected_components, stars
 from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoid, range_search
 from tallyhouse.llm.tasks import arrow_schema, map_batches
@@ -29,8 +31,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize
 
 _SHARD = ("block", "cell", "part")
-_NODE = "block binary, node long, copies long, vector array<double>"
-_EDGES = "node long, cell int, neighbours array<long>, near array<long>"
+_EDGES = "node long, cell int, part long, parts long, neighbours array<long>, near array<long>"
 # A node's count of links and a link that connects it; ``across`` marks a single link between nodes without common cell.
 _FOUND = "node long, n_links long, parent long, across boolean, parent_links long"
 # The search widens through nodes this far below the threshold, which also covers the rounding of single precision.
@@ -74,7 +75,7 @@ def embedding_groups(
     keyed = _keyed(vectors)
     nodes = _nodes(keyed)
     for _ in range(settings.attempts):
-        found = materialize(_search(_shards(nodes, threshold, settings), threshold, settings), "found-links")
+        found = materialize(_search(nodes, _shards(nodes, threshold, settings), threshold, settings), "found-links")
         counts = materialize(_link_counts(found), "link-counts")
         recall = _audit(nodes, counts, threshold, settings.audit_rows)
         logging.getLogger(__name__).info("Recall is %.4f with overlap %d", recall, settings.overlap)
@@ -86,12 +87,13 @@ def embedding_groups(
 
 def _keyed(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``vector``, and the ``block`` of rows that it may link with. Both are null if it can't link."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
+    number = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), "label")
     usable = F.expr("""vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))""")
     block = F.concat_ws("|", F.size("embedding"), F.col("label").cast("string")).cast("binary")
     # Adding zero turns a negative zero into a positive one.
-    vector = F.transform("embedding", lambda component: component + 0.0)
+    vector = F.transform("embedding", lambda component: component + F.lit(0).cast(number))
     return rows.select("vec_id", F.when(usable, block).alias("block"), F.when(usable, vector).alias("vector"))
 
 
@@ -124,17 +126,20 @@ def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
             for first in range(0, len(batch), 2_048):
                 rows = batch.slice(first, 2_048)
                 cells = index.value.nearest_cells(rows["vector"], rows["centroids"].to_numpy(), settings.overlap)
-                row = np.nonzero(cells >= 0)[0]
-                yield *rows.select(["block", "node", "copies", "vector"]).take(row).columns, cells[cells >= 0]
+                joined = list_array(cells[cells >= 0], bounds_of(np.count_nonzero(cells >= 0, axis=1)))
+                yield rows["block"], rows["node"], rows["vector"], joined
 
-    members = materialize(map_batches(lookup(nodes, sizes, ["block"]), route, f"{_NODE}, cell int"), "routed")
+    points = nodes.select("block", "node", "vector")
+    columns = f"{points.schema.toNullable().toDDL()}, cells array<int>"
+    routed = materialize(map_batches(lookup(points, sizes, ["block"]), route, columns), "routed")
+    members = routed.select(*points.columns, F.explode("cells").alias("cell"))
     parts = members.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts"))
     members = lookup(members, materialize(parts.where(F.col("parts") > 1), "crowded-cells"), ["block", "cell"])
     cell = F.col("cell") + F.when(F.col("parts") == 1, MAX_CENTROIDS**2).otherwise(0)
     return members.fillna(1, "parts").withColumns({"cell": cell, "part": F.pmod(F.xxhash64("node"), "parts")})
 
 
-def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _search(nodes: DataFrame, shards: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Build, unite and search. A task gets one shard with its halo, and one part of its cell as queries."""
     edge_schema, found_schema = arrow_schema(_EDGES), arrow_schema(_FOUND)
 
@@ -145,15 +150,17 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
         _, cell, part, asking = (value.as_py() for value in key)
         return _search_tile(tile.sort_by("node"), cell, part == asking, threshold, settings.beam).cast(found_schema)
 
-    lists = members.select(*_SHARD, "node", "vector").groupBy(*_SHARD).applyInArrow(build, _EDGES)
+    lists = shards.groupBy(*_SHARD).applyInArrow(build, _EDGES)
     united = lists.groupBy("node").agg(
         *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("neighbours", "near")),
         F.expr(f"concat(collect_list(cell), array_repeat(-1, {settings.overlap} - int(count(*)))) AS cells"),
+        F.collect_list(F.struct("cell", "part", "parts")).alias("places"),
     )
-    members = materialize(members.join(united, "node"), "graph")
+    graph = materialize(nodes.drop("first_id").join(united, "node"), "graph")
+    members = graph.select("*", F.inline("places")).drop("places")
 
     wanted = members.select(*_SHARD, "parts", F.explode("near").alias("node")).distinct()
-    once = members.where(F.col("cell") == F.array_max("cells")).select("block", "node", "copies", "vector", "cells")
+    once = graph.select("block", "node", "copies", "vector", "cells")
     halo = wanted.join(once, ["block", "node"]).where(~F.array_contains("cells", F.col("cell")))
     targets = union_all([members.withColumn("role", F.lit("member")), halo.withColumn("role", F.lit("halo"))])
     targets = targets.withColumn("asking", F.explode(F.sequence("part", F.col("parts") - 1)))
@@ -169,7 +176,7 @@ def _adjacency(shard: pa.Table, threshold: float, degree: int) -> list:
     near = np.einsum("ij,ij->i", vectors[sources], vectors[targets]) >= threshold - _SEARCH_SLACK
     places = np.arange(len(ids) + 1)
     lists = (list_array(ids[targets[some]], sources[some].searchsorted(places)) for some in (slice(None), near))
-    return [ids, shard["cell"], *lists]
+    return [ids, shard["cell"], shard["part"], shard["parts"], *lists]
 
 
 def _search_tile(tile: pa.Table, cell: int, own_part: bool, threshold: float, beam: int) -> pa.Table:

@@ -83,3 +83,12 @@ def test_rows_that_share_an_id_but_not_a_vector_link_each_on_its_own(spark):
     groups = embedding_groups(spark.createDataFrame(rows, VECTORS).coalesce(2), 0.93, GraphSettings(shard_rows=32))
     smallest = [min(ids[row], ids[row ^ 1]) for row in range(len(ids))]
     assert sorted(groups.rows.collect()) == sorted((own, 1, root, own == root) for own, root in zip(ids, smallest))
+
+
+def test_single_precision_vectors_are_verified_in_double_precision(spark):
+    pair = np.array([[1, 0], [0.93, 0.3675]], np.float32)
+    cosine = float(unit(pair.astype(np.float64))[1, 0])
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(pair)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").coalesce(1)
+    for threshold, n_links in (cosine - 1e-12, 1), (cosine + 1e-12, 0):
+        assert [row.n_links for row in embedding_groups(vectors, threshold).rows.collect()] == [n_links] * 2
