@@ -6,12 +6,14 @@
 3. Every node searches each shard of its cells from the medoid. The united lists also lead out of the cell, and the
    near neighbours behind them are brought along as the shard's halo.
 4. What a search finds is verified in double precision. Tasks pass on counts and spanning links rather than pairs.
-5. Recall is audited against brute force, and the search is repeated with more overlap if it falls short.
+5. Recall is audited against brute force, and the search is repeated with more overlap if it falls short. Nodes with
+   few links are judged on their own, because the many easy links of a large group would hide their misses.
 
 Each stored step holds a vector once, in its own precision. The copies for its cells are made only on the way to a task.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -37,11 +39,17 @@ _FOUND = "node long, n_links long, parent long, across boolean, parent_links lon
 # The search widens through nodes this far below the threshold, which also covers the rounding of single precision.
 _SEARCH_SLACK = 0.03
 _SEARCHED_PAIRS = 2**21
+# Recall must hold among the audited nodes with up to each of these numbers of true neighbours.
+_NEIGHBOUR_LIMITS = (1, 4, 32, 256, math.inf)
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``shard_rows`` is a cell's intended size; one of over twice that is cut. Only the two samples are collected."""
+    """``shard_rows`` is a cell's intended size; one of over twice that is cut. ``overlap`` grows for large labels.
+
+    The audit starts with about ``audit_rows`` nodes and grows until ``audit_lone`` of them have just one neighbour, or
+    it holds all nodes. Only samples are collected, of about ``fit_rows`` or ``audit_rows`` nodes at a time.
+    """
 
     shard_rows: int = 512
     overlap: int = 4
@@ -51,14 +59,20 @@ class GraphSettings:
     audit_rows: int = 1_000
     min_recall: float = 0.95
     attempts: int = 4
+    audit_lone: int = 200
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
-    """The ``rows``, and the share of the audited nodes' true links that the search found (1 if they have none)."""
+    """The ``rows``, and the share of the audited nodes' true links that the search found.
+
+    ``recall`` pools the links. ``node_recall`` averages each node's own share, over all linked nodes or over those with
+    few neighbours, whichever is lowest. Without a true link in the whole table, both are 1.
+    """
 
     rows: DataFrame
     recall: float
+    node_recall: float
 
 
 def embedding_groups(
@@ -74,15 +88,24 @@ def embedding_groups(
     """
     keyed = _keyed(vectors)
     nodes = _nodes(keyed)
+    truth = _audited_links(nodes, threshold, settings)
+    largest = nodes.groupBy("block").count().agg(F.max("count")).first()[0]
+    settings = replace(settings, overlap=starting_overlap(largest or 0, settings))
     for _ in range(settings.attempts):
         found = materialize(_search(nodes, _shards(nodes, threshold, settings), threshold, settings), "found-links")
         counts = materialize(_link_counts(found), "link-counts")
-        recall = _audit(nodes, counts, threshold, settings.audit_rows)
-        logging.getLogger(__name__).info("Recall is %.4f with overlap %d", recall, settings.overlap)
-        if recall >= settings.min_recall:
-            return EmbeddingGroups(_by_row(keyed, nodes, counts, connected_components(found)), recall)
+        recalls = _recalls(truth, counts)
+        logging.getLogger(__name__).info("Recall is %.4f, by node %.4f, with overlap %d", *recalls, settings.overlap)
+        if min(recalls) >= settings.min_recall:
+            return EmbeddingGroups(_by_row(keyed, nodes, counts, connected_components(found)), *recalls)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"recall is {recall:.3f} after {settings.attempts} attempts: raise shard_rows or degree")
+    raise RuntimeError(f"recall is {min(recalls):.3f} after {settings.attempts} attempts: raise shard_rows or degree")
+
+
+def starting_overlap(n_nodes: int, settings: GraphSettings) -> int:
+    """More centroids put more borders between close vectors, so each doubling beyond four adds half the overlap."""
+    centroids = min(math.sqrt(n_nodes * settings.overlap / settings.shard_rows), MAX_CENTROIDS)
+    return math.ceil(settings.overlap * math.log2(max(centroids, 4)) / 2)
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
@@ -218,8 +241,7 @@ def _verified_pairs(
     graph = as_rows(*np.divmod(edges, len(targets)), len(targets))
     vectors, asked = unit_rows(targets["vector"]), unit_rows(queries["vector"])
     rough, start, pairs = vectors.astype(np.float32), medoid(vectors[:n_members]), []
-    chunks = min(len(asked), -(-len(asked) * len(vectors) // _SEARCHED_PAIRS))
-    for rows in np.array_split(np.arange(len(asked)), chunks):
+    for rows in _chunks(len(asked), len(vectors)):
         starts = np.column_stack([np.full(len(rows), start), *([rows] if own_part else [])])
         found = range_search(rough, graph, asked[rows].astype(np.float32), starts, threshold - _SEARCH_SLACK, beam)
         if own_part:
@@ -261,25 +283,55 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return within.union(across).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audit_rows: int) -> float:
-    """Compare a sample of nodes with all nodes. Every link found is true, so comparing the counts gives the recall."""
-    sample = _sample(nodes, audit_rows)
+def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """The ``_true_links`` of ever more nodes, until enough of them have a single neighbour or none is left."""
+    total, size, done, lone, steps = nodes.count(), max(settings.audit_rows, 1), 0, 0, []
+    # The salt keeps the audit apart from the sample that the centroids are fitted on.
+    turn = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(max(total, 1)))
+    while True:
+        sample = nodes.where(turn.between(done, done + size - 1)).select("block", "node", "vector").toArrow()
+        steps.append(_true_links(sample, nodes, threshold))
+        lone += steps[-1].where(F.col("neighbours") == 1).count()
+        done += size
+        if lone >= settings.audit_lone or done >= total:
+            return union_all(steps)
+        size = max(size, min(4 * size, settings.fit_rows))
+
+
+def _true_links(sample: pa.Table, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Compare a sample with all nodes: each linked ``node``, its ``neighbours``, and their rows as ``true_links``."""
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
-    def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         blocks = set(shared.value["block"].to_pylist())
         for batch in batches:
             for block in blocks.intersection(batch["block"].unique().to_pylist()):
                 queries, rows = (table.filter(pc.equal(table["block"], block)) for table in (shared.value, batch))
-                linked = unit_rows(queries["vector"]) @ unit_rows(rows["vector"]).T >= threshold
-                linked &= queries["node"].to_numpy()[:, None] != rows["node"].to_numpy()
-                yield ([linked.sum(axis=0) @ rows["copies"].to_numpy()],)
-
-    true = map_batches(nodes, count_true_links, "true_links long")
-    ids = nodes.sparkSession.createDataFrame(sample.select(["node"]))
-    both = union_all([true, counts.join(F.broadcast(ids), "node", "left_semi")])
-    true_links, found_links = both.agg(F.sum("true_links"), F.sum("n_links")).first()
-    return min(1.0, (found_links or 0) / true_links) if true_links else 1.0
+                asked, vectors = unit_rows(queries["vector"]), unit_rows(rows["vector"])
+                ids = queries["node"].to_numpy()
+                for some in _chunks(len(asked), len(vectors)):
+                    linked = (asked[some] @ vectors.T >= threshold) & (ids[some, None] != rows["node"].to_numpy())
+                    hit = linked.any(axis=1)
+                    yield ids[some[hit]], linked[hit].sum(axis=1), linked[hit] @ rows["copies"].to_numpy()
+
+    counts = map_batches(nodes, count_links, "node long, neighbours long, true_links long").groupBy("node")
+    links = materialize(counts.agg(*(F.sum(name).alias(name) for name in ("neighbours", "true_links"))), "true-links")
+    shared.destroy()
+    return links
+
+
+def _chunks(n_queries: int, n_targets: int) -> list[np.ndarray]:
+    """The queries' row numbers, in chunks that each make a bounded number of pairs with the targets."""
+    return np.array_split(np.arange(n_queries), min(n_queries, -(-n_queries * n_targets // _SEARCHED_PAIRS)))
+
+
+def _recalls(truth: DataFrame, counts: DataFrame) -> tuple[float, float]:
+    """The pooled recall and the lowest average by node. Every link found is true, so comparing counts is enough."""
+    found = F.least(F.coalesce("n_links", F.lit(0)), "true_links")
+    averages = (F.avg(F.when(F.col("neighbours") <= most, found / F.col("true_links"))) for most in _NEIGHBOUR_LIMITS)
+    pooled, *by_node = truth.join(counts, "node", "left").agg(F.sum(found) / F.sum("true_links"), *averages).first()
+    # The audit ends without a link only once it has compared all pairs.
+    return (1.0, 1.0) if pooled is None else (pooled, min(share for share in by_node if share is not None))
 
 
 def _by_row(keyed: DataFrame, nodes: DataFrame, counts: DataFrame, components: DataFrame) -> DataFrame:

@@ -103,9 +103,9 @@ def page_archive_round_trip(
 
 
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each embedding's links and group among those of its label, and the audited recall of the search."""
+    """Each embedding's links and group among those of its label, and the lowest audited recall of the search."""
     groups = embedding_groups(_table(spark, source_dir, "embeddings"), MIN_COSINE)
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(min(groups.recall, groups.node_recall)))
 
 
 def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from tallyhouse.llm.embedding_dedup import GraphSettings, embedding_groups
+from tallyhouse.llm.embedding_dedup import GraphSettings, embedding_groups, starting_overlap
 from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoid, range_search, robust_prune
 from tests.llm.corpora import plain_components
 
@@ -92,3 +92,28 @@ def test_single_precision_vectors_are_verified_in_double_precision(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").coalesce(1)
     for threshold, n_links in (cosine - 1e-12, 1), (cosine + 1e-12, 0):
         assert [row.n_links for row in embedding_groups(vectors, threshold).rows.collect()] == [n_links] * 2
+
+
+def test_a_large_group_does_not_hide_missed_lone_pairs(spark):
+    vectors = np.vstack([planted(1, 300, 0.03, 17), planted(150, 2, 0.22, 18)])
+    labels = np.zeros(len(vectors))
+    groups = embedding_groups(table(spark, vectors, labels), 0.93, GraphSettings(shard_rows=40, overlap=1))
+    found = np.array([row.n_links for row in sorted(groups.rows.collect())])
+    lone_recall = found[true_links(vectors, labels).sum(axis=1) == 1].mean()
+    assert lone_recall >= 0.95
+    assert groups.node_recall == pytest.approx(lone_recall)
+
+
+def test_the_audit_grows_until_it_meets_rare_links(spark):
+    vectors = np.vstack([planted(900, 1, 0, 19), planted(15, 2, 0.22, 20)])
+    labels = np.zeros(len(vectors))
+    settings = GraphSettings(shard_rows=64, overlap=1, audit_rows=5, min_recall=0)
+    groups = embedding_groups(table(spark, vectors, labels), 0.93, settings)
+    recall = sum(row.n_links for row in groups.rows.collect()) / true_links(vectors, labels).sum()
+    assert recall < 1
+    assert groups.recall == pytest.approx(recall)
+
+
+def test_the_starting_overlap_grows_with_the_centroids():
+    sizes = [128 * centroids**2 for centroids in (0, 4, 16, 256, 2_048, 4_096)]
+    assert [starting_overlap(size, GraphSettings()) for size in sizes] == [4, 4, 8, 16, 22, 22]
