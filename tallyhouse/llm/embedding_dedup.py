@@ -3,9 +3,9 @@
 1. Equal vectors collapse into one node, and every node joins its few nearest cells. A cell is a shard; a crowded one
    is cut by hash into several.
 2. Each shard builds its graph, and each node's adjacency lists are united.
-3. Every node searches each shard of its cells from the medoid. The united lists also lead out of the cell, and the
-   near neighbours behind them are brought along as the shard's halo.
-4. What a search finds is verified in double precision. Tasks pass on counts and spanning links rather than pairs.
+3. The nodes of a cell are compared exactly, shard against shard, so cutting a cell loses no link. The united lists
+   also lead out of the cell: the near neighbours behind them come along as the shard's halo, which is range searched.
+4. Every link is verified in double precision. Tasks pass on counts and spanning links rather than pairs.
 5. Recall is audited against brute force, and the search is repeated with more overlap if it falls short. Nodes with
    few links are judged on their own, because the many easy links of a large group would hide their misses.
 
@@ -134,11 +134,7 @@ def _sample(nodes: DataFrame, count: int) -> pa.Table:
 
 
 def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """One row per node and ``cell``, with the cell's number of ``parts`` and the node's ``part``.
-
-    Cells that are not cut get the higher numbers, because a link is counted in the highest cell that its nodes share,
-    and the search is surest where both lie in one shard.
-    """
+    """One row per node and ``cell``, with the cell's number of ``parts`` and the node's ``part``."""
     wanted = F.ceil(F.sqrt(F.count("*") * settings.overlap / settings.shard_rows))
     sizes = materialize(nodes.groupBy("block").agg(F.least(wanted, F.lit(MAX_CENTROIDS)).alias("centroids")), "blocks")
     sample, most = unit_rows(_sample(nodes, settings.fit_rows)["vector"]), sizes.agg(F.max("centroids")).first()[0]
@@ -158,8 +154,7 @@ def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     members = routed.select(*points.columns, F.explode("cells").alias("cell"))
     parts = members.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts"))
     members = lookup(members, materialize(parts.where(F.col("parts") > 1), "crowded-cells"), ["block", "cell"])
-    cell = F.col("cell") + F.when(F.col("parts") == 1, MAX_CENTROIDS**2).otherwise(0)
-    return members.fillna(1, "parts").withColumns({"cell": cell, "part": F.pmod(F.xxhash64("node"), "parts")})
+    return members.fillna(1, "parts").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
 
 
 def _search(nodes: DataFrame, shards: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -212,12 +207,13 @@ def _search_tile(tile: pa.Table, cell: int, own_part: bool, threshold: float, be
     query_cells, target_cells = (pc.list_flatten(t["cells"]).to_numpy().reshape(len(t), -1) for t in (queries, targets))
     highest_common = np.full(len(query), -1, np.int32)
     for own in query_cells.T:
+        own = own[query]
         for other in target_cells.T:
-            np.maximum(highest_common, own[query], out=highest_common, where=own[query] == other[target])
+            np.maximum(highest_common, own, out=highest_common, where=own == other[target])
     left, right = queries["node"].to_numpy(), targets["node"].to_numpy()
     left_gain, right_gain = targets["copies"].to_numpy()[target], queries["copies"].to_numpy()[query]
 
-    # Two nodes meet in every cell that they share, and count their link in the highest of those.
+    # Every cell that two nodes share finds their link, so the highest of those alone counts it.
     counted, across = highest_common == cell, highest_common < 0
     n_links = np.bincount(query, left_gain * counted, len(left)), np.bincount(target, right_gain * counted, len(right))
     nodes, n_links = np.concatenate([left, right]), np.concatenate(n_links).astype(np.int64)
@@ -234,7 +230,10 @@ def _search_tile(tile: pa.Table, cell: int, own_part: bool, threshold: float, be
 def _verified_pairs(
     targets: pa.Table, n_members: int, queries: pa.Table, own_part: bool, threshold: float, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the linked queries and targets, each pair once. A member also starts from its own node."""
+    """The row numbers of the linked queries and targets, each pair once.
+
+    Every member is a candidate. The halo is reached through the graph, from the medoid and the query's nearest member.
+    """
     neighbours = targets["neighbours"].combine_chunks()
     ends = pc.index_in(neighbours.flatten(), targets["node"].combine_chunks()).fill_null(-1).to_numpy()
     edges = np.sort((neighbours.value_parent_indices().to_numpy() * len(targets) + ends)[ends >= 0])
@@ -242,18 +241,20 @@ def _verified_pairs(
     vectors, asked = unit_rows(targets["vector"]), unit_rows(queries["vector"])
     rough, start, pairs = vectors.astype(np.float32), medoid(vectors[:n_members]), []
     for rows in _chunks(len(asked), len(vectors)):
-        starts = np.column_stack([np.full(len(rows), start), *([rows] if own_part else [])])
-        found = range_search(rough, graph, asked[rows].astype(np.float32), starts, threshold - _SEARCH_SLACK, beam)
+        cosines = asked[rows] @ vectors[:n_members].T
+        linked = cosines >= threshold
+        if len(vectors) > n_members:
+            starts = np.column_stack([np.full(len(rows), start), cosines.argmax(axis=1)])
+            found = range_search(rough, graph, asked[rows].astype(np.float32), starts, threshold - _SEARCH_SLACK, beam)
+            in_halo = found[:, n_members:]
+            hit = np.flatnonzero(in_halo.any(axis=0))
+            in_halo[:, hit] &= asked[rows] @ vectors[n_members + hit].T >= threshold
+            linked = np.hstack([linked, in_halo])
         if own_part:
-            found[np.arange(len(rows)), rows] = False
-        hit_rows, hit_nodes = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        verified = found[np.ix_(hit_rows, hit_nodes)] & (asked[rows[hit_rows]] @ vectors[hit_nodes].T >= threshold)
-        row, node = np.nonzero(verified)
-        pairs.append((rows[hit_rows[row]], hit_nodes[node]))
+            linked &= rows[:, None] < np.arange(len(vectors))
+        row, node = np.nonzero(linked)
+        pairs.append((rows[row], node))
     query, target = map(np.concatenate, zip(*pairs))
-    if own_part:
-        keys = np.minimum(query, target) * len(targets) + np.maximum(query, target)
-        return np.divmod(pc.unique(pa.array(keys)).to_numpy(), len(targets))
     return query, target
 
 

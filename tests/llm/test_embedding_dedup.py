@@ -117,3 +117,17 @@ def test_the_audit_grows_until_it_meets_rare_links(spark):
 def test_the_starting_overlap_grows_with_the_centroids():
     sizes = [128 * centroids**2 for centroids in (0, 4, 16, 256, 2_048, 4_096)]
     assert [starting_overlap(size, GraphSettings()) for size in sizes] == [4, 4, 8, 16, 22, 22]
+
+
+@pytest.mark.parametrize("shard_rows, degree", [(256, 12), (1_024, 1)], ids=["cut cells", "whole cells, poor graph"])
+def test_no_link_is_lost_between_nodes_that_share_a_cell(spark, shard_rows, degree):
+    clustered = planted(20, 50, 0.3, 21)
+    vectors = unit(np.vstack([clustered, clustered[::5] + np.random.default_rng(22).normal(0, 0.002, (200, 24))]))
+    labels = np.zeros(len(vectors))
+    links = true_links(vectors, labels)
+    # Two centroids per half make four cells, and every node joins them all.
+    settings = GraphSettings(shard_rows=shard_rows, degree=degree, fit_rows=2, min_recall=0)
+    rows = sorted(embedding_groups(table(spark, vectors, labels), 0.93, settings).rows.collect())
+    roots = plain_components(range(len(vectors)), np.argwhere(links).tolist())
+    assert sum(row.n_links for row in rows) == links.sum()
+    assert rows == [(row, links[row].sum(), root, row == root) for row, root in roots.items()]
