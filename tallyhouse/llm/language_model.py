@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import owners, tally
 from tallyhouse.llm.ngram_counts import Block, BlockCounts, count_ngrams
 from tallyhouse.llm.tasks import texts_of
+from tallyhouse.session import changed_settings
+from tallyhouse.sources.files import materialize
 
 MAX_ORDER = 5
 _COUNT_CLASSES = 64
@@ -38,7 +40,7 @@ def score_corpus(
     docs: DataFrame,
     training: Column,
     order: int = 3,
-    tuning_share: float = 0.1,
+    tuning_share: float = 1.0,
     block_bytes: int = 8 * 2**20,
     range_keys: int = 1_000_000,
 ) -> ScoredCorpus:
@@ -46,7 +48,8 @@ def score_corpus(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark; a null or empty text
     is just that mark. All unknown words count as one more token of the vocabulary. ``tuning_share`` of the training
-    documents, picked by hash, are held out in turn to learn the weights; the final counts include them.
+    documents (all by default, else picked by hash) are held out in turn to learn the weights; the final counts include
+    them.
 
     Scores has ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``unigram_score`` (log10 probability with one added to every count) and ``score`` (log10 probability under the
@@ -62,7 +65,10 @@ def score_corpus(
     model = _Model(order, corpus.texts, corpus.tokens, corpus.types)
 
     held_out = corpus.map_blocks(model.held_out_cells, "cell long, tokens long", tuning_only=True)
-    cells = held_out.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+    # Tuning shuffles nearly as much as scoring does, so its shuffle files must go before scoring starts.
+    with changed_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        tallied = materialize(held_out.groupBy("cell").agg(F.sum("tokens").alias("tokens")), "held-out-cells")
+    cells = tallied.toArrow().sort_by("cell")
     weights = model.fit_weights(cells["cell"].to_numpy(), cells["tokens"].to_numpy())
 
     columns = """doc_id long, training boolean, n_tokens long, n_known long, train_tokens long,

@@ -52,6 +52,12 @@ def test_held_out_counts_give_the_weight_to_the_order_that_made_the_texts(spark)
     assert all(row.score > row.unigram_score / 2 for row in scored.scores.where("NOT training").collect())
 
 
+def test_the_weights_are_learned_from_every_training_text(spark):
+    rng = random.Random(4)
+    docs, training = documents(spark, [prose(rng) for _ in range(30)]), F.col("doc_id") >= 5
+    assert score_corpus(docs, training).weights == pytest.approx(score_corpus(docs, training, tuning_share=1).weights)
+
+
 def test_without_training_texts_every_token_is_the_unknown_one(spark):
     rows = score_corpus(documents(spark, ["a b", None], [None, None]), F.col("doc_id") > 0).scores.collect()
     assert sorted(row[1:] for row in rows) == [(False, 1, 0, 0, 0.0, 0.0), (False, 3, 0, 0, 0.0, 0.0)]
