@@ -16,13 +16,15 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize
 
 # Each statistic, transformed to be roughly normal, and the difference in it that is too small to matter.
+# Most texts repeat nothing, so the last two alone set how much repetition passes. They are about twice the spread of
+# clean prose, whose tail is long: a short clean text may repeat a third of its lines.
 _COORDINATES = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_symbols / n_words)": 0.05,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.16,
+    "asin(sqrt(n_repeat_words / n_words))": 0.12,
 }
 _GROUP = ("whole_corpus", "lang", "source")
 

@@ -60,6 +60,14 @@ def test_what_is_typical_depends_on_the_source(spark):
     assert sorted(row.doc_id for row in verdicts.collect() if not row.kept) == [200, 201, 202, 203, 204]
 
 
+def test_a_text_of_mostly_duplicate_short_lines_is_rejected_and_clean_ones_stay(spark):
+    rng = random.Random(19)
+    # The repeated lines are made up for the test.
+    clean = [*(prose(rng) for _ in range(100)), prose(rng) + "\nmiso kendor" * 2]
+    verdicts = judge_documents(documents(spark, [*clean, prose(rng) + "\nmiso kendor" * 18]))
+    assert [row.doc_id for row in verdicts.collect() if not row.kept] == [len(clean)]
+
+
 def test_base_rules_hold_at_their_limits_and_judge_rows_with_one_id_apart(spark):
     words = [f"w{number}" for number in range(60)]
     half, over_half = words[:15] * 2 + words[30:], words[:15] * 2 + words[31:]
