@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import materialize, work_folder
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.files import materialize
 
 HOPS_PER_STEP = 3
+# A deep search rewrites its steps as one when it has this many, so that its plan doesn't grow with the depth.
+_MAX_UNITED_STEPS = 8
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -23,21 +24,20 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     The reach doubles with each step: a shortest path longer than the reach starts with a shortest path of exactly
     that length and goes on with a known one. A chain of a thousand nodes takes ten steps.
     """
-    paths = Table(edges.sparkSession, work_folder(edges.sparkSession, "closure"))
-    paths.append(_simple(edges).withColumn("distance", F.lit(1)))
+    known = materialize(_simple(edges).withColumn("distance", F.lit(1)), "closure")
     reach = 1
     while True:
-        known = paths.read()
         longest = known.where(F.col("distance") == reach).select("source", F.col("target").alias("via"))
         if longest.isEmpty():
             return known
-        paths.append(
+        longer = (
             longest.join(known.withColumnRenamed("source", "via"), "via")
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("distance") + reach).alias("distance"))
             .join(known, ["source", "target"], "left_anti")
         )
+        known = known.unionByName(materialize(longer, "closure"))
         reach *= 2
 
 
@@ -47,11 +47,12 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Seeds have distance 0. Unlike the closure, this visits only what the seeds lead to.
     """
     edges = materialize(_simple(edges), "edges")
-    visits = Table(seeds.sparkSession, work_folder(seeds.sparkSession, "search"))
-    visits.append(seeds.select("origin", "node").distinct().withColumn("distance", F.lit(0)))
+    steps = [materialize(seeds.select("origin", "node").distinct().withColumn("distance", F.lit(0)), "search")]
     for depth in count(step=HOPS_PER_STEP):
-        visited = visits.read()
-        frontier = visited.where(F.col("distance") == depth)
+        if len(steps) == _MAX_UNITED_STEPS:
+            steps = [materialize(union_all(steps), "search")]
+        visited = union_all(steps)
+        frontier = steps[-1].where(F.col("distance") == depth)
         if frontier.isEmpty():
             return visited
         hops = []
@@ -60,7 +61,7 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             frontier = neighbours.select("origin", F.col("target").alias("node")).distinct()
             hops.append(frontier.withColumn("distance", F.lit(distance)))
         nearest = union_all(hops).groupBy("origin", "node").agg(F.min("distance").alias("distance"))
-        visits.append(nearest.join(visited, ["origin", "node"], "left_anti"))
+        steps.append(materialize(nearest.join(visited, ["origin", "node"], "left_anti"), "search"))
 
 
 def chain_roots(links: DataFrame) -> DataFrame:

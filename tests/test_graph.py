@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -32,3 +34,14 @@ def test_each_origin_reaches_what_its_seeds_do(edges):
     expected = [(origin, *found) for origin, nodes in seeds.items() for found in distances(edges, nodes).items()]
     starts = frame("origin string, node int", *[(origin, node) for origin, nodes in seeds.items() for node in nodes])
     assert rows_of(reachable(starts, frame("source int, target int", *edges))) == sorted(expected)
+
+
+def test_steps_are_few_and_plain_parquet_without_version_files():
+    edges = frame("source int, target int", *[(n, n + 1) for n in range(24)])
+    visits = reachable(frame("origin string, node int", ("x", 0)), edges)
+    assert rows_of(visits) == [("x", n, n) for n in range(25)]
+    for rows in visits, transitive_closure(edges.where("source < 3")):
+        files = [Path(urlparse(name).path) for name in rows.inputFiles()]
+        folders = {next(up for up in file.parents if up.name.startswith("tallyhouse-")) for file in files}
+        assert 0 < len(folders) < 8
+        assert not [file for folder in folders for file in folder.rglob("*.json")]
