@@ -21,7 +21,8 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from tallyhouse.llm.arrays import binary_array, bounds_of, flat_bytes, gather_lists, list_array, owners, run_bounds
-from tallyhouse.llm.tasks import map_texts, ship_package
+from tallyhouse.llm.tasks import map_texts
+from tallyhouse.sources.workers import ship_package
 
 _BATCH_BYTES = 4 * 2**20
 _DECODED_IDS = 2**20

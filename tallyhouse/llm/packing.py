@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import Words, binary_array, bounds_of, flat_bytes, owners, ranges, run_bounds, split_words
-from tallyhouse.llm.tasks import map_batches, ship_package, text_batches, texts_of
+from tallyhouse.llm.tasks import map_batches, text_batches, texts_of
 from tallyhouse.sources.files import materialize
+from tallyhouse.sources.workers import ship_package
 
 # Ids are stored as little-endian unsigned 32-bit numbers, which is how data loaders map them.
 ID_TYPE = np.dtype("<u4")

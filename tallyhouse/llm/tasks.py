@@ -1,50 +1,20 @@
 """Running Arrow functions on the executors, over batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from importlib.resources import files
 from itertools import pairwise
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import run_bounds
-from tallyhouse.sources.files import create_file, qualified, work_folder
+from tallyhouse.sources.workers import ship_package
 
 BATCH_BYTES = 2 * 2**20
-_SHIPPING = Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the application's Python workers."""
-    with _SHIPPING:
-        _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    content, folders = io.BytesIO(), [("tallyhouse", files("tallyhouse"))]
-    with zipfile.ZipFile(content, "w") as archive:
-        while folders:
-            path, folder = folders.pop()
-            for item in folder.iterdir():
-                if item.is_dir():
-                    folders.append((f"{path}/{item.name}", item))
-                elif item.name.endswith(".py"):
-                    archive.writestr(f"{path}/{item.name}", item.read_bytes())
-    spark = SparkSession.active()
-    location = work_folder(spark, "code")
-    create_file(spark, location, "tallyhouse-workers.zip", content.getvalue())
-    context.addPyFile(qualified(spark, f"{location}/tallyhouse-workers.zip"))
 
 
 def arrow_schema(columns: str) -> pa.Schema:

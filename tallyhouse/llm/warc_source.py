@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.tasks import ship_package
 from tallyhouse.llm.warc_format import read_records, record_bytes, split_http
 from tallyhouse.sources.files import qualified
+from tallyhouse.sources.workers import ship_package
 
 # The standard headers that have columns of their own.
 HEADER_COLUMNS = {
