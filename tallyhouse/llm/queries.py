@@ -1,7 +1,7 @@
 """Each operator applied to the whole tables of a folder, with the settings used in production.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. Tokenizer files are
-looked up in ``tokenizer_dir``, by default the folder named by the environment variable TOKENIZER_DIR.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as ``<name>.parquet``. Tokenizer
+files are looked up in ``tokenizer_dir``, by default the folder named by the environment variable TOKENIZER_DIR.
 """
 
 import os
@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, line_quality, packing, toxicity
+from tallyhouse.llm.clustering import cluster_vectors
 from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.importance import importance_draw
 from tallyhouse.llm.language_model import score_corpus
 from tallyhouse.llm.license_texts import BASE_PHRASES
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.page_archive import archive_pages, archived_pages
 from tallyhouse.llm.quality_rules import judge_documents
+from tallyhouse.llm.secret_scan import KINDS, LEAKS, scan_secrets
 from tallyhouse.llm.simhash import simhash_groups
+from tallyhouse.operators.joins import lookup
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.files import work_folder
 
@@ -36,7 +40,7 @@ def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     return bpe.round_trip(_table(spark, source_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        _digest("ids").alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
@@ -119,6 +123,45 @@ def document_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_documents(_table(spark, source_dir, "documents")).drop("n_capitals", "n_lines")
 
 
+def benchmark_like_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark, and its rank if it is among the tenth that is drawn."""
+    drawn = importance_draw(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds credentials, and which of them look leaked rather than copied from an example.
+
+    Each document stands for a repository, and its source for the owner.
+    """
+    scanned = scan_secrets(_table(spark, source_dir, "documents"), repository="doc_id", owner="source")
+    base_kinds = [kind.name for kind in KINDS if kind.always]
+
+    def spans(field: str, *values: str) -> Column:
+        return F.filter("spans", lambda span: span[field].isin(*values))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(spans("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_places(spans("kind", *base_kinds)), 256).alias("base_sha256"),
+        _places(F.col("spans")).alias("spans"),
+        _places(spans("verdict", *LEAKS)).alias("leaked_spans"),
+        _places(spans("verdict", "example")).alias("example_spans"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's cluster out of eight, its distance, the inertias, and a digest of its centroid."""
+    found = cluster_vectors(_table(spark, source_dir, "embeddings"), n_clusters=8, dimensions=64, rounds=10, seed=3)
+    clusters = found.clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        _digest("centroid").alias("centroid_sha256"),
+    )
+    return lookup(found.assignments, clusters, ["cluster"])
+
+
 def quality_model(spark: SparkSession, source_dir: str) -> line_quality.LineModel:
     """The line model of the folder's labelled documents, apart from the quarter that is held out."""
     labels = _table(spark, source_dir, "labels").where(~_held_out(folds=4))
@@ -147,3 +190,11 @@ def _held_out(folds: int) -> Column:
 
 def _listed(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def _digest(numbers: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
+
+
+def _places(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

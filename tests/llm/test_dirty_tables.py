@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm import queries
 
-KEYS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
+KEYS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddings": "vec_id", "benchmark": "item_id"}
 # Names that the operators use for columns of their own.
 CLASHING = ("count", "node", "row", "rest", "score", "kept", "fingerprint", "point", "words", "length", "payload")
 
@@ -39,6 +39,8 @@ def dirty_dir(small_dir, tmp_path_factory) -> str:
         (queries.embedding_duplicates, "embeddings"),
         (queries.simhash_duplicates, "documents"),
         (queries.document_outliers, "documents"),
+        (queries.benchmark_like_draw, "documents"),
+        (queries.document_secrets, "documents"),
     ],
 )
 def test_each_row_gets_exactly_one_result(spark, dirty_dir, query, name):
