@@ -40,7 +40,7 @@ def scan(spark, rows: list[tuple]) -> list[list]:
 
 def test_base_spans_and_their_spread_equal_a_plain_scan(spark):
     rng = random.Random(41)
-    bits = ["token", "ToKeN", "API_KEY", "apikey", "paſſwd", "toKen", "secret", "=", ":", " ", "'", '"', "😀", "é\n"]
+    bits = ["token", "ToKeN", "API_KEY", "apikey", "secret", "pa\u017f\u017fwd", "to\u212aen", *"=: '\"😀é\n"]
     bits += ["AKIA", "AKIA" + "Q7" * 7 + "Z", "X", "0123456789ab", "c0ffee" * 4, "abcde", "token=", "passwd: "]
     texts = [*ODD_TEXTS, "token=token: abcdefgh", *("".join(rng.choices(bits, k=30)) for _ in range(300))]
     ids = [None if number % 50 == 0 else number % 280 for number in range(len(texts))]
