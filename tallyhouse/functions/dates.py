@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
 MS_PER_HOUR = 3_600_000
+MICROS_PER_SECOND = 1_000_000
+_EPOCH = date(1970, 1, 1)
 _SECONDS_PER = {"second": 1, "minute": 60, "hour": 3600}
 
 
@@ -56,6 +58,20 @@ def ticks_between(unit: str, start: ColumnOrName, end: ColumnOrName) -> Column:
     return clock_ticks(unit, end) - clock_ticks(unit, start)
 
 
+def to_micros(timestamp: ColumnOrName) -> Column:
+    """The microseconds that the wall clock has advanced since 1970."""
+    return ((as_column(timestamp) - instant(_EPOCH)).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    return instant(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
+
+
+def rounded_down(micros: ColumnOrName, step: int) -> Column:
+    """The last multiple of ``step`` that isn't later."""
+    return as_column(micros) - F.pmod(as_column(micros), F.lit(step))
+
+
 def hour_start(timestamp: ColumnOrName) -> Column:
     """``timestamp`` cut down to its hour."""
     return F.to_date(timestamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(timestamp))
