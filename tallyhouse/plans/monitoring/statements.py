@@ -107,9 +107,14 @@ def schema_changes(statements: DataFrame) -> DataFrame:
     return _schema_change().of(statements)
 
 
+def changed_table() -> Column:
+    """The first table whose rows a statement updates, deletes, merges or inserts; null without one."""
+    return name_after("query_text", r"update|delete\s+from|(?:merge|insert)\s+into")
+
+
 def with_locked_table(statements: DataFrame) -> DataFrame:
     """Add ``locked_table``: what a statement that waited for a lock wanted to change."""
-    table = F.coalesce(name_after("query_text", r"update|delete\s+from|(?:merge|insert)\s+into"), F.lit("Unknown"))
+    table = F.coalesce(changed_table(), F.lit("Unknown"))
     return statements.withColumn("locked_table", F.when(F.col("transaction_blocked_time") > 0, table))
 
 
@@ -160,6 +165,7 @@ def _data_test() -> _Kind:
         _classify(text, TEST_TYPES, "generic").alias("test_type"),
         ascii_lower(first_capture(text, r"(?i)from\s+(\w+\.\w+)")).alias("tested_table"),
         first_match(outcomes).alias("outcome"),
+        F.when(outcomes["FAILED"], rows).alias("failing_rows"),
         F.col("total_elapsed_time").alias("elapsed_ms"),
     ]
     return _Kind((F.col("query_type") == "SELECT") & is_test, columns)
