@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import MICROS_PER_SECOND, to_micros
+from tallyhouse.functions.numbers import pct
 from tallyhouse.functions.text import ascii_lower, unqualified
 from tallyhouse.functions.tiers import above
 from tallyhouse.operators.graph import reachable, transitive_closure
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import balanced_join, having_key, lookup
+from tallyhouse.operators.schedules import critical_paths
 from tallyhouse.plans.monitoring.performance import successful
+from tallyhouse.plans.monitoring.runs import first_entries
+from tallyhouse.sources.files import materialize
 
 COMPLEXITY_SOURCES = {"HIGH": 5, "MODERATE": 3, "LOW": 1}
 
@@ -48,3 +53,33 @@ def models_to_retry(retries: DataFrame, dependencies: DataFrame) -> DataFrame:
     key = ["project_name", "model_name"]
     marked = lookup(affected.toDF(*key, "distance"), named("run_models").withColumn("in_last_run", F.lit(True)), key)
     return marked.fillna({"in_last_run": False})
+
+
+def run_schedules(build_runs: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """How early each model of each run could have started, and its slack against the run's longest chain.
+
+    Only dependencies between the models of a run count, whatever the case of their names. A model takes as long as its
+    first entry says, or no time if that is unknown or negative. Times are in microseconds.
+    """
+    duration = F.greatest(to_micros("entry.ended_at") - to_micros("entry.started_at"), F.lit(0))
+    tasks = first_entries(build_runs).select("run_id", "model_name", duration, ascii_lower("model_name"))
+    tasks = materialize(tasks.toDF("graph", "task", "duration", "model_name"), "run-models")
+    sources = tasks.select("graph", F.col("task").alias("needs"), F.col("model_name").alias("source_name"))
+    between_models = having_key(dependencies.select("model_name", "source_name"), sources.select("source_name"))
+    needs = balanced_join(tasks, between_models, ["model_name"], "left").join(sources, ["graph", "source_name"])
+    names = ("run_id", "model_name", "duration_us", "on_cycle", "earliest_start_us", "critical_path_us", "slack_us")
+    return critical_paths(tasks, needs).toDF(*names).withColumn("is_critical", F.col("slack_us") == 0)
+
+
+def bottlenecks(schedules: DataFrame) -> DataFrame:
+    """Per model: in how many runs it was critical, and how much time it added to those. Tuning others gains nothing."""
+    is_critical = F.col("is_critical") & (F.col("critical_path_us") > 0)
+    added = F.sum(F.when(is_critical, F.col("duration_us")).otherwise(0))
+    return schedules.groupBy("model_name").agg(
+        F.count("*").alias("run_count"),
+        F.count_if(is_critical).alias("critical_runs"),
+        F.count_if("on_cycle").alias("cyclic_runs"),
+        (added / MICROS_PER_SECOND).alias("critical_seconds"),
+        pct(added, F.sum("critical_path_us")).alias("path_share_pct"),
+        (F.avg("slack_us") / MICROS_PER_SECOND).alias("avg_slack_seconds"),
+    )

@@ -103,15 +103,20 @@ def restarts(build_runs: DataFrame, full_build_models: int) -> DataFrame:
     return numbered.select(*typed.columns, F.col("row_position").alias("retry_sequence")).union(full_builds)
 
 
+def first_entries(build_runs: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``run_id`` and ``model_name``, with the first ``entry`` that the run logged for that model."""
+    entries = build_runs.select("run_id", *carried, F.posexplode("models"))
+    first = entries.groupBy("run_id", F.col("col.model_name").alias("model_name"), *carried).agg(
+        F.min_by("col", "pos").alias("entry")
+    )
+    return first.dropna(subset=["model_name"])
+
+
 def batches(build_runs: DataFrame) -> DataFrame:
     """The batch id that each run stamped on each model's rows, with the outcome that the run first logged for it."""
     run = ["project_name", "environment", "run_started_at", "run_status"]
-    entries = build_runs.withColumn("run_status", run_status()).select("run_id", *run, F.posexplode("models"))
-    first = entries.groupBy("run_id", F.col("col.model_name").alias("model_name"), *run).agg(
-        F.min_by("col", "pos").alias("entry")
-    )
     seconds = (F.col("entry.ended_at") - F.col("entry.started_at")).cast("decimal(18,6)")
-    return first.dropna(subset=["model_name"]).select(
+    return first_entries(build_runs.withColumn("run_status", run_status()), *run).select(
         "run_id",
         "model_name",
         F.md5(F.concat("run_id", "model_name")).alias("batch_id"),
