@@ -35,6 +35,16 @@ def name_after(text: ColumnOrName, *keywords: str) -> Column:
     return F.coalesce(*[first_capture(text, rf"(?i)(?:{keyword})\s+({OBJECT_NAME})") for keyword in keywords])
 
 
+def message_template(message: ColumnOrName) -> Column:
+    """The message with <*> for each quoted span and each name with a digit, '_' or inner dot, and with single spaces.
+
+    A quote without a partner stays, and so do the dots around a name. Each step is linear in the message.
+    """
+    unquoted = F.regexp_replace(message, r"""'[^']*+'|"[^"]*+\"""", "<*>")
+    unnamed = F.regexp_replace(unquoted, r"(?<!\w)(?![A-Za-z]++\.*+(?!\w))\w(?:[\w.]*\w)?", "<*>")
+    return F.trim(F.regexp_replace(unnamed, r"\s+", " "))
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_before
+from tallyhouse.functions.dates import close_of_day, days_before, instant
 from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.tiers import at_least, first_match, up_to
 from tallyhouse.operators.series import trailing_days, trailing_rows
@@ -16,6 +16,14 @@ from tallyhouse.sources.files import materialize
 FAILURE_DAYS = {"CRITICAL": 7, "HIGH": 4, "MEDIUM": 2}
 PASS_RATE_PCT = {"EXCELLENT": 100, "GOOD": 95, "FAIR": 90}
 COVERAGE_TESTS = {"NO_TESTS": 0, "LOW": 1, "MODERATE": 4}
+# How bad a failure of each type of test is, and what it means.
+FAILURE_GRADES = {
+    "unique": ("CRITICAL", "Keys may repeat, so joins on them multiply rows"),
+    "not_null": ("CRITICAL", "Required values may be missing"),
+    "relationships": ("HIGH", "References may find no parent, so joins lose rows"),
+    "accepted_values": ("MEDIUM", "Codes may lie outside their list"),
+    "generic": ("MEDIUM", "Rows may break a business rule"),
+}
 
 
 def count_outcome(outcome: str) -> Column:
@@ -69,6 +77,22 @@ def recurring_failures(tests: DataFrame, as_of: date) -> DataFrame:
     ).dropna(subset=["severity"])
 
 
+def graded_failures(tests: DataFrame, as_of: date) -> DataFrame:
+    """Every test that failed or errored, graded by its type. Those from the day's last hour on are active."""
+    grade = F.create_map(*[F.lit(part) for kind, texts in FAILURE_GRADES.items() for part in (kind, list(texts))])
+    return tests.where(F.col("outcome").isin("FAILED", "ERRORED")).select(
+        "query_id",
+        F.col("start_time").alias("test_time"),
+        "test_type",
+        "tested_table",
+        "outcome",
+        "failing_rows",
+        grade[F.col("test_type")][0].alias("severity"),
+        (F.col("start_time") >= instant(close_of_day(as_of))).alias("is_active"),
+        grade[F.col("test_type")][1].alias("alert_description"),
+    )
+
+
 def model_coverage(builds: DataFrame, tests: DataFrame) -> DataFrame:
     """The tests of each built model: those whose table has the model's name somewhere in its own.
 

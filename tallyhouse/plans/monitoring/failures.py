@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MS_PER_HOUR, hour_start, instant, ticks_between
 from tallyhouse.functions.numbers import exceeds, pct, share_of_rows
-from tallyhouse.functions.text import joined_values
+from tallyhouse.functions.text import joined_values, message_template
 from tallyhouse.functions.tiers import above, below, first_match, up_to
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.series import fill_missing_days, trailing_rows
@@ -198,3 +198,33 @@ def patterns(errors: DataFrame) -> DataFrame:
         above(occurrences, PATTERN_OCCURRENCES).alias("priority"),
         first_match(kinds, "RECURRING").alias("pattern_type"),
     ).dropna(subset=["priority"])
+
+
+def templates(statements: DataFrame) -> DataFrame:
+    """The failed statements by the template of their whole message, with its most frequent message as an example.
+
+    Equal messages of a user collapse first, so a burst of one error is reduced to its template once. A template depends
+    on nothing but its message, so it is the same however the log is partitioned or extended.
+    """
+    count, first, last = F.col("count"), F.col("first_seen"), F.col("last_seen")
+    repeats = statements.where(failed()).groupBy("error_message", "user_name").agg(
+        F.count("*").alias("count"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen")
+    )
+    facets = ("error_message", "user_name")
+    counts = (
+        repeats.withColumn("template", message_template("error_message"))
+        .groupingSets([["template", facet] for facet in facets], "template", *facets)
+        .agg(
+            F.when(F.grouping("error_message") == 0, F.sum(count)).alias("count"),
+            F.min(first).alias("first_seen"),
+            F.max(last).alias("last_seen"),
+        )
+    )
+    return counts.groupBy("template").agg(
+        F.sum(count).alias("occurrence_count"),
+        F.count("error_message").alias("distinct_messages"),
+        F.count("user_name").alias("users_affected"),
+        F.min(first).alias("first_seen"),
+        F.max(last).alias("last_seen"),
+        F.min_by("error_message", F.when(count > 0, F.struct(-count, "error_message"))).alias("example_message"),
+    )

@@ -1,4 +1,4 @@
-SELECT query_id, start_time, total_elapsed_time,
+SELECT query_id, start_time, total_elapsed_time, rows_produced,
        CASE WHEN regexp_matches(folded, '(?s)not.*null') THEN 'not_null' WHEN contains(folded, 'unique') THEN 'unique'
             WHEN contains(folded, 'relationships') THEN 'relationships'
             WHEN contains(folded, 'accepted_values') THEN 'accepted_values' ELSE 'generic' END AS test_type,
