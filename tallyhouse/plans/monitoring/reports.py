@@ -3,7 +3,7 @@
 Where a report takes ``since`` and ``until``, they are the first and last day looked at; by default the whole log is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from tallyhouse.plans.monitoring import (
     infrastructure,
     lineage,
     log_files,
+    occupancy,
     overview,
     performance,
     runs,
@@ -117,6 +118,11 @@ def data_test_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.daily_health(_tests(spark, source_dir))
 
 
+def critical_test_failures(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Every data test that failed or errored, graded by what its type means for the data."""
+    return coverage.graded_failures(_tests(spark, source_dir), as_of)
+
+
 def data_test_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass rate and run time of each type of data test."""
     return coverage.by_type(_tests(spark, source_dir))
@@ -142,6 +148,16 @@ def model_lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.upstream(model_dependencies(spark, source_dir))
 
 
+def build_critical_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chain of models that bounds each build run's duration, and the slack of every other model."""
+    return lineage.run_schedules(_runs(spark, source_dir), model_dependencies(spark, source_dir))
+
+
+def build_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each model lies on its run's critical path, and how much of the runs' duration it accounts for."""
+    return lineage.bottlenecks(build_critical_path(spark, source_dir))
+
+
 def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every failed statement, with the category of its error and the object concerned."""
     details = ("message_preview", "lacks_privileges", "role_name", "warehouse_size", "total_elapsed_time")
@@ -197,6 +213,13 @@ def recurring_errors(spark: SparkSession, source_dir: str, count: int = 20) -> D
     return failures.most_frequent(_errors(spark, source_dir), count)
 
 
+def error_templates(
+    spark: SparkSession, source_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Errors by the template of their message, so that those that differ only in names and numbers count together."""
+    return failures.templates(_log(spark, source_dir, since, until))
+
+
 def error_code_patterns(
     spark: SparkSession,
     source_dir: str,
@@ -265,9 +288,30 @@ def warehouse_sizing(
     return capacity.sizing(capacity.hourly_usage(_log(spark, source_dir, since, until)))
 
 
-def warehouse_scaling_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily resizing, suspending and resuming of each warehouse, from the ``warehouse_events`` feed."""
-    return capacity.daily_scaling(read_feed(spark, source_dir, "warehouse_events"))
+def warehouse_true_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many statements ran at the same time on each warehouse: the exact peak and the mean of every hour."""
+    return occupancy.hourly_concurrency(_log(spark, source_dir))
+
+
+def warehouse_busy_sessions(
+    spark: SparkSession, source_dir: str, suspend_after_seconds: int = occupancy.SUSPEND_AFTER_SECONDS
+) -> DataFrame:
+    """When each warehouse resumed and suspended, and how long it ran idle in between."""
+    return occupancy.busy_sessions(_log(spark, source_dir), suspend_after_seconds)
+
+
+def warehouse_suspend_trade_off(
+    spark: SparkSession, source_dir: str, choices: Sequence[int] = occupancy.SUSPEND_CHOICES
+) -> DataFrame:
+    """Resumes against idle time of each warehouse, for several choices of the seconds after which it suspends."""
+    return occupancy.suspend_trade_off(_log(spark, source_dir), choices)
+
+
+def warehouse_scaling_daily(
+    spark: SparkSession, source_dir: str, suspend_after_seconds: int = occupancy.SUSPEND_AFTER_SECONDS
+) -> DataFrame:
+    """Daily resizing, suspending and resuming of each warehouse, as the statement log shows them."""
+    return capacity.daily_scaling(occupancy.scaling_events(_log(spark, source_dir), suspend_after_seconds))
 
 
 def blocked_statements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,6 +324,11 @@ def lock_waits(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.lock_waits(_log(spark, source_dir))
 
 
+def lock_wait_blockers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each lock wait, how many statements were changing the same table, and the likeliest holder of the lock."""
+    return occupancy.lock_holders(_log(spark, source_dir))
+
+
 def warehouse_contention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily blocked statements, lock waits and disk spill per warehouse."""
     return capacity.daily_contention(_log(spark, source_dir))

@@ -83,7 +83,6 @@ FEED_SCHEMAS = {
         table_id bigint, database_name string, schema_name string, table_name string, table_type string,
         row_count bigint, size_bytes bigint, created_at timestamp_ntz, last_altered timestamp_ntz""",
     "storage_daily": "usage_date date, volume_id bigint, database_name string, size_bytes bigint",
-    "warehouse_events": "event_time timestamp_ntz, warehouse_name string, event_name string, event_reason string",
     "change_streams": """
         stream_id bigint, database_name string, schema_name string, stream_name string, source_table_id bigint,
         is_stale boolean, stale_after timestamp_ntz, deleted_at timestamp_ntz""",

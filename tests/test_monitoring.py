@@ -94,8 +94,8 @@ def test_a_known_error_code_goes_before_the_message():
 
 def test_scaling_events_are_counted_by_kind_and_cause():
     kinds = [("SCALE_UP", "QUERY_QUEUED"), ("SCALE_UP", "USER"), ("SUSPEND", None), (None, None)]
-    logged = {"warehouse_name": "W", "event_time": "2025-06-26 10:00"}
-    events = feed("warehouse_events", *[logged | {"event_name": name, "event_reason": why} for name, why in kinds])
+    columns = "warehouse_name string, event_time timestamp_ntz, event_name string, event_reason string"
+    events = frame(columns, *[("W", "2025-06-26 10:00", *kind) for kind in kinds])
     assert rows_of(capacity.daily_scaling(events)) == [("W", "2025-06-26", 2, 0, 1, 0, 1)]
 
 
