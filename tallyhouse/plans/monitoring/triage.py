@@ -66,9 +66,13 @@ def active_alerts(
 
 
 def log_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the alerts, if there are any, to the log as unacknowledged. Returns them without their description."""
+    """Append the alerts, if there are any, to the log as unacknowledged. Returns them without their description.
+
+    A run's alerts are published all at once, so a retry under the same run id finds them there and adds nothing.
+    """
     alerts = materialize(alerts, "active-alerts")
-    if not alerts.isEmpty():
-        table = warehouse.table(ALERT_LOG, partition_by=loads.date_partitions("triggered_at"))
+    table = warehouse.table(ALERT_LOG, partition_by=loads.date_partitions("triggered_at"))
+    is_retry = table.exists() and not table.read().where(F.col("load_run_id") == warehouse.run.run_id).isEmpty()
+    if not is_retry and not alerts.isEmpty():
         loads.append(table, warehouse.stamp(alerts.withColumn("is_acknowledged", F.lit(False)), ALERT_LOG))
     return alerts.drop("description")
