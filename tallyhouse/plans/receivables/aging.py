@@ -27,15 +27,19 @@ MART_SPEC = TableSpec(
 )
 
 
-def open_items(receivables: DataFrame, source_systems: Sequence[str] = LEDGER_SYSTEMS) -> DataFrame:
-    """Uncleared trade receivables, under the warehouse's column names."""
+def trade_items(receivables: DataFrame, source_systems: Sequence[str] = LEDGER_SYSTEMS) -> DataFrame:
+    """The ledger items that are trade receivables, whether open or cleared."""
     indicator = F.col("special_gl_indicator")
     return receivables.where(
         F.col("source_system").isin(*source_systems)
-        & F.col("clearing_date").isNull()
         & (F.col("account_type") == DEBTOR_ACCOUNT)
         & (indicator.isNull() | ~indicator.isin(*EXCLUDED_INDICATORS))
-    ).select(
+    )
+
+
+def open_items(receivables: DataFrame, source_systems: Sequence[str] = LEDGER_SYSTEMS) -> DataFrame:
+    """Uncleared trade receivables, under the warehouse's column names."""
+    return trade_items(receivables, source_systems).where(F.col("clearing_date").isNull()).select(
         "source_system",
         "company_code",
         F.col("accounting_doc").alias("document_number"),

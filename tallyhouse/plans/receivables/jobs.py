@@ -1,4 +1,4 @@
-"""The build of the receivables aging mart, and its data tests."""
+"""The build of the receivables aging mart, its data tests, and the month-end close."""
 
 import logging
 from collections.abc import Sequence
@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import close_of_day
+from tallyhouse.functions.dates import close_of_day, days_before
 from tallyhouse.operators import builds
 from tallyhouse.operators import expectations as expect
 from tallyhouse.operators.builds import Model, refreshed
 from tallyhouse.operators.frames import union_labelled
 from tallyhouse.plans.customers.master import DIMENSION_SPEC, current_customers
 from tallyhouse.plans.quality.freshness import feed_age
-from tallyhouse.plans.receivables import aging, fiscal
+from tallyhouse.plans.receivables import aging, fiscal, rollforward
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Run, Warehouse
@@ -23,7 +23,7 @@ from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Run, Warehouse
 log = logging.getLogger(__name__)
 
 PROJECT = "receivables"
-MART = "ar_aging"
+MART, HISTORY = "ar_aging", "ar_balance_history"
 _LOG_LEVELS = {"PASS": logging.INFO, "WARN": logging.WARNING, "ERROR": logging.ERROR}
 
 
@@ -128,3 +128,19 @@ def ar_expectation_suite(
     results = expect.run_suite(warehouse, "ar_tests", {**content, MART: [*content[MART], *delivery[MART]]})
     of_content = ~F.col("test_name").isin([test.name for test in delivery[MART]])
     return results.where(of_content).select("test_name", "severity", "observed", "status")
+
+
+def ar_balance_rollforward(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    last_month: date = days_before(BUSINESS_DATE, BUSINESS_DATE.day),
+    run: Run | None = None,
+    source_systems: Sequence[str] = aging.LEDGER_SYSTEMS,
+) -> DataFrame:
+    """Month-end close: roll each customer's balance forward month by month, and return that history as stored.
+
+    ``last_month`` is any day of the last month to close. All earlier months are rebuilt, so late postings reach them.
+    """
+    history = rollforward.monthly_balances(Feeds(spark, source_dir)["receivables"], last_month, source_systems)
+    return Warehouse(spark, target_dir, run).publish(HISTORY, history, rollforward.HISTORY_SPEC)
