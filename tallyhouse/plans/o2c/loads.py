@@ -17,6 +17,7 @@ from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Warehouse
 
 ALL_SOURCES = "ALL"
+MERGED_MART = "o2c_reconciliation_merged"
 
 # What a row says about its order, and when it was first stored, is never updated by a merge.
 _FIXED_AT_INSERT = ("source_system", "customer_id", "order_date", "order_amount", "created_run", "created_at")
@@ -29,11 +30,10 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     that saw it in ``load_run_id``. Open items of every staged month age with each run, so the table is partitioned
     coarsely, by half-year of the order. The half-years before the staged history are neither read nor rewritten.
     """
-    name = "o2c_reconciliation_merged"
     batch = reconciliation.keyed_for_merge(reconciliation.reconcile_feeds(feeds, as_of))
-    batch = warehouse.stamp_created(batch, name)
+    batch = warehouse.stamp_created(batch, MERGED_MART)
     half_year = F.concat_ws("-", F.year("order_date"), F.ceil(F.month("order_date") / 6))
-    table = warehouse.table(name, partition_by=half_year)
+    table = warehouse.table(MERGED_MART, partition_by=half_year)
     orders = staging.conform_orders(feeds["sales_orders"], staging.history_start(as_of))
     loads.merge(table, batch, ["reconciliation_key"], update=batch.drop(*_FIXED_AT_INSERT).columns, origin=orders)
     return table.read()

@@ -1,4 +1,4 @@
-"""The daily validation job, and the audit of stored tables."""
+"""The validation jobs, and the checks of what is stored: its stamps, its lag, its content and its columns."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.builds import build_missing
 from tallyhouse.plans.o2c import jobs as o2c
-from tallyhouse.plans.quality import stored, validation
+from tallyhouse.plans.o2c.loads import MERGED_MART
+from tallyhouse.plans.o2c.reconciliation import keyed_for_merge, reconcile_feeds
+from tallyhouse.plans.quality import contents, layers, rule_table, stored, validation
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.schemas import FEED_SCHEMAS
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 
@@ -29,6 +32,59 @@ def validation_run(
     return validation.outcomes(warehouse, as_of)
 
 
+def define_validation_rules(warehouse: Warehouse, rules_file: str) -> DataFrame:
+    """Add or replace the rules in a file of JSON lines, and return all stored ones.
+
+    A rule has ``rule_id``, ``table_name`` and ``condition``, and optionally ``row_filter`` and ``is_active``.
+    """
+    rules = warehouse.spark.read.json(rules_file, rule_table.RULE_SPEC.columns, mode="FAILFAST")
+    return rule_table.store_rules(warehouse, rules)
+
+
+def rule_table_validation(
+    spark: SparkSession, source_dir: str, target_dir: str, as_of: date = BUSINESS_DATE, run: Run | None = None
+) -> DataFrame:
+    """Run the checks in the stored rule table, one scan per checked table, and append and return their outcomes."""
+    return rule_table.validate(Feeds(spark, source_dir), Warehouse(spark, target_dir, run), as_of)
+
+
+def column_schema_drift(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    run: Run | None = None,
+    tables: Sequence[str] = tuple(FEED_SCHEMAS),
+) -> DataFrame:
+    """Snapshot the source tables' columns, nested ones too, and name those added, dropped, retyped or moved."""
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, target_dir, run)
+    snapshot_id = stored.snapshot_columns(warehouse, {name: feeds.as_delivered(name) for name in tables})
+    return stored.column_drift(warehouse, snapshot_id)
+
+
+def o2c_content_reconciliation(
+    spark: SparkSession, source_dir: str, target_dir: str, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """Name every row that is missing, extra or changed in the stored merged mart, which is left as it is."""
+    mart = Warehouse(spark, target_dir).read(MERGED_MART)
+    return contents.mart_differences(mart, keyed_for_merge(reconcile_feeds(Feeds(spark, source_dir), as_of)))
+
+
+def layer_latency(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    run: Run | None = None,
+) -> DataFrame:
+    """Rows and latest record of each entity in every stored layer, with how far the layer lags behind the source.
+
+    Tables that the warehouse lacks are built first.
+    """
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, target_dir, run)
+    build_missing(warehouse, o2c.PROJECT, o2c.daily_models(feeds, as_of), layers.STORED_LAYERS)
+    return layers.stored_lag(feeds, warehouse)
+
+
 def o2c_table_audit(
     spark: SparkSession,
     source_dir: str,

@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import pct, total_or_zero
+from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.dates import ticks_between
+from tallyhouse.functions.numbers import or_zero, pct, total_or_zero
 from tallyhouse.functions.tiers import below, first_match
 from tallyhouse.operators.frames import side_by_side, stack, union_all, union_labelled
 from tallyhouse.plans.o2c.reconciliation import NOT_INVOICED, NOT_PAID
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.warehouse import Warehouse
 
 # Each entity's feed, and the prefix of its columns.
 ENTITIES = {
@@ -18,6 +21,7 @@ ENTITIES = {
     "payments": ("payments", "payment"),
 }
 LAYERS = ("source", "staging", "mart")
+STORED_LAYERS = ("staged_orders", "staged_invoices", "staged_payments", "o2c_reconciliation", "o2c_customer_summary")
 VARIANCE_PCT = {"MINOR": 1, "MODERATE": 5}
 
 
@@ -49,30 +53,43 @@ def check_layers(feeds: Feeds, staged: tuple[DataFrame, DataFrame, DataFrame], m
     )
 
 
-def latest_records(feeds: Feeds, staged: tuple[DataFrame, DataFrame, DataFrame], mart: DataFrame) -> DataFrame:
-    """Per entity and layer: its rows, its latest business date, and how many days that lags behind the source.
+def stored_lag(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Per entity and stored layer: its rows, the documents that they cover, and how far it is behind the source.
 
-    In the mart these are the rows that hold the entity, and in the summary the months and systems that hold any.
+    ``lag_days`` compares the latest business dates; of those the customer summary keeps only the orders'.
+    ``hours_behind`` runs from the layer's last load to the source's last arrival, and is 0 if nothing came in since.
     """
-    placeholders = (NOT_INVOICED, NOT_PAID)
-    dates, held = {}, []
-    for (entity, (feed, prefix)), rows in zip(ENTITIES.items(), staged):
-        day = F.col(f"{prefix}_date").alias("day")
-        dates[entity] = union_labelled("layer", {"source": feeds[feed].select(day), "staging": rows.select(day)})
-        held.append(F.struct(F.when(~F.col(f"{prefix}_key").isin(*placeholders), entity).alias("entity"), day))
-    periods = (
-        mart.select(F.trunc("order_date", "month").alias("month"), "source_system", F.inline(F.array(*held)))
-        .dropna(subset=["entity"])
-        .groupBy("entity", "month", "source_system")
-        .agg(F.count("*").alias("mart"), F.lit(1).cast("bigint").alias("summary"), F.max("day").alias("day"))
-        .unpivot(["entity", "day"], ["mart", "summary"], "layer", "row_count")
-    )
-    counted = union_all([union_labelled("entity", dates).withColumn("row_count", F.lit(1)), periods])
-    totals = counted.groupBy("entity", "layer").agg(
-        F.sum("row_count").alias("row_count"), F.max("day").alias("latest_record")
+    mart, summary = (warehouse.table(name).read() for name in STORED_LAYERS[-2:])
+
+    def figures(rows: DataFrame, documents: Column, day: ColumnOrName, loaded: str = "loaded_at") -> DataFrame:
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            or_zero(documents).alias("document_count"),
+            F.max(day).cast("date").alias("latest_record"),
+            F.max(loaded).alias("last_load"),
+        )
+
+    def by_layer(entity: str, feed: str, prefix: str) -> DataFrame:
+        key, day, total = F.col(f"{prefix}_key"), f"{prefix}_date", F.col(f"total_{entity}")
+        summary_day = f"last_{day}" if f"last_{day}" in summary.columns else F.lit(None)
+        layers = {
+            "source": figures(feeds[feed], F.count("*"), day, "created_date"),
+            "staging": figures(warehouse.table(f"staged_{entity}").read(), F.count("*"), day),
+            "mart": figures(mart.where(~key.isin(NOT_INVOICED, NOT_PAID)), F.count_distinct(key), day),
+            "summary": figures(summary.where(total > 0), F.sum(total), summary_day),
+        }
+        return union_labelled("layer", layers)
+
+    def of_source(name: str) -> Column:
+        return F.max(F.when(F.col("layer") == "source", F.col(name))).over(Window.partitionBy("entity"))
+
+    behind = ticks_between("hour", "last_load", of_source("last_load"))
+    return union_labelled("entity", {entity: by_layer(entity, *rest) for entity, rest in ENTITIES.items()}).withColumns(
+        {
+            "lag_days": F.datediff(of_source("latest_record"), "latest_record"),
+            "hours_behind": F.when(behind < 0, 0).otherwise(behind),
+        }
     )
-    delivered = F.max(F.when(F.col("layer") == "source", F.col("latest_record"))).over(Window.partitionBy("entity"))
-    return totals.withColumn("lag_days", F.datediff(delivered, "latest_record"))
 
 
 def compare_keys(subjects: Mapping[str, tuple[DataFrame, DataFrame]], tolerance_pct: int = 1) -> DataFrame:

@@ -58,13 +58,6 @@ def layer_reconciliation(spark: SparkSession, source_dir: str, as_of: date = BUS
     return layers.check_layers(feeds, staged, trace_orders(*staged))
 
 
-def layer_latency(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """Rows and latest record of each entity in every layer, with how far the layer lags behind the source."""
-    feeds = Feeds(spark, source_dir)
-    staged = _staged(feeds, as_of)
-    return layers.latest_records(feeds, staged, trace_orders(*staged))
-
-
 def data_quality_scorecard(spark: SparkSession, source_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Completeness, reconciliation, null and key checks as one weighted score and grade."""
     return scorecard.score(**_mart_checks(Feeds(spark, source_dir), as_of))

@@ -1,20 +1,23 @@
 """Checks on stored tables as such: their stamps, their age and their columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import any_null
 from tallyhouse.functions.dates import instant, ticks_between
 from tallyhouse.functions.tiers import up_to
+from tallyhouse.operators import loads
 from tallyhouse.operators.frames import union_labelled
+from tallyhouse.operators.schema_drift import column_changes, column_snapshot
 from tallyhouse.sources.specs import schema_changes
 from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Warehouse
 
 AGE_HOURS = {"FRESH": 24, "WARNING": 48}
+COLUMN_SNAPSHOTS = "column_snapshots"
 
 
 def audit_tables(warehouse: Warehouse, names: Iterable[str], arrivals: DataFrame, now: datetime) -> DataFrame:
@@ -46,3 +49,21 @@ def audit_tables(warehouse: Warehouse, names: Iterable[str], arrivals: DataFrame
             "freshness_status": up_to(ticks_between("hour", "last_load", instant(now)), AGE_HOURS, "STALE"),
         }
     )
+
+
+def snapshot_columns(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> int:
+    """Store the tables' column paths under the next snapshot id, and return that."""
+    snapshots = warehouse.table(COLUMN_SNAPSHOTS)
+    snapshot_id = snapshots.last_version() + 1
+    paths = column_snapshot(tables).withColumn("snapshot_id", F.lit(snapshot_id)).hint("rebalance")
+    loads.append(snapshots, warehouse.stamp(paths, COLUMN_SNAPSHOTS))
+    return snapshot_id
+
+
+def column_drift(warehouse: Warehouse, snapshot_id: int) -> DataFrame:
+    """Compare each table of a stored snapshot with the last earlier one that holds it. Without one, all is ADDED."""
+    snapshots, number = warehouse.read(COLUMN_SNAPSHOTS), F.col("snapshot_id")
+    new = snapshots.where(number == snapshot_id)
+    earlier = snapshots.where(number < snapshot_id).join(new.select("table_name"), "table_name", "left_semi")
+    age = F.rank().over(Window.partitionBy("table_name").orderBy(number.desc()))
+    return column_changes(earlier.withColumn("age", age).where(F.col("age") == 1), new)

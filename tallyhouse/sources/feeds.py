@@ -18,6 +18,7 @@ class Feeds(dict[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None, **supplied: DataFrame):
         super().__init__(supplied)
+        self.supplied = set(supplied)
         self.spark = spark
         self.source_dir = source_dir
 
@@ -27,6 +28,12 @@ class Feeds(dict[str, DataFrame]):
             return self[name]
         return literal_rows(self.spark, [], FEED_SCHEMAS[name])
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """Any table of the folder, with the columns that its files have instead of the declared ones."""
+        if name in self.supplied or self.source_dir is None:
+            return self[name]
+        return self.spark.read.option("mergeSchema", True).parquet(f"{self.source_dir}/{name}.parquet")
+
     def __missing__(self, name: str) -> DataFrame:
         if self.source_dir is None:
             raise KeyError(f"feed {name} was not supplied, and there is no source folder to read it from")

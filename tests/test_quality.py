@@ -4,10 +4,11 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.plans.customers.master import current_customers
+from tallyhouse.operators.builds import build
+from tallyhouse.plans.o2c.jobs import daily_models
 from tallyhouse.plans.quality import business_rules, validation
 from tallyhouse.plans.quality.freshness import feed_age
-from tallyhouse.plans.quality.jobs import o2c_table_audit
-from tallyhouse.plans.quality.reports import layer_latency
+from tallyhouse.plans.quality.jobs import layer_latency, o2c_table_audit
 from tallyhouse.sources.warehouse import Run
 from tests.making import feed, frame, invoice, order, payment, rows_of, source_folder
 
@@ -58,7 +59,23 @@ def test_each_layer_shows_how_far_it_lags_behind_the_source(spark, tmp_path):
     invoices = [invoice("i", "a"), invoice("i", "a"), invoice("j", "a"), invoice("orphan", None, "2025-06-05")]
     layers = layer_latency(spark, source_folder(tmp_path, sales_orders=[order("a")], invoices=invoices).source_dir)
     found = rows_of(layers.where("entity = 'invoices'"), "layer", "row_count", "lag_days")
-    assert found == [("mart", 2, 3), ("source", 4, 0), ("staging", 3, 0), ("summary", 1, 3)]
+    assert found == [("mart", 2, 3), ("source", 4, 0), ("staging", 3, 0), ("summary", 1, None)]
+
+
+def test_a_stale_stored_summary_shows_its_lag(spark, tmp_path, warehouse):
+    orders = [order(name, f"2025-06-0{day}", created_date=f"2025-06-0{day} 08:00") for name, day in zip("ab", (1, 4))]
+    earlier, now = (source_folder(tmp_path, sales_orders=some) for some in (orders[:1], orders))
+    layer_latency(spark, earlier.source_dir, warehouse.folder, run=Run(started_at=datetime(2025, 6, 2)))
+    rebuilt = [model for model in daily_models(now, TODAY) if model.name in ("staged_orders", "o2c_reconciliation")]
+    build(warehouse.for_run(Run(started_at=datetime(2025, 6, 5))), "partial", rebuilt)
+
+    layers = layer_latency(spark, now.source_dir, warehouse.folder).where("entity = 'orders'")
+    assert rows_of(layers, "layer", "document_count", "lag_days", "hours_behind") == [
+        ("mart", 2, 0, 0),
+        ("source", 2, 0, 0),
+        ("staging", 2, 0, 0),
+        ("summary", 1, 3, 56),
+    ]
 
 
 def test_a_sale_breaks_a_streak_and_weekends_do_not_count():
