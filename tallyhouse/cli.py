@@ -18,7 +18,7 @@ from tallyhouse.plans.o2c import loads as o2c_loads
 from tallyhouse.session import build_session
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Run, Warehouse
-from tallyhouse.streaming import cashflows, events, monitor, reconciliation
+from tallyhouse.streaming import cashflows, events, monitor, recent_events, reconciliation, sliding_load
 from tallyhouse.streaming.runner import Landing
 
 SUBJECTS = ("o2c", "customers", "receivables", "assets", "quality", "monitoring")
@@ -31,10 +31,15 @@ LOADS_AND_STREAMS = (
     asset_loads.reload_cashflows,
     asset_loads.append_client_events,
     events.stream_events,
+    recent_events.stream_recent_events,
+    recent_events.event_outcomes,
     reconciliation.stream_payments,
     cashflows.stream_cashflows,
     cashflows.awaiting_backfill,
     monitor.stream_warehouse_load,
+    sliding_load.stream_sliding_load,
+    sliding_load.close_sliding_load,
+    sliding_load.sliding_load_windows,
 )
 _SHARED_PARAMETERS = {"spark", "source_dir", "target_dir", "feeds", "warehouse", "run", "landing"}
 
@@ -112,7 +117,8 @@ def _parsing(parameter: inspect.Parameter) -> dict:
         return {"choices": get_args(kind)}
     if origin is Mapping or Mapping in map(get_origin, get_args(kind)):
         return {"type": _pairs, "metavar": "NAME=VALUE,..."}
-    parse = date.fromisoformat if date in (kind, *get_args(kind)) else int if kind is int else str
+    kinds = (kind, *get_args(kind))
+    parse = date.fromisoformat if date in kinds else int if int in kinds else str
     return {"type": parse, "nargs": "*" if origin is Sequence else None, "help": "default: %(default)s"}
 
 

@@ -11,8 +11,8 @@ from tallyhouse.operators.frames import union_all
 EVENT_KEY = ("source_system", "event_type", "entity_id", "line_number")
 
 
-def document_events(orders: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """One event per conformed or staged row. Only orders name a customer."""
+def document_events(orders: DataFrame, invoices: DataFrame, payments: DataFrame, *carried: str) -> DataFrame:
+    """One event per conformed or staged row, with any ``carried`` columns. Only orders name a customer."""
 
     def events(rows: DataFrame, event_type: str, document: str, line: Column, customer: Column) -> DataFrame:
         return rows.select(
@@ -25,6 +25,7 @@ def document_events(orders: DataFrame, invoices: DataFrame, payments: DataFrame)
             F.col(f"{document}_amount").alias("event_amount"),
             F.col(f"{document}_status").alias("event_status"),
             customer.cast("string").alias("customer_id"),
+            *carried,
         )
 
     return union_all(

@@ -1,7 +1,8 @@
 """Staging of order lines, invoice lines and payments.
 
 Each feed passes three steps, and a model takes only those it needs. ``conform_*`` filters by date and adds the
-business keys; it also works on streams. ``*_once`` drops repeated deliveries. ``stage_*`` adds master data.
+business keys; it also works on streams, and keeps any ``carried`` columns. ``*_once`` drops repeated deliveries.
+``stage_*`` adds master data.
 """
 
 from datetime import date
@@ -25,7 +26,7 @@ def history_start(as_of: date) -> date:
     return years_before(as_of, HISTORY_YEARS)
 
 
-def conform_orders(sales_orders: DataFrame, since: date) -> DataFrame:
+def conform_orders(sales_orders: DataFrame, since: date, *carried: str) -> DataFrame:
     return sales_orders.where(F.col("order_date") >= since).select(
         "source_system",
         "order_id",
@@ -40,10 +41,11 @@ def conform_orders(sales_orders: DataFrame, since: date) -> DataFrame:
         "customer_id",
         "sales_org",
         "profit_center",
+        *carried,
     )
 
 
-def conform_invoices(invoices: DataFrame, since: date) -> DataFrame:
+def conform_invoices(invoices: DataFrame, since: date, *carried: str) -> DataFrame:
     return invoices.where(F.col("invoice_date") >= since).select(
         "source_system",
         "invoice_id",
@@ -55,10 +57,11 @@ def conform_invoices(invoices: DataFrame, since: date) -> DataFrame:
         F.col("invoice_amount_lcl").alias("invoice_amount"),
         "invoice_status",
         "payment_terms_code",
+        *carried,
     )
 
 
-def conform_payments(payments: DataFrame, since: date) -> DataFrame:
+def conform_payments(payments: DataFrame, since: date, *carried: str) -> DataFrame:
     """A payment that names no invoice line refers to line 0."""
     return payments.where(F.col("payment_date") >= since).select(
         "source_system",
@@ -71,6 +74,7 @@ def conform_payments(payments: DataFrame, since: date) -> DataFrame:
         "payment_status",
         "cleared_flag",
         "bank_account_id",
+        *carried,
     )
 
 

@@ -67,6 +67,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self.version().schema)
 
+    def notes(self) -> dict[str, str]:
+        """What the table's loader has published with it; nothing before the first write."""
+        return self.version().notes if self.exists() else {}
+
     def partitions(self) -> list[str]:
         return sorted(self.version().folders)
 

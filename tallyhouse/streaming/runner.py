@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.sources.schemas import FEED_SCHEMAS
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -26,6 +27,10 @@ class Landing:
         reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.folder}/{feed}")
 
+    def read_whole(self, spark: SparkSession, feed: str, stamps: str) -> DataFrame:
+        """A feed whose rows also have the columns ``stamps``, with all waiting files in one batch."""
+        return spark.readStream.schema(f"{FEED_SCHEMAS[feed]}, {stamps}").parquet(f"{self.folder}/{feed}")
+
 
 def start(
     stream: DataFrame, apply: Callable[[DataFrame, Warehouse], None], landing: Landing, warehouse: Warehouse, name: str
@@ -54,3 +59,9 @@ def start_numbered(
         .trigger(**trigger)
         .start()
     )
+
+
+def append_once(table: Table, rows: DataFrame, batch_number: int, **notes: str) -> None:
+    """Append a batch's rows, unless it is a replay. Its number and the ``notes`` are published together with them."""
+    if int(table.notes().get("last_batch", -1)) < batch_number:
+        table.replace(rows, partitions=(), last_batch=str(batch_number), **notes)

@@ -27,10 +27,11 @@ def feed(name: str, *rows: dict) -> DataFrame:
     return SparkSession.active().createDataFrame(_arrow(FEED_SCHEMAS[name], rows), FEED_SCHEMAS[name])
 
 
-def deliver(folder: Path, name: str, *rows: dict) -> None:
-    """Add one file of a feed's rows to a folder."""
+def deliver(folder: Path, name: str, *rows: dict, stamps: str | None = None) -> None:
+    """Add one file of a feed's rows to a folder. ``stamps`` declares any further columns."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(FEED_SCHEMAS[name], rows), folder / f"{uuid4().hex}.parquet")
+    columns = ", ".join(filter(None, (FEED_SCHEMAS[name], stamps)))
+    pq.write_table(_arrow(columns, rows), folder / f"{uuid4().hex}.parquet")
 
 
 def source_folder(folder: Path, **rows: list[dict]) -> Feeds:

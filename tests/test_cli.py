@@ -16,6 +16,7 @@ from tests.making import deliver, order, rows_of, source_folder, statement
         ("customer_metric_query --filters system=S", {"filters": {"system": "S"}}),
         ("holdings_as_of --target t --dates 2025-03-31", {"dates": [date(2025, 3, 31)]}),
         ("asset_daily_build --target t --full-refresh", {"full_refresh": True}),
+        ("warehouse_suspend_trade_off --choices 5 90", {"choices": [5, 90]}),
         ("run_log_archive --target t --mode LATEST", {"mode": "LATEST"}),
     ],
 )
