@@ -7,9 +7,8 @@ Everything is built from Spark's own functions: no row passes through Python.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from tallyhouse.llm.robust_covariance import chi_square_quantile, fit_mcd, shrunk, squared_distance
 from tallyhouse.llm.text_statistics import text_statistics
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
@@ -33,22 +32,23 @@ _GROUP = ("whole_corpus", "lang", "source")
 class Rules:
     """The base limits, the share of a group that is trusted, and the share of normal documents that may be rejected.
 
-    A group with fewer than ``min_group`` documents is judged by the estimate of the whole corpus.
+    Every group's estimate is shrunk towards that of the whole corpus: by half if it has ``half_weight_rows`` documents,
+    more if it has fewer, and hardly at all once it has many.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
     false_alarms: float = 1e-6
-    min_group: int = 50
+    half_weight_rows: int = 50
 
 
 def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept`` and ``distance``.
 
     Documents without words, null texts among them, fail the base rules. Those that fail take no part in the estimates
-    and have no distance. A null language or source is a group like any other. If the whole corpus is too small for an
-    estimate, only the base rules apply. Repeated rows count each time.
+    and have no distance. A null language or source is a group like any other. Texts of any length are measured whole,
+    repeated rows count each time, and an empty table gives no rows.
     """
     return _verdicts(docs, rules, "doc_id")
 
@@ -73,16 +73,13 @@ def _verdicts(docs: DataFrame, rules: Rules, carried: str) -> DataFrame:
     by_group = points.selectExpr("point", "false AS whole_corpus", "lang", "source")
     pooled = points.selectExpr("point", "true AS whole_corpus")
     estimates = fit_mcd(union_all([by_group, pooled]), _GROUP, len(_COORDINATES), rules.support)
-    estimates = estimates.where(F.col("n_rows") >= rules.min_group)
-    estimates = materialize(estimates.selectExpr(*_GROUP, "struct(center, precision) AS estimate"), "estimates")
+    groups, corpus = estimates.where("NOT whole_corpus"), estimates.where("whole_corpus")
+    final = shrunk(groups, corpus, len(_COORDINATES), rules.half_weight_rows).drop("whole_corpus", "n_rows")
 
-    own = estimates.where("NOT whole_corpus").select("lang", "source", "estimate")
-    estimate = F.coalesce("estimate", estimates.where("whole_corpus").select("estimate").scalar())
-    distance = squared_distance(len(_COORDINATES), center="estimate.center", precision="estimate.precision")
+    distance = squared_distance(len(_COORDINATES))
     limit = chi_square_quantile(1 - rules.false_alarms, len(_COORDINATES)) ** 0.5
     return (
-        lookup(rows, own, ["lang", "source"], nulls_match=True)
-        .withColumn("estimate", estimate)
-        .selectExpr("* EXCEPT (lang, source, point, estimate)", f"sqrt({distance}) AS distance")
-        .selectExpr("* EXCEPT (distance)", f"NOT base_failed AND nvl(distance <= {limit}D, true) AS kept", "distance")
+        lookup(rows, materialize(final, "estimates"), ["lang", "source"], nulls_match=True)
+        .selectExpr("* EXCEPT (lang, source, point, center, precision)", f"sqrt({distance}) AS distance")
+        .selectExpr("* EXCEPT (distance)", f"NOT base_failed AND distance <= {limit}D AS kept", "distance")
     )

@@ -21,28 +21,45 @@ from tallyhouse.sources.files import materialize
 _BANDS_PER_LOG_UNIT = 16
 
 
-def fit_mcd(
-    points: DataFrame, groups: Sequence[str], size: int, support: float, tolerance: float = 0.01, max_steps: int = 30
-) -> DataFrame:
-    """Per group: its ``n_rows``, and the ``center`` and flat ``precision`` matrix of its tightest ``support`` share.
+def fit_mcd(points: DataFrame, groups: Sequence[str], size: int, support: float, tolerance: float = 0.01) -> DataFrame:
+    """Per group: its ``n_rows``, and the ``center`` and flat ``covariance`` matrix of its tightest ``support`` share.
 
     ``size`` is the length of a point. Steps start both from the mean and covariance and from the median, and the lower
-    determinant wins. An estimate is final once a step lowers its log determinant by less than ``tolerance``.
+    determinant wins. An estimate is final once a step lowers its log determinant by less than ``tolerance``. That must
+    happen, as the unit variance keeps the log determinant from going below zero.
     """
     estimates = materialize(_starts(points, groups, size), "estimates")
-    for _ in range(max_steps):
+    while not estimates.where("moving").isEmpty():
         stepped = _concentrate(points, estimates.where("moving"), groups, size, support, tolerance)
         estimates = materialize(stepped.unionByName(estimates.where("NOT moving")), "estimates")
-        if estimates.where("moving").isEmpty():
-            break
     best = estimates.groupBy(*groups).agg(
         F.expr("min_by(struct(n_rows, center, covariance), struct(log_det, start))").alias("best")
     )
     # The nearest share of a normal distribution is narrower than the whole, by a known factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
     covariance = F.transform("covariance", lambda value: value * consistency)
-    widened = best.select(*groups, "best.*").withColumn("covariance", covariance)
-    return _with_precision(widened, size).select(*groups, "n_rows", "center", "precision")
+    return best.select(*groups, "best.*").withColumn("covariance", covariance)
+
+
+def shrunk(estimates: DataFrame, pooled: DataFrame, size: int, half_weight_rows: int) -> DataFrame:
+    """Each estimate mixed with the single ``pooled`` one, and with its flat ``precision`` matrix.
+
+    A group of n rows has the weight n² / (n² + half_weight_rows²): next to nothing for a handful, whose own estimate
+    would vouch for any outlier among them, and nearly all for a few hundred. The covariance is that of the mixture, so
+    it widens along the line between the two centers.
+    """
+    both = estimates.withColumn("pooled", pooled.select(F.struct("center", "covariance")).scalar()).selectExpr(
+        "*",
+        f"1 / (1 + pow({half_weight_rows} / n_rows, 2)) AS own",
+        "zip_with(center, pooled.center, (mine, theirs) -> mine - theirs) AS apart",
+    )
+    mixed = both.selectExpr(
+        "* EXCEPT (center, covariance, pooled, own, apart)",
+        "transform(apart, (gap, i) -> pooled.center[i] + own * gap) AS center",
+        f"""transform(covariance, (value, n) -> own * value + (1 - own) * (
+            pooled.covariance[n] + own * apart[int(n div {size})] * apart[n % {size}])) AS covariance""",
+    )
+    return _with_precision(mixed, size).drop("covariance", "log_det")
 
 
 def squared_distance(size: int, point: str = "point", center: str = "center", precision: str = "precision") -> str:
@@ -94,8 +111,9 @@ def _concentrate(
     nearer = f"sum(weight) OVER (PARTITION BY {', '.join(keys)} ORDER BY band) - weight"
     bands = bands.selectExpr("*", f"greatest(0, least(1, (ceil({support}D * n_rows) - ({nearer})) / weight)) AS share")
     kept = bands.groupBy(*keys).agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in _moment_terms(size)))
+    moving = f"nanvl(earlier - log_det, 0D) >= {tolerance}D AS moving"
     return _with_precision(_with_estimate(kept, size), size).selectExpr(
-        *keys[:-1], "center", "covariance", "precision", "log_det", f"earlier - log_det >= {tolerance}D AS moving"
+        *keys[:-1], "center", "covariance", "precision", "log_det", moving
     )
 
 

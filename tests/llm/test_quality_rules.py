@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.quality_rules import judge_documents, keep_typical
-from tallyhouse.llm.robust_covariance import chi_square_quantile, fit_mcd
+from tallyhouse.llm.robust_covariance import chi_square_cdf, chi_square_quantile, fit_mcd
 from tallyhouse.llm.text_statistics import TEXT_STATISTICS_SQL, text_statistics
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -46,9 +46,49 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_survives_a_group_of_copies
         subset = mixed[np.argsort(distances)[:2_250]]
     consistency = 0.75 / (1 - 0.25 * (1 + np.log(4)))
     assert found["mixed"].center == pytest.approx(subset.mean(axis=0), abs=1.5)
-    estimated = np.linalg.inv(np.reshape(found["mixed"].precision, (2, 2)))
+    estimated = np.reshape(found["mixed"].covariance, (2, 2))
     assert estimated == pytest.approx(consistency * np.cov(subset.T), rel=0.1)
-    assert found[None][1:] == (50, pytest.approx([3, 4]), pytest.approx([1, 0, 0, 1], abs=1e-9))
+    assert found[None][1:] == (50, pytest.approx([3, 4]), pytest.approx([0, 0, 0, 0], abs=1e-9))
+
+
+def plain_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concentration steps on exactly the nearest three quarters, from the mean and from the median."""
+    ends, unit = [], np.eye(6)
+    for center, covariance in (points.mean(axis=0), np.cov(points.T, bias=True)), (np.median(points, axis=0), 0):
+        earlier, log_det = np.inf, 1e9
+        while earlier - log_det >= 0.01:
+            order = np.argsort(plain_distances(points, center, covariance))
+            nearest = points[order[: -(-3 * len(points) // 4)]]
+            center, covariance = nearest.mean(axis=0), np.cov(nearest.T, bias=True)
+            earlier, log_det = log_det, np.linalg.slogdet(covariance + unit)[1]
+        ends.append((log_det, center, covariance * 0.75 / chi_square_cdf(chi_square_quantile(0.75, 6), 8)))
+    return min(ends, key=lambda end: end[0])[1:]
+
+
+def plain_distances(points: np.ndarray, center: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(covariance + np.eye(6)), points - center))
+
+
+def test_one_formula_gives_the_distances_and_verdicts_of_groups_of_every_size(spark):
+    rng, sizes = random.Random(20), (1, 5, 49, 50, 5_000)
+    sources = np.repeat(sizes, sizes)
+    # Each source has its own amount of symbols, and every ninth text is put in capitals on purpose.
+    texts = [prose(rng, rng.randint(6, 14)).replace(" ", " # ", size % 7) for size in sources]
+    texts = [text.upper() if number % 9 == 0 else text for number, text in enumerate(texts)]
+    found = judge_documents(documents(spark, texts, source=list(map(str, sources)))).orderBy("doc_id").toPandas()
+    words, letters = found.n_words, found.word_chars
+    shares = np.sqrt([found.n_capitals / letters, found.n_dup_lines / found.n_lines, found.n_repeat_words / words])
+    points = np.column_stack([*np.log([words, letters / words]), np.sqrt(found.n_symbols / words), *np.arcsin(shares)])
+    points /= [0.5, 0.06, 0.05, 0.06, 0.16, 0.12]
+
+    pooled, wanted = plain_mcd(points), []
+    for size in sizes:
+        own, weight = plain_mcd(points[sources == size]), size**2 / (size**2 + 50**2)
+        center, covariance = (weight * mine + (1 - weight) * theirs for mine, theirs in zip(own, pooled))
+        between = weight * (1 - weight) * np.outer(own[0] - pooled[0], own[0] - pooled[0])
+        wanted.extend(plain_distances(points[sources == size], center, covariance + between))
+    assert found.distance.tolist() == pytest.approx(wanted, rel=0.02, abs=0.05)
+    assert found.kept.tolist() == [distance <= 6.19 for distance in wanted] == (found.doc_id % 9 > 0).tolist()
 
 
 def test_what_is_typical_depends_on_the_source(spark):
