@@ -69,7 +69,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
     def records(record_type: str, *columns: Column | str, **options: bool) -> DataFrame:
         page_id = F.col("headers")[_PAGE_HEADER.lower()].try_cast("long").alias("page_id")
-        found = read_warc(spark, path, **options).where(F.col("record_type") == record_type)
+        found = read_warc(spark, path, F.col("record_type") == record_type, **options)
         return found.select(page_id, "record_type", F.col("payload_digest").alias("stated"), *columns)
 
     measures = F.length("payload").cast("long").alias("payload_bytes"), payload_digest(F.col("payload")).alias("digest")

@@ -79,14 +79,14 @@ def _skip_to(stream: BinaryIO, place: int) -> None:
 
 def _read_headers(stream: BinaryIO) -> dict[str, str] | None:
     """The next record's headers, or None at the end. Repeated headers are joined with commas."""
-    while (line := stream.readline(_MAX_LINE_BYTES)).isspace():
+    while (line := _read_line(stream)).isspace():
         pass
     if not line:
         return None
     if not line.startswith(b"WARC/"):
         raise ValueError(f"expected a WARC record, found {line[:40]!r}")
     headers, name = {}, None
-    while (line := stream.readline(_MAX_LINE_BYTES).decode(errors="replace")).strip():
+    while (line := _read_line(stream).decode(errors="replace")).strip():
         if name and line[0] in " \t":
             headers[name] += f" {line.strip()}"
         else:
@@ -98,6 +98,12 @@ def _read_headers(stream: BinaryIO) -> dict[str, str] | None:
     return headers
 
 
+def _read_line(stream: BinaryIO) -> bytes:
+    if len(line := stream.readline(_MAX_LINE_BYTES + 1)) > _MAX_LINE_BYTES:
+        raise ValueError(f"a WARC header line is longer than {_MAX_LINE_BYTES} bytes")
+    return line
+
+
 def _read_block(stream: BinaryIO, headers: Mapping[str, str], whole_member: bool = False) -> bytes:
     """Reading a member to its end has its checksum verified."""
     size = int(headers["content-length"])

@@ -17,7 +17,8 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,15 +59,20 @@ def register_warc(spark: SparkSession) -> None:
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
-def read_warc(spark: SparkSession, path: str, **options: str | int | bool) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str | None = None, **options: str | int | bool
+) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder; see ``WarcDataSource``.
 
-    Spark 4.1 keeps one set of pushed predicates per loaded frame. So call this once for each side of a join or union.
+    The parts of ``where`` that concern headers are pushed down to the reader. Filters that are applied to the result
+    are left to Spark, so the frame can be filtered, united and joined with itself freely.
     """
     register_warc(spark)
-    records = spark.read.format("warc").options(**options).load(qualified(spark, path))
-    # This holds for every record. A query that pushed nothing would inherit the predicates of the query before it.
-    return records.where("content_length >= 0")
+    records = spark.read.format("warc").options(**options, pushdown=where is not None).load(qualified(spark, path))
+    if where is None:
+        return records
+    # Spark pushes no filter past one that it takes to be nondeterministic, so all scans of this load push the same.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
@@ -84,6 +90,9 @@ class WarcDataSource(datasource.DataSource):
     Reading options: ``payloads`` (false reads headers only), ``partition_bytes``, and ``on_damage``: ``fail``, or
     ``skip`` to log it and go on with the next file. Writing option: ``file_bytes``, after which a task starts a new
     file. A file is never split between tasks, because a record's start can't be told from bytes inside a payload.
+
+    Predicates are taken over only with the option ``pushdown``. Spark 4.1 shares one reader between all scans of a
+    loaded frame, so that is safe only if they all push the same. ``read_warc`` sees to that.
     """
 
     @classmethod
@@ -109,12 +118,13 @@ class WarcReader(datasource.DataSourceReader):
         self.payloads = options.get("payloads", "true").lower() == "true"
         self.partition_bytes = int(options.get("partition_bytes", 16 * 2**20))
         self.skips_damage = options.get("on_damage", "fail") == "skip"
+        self.pushdown = options.get("pushdown", "false").lower() == "true"
         self.schema = to_arrow_schema(schema)
         self.predicates: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self.predicates = [predicate for predicate in filters if _is_on_header(predicate)]
-        return [predicate for predicate in filters if not _is_on_header(predicate)]
+        self.predicates = [predicate for predicate in filters if self.pushdown and _is_on_header(predicate)]
+        return [predicate for predicate in filters if predicate not in self.predicates]
 
     def partitions(self) -> list[datasource.InputPartition]:
         file_system, path = FileSystem.from_uri(self.location)
@@ -167,18 +177,22 @@ class _Drafts(datasource.WriterCommitMessage):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Tasks write drafts, which readers ignore. Only those of the attempts that Spark accepts get archive names."""
+    """Tasks write drafts, which readers ignore. Only those of the attempts that Spark accepts get archive names.
+
+    The names of a job's drafts start with its own random token, so a failed job removes its drafts and no others.
+    """
 
     def __init__(self, options: Mapping[str, str]):
         self.location = _absolute(options["path"])
         self.file_bytes = int(options.get("file_bytes", 128 * 2**20))
+        self.token = uuid4().hex
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         file_system, folder = FileSystem.from_uri(self.location)
         file_system.create_dir(folder)
         records, drafts = (_encode(row) for batch in iterator for row in batch.to_pylist()), []
         for first in records:
-            drafts.append(f"{folder.rstrip('/')}/{uuid4().hex}.warc.gz.draft")
+            drafts.append(f"{folder.rstrip('/')}/{self.token}-{uuid4().hex}.warc.gz.draft")
             with file_system.open_output_stream(drafts[-1], compression=None, buffer_size=2**20) as file:
                 size = file.write(first)
                 while size < self.file_bytes and (record := next(records, None)):
@@ -191,6 +205,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         for draft in chain.from_iterable(message.paths for message in messages):
             file_system.move(draft, draft.removesuffix(".draft"))
 
+    def abort(self, messages: list[_Drafts | None]) -> None:
+        file_system, folder = FileSystem.from_uri(self.location)
+        for file in file_system.get_file_info(FileSelector(folder, allow_not_found=True)):
+            if file.base_name.startswith(self.token):
+                file_system.delete_file(file.path)
+
 
 def _encode(row: dict) -> bytes:
     if not all(row.get(column) for column in ("record_type", "record_id", "record_date")):

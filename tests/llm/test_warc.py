@@ -5,12 +5,13 @@ import io
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.page_archive import archive_pages, archived_pages
 from tallyhouse.llm.warc_format import read_records, record_bytes, split_http
-from tallyhouse.llm.warc_source import WarcReader, read_warc
+from tallyhouse.llm.warc_source import WarcReader, read_warc, write_warc
 
 PAGES = "page_id long, url string, html string, payload string"
 NOON = datetime(2025, 1, 2, 12)
@@ -32,7 +33,7 @@ def record(number: int, record_type: str = "resource", **headers: str) -> bytes:
 
 
 def ids_read(folder, *filters: datasource.Filter, **options: str) -> list[str]:
-    reader = WarcReader({"path": str(folder), **options}, StructType().add("record_id", "string"))
+    reader = WarcReader({"path": str(folder), "pushdown": "true", **options}, StructType().add("record_id", "string"))
     assert reader.pushFilters(list(filters)) == []
     return sorted(i for part in reader.partitions() for batch in reader.read(part) for i in batch[0].to_pylist())
 
@@ -66,8 +67,8 @@ def test_predicates_reach_the_reader_and_unwanted_payloads_are_not_inflated(spar
     damaged = bytearray(record(1, "metadata"))
     damaged[-50] ^= 0xFF
     (tmp_path / "a.warc.gz").write_bytes(damaged + record(2) + record(3))
-    records = read_warc(spark, str(tmp_path))
-    wanted = records.where("record_type = 'resource' AND record_id != '<urn:3>' AND length(payload) > 0")
+    records = read_warc(spark, str(tmp_path), "record_type = 'resource' AND length(payload) > 0")
+    wanted = records.where("record_id != '<urn:3>'")
     assert [row.record_id for row in wanted.collect()] == ["<urn:2>"]
     assert [row.record_id for row in records.where("record_id = '<urn:3>'").collect()] == ["<urn:3>"]
     assert len(ids_read(tmp_path, payloads="false")) == 3
@@ -81,6 +82,31 @@ def test_a_frame_that_was_filtered_can_still_be_read_whole(spark, tmp_path):
     assert (records.where("record_type = 'resource'").count(), records.count()) == (1, 2)
 
 
+@pytest.mark.parametrize("where", [None, "record_type != 'metadata'"])
+def test_one_frame_can_be_united_and_joined_with_itself(spark, tmp_path, where):
+    revisit = record(4, "revisit", **{"WARC-Refers-To": "<urn:2>"})
+    (tmp_path / "a.warc.gz").write_bytes(record(1, "response") + record(2, "response") + record(3, "metadata"))
+    (tmp_path / "b.warc.gz").write_bytes(revisit)
+    records = read_warc(spark, str(tmp_path), where)
+    responses, revisits = (records.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
+    assert sorted(row.record_id for row in responses.union(revisits).collect()) == ["<urn:1>", "<urn:2>", "<urn:4>"]
+    joined = revisits.selectExpr("refers_to AS record_id", "record_id AS revisit").join(responses, "record_id")
+    assert [(row.revisit, row.record_type) for row in joined.collect()] == [("<urn:4>", "response")]
+
+
+def test_a_failed_write_leaves_no_drafts_and_spares_those_of_others(spark, tmp_path):
+    (tmp_path / "another-job.warc.gz.draft").write_bytes(b"")
+    columns = "'resource' record_type", "'today' record_date", "string(nullif(id, 5)) record_id"
+    with pytest.raises(PythonException, match="needs a record_type"):
+        write_warc(spark.range(6, numPartitions=1).selectExpr(*columns), str(tmp_path), file_bytes=1)
+    assert [path.name for path in tmp_path.iterdir()] == ["another-job.warc.gz.draft"]
+
+
+def test_an_overlong_header_line_is_refused_rather_than_cut():
+    with pytest.raises(ValueError, match="header line is longer"):
+        list(read_records(io.BytesIO(record(1, Note="x" * 2**24))))
+
+
 def test_pushed_predicates_treat_missing_headers_as_sql_treats_nulls(tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(record(1) + record(2, **{"WARC-Target-URI": "http://a.example/"}))
     uri = ("target_uri",)
