@@ -40,6 +40,11 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], np.diff(runs)
 
 
+def pair_chunks(n_rows: int, n_columns: int, pairs: int = 2**21) -> list[np.ndarray]:
+    """The numbers of the rows, in chunks that each make a bounded number of ``pairs`` with the columns."""
+    return np.array_split(np.arange(n_rows), min(n_rows, -(-n_rows * n_columns // pairs)))
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

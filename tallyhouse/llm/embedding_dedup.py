@@ -1,78 +1,64 @@
 """Near-duplicate embeddings, by range search in a robust-pruned graph that is built on overlapping cluster shards.
 
-1. Equal vectors collapse into one node, and every node joins its few nearest cells. A cell is a shard; a crowded one
-   is cut by hash into several.
+1. Equal vectors collapse into one node, and nodes join overlapping cells of bounded size. A cell is a shard, except
+   that a large group of near copies is dealt into several, every two of which meet in a tile.
 2. Each shard builds its graph, and each node's adjacency lists are united.
-3. The nodes of a cell are compared exactly, shard against shard, so cutting a cell loses no link. The united lists
-   also lead out of the cell: the near neighbours behind them come along as the shard's halo, which is range searched.
-4. Every link is verified in double precision. Tasks pass on counts and spanning links rather than pairs.
-5. Recall is audited against brute force, and the search is repeated with more overlap if it falls short. Nodes with
-   few links are judged on their own, because the many easy links of a large group would hide their misses.
+3. Every node searches the united graph in each of its shards: greedily from medoids, then widening through all that is
+   in range. The near neighbours that its other shards contributed come along as a halo, so searches cross cell borders.
+4. Every link is verified in double precision. Within large groups, tasks pass on counts and spanning links, not pairs.
+5. Recall is audited against brute force, and the search is repeated more widely if it falls short.
 
 Each stored step holds a vector once, in its own precision. The copies for its cells are made only on the way to a task.
 """
 
 import logging
-import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, list_array
-from tallyhouse.llm.components import connected_components, stars
-from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoid, range_search
-from tallyhouse.llm.tasks import arrow_schema, map_batches
-from tallyhouse.llm.vector_cells import MAX_CENTROIDS, MultiIndex, unit_rows
+from tallyhouse.llm import shard_search
+from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.recall_audit import Audit, Recall
+from tallyhouse.llm.vector_cells import CELL, CellSettings, overlapping_cells
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import materialize
 
-_SHARD = ("block", "cell", "part")
-_EDGES = "node long, cell int, part long, parts long, neighbours array<long>, near array<long>"
-# A node's count of links and a link that connects it; ``across`` marks a single link between nodes without common cell.
-_FOUND = "node long, n_links long, parent long, across boolean, parent_links long"
-# The search widens through nodes this far below the threshold, which also covers the rounding of single precision.
-_SEARCH_SLACK = 0.03
-_SEARCHED_PAIRS = 2**21
-# Recall must hold among the audited nodes with up to each of these numbers of true neighbours.
-_NEIGHBOUR_LIMITS = (1, 4, 32, 256, math.inf)
+_WIDEST_OVERLAP = 32
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``shard_rows`` is a cell's intended size; one of over twice that is cut. ``overlap`` grows for large labels.
+    """The shards, the ``degree`` that pruning leaves a node in each, and the ``beam`` of the greedy search.
 
-    The audit starts with about ``audit_rows`` nodes and grows until ``audit_lone`` of them have just one neighbour, or
-    it holds all nodes. Only samples are collected, of about ``fit_rows`` or ``audit_rows`` nodes at a time.
+    The audit collects and broadcasts ``audit_rows`` nodes and ``audit_probes`` probes, and nothing else is collected.
+    An ``exact`` search doesn't cluster and starts from every node, so its work is quadratic in the size of a label.
     """
 
-    shard_rows: int = 512
-    overlap: int = 4
+    cells: CellSettings = CellSettings()
     degree: int = 12
-    beam: int = 8
-    fit_rows: int = 20_000
+    beam: int = 4
     audit_rows: int = 1_000
+    audit_probes: int = 400
     min_recall: float = 0.95
-    attempts: int = 4
-    audit_lone: int = 200
+    exact: bool = False
+
+    def widened(self) -> "GraphSettings":
+        """Twice the overlap and the beam, and in the end an exact search."""
+        cells = replace(self.cells, overlap=2 * self.cells.overlap)
+        return replace(self, cells=cells, beam=2 * self.beam, exact=cells.overlap > _WIDEST_OVERLAP)
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
-    """The ``rows``, and the share of the audited nodes' true links that the search found.
-
-    ``recall`` pools the links. ``node_recall`` averages each node's own share, over all linked nodes or over those with
-    few neighbours, whichever is lowest. Without a true link in the whole table, both are 1.
-    """
+    """The ``rows``, their audited ``recall``, and the ``settings`` that reached it."""
 
     rows: DataFrame
-    recall: float
-    node_recall: float
+    recall: Recall
+    settings: GraphSettings
 
 
 def embedding_groups(
@@ -83,256 +69,87 @@ def embedding_groups(
     Rows has one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept``. No link is below the threshold. A row links with nothing if its id, label or
     vector is null, or if the vector is empty, zero, or holds a null or non-finite component. Repeated rows link with
-    each other; rows that share only their id link each on its own. If recall stays under ``min_recall`` in all
-    attempts, this fails rather than return too few links.
+    each other; rows that share only their id link each on its own. An empty table gives no rows, and other columns are
+    ignored. The search is widened until the audited recall reaches ``min_recall``.
     """
     keyed = _keyed(vectors)
-    nodes = _nodes(keyed)
-    truth = _audited_links(nodes, threshold, settings)
-    largest = nodes.groupBy("block").count().agg(F.max("count")).first()[0]
-    settings = replace(settings, overlap=starting_overlap(largest or 0, settings))
-    for _ in range(settings.attempts):
-        found = materialize(_search(nodes, _shards(nodes, threshold, settings), threshold, settings), "found-links")
-        counts = materialize(_link_counts(found), "link-counts")
-        recalls = _recalls(truth, counts)
-        logging.getLogger(__name__).info("Recall is %.4f, by node %.4f, with overlap %d", *recalls, settings.overlap)
-        if min(recalls) >= settings.min_recall:
-            return EmbeddingGroups(_by_row(keyed, nodes, counts, connected_components(found)), *recalls)
-        settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"recall is {min(recalls):.3f} after {settings.attempts} attempts: raise shard_rows or degree")
-
-
-def starting_overlap(n_nodes: int, settings: GraphSettings) -> int:
-    """More centroids put more borders between close vectors, so each doubling beyond four adds half the overlap."""
-    centroids = min(math.sqrt(n_nodes * settings.overlap / settings.shard_rows), MAX_CENTROIDS)
-    return math.ceil(settings.overlap * math.log2(max(centroids, 4)) / 2)
+    # Every step is stored, so its shuffle files are of no use afterwards.
+    with changed_settings(vectors.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        nodes = _nodes(keyed)
+        audit = Audit.of(nodes, threshold, settings.audit_rows, settings.audit_probes)
+        searched = nodes.select(audit.probes.columns).union(audit.probes)
+        while True:
+            found = materialize(_search(_graph(searched, threshold, settings), threshold, settings), "found-links")
+            counts = materialize(_link_counts(found), "link-counts")
+            recall = audit.recall(counts)
+            logging.getLogger(__name__).info("%s with %s", recall, settings)
+            if recall.lowest >= settings.min_recall or settings.exact:
+                break
+            settings = settings.widened()
+    components = connected_components(found.where(~F.col("single")))
+    return EmbeddingGroups(_by_row(keyed, nodes, counts, components), recall, settings)
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector``, and the ``block`` of rows that it may link with. Both are null if it can't link."""
+    """``vec_id``, ``vector``, the ``block`` that it may link within, and a ``content`` digest, null if it can't."""
     number = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), "label")
     usable = F.expr("""vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))""")
     block = F.concat_ws("|", F.size("embedding"), F.col("label").cast("string")).cast("binary")
-    # Adding zero turns a negative zero into a positive one.
-    vector = F.transform("embedding", lambda component: component + F.lit(0).cast(number))
-    return rows.select("vec_id", F.when(usable, block).alias("block"), F.when(usable, vector).alias("vector"))
+    content = F.when(usable, F.struct(*(F.xxhash64(F.lit(seed), block, "embedding") for seed in range(2))))
+    return rows.select("vec_id", F.col("embedding").alias("vector"), block.alias("block"), content.alias("content"))
 
 
 def _nodes(keyed: DataFrame) -> DataFrame:
     """One row per distinct vector of a block. Its ``node`` is its ``first_id``, or a hash if others share that id."""
-    equal = keyed.dropna().groupBy("block", "vector")
+    equal = keyed.dropna(subset=["content"]).groupBy("content", "block", "vector")
     distinct = materialize(equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
     shared = materialize(distinct.groupBy("first_id").count().where(F.col("count") > 1), "shared-ids")
-    node = F.when(F.isnull("count"), F.col("first_id")).otherwise(F.xxhash64("block", "vector"))
-    return lookup(distinct, shared, ["first_id"]).select("block", node.alias("node"), "first_id", "copies", "vector")
-
-
-def _sample(nodes: DataFrame, count: int) -> pa.Table:
-    return nodes.orderBy(F.xxhash64("node"), "block", "vector").limit(count).toArrow()
-
-
-def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """One row per node and ``cell``, with the cell's number of ``parts`` and the node's ``part``."""
-    wanted = F.ceil(F.sqrt(F.count("*") * settings.overlap / settings.shard_rows))
-    sizes = materialize(nodes.groupBy("block").agg(F.least(wanted, F.lit(MAX_CENTROIDS)).alias("centroids")), "blocks")
-    sample, most = unit_rows(_sample(nodes, settings.fit_rows)["vector"]), sizes.agg(F.max("centroids")).first()[0]
-    index = nodes.sparkSession.sparkContext.broadcast(MultiIndex.fit(sample, most or 1, threshold))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            for first in range(0, len(batch), 2_048):
-                rows = batch.slice(first, 2_048)
-                cells = index.value.nearest_cells(rows["vector"], rows["centroids"].to_numpy(), settings.overlap)
-                joined = list_array(cells[cells >= 0], bounds_of(np.count_nonzero(cells >= 0, axis=1)))
-                yield rows["block"], rows["node"], rows["vector"], joined
-
-    points = nodes.select("block", "node", "vector")
-    columns = f"{points.schema.toNullable().toDDL()}, cells array<int>"
-    routed = materialize(map_batches(lookup(points, sizes, ["block"]), route, columns), "routed")
-    members = routed.select(*points.columns, F.explode("cells").alias("cell"))
-    parts = members.groupBy("block", "cell").agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts"))
-    members = lookup(members, materialize(parts.where(F.col("parts") > 1), "crowded-cells"), ["block", "cell"])
-    return members.fillna(1, "parts").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    node = F.when(F.isnull("count"), F.col("first_id")).otherwise(F.xxhash64("content"))
+    return lookup(distinct, shared, ["first_id"]).withColumn("node", node).drop("count")
 
 
-def _search(nodes: DataFrame, shards: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Build, unite and search. A task gets one shard with its halo, and one part of its cell as queries."""
-    edge_schema, found_schema = arrow_schema(_EDGES), arrow_schema(_FOUND)
+def _graph(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """The nodes with their united adjacency lists, and the ``places`` where they belong."""
+    degree, cells = settings.degree, replace(settings.cells, fan_out=1) if settings.exact else settings.cells
 
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table(_adjacency(shard.sort_by("node"), threshold, settings.degree), schema=edge_schema)
+        return shard_search.adjacency(shard.sort_by("node"), threshold, degree)
 
-    def search(key: tuple, tile: pa.Table) -> pa.Table:
-        _, cell, part, asking = (value.as_py() for value in key)
-        return _search_tile(tile.sort_by("node"), cell, part == asking, threshold, settings.beam).cast(found_schema)
-
-    lists = shards.groupBy(*_SHARD).applyInArrow(build, _EDGES)
-    united = lists.groupBy("node").agg(
+    shards = overlapping_cells(nodes, threshold, cells).groupBy(*CELL, "part")
+    united = shards.applyInArrow(build, shard_search.ADJACENCY).groupBy("node").agg(
         *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("neighbours", "near")),
-        F.expr(f"concat(collect_list(cell), array_repeat(-1, {settings.overlap} - int(count(*)))) AS cells"),
+        F.bool_or("crowded").alias("crowded"),
         F.collect_list(F.struct("cell", "part", "parts")).alias("places"),
     )
-    graph = materialize(nodes.drop("first_id").join(united, "node"), "graph")
-    members = graph.select("*", F.inline("places")).drop("places")
+    return materialize(nodes.join(united, "node"), "graph")
 
-    wanted = members.select(*_SHARD, "parts", F.explode("near").alias("node")).distinct()
-    once = graph.select("block", "node", "copies", "vector", "cells")
-    halo = wanted.join(once, ["block", "node"]).where(~F.array_contains("cells", F.col("cell")))
-    targets = union_all([members.withColumn("role", F.lit("member")), halo.withColumn("role", F.lit("halo"))])
-    targets = targets.withColumn("asking", F.explode(F.sequence("part", F.col("parts") - 1)))
-    guests = members.where(F.col("part") > 0).drop("neighbours").withColumnRenamed("part", "asking")
-    guests = guests.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)))
-    tiles = union_all([targets, guests.withColumn("role", F.lit("guest"))]).drop("near", "parts")
-    return tiles.groupBy(*_SHARD, "asking").applyInArrow(search, _FOUND)
-
-
-def _adjacency(shard: pa.Table, threshold: float, degree: int) -> list:
-    ids, vectors = shard["node"].to_numpy(), unit_rows(shard["vector"]).astype(np.float32)
-    sources, targets = build_graph(vectors, degree)
-    near = np.einsum("ij,ij->i", vectors[sources], vectors[targets]) >= threshold - _SEARCH_SLACK
-    places = np.arange(len(ids) + 1)
-    lists = (list_array(ids[targets[some]], sources[some].searchsorted(places)) for some in (slice(None), near))
-    return [ids, shard["cell"], shard["part"], shard["parts"], *lists]
-
-
-def _search_tile(tile: pa.Table, cell: int, own_part: bool, threshold: float, beam: int) -> pa.Table:
-    members, halo, guests = (tile.filter(pc.equal(tile["role"], role)) for role in ("member", "halo", "guest"))
-    targets, queries = pa.concat_tables([members, halo]), members if own_part else guests
-    if not len(members) or not len(queries):
-        return _found_rows(np.zeros(0, np.int64))
-    query, target = _verified_pairs(targets, len(members), queries, own_part, threshold, beam)
-
-    query_cells, target_cells = (pc.list_flatten(t["cells"]).to_numpy().reshape(len(t), -1) for t in (queries, targets))
-    highest_common = np.full(len(query), -1, np.int32)
-    for own in query_cells.T:
-        own = own[query]
-        for other in target_cells.T:
-            np.maximum(highest_common, own, out=highest_common, where=own == other[target])
-    left, right = queries["node"].to_numpy(), targets["node"].to_numpy()
-    left_gain, right_gain = targets["copies"].to_numpy()[target], queries["copies"].to_numpy()[query]
-
-    # Every cell that two nodes share finds their link, so the highest of those alone counts it.
-    counted, across = highest_common == cell, highest_common < 0
-    n_links = np.bincount(query, left_gain * counted, len(left)), np.bincount(target, right_gain * counted, len(right))
-    nodes, n_links = np.concatenate([left, right]), np.concatenate(n_links).astype(np.int64)
-    spanned, parents = stars(left[query[counted | across]], right[target[counted | across]])
-    return pa.concat_tables(
-        [
-            _found_rows(nodes[n_links > 0], n_links[n_links > 0]),
-            _found_rows(spanned, parent=parents),
-            _found_rows(left[query[across]], left_gain[across], right[target[across]], right_gain[across]),
-        ]
-    )
 
+def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """A task gets one shard with its halo, or two shards of one cell."""
+    beam = None if settings.exact else settings.beam
 
-def _verified_pairs(
-    targets: pa.Table, n_members: int, queries: pa.Table, own_part: bool, threshold: float, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the linked queries and targets, each pair once.
+    def search(key: tuple, tile: pa.Table) -> pa.Table:
+        _, cell, *parts = (value.as_py() for value in key)
+        return shard_search.search_tile(tile.sort_by("node"), cell, tuple(parts), threshold, beam)
 
-    Every member is a candidate. The halo is reached through the graph, from the medoid and the query's nearest member.
-    """
-    neighbours = targets["neighbours"].combine_chunks()
-    ends = pc.index_in(neighbours.flatten(), targets["node"].combine_chunks()).fill_null(-1).to_numpy()
-    edges = np.sort((neighbours.value_parent_indices().to_numpy() * len(targets) + ends)[ends >= 0])
-    graph = as_rows(*np.divmod(edges, len(targets)), len(targets))
-    vectors, asked = unit_rows(targets["vector"]), unit_rows(queries["vector"])
-    rough, start, pairs = vectors.astype(np.float32), medoid(vectors[:n_members]), []
-    for rows in _chunks(len(asked), len(vectors)):
-        cosines = asked[rows] @ vectors[:n_members].T
-        linked = cosines >= threshold
-        if len(vectors) > n_members:
-            starts = np.column_stack([np.full(len(rows), start), cosines.argmax(axis=1)])
-            found = range_search(rough, graph, asked[rows].astype(np.float32), starts, threshold - _SEARCH_SLACK, beam)
-            in_halo = found[:, n_members:]
-            hit = np.flatnonzero(in_halo.any(axis=0))
-            in_halo[:, hit] &= asked[rows] @ vectors[n_members + hit].T >= threshold
-            linked = np.hstack([linked, in_halo])
-        if own_part:
-            linked &= rows[:, None] < np.arange(len(vectors))
-        row, node = np.nonzero(linked)
-        pairs.append((rows[row], node))
-    query, target = map(np.concatenate, zip(*pairs))
-    return query, target
-
-
-def _found_rows(
-    node: np.ndarray,
-    n_links: np.ndarray | None = None,
-    parent: np.ndarray | None = None,
-    parent_links: np.ndarray | None = None,
-) -> pa.Table:
-    nothing = np.zeros(len(node), np.int64)
-    return pa.table(
-        {
-            "node": node,
-            "n_links": nothing if n_links is None else n_links,
-            "parent": node if parent is None else parent,
-            "across": np.full(len(node), parent_links is not None),
-            "parent_links": nothing if parent_links is None else parent_links,
-        }
-    )
+    graph = graph.withColumn("cells", F.when(F.col("crowded"), F.col("places.cell")))
+    members = graph.select("*", F.inline("places")).drop("places")
+    wanted = members.select(*CELL, F.col("part").alias("other"), F.explode("near").alias("node")).distinct()
+    halo = wanted.join(graph, ["block", "node"]).where(~F.array_contains("places.cell", F.col("cell")))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = union_all([met.drop("near", "parts"), halo.drop("neighbours", "near", "places")])
+    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+    return tiles.groupBy(*CELL, "low", "high").applyInArrow(search, shard_search.FOUND)
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
-    """Each node's links to rows with other vectors. A link across cells may have been found in several halos."""
+    """Each node's links to rows with other vectors. A single link counts once, however many shards found it."""
     ends = F.array(F.struct("node", "n_links"), F.expr("struct(parent AS node, parent_links AS n_links)"))
-    across = found.where("across").select(F.sort_array(ends).alias("ends")).distinct().select(F.inline("ends"))
-    within = found.where(~F.col("across") & (F.col("n_links") > 0)).select("node", "n_links")
-    return within.union(across).groupBy("node").agg(F.sum("n_links").alias("n_links"))
-
-
-def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """The ``_true_links`` of ever more nodes, until enough of them have a single neighbour or none is left."""
-    total, size, done, lone, steps = nodes.count(), max(settings.audit_rows, 1), 0, 0, []
-    # The salt keeps the audit apart from the sample that the centroids are fitted on.
-    turn = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(max(total, 1)))
-    while True:
-        sample = nodes.where(turn.between(done, done + size - 1)).select("block", "node", "vector").toArrow()
-        steps.append(_true_links(sample, nodes, threshold))
-        lone += steps[-1].where(F.col("neighbours") == 1).count()
-        done += size
-        if lone >= settings.audit_lone or done >= total:
-            return union_all(steps)
-        size = max(size, min(4 * size, settings.fit_rows))
-
-
-def _true_links(sample: pa.Table, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Compare a sample with all nodes: each linked ``node``, its ``neighbours``, and their rows as ``true_links``."""
-    shared = nodes.sparkSession.sparkContext.broadcast(sample)
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        blocks = set(shared.value["block"].to_pylist())
-        for batch in batches:
-            for block in blocks.intersection(batch["block"].unique().to_pylist()):
-                queries, rows = (table.filter(pc.equal(table["block"], block)) for table in (shared.value, batch))
-                asked, vectors = unit_rows(queries["vector"]), unit_rows(rows["vector"])
-                ids = queries["node"].to_numpy()
-                for some in _chunks(len(asked), len(vectors)):
-                    linked = (asked[some] @ vectors.T >= threshold) & (ids[some, None] != rows["node"].to_numpy())
-                    hit = linked.any(axis=1)
-                    yield ids[some[hit]], linked[hit].sum(axis=1), linked[hit] @ rows["copies"].to_numpy()
-
-    counts = map_batches(nodes, count_links, "node long, neighbours long, true_links long").groupBy("node")
-    links = materialize(counts.agg(*(F.sum(name).alias(name) for name in ("neighbours", "true_links"))), "true-links")
-    shared.destroy()
-    return links
-
-
-def _chunks(n_queries: int, n_targets: int) -> list[np.ndarray]:
-    """The queries' row numbers, in chunks that each make a bounded number of pairs with the targets."""
-    return np.array_split(np.arange(n_queries), min(n_queries, -(-n_queries * n_targets // _SEARCHED_PAIRS)))
-
-
-def _recalls(truth: DataFrame, counts: DataFrame) -> tuple[float, float]:
-    """The pooled recall and the lowest average by node. Every link found is true, so comparing counts is enough."""
-    found = F.least(F.coalesce("n_links", F.lit(0)), "true_links")
-    averages = (F.avg(F.when(F.col("neighbours") <= most, found / F.col("true_links"))) for most in _NEIGHBOUR_LIMITS)
-    pooled, *by_node = truth.join(counts, "node", "left").agg(F.sum(found) / F.sum("true_links"), *averages).first()
-    # The audit ends without a link only once it has compared all pairs.
-    return (1.0, 1.0) if pooled is None else (pooled, min(share for share in by_node if share is not None))
+    singles = found.where("single").select(F.sort_array(ends).alias("ends")).distinct().select(F.inline("ends"))
+    counted = found.where(~F.col("single")).select("node", "n_links")
+    return counted.union(singles).where(F.col("n_links") > 0).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
 def _by_row(keyed: DataFrame, nodes: DataFrame, counts: DataFrame, components: DataFrame) -> DataFrame:
@@ -340,7 +157,7 @@ def _by_row(keyed: DataFrame, nodes: DataFrame, counts: DataFrame, components: D
     linked = linked.join(components, "node", "left").withColumn("root", F.coalesce("component_id", "node"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
     component_id = F.coalesce("smallest_id", "vec_id")
-    return lookup(keyed, lookup(linked, smallest, ["root"]), ["block", "vector"]).select(
+    return lookup(keyed.select("vec_id", "content"), lookup(linked, smallest, ["root"]), ["content"]).select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),

@@ -11,15 +11,15 @@ from tallyhouse.llm.arrays import ranges, run_bounds
 _ALPHA = 1.2
 
 
-def build_graph(vectors: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sources and targets of the edges: up to ``degree`` pruned ones per node, and two along a tour.
+def build_graph(cosines: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """From a shard's cosines, the edges' sources and targets: up to ``degree`` pruned ones per node, and a tour.
 
     Candidates are a node's nearest neighbours and some far nodes; then the edges are offered in reverse and pruned
     again. Pruning alone can leave a node without a way in. The tour visits close nodes in a row, so it connects the
     shard and also each tight group on its own.
     """
-    nodes = np.arange(len(vectors))
-    distances = np.maximum(2 - 2 * vectors @ vectors.T, 0)
+    nodes = np.arange(len(cosines))
+    distances = np.maximum(2 - 2 * cosines, 0)
     n_nearest = min(2 * degree, len(nodes))
     nearest = np.argpartition(distances, n_nearest - 1, axis=1)[:, :n_nearest]
     far = np.random.default_rng(len(nodes)).integers(len(nodes), size=(len(nodes), degree // 2))
@@ -57,8 +57,12 @@ def as_rows(sources: np.ndarray, targets: np.ndarray, n_nodes: int) -> np.ndarra
     return graph
 
 
-def medoid(vectors: np.ndarray) -> int:
-    return int((vectors @ vectors.sum(axis=0)).argmax())
+def medoids(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The most central node of each of up to ``count`` clusters, which form around evenly spaced nodes."""
+    seeds = vectors[:: -(-len(vectors) // count)]
+    in_cluster = (vectors @ seeds.T).argmax(axis=1) == np.arange(len(seeds))[:, None]
+    centrality = in_cluster.astype(vectors.dtype) @ vectors @ vectors.T
+    return np.unique(np.where(in_cluster, centrality, -np.inf).argmax(axis=1))
 
 
 def range_search(
@@ -93,15 +97,29 @@ def range_search(
         going = np.flatnonzero(pooled[2][here, top].any(axis=1))
         active, (best, scores, waiting) = active[going], (part[going[:, None], top[going]] for part in pooled)
 
-    expanded = np.zeros(cosines.shape, bool)
-    while (frontier := (cosines >= min_cosine) & ~expanded).any():
-        expanded |= frontier
-        for query in np.flatnonzero(frontier.any(axis=1)):
-            reached = np.zeros(len(vectors), bool)
-            reached[graph[frontier[query]]] = True
-            reached &= np.isinf(cosines[query])
-            cosines[query, reached] = vectors[reached] @ queries[query]
-    return expanded
+    return _expand_range(vectors, graph, queries, cosines >= min_cosine, np.isinf(cosines), min_cosine)
+
+
+def _expand_range(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, found: np.ndarray, unmet: np.ndarray, min_cosine: float
+) -> np.ndarray:
+    """Add to ``found`` what its nodes lead to within range. Each node passes on one bit per query that reached it."""
+    sources, slots = np.nonzero(graph != np.arange(len(graph))[:, None])
+    by_target = np.argsort(graph[sources, slots])
+    sources, targets = sources[by_target], graph[sources, slots][by_target]
+    firsts = run_bounds(targets)[:-1]
+    active, frontier = np.arange(len(queries)), found
+    while len(active) and len(targets):
+        passed = np.bitwise_or.reduceat(np.packbits(frontier.T, axis=1)[sources], firsts)
+        reached = np.zeros(frontier.shape, bool)
+        reached[:, targets[firsts]] = np.unpackbits(passed, axis=1, count=len(active)).T
+        reached &= unmet[active]
+        going, nodes = reached.any(axis=1), np.flatnonzero(reached.any(axis=0))
+        active, frontier = active[going], reached[going]
+        unmet[active] &= ~frontier
+        frontier[:, nodes] &= queries[active] @ vectors[nodes].T >= min_cosine
+        found[active] |= frontier
+    return found
 
 
 def _tour(distances: np.ndarray) -> np.ndarray:

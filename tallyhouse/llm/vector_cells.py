@@ -1,78 +1,134 @@
-"""Overlapping clusters of vectors, from a multi-index: a cell is a pair of centroids, one for each half of a vector.
+"""Overlapping clusters of bounded size. A cell that is too large is clustered again, as often as it takes.
 
-Two codebooks of a thousand centroids make a million cells, so routing stays cheap and the codebooks stay small.
+A vector joins the cell of its nearest centroid, and those of the next nearest whose bisector is close to it. Of two
+linked vectors with different nearest centroids, one is within half the link distance of the bisector, so that margin
+loses no link. It does keep a group of near copies, which gets a centroid of its own, out of all other cells.
+
+Each cell's centroids are fitted in a task, on a bounded sample, and every one of its vectors is routed.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ranges
+from tallyhouse.llm.arrays import bounds_of, list_array
+from tallyhouse.llm.tasks import arrow_schema
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.files import materialize
+from tallyhouse.sources.workers import ship_package
 
-MAX_CENTROIDS = 2_048
-_KMEANS_STEPS = 8
+CELL = ["block", "cell"]
+_KMEANS_STEPS = 6
+_ROUTED_ROWS = 8_192
+# A cell that kept more than this share of its parent consists of near copies, which no clustering will part.
+_TIGHT_SHARE = 0.9
+_CODEBOOK = "block binary, cell long, size long, centroids array<float>"
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Lists of finite numbers as rows of length one, in double precision, cut or padded with zeros to ``width``."""
+@dataclass(frozen=True)
+class CellSettings:
+    """Cells aim at ``rows`` vectors and may have twice that. A vector joins up to ``overlap`` cells at each level.
+
+    A level splits a cell into up to ``fan_out``, with centroids fitted on ``fit_rows`` vectors for each of them.
+    """
+
+    rows: int = 512
+    overlap: int = 4
+    fan_out: int = 1_024
+    fit_rows: int = 32
+
+
+def overlapping_cells(nodes: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
+    """One row per ``node`` of a ``block`` and ``cell`` that it joins, with its ``vector``.
+
+    A large cell that can't be split is dealt by hash into ``parts``; the node's ``part`` is 0 in all others.
+    """
+    ship_package(nodes.sparkSession)
+    size, finished = F.col("size"), []
+    members = nodes.selectExpr("block", "node", "vector", "0L AS cell", "double('inf') AS parent_size")
+    while True:
+        sizes = members.groupBy(*CELL, "parent_size").agg(F.count("*").alias("size")).where(size > 2 * settings.rows)
+        splits = (size <= _TIGHT_SHARE * F.col("parent_size")) & F.lit(settings.fan_out > settings.overlap)
+        large = materialize(sizes.select(*CELL, "size", splits.alias("splits")), "large-cells")
+        sized = lookup(members.drop("parent_size"), large, CELL).fillna({"size": 1, "splits": False})
+        finished.append(sized.where(~F.col("splits")))
+        if large.where("splits").isEmpty():
+            break
+        members = _split(sized.where("splits").drop("splits"), threshold, settings)
+    parts = F.ceil(size / (2 * settings.rows))
+    dealt = parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("part")
+    return union_all(finished).select(*CELL, "node", "vector", *dealt)
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equally many finite numbers as rows of length one, in double precision."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width or lengths.max(initial=1)))
-    rows, columns = np.repeat(np.arange(len(vectors)), lengths), ranges(np.zeros_like(lengths), lengths)
-    inside = columns < matrix.shape[1]
-    matrix[rows[inside], columns[inside]] = vectors.flatten().to_numpy()[inside]
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
     # Scaling by a power of two changes no digit, and keeps the squares of huge and tiny components in range.
-    return _normalized(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
-
-
-@dataclass(frozen=True)
-class MultiIndex:
-    codebooks: tuple[np.ndarray, np.ndarray]
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_centroids: int, same_above: float) -> "MultiIndex":
-        """Spherical k-means on each half. Centroids closer than ``same_above`` merge, so a tight group stays whole."""
-        return cls(tuple(_centroids(half, n_centroids, same_above) for half in _halves(sample)))
-
-    def nearest_cells(self, vectors: pa.Array, n_centroids: np.ndarray, overlap: int) -> np.ndarray:
-        """Each vector's ``overlap`` best cells among its first ``n_centroids`` of each half, padded with -1."""
-        width = sum(codebook.shape[1] for codebook in self.codebooks)
-        choices = []
-        for half, codebook in zip(_halves(unit_rows(vectors, width)), self.codebooks):
-            scores = np.where(np.arange(len(codebook)) < n_centroids[:, None], half @ codebook.T, -np.inf)
-            choices.append(_highest(scores, overlap))
-        (first, first_scores), (second, second_scores) = choices
-        cells = (first[:, :, None] * MAX_CENTROIDS + second[:, None, :]).reshape(len(vectors), -1)
-        best, scores = _highest((first_scores[:, :, None] + second_scores[:, None, :]).reshape(cells.shape), overlap)
-        return np.where(np.isfinite(scores), np.take_along_axis(cells, best, axis=1), -1).astype(np.int32)
+    return normalized(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
 
 
-def _halves(rows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows.astype(np.float32), 2, axis=1)
+def normalized(rows: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(norms > 0, norms, 1)
 
 
-def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    places = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
-    return places, np.take_along_axis(scores, places, axis=1)
+def nearest_cells(points: np.ndarray, centroids: np.ndarray, threshold: float, overlap: int) -> pa.ListArray:
+    """The numbers of the centroids that each unit vector joins."""
+    rows, cosines = np.arange(len(points))[:, None], points @ centroids.T
+    home = cosines.argmax(axis=1)[:, None]
+    nearest = np.argpartition(-cosines, min(overlap, len(centroids)) - 1, axis=1)[:, :overlap]
+    apart = np.linalg.norm(centroids[home] - centroids[nearest], axis=2)
+    joins = cosines[rows, home] - cosines[rows, nearest] <= apart * math.sqrt(max(2 - 2 * threshold, 0)) / 2
+    return list_array(nearest[joins].astype(np.int32), bounds_of(joins.sum(axis=1)))
+
+
+def _split(members: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
+    """The members of the cells one level down. Each vector is stored once, with the list of those that it joins."""
+    codebook_schema, size = arrow_schema(_CODEBOOK), F.col("size")
+
+    def fit(key: tuple, sample: pa.Table) -> pa.Table:
+        *cell, count = (value.as_py() for value in key)
+        centroids = _centroids(unit_rows(sample.sort_by("lot")["vector"]).astype(np.float32), count, threshold)
+        return pa.table([*([value] for value in cell), [centroids.ravel()]], schema=codebook_schema)
+
+    def route(rows: pa.Table, codebook: pa.Table) -> pa.Table:
+        children = pa.array([], pa.list_(pa.int32()))
+        if len(rows):
+            points = unit_rows(rows["vector"]).astype(np.float32)
+            centroids = codebook["centroids"][0].values.to_numpy().reshape(-1, points.shape[1])
+            children = nearest_cells(points, centroids, threshold, settings.overlap)
+        return rows.drop_columns("slice").append_column("children", children)
+
+    count = F.least(F.ceil(size * settings.overlap / settings.rows), F.lit(settings.fan_out))
+    drawn = members.withColumns({"count": count, "lot": F.xxhash64("node", "cell")})
+    sample = drawn.where(F.pmod("lot", size) < F.col("count") * settings.fit_rows)
+    slices = F.ceil(size / _ROUTED_ROWS)
+    codebooks = sample.groupBy(*CELL, "size", "count").applyInArrow(fit, _CODEBOOK)
+    codebooks = codebooks.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).groupBy(*CELL, "slice")
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices)).groupBy(*CELL, "slice")
+    columns = f"{members.schema.toNullable().toDDL()}, children array<int>"
+    routed = materialize(sliced.cogroup(codebooks).applyInArrow(route, columns), "routed")
+    return routed.withColumn("child", F.explode("children")).selectExpr(
+        "block", "node", "vector", "xxhash64(cell, child) AS cell", "double(size) AS parent_size"
+    )
 
 
 def _centroids(points: np.ndarray, count: int, same_above: float) -> np.ndarray:
-    if not len(points):
-        return np.zeros((1, points.shape[1]), np.float32)
-    centroids = _apart(_normalized(points[: 2 * count]), same_above)[:count]
+    """Spherical k-means. Centroids closer than ``same_above`` merge, so a tight group stays whole."""
+    centroids = _apart(points[: 4 * count], same_above)[:count]
     for _ in range(_KMEANS_STEPS):
         sums = np.zeros_like(centroids)
         for chunk in np.array_split(points, -(-len(points) // 4_096)):
             np.add.at(sums, (chunk @ centroids.T).argmax(axis=1), chunk)
-        centroids = _apart(_normalized(sums + 1e-6 * centroids), same_above)
+        centroids = _apart(normalized(sums + 1e-6 * centroids), same_above)
     return centroids
 
 
 def _apart(centroids: np.ndarray, same_above: float) -> np.ndarray:
     return centroids[~np.tril(centroids @ centroids.T >= same_above, -1).any(axis=1)]
-
-
-def _normalized(rows: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows / np.where(norms > 0, norms, 1)

@@ -1,10 +1,14 @@
+from collections import Counter
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.embedding_dedup import GraphSettings, embedding_groups, starting_overlap
-from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoid, range_search, robust_prune
+from tallyhouse.llm import recall_audit, shard_search
+from tallyhouse.llm.embedding_dedup import GraphSettings, embedding_groups
+from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoids, range_search, robust_prune
+from tallyhouse.llm.vector_cells import CellSettings, nearest_cells, overlapping_cells
 from tests.llm.corpora import plain_components
 
 VECTORS = "vec_id long, embedding array<double>, label int, node string"
@@ -36,8 +40,8 @@ def test_pruning_drops_the_candidates_that_a_nearer_one_hides():
 
 def test_search_from_the_medoid_alone_finds_nearly_everything_in_range():
     vectors = planted(60, 5, 0.2, 11).astype(np.float32)
-    graph = as_rows(*build_graph(vectors, 12), len(vectors))
-    found = range_search(vectors, graph, vectors, np.full((len(vectors), 1), medoid(vectors)), 0.9, 8)
+    graph = as_rows(*build_graph(vectors @ vectors.T, 12), len(vectors))
+    found = range_search(vectors, graph, vectors, np.full((len(vectors), 1), medoids(vectors, 1)), 0.9, 8)
     assert graph.shape[1] <= 14 and found[vectors @ vectors.T >= 0.93].mean() > 0.95
 
 
@@ -45,21 +49,22 @@ def test_a_crowded_group_is_counted_exactly_across_its_shards(spark):
     vectors = np.vstack([planted(1, 200, 0.08, 12), planted(100, 3, 0.1, 13), planted(1, 40, 0, 14)])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     links = true_links(vectors, labels)
-    groups = embedding_groups(table(spark, vectors, labels), 0.93, GraphSettings(shard_rows=32))
+    groups = embedding_groups(table(spark, vectors, labels), 0.93, GraphSettings(CellSettings(rows=32)))
     roots = plain_components(range(len(vectors)), np.argwhere(links).tolist())
     assert sorted(groups.rows.collect()) == [(row, links[row].sum(), root, row == root) for row, root in roots.items()]
-    assert groups.recall == 1
+    assert groups.recall.lowest == 1
 
 
 def test_the_audit_tells_the_true_recall_and_widens_the_search_until_it_is_met(spark):
     vectors = planted(120, 5, 0.27, 15)
     labels = np.zeros(len(vectors))
-    settings = GraphSettings(shard_rows=24, overlap=2, min_recall=0.99)
+    settings = GraphSettings(CellSettings(rows=24, overlap=1), audit_probes=0, min_recall=0.99)
     groups = embedding_groups(table(spark, vectors, labels), 0.93, settings)
     found = np.array([row.n_links for row in sorted(groups.rows.collect())])
     wanted = true_links(vectors, labels).sum(axis=1)
     assert (found <= wanted).all()
-    assert 0.99 <= groups.recall == pytest.approx(found.sum() / wanted.sum())
+    assert 0.99 <= groups.recall.pooled == pytest.approx(found.sum() / wanted.sum())
+    assert groups.recall.true_links == wanted.sum() and groups.settings.cells.overlap > 1
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -80,7 +85,8 @@ def test_rows_that_share_an_id_but_not_a_vector_link_each_on_its_own(spark):
     vectors = planted(40, 2, 0.05, 16)
     ids = [7 if row % 2 and row < 60 else 100 + row for row in range(len(vectors))]
     rows = [(vec_id, vector.tolist(), 1, "extra") for vec_id, vector in zip(ids, vectors)]
-    groups = embedding_groups(spark.createDataFrame(rows, VECTORS).coalesce(2), 0.93, GraphSettings(shard_rows=32))
+    settings = GraphSettings(CellSettings(rows=32))
+    groups = embedding_groups(spark.createDataFrame(rows, VECTORS).coalesce(2), 0.93, settings)
     smallest = [min(ids[row], ids[row ^ 1]) for row in range(len(ids))]
     assert sorted(groups.rows.collect()) == sorted((own, 1, root, own == root) for own, root in zip(ids, smallest))
 
@@ -97,37 +103,82 @@ def test_single_precision_vectors_are_verified_in_double_precision(spark):
 def test_a_large_group_does_not_hide_missed_lone_pairs(spark):
     vectors = np.vstack([planted(1, 300, 0.03, 17), planted(150, 2, 0.22, 18)])
     labels = np.zeros(len(vectors))
-    groups = embedding_groups(table(spark, vectors, labels), 0.93, GraphSettings(shard_rows=40, overlap=1))
+    settings = GraphSettings(CellSettings(rows=40, overlap=1), audit_probes=0)
+    groups = embedding_groups(table(spark, vectors, labels), 0.93, settings)
     found = np.array([row.n_links for row in sorted(groups.rows.collect())])
     lone_recall = found[true_links(vectors, labels).sum(axis=1) == 1].mean()
     assert lone_recall >= 0.95
-    assert groups.node_recall == pytest.approx(lone_recall)
-
-
-def test_the_audit_grows_until_it_meets_rare_links(spark):
-    vectors = np.vstack([planted(900, 1, 0, 19), planted(15, 2, 0.22, 20)])
-    labels = np.zeros(len(vectors))
-    settings = GraphSettings(shard_rows=64, overlap=1, audit_rows=5, min_recall=0)
-    groups = embedding_groups(table(spark, vectors, labels), 0.93, settings)
-    recall = sum(row.n_links for row in groups.rows.collect()) / true_links(vectors, labels).sum()
-    assert recall < 1
-    assert groups.recall == pytest.approx(recall)
+    assert groups.recall.by_query == pytest.approx(lone_recall)
 
 
-def test_the_starting_overlap_grows_with_the_centroids():
-    sizes = [128 * centroids**2 for centroids in (0, 4, 16, 256, 2_048, 4_096)]
-    assert [starting_overlap(size, GraphSettings()) for size in sizes] == [4, 4, 8, 16, 22, 22]
+def test_probes_show_a_poor_search_on_a_table_without_duplicates_and_the_audit_stays_bounded(spark, monkeypatch):
+    audited, compare = [], recall_audit._true_links
+    monkeypatch.setattr(recall_audit, "_true_links", lambda *given: audited.append(len(given[0])) or compare(*given))
+    vectors = planted(900, 1, 0, 19)
+    settings = GraphSettings(CellSettings(rows=64, overlap=1), audit_rows=5, audit_probes=100, min_recall=0)
+    groups = embedding_groups(table(spark, vectors, np.zeros(900)), 0.93, settings)
+    assert audited == [105] and groups.recall.true_links == 100 and 0.4 < groups.recall.lowest < 0.95
+    assert sorted(groups.rows.collect()) == [(row, 0, row, True) for row in range(900)]
 
 
-@pytest.mark.parametrize("shard_rows, degree", [(256, 12), (1_024, 1)], ids=["cut cells", "whole cells, poor graph"])
-def test_no_link_is_lost_between_nodes_that_share_a_cell(spark, shard_rows, degree):
+@pytest.mark.parametrize(
+    "settings",
+    [GraphSettings(CellSettings(rows=256), degree=1, exact=True), GraphSettings(CellSettings(rows=256), min_recall=0)],
+    ids=["exact search in a poor graph", "graph search"],
+)
+def test_no_link_is_lost_among_clustered_vectors(spark, settings):
     clustered = planted(20, 50, 0.3, 21)
     vectors = unit(np.vstack([clustered, clustered[::5] + np.random.default_rng(22).normal(0, 0.002, (200, 24))]))
     labels = np.zeros(len(vectors))
     links = true_links(vectors, labels)
-    # Two centroids per half make four cells, and every node joins them all.
-    settings = GraphSettings(shard_rows=shard_rows, degree=degree, fit_rows=2, min_recall=0)
     rows = sorted(embedding_groups(table(spark, vectors, labels), 0.93, settings).rows.collect())
     roots = plain_components(range(len(vectors)), np.argwhere(links).tolist())
     assert sum(row.n_links for row in rows) == links.sum()
     assert rows == [(row, links[row].sum(), root, row == root) for row, root in roots.items()]
+
+
+def test_widening_ends_in_an_exact_search():
+    assert GraphSettings().widened().widened().widened().widened().exact
+
+
+def test_cells_are_split_again_until_they_are_small_and_near_copies_stay_in_one(spark):
+    vectors = np.vstack([planted(1, 300, 0.03, 23), planted(600, 1, 0, 24)])
+    nodes = table(spark, vectors, np.zeros(900)).selectExpr("binary('') block", "vec_id node", "embedding vector")
+    members = overlapping_cells(nodes, 0.93, CellSettings(rows=40, overlap=2, fan_out=6)).collect()
+    assert {row.node for row in members} == set(range(900))
+    assert max(Counter((row.cell, row.part) for row in members).values()) <= 100
+    copies = [row for row in members if row.node < 300]
+    assert len(copies) == 300 and {row.cell for row in members if row.parts > 1} == {row.cell for row in copies}
+
+
+def test_the_margin_alone_never_parts_linked_vectors():
+    vectors = planted(300, 2, 0.25, 25)
+    cells = nearest_cells(vectors, planted(40, 1, 0, 26), 0.93, overlap=40).to_pylist()
+    assert all(set(cells[a]) & set(cells[b]) for a, b in np.argwhere(true_links(vectors, np.zeros(600))))
+    assert np.mean([len(joined) for joined in cells]) < 20
+
+
+def searched_links(vectors: np.ndarray, neighbours: list, parts: list) -> set[tuple[int, int]]:
+    """The links that a search finds in one shard, whose halo has no part."""
+    columns = {"node": range(len(parts)), "vector": list(vectors), "part": pa.array(parts, pa.int64())}
+    lists = {"neighbours": neighbours, "cells": [None] * len(parts)}
+    columns |= {name: pa.array(values, pa.list_(pa.int64())) for name, values in lists.items()}
+    tile = pa.table(columns | {"copies": [1] * len(parts), "crowded": [False] * len(parts)})
+    found = shard_search.search_tile(tile, 0, (0, 0), 0.93, beam=4).to_pylist()
+    return {(row["node"], row["parent"]) for row in found if row["single"]}
+
+
+def test_links_come_from_walking_the_graph(monkeypatch):
+    vectors, zeros = planted(300, 2, 0.1, 27), [0] * 600
+    shard = pa.table({"node": range(600), "cell": zeros, "part": zeros, "parts": zeros, "vector": list(vectors)})
+    neighbours = shard_search.adjacency(shard, 0.93, 12)["neighbours"].to_pylist()
+    assert searched_links(vectors, neighbours, zeros) == {(row, row + 1) for row in range(0, 600, 2)}
+    assert len(searched_links(vectors, [[]] * 600, zeros)) <= 32
+    monkeypatch.setattr(shard_search, "range_search", lambda *_: False)
+    assert searched_links(vectors, neighbours, zeros) == set()
+
+
+def test_an_edge_from_another_shard_leads_a_search_out_of_its_cell():
+    vectors = np.vstack([planted(200, 1, 0, 28), planted(1, 3, 0.1, 29)])
+    neighbours = [*[[]] * 200, [201], [200, 202], None]
+    assert searched_links(vectors, neighbours, [0] * 202 + [None]) == {(200, 201), (200, 202), (201, 202)}
