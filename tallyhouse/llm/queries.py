@@ -23,12 +23,13 @@ from tallyhouse.llm.secret_scan import KINDS, LEAKS, scan_secrets
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.operators.joins import lookup
 from tallyhouse.settings import BUSINESS_DATE
-from tallyhouse.sources.files import work_folder
+from tallyhouse.sources.files import list_names, work_folder
 
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT_ID = 2
 MIN_QUALITY = 0.7
 MIN_TOXICITY = 0.5
+TOXICITY_KINDS = 4
 MIN_COSINE = 0.93
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -51,14 +52,23 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each document is toxic, how likely that is, and the probability of each kind of abuse."""
-    docs = _table(spark, source_dir, "documents")
-    chain = toxicity.fit_chain(docs, _table(spark, source_dir, "labels"), ["toxic"], toxicity.CATEGORY_CUES)
+    """Whether each document is toxic and how likely that is, by a chain learned from four fifths of the labels.
+
+    The labels name no categories, so kinds of abuse are found in the toxic documents. Each has a probability, and
+    ``kind`` holds the keywords of a toxic document's likeliest. Without toxic examples, nothing is toxic.
+    """
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    chain = toxicity.fit_chain(docs, labels.where(~_held_out(folds=5)), ["toxic"], kinds=TOXICITY_KINDS)
+    kinds = {f"p_{link.category}": ", ".join(link.keywords) or None for link in chain.links[:-1]}
+    keywords = F.lit(list(kinds.values())).cast("array<string>")
+    likeliest = F.get(keywords, F.array_position(F.array(*kinds), F.greatest(*kinds)).cast("int") - 1)
+    score = F.coalesce("p_toxic", F.lit(0.0))
     return toxicity.score_toxicity(docs, chain).select(
         "doc_id",
-        F.col("p_toxic").alias("score"),
-        (F.col("p_toxic") >= MIN_TOXICITY).alias("toxic"),
-        *(f"p_{category}" for category in toxicity.CATEGORY_CUES),
+        score.alias("score"),
+        (score >= MIN_TOXICITY).alias("toxic"),
+        *kinds,
+        F.when(score >= MIN_TOXICITY, likeliest).alias("kind"),
     )
 
 
@@ -100,16 +110,19 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_archive_round_trip(
     spark: SparkSession, source_dir: str, archive_dir: str | None = None, captured_on: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Archive all pages as WARC, then list what the archive holds. Without a folder the archive is temporary."""
+    """Archive all pages as WARC in an empty folder, by default a temporary one, and list what the archive holds."""
     archive_dir = archive_dir or work_folder(spark, "archive")
+    if list_names(spark, archive_dir):
+        raise FileExistsError(f"{archive_dir} isn't empty, and archiving there again would repeat every page")
     archive_pages(_table(spark, source_dir, "pages"), archive_dir, datetime.combine(captured_on, time()))
     return archived_pages(spark, archive_dir)
 
 
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each embedding's links and group among those of its label, and the lowest audited recall of the search."""
+    """Each embedding's links and group among those of its label, and the recall over the audited links."""
     groups = embedding_groups(_table(spark, source_dir, "embeddings"), MIN_COSINE)
-    return groups.rows.withColumn("audited_recall", F.lit(min(groups.recall, groups.node_recall)))
+    recall, links = F.lit(groups.recall.lowest), F.lit(groups.recall.true_links).cast("long")
+    return groups.rows.withColumns({"audited_recall": recall, "audited_links": links})
 
 
 def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

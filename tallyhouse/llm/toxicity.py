@@ -2,10 +2,11 @@
 
 Each link of the chain reads the text's terms and the probabilities of the categories before it. In training those
 probabilities are out-of-fold predictions, so a link learns how far the earlier ones can be trusted on unseen text.
-Terms are words and word beginnings, which catch inflected and compound forms in any language.
+Terms are words and word beginnings, which catch inflected and compound forms in any language. They are hashed into a
+vector of fixed width, which bounds the model however many of them turn out to matter.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,19 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.arrays import ASCII_NON_ALPHANUMERIC, gather_lists, list_array, split_words, tally
 from tallyhouse.llm.fitting import labelled_sample, minimize, sigmoid
 from tallyhouse.llm.tasks import map_batches, map_texts, text_batches
 from tallyhouse.sources.files import materialize
 
-# Common English words of abuse by kind. They only sort documents already labelled toxic into categories.
-CATEGORY_CUES = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "subhuman", "trash", "vermin", "worthless"),
-    "profanity": ("asshole", "bastard", "bitch", "crap", "damn", "fuck", "shit"),
-    "threat": ("destroy", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
-}
+TERM_BITS = 25
 _STEM_LENGTHS = range(3, 9)
 # The likelihood-ratio statistic that chance exceeds for about one term in ten thousand.
 _MIN_EVIDENCE = 15.0
@@ -34,6 +30,7 @@ _MIN_ODDS_RATIO = 3.0
 _PENALTY = 1.0
 # Without evidence a category is taken to be rare.
 _PRIOR_LOG_ODDS = -3.0
+_CLUSTERING_STARTS, _CLUSTERING_STEPS, _KEYWORDS = 10, 20, 3
 
 
 @dataclass(frozen=True)
@@ -59,19 +56,31 @@ class _Features:
         return _PRIOR_LOG_ODDS + sparse + self.dense @ weights[-self.dense.shape[1] :]
 
 
+@dataclass(frozen=True)
+class Link:
+    """A category, how many ``examples`` it was learned from, and for one found in the data its ``keywords``.
+
+    The ``weights`` are those of the chain's terms, a constant, the length and each earlier category.
+    """
+
+    category: str
+    examples: int
+    keywords: tuple[str, ...]
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class ClassifierChain:
-    """Per category, the weights of the ``terms``, a constant, the length and each earlier category."""
+    """The links in their order, and the hashes of the ``terms`` that have weights."""
 
-    categories: tuple[str, ...]
-    terms: pa.StringArray
-    weights: tuple[np.ndarray, ...]
+    links: tuple[Link, ...]
+    terms: pa.Int64Array
 
-    def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
+    def probabilities(self, texts: pa.Array) -> list[pa.Array]:
         features, found = _Features.of(*_term_counts(texts, self.terms)), []
-        for weights in self.weights:
-            found.append(sigmoid(features.log_odds(weights)))
-            features = features.with_column(found[-1])
+        for link in self.links:
+            features = features.with_column(sigmoid(features.log_odds(link.weights)))
+            found.append(pa.array(features.dense[:, -1], mask=np.full(len(texts), not link.examples)))
         return found
 
 
@@ -79,29 +88,25 @@ def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
-    cues: Mapping[str, Sequence[str]] | None = None,
+    kinds: int = 0,
     max_rows: int = 20_000,
-    max_terms: int = 2_000,
     folds: int = 4,
 ) -> ClassifierChain:
     """Learn the ``categories``, which are 0/1 columns of ``labels``, in their order.
 
-    Where only overall toxicity is labelled, ``cues`` puts finer categories at the head of the chain: a document
-    belongs to one if it has the last category and holds one of the cue words.
+    Where only overall toxicity is labelled, ``kinds`` puts that many finer categories at the head of the chain. They
+    are found by clustering the documents of the last category by their telling terms, and are named ``kind_1`` and so
+    on, from the largest down.
 
-    At most ``max_rows`` labelled documents are used. Spark finds the ``max_terms`` terms that best mark a category,
-    and only their counts are collected. A null label leaves the document out of that category's fit. A category
-    without examples gets a low probability everywhere.
+    At most ``max_rows`` labelled documents are used. Spark finds all terms that mark a category, and only their counts
+    are collected. A null label leaves the document out of that category's fit, and repeated rows count each time.
+    Without labels or documents no category has examples.
     """
-    cues = cues or {}
-    marks = [(F.col(name).cast("int") > 0) for name in categories]
-    cued = [marks[-1] & F.col("text").rlike(_any_word(words)) for words in cues.values()]
-    targets = F.array(*(F.coalesce(mark.cast("int"), F.lit(-1)) for mark in (*cued, *marks)))
-    names = (*cues, *categories)
+    marks = [F.coalesce((F.col(name).cast("int") > 0).cast("int"), F.lit(-1)) for name in categories]
     known = labels.select("doc_id", *categories).dropna(how="all", subset=list(categories))
-    sample = labelled_sample(docs, known, max_rows).select("doc_id", "text", targets.alias("targets"))
+    sample = labelled_sample(docs, known, max_rows).select("doc_id", "text", F.array(*marks).alias("targets"))
     sample = materialize(sample, "toxicity-sample")
-    terms = _telling_terms(sample, len(names), max_terms)
+    terms, spellings = (column.combine_chunks() for column in _telling_terms(sample, len(categories)).columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in text_batches(batches):
@@ -110,24 +115,65 @@ def fit_chain(
     columns = "doc_id long, targets array<int>, terms array<long>, counts array<long>, n_words long"
     table = map_batches(sample, count, columns).toArrow().sort_by("doc_id")
     features = _Features.of(*(table[name].combine_chunks() for name in ("terms", "counts", "n_words")))
+    labelled = pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(categories)).T
+    planned = [
+        (f"kind_{number}", np.where(labelled[-1] < 0, -1, members), tuple(spellings.take(typical).to_pylist()))
+        for number, (members, typical) in enumerate(_kinds(features, labelled[-1] > 0, spellings, kinds), 1)
+    ]
+    planned += [(name, target, ()) for name, target in zip(categories, labelled)]
+
     fold_of, links = np.arange(len(table)) % folds, []
-    for target in pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(names)).T:
-        links.append(_fit_link(features, len(terms), target, target >= 0))
-        if len(links) < len(names):
+    for name, target, keywords in planned:
+        weights = _fit_link(features, len(terms), target, target >= 0)
+        links.append(Link(name, int(np.sum(target > 0)), keywords, weights))
+        if len(links) < len(planned):
             features = features.with_column(_out_of_fold(features, len(terms), target, fold_of))
-    return ClassifierChain(names, terms, tuple(links))
+    return ClassifierChain(tuple(links), terms)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """``doc_id`` and one probability ``p_<category>`` per category, from the whole text.
 
-    A null text is scored as an empty one, which has no terms. Repeated rows stay.
+    That of a category without examples is null. A null text is scored as an empty one, which has no terms. Repeated
+    rows stay, and other columns are ignored.
     """
-    return map_texts(docs, chain.probabilities, ", ".join(f"`p_{name}` double" for name in chain.categories))
-
-
-def _any_word(words: Sequence[str]) -> str:
-    return r"(?iu)\b(" + "|".join(rf"\Q{word}\E" for word in words) + r")\b"
+    return map_texts(docs, chain.probabilities, ", ".join(f"`p_{link.category}` double" for link in chain.links))
+
+
+def _kinds(features: _Features, chosen: np.ndarray, spellings: pa.Array, count: int) -> Iterator[tuple]:
+    """The members and the most typical terms of ``count`` clusters of the chosen rows. Some may be empty."""
+    entries = chosen[features.rows]
+    rows, row_of = np.unique(features.rows[entries], return_inverse=True)
+    terms, values = features.columns[entries], features.values[entries]
+    cluster_of = np.full(len(chosen), -1)
+    if count and len(rows):
+        values = values / np.sqrt(np.bincount(row_of, values**2))[row_of]
+        attempts = (_spherical_kmeans(row_of, terms, values, count, seed) for seed in range(_CLUSTERING_STARTS))
+        cluster_of[rows] = max(attempts, key=lambda cosines: cosines.max(axis=0).sum()).argmax(axis=0)
+    for cluster in sorted(range(count), key=lambda number: -np.sum(cluster_of == number)):
+        members = cluster_of == cluster
+        used, frequencies = tally(features.columns[members[features.rows]])
+        # The beginnings of a word are as frequent as it is, so only the longest of a family is named.
+        spelled, families = spellings.take(used).to_pylist(), {}
+        for _, spelling, term in sorted(zip(frequencies, spelled, used), reverse=True):
+            families.setdefault(spelling[: _STEM_LENGTHS[0]], term)
+        yield members, pa.array(list(families.values())[:_KEYWORDS], pa.int64())
+
+
+def _spherical_kmeans(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """The cosines between the centroids and the sparse unit rows. Seeds are drawn by their distance from the others."""
+
+    def cosines_to(members: np.ndarray) -> np.ndarray:
+        centroid = np.bincount(columns, values * members[rows])
+        return np.bincount(rows, values * centroid[columns]) / (np.linalg.norm(centroid) or 1)
+
+    rng, cosines = np.random.default_rng(seed), np.zeros((0, rows[-1] + 1))
+    numbers = np.arange(cosines.shape[1])
+    while len(cosines) < count and (gaps := np.round(1 - cosines.max(axis=0, initial=0), 9) ** 2).any():
+        cosines = np.vstack([cosines, cosines_to(numbers == rng.choice(numbers, p=gaps / gaps.sum()))])
+    for _ in range(_CLUSTERING_STEPS):
+        cosines = np.array([cosines_to(cosines.argmax(axis=0) == cluster) for cluster in range(len(cosines))])
+    return cosines
 
 
 def _out_of_fold(features: _Features, n_terms: int, target: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
@@ -151,30 +197,31 @@ def _fit_link(features: _Features, n_terms: int, target: np.ndarray, used: np.nd
     return minimize(loss, np.zeros(n_terms + features.dense.shape[1]))
 
 
-def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> pa.StringArray:
-    """The terms that are most clearly more frequent among the words of some category's documents than elsewhere."""
+def _telling_terms(sample: DataFrame, n_categories: int) -> pa.Table:
+    """Each ``term`` that is clearly more frequent in some category's documents than elsewhere, with a ``spelling``."""
     tallies = ["everywhere", *(f"category_{number}" for number in range(n_categories))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in text_batches(batches):
-            terms, by_text, n_words = _terms_by_text(batch["text"])
-            texts, numbers = by_text.value_parent_indices().to_numpy(), by_text.flatten().to_numpy()
-            text, term = np.divmod(tally(texts * len(terms) + numbers)[0], max(len(terms), 1))
+            found = _Terms.of(batch["text"])
+            terms, first = np.unique(found.hashes, return_index=True)
+            text, term, _ = found.counts(pa.array(terms))
             marks = batch["targets"].flatten().to_numpy().reshape(-1, n_categories).T > 0
-            yield terms, *(np.bincount(term[has[text]], minlength=len(terms)) for has in (n_words >= 0, *marks))
+            counts = (np.bincount(some, minlength=len(terms)) for some in (term, *(term[has[text]] for has in marks)))
+            yield terms, found.spellings.take(first), *counts
 
-    partial = map_batches(sample, count, "term string, " + ", ".join(f"{name} long" for name in tallies))
+    partial = map_batches(sample, count, "term long, spelling string, " + ", ".join(f"{name} long" for name in tallies))
     sums = [F.sum(name).alias(name) for name in tallies]
-    counts = materialize(partial.groupBy("term").agg(*sums).where(F.col("everywhere") > 1), "toxicity-terms")
+    by_term = partial.groupBy("term").agg(F.rtrim(F.min("spelling")).alias("spelling"), *sums)
+    counts = materialize(by_term.where(F.col("everywhere") > 1), "toxicity-terms")
     everywhere, *totals = counts.agg(*sums).first()
     evidence = [
         F.expr(_excess_evidence(name, "everywhere", total / everywhere))
         for name, total in zip(tallies[1:], totals)
         if total and total < everywhere
     ]
-    ranked = counts.select("term", F.array_max(F.array(F.lit(0.0), *evidence)).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(max_terms)
-    return pa.array([row.term for row in best], pa.string())
+    telling = counts.where(F.array_max(F.array(F.lit(0.0), *evidence)) >= _MIN_EVIDENCE)
+    return telling.select("term", "spelling").toArrow().sort_by("term")
 
 
 def _excess_evidence(hits: str, trials: str, share: float) -> str:
@@ -185,30 +232,48 @@ def _excess_evidence(hits: str, trials: str, share: float) -> str:
         + if({misses} = 0, 0, {misses} * ln({misses} / ({trials} * {1 - share}D)))))"""
 
 
-def _term_counts(texts: pa.Array, terms: pa.StringArray) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
+def _term_counts(texts: pa.Array, terms: pa.Int64Array) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
     """Per text: the numbers of the ``terms`` that it holds, how often it holds each, and its number of words."""
-    _, by_text, n_words = _terms_by_text(texts, terms)
-    keys, counts = tally(by_text.value_parent_indices().to_numpy() * len(terms) + by_text.flatten().to_numpy())
-    text, term = np.divmod(keys, max(len(terms), 1))
+    found = _Terms.of(texts)
+    text, term, counts = found.counts(terms)
     bounds = text.searchsorted(np.arange(len(texts) + 1))
-    return list_array(term, bounds), list_array(counts, bounds), n_words
-
-
-def _terms_by_text(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray, np.ndarray]:
-    """The terms (all that occur, unless given), the numbers of their occurrences per text, and its number of words."""
-    words = split_words(texts, ASCII_NON_ALPHANUMERIC)
-    coded = words.values.dictionary_encode()
-    distinct = pc.utf8_lower(coded.dictionary.cast(pa.string()))
-    lengths = pc.utf8_length(distinct).to_numpy()
-    # A whole word ends in a space, which tells it from the same letters at the beginning of a longer word.
-    spellings, sources = [pc.binary_join_element_wise(distinct, "", " ")], [np.arange(len(distinct))]
-    for length in _STEM_LENGTHS:
-        sources.append(np.flatnonzero(lengths >= length))
-        spellings.append(pc.utf8_slice_codeunits(distinct.take(sources[-1]), 0, length))
-    spellings, sources = pa.concat_arrays(spellings), np.concatenate(sources)
-    terms = spellings.unique() if terms is None else terms
-    numbers = pc.index_in(spellings, terms).fill_null(-1).to_numpy()
-    found = np.flatnonzero(numbers >= 0)
-    found = found[np.argsort(sources[found], kind="stable")]
-    by_word = list_array(numbers[found], sources[found].searchsorted(np.arange(len(distinct) + 1)))
-    return terms, gather_lists(by_word, coded.indices, words.bounds), np.diff(words.bounds)
+    return list_array(term, bounds), list_array(counts, bounds), np.diff(found.bounds)
+
+
+@dataclass(frozen=True)
+class _Terms:
+    """Some texts as numbers of distinct ``words``, and the terms of each such word, whose number is their source."""
+
+    words: pa.Array
+    bounds: np.ndarray
+    sources: np.ndarray
+    spellings: pa.Array
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Terms":
+        words = split_words(texts, ASCII_NON_ALPHANUMERIC)
+        coded = words.values.dictionary_encode()
+        distinct = pc.utf8_lower(coded.dictionary.cast(pa.string()))
+        lengths = pc.utf8_length(distinct).to_numpy()
+        # A whole word ends in a space, which tells it from the same letters at the beginning of a longer word.
+        spellings, sources = [pc.binary_join_element_wise(distinct, "", " ")], [np.arange(len(distinct))]
+        for length in _STEM_LENGTHS:
+            sources.append(np.flatnonzero(lengths >= length))
+            spellings.append(pc.utf8_slice_codeunits(distinct.take(sources[-1]), 0, length))
+        spellings = pa.concat_arrays(spellings)
+        once = spellings.cast(pa.binary()).dictionary_encode()
+        digests = np.fromiter(map(xxh3_64_intdigest, once.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        hashes = (digests >> 64 - TERM_BITS).astype(np.int64)[once.indices.to_numpy()]
+        return cls(coded.indices, words.bounds, np.concatenate(sources), spellings, hashes)
+
+    def counts(self, terms: pa.Int64Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """In order: each text's number, the number of each of the ``terms`` that it holds, and how often it does."""
+        numbers = pc.index_in(self.hashes, terms).fill_null(-1).to_numpy()
+        found = np.flatnonzero(numbers >= 0)
+        found = found[np.argsort(self.sources[found], kind="stable")]
+        places = np.arange(self.sources.max(initial=-1) + 2)
+        by_word = list_array(numbers[found], self.sources[found].searchsorted(places))
+        by_text = gather_lists(by_word, self.words, self.bounds)
+        keys, counts = tally(by_text.value_parent_indices().to_numpy() * len(terms) + by_text.flatten().to_numpy())
+        return *np.divmod(keys, max(len(terms), 1)), counts

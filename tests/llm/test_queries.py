@@ -70,6 +70,22 @@ def test_quality_is_predicted_for_held_out_labels(spark, folder, labels):
     assert np.mean([row.predicted == labels[row.doc_id]["quality"] for row in rows]) > 0.95
 
 
+def test_toxicity_is_predicted_for_held_out_labels(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    unseen = spark.read.parquet(f"{folder}/labels.parquet").where("crc32(string(doc_id)) % 5 = 2")
+    rows = queries.document_toxicity(spark, folder).join(unseen.selectExpr("doc_id", "toxic label"), "doc_id").collect()
+    outcomes = Counter((row.label, row.toxic) for row in rows)
+    assert outcomes[1, False] < 0.15 * outcomes[1, True] and outcomes[0, True] < 0.05 * outcomes[1, True]
+    assert all((row.kind is not None) == row.toxic for row in rows)
+    assert all(max(row[f"p_kind_{number}"] for row in rows) > 0.5 for number in range(1, queries.TOXICITY_KINDS + 1))
+
+
+def test_pages_are_not_archived_into_the_same_folder_twice(spark, small_dir, tmp_path):
+    queries.page_archive_round_trip(spark, small_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        queries.page_archive_round_trip(spark, small_dir, str(tmp_path))
+
+
 def test_simhash_groups_equal_those_of_all_pairs(spark, folder, texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]

@@ -1,13 +1,15 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.fitting import labelled_sample, minimize
-from tallyhouse.llm.toxicity import CATEGORY_CUES, _Features, _out_of_fold, fit_chain, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tallyhouse.llm.toxicity import TERM_BITS, _Features, _out_of_fold, fit_chain, score_toxicity
+from tests.llm.corpora import ODD_TEXTS, documents, plain_words, prose
 
 
 @pytest.fixture(scope="module")
@@ -31,13 +33,13 @@ def chain(corpus):
 def test_every_category_is_recognised_in_held_out_documents(corpus, chain):
     docs, labels = corpus
     rows = score_toxicity(docs, chain).join(labels, "doc_id").where("doc_id >= 400").dropna().collect()
-    for category in chain.categories:
+    for category in (link.category for link in chain.links):
         assert np.mean([(row[f"p_{category}"] >= 0.5) == row[category] for row in rows]) > 0.98
 
 
 def test_the_last_link_leans_on_the_earlier_categories(chain):
-    assert [len(weights) - len(chain.terms) for weights in chain.weights] == [2, 3, 4]
-    assert (chain.weights[-1][-2:] > 0).all()
+    assert [len(link.weights) - len(chain.terms) for link in chain.links] == [2, 3, 4]
+    assert (chain.links[-1].weights[-2:] > 0).all()
 
 
 def test_out_of_fold_probabilities_cannot_remember_a_label():
@@ -53,9 +55,47 @@ def test_odd_texts_are_harmless(odd_docs, no_docs, chain):
     assert score_toxicity(no_docs, chain).collect() == []
 
 
-def test_without_labels_nothing_is_toxic(corpus, odd_docs):
-    untaught = fit_chain(odd_docs, corpus[1].where(F.lit(False)), ["toxic"], CATEGORY_CUES)
-    assert np.max(untaught.probabilities(pa.array(["", "any text"]))) < 0.1
+def test_the_chain_equals_a_dense_one_fitted_by_newtons_method(corpus, chain):
+    def described(text: str) -> list[float]:
+        words = plain_words(text, "[a-z0-9]+")
+        terms = [f"{word} " for word in words] + [word[:n] for word in words for n in range(3, min(len(word), 8) + 1)]
+        counts = Counter(xxh3_64_intdigest(term.encode()) >> 64 - TERM_BITS for term in terms)
+        return [*np.log1p([counts[term] for term in chain.terms.to_pylist()]), 1, np.log1p(len(words) / 100)]
+
+    def predicted(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+        weights, seen = np.zeros(x.shape[1]), x[used]
+        for step in np.linspace(0.1, 1, 25):
+            p = 1 / (1 + np.exp(3 - seen @ weights))
+            curvature = seen.T * (p * (1 - p)) @ seen + np.eye(len(weights))
+            weights -= step * np.linalg.solve(curvature, seen.T @ (p - y[used]) + weights)
+        return weights
+
+    docs, labels = corpus
+    scored = np.array([described(row.text) for row in sorted(docs.collect())])
+    training, fold = scored[:400], np.arange(400) % 4
+    for y in np.array([row[1:] for row in sorted(labels.collect())[:400]], float).T:
+        known, unseen = ~np.isnan(y), np.zeros(400)
+        for part in range(4):
+            unseen[fold == part] = training[fold == part] @ predicted(training, y, known & (fold != part))
+        scored = np.column_stack([scored, 1 / (1 + np.exp(3 - scored @ predicted(training, y, known)))])
+        training = np.column_stack([training, 1 / (1 + np.exp(3 - unseen))])
+    found = np.array([row[1:] for row in sorted(score_toxicity(docs, chain).collect())])
+    assert found == pytest.approx(scored[:, -3:], abs=0.01)
+
+
+def test_kinds_of_abuse_are_found_from_the_overall_label_alone(corpus):
+    docs, labels = corpus
+    chain = fit_chain(docs, labels.where("doc_id < 400").select("doc_id", "toxic"), ["toxic"], kinds=2)
+    assert [link.keywords[0] for link in chain.links[:2]] == ["grumb", "zork"]
+    assert chain.links[0].examples + chain.links[1].examples == chain.links[2].examples
+    rows = score_toxicity(docs, chain).join(labels, "doc_id").where("doc_id >= 400 AND rude + menacing < 2").collect()
+    assert all((row.p_kind_1 > 0.5, row.p_kind_2 > 0.5) == (row.rude, row.menacing) for row in rows)
+
+
+def test_a_category_without_examples_has_no_probability(corpus, odd_docs, no_docs):
+    for docs, labels in (odd_docs, corpus[1].where(F.lit(False))), (no_docs, corpus[1]):
+        untaught = fit_chain(docs, labels, ["toxic"], kinds=2)
+        assert [found.to_pylist() for found in untaught.probabilities(pa.array(["", "any text"]))] == [[None] * 2] * 3
 
 
 def test_the_training_sample_is_bounded(corpus):
