@@ -10,10 +10,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import owners, tally
+from tallyhouse.llm.arrays import owners
 from tallyhouse.llm.ngram_counts import Block, BlockCounts, count_ngrams
 from tallyhouse.llm.tasks import texts_of
 from tallyhouse.session import changed_settings
@@ -21,7 +22,7 @@ from tallyhouse.sources.files import materialize
 
 MAX_ORDER = 5
 _COUNT_CLASSES = 64
-# Held-out estimates are tallied on a grid of half powers of two, whose size doesn't depend on the corpus.
+# Held-out estimates are averaged within the cells of a grid of half powers of two, whose size is fixed.
 _GRID_STEPS, _STEPS_PER_OCTAVE = 128, 2
 _SLICE_TOKENS = 2**16
 # How many held-out tokens the weights that all buckets of one context length share count for, in each of them.
@@ -43,6 +44,7 @@ def score_corpus(
     tuning_share: float = 1.0,
     block_bytes: int = 8 * 2**20,
     range_keys: int = 1_000_000,
+    fan_out: int = 2_048,
 ) -> ScoredCorpus:
     """Learn from the documents for which ``training`` is true, and score every whole text.
 
@@ -61,15 +63,17 @@ def score_corpus(
     learned = F.coalesce(training, F.lit(False))
     tuning = learned & (F.abs(F.xxhash64("doc_id") / 2.0**63) <= tuning_share)
     texts = texts_of(docs, learned.alias("training"), tuning.alias("tuning"))
-    corpus = count_ngrams(texts, order, block_bytes, range_keys)
+    corpus = count_ngrams(texts, order, block_bytes, range_keys, fan_out)
     model = _Model(order, corpus.texts, corpus.tokens, corpus.types)
 
-    held_out = corpus.map_blocks(model.held_out_cells, "cell long, tokens long", tuning_only=True)
+    sums = ["tokens", *(f"estimates_{number}" for number in range(order))]
+    tallies = "cell long, " + ", ".join(f"{name} double" for name in sums)
+    held_out = corpus.map_blocks(model.held_out_cells, tallies, tuning_only=True).groupBy("cell")
     # Tuning shuffles nearly as much as scoring does, so its shuffle files must go before scoring starts.
     with changed_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        tallied = materialize(held_out.groupBy("cell").agg(F.sum("tokens").alias("tokens")), "held-out-cells")
+        tallied = materialize(held_out.agg(*(F.sum(name).alias(name) for name in sums)), "held-out-cells")
     cells = tallied.toArrow().sort_by("cell")
-    weights = model.fit_weights(cells["cell"].to_numpy(), cells["tokens"].to_numpy())
+    weights = model.fit_weights(*(column.to_numpy() for column in cells.columns))
 
     columns = """doc_id long, training boolean, n_tokens long, n_known long, train_tokens long,
         unigram_score double, score double"""
@@ -87,23 +91,25 @@ class _Model:
     def grid(self) -> tuple[int, ...]:
         return self.order + 1, _COUNT_CLASSES, *[_GRID_STEPS] * self.order
 
-    def held_out_cells(self, block: Block, counts: BlockCounts) -> tuple[np.ndarray, np.ndarray]:
-        """How many of the block's tokens have each bucket and estimates, once their own text is deleted."""
+    def held_out_cells(self, block: Block, counts: BlockCounts) -> Sequence[np.ndarray]:
+        """Per cell of buckets and estimates, once each token's own text is deleted: its tokens and their estimates."""
         text_of, lengths = owners(block.bounds), np.diff(block.bounds)
         remaining = []
         for numbers, totals in counts:
             pairs, pair_of, own = np.unique(text_of * len(totals) + numbers, return_inverse=True, return_counts=True)
             remaining.append((pair_of, totals[pairs % len(totals)] - own))
-        cells = []
+        cells, found = [], []
         for _, _, bucket, estimates in _estimates(block, remaining, self.texts - 1, self.tokens - lengths):
             steps = np.rint(-_STEPS_PER_OCTAVE * np.log2(np.maximum(estimates, 1e-300))).astype(np.int64)
             cells.append(np.ravel_multi_index((*bucket, *steps), self.grid, mode="clip"))
-        return tally(np.concatenate(cells))
-
-    def fit_weights(self, cells: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        depth, count_class, *steps = np.unravel_index(cells, self.grid)
-        estimates = [np.where(step == _GRID_STEPS - 1, 0, 2.0 ** (-step / _STEPS_PER_OCTAVE)) for step in steps]
-        estimates = np.column_stack([np.full(len(cells), 1 / (self.types + 1)), *estimates])
+            found.append(estimates.astype(np.float32))
+        coded = pa.array(np.concatenate(cells)).dictionary_encode()
+        cell_of = coded.indices.to_numpy()
+        return coded.dictionary, *(np.bincount(cell_of, values).astype(float) for values in (None, *np.hstack(found)))
+
+    def fit_weights(self, cells: np.ndarray, tokens: np.ndarray, *summed: np.ndarray) -> np.ndarray:
+        depth, count_class, *_ = np.unravel_index(cells, self.grid)
+        estimates = np.column_stack([np.full(len(cells), 1 / (self.types + 1)), *(total / tokens for total in summed)])
         size, bucket = self.order + 1, depth * _COUNT_CLASSES + count_class
         usable = np.tri(size)[:, None, :]
         weights = _normalized(np.repeat(usable, _COUNT_CLASSES, axis=1))

@@ -5,6 +5,10 @@ each range of n-gram keys. The range adds up its messages and answers each with
 n-gram costs a block one entry however frequent it is, no task holds more than a block or a range, and no vocabulary
 is broadcast.
 
+Blocks and ranges both grow with the corpus. To keep messages large and their number linear, no sender addresses more
+than ``fan_out`` ranges. Where there are more, a block sends to relays for coarse ranges, each of which sums the
+messages of many blocks and passes them on to finer ranges. The answers come back the same way.
+
 Words are identified by 64-bit hashes and longer n-grams by ``NGRAM_KEY_BITS`` bits. Among a billion distinct n-grams,
 about one in seventy million shares its key, and so its count, with another.
 """
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,12 +31,13 @@ from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import materialize
 
 NGRAM_KEY_BITS = 56
+_GROUPS_PER_TASK = 6
 # The keys of the marks before and after a text. No word holds white space, so none is spelled like them.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
 _BLOCK = """tuning boolean, train_texts long, train_tokens long, n_tokens long,
     doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, tokens binary"""
-_QUESTION = "block long, tuning boolean, order int, key_range long, keys binary, counts binary"
-_ANSWER = "block long, tuning boolean, order int, key_range long, totals binary, distinct_keys long"
+_QUESTION = "sender long, tuning boolean, order int, key_range long, keys binary, counts binary"
+_ANSWER = "sender long, tuning boolean, order int, key_range long, totals binary, distinct_keys long"
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,7 @@ class CountedCorpus:
     """Stored blocks, the answers to them, and the numbers of training texts, tokens and distinct tokens."""
 
     blocks: DataFrame
+    n_blocks: int
     answers: DataFrame
     order: int
     texts: int
@@ -85,31 +91,64 @@ class CountedCorpus:
         def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
             block, counts = Block.read(stored, 0), []
             for order, keys in enumerate(block.ngram_keys(max_order), 1):
-                totals = answers.filter(pc.equal(answers["order"], order)).sort_by("key_range")["totals"]
                 numbers = np.unique(keys, return_inverse=True)[1].astype(np.int32)
-                counts.append((numbers, np.concatenate([_unpack(part) for part in totals]).view(np.int64)))
+                counts.append((numbers, _joined_totals(answers.filter(pc.equal(answers["order"], order)))))
             return pa.table(list(function(block, counts)), schema=schema)
 
-        wanted = F.col("tuning") | F.lit(not tuning_only)
-        blocks, answers = (rows.where(wanted).groupBy("block") for rows in (self.blocks, self.answers))
+        wanted = [rows.where(F.col("tuning") | F.lit(not tuning_only)) for rows in (self.blocks, self.answers)]
+        blocks, answers = (_grouped(rows, self.n_blocks, "sender") for rows in wanted)
         return blocks.cogroup(answers).applyInArrow(run, columns)
 
 
-def count_ngrams(texts: DataFrame, order: int, block_bytes: int, range_keys: int) -> CountedCorpus:
+def count_ngrams(texts: DataFrame, order: int, block_bytes: int, range_keys: int, fan_out: int) -> CountedCorpus:
     """Count the n-grams of the ``texts`` marked ``training``. Those marked ``tuning`` get blocks of their own."""
     spark = texts.sparkSession
     blocks = map_batches(texts, lambda batches: _blocks(batches, block_bytes), _BLOCK)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    sizes = blocks.agg(*map(F.sum, ("train_texts", "train_tokens", "n_tokens"))).first()
-    train_texts, train_tokens, n_tokens = (size or 0 for size in sizes)
+    blocks = materialize(blocks.withColumn("sender", F.monotonically_increasing_id()), "token-blocks")
+    sizes = blocks.agg(F.count("*"), *map(F.sum, ("train_texts", "train_tokens", "n_tokens"))).first()
+    n_blocks, train_texts, train_tokens, n_tokens = (size or 0 for size in sizes)
 
-    n_ranges = max(-(-n_tokens // range_keys), spark.sparkContext.defaultParallelism)
-    questions = map_batches(blocks, lambda batches: _questions(batches, order, n_ranges), _QUESTION)
+    levels = range_levels(max(-(-n_tokens // range_keys), spark.sparkContext.defaultParallelism), fan_out)
+    questions = map_batches(blocks, lambda batches: _questions(batches, order, levels[0]), _QUESTION)
     # The questions are the largest thing on the executors' disks, and nothing reads them once they are answered.
     with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        answers = materialize(questions.groupBy("order", "key_range").applyInArrow(_answers, _ANSWER), "ngram-counts")
+        answers = materialize(_resolved(questions, levels, order), "ngram-counts")
     (types,) = answers.where(F.col("order") == 1).agg(F.sum("distinct_keys")).first()
-    return CountedCorpus(blocks, answers, order, train_texts, train_tokens, types or 0)
+    return CountedCorpus(blocks, n_blocks, answers, order, train_texts, train_tokens, types or 0)
+
+
+def range_levels(n_ranges: int, fan_out: int) -> list[int]:
+    """The number of ranges at each level on the way to ``n_ranges``. It grows by at most ``fan_out`` times."""
+    if fan_out < 2:
+        raise ValueError("a sender must be able to address at least two ranges")
+    return [*range_levels(-(-n_ranges // fan_out), fan_out), n_ranges] if n_ranges > fan_out else [n_ranges]
+
+
+def _resolved(questions: DataFrame, levels: Sequence[int], max_order: int) -> DataFrame:
+    """The answers to questions that are addressed to the first level. Every group is about one final range in size."""
+    n_groups = levels[-1] * max_order
+    if len(levels) == 1:
+        return _grouped(questions, n_groups, "order", "key_range").applyInArrow(_answers, _ANSWER)
+    schema, relays_per_range = arrow_schema(_QUESTION), -(-levels[-1] // levels[0])
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        summed = _Summed.of(asked)
+        messages = _messages(asked["relay"][0], False, asked["order"][0].as_py(), summed.keys, summed.counts, levels[1])
+        return pa.table(list(messages), schema=schema)
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Summed.of(asked).replies(_joined_totals(answers), pc.sum(answers["distinct_keys"]).as_py())
+
+    relay = F.col("key_range") * relays_per_range + F.pmod(F.xxhash64("sender"), F.lit(relays_per_range))
+    relayed = _grouped(materialize(questions.withColumn("relay", relay), "ngram-relays"), n_groups, "order", "relay")
+    answers = _resolved(relayed.applyInArrow(pass_on, _QUESTION), levels[1:], max_order)
+    return relayed.cogroup(_grouped(answers, n_groups, "order", "sender")).applyInArrow(pass_back, _ANSWER)
+
+
+def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
+    """The groups, dealt to as many tasks as their number calls for."""
+    tasks = max(n_groups // _GROUPS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Sequence]:
@@ -135,29 +174,58 @@ def _questions(batches: Iterator[pa.RecordBatch], max_order: int, n_ranges: int)
             for order, keys in enumerate(block.ngram_keys(max_order), 1):
                 (distinct, counts), (unlearned, surplus) = tally(keys), tally(keys[only_scored])
                 counts[distinct.searchsorted(unlearned)] -= surplus
-                half_width = -(-(2 ** (63 if order == 1 else NGRAM_KEY_BITS - 1)) // n_ranges)
-                key_ranges, sizes = tally((distinct >> 1) // np.uint64(half_width))
-                parts = [slice(first, last) for first, last in pairwise(bounds_of(sizes))]
-                yield (
-                    pa.repeat(batch["block"][row], len(parts)),
-                    pa.repeat(batch["tuning"][row], len(parts)),
-                    np.full(len(parts), order, np.int32),
-                    key_ranges.astype(np.int64),
-                    [_pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts],
-                    [_pack(counts[part]) for part in parts],
-                )
+                yield _messages(batch["sender"][row], batch["tuning"][row], order, distinct, counts, n_ranges)
+
+
+def _messages(
+    sender: pa.Scalar, tuning: pa.Scalar | bool, order: int, keys: np.ndarray, counts: np.ndarray, n_ranges: int
+) -> Sequence:
+    """One question per range that the sorted keys fall into."""
+    half_width = -(-(2 ** (63 if order == 1 else NGRAM_KEY_BITS - 1)) // n_ranges)
+    key_ranges, sizes = tally((keys >> 1) // np.uint64(half_width))
+    parts = [slice(first, last) for first, last in pairwise(bounds_of(sizes))]
+    return (
+        pa.repeat(sender, len(parts)),
+        pa.repeat(tuning, len(parts)),
+        np.full(len(parts), order, np.int32),
+        key_ranges.astype(np.int64),
+        [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
+        [_pack(counts[part]) for part in parts],
+    )
+
+
+@dataclass(frozen=True)
+class _Summed:
+    """Questions with their distinct ``keys``, the summed ``counts`` of those, and each question's key numbers."""
+
+    addresses: pa.Table
+    keys: np.ndarray
+    counts: np.ndarray
+    numbers: list[np.ndarray]
+
+    @classmethod
+    def of(cls, questions: pa.Table) -> "_Summed":
+        asked = [np.cumsum(_unpack(part)) for part in questions["keys"]]
+        keys, numbers = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(numbers, np.concatenate([_unpack(part) for part in questions["counts"]]))
+        by_question = np.split(numbers, np.cumsum([len(some) for some in asked[:-1]], dtype=np.int64))
+        addresses = questions.select(["sender", "tuning", "order", "key_range"])
+        return cls(addresses, keys, counts.astype(np.int64), by_question)
+
+    def replies(self, totals: np.ndarray, distinct_keys: int) -> pa.Table:
+        """Each question's totals. The first answer also passes on how many keys were counted at all."""
+        told = self.addresses.append_column("totals", pa.array([_pack(totals[numbers]) for numbers in self.numbers]))
+        return told.append_column("distinct_keys", pa.array([distinct_keys] + [0] * (len(told) - 1), pa.int64()))
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    """The totals of one range of keys. The first answer also tells how many of its keys were counted at all."""
-    keys = [np.cumsum(_unpack(part)) for part in questions["keys"]]
-    numbers = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(numbers, np.concatenate([_unpack(part) for part in questions["counts"]])).astype(np.uint64)
-    replies = [_pack(totals[numbers[first:last]]) for first, last in pairwise(bounds_of([len(k) for k in keys]))]
-    distinct_keys = np.zeros(len(keys), np.int64)
-    distinct_keys[0] = np.count_nonzero(totals)
-    addresses = questions.select(["block", "tuning", "order", "key_range"])
-    return addresses.append_column("totals", pa.array(replies)).append_column("distinct_keys", pa.array(distinct_keys))
+    summed = _Summed.of(questions)
+    return summed.replies(summed.counts, np.count_nonzero(summed.counts))
+
+
+def _joined_totals(answers: pa.Table) -> np.ndarray:
+    """The totals of all the keys that a sender asked for, in their order."""
+    return np.concatenate([_unpack(part) for part in answers.sort_by("key_range")["totals"]]).view(np.int64)
 
 
 def _scramble(keys: np.ndarray) -> np.ndarray:

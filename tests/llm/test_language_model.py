@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_model import score_corpus
+from tallyhouse.llm.ngram_counts import range_levels
 from tests.llm.corpora import ODD_TEXTS, documents, plain_words, prose
 
 
@@ -16,10 +18,12 @@ def ngrams(text: str | None) -> list[list[tuple]]:
     return [[tuple(tokens[end - order : end]) for order in (1, 2, 3)] for end in range(3, len(tokens) + 1)]
 
 
-def test_scores_equal_those_of_plain_counting_over_many_blocks_and_ranges(spark):
+@pytest.mark.parametrize("fan_out", [100, 3], ids=["direct", "through two levels of relays"])
+def test_scores_equal_those_of_plain_counting_over_many_blocks_and_ranges(spark, fan_out):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *(prose(rng) for _ in range(60))]
-    scored = score_corpus(documents(spark, texts), F.col("doc_id") % 4 > 0, 3, 0.5, block_bytes=5_000, range_keys=2_000)
+    sizes = {"block_bytes": 5_000, "range_keys": 2_000, "fan_out": fan_out}
+    scored = score_corpus(documents(spark, texts), F.col("doc_id") % 4 > 0, 3, 0.5, **sizes)
     counts = Counter(gram for n, text in enumerate(texts) if n % 4 for grams in ngrams(text) for gram in grams)
     contexts, types = Counter(), sum(len(gram) == 1 for gram in counts)
     for gram, count in counts.items():
@@ -40,6 +44,39 @@ def test_scores_equal_those_of_plain_counting_over_many_blocks_and_ranges(spark)
     assert not scored.weights[1, :, 2:].any() and not scored.weights[2, :, 3].any()
 
 
+@pytest.mark.parametrize("n_ranges", [134, 13_400, 1_340_000, 134_000_000])
+def test_no_sender_addresses_more_ranges_as_the_corpus_grows(n_ranges):
+    levels = range_levels(n_ranges, 2_048)
+    assert levels[-1] == n_ranges and len(levels) <= 3
+    assert all(finer <= 2_048 * coarser for coarser, finer in pairwise([1, *levels]))
+
+
+def test_the_weights_equal_those_of_plain_leave_one_out_em(spark):
+    rng = random.Random(5)
+    texts = [" ".join(str(int(rng.paretovariate(0.7))) for _ in range(80)) + " a b c" * (n % 3) for n in range(40)]
+    types, held_out = len({grams[0] for text in texts for grams in ngrams(text)}), []
+    for deleted, text in enumerate(texts):
+        rest = [gram for other in texts[:deleted] + texts[deleted + 1 :] for grams in ngrams(other) for gram in grams]
+        counts, contexts = Counter(rest), Counter(gram[:-1] for gram in rest)
+        for grams in ngrams(text):
+            seen = [contexts[gram[:-1]] for gram in grams if contexts[gram[:-1]]]
+            estimates = [counts[gram] / max(contexts[gram[:-1]], 1) for gram in grams]
+            held_out.append((len(seen), seen[-1].bit_length() - 1 if seen[1:] else 0, [1 / (types + 1), *estimates]))
+
+    depth, count_class, estimates = map(np.array, zip(*held_out))
+    weights = np.repeat(np.tri(4)[:, None], 64, axis=1)
+    for _ in range(200):
+        shares, expected = weights[depth, count_class] * estimates, np.zeros_like(weights)
+        np.add.at(expected, (depth, count_class), shares / shares.sum(axis=1, keepdims=True))
+        pooled = expected.sum(axis=1, keepdims=True) + np.tri(4)[:, None]
+        expected += 5 * pooled / pooled.sum(axis=2, keepdims=True)
+        weights = expected / expected.sum(axis=2, keepdims=True)
+    found = score_corpus(documents(spark, texts), F.lit(True)).weights[depth, count_class]
+    likelihoods = [np.log((mixture * estimates).sum(axis=1)).mean() for mixture in (found, weights[depth, count_class])]
+    assert np.abs(found - weights[depth, count_class]).mean() < 0.02
+    assert likelihoods[0] == pytest.approx(likelihoods[1], rel=1e-3)
+
+
 def test_held_out_counts_give_the_weight_to_the_order_that_made_the_texts(spark):
     rng, texts = random.Random(3), []
     for _ in range(200):
