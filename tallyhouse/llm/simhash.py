@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash, with candidates from Golay-code fuzzy hashing. No link is missed.
 
 Equal fingerprints collapse first. The distinct ones meet under their fuzzy keys, where tasks verify the bit distance
-and pass on only enough links to keep the components. A crowded key is cut into parts, and every two parts meet in a
-tile of their own.
+and pass on only enough links to keep the components. A crowded key is split by the pigeonhole principle, as often as
+that helps: of five groups of the bits that it leaves open, two linked fingerprints agree in one. What is crowded even
+then is cut into parts, and every two parts meet in a tile of their own.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count, repeat
+from itertools import count, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,15 @@ from tallyhouse.llm.arrays import bounds_of, list_array, owners, ranges, split_w
 from tallyhouse.llm.components import LINK_COLUMNS, connected_components, contract
 from tallyhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tallyhouse.llm.tasks import map_batches, map_texts
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize
 
 _SEED = 42
 _SHINGLES_PER_CALL = 2**16
+_HOLES = MAX_DISTANCE + 1
+# After this many splits, only fingerprints that are alike in most bits still share a key.
+_MAX_SPLITS = 3
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float32)
 
 
@@ -52,7 +57,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, part
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna(), "distinct-prints")
-    tiles = _tiles(map_batches(distinct, _keyed, "key int, fingerprint long, node long"), part_rows)
+    tiles = candidate_tiles(map_batches(distinct, _keyed, "key int, fingerprint long, node long"), part_rows)
     ordered = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile")
     links = map_batches(ordered, lambda batches: contract(_verified_links(batches, max_distance)), LINK_COLUMNS)
     named = lookup(distinct, connected_components(links), ["node"])
@@ -100,16 +105,42 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         yield keys, batch["fingerprint"].take(rows), batch["node"].take(rows)
 
 
-def _tiles(keyed: DataFrame, part_rows: int) -> DataFrame:
-    """Add ``tile``: 0 for most keys, and for a crowded key one copy of the row per other part that it must meet."""
-    parts = keyed.groupBy("key").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where(F.col("parts") > 2)
-    dealt = lookup(keyed, materialize(parts, "crowded-keys"), ["key"])
+def candidate_tiles(keyed: DataFrame, part_rows: int) -> DataFrame:
+    """The rows by ``key`` and ``tile``, so that all pairs of a given key that can link meet in a group of bounded size.
+
+    A split copies a row five times, and tiling once per other part. So a key is split if it has more than six parts.
+    """
+    keyed, finished = keyed.withColumns({"key": F.col("key").cast("long"), "holes": F.lit(0)}), []
+    for depth in count():
+        parts = keyed.groupBy("key").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where(F.col("parts") > 2)
+        parts, splits = materialize(parts, "crowded-keys"), F.expr(f"nvl(parts, 0) > {_HOLES + 1}")
+        dealt = lookup(keyed, parts, ["key"])
+        if depth == _MAX_SPLITS or parts.where(splits).isEmpty():
+            break
+        finished.append(dealt.where(~splits))
+        keyed = _pigeonholed(materialize(dealt.where(splits), "split-keys"), depth)
     tiles = """transform(
         array_remove(sequence(0L, parts - 1), part), other -> least(part, other) * parts + greatest(part, other))"""
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
+    dealt = union_all([*finished, dealt]).withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
     return dealt.select("key", "fingerprint", "node", F.explode_outer(F.expr(tiles)).alias("tile")).fillna(0, "tile")
 
 
+def _pigeonholed(keyed: DataFrame, depth: int) -> DataFrame:
+    """A finer key per group of the open bits. ``holes`` spells in base five which groups earlier splits have fixed."""
+    masks = []
+    for path in product(range(_HOLES), repeat=depth + 1):
+        open_bits = list(range(64))
+        for hole in path:
+            fixed = open_bits[hole::_HOLES]
+            del open_bits[hole::_HOLES]
+        masks.append(sum(1 << bit for bit in fixed))
+    mask = F.lit(np.array(masks, np.uint64).view(np.int64))[F.col("holes")]
+    first = F.col("holes") * _HOLES
+    copies = keyed.withColumn("holes", F.explode(F.sequence(first, first + _HOLES - 1)))
+    finer = F.xxhash64("key", "holes", F.col("fingerprint").bitwiseAND(mask)).alias("key")
+    return copies.select(finer, "fingerprint", "node", "holes")
+
+
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Compare each row with the earlier ones of its tile: all rows with the one before, then the one before that."""
     carried = np.zeros((4, 0), np.int64)

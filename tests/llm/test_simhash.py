@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.golay import fuzzy_keys
-from tallyhouse.llm.simhash import drop_near_duplicates, fingerprints, group_fingerprints
+from tallyhouse.llm.simhash import candidate_tiles, drop_near_duplicates, fingerprints, group_fingerprints
 from tests.llm.corpora import ODD_TEXTS, documents, plain_components, plain_words, prose
 
 
@@ -45,6 +46,19 @@ def test_components_equal_those_of_all_pairs_when_crowded_keys_are_tiled(spark,
     assert found == plain_components(range(len(bits)), links)
 
 
+def test_a_crowded_key_is_split_without_copying_each_row_into_every_tile(spark):
+    rng = random.Random(11)
+    originals = [rng.getrandbits(64) for _ in range(2_000)]
+    bits = [*originals, *(value ^ sum(1 << bit for bit in rng.sample(range(64), 4)) for value in originals)]
+    rows = [(7, value, node) for node, value in enumerate(np.array(bits, np.uint64).view(np.int64).tolist())]
+    tiles = defaultdict(set)
+    for row in candidate_tiles(spark.createDataFrame(rows, ["key", "fingerprint", "node"]), part_rows=8).collect():
+        tiles[row.node].add((row.key, row.tile))
+    assert all(tiles[node] & tiles[node + 2_000] for node in range(2_000))
+    sizes = Counter(tile for places in tiles.values() for tile in places)
+    assert sizes.total() == 5 * len(bits) and max(sizes.values()) <= 16
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(10)
     long, other = prose(rng, 200), prose(rng)
