@@ -122,7 +122,10 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, m
 
 
 def label_lines(docs: DataFrame, model: LineModel) -> DataFrame:
-    """One row per line that isn't blank: ``doc_id``, ``line_number`` from 0, the trimmed ``line`` and ``p_good``."""
+    """One row per line that isn't blank: ``doc_id``, ``line_number`` from 0, the trimmed ``line`` and ``p_good``.
+
+    A null or blank text gives no rows, and a repeated row gives its lines again.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in text_batches(batches):
@@ -141,17 +144,22 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: LineModel, threshold: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score reaches the threshold."""
+    """The rows of ``docs``, with all their columns, whose score reaches the threshold.
+
+    Rows come back unchanged, also a null text or one that isn't UTF-8. Null and blank texts score 0, and repeated rows
+    stay or go together.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in text_batches(batches):
-            kept = batch.filter(_quality(batch["text"], model)[0] >= threshold)
-            yield kept["text"], kept["rest"]
+            yield batch.filter(_quality(batch["text"], model)[0] >= threshold).columns
 
     others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text")).alias("rest")
-    rows = texts_of(docs, others).drop("doc_id")
+    original = F.when(~F.is_valid_utf8("text") | F.isnull("text"), F.array(F.col("text").cast("binary")))
+    rows = texts_of(docs, others, original.alias("original")).drop("doc_id")
     kept_rows = map_batches(rows, keep, rows.schema.toNullable().toDDL())
-    return kept_rows.select("text", "rest.*").to(docs.schema.toNullable())
+    text = F.when(F.isnull("original"), F.col("text")).otherwise(F.col("original")[0].cast("string"))
+    return kept_rows.select(text.alias("text"), "rest.*").to(docs.schema.toNullable())
 
 
 def forward_backward(log_odds: np.ndarray, agreement: float, bounds: np.ndarray) -> tuple[np.ndarray, float, float]:

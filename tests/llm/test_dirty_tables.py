@@ -1,11 +1,15 @@
 """Every corpus query on sample tables that the test corrupts on purpose: nulls, reused ids and clashing columns."""
 
+import random
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tests.llm.corpora import documents, prose
 
 KEYS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddings": "vec_id", "benchmark": "item_id"}
 # Names that the operators use for columns of their own.
@@ -59,3 +63,18 @@ def test_each_row_is_packed_whole(spark, dirty_dir):
 def test_the_pipeline_packs_each_kept_id_once(spark, dirty_dir):
     ids = [piece.doc_id for piece in corpus_pipeline.run(spark, dirty_dir).collect() if piece.start == 0]
     assert ids and None not in ids and len(ids) == len(set(ids))
+
+
+def test_only_complete_vectors_are_clustered(spark, dirty_dir):
+    given = pq.read_table(f"{dirty_dir}/embeddings.parquet").to_pylist()
+    found = Counter(row.vec_id for row in queries.embedding_clusters(spark, dirty_dir).collect())
+    assert found == Counter(row["vec_id"] for row in given if row["embedding"])
+
+
+@pytest.mark.parametrize("n_lines", [[], [4_000]], ids=["no documents", "one very long text"])
+def test_the_pipeline_takes_the_smallest_corpora(spark, small_dir, tmp_path, n_lines):
+    texts = [prose(random.Random(12), count) for count in n_lines]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(pq.read_table(f"{small_dir}/labels.parquet").slice(0, 0), tmp_path / "labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [sum(piece.length for piece in pieces)] * len(texts) == [p.doc_tokens for p in pieces if p.start == 0]

@@ -63,3 +63,15 @@ def test_odd_texts_get_a_score_and_blank_ones_get_zero(odd_docs, no_docs, model)
 def test_without_labels_every_line_is_good(spark, odd_docs):
     untaught = fit_line_model(odd_docs, spark.createDataFrame([], LABELS))
     assert keep_good(odd_docs, untaught, 0.7).count() == len(ODD_TEXTS) - 3
+
+
+def test_without_documents_to_learn_from_every_line_is_good(spark, odd_docs, no_docs):
+    untaught = fit_line_model(no_docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
+    assert keep_good(odd_docs, untaught, 0.7).count() == len(ODD_TEXTS) - 3
+
+
+def test_rows_exactly_on_the_threshold_are_kept_and_come_back_unchanged(spark, model):
+    # The last text is corrupted on purpose: its second byte isn't UTF-8.
+    docs = spark.sql("VALUES (1L, NULL), (2L, ''), (3L, string(X'61FF')) AS docs(doc_id, text)")
+    kept = keep_good(docs, model, threshold=0)
+    assert sorted(kept.selectExpr("doc_id", "hex(text)").collect()) == [(1, None), (2, ""), (3, "61FF")]

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -70,6 +71,15 @@ def test_quality_is_predicted_for_held_out_labels(spark, folder, labels):
     assert np.mean([row.predicted == labels[row.doc_id]["quality"] for row in rows]) > 0.95
 
 
+def test_held_out_labels_never_reach_the_quality_model(spark, small_dir, tmp_path):
+    rows = pq.read_table(f"{small_dir}/labels.parquet").to_pylist()
+    flipped = [row | {"quality": row["quality"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2)} for row in rows]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    scores = [sorted(queries.document_quality(spark, folder).collect()) for folder in (small_dir, str(tmp_path))]
+    assert flipped != rows and scores[0] == scores[1]
+
+
 def test_toxicity_is_predicted_for_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     unseen = spark.read.parquet(f"{folder}/labels.parquet").where("crc32(string(doc_id)) % 5 = 2")
