@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: two quality filters, near-duplicate removal, and packing.
 
-Each stage takes a session, the documents that its predecessor kept, and the folder of the tables.
+Each stage takes a session, the documents that its predecessor kept, and the folder of the tables. Every stage works
+on whole texts of any length, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and are typical of their language and source, null ones included."""
+    """Keep the documents that pass the base rules and are typical of their language and source, null ones included.
+
+    Null and blank texts go. Repeated rows count each time, and stay or go together.
+    """
     return keep_typical(docs)
 
 
@@ -28,7 +32,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence. A null text is one piece that holds the end id."""
+    """Place every piece of every document in a training sequence. A null text is one piece that holds the end id.
+
+    Repeated rows are packed each time.
+    """
     return queries.packing_manifest(docs)
 
 
