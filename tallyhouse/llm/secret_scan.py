@@ -21,9 +21,9 @@ from tallyhouse.sources.files import materialize
 
 
 class Kind(NamedTuple):
-    """A span is a whole match of ``prefix`` and ``value``. One whose value is under ``min_length`` is dropped.
+    """A secret is a ``value`` that follows the ``prefix``. A match whose value is under ``min_length`` is dropped.
 
-    The prefix holds no capturing group. A kind that is ``always`` reported stays even as an example or placeholder.
+    A kind that is ``always`` reported stays even as an example or placeholder.
     """
 
     name: str
@@ -73,8 +73,8 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, and its ``spans`` by start and then in the order of ``KINDS``.
 
-    A span has ``kind``, ``start`` and ``end`` (code points, the end excluded), ``value_start``, the value's SHA-256 as
-    ``value_hash``, the ``n_repositories`` and ``n_owners`` that hold that value anywhere, and a ``verdict``:
+    A span has its ``kind``, the value's ``start`` and ``end`` (code points, the end excluded), the ``prefix_start``,
+    the value's SHA-256 as ``value_hash``, the ``n_repositories`` and ``n_owners`` that hold it, and a ``verdict``:
 
     - ``example``: widely copied.
     - ``placeholder``: not widely copied, but it doesn't look live.
@@ -114,7 +114,7 @@ def _matches(docs: DataFrame, repository: ColumnOrName, owner: ColumnOrName, own
         as_column(owner).cast("string").alias("owner"),
         F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
     )
-    patterns = [f"{kind.prefix}({kind.value})" for kind in KINDS]
+    patterns = [kind.prefix + kind.value for kind in KINDS]
     found = F.array(*(F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in patterns))
     # Spark tells what matched but not where. The lengths of the pieces between the matches supply that.
     gaps = [
@@ -182,12 +182,12 @@ def _spans_by_row(matches: DataFrame) -> DataFrame:
     """Place and gather the matches of each row, in one shuffle. A group is never larger than its one text."""
     up_to_here = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.repartition("row").withColumn("end", F.sum("advance").over(up_to_here))
-    start, kind = (F.col("end") - F.col("length")).alias("start"), F.col("kind")
+    start, kind = (F.col("end") - F.col("value_length")).alias("start"), F.col("kind")
     span = F.struct(
         F.lit([known.name for known in KINDS])[kind].alias("kind"),
         start,
         "end",
-        (F.col("end") - F.col("value_length")).alias("value_start"),
+        (F.col("end") - F.col("length")).alias("prefix_start"),
         F.lower(F.hex("value_hash")).alias("value_hash"),
         "n_repositories",
         "n_owners",

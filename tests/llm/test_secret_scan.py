@@ -17,9 +17,9 @@ BASE = {"assign": (ASSIGNMENT, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("(
 
 
 def plain_spans(text: str | None) -> list[tuple]:
-    """Kind, start, end and value of the base spans."""
+    """Kind, start and end of the base spans, the start of their match, and their value."""
     found = [
-        (kind, *match.span(), match[1])
+        (kind, *match.span(1), match.start(), match[1])
         for kind, (pattern, length) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length
@@ -50,9 +50,9 @@ def test_base_spans_and_their_spread_equal_a_plain_scan(spark):
         for *_, value in plain_spans(text):
             holders[value].add((owner, doc_id))
 
-    def described(kind: str, start: int, end: int, value: str) -> tuple:
+    def described(kind: str, start: int, end: int, prefix_start: int, value: str) -> tuple:
         digest, n_owners = hashlib.sha256(value.encode()).hexdigest(), len({owner for owner, _ in holders[value]})
-        return kind, start, end, end - len(value), digest, len(holders[value]), n_owners
+        return kind, start, end, prefix_start, digest, len(holders[value]), n_owners
 
     wanted = [(doc_id, *(described(*span) for span in plain_spans(text))) for doc_id, text in zip(ids, texts)]
     docs = documents(spark, texts, ids, source=owners, **dict.fromkeys(["matches", "found", "spans"], owners))
@@ -94,7 +94,8 @@ def test_further_kinds_are_added_only_where_they_look_leaked(spark):
     leaked = [("solo", "app", text) for text in credentials(5).values()]
     manual = [(f"owner{number}", "docs", text) for number in range(5) for text in credentials(6).values()]
     found = scan(spark, [*leaked, *manual, ("solo", "app", "ghp_" + "x" * 36), ("solo", "app", "Plain prose.")])
-    assert [[(span.kind, span.start) for span in spans] for spans in found[:5]] == [[(k, 2)] for k in credentials(5)]
+    places = [(span.kind, span.prefix_start, span.end - span.start) for (span,) in found[:5]]
+    assert places == [(kind, 2, length) for kind, length in zip(credentials(5), (52, 56, 30, 14, 51))]
     assert not any(found[5:])
 
 
@@ -117,7 +118,7 @@ def test_no_row_passes_through_python(odd_docs, monkeypatch):
 def test_the_query_digests_the_base_spans(spark, data_dir):
     def digested(doc_id: int, text: str) -> tuple:
         spans = plain_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in spans)
         counts = Counter(kind for kind, *_ in spans)
         return doc_id, *(counts[kind] for kind in BASE), hashlib.sha256(listed.encode()).hexdigest(), listed
 
