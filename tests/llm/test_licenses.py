@@ -1,8 +1,10 @@
+from itertools import combinations, pairwise
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.license_texts import NOTICES
-from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.licenses import _Chain, _Scanner, scan_licenses
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import ODD_TEXTS, documents, plain_words
 
@@ -57,3 +59,24 @@ def test_odd_texts_have_their_words_counted_and_no_license(odd_docs, no_docs):
     rows = sorted(scan_licenses(odd_docs).collect())
     assert [(row.n_words, row.spans) for row in rows] == [(len(plain_words(text, WORD)), []) for text in ODD_TEXTS]
     assert scan_licenses(no_docs).collect() == []
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(4, 7), st.integers(0, 25)), min_size=1, max_size=7))
+def test_chaining_finds_the_best_of_all_subsequences(steps):
+    matches = [_Chain(0, 4, 4, 4)]
+    for advance, length, place in steps:
+        start = matches[-1].start + advance
+        end = max(start + length, matches[-1].end + 1)
+        matches.append(_Chain(start, end, place + end - start, end - start))
+
+    def words(chain: tuple) -> int:
+        gains = [min(b.matched, b.end - a.end, b.template_end - a.template_end) for a, b in pairwise(chain)]
+        gaps = [max(b.start - a.end, b.template_end - b.matched - a.template_end) for a, b in pairwise(chain)]
+        return chain[0].matched + sum(gains) if min(gains, default=1) > 0 and max(gaps, default=0) <= 3 else 0
+
+    wanted = [
+        max(words((*earlier, last)) for size in range(n + 1) for earlier in combinations(matches[:n], size))
+        for n, last in enumerate(matches)
+    ]
+    assert [chain.matched for chain in _Scanner({}, NOTICES, 4, 3, 0.5)._chains(matches)] == wanted
