@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_spreading_hubs, lookup
 from tallyhouse.sources.files import materialize
 
 HOPS_PER_STEP = 3
@@ -24,21 +24,21 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     The reach doubles with each step: a shortest path longer than the reach starts with a shortest path of exactly
     that length and goes on with a known one. A chain of a thousand nodes takes ten steps.
     """
-    known = materialize(_simple(edges).withColumn("distance", F.lit(1)), "closure")
+    known = newest = materialize(_simple(edges).withColumn("distance", F.lit(1)), "closure")
     reach = 1
     while True:
-        longest = known.where(F.col("distance") == reach).select("source", F.col("target").alias("via"))
-        if longest.isEmpty():
+        longest = newest.where(F.col("distance") == reach).select("source", F.col("target").alias("via"))
+        paths = join_spreading_hubs(longest, known.withColumnRenamed("source", "via"), "via", "source")
+        if paths is None:
             return known
         longer = (
-            longest.join(known.withColumnRenamed("source", "via"), "via")
-            .where(F.col("source") != F.col("target"))
+            paths.where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("distance") + reach).alias("distance"))
             .join(known, ["source", "target"], "left_anti")
         )
-        known = known.unionByName(materialize(longer, "closure"))
-        reach *= 2
+        newest = materialize(longer, "closure")
+        known, reach = known.unionByName(newest), 2 * reach
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
+
 
 def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, *conditions: Column) -> DataFrame:
     """A left outer, semi or anti join in which adaptive execution can split hot keys. Null keys match.
@@ -57,3 +59,22 @@ def join_children(
     # A crowded key has children, so a copy that met none is not a childless parent.
     spare_copy = F.col("salts").isNotNull() & F.col(child_ids[0]).isNull()
     return copies.join(spread, [key, "_salt"], "left").where(~spare_copy).drop("_salt", "salts")
+
+
+def join_spreading_hubs(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame | None:
+    """Inner join of two stored frames in which a key may have many rows on both sides; None if no key matches.
+
+    Adaptive execution goes by the size of a join's input, and so misses a key whose few rows make very many pairs. The
+    pairs are counted first instead. The left rows of such a hub are dealt over salts, each of which meets all others.
+    """
+    salts = skew.salts_for_pairs(left, right, key)
+    if (most := salts.agg(F.max("salts")).first()[0]) is None:
+        return None
+    if most == 1:
+        return left.join(right, key)
+    hubs, count = salts.where(F.col("salts") > 1), F.coalesce("salts", F.lit(1))
+    dealt = lookup(left, hubs, [key]).withColumn("_salt", F.pmod(F.xxhash64(left_id), count))
+    copied = lookup(right, hubs, [key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    # A stated number of partitions keeps Spark from merging them again because their input is small.
+    tasks = max(most, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.repartition(tasks, key, "_salt").join(copied, [key, "_salt"]).drop("salts", "_salt")

@@ -26,3 +26,10 @@ def crowded_keys(children: DataFrame, key: str, child_id: str) -> DataFrame:
     sampled = min(_SAMPLED_ROWS_PER_TASK, ROWS_PER_TASK)
     counts = sample_per_task(children, child_id, sampled).dropna(subset=[key]).groupBy(key).count()
     return counts.where(F.col("count") > sampled).select(key, F.ceil(F.col("count") * 10 / sampled).alias("salts"))
+
+
+def salts_for_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Every key that both sides have, with as many ``salts`` as there are tasks' worth of its pairs."""
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    return sides.dropna().groupBy(key).agg(F.ceil(pairs / ROWS_PER_TASK).alias("salts")).where(F.col("salts") > 0)

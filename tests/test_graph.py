@@ -3,8 +3,10 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import reachable, transitive_closure
+from tallyhouse.operators.joins import join_spreading_hubs
 from tests.making import frame, rows_of
 
 _chance = random.Random(11)
@@ -28,6 +30,18 @@ def test_the_closure_agrees_with_a_search_from_every_node(edges):
     assert rows_of(transitive_closure(frame("source int, target int", *edges))) == sorted(expected)
 
 
+def test_the_paths_through_a_hub_are_spread_over_tasks(shrink_tasks):
+    shrink_tasks(500)
+    into, out_of = [(n, 0) for n in range(1, 101)], [(0, -n) for n in range(1, 101)]
+    sides = frame("source int, via int", *into, (7, 8)), frame("via int, target int", *out_of, (8, 9))
+    paths = join_spreading_hubs(*sides, "via", "source")
+    per_task = [row["count"] for row in paths.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_001 and max(per_task) < 3_000
+
+    closure = transitive_closure(frame("source int, target int", *into, *out_of))
+    assert rows_of(closure.groupBy("distance").agg(F.count_distinct("source", "target"))) == [(1, 200), (2, 10_000)]
+
+
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_each_origin_reaches_what_its_seeds_do(edges):
     seeds = {"x": [0, 3, 3, 12, 22, 31], "y": [99]}
