@@ -16,12 +16,13 @@ from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Warehouse
 from tallyhouse.streaming.runner import Landing, start
 
 MART = "streamed_reconciliation"
 # The mart with nothing paid. It keeps exactly one row per invoice, however many payments come.
-UNPAID = "streamed_reconciliation_base"
+UNPAID = "streamed_reconciliation_unpaid"
+_UNPAID_BUCKETS = 4_096
 _PAYMENT_COLUMNS = ("payment_key", "payment_date", "payment_amount")
 
 
@@ -30,12 +31,14 @@ def stream_payments(
 ) -> StreamingQuery:
     """Upsert arriving payments into the mart. At the first start it is built from the feeds with nothing paid."""
     spark, since = warehouse.spark, staging.history_start(as_of)
-    table = _mart(warehouse)
-    if not table.exists():
+    table, unpaid = _mart(warehouse), _unpaid(warehouse)
+    if not unpaid.exists():
         orders = staging.orders_once(feeds["sales_orders"], since)
         invoices = staging.stage_invoices(feeds["invoices"], feeds["reference_data"], since)
         no_payments = staging.conform_payments(literal_rows(spark, [], FEED_SCHEMAS["payments"]), since)
-        table.replace(warehouse.stamp(warehouse.publish(UNPAID, reconcile(orders, invoices, no_payments, as_of)), MART))
+        unpaid.replace(warehouse.stamp(reconcile(orders, invoices, no_payments, as_of), UNPAID))
+    if not table.exists():
+        table.replace(warehouse.stamp(warehouse.read(UNPAID), MART))
     payments = staging.conform_payments(landing.read(spark, "payments"), since)
     return start(payments, partial(apply_payments, as_of=as_of), landing, warehouse, MART)
 
@@ -43,10 +46,12 @@ def stream_payments(
 def apply_payments(payments: DataFrame, warehouse: Warehouse, as_of: date) -> None:
     """Give each new payment of a known invoice its row, and remove that invoice's NOT_PAID row.
 
-    Paid rows are only ever appended, after a look at the keys stored for their payment months. All that is rewritten
-    is the open invoices of the order months concerned.
+    Invoices are looked up only in the buckets that the payments point to. Paid rows are only ever appended, after a
+    look at the keys stored for their payment months. All that is rewritten is the open invoices of the order months
+    concerned.
     """
-    table, unpaid = _mart(warehouse), warehouse.read(UNPAID).where(is_invoiced())
+    table, buckets = _mart(warehouse), _unpaid(warehouse)
+    unpaid = buckets.read(buckets.partitions_of(payments)).drop(*AUDIT_COLUMNS).where(is_invoiced())
     received = payments.select("invoice_key", *_PAYMENT_COLUMNS, "cleared_flag").distinct()
     paired = unpaid.drop(*_PAYMENT_COLUMNS).join(received, "invoice_key")
     settled = warehouse.stamp(with_lateness(with_cycle(paired), as_of).select(unpaid.columns), MART)
@@ -59,6 +64,15 @@ def apply_payments(payments: DataFrame, warehouse: Warehouse, as_of: date) -> No
         table.replace(new_rows.unionByName(still_open), open_months)
 
 
+def _unpaid(warehouse: Warehouse) -> Table:
+    """Invoices lie in buckets by the hash of their key, less its line and the last six characters of the id.
+
+    So invoices that were numbered in a row share a bucket, and a batch of recent payments needs only a few.
+    """
+    series = F.regexp_replace("invoice_key", r"[^|]{0,6}\|[^|]*$", "")
+    return warehouse.table(UNPAID, partition_by=F.pmod(F.xxhash64(series), F.lit(_UNPAID_BUCKETS)))
+
+
 def _mart(warehouse: Warehouse) -> Table:
     """Paid rows lie under their payment month, and open and unbilled ones under their order month."""
     state = F.when(is_paid(), "paid").when(is_invoiced(), "open").otherwise("unbilled")

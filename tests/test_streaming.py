@@ -76,6 +76,22 @@ def test_streamed_payments_end_in_the_same_mart_as_a_batch(tmp_path, landing, wa
     assert len(earlier_files) == 2 and earlier_files < set(mart.read().inputFiles())
 
 
+def test_a_batch_of_payments_reads_only_the_buckets_of_its_invoices(tmp_path, landing, warehouse, arrive, monkeypatch):
+    bills = [invoice(f"INV{number}", "a") for number in (1_000_001, 1_000_002, 2_000_001, 3_000_001)]
+    feeds, scans, read = source_folder(tmp_path, sales_orders=[order("a"), order("b")], invoices=bills), [], Table.read
+
+    def watched(table: Table, partitions=None):
+        if table.path.endswith(reconciliation.UNPAID):
+            scans.append(rows_of(read(table, partitions), "invoice_key"))
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", watched)
+    arrive("payments", payment("1", "INV1000002"))
+    reconciliation.stream_payments(landing, feeds, warehouse).awaitTermination()
+    assert scans[1:] == [[("S|INV1000001|1",), ("S|INV1000002|1",)]]
+    assert warehouse.read(reconciliation.MART).where("reconciliation_status = 'CLOSED'").count() == 1
+
+
 def test_cash_flows_count_each_transaction_once_and_set_late_ones_aside(
     tmp_path, landing, warehouse, arrive, crash_then_resume
 ):
