@@ -21,6 +21,13 @@ class Rule(NamedTuple):
     condition: str | None
     row_filter: str | None = None
 
+    def applies(self) -> Column:
+        return F.expr((self.row_filter or "").strip() or "true")
+
+    def is_broken(self) -> Column:
+        """The condition is evaluated only where the filter holds, so a filter can guard a division or a cast."""
+        return F.when(self.applies(), ~F.expr(self.condition))
+
 
 class Tally(NamedTuple):
     """The counts of a rule, or why it has none."""
@@ -46,14 +53,17 @@ def tally_rules(rows: DataFrame, rules: Mapping[Hashable, Rule]) -> dict[Hashabl
     return broken | _evaluate(rows, compiled) if compiled else broken
 
 
+def broken_rules(rules: Mapping[int, Rule]) -> Column:
+    """The ids of the rules that a row breaks."""
+    return F.array_compact(F.array(*[F.when(rule.is_broken(), rule_id) for rule_id, rule in rules.items()]))
+
+
 def _compile(rows: DataFrame, rule: Rule) -> Column:
     if not (rule.condition or "").strip():
         raise ValueError("the rule has no condition")
-    is_tested, holds = F.expr((rule.row_filter or "").strip() or "true"), F.expr(rule.condition)
     # As filters they must be boolean, and can hold no aggregate or window.
-    rows.where(is_tested).where(holds)
-    # The condition is evaluated only where the filter holds, so a filter can guard a division or a cast.
-    return F.array(F.count_if(is_tested), F.count_if(F.when(is_tested, ~holds)))
+    rows.where(rule.applies()).where(rule.condition)
+    return F.array(F.count_if(rule.applies()), F.count_if(rule.is_broken()))
 
 
 def _evaluate(rows: DataFrame, compiled: dict[Hashable, Column]) -> dict[Hashable, Tally]:

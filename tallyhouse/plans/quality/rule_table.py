@@ -6,29 +6,36 @@ can therefore read what the job can.
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import row_as_json
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.tiers import first_match
 from tallyhouse.operators import loads
-from tallyhouse.operators.row_rules import SPARK_ERRORS, Rule, Tally, tally_rules
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.row_rules import SPARK_ERRORS, Rule, Tally, broken_rules, tally_rules
+from tallyhouse.plans.quality.validation import ValidationFailed
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.warehouse import AUDIT_COLUMNS, Warehouse
 
-RULES, RESULTS = "validation_rules", "validation_rule_results"
+RULES, RESULTS, EVIDENCE = "validation_rules", "validation_rule_results", "validation_rule_evidence"
+# A rule is retired by a false is_active. The other two flags take effect if they are true.
 RULE_SPEC = TableSpec(
-    "rule_id int, table_name string, row_filter string, condition string, is_active boolean", required=("rule_id",)
+    """rule_id int, table_name string, row_filter string, condition string, is_active boolean,
+    keeps_evidence boolean, stop_on_error boolean""",
+    required=("rule_id",),
 )
 _TALLIES = "rule_id int, table_name string, tested_rows bigint, failures bigint, error_message string"
 
 
 def store_rules(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
-    """Add rules, or replace those with the same id, and return all stored ones. Only a false ``is_active`` retires."""
+    """Add rules, or replace those with the same id, and return all stored ones."""
     if repeated := rules.groupBy("rule_id").count().where(F.col("count") > 1).first():
         raise ValueError(f"rule {repeated.rule_id} is given {repeated['count']} times")
     loads.merge(warehouse.table(RULES, RULE_SPEC), warehouse.stamp(rules, RULES), ["rule_id"])
@@ -39,13 +46,13 @@ def validate(feeds: Feeds, warehouse: Warehouse, day: date) -> DataFrame:
     """Run the active rules, append their outcomes under the next validation id, and return those as stored.
 
     The outcome is ERROR for a rule that can't be evaluated or tests no row, FAIL with failures, and else SUCCESS.
+    The rows that break a rule that ``keeps_evidence`` are stored as JSON. If a rule is set to ``stop_on_error`` and
+    doesn't succeed, this raises once everything is stored.
     """
-    by_table = defaultdict(dict)
-    for rule in warehouse.read(RULES).where(F.coalesce("is_active", F.lit(True))).collect():
-        by_table[rule.table_name][rule.rule_id] = Rule(rule.condition, rule.row_filter)
+    active = {rule.rule_id: rule for rule in warehouse.read(RULES).collect() if rule.is_active is not False}
     tallies = [
         (rule_id, name, *tally)
-        for name, rules in by_table.items()
+        for name, rules in _by_table(active.values()).items()
         for rule_id, tally in _tally_table(feeds, name, rules).items()
     ]
 
@@ -60,7 +67,33 @@ def validate(feeds: Feeds, warehouse: Warehouse, day: date) -> DataFrame:
         }
     )
     loads.append(results, warehouse.stamp(outcomes, RESULTS))
-    return results.read([day.isoformat()]).where(F.col("validation_id") == validation_id).drop(*AUDIT_COLUMNS)
+
+    failed = [active[rule_id] for rule_id, _, _, failures, _ in tallies if failures]
+    if kept := [rule for rule in failed if rule.keeps_evidence]:
+        evidence = _evidence(feeds, kept).withColumn("validation_id", F.lit(validation_id))
+        loads.append(warehouse.table(EVIDENCE), warehouse.stamp(evidence, EVIDENCE))
+    stored = results.read([day.isoformat()]).where(F.col("validation_id") == validation_id).drop(*AUDIT_COLUMNS)
+    stops = F.col("rule_id").isin([rule.rule_id for rule in active.values() if rule.stop_on_error])
+    if first := stored.where(stops & (F.col("outcome") != "SUCCESS")).orderBy("rule_id").first():
+        raise ValidationFailed(f"rule {first.rule_id} ended in {first.outcome} (validation {validation_id})")
+    return stored
+
+
+def _by_table(configured: Iterable[Row]) -> dict[str | None, dict[int, Rule]]:
+    by_table = defaultdict(dict)
+    for rule in configured:
+        by_table[rule.table_name][rule.rule_id] = Rule(rule.condition, rule.row_filter)
+    return by_table
+
+
+def _evidence(feeds: Feeds, configured: Iterable[Row]) -> DataFrame:
+    """One row per rule and row that breaks it, from one more scan of each table."""
+
+    def offenders(name: str, rules: dict[int, Rule]) -> DataFrame:
+        rows = feeds.as_delivered(name).where(F.size(broken_rules(rules)) > 0)
+        return rows.select(F.explode(broken_rules(rules)).alias("rule_id"), row_as_json().alias("failing_row"))
+
+    return union_all(offenders(*table) for table in _by_table(configured).items())
 
 
 def _tally_table(feeds: Feeds, name: str | None, rules: dict[int, Rule]) -> dict[int, Tally]:

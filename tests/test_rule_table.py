@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.operators.row_rules import Rule, Tally, tally_rules
 from tallyhouse.plans.quality import jobs, rule_table
+from tallyhouse.plans.quality.validation import ValidationFailed
 from tests.making import frame, payment, rows_of, source_folder
 
 
@@ -64,6 +65,17 @@ def test_a_new_rule_is_a_new_row_and_every_run_is_kept(spark, tmp_path, warehous
     assert rows_of(runs) == [(1, "2025-06-25", 5), (2, "2025-06-26", 2)]
 
 
+def test_a_rule_can_keep_its_failing_rows_and_stop_the_job_once_all_is_stored(spark, tmp_path, warehouse, define):
+    spark.range(4).write.parquet(str(tmp_path / "budgets.parquet"))
+    keeping = {"table_name": "budgets", "keeps_evidence": True}
+    define(rule(1, "id > 0", **keeping), rule(2, "id > 1", stop_on_error=True, **keeping), rule(3, "false", "budgets"))
+    with pytest.raises(ValidationFailed, match="rule 2 ended in FAIL"):
+        jobs.rule_table_validation(spark, str(tmp_path), warehouse.folder)
+    assert rows_of(warehouse.read(rule_table.RESULTS), "rule_id", "failures") == [(1, 1), (2, 2), (3, 4)]
+    evidence = rows_of(warehouse.read(rule_table.EVIDENCE), "rule_id", "failing_row")
+    assert evidence == [(1, '{"id":0}'), (2, '{"id":0}'), (2, '{"id":1}')]
+
+
 def test_a_rule_id_that_is_given_twice_is_refused(warehouse, define):
     with pytest.raises(ValueError, match="rule 1 is given 2 times"):
         define(rule(1, "true"), rule(1, "false"))
