@@ -14,7 +14,6 @@ from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators import intervals
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import having_key
 from tallyhouse.operators.sweeps import Running, sweep
 from tallyhouse.plans.monitoring.capacity import NOTICEABLE_MS, on_warehouses
@@ -70,13 +69,12 @@ def scaling_events(statements: DataFrame, suspend_after_seconds: int) -> DataFra
     """Each RESUME and SUSPEND of a warehouse, and each SCALE_UP or SCALE_DOWN between one statement and the next.
 
     Statements of an unknown size tell nothing about resizing, and of those that start together the largest counts.
-    A scale-up has the reason QUERY_QUEUED if the warehouse was overloaded at the start before it.
+    A suspension has the reason IDLE, and a scale-up QUERY_QUEUED if the start before it found the warehouse overloaded.
     """
-    sessions = busy_sessions(statements, suspend_after_seconds)
-    switched = [
-        sessions.select("warehouse_name", F.col(time).alias("event_time"), F.lit(name).alias("event_name"))
-        for name, time in (("RESUME", "resumed_at"), ("SUSPEND", "suspended_at"))
-    ]
+    switches = "stack(2, resumed_at, 'RESUME', NULL, suspended_at, 'SUSPEND', 'IDLE')"
+    switched = busy_sessions(statements, suspend_after_seconds).selectExpr(
+        "warehouse_name", f"{switches} AS (event_time, event_name, event_reason)"
+    )
     size = first_match({credits: F.col("warehouse_size") == name for name, credits in CREDITS_PER_HOUR.items()})
     starts = _warehouse_runs(statements).where(size.isNotNull()).groupBy("warehouse_name", "start").agg(
         F.max(size).alias("size"), F.bool_or(F.col("queued_overload_time") > 0).alias("queued")
@@ -89,7 +87,7 @@ def scaling_events(statements: DataFrame, suspend_after_seconds: int) -> DataFra
         F.when(growth > 0, "SCALE_UP").otherwise("SCALE_DOWN").alias("event_name"),
         F.when((growth > 0) & F.col("previous.queued"), "QUERY_QUEUED").alias("event_reason"),
     )
-    return union_all([*switched, resized])
+    return switched.unionByName(resized)
 
 
 def hourly_concurrency(statements: DataFrame) -> DataFrame:

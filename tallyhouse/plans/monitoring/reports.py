@@ -307,11 +307,18 @@ def warehouse_suspend_trade_off(
     return occupancy.suspend_trade_off(_log(spark, source_dir), choices)
 
 
+def warehouse_scaling_events(
+    spark: SparkSession, source_dir: str, suspend_after_seconds: int = occupancy.SUSPEND_AFTER_SECONDS
+) -> DataFrame:
+    """Each time that a warehouse resumed, suspended or was resized, as the statement log shows it, with the reason."""
+    return occupancy.scaling_events(_log(spark, source_dir), suspend_after_seconds)
+
+
 def warehouse_scaling_daily(
     spark: SparkSession, source_dir: str, suspend_after_seconds: int = occupancy.SUSPEND_AFTER_SECONDS
 ) -> DataFrame:
     """Daily resizing, suspending and resuming of each warehouse, as the statement log shows them."""
-    return capacity.daily_scaling(occupancy.scaling_events(_log(spark, source_dir), suspend_after_seconds))
+    return capacity.daily_scaling(warehouse_scaling_events(spark, source_dir, suspend_after_seconds))
 
 
 def blocked_statements(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,17 +1,6 @@
--- reads: warehouse_busy_sessions
-WITH sizes AS (
-    SELECT warehouse_name, start_time, bool_or(queued_overload_time > 0) AS queued,
-           max(list_position(['X-Small', 'Small', 'Medium', 'Large', 'X-Large', '2X-Large', '3X-Large', '4X-Large'],
-                             warehouse_size)) AS size
-    FROM query_history WHERE warehouse_name IS NOT NULL GROUP BY ALL HAVING size > 0
-), events AS (
-    SELECT warehouse_name, start_time AS event_time, size - lag(size) OVER log AS growth, lag(queued) OVER log AS queued
-    FROM sizes WINDOW log AS (PARTITION BY warehouse_name ORDER BY start_time)
-    UNION ALL BY NAME SELECT warehouse_name, resumed_at AS event_time, true AS resumes FROM warehouse_busy_sessions
-    UNION ALL BY NAME SELECT warehouse_name, suspended_at AS event_time, false AS resumes FROM warehouse_busy_sessions
-)
-SELECT warehouse_name, event_time::DATE AS event_date, count(*) FILTER (growth > 0) AS scale_up_events,
-       count(*) FILTER (growth < 0) AS scale_down_events, count(*) FILTER (NOT resumes) AS suspend_events,
-       count(*) FILTER (resumes) AS resume_events, count(*) FILTER (growth > 0 AND queued) AS caused_by_queues
-FROM events WHERE growth <> 0 OR resumes IS NOT NULL
-GROUP BY 1, 2
+-- reads: warehouse_scaling_events
+SELECT warehouse_name, event_time::DATE AS event_date, count(*) FILTER (event_name = 'SCALE_UP') AS scale_up_events,
+       count(*) FILTER (event_name = 'SCALE_DOWN') AS scale_down_events,
+       count(*) FILTER (event_name = 'SUSPEND') AS suspend_events, count(*) FILTER (event_name = 'RESUME') AS resume_events,
+       count(*) FILTER (event_reason = 'QUERY_QUEUED') AS caused_by_queues
+FROM warehouse_scaling_events GROUP BY 1, 2

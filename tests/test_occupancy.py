@@ -54,7 +54,7 @@ def test_resizing_is_read_from_the_sizes_of_successive_statements():
         ("2025-06-25 10:20:00", "SCALE_UP", "QUERY_QUEUED"),
         ("2025-06-25 10:30:00", "SCALE_UP", None),
         ("2025-06-25 10:40:00", "SCALE_DOWN", None),
-        ("2025-06-25 10:51:00", "SUSPEND", None),
+        ("2025-06-25 10:51:00", "SUSPEND", "IDLE"),
     ]
 
 
