@@ -63,7 +63,7 @@ def sort_events(batch: DataFrame, batch_number: int, warehouse: Warehouse, delay
 
     The latest logged date is published with the log, which is written last. So a replay judges as the first try did.
     """
-    log = warehouse.table(EVENT_LOG, partition_by=F.year("event_date"))
+    log = warehouse.table(EVENT_LOG)
     with loads.cached(batch):
         arrived = batch.where(~F.col("unseen"))
         # The latest current event of a delivery is either logged, or no later than one that was.
