@@ -21,6 +21,7 @@ from tallyhouse.sources.tables import Table
 
 SchemaPolicy = Literal["fail", "append_new_columns"]
 REFUSE, WIDEN = get_args(SchemaPolicy)
+Origin = DataFrame | list[str] | None
 _DRIFT_COLUMNS = "column_name string, change string, old_type string, new_type string, policy string, accepted boolean"
 
 
@@ -97,7 +98,7 @@ def merge(
     key: Sequence[str],
     update: Sequence[str] | None = None,
     policy: SchemaPolicy = REFUSE,
-    origin: DataFrame | None = None,
+    origin: Origin = None,
 ) -> None:
     """Upsert a batch whose keys are unique and not null.
 
@@ -105,7 +106,7 @@ def merge(
     that is new to the table. Other stored rows stay as they are. See ``touched_partitions`` for ``origin``.
     """
     if not table.exists():
-        return table.append(batch)
+        return table.replace(batch, origin if isinstance(origin, list) else ())
     with touched_partitions(table, conform(table, batch, policy), origin) as (batch, partitions):
         stored = table.read(partitions)
         old = stored.withColumn("_stored", F.lit(True)).alias("old")
@@ -121,7 +122,7 @@ def merge(
 
 
 def delete_insert(
-    table: Table, batch: DataFrame, key: Sequence[str], policy: SchemaPolicy = REFUSE, origin: DataFrame | None = None
+    table: Table, batch: DataFrame, key: Sequence[str], policy: SchemaPolicy = REFUSE, origin: Origin = None
 ) -> None:
     """Replace all stored rows of each key in the batch by the batch's rows. A key may have many rows."""
     if not table.exists():
@@ -169,16 +170,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def touched_partitions(
-    table: Table, batch: DataFrame, origin: DataFrame | None = None
-) -> Iterator[tuple[DataFrame, list[str]]]:
+def touched_partitions(table: Table, batch: DataFrame, origin: Origin = None) -> Iterator[tuple[DataFrame, list[str]]]:
     """The batch and the partitions of the table that it falls into.
 
     Finding them evaluates the batch, which is therefore cached. A large batch is spared both if an ``origin`` is
-    given: rows that are cheap to scan and fall into the same partitions.
+    given: rows that are cheap to scan and fall into the same partitions, or the labels of all that it may touch.
     """
-    if origin is not None or table.partition_by is None:
+    if isinstance(origin, list):
+        yield batch, origin
+    elif origin is not None or table.partition_by is None:
         yield batch, table.partitions_of(batch if origin is None else origin)
-        return
-    with cached(batch):
-        yield batch, table.partitions_of(batch)
+    else:
+        with cached(batch):
+            yield batch, table.partitions_of(batch)

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import days_before
 from tallyhouse.operators import loads
 from tallyhouse.plans.o2c import reconciliation, staging
 from tallyhouse.plans.o2c.events import EVENT_KEY, document_events
+from tallyhouse.session import changed_settings
 from tallyhouse.settings import BUSINESS_DATE, RELOAD_DAYS
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,8 +35,12 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     batch = warehouse.stamp_created(batch, MERGED_MART)
     half_year = F.concat_ws("-", F.year("order_date"), F.ceil(F.month("order_date") / 6))
     table = warehouse.table(MERGED_MART, partition_by=half_year)
-    orders = staging.conform_orders(feeds["sales_orders"], staging.history_start(as_of))
-    loads.merge(table, batch, ["reconciliation_key"], update=batch.drop(*_FIXED_AT_INSERT).columns, origin=orders)
+    first = staging.history_start(as_of)
+    calendar = {f"{year}-{half}" for year in range(first.year, as_of.year + 1) for half in (1, 2)}
+    staged = sorted(label for label in calendar.union(table.partitions()) if label >= _half_year(first))
+    # The surrogate key stands for these three, of which the batch is already partitioned by the first.
+    with changed_settings(feeds.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        loads.merge(table, batch, reconciliation.MART_KEY, batch.drop(*_FIXED_AT_INSERT).columns, origin=staged)
     return table.read()
 
 
@@ -100,3 +105,7 @@ def reload_orders(
         orders = feeds["sales_orders"].where(F.col("source_system") == reload_source)
         loads.delete_insert(table, staged(orders), ["order_key"], origin=orders)
     return table.read()
+
+
+def _half_year(day: date) -> str:
+    return f"{day.year}-{1 if day.month <= 6 else 2}"

@@ -72,7 +72,7 @@ class Table:
         return self.version().notes if self.exists() else {}
 
     def partitions(self) -> list[str]:
-        return sorted(self.version().folders)
+        return sorted(self.version().folders) if self.exists() else []
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels under which these rows belong."""
