@@ -14,7 +14,6 @@ from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators import intervals
-from tallyhouse.operators.joins import having_key
 from tallyhouse.operators.sweeps import Running, sweep
 from tallyhouse.plans.monitoring.capacity import NOTICEABLE_MS, on_warehouses
 from tallyhouse.plans.monitoring.cost import CREDITS_PER_HOUR
@@ -118,8 +117,7 @@ def lock_holders(statements: DataFrame) -> DataFrame:
         evaluated_once(ascii_lower(F.substring_index(changed_table(), ".", -2))).alias("target_table"),
     )
     relevant = materialize(named.where(waited | F.col("target_table").isNotNull()), "writers")
-    waits = relevant.where(waited)
-    writers = having_key(relevant, waits.select("target_table").dropna())
+    waits, writers = relevant.where(waited), relevant.dropna(subset=["target_table"])
     rivals = intervals.longest_overlaps(writers, ["target_table"], "statement", wanted=waited)
     return waits.join(rivals, "statement", "left").select(
         "statement.query_id",
