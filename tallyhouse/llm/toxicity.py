@@ -153,9 +153,10 @@ def _kinds(features: _Features, chosen: np.ndarray, spellings: pa.Array, count:
     for cluster in sorted(range(count), key=lambda number: -np.sum(cluster_of == number)):
         members = cluster_of == cluster
         used, frequencies = tally(features.columns[members[features.rows]])
-        # The beginnings of a word are as frequent as it is, so only the longest of a family is named.
+        typicality = frequencies**2 / np.bincount(features.columns)[used]
+        # The beginnings of a word are about as typical as it is, so only the best of a family is named.
         spelled, families = spellings.take(used).to_pylist(), {}
-        for _, spelling, term in sorted(zip(frequencies, spelled, used), reverse=True):
+        for _, spelling, term in sorted(zip(typicality, spelled, used), reverse=True):
             families.setdefault(spelling[: _STEM_LENGTHS[0]], term)
         yield members, pa.array(list(families.values())[:_KEYWORDS], pa.int64())
 
