@@ -52,7 +52,8 @@ def join_children(
     is copied once per salt, and each child meets one copy.
     """
     if crowded is None:
-        return parents.join(children, key, "left")
+        # Dropping their copies has left the parents partitioned and sorted by key, so a broadcast would only add a job.
+        return parents.join(children.hint("merge"), key, "left")
     salts = F.coalesce("salts", F.lit(1))
     copies = lookup(parents, crowded, [key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     spread = lookup(children, crowded, [key]).withColumn("_salt", F.pmod(F.xxhash64(*child_ids), salts)).drop("salts")

@@ -7,6 +7,15 @@ from tallyhouse.functions.columns import ColumnOrName
 
 ROWS_PER_TASK = 500_000
 _SAMPLED_ROWS_PER_TASK = 100
+# Hardly any row with an id of its own is stored in fewer bytes than this.
+_SMALLEST_ROW_BYTES = 16
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is too small to crowd a task. The files' sizes tell, so no job runs."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return stored_bytes <= ROWS_PER_TASK * _SMALLEST_ROW_BYTES
 
 
 def sample_per_task(rows: DataFrame, row_id: ColumnOrName, count: int) -> DataFrame:

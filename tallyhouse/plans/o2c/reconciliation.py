@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import MONEY, or_zero
 from tallyhouse.functions.payments import cycle_rating, days_past_due, delinquency_bucket, payment_timing
 from tallyhouse.functions.tiers import first_match
 from tallyhouse.operators.joins import join_children
-from tallyhouse.operators.skew import crowded_keys
+from tallyhouse.operators.skew import crowded_keys, fits_one_task
 from tallyhouse.plans.customers.master import CUSTOMER_ATTRIBUTES
 from tallyhouse.plans.o2c import staging
 from tallyhouse.sources.feeds import Feeds
@@ -157,6 +157,8 @@ def _crowded_parents(invoices: DataFrame, payments: DataFrame) -> tuple[DataFram
 
     They are stored, so that Spark knows their size when it decides whether to broadcast them.
     """
+    if fits_one_task(invoices) and fits_one_task(payments):
+        return None, None
     busy_invoices = crowded_keys(payments, "invoice_key", "payment_key")
     busy_orders = crowded_keys(invoices, "order_key", "invoice_key")
     if busy_invoices.union(busy_orders).isEmpty():

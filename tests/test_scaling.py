@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
-from tallyhouse.operators.skew import crowded_keys
+from tallyhouse.operators.skew import crowded_keys, fits_one_task
 from tallyhouse.plans.assets.reports import latest_holdings
 from tallyhouse.plans.monitoring.reports import model_regressions, warehouse_cost_daily
 from tallyhouse.plans.o2c import staging
@@ -95,3 +95,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, configure,
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(report(spark, small_dir))
     assert pushed in plan and unread not in plan
+
+
+def test_only_sources_that_are_known_to_be_small_are_spared_the_search_for_crowded_keys(spark, tmp_path, shrink_tasks):
+    feeds = source_folder(tmp_path, invoices=[invoice("i", "a")])
+    staged = staging.stage_invoices(feeds["invoices"], feeds["reference_data"], SINCE)
+    assert fits_one_task(staged)
+    assert not fits_one_task(staged.join(spark.range(10**9).toDF("invoice_line"), "invoice_line"))
+    assert not fits_one_task(spark.createDataFrame([(1,)], "of_unknown_size int"))
+    shrink_tasks(10)
+    assert not fits_one_task(staged)
