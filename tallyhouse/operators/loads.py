@@ -36,6 +36,26 @@ def date_partitions(column: str, daily_from: date | None = None) -> Column:
     return F.when(day >= daily_from, day).otherwise(F.least(F.last_day(day), F.lit(days_before(daily_from, 1))))
 
 
+def aging_partitions(column: str, live_from: date) -> Column:
+    """Three partitions: the days before ``live_from``, the rest of that year, which expires next, and all later days.
+
+    A load that rewrites all live rows anyway then writes few, large files, and sheds each day once it has expired.
+    Labels are as in ``date_partitions``.
+    """
+    expired, expiring, live = days_before(live_from, 1).isoformat(), *live_partitions(live_from)
+    return first_match({last: F.col(column) <= F.lit(last).cast("date") for last in (expired, expiring)}, live)
+
+
+def live_partitions(live_from: date) -> tuple[str, str]:
+    """The labels that ``aging_partitions`` gives to the days from ``live_from`` on."""
+    return date(live_from.year, 12, 31).isoformat(), date.max.isoformat()
+
+
+def partitions_since(table: Table, day: date) -> list[str]:
+    """Those of a table's date or aging partitions that may hold ``day`` or a later one."""
+    return [label for label in table.partitions() if label >= day.isoformat()]
+
+
 def drift_report(table: Table) -> Table:
     """Where the column changes of the batches offered to a table are recorded."""
     return Table(table.spark, f"{table.path}_schema_drift")
@@ -137,7 +157,7 @@ def reload_window(
     """``delete_insert`` among the rows dated ``since`` or later, in a table with ``date_partitions`` on ``column``."""
     if not table.exists():
         return table.append(batch)
-    partitions = [label for label in table.partitions() if label >= since.isoformat()]
+    partitions = partitions_since(table, since)
     with cached(conform(table, batch, policy)) as batch:
         kept = lacking_key(table.read(partitions), batch.select(*key), F.col(column) >= since)
         table.replace(union_all([batch, kept]), partitions)

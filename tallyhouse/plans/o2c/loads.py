@@ -28,16 +28,14 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     """Upsert the reconciliation mart by surrogate key.
 
     Nothing is deleted: once an invoice is paid, its earlier NOT_PAID row stays beside the new one, with the last run
-    that saw it in ``load_run_id``. Open items of every staged month age with each run, so the table is partitioned
-    coarsely, by half-year of the order. The half-years before the staged history are neither read nor rewritten.
+    that saw it in ``load_run_id``. Open items of every staged month age with each run, so the whole staged history is
+    rewritten. Orders that have left it lie in partitions of their own, which later runs neither read nor rewrite.
     """
     batch = reconciliation.keyed_for_merge(reconciliation.reconcile_feeds(feeds, as_of))
     batch = warehouse.stamp_created(batch, MERGED_MART)
-    half_year = F.concat_ws("-", F.year("order_date"), F.ceil(F.month("order_date") / 6))
-    table = warehouse.table(MERGED_MART, partition_by=half_year)
     first = staging.history_start(as_of)
-    calendar = {f"{year}-{half}" for year in range(first.year, as_of.year + 1) for half in (1, 2)}
-    staged = sorted(label for label in calendar.union(table.partitions()) if label >= _half_year(first))
+    table = warehouse.table(MERGED_MART, partition_by=loads.aging_partitions("order_date", first))
+    staged = sorted({*loads.partitions_since(table, first), *loads.live_partitions(first)})
     # The surrogate key stands for these three, of which the batch is already partitioned by the first.
     with changed_settings(feeds.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
         loads.merge(table, batch, reconciliation.MART_KEY, batch.drop(*_FIXED_AT_INSERT).columns, origin=staged)
@@ -105,7 +103,3 @@ def reload_orders(
         orders = feeds["sales_orders"].where(F.col("source_system") == reload_source)
         loads.delete_insert(table, staged(orders), ["order_key"], origin=orders)
     return table.read()
-
-
-def _half_year(day: date) -> str:
-    return f"{day.year}-{1 if day.month <= 6 else 2}"

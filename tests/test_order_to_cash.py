@@ -128,6 +128,23 @@ def test_the_merge_leaves_the_files_of_orders_before_the_staged_history_alone(tm
     assert len(before.intersection(mart.inputFiles())) == 1
 
 
+def test_an_order_that_has_just_left_the_staged_history_is_moved_once(tmp_path, warehouse):
+    feeds = source_folder(tmp_path, sales_orders=[order("left", "2023-06-24"), order("first", "2023-06-26")])
+    loads.merge_reconciliation(feeds, warehouse, date(2025, 6, 24))
+    moved = set(loads.merge_reconciliation(feeds, warehouse.for_run(Run("second")), date(2025, 6, 25)).inputFiles())
+    mart = loads.merge_reconciliation(feeds, warehouse.for_run(Run("third")))
+    assert rows_of(mart, "order_key", "load_run_id") == [("S|first|1", "third"), ("S|left|1", "first")]
+    assert len(moved.intersection(mart.inputFiles())) == 1
+
+
+def test_a_merge_for_an_earlier_day_finds_the_orders_that_had_left_the_staged_history(tmp_path, warehouse):
+    days = {"a": "2022-12-31", "b": "2023-01-01", "c": "2023-12-31", "d": "2031-01-01"}
+    feeds = source_folder(tmp_path, sales_orders=[order(name, day) for name, day in days.items()])
+    for number, as_of in enumerate([date(2024, 6, 1), date(2025, 6, 26), date(2026, 1, 1), date(2024, 12, 31)]):
+        mart = loads.merge_reconciliation(feeds, warehouse.for_run(Run(f"run {number}")), as_of)
+    assert rows_of(mart, "order_key", "created_run", "load_run_id") == [(f"S|{n}|1", "run 0", "run 3") for n in days]
+
+
 def test_an_invoice_with_several_uncleared_payments_ages_once(spark, tmp_path):
     receipts = [payment(number, "i", amount="30", cleared_flag=False) for number in "12"]
     feeds = source_folder(tmp_path, sales_orders=[order("a")], invoices=[invoice("i", "a")], payments=receipts)
