@@ -2,7 +2,8 @@
 
 A task cuts a batch of texts into words and encodes each distinct word once. The symbols of all those words lie in one
 flat array. Each pass merges the lowest-ranked pair of every word, and looks up only the pairs that the merges have
-made, by binary search over the sorted pair keys. Nothing is shuffled.
+made, by binary search over the sorted pair keys. A word is first cut wherever no merge can join its bytes, so a very
+long one is not rescanned for each of its ranks. Nothing is shuffled.
 """
 
 import json
@@ -72,13 +73,18 @@ def round_trip(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each id's bytes, each byte's id, and the merges: sorted pair keys, their ranks, and the id made by each rank."""
+    """Each id's bytes, each byte's id, and the merges: sorted pair keys, their ranks, and the id made by each rank.
+
+    ``joinable`` tells of two bytes whether any merge has a left part that ends with one and a right part that begins
+    with the other.
+    """
 
     spellings: pa.BinaryArray
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
     special_ids: dict[bytes, int]
 
     @classmethod
@@ -99,7 +105,8 @@ class Vocabulary:
         made_at[merged] = ranks
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise ValueError("a merge ranks before one that makes its parts, so equal pairs can't merge together")
-        keys = _pair_key(left, right)
+        keys, joinable = _pair_key(left, right), np.zeros((256, 256), bool)
+        joinable[[byte_of[a[-1]] for a, _ in pairs], [byte_of[b[0]] for _, b in pairs]] = True
         order = np.argsort(keys)
         return cls(
             spellings=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)]),
@@ -107,6 +114,7 @@ class Vocabulary:
             pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
             pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
             merged_ids=merged.copy(),
+            joinable=joinable,
             special_ids=special_ids,
         )
 
@@ -135,13 +143,16 @@ class Vocabulary:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         data, bounds = flat_bytes(words)
-        symbols, wanted = self.byte_ids[np.frombuffer(data, np.uint8)], np.ones(len(data), bool)
+        codes, wanted, opens_piece = np.frombuffer(data, np.uint8), np.ones(len(data), bool), np.ones(len(data), bool)
+        opens_piece[1:] = ~self.joinable[codes[:-1], codes[1:]]
+        opens_piece[bounds[:-1]] = True
+        symbols, piece_of = self.byte_ids[codes], np.cumsum(opens_piece, dtype=np.int32) - 1
         is_special = pc.is_in(words, pa.array(list(self.special_ids), pa.binary()))
         for word in pc.indices_nonzero(is_special).to_pylist():
             symbols[bounds[word]] = self.special_ids[words[word].as_py()]
             wanted[bounds[word] + 1 : bounds[word + 1]] = False
-        symbols, word_of = self._merge(symbols[wanted], owners(bounds).astype(np.int32)[wanted])
-        return list_array(symbols, run_bounds(word_of))
+        symbols, piece_of = self._merge(symbols[wanted], piece_of[wanted])
+        return list_array(symbols, run_bounds(owners(bounds)[opens_piece][piece_of]))
 
     def _merge(self, symbols: np.ndarray, word_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no word has a ranked pair. A word leaves the working arrays as soon as it is finished."""

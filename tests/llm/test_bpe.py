@@ -1,3 +1,6 @@
+import random
+import string
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -27,6 +30,12 @@ def test_ids_equal_those_of_the_tokenizers_library(vocabulary, library, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_letters, string.digits, "ACGT", "中文字éя"])
+def test_one_unbroken_word_is_encoded_as_in_the_library(vocabulary, library, alphabet):
+    word = "".join(random.Random(1).choices(alphabet, k=50_000))
+    assert vocabulary.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
+
+
 def test_odd_texts_are_encoded_whole_and_come_back(odd_docs, vocabulary, library):
     rows = sorted(decode(encode(odd_docs, vocabulary), vocabulary).collect())
     assert [row.ids for row in rows] == [library.encode(text or "").ids for text in ODD_TEXTS]
