@@ -1,4 +1,6 @@
+import math
 import random
+import string
 from itertools import pairwise, product
 
 import numpy as np
@@ -15,6 +17,39 @@ def junk(rng: random.Random, n_lines: int = 6) -> str:
     return prose(rng, n_lines).upper().replace(" ", rng.choice([" | ", "$$ "]))
 
 
+def filled_lines(text: str) -> list[str]:
+    return [trimmed for line in text.split("\n") if (trimmed := line.strip(string.whitespace))]
+
+
+def plain_features(line: str, lines: list[str]) -> list[float]:
+    kinds = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+<=>@^_~", "|/\\[]{}", string.whitespace)
+    size, words = len(line.encode()), line.encode().lower().split()
+    return [
+        *(math.sqrt(sum(letter in kind for letter in line) / size) for kind in kinds),
+        math.log(len(words)),
+        1 / len(words),
+        math.log(size / len(words)),
+        sum(len(word) <= 3 for word in words) / len(words),
+        sum(a == b for a, b in pairwise(words)) / len(words),
+        len(set(words)) / len(words),
+        math.log(lines.count(line)),
+        line[0].isupper(),
+        line[-1] in '.!?"',
+    ]
+
+
+def plain_chances(features: np.ndarray, weights: np.ndarray, agreement: float) -> dict[tuple[int, ...], float]:
+    """The probability of every labelling of one chain of lines with these standardised features."""
+    padded = [features[0], *features, features[-1]]
+    odds = [2 + weights @ [1, *own, *before, *after] for before, own, after in zip(padded, padded[1:], padded[2:])]
+    potentials = {
+        labels: np.dot(labels, odds) + agreement * sum(a == b for a, b in pairwise(labels))
+        for labels in product([0, 1], repeat=len(odds))
+    }
+    total = np.logaddexp.reduce(list(potentials.values()))
+    return {labels: math.exp(potential - total) for labels, potential in potentials.items()}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(4)
@@ -35,6 +70,38 @@ def test_forward_backward_equals_summing_over_all_labellings(agreement):
     assert log_partition == pytest.approx(np.log(weights.sum()))
 
 
+def test_scores_equal_plain_features_summed_over_all_labellings(spark, model):
+    rng = random.Random(8)
+    texts = [f"{prose(rng, 3)}\n{junk(rng, 3)}", "É 12 go go Go!\n\n\t[a|b] ~x\r\nÉ 12 go go Go!\n中文?", "x", prose(rng, 2)]
+    for text, scored in zip(texts, sorted(score_quality(documents(spark, texts), model).collect()), strict=True):
+        lines = filled_lines(text)
+        features = (np.array([plain_features(line, lines) for line in lines]) - model.centre) / model.scale
+        chances = plain_chances(features, model.weights, model.agreement)
+        good = sum(np.array(labels) * chance for labels, chance in chances.items())
+        assert scored.score == pytest.approx(np.average(good, weights=list(map(len, lines))))
+
+
+def test_training_reaches_the_minimum_of_the_plain_penalised_loss(spark):
+    rng = random.Random(9)
+    texts, good = [prose(rng, 2), junk(rng, 3), prose(rng, 1)], [1, 0, 1]
+    docs = documents(spark, texts)
+    fitted = fit_line_model(docs, spark.createDataFrame(list(enumerate(good)), LABELS))
+
+    # Three short documents are spliced into one chain, in the order of their hashes.
+    order = [row.doc_id for row in docs.selectExpr("doc_id", "xxhash64(0L, doc_id) lot").orderBy("lot").collect()]
+    chain = [(line, number) for number in order for line in filled_lines(texts[number])]
+    features = np.array([plain_features(line, filled_lines(texts[number])) for line, number in chain])
+    features = (features - features.mean(axis=0)) / np.sqrt(features.var(axis=0) + 0.01)
+    labels = tuple(good[number] for _, number in chain)
+
+    def loss(point: np.ndarray) -> float:
+        return point @ point / 2 - math.log(plain_chances(features, point[:-1], point[-1])[labels])
+
+    found = np.append(fitted.weights, fitted.agreement)
+    slopes = [(loss(found + step) - loss(found - step)) / 2e-5 for step in 1e-5 * np.eye(len(found))]
+    assert np.abs(slopes).max() < 0.01 and loss(found) < loss(0 * found) / 2
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     rng = random.Random(6)
     docs = documents(spark, [prose(rng) if number % 2 else junk(rng) for number in range(40)])
