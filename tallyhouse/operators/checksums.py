@@ -28,8 +28,9 @@ def differing_keys(
     """One row per key that isn't held equally often and with equal ``compared`` columns. Null equals only null.
 
     ``left_rows`` and ``right_rows`` count the key's rows. ``left`` and ``right`` are structs of the compared columns,
-    null for a side that lacks the key; of several rows the greatest stands for them. ``changed_columns`` names, in
-    order, those in which the two differ, and is empty if one is absent. Both sides should be cheap to scan again.
+    null for a side that lacks the key. Of several rows, one that the other side has less often stands for them, and
+    then the greatest. ``changed_columns`` names, in order, those in which the two differ, and is empty if one is
+    absent. Both sides should be cheap to scan again.
     """
     left, right = (side.select(*key, *compared) for side in (left, right))
     for bits in bucket_bits:
@@ -39,10 +40,17 @@ def differing_keys(
             break
         left, right = (side.join(suspects, _bucket(key, bits) == F.col("_bucket"), "semi") for side in (left, right))
 
-    on_side = {side: F.col("_side") == side for side in _SIDES}
-    paired = _both(left, right).groupBy(*key).agg(
-        *[F.count_if(rows).alias(f"{side}_rows") for side, rows in on_side.items()],
-        *[F.max(F.when(rows, F.struct(*compared))).alias(side) for side, rows in on_side.items()],
+    def standing_for(side: str, other: str) -> Column:
+        own, values = F.col(f"{side}_rows"), F.struct(*compared)
+        return F.max_by(values, F.when(own > 0, F.struct(own > F.col(f"{other}_rows"), values))).alias(side)
+
+    variants = _both(left, right).groupBy(*key, *compared).agg(
+        *[F.count_if(F.col("_side") == side).alias(f"{side}_rows") for side in _SIDES]
+    )
+    paired = variants.groupBy(*key).agg(
+        *[F.sum(f"{side}_rows").alias(f"{side}_rows") for side in _SIDES],
+        standing_for("left", "right"),
+        standing_for("right", "left"),
     )
     in_both = (F.col("left_rows") > 0) & (F.col("right_rows") > 0)
     changes = [F.when(in_both & ~paired.left[name].eqNullSafe(paired.right[name]), name) for name in sorted(compared)]

@@ -36,6 +36,15 @@ def test_differences_that_cancel_out_in_counts_and_totals_still_show():
     assert rows_of(found, "key", "difference") == list(enumerate(kinds, 1))
 
 
+def test_a_change_to_any_row_of_a_repeated_key_shows():
+    shared = [(1, "z", "z"), (2, "p", "q"), (2, "r", "s"), (3, "z", "z"), (3, "a", "z")]
+    stored, fresh = [*shared, (1, "b", "old"), (3, "z", "z")], [*shared, (1, "b", "new"), (3, "a", "z")]
+    assert rows_of(differences(frame(ROWS, *stored), frame(ROWS, *fresh), ["key"], ["b", "a"])) == [
+        (1, "CHANGED", ["a"], ("b", "old"), ("b", "new")),
+        (3, "CHANGED", ["b"], ("z", "z"), ("a", "z")),
+    ]
+
+
 def test_only_the_buckets_of_differing_rows_are_suspected(spark):
     rows = spark.range(50_000).withColumn("value", F.col("id") % 7)
     altered = rows.withColumn("value", F.when(F.col("id") != 4_711, F.col("value"))).where("id != 9")
