@@ -1,4 +1,4 @@
-"""Sessions, concurrency and overlaps of the intervals of each group.
+"""Sessions, concurrency, fair shares and overlaps of the intervals of each group.
 
 An interval runs from ``start`` up to, but not including, ``end``. Both are whole numbers, usually microseconds, and the
 end is never before the start. Everything here is a sweep over bands of time: no two intervals are ever joined, so the
@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import rounded_down
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.sweeps import BAND_MICROS, Running, sweep
 from tallyhouse.sources.files import materialize
 
+_FRACTIONAL_TIME = "decimal(25,6)"
+
 
 def starts_and_gaps(intervals: DataFrame, by: Sequence[str], band: int = BAND_MICROS) -> DataFrame:
     """One row per ``start``, with the ``count`` and last ``end`` of the intervals that start then.
@@ -73,6 +76,30 @@ def concurrency(intervals: DataFrame, by: Sequence[str], period: int, band: int
     )
 
 
+def fair_shares(intervals: DataFrame, by: Sequence[str], owner: Sequence[str], band: int = BAND_MICROS) -> DataFrame:
+    """Per group and ``owner``: the ``count`` of its intervals, their summed ``length``, and its ``share`` of the time.
+
+    Each moment is divided equally among the intervals that run in it, so a group's shares add up to its busy time. A
+    meter adds up what one interval earns from moment to moment, and an interval's share is the reading at its end less
+    that at its start. Readings are decimals, so late ones lose no digits and no sum depends on the order of the rows.
+    """
+    earned = (F.col("until") - F.col("since")).cast(_FRACTIONAL_TIME) / F.col("running")
+    steps = load_steps(intervals, by, band).select(
+        *by, F.col("until").alias("time"), F.lit(False).alias("reads"), earned.cast(_FRACTIONAL_TIME).alias("earned")
+    )
+    ends = intervals.select(*by, *owner, F.expr("stack(2, start, -1, end, 1) AS (time, sign)"))
+    readings = ends.groupBy(*by, *owner, "time").agg(
+        F.sum("sign").alias("sign"), F.count_if(F.col("sign") < 0).alias("count"), F.lit(True).alias("reads")
+    )
+    points = materialize(union_all([steps, readings]), "meter")
+    metered = sweep(points, by, "time", ties=["reads"], band=band, meter=Running("sum", "earned"))
+    return metered.where("reads").groupBy(*by, *owner).agg(
+        F.sum("count").alias("count"),
+        F.sum(F.col("sign") * F.col("time").cast(_FRACTIONAL_TIME)).cast("bigint").alias("length"),
+        F.sum(F.col("sign") * F.col("meter")).cast("double").alias("share"),
+    )
+
+
 def longest_overlaps(
     intervals: DataFrame, by: Sequence[str], name: str, wanted: Column, band: int = BAND_MICROS
 ) -> DataFrame:

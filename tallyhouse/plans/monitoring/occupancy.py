@@ -1,4 +1,4 @@
-"""When statements really ran: the sessions of each warehouse, its true concurrency, and who held a lock.
+"""When statements really ran: each warehouse's sessions and true concurrency, who used it, and who held a lock.
 
 A statement runs from its start for its elapsed time, a negative one counting as 0. Its status doesn't matter.
 """
@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import or_zero, pct
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.tiers import above, first_match
 from tallyhouse.operators import intervals
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sweeps import Running, sweep
 from tallyhouse.plans.monitoring.capacity import NOTICEABLE_MS, on_warehouses
 from tallyhouse.plans.monitoring.cost import CREDITS_PER_HOUR
@@ -102,6 +103,32 @@ def hourly_concurrency(statements: DataFrame) -> DataFrame:
     )
 
 
+def chargeback(statements: DataFrame, payers: Sequence[str], suspend_after_seconds: int) -> DataFrame:
+    """Divide all the time for which each warehouse was on among the ``payers``, which are columns of the log.
+
+    Summing elapsed times would charge a second again for every statement that shared it, and idle time to nobody.
+    Here statements that run together split each moment, and idle time is charged in proportion to the busy time. Where
+    no statement took any time, it goes by their number. A null payer is one like any other.
+    """
+    shares = intervals.fair_shares(_warehouse_runs(statements), _WAREHOUSE, payers)
+    totals = busy_sessions(statements, suspend_after_seconds).groupBy(*_WAREHOUSE).agg(
+        *[F.sum(name).alias(f"all_{name}") for name in ("statement_count", "busy_seconds", "idle_seconds")]
+    )
+    busy = _seconds("share")
+    part = F.coalesce(F.try_divide(busy, "all_busy_seconds"), F.col("count") / F.col("all_statement_count"))
+    idle = part * F.col("all_idle_seconds")
+    return lookup(shares, totals, _WAREHOUSE).select(
+        "warehouse_name",
+        *payers,
+        F.col("count").alias("statement_count"),
+        _seconds("length").alias("elapsed_seconds"),
+        busy.alias("busy_seconds"),
+        idle.alias("idle_seconds"),
+        (busy + idle).alias("charged_seconds"),
+        (100 * part).alias("charged_pct"),
+    )
+
+
 def lock_holders(statements: DataFrame) -> DataFrame:
     """Each noticeable lock wait, with how many other statements were changing its table meanwhile.
 

@@ -331,6 +331,18 @@ def lock_waits(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.lock_waits(_log(spark, source_dir))
 
 
+def warehouse_chargeback(
+    spark: SparkSession,
+    source_dir: str,
+    payers: Sequence[str] = ("user_name",),
+    suspend_after_seconds: int = occupancy.SUSPEND_AFTER_SECONDS,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """Each user's part of each warehouse's bill, with shared seconds split and idle ones charged too."""
+    return occupancy.chargeback(_log(spark, source_dir, since, until), payers, suspend_after_seconds)
+
+
 def lock_wait_blockers(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each lock wait, how many statements were changing the same table, and the likeliest holder of the lock."""
     return occupancy.lock_holders(_log(spark, source_dir))

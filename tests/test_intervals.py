@@ -92,3 +92,16 @@ def test_intervals_that_all_overlap_are_never_paired(spark):
     found = intervals.longest_overlaps(staggered, ["key"], "name", F.lit(True), band=1_000)
     is_right = f"count = {size - 1} AND overlap = {size - 1} AND partner = abs(name - 1)"
     assert found.where(is_right).count() == size
+
+
+@pytest.mark.parametrize("band", [3, 1_000])
+def test_fair_shares_equal_splitting_every_moment(groups, table, band):
+    wanted = defaultdict(lambda: [0, 0, 0.0])
+    for group, members in groups.items():
+        for start, name, end in members:
+            share = sum(1 / sum(first <= moment < last for first, _, last in members) for moment in range(start, end))
+            owner = group, name % 3 or None
+            wanted[owner] = [total + more for total, more in zip(wanted[owner], (1, end - start, share))]
+    owned = table.withColumn("owner", F.expr("nullif(name % 3, 0)"))
+    found = {row[:2]: list(row[2:]) for row in intervals.fair_shares(owned, ["key"], ["owner"], band).collect()}
+    assert found == {owner: pytest.approx(figures, abs=1e-3) for owner, figures in wanted.items()}

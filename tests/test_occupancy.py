@@ -89,3 +89,19 @@ def test_the_holder_of_a_lock_is_the_writer_of_that_table_with_the_longest_overl
         ("other table", "orders", 0, None, None, None),
         ("waiter", "sales.orders", 3, "tied first", "ada", 30.0),
     ]
+
+
+def test_shared_seconds_are_split_and_idle_ones_are_charged_in_proportion():
+    log = feed(
+        "query_history",
+        ran("long", "10:00", 40, role_name="loader"),
+        ran("beside it", "10:00:20", 20, role_name=None),
+        ran("no compute", "10:00", 600, role_name="loader", warehouse_name=None),
+        *(ran(f"instant {n}", "11:00", -n, role_name=role, warehouse_name="X") for n, role in enumerate("aaab")),
+    )
+    assert rows_of(occupancy.chargeback(log, ["role_name"], 60)) == [
+        ("W", "loader", 1, 40.0, 30.0, 45.0, 75.0, 75.0),
+        ("W", None, 1, 20.0, 10.0, 15.0, 25.0, 25.0),
+        ("X", "a", 3, 0.0, 0.0, 45.0, 45.0, 75.0),
+        ("X", "b", 1, 0.0, 0.0, 15.0, 15.0, 25.0),
+    ]
