@@ -1,32 +1,50 @@
-"""Counting the rows that break rules which are given as SQL text, all rules of a table in one scan.
+"""Counting the rows, or groups of rows, that break rules which are given as SQL text.
 
-Spark's own analyzer checks each rule first, so one that doesn't parse, names an unknown column or is no condition on a
-row never reaches the scan. One that only fails on the data, as by dividing by zero, is found by halving the rules.
+All rules on a table's rows share one scan, and so do all rules on the same groups. Spark's own analyzer checks each
+rule first, so one that doesn't parse, names an unknown column or is no condition never reaches the scan. One that only
+fails on the data, as by dividing by zero, is found by halving the rules.
 """
 
-from collections.abc import Hashable, Mapping
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import row_as_json
+from tallyhouse.operators.frames import union_all
+
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class Rule(NamedTuple):
-    """The ``condition`` must not be false for any row for which ``row_filter``, if there is one, is true."""
+    """The ``condition`` must not be false for any row for which ``row_filter``, if there is one, is true.
+
+    With ``group_by``, a list of expressions with commas between them, those rows are grouped, and the condition is one
+    on the aggregates of each group. Null is a key like any other, and a constant makes one group of all rows.
+    """
 
     condition: str | None
     row_filter: str | None = None
+    group_by: str | None = None
+
+    @property
+    def grouping(self) -> tuple[str | None, str] | None:
+        """What makes the groups, or None for a rule on rows."""
+        return (self.row_filter, self.group_by) if (self.group_by or "").strip() else None
 
     def applies(self) -> Column:
         return F.expr((self.row_filter or "").strip() or "true")
 
     def is_broken(self) -> Column:
         """The condition is evaluated only where the filter holds, so a filter can guard a division or a cast."""
-        return F.when(self.applies(), ~F.expr(self.condition))
+        return ~F.expr(self.condition) if self.grouping else F.when(self.applies(), ~F.expr(self.condition))
+
+    def groups(self, rows: DataFrame) -> GroupedData:
+        return rows.where(self.applies()).groupBy(F.expr(f"struct({self.group_by})").alias("group"))
 
 
 class Tally(NamedTuple):
@@ -43,35 +61,67 @@ class Tally(NamedTuple):
 
 
 def tally_rules(rows: DataFrame, rules: Mapping[Hashable, Rule]) -> dict[Hashable, Tally]:
-    """The tally of each rule. A broken rule affects no other."""
-    compiled, broken = {}, {}
+    """The tally of each rule, which counts groups if the rule is on groups. A broken rule affects no other."""
+    sound, tallies = {}, {}
     for name, rule in rules.items():
         try:
-            compiled[name] = _compile(rows, rule)
+            _analyze(rows, rule)
+            sound[name] = rule
         except (*SPARK_ERRORS, ValueError) as error:
-            broken[name] = Tally.of_error(error)
-    return broken | _evaluate(rows, compiled) if compiled else broken
+            tallies[name] = Tally.of_error(error)
+    for together in _by_grouping(sound):
+        tallies |= _evaluate(rows, together)
+    return tallies
+
 
+def offenders(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """One row per ``rule_id`` and ``failing_row`` that breaks it: the row, or the key of the group, as JSON."""
 
-def broken_rules(rules: Mapping[int, Rule]) -> Column:
-    """The ids of the rules that a row breaks."""
-    return F.array_compact(F.array(*[F.when(rule.is_broken(), rule_id) for rule_id, rule in rules.items()]))
+    def breaking(together: dict[int, Rule]) -> DataFrame:
+        ids = F.array_compact(F.array(*[F.when(rule.is_broken(), rule_id) for rule_id, rule in together.items()]))
+        if (first := next(iter(together.values()))).grouping:
+            tested, ids = first.groups(rows).agg(ids.alias("ids")), F.col("ids")
+            described = F.to_json("group", {"ignoreNullFields": "false"})
+        else:
+            tested, described = rows, row_as_json()
+        return tested.where(F.size(ids) > 0).select(F.explode(ids).alias("rule_id"), described.alias("failing_row"))
+
+    return union_all(map(breaking, _by_grouping(rules)))
+
+
+def _by_grouping(rules: Mapping[Hashable, Rule]) -> Iterable[dict[Hashable, Rule]]:
+    by_grouping = defaultdict(dict)
+    for name, rule in rules.items():
+        by_grouping[rule.grouping][name] = rule
+    return by_grouping.values()
 
 
-def _compile(rows: DataFrame, rule: Rule) -> Column:
+def _analyze(rows: DataFrame, rule: Rule) -> None:
     if not (rule.condition or "").strip():
         raise ValueError("the rule has no condition")
     # As filters they must be boolean, and can hold no aggregate or window.
-    rows.where(rule.applies()).where(rule.condition)
-    return F.array(F.count_if(rule.applies()), F.count_if(rule.is_broken()))
+    if rule.grouping:
+        rule.groups(rows).agg(F.expr(rule.condition).alias("holds")).where("holds")
+    else:
+        rows.where(rule.applies()).where(rule.condition)
 
 
-def _evaluate(rows: DataFrame, compiled: dict[Hashable, Column]) -> dict[Hashable, Tally]:
+def _evaluate(rows: DataFrame, rules: dict[Hashable, Rule]) -> dict[Hashable, Tally]:
     try:
-        counts = rows.agg(F.array(*compiled.values()).alias("counts")).first().counts
+        counts = _counts(rows, list(rules.values()))
     except SPARK_ERRORS as error:
-        if len(compiled) == 1:
-            return dict.fromkeys(compiled, Tally.of_error(error))
-        rules, half = list(compiled.items()), len(compiled) // 2
-        return _evaluate(rows, dict(rules[:half])) | _evaluate(rows, dict(rules[half:]))
-    return {name: Tally(*pair) for name, pair in zip(compiled, counts)}
+        if len(rules) == 1:
+            return dict.fromkeys(rules, Tally.of_error(error))
+        named, half = list(rules.items()), len(rules) // 2
+        return _evaluate(rows, dict(named[:half])) | _evaluate(rows, dict(named[half:]))
+    return {name: Tally(*pair) for name, pair in zip(rules, counts)}
+
+
+def _counts(rows: DataFrame, rules: Sequence[Rule]) -> list[list[int]]:
+    """How many were tested and how many failed, for rules that have the same grouping."""
+    if rules[0].grouping:
+        rows = rules[0].groups(rows).agg(F.array(*[rule.is_broken() for rule in rules]).alias("broken"))
+        pairs = [F.array(F.count("*"), F.count_if(F.col("broken")[place])) for place in range(len(rules))]
+    else:
+        pairs = [F.array(F.count_if(rule.applies()), F.count_if(rule.is_broken())) for rule in rules]
+    return rows.agg(F.array(*pairs).alias("counts")).first().counts

@@ -35,8 +35,8 @@ def validation_run(
 def define_validation_rules(warehouse: Warehouse, rules_file: str) -> DataFrame:
     """Add or replace the rules in a file of JSON lines, and return all stored ones.
 
-    A rule has ``rule_id``, ``table_name`` and ``condition``, and optionally ``row_filter``, ``is_active``,
-    ``keeps_evidence`` and ``stop_on_error``.
+    A rule has ``rule_id``, ``table_name`` and ``condition``, and optionally ``row_filter``, ``group_by``,
+    ``is_active``, ``keeps_evidence`` and ``stop_on_error``.
     """
     rules = warehouse.spark.read.json(rules_file, rule_table.RULE_SPEC.columns, mode="FAILFAST")
     return rule_table.store_rules(warehouse, rules)

@@ -1,7 +1,7 @@
 """Data checks that are rows of a stored table, so that a new check needs no code.
 
-A rule's filter and condition are Spark SQL, which runs with the rights of the job. Whoever may write the rule table
-can therefore read what the job can.
+A rule's filter, condition and grouping are Spark SQL, which runs with the rights of the job. Whoever may write the rule
+table can therefore read what the job can.
 """
 
 import re
@@ -12,12 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_as_json
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.tiers import first_match
 from tallyhouse.operators import loads
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.row_rules import SPARK_ERRORS, Rule, Tally, broken_rules, tally_rules
+from tallyhouse.operators.row_rules import SPARK_ERRORS, Rule, Tally, offenders, tally_rules
 from tallyhouse.plans.quality.validation import ValidationFailed
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
@@ -28,7 +27,7 @@ RULES, RESULTS, EVIDENCE = "validation_rules", "validation_rule_results", "valid
 # A rule is retired by a false is_active. The other two flags take effect if they are true.
 RULE_SPEC = TableSpec(
     """rule_id int, table_name string, row_filter string, condition string, is_active boolean,
-    keeps_evidence boolean, stop_on_error boolean""",
+    keeps_evidence boolean, stop_on_error boolean, group_by string""",
     required=("rule_id",),
 )
 _TALLIES = "rule_id int, table_name string, tested_rows bigint, failures bigint, error_message string"
@@ -82,18 +81,13 @@ def validate(feeds: Feeds, warehouse: Warehouse, day: date) -> DataFrame:
 def _by_table(configured: Iterable[Row]) -> dict[str | None, dict[int, Rule]]:
     by_table = defaultdict(dict)
     for rule in configured:
-        by_table[rule.table_name][rule.rule_id] = Rule(rule.condition, rule.row_filter)
+        by_table[rule.table_name][rule.rule_id] = Rule(rule.condition, rule.row_filter, rule.group_by)
     return by_table
 
 
 def _evidence(feeds: Feeds, configured: Iterable[Row]) -> DataFrame:
-    """One row per rule and row that breaks it, from one more scan of each table."""
-
-    def offenders(name: str, rules: dict[int, Rule]) -> DataFrame:
-        rows = feeds.as_delivered(name).where(F.size(broken_rules(rules)) > 0)
-        return rows.select(F.explode(broken_rules(rules)).alias("rule_id"), row_as_json().alias("failing_row"))
-
-    return union_all(offenders(*table) for table in _by_table(configured).items())
+    """One row per rule and row or group that breaks it, for which the tables are scanned again."""
+    return union_all(offenders(feeds.as_delivered(name), rules) for name, rules in _by_table(configured).items())
 
 
 def _tally_table(feeds: Feeds, name: str | None, rules: dict[int, Rule]) -> dict[int, Tally]:

@@ -45,6 +45,39 @@ def test_a_rule_that_fails_on_the_data_fails_alone(numbers):
     assert "DIVIDE_BY_ZERO" in tallies[1].error_message and "CAST_INVALID_INPUT" in tallies[3].error_message
 
 
+def test_rules_on_the_same_groups_share_one_scan(numbers, monkeypatch):
+    scans, aggregate = [], type(numbers).agg
+    monkeypatch.setattr(type(numbers), "agg", lambda *arguments: scans.append(1) or aggregate(*arguments))
+    rules = {
+        "unique": Rule("count(*) = 1", group_by="n, word"),
+        "null passes": Rule("sum(n) > 0", group_by="n, word"),
+        "whole table": Rule("sum(8 / n) = -4", "n <> 0", "true"),
+        "no groups": Rule("false", "n > 9", "true"),
+    }
+    broken = [Rule("word > ''", group_by="n"), Rule("sum(n)", group_by="n"), Rule("true", group_by="missing")]
+    tallies = tally_rules(numbers, rules | dict(enumerate(broken)))
+    assert [tallies.pop(name) for name in rules] == [Tally(4, 1), Tally(4, 2), Tally(1, 0), Tally(0, 0)]
+    assert len(tallies) == 3 and all(tally[:2] == (None, None) and tally.error_message for tally in tallies.values())
+    assert len(scans) == 3
+
+
+def test_a_rule_on_groups_that_fails_on_the_data_fails_alone(numbers):
+    rules = [Rule(condition, group_by="n % 2 = 0") for condition in ("count(DISTINCT n) = 1", "sum(1 / n) > 0")]
+    tallies = tally_rules(numbers, dict(enumerate(rules)))
+    assert tallies[0] == Tally(3, 2) and "DIVIDE_BY_ZERO" in tallies[1].error_message
+
+
+def test_the_evidence_of_a_rule_on_groups_is_their_keys(spark, tmp_path, warehouse, define):
+    receipts = [payment("1", "i"), payment("2", None), payment("3", None, amount="-101")]
+    source, keeping = source_folder(tmp_path, payments=receipts).source_dir, {"keeps_evidence": True}
+    by_invoice = {"group_by": "source_system, invoice_id", **keeping}
+    define(rule(1, "sum(payment_amount_lcl) >= 0", **by_invoice), rule(2, "payment_amount_lcl >= 0", **keeping))
+    outcomes = jobs.rule_table_validation(spark, source, warehouse.folder)
+    assert rows_of(outcomes, "rule_id", "tested_rows", "failures") == [(1, 2, 1), (2, 3, 1)]
+    group, row = (json.loads(text) for _, text, _ in rows_of(warehouse.read(rule_table.EVIDENCE)))
+    assert group == {"source_system": "S", "invoice_id": None} and row["payment_id"] == "3"
+
+
 def test_a_new_rule_is_a_new_row_and_every_run_is_kept(spark, tmp_path, warehouse, define):
     source = source_folder(tmp_path, payments=[payment("1", "i"), payment("2", None)]).source_dir
     spark.range(3).write.parquet(f"{source}/budgets.parquet")
