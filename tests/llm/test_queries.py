@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, toxicity
 from tallyhouse.llm.license_texts import BASE_PHRASES
 from tests.llm.corpora import plain_components, plain_words
 from tests.llm.test_licenses import WORD
@@ -90,6 +90,16 @@ def test_toxicity_is_predicted_for_held_out_labels(spark, data_dir):
     assert all(max(row[f"p_kind_{number}"] for row in rows) > 0.5 for number in range(1, queries.TOXICITY_KINDS + 1))
 
 
+@pytest.mark.parametrize("log_odds, is_toxic", [(0.0, True), (-1e-9, False)])
+def test_a_toxicity_score_exactly_on_the_threshold_counts_as_toxic(spark, small_dir, monkeypatch, log_odds, is_toxic):
+    kinds = [toxicity.Link(f"kind_{n}", 1, (f"word{n}",), np.zeros(1 + n)) for n in (1, 2)]
+    last = toxicity.Link("toxic", 1, (), np.array([log_odds - toxicity._PRIOR_LOG_ODDS, 0, 0, 0]))
+    chain = toxicity.ClassifierChain((*kinds, last), pa.array([], pa.int64()))
+    monkeypatch.setattr(toxicity, "fit_chain", lambda *_, **__: chain)
+    (row,) = queries.document_toxicity(spark, small_dir).select("score", "toxic", "kind").distinct().collect()
+    assert (row.score == queries.MIN_TOXICITY, row.toxic, row.kind == "word1") == (is_toxic,) * 3
+
+
 def test_pages_are_not_archived_into_the_same_folder_twice(spark, small_dir, tmp_path):
     queries.page_archive_round_trip(spark, small_dir, str(tmp_path))
     with pytest.raises(FileExistsError):
