@@ -51,8 +51,7 @@ def cluster_vectors(
     to become seeds. With fewer vectors than clusters each seeds one, and without any there are no rows. A distance or
     inertia beyond 64 bits is null, though the assignment is still exact. Other columns are ignored.
     """
-    if min(n_clusters, dimensions) < 1 or n_clusters * (n_clusters - 1) // 2 * dimensions > MAX_BISECTOR_NUMBERS:
-        raise ValueError(f"clusters and dimensions must be positive and make at most {MAX_BISECTOR_NUMBERS} numbers")
+    _require_bounded(n_clusters, dimensions)
     spark = vectors.sparkSession
     points = materialize(_quantized(vectors, dimensions, scale), "quantized")
     centroids = _seeds(points, n_clusters, seed).reshape(-1, dimensions)
@@ -72,6 +71,26 @@ def cluster_vectors(
     return Clustering(assignments, clusters, _as_long(sum(inertias)))
 
 
+def assign_vectors(vectors: DataFrame, clusters: DataFrame, scale: int = 1_024) -> DataFrame:
+    """``vec_id``, ``cluster`` and ``distance`` of further vectors, by the stored ``clusters`` of a ``Clustering``.
+
+    The ``scale`` must be the one that they were found with. Centroids don't move, so this is one scan without a
+    shuffle. Odd vectors, repeats and ties fare as in ``cluster_vectors``, and without clusters there are no rows.
+    """
+    n_clusters, dimensions = clusters.agg(F.count("*"), F.coalesce(F.max(F.size("centroid")), F.lit(1))).first()
+    _require_bounded(max(n_clusters, 1), dimensions)
+    numbered = sorted(clusters.select("cluster", "centroid").collect())
+    centroids = np.array([row.centroid for row in numbered], np.int64).reshape(-1, dimensions)
+    points = _quantized(vectors, dimensions, scale).where(F.lit(n_clusters > 0))
+    numbers = F.lit([row.cluster for row in numbered]).cast("array<int>")
+    return _assigned(points, _bisectors(points, centroids)).withColumn("cluster", numbers[F.col("cluster")])
+
+
+def _require_bounded(n_clusters: int, dimensions: int) -> None:
+    if min(n_clusters, dimensions) < 1 or n_clusters * (n_clusters - 1) // 2 * dimensions > MAX_BISECTOR_NUMBERS:
+        raise ValueError(f"clusters and dimensions must be positive and make at most {MAX_BISECTOR_NUMBERS} numbers")
+
+
 def _quantized(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     fits = F.forall("embedding", lambda component: F.abs(component * scale) < 2.0**63)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.bisectors import Bisectors
-from tallyhouse.llm.clustering import cluster_vectors
+from tallyhouse.llm.clustering import assign_vectors, cluster_vectors
 
 VECTORS = "vec_id long, embedding array<double>, point string, cluster string, lot string"
 
@@ -78,6 +78,19 @@ def test_huge_components_are_assigned_exactly_and_their_distances_are_unknown(sp
     assert {row.cluster_inertia for row in clusters} == {2 * 512**2, None} and found.inertia is None
 
 
+def test_further_vectors_go_to_the_nearest_of_the_stored_clusters(spark):
+    rows = list(enumerate((np.random.default_rng(52).integers(-6, 6, (80, 2)) / 1024).tolist()))
+    clusters = cluster_vectors(table(spark, rows[:40]), 4, 2, 1).clusters.where("cluster > 0")
+    centroids = plain_clustering(rows[:40], 4, 2, 1)[1][1:]
+    further = [*rows[40:], rows[40], (None, [0.0, 0.0])]
+    wanted = [(vec_id, *nearest([1024 * x for x in vector], centroids)) for vec_id, vector in further]
+    vectors = table(spark, [*further, (90, None), (91, [1.0]), (92, [math.nan, 0.0])])
+    found = assign_vectors(vectors, clusters).selectExpr("vec_id", "distance", "cluster - 1").collect()
+    assert Counter(map(tuple, found)) == Counter(wanted)
+    assert assign_vectors(vectors, clusters.limit(0)).collect() == []
+    assert assign_vectors(table(spark, []), clusters).collect() == []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     found = cluster_vectors(table(spark, []), 8, 64, 10)
     assert (found.assignments.collect(), found.clusters.collect(), found.inertia) == ([], [], 0)
