@@ -96,6 +96,21 @@ def scan_secrets(
     return found.union(scanned.where(F.size("matches") == 0).select("doc_id", nothing))
 
 
+def leaked_values(scanned: DataFrame) -> DataFrame:
+    """The credentials to revoke, from the result of ``scan_secrets``: one row per ``value_hash`` that has leaked.
+
+    Each has its ``verdict``, ``n_owners`` and ``n_repositories``, the ``kinds`` that matched it, and where it can be
+    looked up: the smallest ``doc_id`` that holds it, null only if none has an id, and its first ``start`` and ``end``
+    there. Repeated rows change nothing, and a scan without leaks gives no rows.
+    """
+    leaks = scanned.select("doc_id", F.inline("spans")).where(F.col("verdict").isin(*LEAKS))
+    place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "start", "end")
+    values = leaks.groupBy("value_hash", "verdict", "n_owners", "n_repositories").agg(
+        F.sort_array(F.collect_set("kind")).alias("kinds"), F.min(place).alias("place")
+    )
+    return values.select("*", "place.doc_id", "place.start", "place.end").drop("place")
+
+
 def spread(candidates: DataFrame) -> DataFrame:
     """The ``n_repositories`` and ``n_owners`` of each ``value_hash``.
 

@@ -9,7 +9,7 @@ from string import ascii_letters, digits
 import pyarrow.parquet as pq
 
 from tallyhouse.llm import queries, secret_scan
-from tallyhouse.llm.secret_scan import scan_secrets
+from tallyhouse.llm.secret_scan import leaked_values, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, documents
 
 ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -99,6 +99,15 @@ def test_further_kinds_are_added_only_where_they_look_leaked(spark):
     assert not any(found[5:])
 
 
+def test_each_leaked_value_is_listed_once_with_a_place_to_find_it(spark, no_docs):
+    key, copied = hashlib.sha256(b"made up").hexdigest()[:32], f"token={random_text(1, 24)}"
+    texts = [key, f"é secret={key} {key}", key, key, None, "secret: changeme1", *[copied] * 5]
+    docs = documents(spark, texts, [None, 1, 2, 2, *range(3, 10)], source=[*"aaaaaa", *"bcdef"])
+    found = leaked_values(scan_secrets(docs, "doc_id", "source")).collect()
+    assert found == [(hashlib.sha256(key.encode()).hexdigest(), "live", 1, 3, ["assign", "hex"], 1, 9, 41)]
+    assert leaked_values(scan_secrets(no_docs, "doc_id", "source")).collect() == []
+
+
 def test_a_text_full_of_candidates_is_scanned_whole(spark):
     text = "".join(f"ü token={number:024x} " for number in range(20_000)) + "secret" + " " * 200_000 + "eyJ" * 50_000
     (spans,) = scan(spark, [("a", "b", text)])
