@@ -33,6 +33,7 @@ LOADS_AND_STREAMS = (
     events.stream_events,
     recent_events.stream_recent_events,
     recent_events.event_outcomes,
+    recent_events.unlogged_events,
     reconciliation.stream_payments,
     cashflows.stream_cashflows,
     cashflows.awaiting_backfill,
@@ -40,6 +41,7 @@ LOADS_AND_STREAMS = (
     sliding_load.stream_sliding_load,
     sliding_load.close_sliding_load,
     sliding_load.sliding_load_windows,
+    sliding_load.revised_load_windows,
 )
 _SHARED_PARAMETERS = {"spark", "source_dir", "target_dir", "feeds", "warehouse", "run", "landing"}
 

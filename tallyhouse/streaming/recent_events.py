@@ -88,6 +88,19 @@ def event_outcomes(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(EVENT_LOG).unionByName(warehouse.read(SET_ASIDE))
 
 
+def unlogged_events(warehouse: Warehouse, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """The events up to a day that were set aside and that the log lacks, once each, for a backfill to pick up.
+
+    Much of the side table is resent events that are logged after all, which the stream can no longer tell. These are
+    the rest: with them the log is complete. Each comes with the first ``delivery`` that brought it and its ``outcome``
+    then. Only the log's keys are read, and they are cut down to those set aside before anything else is done.
+    """
+    aside, key = warehouse.read(SET_ASIDE).where(F.col("event_date") <= as_of), list(EVENT_KEY)
+    logged = warehouse.read(EVENT_LOG).select(*key).join(aside, key, "left_semi")
+    first = F.min_by(F.struct(*aside.drop(*key).columns), "delivery")
+    return aside.join(logged, key, "left_anti").groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
+
+
 def _first_arrivals(judged: DataFrame) -> DataFrame:
     """Each unseen event, from the first delivery that brought it in time."""
     details = F.struct(*judged.drop(*EVENT_KEY, "unseen").columns)

@@ -28,6 +28,7 @@ CLOSED, LATE = "sliding_warehouse_load", "sliding_load_late_statements"
 PEAK_MINUTE_QUERIES = {"HIGH": 50, "MODERATE": 20, "NORMAL": 5}
 QUIET = "LOW"
 _KEY = ("warehouse_name", "window_start")
+_MINUTE_SUMS = ("started", "queued", "queue_ms", "measured")
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def publish_windows(batch: DataFrame, batch_number: int, warehouse: Warehouse, w
             )
             append_once(late, warehouse.stamp(missed, LATE), batch_number)
         if closed_through or not closed.exists():
-            figures = _figures(batch.dropna(subset=["closes_at", "warehouse_name"]), windows)
+            figures = _figures(batch.dropna(subset=["closes_at", "warehouse_name"]).select("*", _window_start(windows)))
             notes = {"closed_through": str(closed_through or closed_before), "windows": str(windows)}
             append_once(closed, warehouse.stamp(figures, CLOSED), batch_number, **notes)
 
@@ -132,7 +133,22 @@ def sliding_load_windows(warehouse: Warehouse) -> DataFrame:
     """The published windows with their number of late statements, and the windows that have only late ones."""
     late = warehouse.read(LATE).groupBy(*_KEY).agg(F.count("*").alias("late_count"))
     counts = dict.fromkeys(("query_count", "queued_queries", "peak_minute_queries", "late_count"), 0)
-    return side_by_side(warehouse.read(CLOSED), late, by=_KEY).fillna(counts | {"concurrency_status": QUIET})
+    published = warehouse.read(CLOSED).drop("minutes")
+    return side_by_side(published, late, by=_KEY).fillna(counts | {"concurrency_status": QUIET})
+
+
+def revised_load_windows(warehouse: Warehouse) -> DataFrame:
+    """The windows that statements were late for, with the figures that they would have had with those statements.
+
+    Slow statements are the ones that come late, so a published window understates just the queueing that matters. It
+    keeps its sums by minute, which makes the revised peak and mean exact without reading the log again. What was
+    published stays as it is.
+    """
+    late = _minute_sums(warehouse.read(LATE).withColumn("start", to_micros("start_time")), *_KEY)
+    published = warehouse.read(CLOSED).join(late, list(_KEY), "left_semi").select(*_KEY, F.inline("minutes"))
+    both = union_all([published, late.withColumn("late", F.col("started"))])
+    minutes = both.groupBy(*_KEY, "minute").agg(*[F.sum(name).alias(name) for name in (*_MINUTE_SUMS, "late")])
+    return _figures(minutes, F.sum("late").alias("late_count")).drop("minutes")
 
 
 def _closed_minutes(statements: DataFrame, clock: DataFrame, windows: Windows) -> DataFrame:
@@ -147,29 +163,30 @@ def _closed_minutes(statements: DataFrame, clock: DataFrame, windows: Windows) -
     closing = windows.last_closing(F.col("end"))
     ticks = clock.select(F.explode(F.array(closing, closing + lead * MICROS_PER_SECOND)).alias("closes_at"))
     on_time = windows.holding(statements).where(F.col("end") < F.col("closes_at"))
+    timed = union_all([on_time, ticks.dropna()]).withColumn("closes_at", F.timestamp_micros("closes_at"))
+    minutes = _minute_sums(timed.withWatermark("closes_at", f"{lead} seconds"), "warehouse_name", "closes_at")
+    return minutes.withColumn("closes_at", F.unix_micros("closes_at"))
+
+
+def _minute_sums(statements: DataFrame, *by: str) -> DataFrame:
     queued = F.col("queued_overload_time")
-    return (
-        union_all([on_time, ticks.dropna()])
-        .withColumn("closes_at", F.timestamp_micros("closes_at"))
-        .withWatermark("closes_at", f"{lead} seconds")
-        .groupBy("warehouse_name", "closes_at", rounded_down("start", 60 * MICROS_PER_SECOND).alias("minute"))
-        .agg(
-            F.count("*").alias("started"),
-            F.count_if(queued > 0).alias("queued"),
-            F.sum(queued).alias("queue_ms"),
-            F.count(queued).alias("measured"),
-        )
-        .withColumn("closes_at", F.unix_micros("closes_at"))
+    return statements.groupBy(*by, rounded_down("start", 60 * MICROS_PER_SECOND).alias("minute")).agg(
+        F.count("*").alias("started"),
+        F.count_if(queued > 0).alias("queued"),
+        F.sum(queued).alias("queue_ms"),
+        F.count(queued).alias("measured"),
     )
 
 
-def _figures(minutes: DataFrame, windows: Windows) -> DataFrame:
-    return minutes.groupBy("warehouse_name", _window_start(windows)).agg(
+def _figures(minutes: DataFrame, *others: Column) -> DataFrame:
+    return minutes.groupBy(*_KEY).agg(
         F.sum("started").alias("query_count"),
         F.sum("queued").alias("queued_queries"),
         F.max("started").alias("peak_minute_queries"),
         (F.try_divide(F.sum("queue_ms"), F.sum("measured")) / 1000).alias("avg_queue_seconds"),
         above(F.max("started"), PEAK_MINUTE_QUERIES, QUIET).alias("concurrency_status"),
+        F.sort_array(F.collect_list(F.struct("minute", *_MINUTE_SUMS))).alias("minutes"),
+        *others,
     )
 
 

@@ -115,6 +115,18 @@ def test_deliveries_that_piled_up_are_judged_as_if_they_had_come_one_by_one(land
     assert found == [*OUTCOMES, (4, "last", "LOGGED")]
 
 
+def test_a_backfill_gets_each_event_that_the_log_lacks_once_its_day_has_come(landing, warehouse, send):
+    def unlogged(day: int) -> list[tuple]:
+        events = recent_events.unlogged_events(warehouse, date(2025, 6, day))
+        return rows_of(events, "delivery", "entity_id", "outcome")
+
+    for delivery in *DELIVERIES, (4, "2025-06-26", [june("late", 6), june("far", 30)]):
+        send(*delivery)
+    run(recent_events.stream_recent_events(landing, warehouse))
+    assert unlogged(29) == [(2, "late", "LATE")]
+    assert unlogged(30) == [(2, "late", "LATE"), (3, "far", "FUTURE")]
+
+
 def test_a_window_is_published_when_the_clock_passes_its_close_and_never_again(landing, warehouse, log):
     def published() -> list[tuple]:
         return rows_of(warehouse.read(sliding_load.CLOSED).selectExpr("minute(window_start)", "query_count"))
@@ -167,3 +179,13 @@ def test_windows_equal_plain_ones_across_batches_and_crashes(landing, warehouse,
         figures = minutes.total(), len(waits) - waits.count(0), peak, mean, "NORMAL" if peak > 5 else "LOW"
         wanted.append((name, TEN + timedelta(seconds=opening), *figures, len(held) - minutes.total()))
     assert_same_rows(sliding_load.sliding_load_windows(warehouse).collect(), wanted)
+
+    revised = []
+    for (name, opening), held in members.items():
+        if late := sum(not in_time for in_time, *_ in held):
+            waits = [wait for *_, wait in held if wait is not None]
+            peak = max(Counter(minute for _, minute, _ in held).values())
+            figures = len(held), len(waits) - waits.count(0), peak, sum(waits) / len(waits) / 1000 if waits else None
+            revised.append((name, TEN + timedelta(seconds=opening), *figures, "NORMAL" if peak > 5 else "LOW", late))
+    assert 0 < len(revised) < len(wanted)
+    assert_same_rows(sliding_load.revised_load_windows(warehouse).collect(), revised)
