@@ -69,15 +69,14 @@ class Warehouse:
         return self.spark.sql(query)
 
     def stamp(self, rows: DataFrame, model: str) -> DataFrame:
-        """Add the audit columns, which trace a stored row to the run that wrote it."""
-        return rows.select(
-            "*",
-            F.lit(self.run.run_id).alias("load_run_id"),
-            F.lit(self.run.batch_id(model)).alias("load_batch_id"),
-            instant(self.run.started_at).alias("loaded_at"),
-            F.lit(model).alias("load_model"),
-            F.lit(self.run.environment).alias("load_environment"),
-        )
+        """Add the audit columns, which trace a stored row to the run that wrote it.
+
+        They come out of a constant array. Spark writes a bare timestamp into the code that it generates, and would
+        then compile that code again for every run and every batch of a stream.
+        """
+        run = self.run
+        values = run.run_id, run.batch_id(model), instant(run.started_at), model, run.environment
+        return rows.select("*", F.inline(F.array(F.struct(*map(F.lit, values)))).alias(*AUDIT_COLUMNS))
 
     def stamp_created(self, rows: DataFrame, model: str) -> DataFrame:
         """Also add ``created_run`` and ``created_at``, which a merge keeps while it updates the other stamps."""
