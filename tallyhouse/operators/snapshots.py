@@ -130,8 +130,12 @@ def snapshot(
     pending = [day for day in (extract_dates(extracts) if dates is None else dates) if day > applied]
     if history is not None and not pending:
         return
-    new_rows = warehouse.stamp(extracts.where(F.col(EXTRACT_DATE).isin(pending)), name)
-    versions = strategy.advance(history, new_rows, pending)
+    new_rows = extracts.where(F.col(EXTRACT_DATE).isin(pending))
+    if history is None:
+        # All versions get the same stamp, so it need not pass through the shuffle.
+        versions = warehouse.stamp(strategy.advance(None, new_rows, pending), name)
+    else:
+        versions = strategy.advance(history, warehouse.stamp(new_rows, name), pending)
     table.replace(
         versions.withColumn("version_id", surrogate_key(*strategy.key, "valid_from")),
         rewritten,
