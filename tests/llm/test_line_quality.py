@@ -72,7 +72,8 @@ def test_forward_backward_equals_summing_over_all_labellings(agreement):
 
 def test_scores_equal_plain_features_summed_over_all_labellings(spark, model):
     rng = random.Random(8)
-    texts = [f"{prose(rng, 3)}\n{junk(rng, 3)}", "É 12 go go Go!\n\n\t[a|b] ~x\r\nÉ 12 go go Go!\n中文?", "x", prose(rng, 2)]
+    odd = "É 12 go go Go!\n\n\t[a|b] ~x\r\nÉ 12 go go Go!\n中文?"
+    texts = [f"{prose(rng, 3)}\n{junk(rng, 3)}", odd, "x", prose(rng, 2)]
     for text, scored in zip(texts, sorted(score_quality(documents(spark, texts), model).collect()), strict=True):
         lines = filled_lines(text)
         features = (np.array([plain_features(line, lines) for line in lines]) - model.centre) / model.scale
