@@ -4,39 +4,42 @@ A point ``x`` is strictly nearer to ``b`` than to ``a`` exactly if ``2 (b - a) 
 integers, so no rounding ever decides a tie.
 """
 
-from dataclasses import dataclass
+import math
 
 import numpy as np
 
+# So many components of normals take 32 MB.
+HELD_NUMBERS = 2**22
+
 
-@dataclass(frozen=True)
 class Bisectors:
-    """The ``normals`` and ``thresholds`` of each centroid against all those with a smaller number."""
+    """The normals and thresholds of each centroid against all those with a smaller number.
 
-    centroids: np.ndarray
-    normals: tuple[np.ndarray, ...]
-    thresholds: tuple[np.ndarray, ...]
+    Their number grows with the square of the centroids'. As many as ``held_numbers`` allows are computed once and kept.
+    Those of the later centroids are computed before each of their turns, which gives the same integers.
+    """
 
-    @classmethod
-    def between(cls, centroids: np.ndarray) -> "Bisectors":
-        centroids = widened(centroids)
-        squares = (centroids * centroids).sum(axis=1)
-        numbers = range(len(centroids))
-        normals = tuple(2 * (centroids[number] - centroids[:number]) for number in numbers)
-        return cls(centroids, normals, tuple(squares[number] - squares[:number] for number in numbers))
+    def __init__(self, centroids: np.ndarray, held_numbers: int = HELD_NUMBERS):
+        self.centroids = widened(centroids)
+        self._squares = (self.centroids * self.centroids).sum(axis=1)
+        n_held = min(len(centroids), math.isqrt(2 * held_numbers // centroids.shape[1]))
+        self._held = [self._planes(number) for number in range(n_held)]
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
         """Each centroid in turn challenges the winner so far, which keeps a point that lies on their bisector."""
         points, winners = widened(points), np.zeros(len(points), np.int32)
         for challenger in range(1, len(self.centroids)):
-            sides = np.einsum("ij,ij->i", points, self.normals[challenger][winners])
-            winners[sides > self.thresholds[challenger][winners]] = challenger
+            normals, thresholds = self._held[challenger] if challenger < len(self._held) else self._planes(challenger)
+            winners[np.einsum("ij,ij->i", points, normals[winners]) > thresholds[winners]] = challenger
         return winners
 
     def squared_distances(self, points: np.ndarray, winners: np.ndarray) -> np.ndarray:
         offsets = widened(points) - self.centroids[winners]
         return (offsets * offsets).sum(axis=1)
 
+    def _planes(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        return 2 * (self.centroids[number] - self.centroids[:number]), self._squares[number] - self._squares[:number]
+
 
 def widened(rows: np.ndarray) -> np.ndarray:
     """The rows as unbounded Python integers, if their products could overflow 64 bits. The results are the same."""

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ from tallyhouse.llm.bisectors import Bisectors, widened
 from tallyhouse.llm.tasks import arrow_schema, map_batches
 from tallyhouse.sources.files import materialize
 
-# The bisectors of all pairs of centroids are broadcast. This many numbers take 128 MB.
-MAX_BISECTOR_NUMBERS = 2**24
+# Each round collects and broadcasts the centroids, from which the tasks derive the bisectors. This many take 32 MB.
+MAX_CENTROID_NUMBERS = 2**22
 _LONG_MAX = 2**63 - 1
 _CLUSTERS = "cluster int, centroid array<long>, n_vectors long, cluster_inertia long"
 
@@ -60,7 +59,7 @@ def cluster_vectors(
         if np.array_equal(earlier, centroids):
             break
 
-    assignments = materialize(_assigned(points, _bisectors(points, centroids)), "assignments")
+    assignments = materialize(_assigned(points, centroids), "assignments")
     sizes, inertias = [0] * len(centroids), [0] * len(centroids)
     # An unknown distance counts as just too large, which makes every sum that holds it unknown too.
     distance = F.coalesce(F.col("distance").cast("decimal(38,0)"), F.expr(f"{_LONG_MAX + 1}BD"))
@@ -83,12 +82,12 @@ def assign_vectors(vectors: DataFrame, clusters: DataFrame, scale: int = 1_024)
     centroids = np.array([row.centroid for row in numbered], np.int64).reshape(-1, dimensions)
     points = _quantized(vectors, dimensions, scale).where(F.lit(n_clusters > 0))
     numbers = F.lit([row.cluster for row in numbered]).cast("array<int>")
-    return _assigned(points, _bisectors(points, centroids)).withColumn("cluster", numbers[F.col("cluster")])
+    return _assigned(points, centroids).withColumn("cluster", numbers[F.col("cluster")])
 
 
 def _require_bounded(n_clusters: int, dimensions: int) -> None:
-    if min(n_clusters, dimensions) < 1 or n_clusters * (n_clusters - 1) // 2 * dimensions > MAX_BISECTOR_NUMBERS:
-        raise ValueError(f"clusters and dimensions must be positive and make at most {MAX_BISECTOR_NUMBERS} numbers")
+    if min(n_clusters, dimensions) < 1 or n_clusters * dimensions > MAX_CENTROID_NUMBERS:
+        raise ValueError(f"clusters and dimensions must be positive and make at most {MAX_CENTROID_NUMBERS} numbers")
 
 
 def _quantized(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
@@ -104,20 +103,17 @@ def _seeds(points: DataFrame, count: int, seed: int) -> np.ndarray:
     return np.array([row.point for row in first], np.int64)
 
 
-def _bisectors(points: DataFrame, centroids: np.ndarray) -> Broadcast:
-    return points.sparkSession.sparkContext.broadcast(Bisectors.between(centroids))
-
-
 def _moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """The centroids after one round."""
-    bisectors, (n_clusters, dimensions) = _bisectors(points, centroids), centroids.shape
+    shared, (n_clusters, dimensions) = points.sparkSession.sparkContext.broadcast(centroids), centroids.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        bisectors = Bisectors(shared.value)
         # The last column counts the vectors.
         totals = np.zeros((n_clusters, dimensions + 1), object)
         for batch in batches:
             rows = _matrix(batch)
-            winners = bisectors.value.nearest(rows)
+            winners = bisectors.nearest(rows)
             order = np.argsort(winners)
             runs = run_bounds(winners[order])
             sums = np.column_stack([np.add.reduceat(widened(rows)[order], runs[:-1]), np.diff(runs)])
@@ -127,19 +123,22 @@ def _moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     partial = map_batches(points.select("point"), add_up, "place long, total decimal(38,0)")
     totals = np.zeros((n_clusters, dimensions + 1), object)
-    for place, total in partial.groupBy("place").sum("total").collect():
-        totals.flat[place] = int(total)
-    bisectors.destroy()
+    for summed in partial.groupBy("place").agg(F.sum("total").alias("total")).toArrow().to_batches():
+        totals.flat[summed["place"].to_numpy()] = np.array(list(map(int, summed["total"].to_pylist())), object)
+    shared.destroy()
     sums, counts = totals[:, :-1], totals[:, -1:]
     return np.where(counts > 0, sums // np.maximum(counts, 1), centroids).astype(np.int64)
 
 
-def _assigned(points: DataFrame, bisectors: Broadcast) -> DataFrame:
+def _assigned(points: DataFrame, centroids: np.ndarray) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(centroids)
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        bisectors = Bisectors(shared.value)
         for batch in batches:
             rows = _matrix(batch)
-            winners = bisectors.value.nearest(rows)
-            distances = bisectors.value.squared_distances(rows, winners)
+            winners = bisectors.nearest(rows)
+            distances = bisectors.squared_distances(rows, winners)
             known = np.minimum(distances, _LONG_MAX).astype(np.int64)
             yield batch["vec_id"], winners, pa.array(known, mask=distances > _LONG_MAX)
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.bisectors import Bisectors
+from tallyhouse.llm.bisectors import HELD_NUMBERS, Bisectors
 from tallyhouse.llm.clustering import assign_vectors, cluster_vectors
 
 VECTORS = "vec_id long, embedding array<double>, point string, cluster string, lot string"
@@ -44,12 +44,13 @@ def table(spark, rows: list[tuple]):
     return spark.createDataFrame([(*row, "extra", "extra", "extra") for row in rows], VECTORS).coalesce(3)
 
 
+@pytest.mark.parametrize("held_numbers", [0, 30, HELD_NUMBERS])
 @settings(deadline=None, max_examples=60)
 @given(st.integers(0, 2**32), st.integers(1, 9), *[st.sampled_from([2, 10**9, 2**62])] * 2)
-def test_the_tournament_finds_the_nearest_centroid_with_the_smallest_number(seed, count, spread, reach):
+def test_the_tournament_finds_the_nearest_centroid_with_the_smallest_number(held_numbers, seed, count, spread, reach):
     rng = np.random.default_rng(seed)
     centroids, points = rng.integers(-spread, spread, (count, 3)), rng.integers(-reach, reach, (40, 3))
-    bisectors = Bisectors.between(centroids)
+    bisectors = Bisectors(centroids, held_numbers)
     winners = bisectors.nearest(points)
     found = zip(bisectors.squared_distances(points, winners).tolist(), winners.tolist())
     assert list(found) == [nearest(point, centroids.tolist()) for point in points.tolist()]
@@ -96,9 +97,18 @@ def test_an_empty_table_gives_no_rows(spark):
     assert (found.assignments.collect(), found.clusters.collect(), found.inertia) == ([], [], 0)
 
 
-def test_bisectors_too_large_to_broadcast_are_refused(spark):
+def test_clusters_whose_bisectors_no_task_could_hold_are_still_exact(spark):
+    points = np.random.default_rng(53).integers(-2, 3, (2_000, 64))
+    found = cluster_vectors(table(spark, list(enumerate((points / 1024).tolist()))), 1_500, 64, rounds=1)
+    centroids = np.array([row.centroid for row in sorted(found.clusters.collect())])
+    distances = [((centroids - point) ** 2).sum(axis=1) for point in points]
+    assert len(centroids) == 1_500
+    assert sorted(found.assignments.collect()) == [(n, some.argmin(), some.min()) for n, some in enumerate(distances)]
+
+
+def test_centroids_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(ValueError):
-        cluster_vectors(table(spark, []), 10_000, 64, 1)
+        cluster_vectors(table(spark, []), 100_000, 64, 1)
 
 
 def test_the_query_equals_a_plain_clustering(spark, small_dir):
