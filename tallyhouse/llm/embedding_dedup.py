@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, by range search in a robust-pruned graph that is built on overlapping cluster shards.
 
 1. Equal vectors collapse into one node, and nodes join overlapping cells of bounded size. A cell is a shard, except
-   that a large group of near copies is dealt into several, every two of which meet in a tile.
+   that a large group of near copies is dealt into several, every two of which meet in a tile. The shards of its core,
+   in which all nodes are known to link, need not meet. So the work on a tight group is linear in its size.
 2. Each shard builds its graph, and each node's adjacency lists are united.
 3. Every node searches the united graph in each of its shards: greedily from medoids, then widening through all that is
    in range. The near neighbours that its other shards contributed come along as a halo, so searches cross cell borders.
@@ -111,7 +112,7 @@ def _nodes(keyed: DataFrame) -> DataFrame:
 
 
 def _graph(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """The nodes with their united adjacency lists, and the ``places`` where they belong."""
+    """The nodes with their united adjacency lists, the ``places`` where they belong, and that in a ``core``."""
     degree, cells = settings.degree, replace(settings.cells, fan_out=1) if settings.exact else settings.cells
 
     def build(shard: pa.Table) -> pa.Table:
@@ -121,27 +122,49 @@ def _graph(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataF
     united = shards.applyInArrow(build, shard_search.ADJACENCY).groupBy("node").agg(
         *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("neighbours", "near")),
         F.bool_or("crowded").alias("crowded"),
-        F.collect_list(F.struct("cell", "part", "parts")).alias("places"),
+        F.collect_list(F.struct(*shard_search.PLACE)).alias("places"),
     )
-    return materialize(nodes.join(united, "node"), "graph")
+    core = F.get(F.filter("places", lambda place: place.part < place.core_parts), 0)
+    return materialize(nodes.join(united, "node").withColumn("core", core), "graph")
 
 
 def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """A task gets one shard with its halo, or two shards of one cell."""
     beam = None if settings.exact else settings.beam
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
         _, cell, *parts = (value.as_py() for value in key)
         return shard_search.search_tile(tile.sort_by("node"), cell, tuple(parts), threshold, beam)
 
+    found = _tiles(graph).groupBy(*CELL, "low", "high").applyInArrow(search, shard_search.FOUND)
+    return found.unionByName(_links_across_cores(graph))
+
+
+def _tiles(graph: DataFrame) -> DataFrame:
+    """The rows of each task: one shard with its halo, or the shards ``low`` and ``high`` of one cell."""
     graph = graph.withColumn("cells", F.when(F.col("crowded"), F.col("places.cell")))
     members = graph.select("*", F.inline("places")).drop("places")
     wanted = members.select(*CELL, F.col("part").alias("other"), F.explode("near").alias("node")).distinct()
     halo = wanted.join(graph, ["block", "node"]).where(~F.array_contains("places.cell", F.col("cell")))
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = union_all([met.drop("near", "parts"), halo.drop("neighbours", "near", "places")])
-    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
-    return tiles.groupBy(*CELL, "low", "high").applyInArrow(search, shard_search.FOUND)
+    own_and_outer = "transform(sequence(core_parts - 1, parts - 1), other -> if(other < core_parts, part, other))"
+    met = members.selectExpr("*", f"explode(if(part < core_parts, {own_and_outer}, sequence(0, parts - 1))) AS other")
+    tiles = union_all([met.drop("near", "parts", "core_parts"), halo.drop("neighbours", "near", "places")])
+    return tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+
+
+def _links_across_cores(graph: DataFrame) -> DataFrame:
+    """``FOUND`` rows: a node of a core links with all rows of the core's other shards. A probe connects nothing."""
+    members, is_row = graph.dropna(subset=["core"]).select("block", "node", "copies", "core.*"), F.col("copies") > 0
+    shards = members.groupBy(*CELL, "part").agg(
+        F.sum("copies").alias("in_shard"), F.min(F.when(is_row, F.col("node"))).alias("first")
+    )
+    cores = shards.groupBy(*CELL).agg(F.sum("in_shard").alias("in_core"), F.min("first").alias("root"))
+    return lookup(members, lookup(shards, cores, CELL), [*CELL, "part"]).select(
+        "node",
+        (F.col("in_core") - F.col("in_shard")).alias("n_links"),
+        F.when(is_row, F.col("root")).otherwise(F.col("node")).alias("parent"),
+        F.lit(0).alias("parent_links"),
+        F.lit(False).alias("single"),
+    )
 
 
 def _link_counts(found: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Shards overlap, so several may find one link. Most links are passed on singly, and count if any shard found them. Those
 between two crowded nodes would be too many for that. They are only counted, by the highest cell that both have joined.
+Links between two shards of one core are certain without a search, and no task passes them on.
 """
 
 import numpy as np
@@ -13,7 +14,9 @@ from tallyhouse.llm.components import stars
 from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoids, range_search
 from tallyhouse.llm.vector_cells import unit_rows
 
-ADJACENCY = "node long, cell long, part long, parts long, neighbours array<long>, near array<long>, crowded boolean"
+PLACE = ("cell", "part", "parts", "core_parts")
+ADJACENCY = """node long, cell long, part long, parts long, core_parts long, neighbours array<long>, near array<long>,
+    crowded boolean"""
 # A row is a node's count of links, a link that only connects, or a ``single`` link with what it adds to either end.
 FOUND = "node long, n_links long, parent long, parent_links long, single boolean"
 # The search widens through nodes this far below the threshold, which also covers the rounding of single precision.
@@ -31,11 +34,13 @@ def adjacency(shard: pa.Table, threshold: float, degree: int) -> pa.Table:
     def listed(edges: np.ndarray | slice) -> pa.ListArray:
         return list_array(ids[targets[edges]], sources[edges].searchsorted(np.arange(len(ids) + 1)))
 
+    # Beside a core, a node may have very many links although its own shard holds none of them.
+    crowded = ((cosines >= threshold).sum(axis=1) > CROWDED_LINKS) | (shard["core_parts"].to_numpy() > 0)
     return (
-        shard.select(["node", "cell", "part", "parts"])
+        shard.select(["node", *PLACE])
         .append_column("neighbours", listed(slice(None)))
         .append_column("near", listed(cosines[sources, targets] >= threshold - SEARCH_SLACK))
-        .append_column("crowded", pa.array((cosines >= threshold).sum(axis=1) > CROWDED_LINKS))
+        .append_column("crowded", pa.array(crowded))
     )
 
 
@@ -90,6 +95,7 @@ def _passed_on(first: pa.Table, second: pa.Table, linked: np.ndarray, cell: int)
     rows, columns = (np.flatnonzero(side["crowded"].to_numpy()) for side in (first, second))
     common, higher = _common_cells(first["cells"].take(rows), second["cells"].take(columns), cell)
     counted, single = linked[np.ix_(rows, columns)] & common & ~higher, linked.copy()
+    counted &= ~_across_core(first["core"].take(rows), second["core"].take(columns))
     counted[:, second["part"].is_null().to_numpy()[columns]] = False
     single[np.ix_(rows, columns)] &= ~common
 
@@ -109,6 +115,16 @@ def _passed_on(first: pa.Table, second: pa.Table, linked: np.ndarray, cell: int)
     )
 
 
+def _across_core(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """For each pair of places in a core, which may be null: whether they are different parts of the same cell."""
+
+    def equal(name: str) -> np.ndarray:
+        first, second = (pc.struct_field(side, name).fill_null(0).to_numpy() for side in (left, right))
+        return first[:, None] == second
+
+    return left.is_valid().to_numpy()[:, None] & right.is_valid().to_numpy() & equal("cell") & ~equal("part")
+
+
 def _common_cells(left: pa.ChunkedArray, right: pa.ChunkedArray, cell: int) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of two lists of cells: whether they have one in common, and whether one that is above ``cell``."""
     cells = np.intersect1d(pc.list_flatten(left), pc.list_flatten(right))

@@ -4,6 +4,9 @@ A vector joins the cell of its nearest centroid, and those of the next nearest w
 linked vectors with different nearest centroids, one is within half the link distance of the bisector, so that margin
 loses no link. It does keep a group of near copies, which gets a centroid of its own, out of all other cells.
 
+Vectors within half the link angle of their centroid all link with each other, by the triangle inequality. Where there
+are more of them than one shard holds, they are the cell's core.
+
 Each cell's centroids are fitted in a task, on a bounded sample, and every one of its vectors is routed.
 """
 
@@ -12,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,8 @@ _KMEANS_STEPS = 6
 _ROUTED_ROWS = 8_192
 # A cell that kept more than this share of its parent consists of near copies, which no clustering will part.
 _TIGHT_SHARE = 0.9
+# A core stays this far inside its bound, so that no rounding of doubles could tell against one of its links.
+_CORE_MARGIN = 1e-9
 _CODEBOOK = "block binary, cell long, size long, centroids array<float>"
 
 
@@ -46,23 +52,25 @@ class CellSettings:
 def overlapping_cells(nodes: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
     """One row per ``node`` of a ``block`` and ``cell`` that it joins, with its ``vector``.
 
-    A large cell that can't be split is dealt by hash into ``parts``; the node's ``part`` is 0 in all others.
+    A large cell that can't be split is dealt by hash into ``parts``; the node's ``part`` is 0 in all others. The first
+    ``core_parts`` hold the cell's core. A node can be in one core only: that of its nearest centroid at every level.
     """
     ship_package(nodes.sparkSession)
-    size, finished = F.col("size"), []
-    members = nodes.selectExpr("block", "node", "vector", "0L AS cell", "double('inf') AS parent_size")
+    size, capacity, finished = F.col("size"), 2 * settings.rows, []
+    members = nodes.selectExpr(
+        "block", "node", "vector", "0L AS cell", "double('inf') AS parent_size", "true AS at_home", "false AS central"
+    )
     while True:
-        sizes = members.groupBy(*CELL, "parent_size").agg(F.count("*").alias("size")).where(size > 2 * settings.rows)
+        core_size = F.when(F.count_if("central") > capacity, F.count_if("central")).alias("core_size")
+        sizes = members.groupBy(*CELL, "parent_size").agg(F.count("*").alias("size"), core_size).where(size > capacity)
         splits = (size <= _TIGHT_SHARE * F.col("parent_size")) & F.lit(settings.fan_out > settings.overlap)
-        large = materialize(sizes.select(*CELL, "size", splits.alias("splits")), "large-cells")
-        sized = lookup(members.drop("parent_size"), large, CELL).fillna({"size": 1, "splits": False})
+        large = materialize(sizes.select(*CELL, "size", "core_size", splits.alias("splits")), "large-cells")
+        sized = lookup(members.drop("parent_size"), large, CELL).fillna({"size": 1, "core_size": 0, "splits": False})
         finished.append(sized.where(~F.col("splits")))
         if large.where("splits").isEmpty():
             break
-        members = _split(sized.where("splits").drop("splits"), threshold, settings)
-    parts = F.ceil(size / (2 * settings.rows))
-    dealt = parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("part")
-    return union_all(finished).select(*CELL, "node", "vector", *dealt)
+        members = _split(sized.where("splits").drop("splits", "central", "core_size"), threshold, settings)
+    return _dealt(union_all(finished), capacity)
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -79,15 +87,25 @@ def normalized(rows: np.ndarray) -> np.ndarray:
 
 
 def nearest_cells(points: np.ndarray, centroids: np.ndarray, threshold: float, overlap: int) -> pa.ListArray:
-    """The numbers of the centroids that each unit vector joins."""
+    """The numbers of the centroids that each unit vector joins, the nearest first."""
     rows, cosines = np.arange(len(points))[:, None], points @ centroids.T
-    home = cosines.argmax(axis=1)[:, None]
     nearest = np.argpartition(-cosines, min(overlap, len(centroids)) - 1, axis=1)[:, :overlap]
+    nearest = nearest[rows, np.argsort(-cosines[rows, nearest], axis=1)]
+    home = nearest[:, :1]
     apart = np.linalg.norm(centroids[home] - centroids[nearest], axis=2)
     joins = cosines[rows, home] - cosines[rows, nearest] <= apart * math.sqrt(max(2 - 2 * threshold, 0)) / 2
     return list_array(nearest[joins].astype(np.int32), bounds_of(joins.sum(axis=1)))
 
 
+def _dealt(members: DataFrame, capacity: int) -> DataFrame:
+    core_size, lot = F.col("core_size"), F.xxhash64("node")
+    core_parts, outer_parts = F.ceil(core_size / capacity), F.ceil((F.col("size") - core_size) / capacity)
+    in_core = F.col("central") & (core_parts > 0)
+    part = F.when(in_core, F.pmod(lot, core_parts)).otherwise(core_parts + F.pmod(lot, outer_parts))
+    place = part.alias("part"), (core_parts + outer_parts).alias("parts"), core_parts.alias("core_parts")
+    return members.select(*CELL, "node", "vector", *place)
+
+
 def _split(members: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
     """The members of the cells one level down. Each vector is stored once, with the list of those that it joins."""
     codebook_schema, size = arrow_schema(_CODEBOOK), F.col("size")
@@ -98,12 +116,15 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
         return pa.table([*([value] for value in cell), [centroids.ravel()]], schema=codebook_schema)
 
     def route(rows: pa.Table, codebook: pa.Table) -> pa.Table:
-        children = pa.array([], pa.list_(pa.int32()))
+        children, central = pa.array([], pa.list_(pa.int32())), np.zeros(0, bool)
         if len(rows):
-            points = unit_rows(rows["vector"]).astype(np.float32)
+            points = unit_rows(rows["vector"])
             centroids = codebook["centroids"][0].values.to_numpy().reshape(-1, points.shape[1])
-            children = nearest_cells(points, centroids, threshold, settings.overlap)
-        return rows.drop_columns("slice").append_column("children", children)
+            children = nearest_cells(points.astype(np.float32), centroids, threshold, settings.overlap)
+            homes = normalized(centroids.astype(np.float64))[pc.list_element(children, 0).to_numpy()]
+            central = np.einsum("ij,ij->i", points, homes) >= math.sqrt(max(1 + threshold, 0) / 2) + _CORE_MARGIN
+        routed = rows.drop_columns("slice").append_column("children", children)
+        return routed.append_column("central", pa.array(central))
 
     count = F.least(F.ceil(size * settings.overlap / settings.rows), F.lit(settings.fan_out))
     drawn = members.withColumns({"count": count, "lot": F.xxhash64("node", "cell")})
@@ -112,10 +133,16 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
     codebooks = sample.groupBy(*CELL, "size", "count").applyInArrow(fit, _CODEBOOK)
     codebooks = codebooks.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).groupBy(*CELL, "slice")
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices)).groupBy(*CELL, "slice")
-    columns = f"{members.schema.toNullable().toDDL()}, children array<int>"
+    columns = f"{members.schema.toNullable().toDDL()}, children array<int>, central boolean"
     routed = materialize(sliced.cogroup(codebooks).applyInArrow(route, columns), "routed")
-    return routed.withColumn("child", F.explode("children")).selectExpr(
-        "block", "node", "vector", "xxhash64(cell, child) AS cell", "double(size) AS parent_size"
+    return routed.select("*", F.posexplode("children").alias("nearer", "child")).selectExpr(
+        "block",
+        "node",
+        "vector",
+        "xxhash64(cell, child) AS cell",
+        "double(size) AS parent_size",
+        "at_home AND nearer = 0 AS at_home",
+        "at_home AND nearer = 0 AND central AS central",
     )
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import recall_audit, shard_search
+from tallyhouse.llm import embedding_dedup, recall_audit, shard_search
 from tallyhouse.llm.embedding_dedup import GraphSettings, embedding_groups
 from tallyhouse.llm.proximity_graph import as_rows, build_graph, medoids, range_search, robust_prune
 from tallyhouse.llm.vector_cells import CellSettings, nearest_cells, overlapping_cells
@@ -55,6 +55,26 @@ def test_a_crowded_group_is_counted_exactly_across_its_shards(spark):
     assert groups.recall.lowest == 1
 
 
+@pytest.mark.parametrize("n_tight", [0, 300], ids=["without a core", "around a core"])
+def test_a_loose_group_is_counted_exactly(spark, n_tight):
+    tight = planted(1, 300, 0.05, 30)[:n_tight]
+    vectors = np.vstack([planted(1, 150, 0.27, 30), tight, tight[:20], planted(30, 2, 0.1, 31)])
+    labels = np.zeros(len(vectors))
+    links = true_links(vectors, labels)
+    settings = GraphSettings(CellSettings(rows=32), audit_probes=50, min_recall=0)
+    groups = embedding_groups(table(spark, vectors, labels), 0.93, settings)
+    roots = plain_components(range(len(vectors)), np.argwhere(links).tolist())
+    assert sorted(groups.rows.collect()) == [(row, links[row].sum(), root, row == root) for row, root in roots.items()]
+
+
+def test_each_vector_of_a_tight_group_goes_to_one_task_of_bounded_size(spark):
+    rows = table(spark, planted(1, 2_000, 0.05, 32), np.zeros(2_000))
+    nodes = rows.selectExpr("binary('') block", "vec_id node", "embedding vector", "1L copies")
+    tiles = embedding_dedup._tiles(embedding_dedup._graph(nodes, 0.93, GraphSettings(CellSettings(rows=50))))
+    sizes = [row["count"] for row in tiles.groupBy("cell", "low", "high").count().collect()]
+    assert (len(sizes), sum(sizes)) == (20, 2_000) and max(sizes) < 150
+
+
 def test_the_audit_tells_the_true_recall_and_widens_the_search_until_it_is_met(spark):
     vectors = planted(120, 5, 0.27, 15)
     labels = np.zeros(len(vectors))
@@ -158,19 +178,29 @@ def test_the_margin_alone_never_parts_linked_vectors():
     assert np.mean([len(joined) for joined in cells]) < 20
 
 
-def searched_links(vectors: np.ndarray, neighbours: list, parts: list) -> set[tuple[int, int]]:
-    """The links that a search finds in one shard, whose halo has no part."""
+def searched(vectors: np.ndarray, neighbours: list, parts: list, cores: list | None = None) -> list[dict]:
+    """What a search finds in one shard, whose halo has no part. With places in ``cores``, all nodes are crowded."""
     columns = {"node": range(len(parts)), "vector": list(vectors), "part": pa.array(parts, pa.int64())}
-    lists = {"neighbours": neighbours, "cells": [None] * len(parts)}
+    lists = {"neighbours": neighbours, "cells": [cores and [0]] * len(parts)}
     columns |= {name: pa.array(values, pa.list_(pa.int64())) for name, values in lists.items()}
-    tile = pa.table(columns | {"copies": [1] * len(parts), "crowded": [False] * len(parts)})
-    found = shard_search.search_tile(tile, 0, (0, 0), 0.93, beam=4).to_pylist()
-    return {(row["node"], row["parent"]) for row in found if row["single"]}
+    columns["core"] = pa.array(cores or [None] * len(parts), pa.struct({"cell": pa.int64(), "part": pa.int64()}))
+    tile = pa.table(columns | {"copies": [1] * len(parts), "crowded": [bool(cores)] * len(parts)})
+    return shard_search.search_tile(tile, 0, (0, 0), 0.93, beam=4).to_pylist()
+
+
+def searched_links(vectors: np.ndarray, neighbours: list, parts: list) -> set[tuple[int, int]]:
+    return {(row["node"], row["parent"]) for row in searched(vectors, neighbours, parts) if row["single"]}
+
+
+def test_another_cell_does_not_count_the_links_across_a_core_again():
+    cores = [(-1, 0), (-1, 0), (-1, 1), (-2, 1), None]
+    found = searched(planted(1, 5, 0.01, 33), [list(range(5))] * 5, [0] * 5, cores)
+    assert [sum(row["n_links"] for row in found if row["node"] == node) for node in range(5)] == [3, 3, 2, 4, 4]
 
 
 def test_links_come_from_walking_the_graph(monkeypatch):
     vectors, zeros = planted(300, 2, 0.1, 27), [0] * 600
-    shard = pa.table({"node": range(600), "cell": zeros, "part": zeros, "parts": zeros, "vector": list(vectors)})
+    shard = pa.table({"node": range(600), "vector": list(vectors)} | dict.fromkeys(shard_search.PLACE, zeros))
     neighbours = shard_search.adjacency(shard, 0.93, 12)["neighbours"].to_pylist()
     assert searched_links(vectors, neighbours, zeros) == {(row, row + 1) for row in range(0, 600, 2)}
     assert len(searched_links(vectors, [[]] * 600, zeros)) <= 32
