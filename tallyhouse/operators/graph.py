@@ -3,12 +3,14 @@
 Each step is written to the shared work folder, so plans stay short and a lost executor repeats one step at most.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators import skew
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_spreading_hubs, lookup
 from tallyhouse.sources.files import materialize
@@ -25,10 +27,16 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     that length and goes on with a known one. A chain of a thousand nodes takes ten steps.
     """
     known = newest = materialize(_simple(edges).withColumn("distance", F.lit(1)), "closure")
-    reach = 1
+    # No node lies on more paths than there are pairs of a source and a target, so a small graph has no hub to look for.
+    most_paths = math.prod(known.agg(F.approx_count_distinct("source"), F.approx_count_distinct("target")).first())
+    may_have_hubs, reach = most_paths > skew.ROWS_PER_TASK, 1
     while True:
         longest = newest.where(F.col("distance") == reach).select("source", F.col("target").alias("via"))
-        paths = join_spreading_hubs(longest, known.withColumnRenamed("source", "via"), "via", "source")
+        onward = known.withColumnRenamed("source", "via")
+        if may_have_hubs:
+            paths = join_spreading_hubs(longest, onward, "via", "source")
+        else:
+            paths = None if longest.isEmpty() else longest.join(onward, "via")
         if paths is None:
             return known
         longer = (
