@@ -3,6 +3,8 @@
 All rules on a table's rows share one scan, and so do all rules on the same groups. Spark's own analyzer checks each
 rule first, so one that doesn't parse, names an unknown column or is no condition never reaches the scan. One that only
 fails on the data, as by dividing by zero, is found by halving the rules.
+
+Rules that involve a second table are ordinary rules on rows that ``with_related`` has extended.
 """
 
 from collections import defaultdict
@@ -15,7 +17,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_as_json
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -37,7 +41,7 @@ class Rule(NamedTuple):
         return (self.row_filter, self.group_by) if (self.group_by or "").strip() else None
 
     def applies(self) -> Column:
-        return F.expr((self.row_filter or "").strip() or "true")
+        return _filter(self.row_filter)
 
     def is_broken(self) -> Column:
         """The condition is evaluated only where the filter holds, so a filter can guard a division or a cast."""
@@ -47,6 +51,18 @@ class Rule(NamedTuple):
         return rows.where(self.applies()).groupBy(F.expr(f"struct({self.group_by})").alias("group"))
 
 
+class Relation(NamedTuple):
+    """How a row finds its rows in another table, and what it learns about them.
+
+    ``keys`` pairs expressions on the row with expressions on the other table, where ``row_filter`` must hold too.
+    ``figures`` pairs names with aggregates of the rows found.
+    """
+
+    keys: tuple[tuple[str, str], ...]
+    figures: tuple[tuple[str, str], ...] = ()
+    row_filter: str | None = None
+
+
 class Tally(NamedTuple):
     """The counts of a rule, or why it has none."""
 
@@ -60,6 +76,23 @@ class Tally(NamedTuple):
         return cls(None, None, message.strip().partition("\n")[0])
 
 
+def with_related(rows: DataFrame, other: DataFrame, relation: Relation) -> DataFrame:
+    """Add the struct ``related``: the number of each row's ``matches`` in ``other``, and the relation's figures.
+
+    A null key matches nothing, and without matches the figures are null. ``other`` is aggregated by key before the
+    join, so no row is multiplied, and a key that holds much of either table fills no task.
+    """
+    if not relation.keys or not all(text for pair in (*relation.keys, *relation.figures) for text in pair):
+        raise ValueError("a relation needs at least one key, and an expression for each key and figure")
+    names = [f"_key_{number}" for number in range(len(relation.keys))]
+    own, theirs = ([F.expr(text).alias(name) for name, text in zip(names, side)] for side in zip(*relation.keys))
+    figures = F.struct(F.count("*").alias("matches"), *[F.expr(text).alias(name) for name, text in relation.figures])
+    summary = other.where(_filter(relation.row_filter)).groupBy(*theirs).agg(figures.alias("_found"))
+    found = F.col("_found")
+    related = F.struct(or_zero(found.matches).alias("matches"), *[found[n].alias(n) for n, _ in relation.figures])
+    return lookup(rows.select("*", *own), summary, names).withColumn("related", related).drop("_found", *names)
+
+
 def tally_rules(rows: DataFrame, rules: Mapping[Hashable, Rule]) -> dict[Hashable, Tally]:
     """The tally of each rule, which counts groups if the rule is on groups. A broken rule affects no other."""
     sound, tallies = {}, {}
@@ -89,6 +122,10 @@ def offenders(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
     return union_all(map(breaking, _by_grouping(rules)))
 
 
+def _filter(text: str | None) -> Column:
+    return F.expr((text or "").strip() or "true")
+
+
 def _by_grouping(rules: Mapping[Hashable, Rule]) -> Iterable[dict[Hashable, Rule]]:
     by_grouping = defaultdict(dict)
     for name, rule in rules.items():

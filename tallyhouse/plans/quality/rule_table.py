@@ -1,13 +1,14 @@
 """Data checks that are rows of a stored table, so that a new check needs no code.
 
-A rule's filter, condition and grouping are Spark SQL, which runs with the rights of the job. Whoever may write the rule
-table can therefore read what the job can.
+A rule's filter, condition, grouping and relation are Spark SQL, which runs with the rights of the job. Whoever may
+write the rule table can therefore read what the job can.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.tiers import first_match
 from tallyhouse.operators import loads
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.row_rules import SPARK_ERRORS, Rule, Tally, offenders, tally_rules
+from tallyhouse.operators.row_rules import SPARK_ERRORS, Relation, Rule, Tally, offenders, tally_rules, with_related
 from tallyhouse.plans.quality.validation import ValidationFailed
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.literals import literal_rows
@@ -27,12 +28,32 @@ RULES, RESULTS, EVIDENCE = "validation_rules", "validation_rule_results", "valid
 # A rule is retired by a false is_active. The other two flags take effect if they are true.
 RULE_SPEC = TableSpec(
     """rule_id int, table_name string, row_filter string, condition string, is_active boolean,
-    keeps_evidence boolean, stop_on_error boolean, group_by string""",
+    keeps_evidence boolean, stop_on_error boolean, group_by string,
+    related struct<table_name: string, keys: map<string, string>, figures: map<string, string>, row_filter: string>""",
     required=("rule_id",),
 )
 _TALLIES = "rule_id int, table_name string, tested_rows bigint, failures bigint, error_message string"
 
 
+class _Subject(NamedTuple):
+    """What a rule tests: a table, perhaps extended by a related one. Rules on the same subject share its scan."""
+
+    table_name: str | None
+    related_name: str | None = None
+    relation: Relation | None = None
+
+    @classmethod
+    def of(cls, rule: Row) -> "_Subject":
+        if (related := rule.related) is None:
+            return cls(rule.table_name)
+        keys, figures = (tuple(sorted((related[name] or {}).items())) for name in ("keys", "figures"))
+        return cls(rule.table_name, related.table_name, Relation(keys, figures, related.row_filter))
+
+    def rows(self, feeds: Feeds) -> DataFrame:
+        own = _named_table(feeds, self.table_name)
+        return with_related(own, _named_table(feeds, self.related_name), self.relation) if self.relation else own
+
+
 def store_rules(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
     """Add rules, or replace those with the same id, and return all stored ones."""
     if repeated := rules.groupBy("rule_id").count().where(F.col("count") > 1).first():
@@ -50,9 +71,9 @@ def validate(feeds: Feeds, warehouse: Warehouse, day: date) -> DataFrame:
     """
     active = {rule.rule_id: rule for rule in warehouse.read(RULES).collect() if rule.is_active is not False}
     tallies = [
-        (rule_id, name, *tally)
-        for name, rules in _by_table(active.values()).items()
-        for rule_id, tally in _tally_table(feeds, name, rules).items()
+        (rule_id, subject.table_name, *tally)
+        for subject, rules in _by_subject(active.values()).items()
+        for rule_id, tally in _tally_subject(feeds, subject, rules).items()
     ]
 
     results = warehouse.table(RESULTS, partition_by=F.col("validation_date"))
@@ -78,23 +99,27 @@ def validate(feeds: Feeds, warehouse: Warehouse, day: date) -> DataFrame:
     return stored
 
 
-def _by_table(configured: Iterable[Row]) -> dict[str | None, dict[int, Rule]]:
-    by_table = defaultdict(dict)
+def _by_subject(configured: Iterable[Row]) -> dict[_Subject, dict[int, Rule]]:
+    by_subject = defaultdict(dict)
     for rule in configured:
-        by_table[rule.table_name][rule.rule_id] = Rule(rule.condition, rule.row_filter, rule.group_by)
-    return by_table
+        by_subject[_Subject.of(rule)][rule.rule_id] = Rule(rule.condition, rule.row_filter, rule.group_by)
+    return by_subject
 
 
 def _evidence(feeds: Feeds, configured: Iterable[Row]) -> DataFrame:
     """One row per rule and row or group that breaks it, for which the tables are scanned again."""
-    return union_all(offenders(feeds.as_delivered(name), rules) for name, rules in _by_table(configured).items())
+    return union_all(offenders(subject.rows(feeds), rules) for subject, rules in _by_subject(configured).items())
 
 
-def _tally_table(feeds: Feeds, name: str | None, rules: dict[int, Rule]) -> dict[int, Tally]:
+def _tally_subject(feeds: Feeds, subject: _Subject, rules: dict[int, Rule]) -> dict[int, Tally]:
     try:
-        if not re.fullmatch(r"\w+", name or ""):
-            raise ValueError(f"{name!r} is not the name of a table")
-        rows = feeds.as_delivered(name)
+        rows = subject.rows(feeds)
     except (*SPARK_ERRORS, KeyError, ValueError) as error:
         return dict.fromkeys(rules, Tally.of_error(error))
     return tally_rules(rows, rules)
+
+
+def _named_table(feeds: Feeds, name: str | None) -> DataFrame:
+    if not re.fullmatch(r"\w+", name or ""):
+        raise ValueError(f"{name!r} is not the name of a table")
+    return feeds.as_delivered(name)

@@ -1,12 +1,13 @@
 import json
+import random
 from datetime import date
 
 import pytest
 
-from tallyhouse.operators.row_rules import Rule, Tally, tally_rules
+from tallyhouse.operators.row_rules import Relation, Rule, Tally, tally_rules, with_related
 from tallyhouse.plans.quality import jobs, rule_table
 from tallyhouse.plans.quality.validation import ValidationFailed
-from tests.making import frame, payment, rows_of, source_folder
+from tests.making import frame, invoice, payment, rows_of, source_folder
 
 
 @pytest.fixture
@@ -113,3 +114,36 @@ def test_a_rule_id_that_is_given_twice_is_refused(warehouse, define):
     with pytest.raises(ValueError, match="rule 1 is given 2 times"):
         define(rule(1, "true"), rule(1, "false"))
     assert not warehouse.table(rule_table.RULES).exists()
+
+
+def test_related_figures_equal_those_of_a_plain_search_and_multiply_no_row():
+    rng, keys = random.Random(3), [None, 0, 0, 0, 1, 2, 3]
+    rows = [(number % 50, rng.choice([*keys, 4]), rng.choice([None, "a", "A"])) for number in range(60)]
+    others = [(rng.choice(keys), rng.choice([None, "a"]), rng.choice([None, -5, 1, 2])) for _ in range(80)]
+
+    def related(key: int | None, word: str | None) -> tuple:
+        found = [n for k, w, n in others if key is not None and word and (k, w) == (key, word.lower()) and n != -5]
+        return len(found), sum(filter(None, found)) or None
+
+    relation = Relation((("key", "k"), ("lower(word)", "word")), (("total", "sum(n)"),), "n IS DISTINCT FROM -5")
+    sides = frame("n int, key int, word string", *rows), frame("k bigint, word string, n int", *others)
+    found = with_related(*sides, relation).select("n", "key", "word", "related.*").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(*row, *related(*row[1:])) for row in rows], key=repr)
+
+
+def test_rules_across_tables_find_orphans_and_overpaid_invoices(spark, tmp_path, warehouse, define):
+    bills = [invoice("once", "o"), invoice("once", "o"), invoice("twice", "o")]
+    receipts = [payment(str(number), name) for number, name in enumerate(["once", "twice", "twice", "unknown", None])]
+    source, keys = source_folder(tmp_path, invoices=bills, payments=receipts).source_dir, {"invoice_id": "invoice_id"}
+    billed = {"table_name": "invoices", "keys": keys, "figures": {"billed": "max(invoice_amount_lcl)"}}
+    faults = [{"table_name": "absent"}, {"keys": {}}, {"keys": {"invoice_id": None}}, {"figures": {"x": "order_id"}}]
+    define(
+        rule(1, "related.matches > 0", related=billed, row_filter="invoice_id IS NOT NULL", keeps_evidence=True),
+        rule(2, "sum(payment_amount_lcl) <= max(related.billed)", related=billed, group_by="invoice_id"),
+        rule(3, "related.matches > 0"),
+        *[rule(number, "true", related=billed | fault) for number, fault in enumerate(faults, 4)],
+    )
+    found = rows_of(jobs.rule_table_validation(spark, source, warehouse.folder), "rule_id", "tested_rows", "failures")
+    assert found == [(1, 4, 1), (2, 4, 1), *[(number, None, None) for number in range(3, 8)]]
+    ((evidence,),) = rows_of(warehouse.read(rule_table.EVIDENCE), "failing_row")
+    assert json.loads(evidence).items() >= {"invoice_id": "unknown", "related": {"matches": 0, "billed": None}}.items()
