@@ -15,13 +15,18 @@ from tallyhouse.plans.o2c.events import EVENT_KEY, document_events
 from tallyhouse.session import changed_settings
 from tallyhouse.settings import BUSINESS_DATE, RELOAD_DAYS
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import CREATION_COLUMNS, Warehouse
 
 ALL_SOURCES = "ALL"
 MERGED_MART = "o2c_reconciliation_merged"
 
 # What a row says about its order, and when it was first stored, is never updated by a merge.
-_FIXED_AT_INSERT = ("source_system", "customer_id", "order_date", "order_amount", "created_run", "created_at")
+_FIXED_AT_INSERT = ("source_system", "customer_id", "order_date", "order_amount", *CREATION_COLUMNS)
+
+
+def merged_mart(warehouse: Warehouse, as_of: date) -> Table:
+    return warehouse.table(MERGED_MART, partition_by=loads.aging_partitions("order_date", staging.history_start(as_of)))
 
 
 def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -33,8 +38,7 @@ def merge_reconciliation(feeds: Feeds, warehouse: Warehouse, as_of: date = BUSIN
     """
     batch = reconciliation.keyed_for_merge(reconciliation.reconcile_feeds(feeds, as_of))
     batch = warehouse.stamp_created(batch, MERGED_MART)
-    first = staging.history_start(as_of)
-    table = warehouse.table(MERGED_MART, partition_by=loads.aging_partitions("order_date", first))
+    table, first = merged_mart(warehouse, as_of), staging.history_start(as_of)
     staged = sorted({*loads.partitions_since(table, first), *loads.live_partitions(first)})
     # The surrogate key stands for these three, of which the batch is already partitioned by the first.
     with changed_settings(feeds.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):

@@ -1,16 +1,25 @@
-"""Reconciling a stored table with its sources row by row, which also shows differences that cancel out in totals."""
+"""Reconciling a stored table with its sources row by row, and repairing the rows that differ.
+
+Unlike counts and totals, this also shows differences that cancel out.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.tiers import first_match
+from tallyhouse.operators import loads
 from tallyhouse.operators.checksums import differing_keys
+from tallyhouse.operators.joins import having_key, lacking_key, lookup
 from tallyhouse.plans.o2c.reconciliation import AMOUNTS, MART_KEY
 from tallyhouse.sources.files import materialize
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import AUDIT_COLUMNS, CREATION_COLUMNS
 
 MART_CONTENT = ("order_date", *AMOUNTS, "outstanding_amount", "reconciliation_status", "payment_timing")
+_LAST_REPAIR = "last_repair"
 
 
 def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -18,7 +27,54 @@ def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], compare
 
     ``stored`` and ``fresh`` hold each side's compared columns. The fresh rows are computed once.
     """
-    found = differing_keys(stored, materialize(fresh.select(*key, *compared), "fresh-rows"), key, compared)
+    return _differences(stored, materialize(fresh.select(*key, *compared), "fresh-rows"), key, compared)
+
+
+def mart_differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``differences`` of the reconciliation mart, with what each side says is outstanding."""
+    outstanding = [F.col(f"{side}.outstanding_amount").alias(f"{side}_outstanding") for side in ("stored", "fresh")]
+    found = differences(stored, fresh, MART_KEY, MART_CONTENT)
+    return found.select(*MART_KEY, "difference", "changed_columns", *outstanding)
+
+
+def repair(table: Table, fresh: DataFrame, key: Sequence[str], day: str, since: date) -> None:
+    """Give each key that differs in any column but the stamps its ``fresh`` rows, or none, in one atomic step.
+
+    The table has date or aging partitions on ``day``, which is never null, and ``fresh`` is all that it should hold
+    from ``since`` on. An older row stays, unless its key has moved into that span. Rows that agree keep all their
+    stamps, and changed ones those of their creation. If nothing differs, the table gets no new version.
+
+    The differences are logged first, under a number that is then published with the table. So a repair that was stopped
+    in between is not among the ``applied_repairs``, and the next one takes its place in the log.
+    """
+    fresh = materialize(loads.conform(table, fresh, loads.REFUSE), "fresh-rows")
+    live = table.read(loads.partitions_since(table, since)).where(F.col(day) >= since)
+    number, log = str(_last_repair(table) + 1), _repair_log(table)
+    found = _differences(live, fresh, key, fresh.drop(*key, *AUDIT_COLUMNS, *CREATION_COLUMNS).columns)
+    log.replace(found.select(F.lit(int(number)).alias("repair_id"), "*"), [number])
+    if number not in log.partitions():
+        return
+
+    keys = log.read([number]).select(*key)
+    creation = F.min(F.struct("created_at", "created_run")).alias("_creation")
+    outdated = having_key(table.read(), keys).groupBy(*key).agg(creation, F.min(day).alias("_first_day"))
+    outdated = materialize(outdated, "outdated-rows")
+    first_day = outdated.agg(F.min("_first_day")).first()[0]
+    rewritten = loads.partitions_since(table, first_day) if first_day else []
+    mended = lookup(having_key(fresh, keys), outdated, key, nulls_match=True).withColumns(
+        {name: F.coalesce(F.col("_creation")[name], name) for name in CREATION_COLUMNS}
+    )
+    rows = mended.select(fresh.columns).unionByName(lacking_key(table.read(rewritten), keys))
+    table.replace(rows, rewritten, **{_LAST_REPAIR: number})
+
+
+def applied_repairs(table: Table) -> DataFrame:
+    """The ``differences`` that each repair of the table removed, under its running ``repair_id``."""
+    return _repair_log(table).read().where(F.col("repair_id") <= _last_repair(table))
+
+
+def _differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    found = differing_keys(stored, fresh, key, compared)
     kinds = {
         "MISSING": F.col("left_rows") == 0,
         "EXTRA": F.col("right_rows") == 0,
@@ -28,8 +84,9 @@ def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], compare
     return found.select(*key, first_match(kinds, "REPEATED").alias("difference"), "changed_columns", *sides)
 
 
-def mart_differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ``differences`` of the reconciliation mart, with what each side says is outstanding."""
-    outstanding = [F.col(f"{side}.outstanding_amount").alias(f"{side}_outstanding") for side in ("stored", "fresh")]
-    found = differences(stored, fresh, MART_KEY, MART_CONTENT)
-    return found.select(*MART_KEY, "difference", "changed_columns", *outstanding)
+def _repair_log(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}_repairs", partition_by=F.col("repair_id"))
+
+
+def _last_repair(table: Table) -> int:
+    return int(table.notes().get(_LAST_REPAIR, 0))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.builds import build_missing
 from tallyhouse.plans.o2c import jobs as o2c
-from tallyhouse.plans.o2c.loads import MERGED_MART
-from tallyhouse.plans.o2c.reconciliation import keyed_for_merge, reconcile_feeds
+from tallyhouse.plans.o2c.loads import MERGED_MART, merged_mart
+from tallyhouse.plans.o2c.reconciliation import MART_KEY, keyed_for_merge, reconcile_feeds
+from tallyhouse.plans.o2c.staging import history_start
 from tallyhouse.plans.quality import contents, layers, rule_table, stored, validation
 from tallyhouse.settings import BUSINESS_DATE
 from tallyhouse.sources.feeds import Feeds
@@ -36,7 +37,7 @@ def define_validation_rules(warehouse: Warehouse, rules_file: str) -> DataFrame:
     """Add or replace the rules in a file of JSON lines, and return all stored ones.
 
     A rule has ``rule_id``, ``table_name`` and ``condition``, and optionally ``row_filter``, ``group_by``,
-    ``is_active``, ``keeps_evidence`` and ``stop_on_error``.
+    ``related``, ``is_active``, ``keeps_evidence`` and ``stop_on_error``.
     """
     rules = warehouse.spark.read.json(rules_file, rule_table.RULE_SPEC.columns, mode="FAILFAST")
     return rule_table.store_rules(warehouse, rules)
@@ -70,6 +71,26 @@ def o2c_content_reconciliation(
     return contents.mart_differences(mart, keyed_for_merge(reconcile_feeds(Feeds(spark, source_dir), as_of)))
 
 
+def o2c_mart_repair(
+    spark: SparkSession, source_dir: str, target_dir: str, as_of: date = BUSINESS_DATE, run: Run | None = None
+) -> DataFrame:
+    """Make the stored merged mart agree with the feeds, log each row that this changes, and return the mart.
+
+    This does what a merge never does: it removes outdated rows, and takes over corrections to orders. Orders that have
+    left the staged history stay as they are.
+    """
+    warehouse = Warehouse(spark, target_dir, run)
+    fresh = keyed_for_merge(reconcile_feeds(Feeds(spark, source_dir), as_of))
+    mart = merged_mart(warehouse, as_of)
+    contents.repair(mart, warehouse.stamp_created(fresh, MERGED_MART), MART_KEY, "order_date", history_start(as_of))
+    return mart.read()
+
+
+def o2c_mart_repairs(warehouse: Warehouse) -> DataFrame:
+    """Each row that a repair of the merged mart added, removed or changed, with its values before and after."""
+    return contents.applied_repairs(warehouse.table(MERGED_MART))
+
+
 def layer_latency(
     spark: SparkSession,
     source_dir: str,

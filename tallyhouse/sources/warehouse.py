@@ -22,6 +22,7 @@ AUDIT_TYPES = {
     "load_environment": "string",
 }
 AUDIT_COLUMNS = tuple(AUDIT_TYPES)
+CREATION_COLUMNS = ("created_run", "created_at")
 
 
 @dataclass(frozen=True)

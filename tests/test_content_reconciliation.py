@@ -1,12 +1,15 @@
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import loads
 from tallyhouse.operators.checksums import differing_buckets, differing_keys
 from tallyhouse.plans.o2c.loads import MERGED_MART, merge_reconciliation
-from tallyhouse.plans.quality.contents import differences
-from tallyhouse.plans.quality.jobs import o2c_content_reconciliation
+from tallyhouse.plans.quality.contents import applied_repairs, differences, repair
+from tallyhouse.plans.quality.jobs import o2c_content_reconciliation, o2c_mart_repair, o2c_mart_repairs
+from tallyhouse.sources.warehouse import Run
 from tests.making import frame, invoice, order, payment, rows_of, source_folder
 
 ROWS = "key int, b string, a string"
@@ -68,3 +71,53 @@ def test_a_stale_mart_is_named_row_by_row_and_left_as_it_is(spark, tmp_path, war
         ("S|paid since|1", "S|p", "MISSING", [], None, "30.00"),
     ]
     assert warehouse.table(MERGED_MART).last_version() == 1
+
+
+def test_a_repair_changes_only_what_differs_and_keeps_expired_orders(spark, tmp_path, warehouse):
+    bills, same = [invoice("i", "paid since")], [order("same"), order("paid since"), order("expired", "2023-07-01")]
+    wrong = [order("corrected", "2024-03-01"), order("misdated", "2023-07-01"), order("cancelled")]
+    merge_reconciliation(source_folder(tmp_path, sales_orders=[*same, *wrong], invoices=bills), warehouse)
+    orders = [*same, order("corrected", "2024-03-01", "70"), order("misdated")]
+    source = source_folder(tmp_path, sales_orders=orders, invoices=bills, payments=[payment("p", "i")]).source_dir
+
+    # By this day the history starts in another year, which gives the stored rows other labels than they lie under.
+    for run in "second", "third":
+        mart = o2c_mart_repair(spark, source, warehouse.folder, date(2026, 1, 15), Run(run))
+    assert rows_of(mart, "order_key", "payment_key", "order_date", "order_amount", "created_run", "load_run_id") == [
+        ("S|corrected|1", "NOT_PAID", "2024-03-01", "70.00", "first", "second"),
+        ("S|expired|1", "NOT_PAID", "2023-07-01", "100.00", "first", "first"),
+        ("S|misdated|1", "NOT_PAID", "2025-06-01", "100.00", "first", "second"),
+        ("S|paid since|1", "S|p", "2025-06-01", "100.00", "second", "second"),
+        ("S|same|1", "NOT_PAID", "2025-06-01", "100.00", "first", "first"),
+    ]
+    assert warehouse.table(MERGED_MART).last_version() == 2
+    assert rows_of(o2c_mart_repairs(warehouse), "repair_id", "order_key", "difference", "stored.order_amount") == [
+        (1, "S|cancelled|1", "EXTRA", "100.00"),
+        (1, "S|corrected|1", "CHANGED", "100.00"),
+        (1, "S|misdated|1", "MISSING", None),
+        (1, "S|paid since|1", "EXTRA", "100.00"),
+        (1, "S|paid since|1", "MISSING", None),
+    ]
+
+
+def test_a_stopped_repair_is_not_logged_and_its_retry_spares_earlier_partitions(warehouse, monkeypatch):
+    def stamped(*rows: tuple):
+        return warehouse.stamp_created(frame("key int, day date, value string", *rows), "t")
+
+    def fail(*_, **__):
+        raise OSError("power cut")
+
+    table = warehouse.table("t", partition_by=loads.date_partitions("day"))
+    same, repeated = (1, "2025-01-01", "x"), (2, "2025-02-01", "y")
+    table.append(stamped(same, repeated, repeated, (None, "2025-02-02", "old")))
+    january = set(table.read(["2025-01-31"]).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(table, "replace", fail)
+        repair(table, stamped(same), ["key"], "day", date(2025, 1, 1))
+    assert applied_repairs(table).collect() == [] and table.last_version() == 1
+
+    fresh = [same, repeated, (None, "2025-02-02", None)]
+    repair(table, stamped(*fresh), ["key"], "day", date(2025, 1, 1))
+    assert rows_of(table.read(), "key", "day", "value") == fresh and january < set(table.read().inputFiles())
+    logged = rows_of(applied_repairs(table), "repair_id", "key", "difference")
+    assert logged == [(1, 2, "REPEATED"), (1, None, "CHANGED")]
