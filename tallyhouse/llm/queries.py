@@ -145,15 +145,21 @@ def benchmark_like_draw(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document holds credentials, and which of them look leaked rather than copied from an example.
 
-    Each document stands for a repository, and its source for the owner.
+    Each document stands for a repository, and its source for the owner. A span of a base kind covers its whole match,
+    so an assignment starts at its keyword. A span of any further kind covers just the value.
     """
     scanned = scan_secrets(_table(spark, source_dir, "documents"), repository="doc_id", owner="source")
     base_kinds = [kind.name for kind in KINDS if kind.always]
 
+    def placed(span: Column) -> Column:
+        start = F.when(span.kind.isin(*base_kinds), span.prefix_start).otherwise(span.start).alias("start")
+        kind_order = F.array_position(F.lit([kind.name for kind in KINDS]), span.kind).alias("kind_order")
+        return F.struct(start, kind_order, *(span[field].alias(field) for field in ("kind", "end", "verdict")))
+
     def spans(field: str, *values: str) -> Column:
         return F.filter("spans", lambda span: span[field].isin(*values))
 
-    return scanned.select(
+    return scanned.withColumn("spans", F.sort_array(F.transform("spans", placed))).select(
         "doc_id",
         *(F.size(spans("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(_places(spans("kind", *base_kinds)), 256).alias("base_sha256"),

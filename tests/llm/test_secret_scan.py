@@ -126,8 +126,8 @@ def test_no_row_passes_through_python(odd_docs, monkeypatch):
 
 def test_the_query_digests_the_base_spans(spark, data_dir):
     def digested(doc_id: int, text: str) -> tuple:
-        spans = plain_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in spans)
+        spans = sorted(plain_spans(text), key=lambda span: span[3])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, _, end, start, _ in spans)
         counts = Counter(kind for kind, *_ in spans)
         return doc_id, *(counts[kind] for kind in BASE), hashlib.sha256(listed.encode()).hexdigest(), listed
 
@@ -135,3 +135,28 @@ def test_the_query_digests_the_base_spans(spark, data_dir):
     found = queries.document_secrets(spark, str(data_dir / "sf0.01")).collect()
     assert sorted(row[:6] for row in found) == sorted(digested(**doc) for doc in docs)
     assert any(row.leaked_spans for row in found)
+
+
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [
+        "😀 Token = 'q7Zp4Kx9' passwd=short",
+        "secret=" + "0123456789ab" * 2,
+        "token=AKIA" + "Q7" * 8 + " AKIA" + "Q7" * 6 + "TOKEN: abcdef",
+        f"Bearer {random_text(7, 24)} api_key:changeme",
+        None,
+    ]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    base = ["assign:2:19", "assign:0:31,hex:7:31", "assign:0:26,access:6:26,access:27:48,assign:43:56"]
+    base += ["assign:32:48", ""]
+    assert [row[1:4] for row in found] == [(1, 0, 0), (1, 0, 1), (2, 2, 0), (1, 0, 0), (0, 0, 0)]
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(listed.encode()).hexdigest() for listed in base]
+    assert [row.spans for row in found] == [*base[:3], "bearer:7:31,assign:32:48", ""]
+    assert [found[0].leaked_spans, found[3].leaked_spans] == ["assign:2:19", "bearer:7:31"]
+
+
+def test_the_query_orders_spans_by_their_listed_start(spark, tmp_path):
+    # The password in the URL starts at the quote: after the assignment's keyword, but before its value.
+    documents(spark, ["db://token:'q7Zp4Kx9'@host"]).write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert found.spans == "assign:5:20,url_password:11:21"
